@@ -60,7 +60,7 @@ def with_momentum(counts: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def momentum_history(daily: DataFrame, sector_ids: Sequence[str], clock: Clock) -> DataFrame:
-    """Each sector's momentum on every day whose look-back lies in the horizon, and how long its trend has held."""
+    """Each sector's momentum on every day whose look-back is wholly in the horizon, and the age of its trend."""
     by_day = Window.partitionBy("sector_id").orderBy("date")
     counts = fill_days(daily, sector_ids, clock.days_ago(clock.horizon_days), clock.today).select(
         "sector_id",
@@ -68,7 +68,7 @@ def momentum_history(daily: DataFrame, sector_ids: Sequence[str], clock: Clock)
         F.sum("n").over(by_day.rowsBetween(-RECENT_DAYS, -1)).alias("count30"),
         F.sum("n").over(by_day.rowsBetween(-LOOK_BACK_DAYS, -RECENT_DAYS - 1)).alias("prior90"),
     )
-    scores = with_momentum(counts.where(F.col("date") >= clock.days_ago(clock.horizon_days - LOOK_BACK_DAYS)))
+    scores = with_momentum(counts.where(F.col("date") > clock.days_ago(clock.horizon_days - LOOK_BACK_DAYS)))
     turned = ~F.col("trend").eqNullSafe(F.lag("trend").over(by_day))
     trend_days = F.datediff("date", F.max("turned_on").over(by_day)) + 1
     return scores.withColumn("turned_on", F.when(turned, F.col("date"))).select(

@@ -23,6 +23,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at a location, which may be a pattern."""
+        system, pattern = self._locate(location)
+        return bool(system.globStatus(pattern))
+
     def is_file(self, location: str) -> bool:
         system, path = self._locate(location)
         return system.exists(path) and system.getFileStatus(path).isFile()

@@ -33,18 +33,19 @@ class Tables:
         if unknown:
             raise ValueError(f"Unknown tables: {', '.join(unknown)}.")
         self.spark = spark
+        self._files = Files(spark)
         self.paths = {name: f"{folder.rstrip('/')}/{name}.parquet" for name in SCHEMAS} | dict(paths or {})
 
     def has(self, name: str) -> bool:
-        return Files(self.spark).size(self.paths[name]) > 0
+        return self._files.exists(self.paths[name])
 
     def read(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.paths[name])
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._existing(name))
         return self._spread(rows, name) if name in _TEXT_TABLES else rows
 
     def read_release(self, name: str) -> DataFrame:
         """A registry table in its declared schema, whether the release stores codes as text or as numbers."""
-        stored = self.spark.read.parquet(self.paths[name])
+        stored = self.spark.read.parquet(self._existing(name))
         found = {field.name: field.dataType for field in stored.schema}
         declared = StructType.fromDDL(SCHEMAS[name])
         missing = [column for column in declared.names if column not in found and column not in OPTIONAL_COLUMNS]
@@ -59,8 +60,8 @@ class Tables:
         reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        path = self.paths[name]
-        if Files(self.spark).is_file(path):
+        path = self._existing(name)
+        if self._files.is_file(path):
             # A file stream accepts folders and patterns only.
             parent, separator, file_name = path.rpartition("/")
             path = f"{parent}{separator}{{{file_name}}}"
@@ -82,6 +83,11 @@ class Tables:
     def event_rules(self) -> list[EventRule]:
         return self._settings("event_rules", EventRule)
 
+    def _existing(self, name: str) -> str:
+        if not self.has(name):
+            raise FileNotFoundError(f"There is no {name} table at {self.paths[name]}.")
+        return self.paths[name]
+
     def _settings(self, name: str, record: type) -> list:
         return [record(**row.asDict()) for row in collect_bounded(self.read(name), f"rows of {name}")]
 
@@ -90,7 +96,7 @@ class Tables:
         cores = self.spark.sparkContext.defaultParallelism
         if len(rows.inputFiles()) >= cores:
             return rows
-        worthwhile = _SPREAD_MIN_BYTES < Files(self.spark).size(self.paths[name]) < cores * _SPREAD_MAX_BYTES_PER_CORE
+        worthwhile = _SPREAD_MIN_BYTES < self._files.size(self.paths[name]) < cores * _SPREAD_MAX_BYTES_PER_CORE
         return rows.repartition(cores) if worthwhile else rows
 
 
