@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
@@ -40,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace, clock: Clock) -> None:
     tables = Tables(spark, options.data, dict(options.table))
     history = read_report_file(spark, options.previous) if options.previous else None
-    refresh = refresh_report(tables, options.out, clock, [options.only] if options.only else [NEWS, REGISTRY], history)
+    jobs = [options.only] if options.only else [NEWS, REGISTRY]
+    refresh = refresh_report(tables, options.out, clock, jobs, history, options.labeller)
     if options.export:
         write_report_file(spark, refresh.version, options.export)
     outcome = "Published" if refresh.published else "Nothing has changed since"
@@ -79,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--out", required=True, help="folder for the report versions and the stored tables")
     refresh.add_argument("--only", choices=(NEWS, REGISTRY), help="run just one of the two jobs")
     refresh.add_argument("--table", type=_table_path, action="append", default=[], help="NAME=PATH of a table elsewhere")
+    refresh.add_argument("--labeller", type=resolve_name, help="MODULE:NAME to call in place of reading the reply log")
     refresh.add_argument("--previous", help="an existing report file to continue from")
     refresh.add_argument("--export", help="where to write the JSON file for the front end")
     refresh.set_defaults(run=_refresh)

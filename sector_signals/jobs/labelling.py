@@ -1,9 +1,11 @@
 """Labelling articles through a labeller that costs money and may fail."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sector_signals.operators.articles import FEED_ORDER
+from sector_signals.operators.articles import ARTICLE_KEY
 from sector_signals.operators.batches import Labeller, batch_headlines, call_labeller, pack_batches
 from sector_signals.operators.labels import read_replies
 from sector_signals.scaling.bounded import distinct_values
@@ -11,16 +13,15 @@ from sector_signals.sources.scratch import materialize
 from sector_signals.sources.stored_table import StoredTable
 
 LABEL_STORE_SCHEMA = (
-    "sector_id string, seq bigint, relevante boolean, tipo string, empresas array<string>, valor string, "
+    "sector_id string, fingerprint string, relevante boolean, tipo string, empresas array<string>, valor string, "
     "defaulted boolean, error string"
 )
 BATCHES_PER_COMMIT = 100_000
 
-_ARTICLE = ["sector_id", "seq"]
-
 
 def classify_headlines(
     articles: DataFrame,
+    arrival: Sequence[str],
     labeller: Labeller,
     out_dir: str,
     concurrency: int | None = None,
@@ -38,12 +39,13 @@ def classify_headlines(
     if retry_failed:
         stored.replace(stored.read().where(~F.col("defaulted")))
 
-    batched = materialize(batch_headlines(articles, FEED_ORDER))
-    pending = batched.join(stored.read(), _ARTICLE, "left_anti")
+    batched = batch_headlines(articles, arrival)
+    pending = materialize(batched.join(stored.read(), list(ARTICLE_KEY), "left_anti"))
     portion = F.call_function("div", F.col("batch_no"), F.lit(batches_per_commit))
     for number in distinct_values(pending, portion, "commits; raise batches_per_commit"):
         first = number * batches_per_commit
-        batches = pack_batches(pending.where(F.col("batch_no").between(first, first + batches_per_commit - 1)))
+        due = pending.where(F.col("batch_no").between(first, first + batches_per_commit - 1))
+        batches = pack_batches(due, "fingerprint")
         replies = call_labeller(batches, labeller, concurrency or spark.sparkContext.defaultParallelism)
-        stored.append(read_replies(replies).withColumn("seq", F.get("seqs", F.col("pos"))))
-    return batched.join(stored.read(), _ARTICLE)
+        stored.append(read_replies(replies).withColumn("fingerprint", F.get("keys", F.col("pos"))))
+    return batched.join(stored.read(), list(ARTICLE_KEY))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
+from sector_signals.jobs.labelling import classify_headlines
 from sector_signals.operators import archive, articles, labels, pages
+from sector_signals.operators.batches import Labeller
 from sector_signals.sources.scratch import materialize
 from sector_signals.sources.stored_table import StoredTable, store
 from sector_signals.sources.tables import Tables
@@ -61,8 +63,13 @@ def store_articles(tables: Tables, out_dir: str, clock: Clock) -> DataFrame:
     return store(articles.articles_from_hits(search_hits(tables), clock), f"{out_dir}/articles").read()
 
 
-def store_labelled_articles(tables: Tables, out_dir: str, clock: Clock) -> DataFrame:
-    return store(labelled_articles(tables, clock), f"{out_dir}/labelled_articles").read()
+def store_labelled_articles(tables: Tables, out_dir: str, clock: Clock, labeller: Labeller | None = None) -> DataFrame:
+    """Store the articles with labels from the log of replies or, if one is given, from calls to ``labeller``."""
+    if labeller is None:
+        labelled = labelled_articles(tables, clock)
+    else:
+        labelled = classify_headlines(store_articles(tables, out_dir, clock), pages.HIT_ORDER, labeller, out_dir)
+    return store(labelled, f"{out_dir}/labelled_articles").read()
 
 
 def store_history(tables: Tables, out_dir: str, clock: Clock) -> DataFrame:
@@ -86,14 +93,15 @@ def load_new_pages(
         landed = landed.where(F.col("fetched_at") < F.lit(fetched_before))
 
     pending = materialize(landed.select("page_id", "fetched_at").join(loaded.read(), "page_id", "left_anti"))
-    if not pending.isEmpty():
+    completed, has_pending = loaded.progress.get("completed_runs", []), not pending.isEmpty()
+    if has_pending:
         # The bound on the fetch time lets the scan skip the bodies of old pages.
         recent = landed.where(F.col("fetched_at") >= pending.select(F.min("fetched_at")).scalar())
         hits = pages.read_article_pages(recent.join(pending, "page_id", "left_semi"))
         fresh = articles.articles_from_hits(hits, clock, ("stamp_month", *articles.ARTICLE_FIELDS))
         stored.upsert(fresh.withColumns({"inserted_run": F.lit(run), "written_run": F.lit(run)}), _keep_earliest)
-    completed = sorted({*loaded.progress.get("completed_runs", []), run})
-    loaded.append(pending.withColumn("run", F.lit(run)), completed_runs=completed)
+    if has_pending or run not in completed:
+        loaded.append(pending.withColumn("run", F.lit(run)), completed_runs=sorted({*completed, run}))
     return stored.read()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from sector_signals.clock import Clock
 from sector_signals.jobs.news_ingest import store_labelled_articles
 from sector_signals.operators import registry, report
+from sector_signals.operators.batches import Labeller
 from sector_signals.operators.news_blocks import sector_news
 from sector_signals.operators.pages import HIT_ORDER
 from sector_signals.operators.structure import sector_structure
@@ -53,12 +54,18 @@ def refresh_report(
     clock: Clock,
     jobs: Sequence[str] = (NEWS, REGISTRY),
     history: DataFrame | None = None,
+    labeller: Labeller | None = None,
 ) -> Refresh:
     """Recompute the blocks of the chosen jobs and publish a new report version if anything changed.
 
-    Publishing is the last and only visible step, so a stopped run leaves the report as it was.
+    Labels come from the log of model replies unless there is a ``labeller`` to call. Publishing is the last
+    and only visible step, so a stopped run leaves the report as it was.
     """
-    steps = {name: step for name, step in ((NEWS, _news_merge), (REGISTRY, _structure_merge)) if name in jobs}
+    known = {
+        NEWS: partial(_news_merge, tables, out_dir, clock, labeller),
+        REGISTRY: partial(_structure_merge, tables, clock),
+    }
+    steps = {name: step for name, step in known.items() if name in jobs}
     if not steps or set(steps) != set(jobs):
         raise ValueError(f"Choose jobs among '{NEWS}' and '{REGISTRY}', not {list(jobs)}.")
     reports = open_reports(tables, out_dir, history)
@@ -73,7 +80,7 @@ def refresh_report(
     # The two axes read different tables, so they are computed side by side.
     with ThreadPoolExecutor(len(steps)) as pool:
         inherit = inheritable_thread_target(tables.spark)
-        running = [pool.submit(inherit(step), tables, out_dir, clock) for step in steps.values()]
+        running = [pool.submit(inherit(step)) for step in steps.values()]
         merges = [future.result() for future in running]
 
     def merge_all(previous: DataFrame) -> DataFrame:
@@ -82,13 +89,13 @@ def refresh_report(
     return Refresh(*reports.update(merge_all, "+".join(steps), clock.now), skipped)
 
 
-def _news_merge(tables: Tables, out_dir: str, clock: Clock) -> Merge:
-    labelled = store_labelled_articles(tables, out_dir, clock)
+def _news_merge(tables: Tables, out_dir: str, clock: Clock, labeller: Labeller | None) -> Merge:
+    labelled = store_labelled_articles(tables, out_dir, clock, labeller)
     news = materialize(sector_news(labelled, tables.sector_ids, clock, HIT_ORDER))
     return partial(report.merge_news, news=news, sectors=tables.sectors, clock=clock)
 
 
-def _structure_merge(tables: Tables, out_dir: str, clock: Clock) -> Merge:
+def _structure_merge(tables: Tables, clock: Clock) -> Merge:
     establishments = registry.latest_snapshot(registry.normalize_establishments(tables.read_release("establishments")))
     companies = registry.latest_snapshot(registry.normalize_companies(tables.read_release("companies")))
     structure = materialize(sector_structure(establishments, companies, tables.prefixes, clock))

@@ -18,16 +18,16 @@ Labeller = Callable[[list[str]], str]
 
 
 def batch_headlines(articles: DataFrame, arrival: Sequence[str], size: int = BATCH_SIZE) -> DataFrame:
-    """Cut each sector's articles, in order of arrival, into batches: adds ``batch_no`` and ``pos``, both from 0."""
+    """Cut each sector's articles, in order of arrival, into batches: adds ``batch_no`` and ``place``, both from 0."""
     index = F.col("_number") - 1
-    places = {"batch_no": F.call_function("div", index, F.lit(size)), "pos": (index % size).cast("int")}
+    places = {"batch_no": F.call_function("div", index, F.lit(size)), "place": (index % size).cast("int")}
     return number_rows(articles, ["sector_id"], arrival, "_number").withColumns(places).drop("_number")
 
 
-def pack_batches(batched: DataFrame) -> DataFrame:
-    """One row per batch, with its members' ``seqs`` and ``titles`` in order."""
-    members = list_by("pos", F.struct("seq", "title"))
-    return batched.groupBy("sector_id", "batch_no").agg(members["seq"].alias("seqs"), members["title"].alias("titles"))
+def pack_batches(batched: DataFrame, key: str) -> DataFrame:
+    """One row per batch, with its members' ``titles`` and their values of ``key``, as ``keys``, in order."""
+    members = list_by("place", F.struct(key, "title"))
+    return batched.groupBy("sector_id", "batch_no").agg(members[key].alias("keys"), members["title"].alias("titles"))
 
 
 def numbered_prompt(titles: Column | str) -> Column:

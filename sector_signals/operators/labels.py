@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.functions.json_values import as_list, as_record, as_string, is_truthy, with_json
+from sector_signals.functions.lists import computed_once
 from sector_signals.functions.literals import strings
 from sector_signals.functions.text import strip
 from sector_signals.scaling.ordering import last_per_key
@@ -26,7 +27,7 @@ def align_labels(parsed: DataFrame) -> DataFrame:
     """One row per title sent, with the ``answer`` at its position. Surplus answers are ignored."""
     titles = parsed.select("*", F.posexplode("titles").alias("pos", "title"))
     answer = as_record(F.get("answers", F.col("pos")), *LABEL_FIELDS)
-    return titles.withColumn("answer", answer).drop("titles", "answers")
+    return titles.withColumn("answer", computed_once(answer)).drop("titles", "answers")
 
 
 def normalize_labels(aligned: DataFrame) -> DataFrame:

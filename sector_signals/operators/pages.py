@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sector_signals.functions.dates import parse_stamp
 from sector_signals.functions.json_values import as_list, as_record, as_string, with_json
+from sector_signals.functions.lists import computed_once
 from sector_signals.functions.text import strip
 
 HIT_KEYS = ("seendate", "title", "domain", "url")
@@ -32,13 +33,14 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     elements = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).select(
         *_PAGE_COLUMNS, "reason", "body", F.posexplode_outer(as_list("response", "$.articles")).alias("pos", "element")
     )
-    fields = {key: as_string(F.col("hit")[key]) for key in HIT_KEYS}
+    fields = {key: as_string(F.col("record")[key]) for key in HIT_KEYS}
+    fields |= {"is_hit": F.col("record").isNotNull(), "stamp": parse_stamp(fields["seendate"])}
     return (
-        elements.withColumn("hit", as_record("element", *HIT_KEYS))
-        .withColumns({"is_hit": F.col("hit").isNotNull(), **fields})
-        .withColumn("stamp", parse_stamp("seendate"))
+        elements.withColumn("record", as_record("element", *HIT_KEYS))
+        .withColumn("hit", computed_once(F.struct(*[value.alias(name) for name, value in fields.items()])))
+        .select(*_PAGE_COLUMNS, "reason", "body", "pos", "hit.*")
         .withColumns({"seen_ts": F.coalesce("stamp", "slice_start"), "stamp_valid": F.col("stamp").isNotNull()})
-        .drop("element", "hit", "stamp")
+        .drop("stamp")
     )
 
 

@@ -77,9 +77,11 @@ def _vectors(deals: DataFrame) -> DataFrame:
         Lookup(weights.where(F.col("square") > 0))
         .join(held, ["word"], stored=True)
         .groupBy(*_DEAL, "tipo", "date")
-        .agg(F.sort_array(shareable, asc=False).alias("terms"), F.sort_array(F.collect_list("square")).alias("squares"))
-        .withColumn("norm", F.sqrt(_total(F.col("squares"))))
-        .drop("squares")
+        .agg(
+            F.sort_array(shareable, asc=False).alias("terms"),
+            F.sqrt(_total(F.sort_array(F.collect_list("square")))).alias("norm"),
+        )
+        .withColumn("squares", F.map_from_arrays("terms.word", "terms.square"))
     )
 
 
@@ -115,11 +117,11 @@ def _could_exceed_floor(other_norm: str) -> Column:
 
 def _best(so_far: DataFrame | None, pairs: DataFrame, vectors: Lookup, count: int) -> DataFrame:
     """Score ``pairs`` on their whole vectors and keep each recent deal's best of them and of those ``so_far``."""
-    own = vectors.join(pairs.distinct(), _DEAL).select(*_PAIR, "terms", "norm")
-    names = {name: f"match_{name}" for name in ("seq", "terms", "norm")}
+    own = vectors.join(pairs.distinct(), _DEAL).select(*_PAIR, "squares", "norm")
+    names = {name: f"match_{name}" for name in ("seq", "squares", "norm")}
     both = vectors.join(own, ["sector_id", "match_seq"], renamed=names)
-    common = F.filter("terms", lambda term: F.array_contains("match_terms.word", term["word"]))
-    cosine = _total(common["square"]) / (F.col("norm") * F.col("match_norm"))
+    common = F.array_intersect(F.map_keys("squares"), F.map_keys("match_squares"))
+    cosine = _total(F.transform(common, lambda word: F.col("squares")[word])) / (F.col("norm") * F.col("match_norm"))
     scored = both.select(*_PAIR, F.least(cosine, F.lit(1.0)).alias("similarity"))
     if so_far is not None:
         scored = scored.union(so_far.select(*scored.columns)).distinct()

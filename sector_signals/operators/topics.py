@@ -1,10 +1,10 @@
 """Sub-segments of a sector, found as the phrases that set its headlines apart from those of other sectors."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
-from sector_signals.functions.text import name_set, words
+from sector_signals.functions.text import name_set
 from sector_signals.operators.momentum import window_sums, with_momentum
 from sector_signals.scaling.joins import Lookup
 from sector_signals.scaling.ordering import top_per_key
@@ -16,9 +16,13 @@ TOPICS_PER_SECTOR = 15
 TYPICAL_RATIO = 3.0
 # What is said about fewer companies than this is a single story and not a segment.
 FEWEST_COMPANIES = 3
+# Words in a smaller share of the sector's headlines are mostly places and misspellings.
+SMALLEST_SHARE = 0.01
 # Words that may stand inside a phrase, as in "plano de saúde", without being typical themselves.
 CONNECTORS = ("de",)
 
+_WORD = r"[\p{L}\p{N}]++(?:[.-][\p{L}\p{N}]++)*+"
+_OUTLET_SUFFIX = r" [-|] \S+\z"
 _PHRASE = r"(?<![^ ])[^ |+]++(?: (?:\+[^ ]++ )?[^ |+]++)*+"
 
 
@@ -28,7 +32,8 @@ def thesis_topics(relevant: DataFrame, clock: Clock, count: int = TOPICS_PER_SEC
     Beside that stand the numbers of articles and deals, the phrase's momentum and its latest headline.
     An article's company is the first that it names; the words of company names are never part of a topic.
     """
-    name_words = words(F.array_join("empresas", " "))
+    name_words = _words(F.array_join("empresas", " "))
+    title_words = _words(F.regexp_replace("title", _OUTLET_SUFFIX, ""))
     headlines = materialize(
         relevant.withColumn("name_words", name_words).select(
             "sector_id",
@@ -37,7 +42,7 @@ def thesis_topics(relevant: DataFrame, clock: Clock, count: int = TOPICS_PER_SEC
             "tipo",
             "title",
             F.get(name_set("empresas"), 0).alias("company"),
-            F.transform(words("title"), lambda word: F.when(~F.array_contains("name_words", word), word)).alias("words"),
+            F.transform(title_words, lambda word: F.when(~F.array_contains("name_words", word), word)).alias("words"),
         )
     )
     article = ["sector_id", "fingerprint"]
@@ -70,6 +75,11 @@ def thesis_topics(relevant: DataFrame, clock: Clock, count: int = TOPICS_PER_SEC
     return with_momentum(leading).select("sector_id", "rank", "topic", *figures, "latest_headline")
 
 
+def _words(text: Column) -> Column:
+    """Lowercased words in which inner hyphens and points stay, as in "e-commerce" and "4.0"."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
 def _typical_words(held: DataFrame, headlines: DataFrame) -> DataFrame:
     sizes = Lookup(headlines.groupBy("sector_id").agg(F.count("*").alias("size")))
     other_size = sizes.table.select(F.sum("size")).scalar() - F.col("size")
@@ -80,5 +90,6 @@ def _typical_words(held: DataFrame, headlines: DataFrame) -> DataFrame:
     )
     # Requiring two standard deviations more than the ratio keeps chance from making a rare word typical.
     expected = TYPICAL_RATIO * F.col("size") * F.col("elsewhere") / F.greatest(other_size, F.lit(1))
-    typical = (F.col("n") >= expected + 2 * F.sqrt(expected)) & (F.col("companies") >= FEWEST_COMPANIES)
+    needed = F.greatest(expected + 2 * F.sqrt(expected), SMALLEST_SHARE * F.col("size"))
+    typical = (F.col("n") >= needed) & (F.col("companies") >= FEWEST_COMPANIES)
     return sizes.join(counts, ["sector_id"]).where(typical).select("sector_id", "word")

@@ -100,7 +100,7 @@ def headline_batches(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_
     """Each sector's articles packed into numbered prompts for a labelling model."""
     batched = batches.batch_headlines(feed_articles(Tables(spark, data_dir), clock, ["title"]), articles.FEED_ORDER)
     prompt = batches.numbered_prompt("titles").alias("prompt")
-    return batches.pack_batches(batched).select("sector_id", "batch_no", "seqs", prompt)
+    return batches.pack_batches(batched, "seq").select("sector_id", "batch_no", F.col("keys").alias("seqs"), prompt)
 
 
 def classify_headlines(
@@ -114,10 +114,11 @@ def classify_headlines(
     tables = Tables(spark, data_dir)
     labelled = labelling.classify_headlines(
         feed_articles(tables, clock, ["title"]),
+        articles.FEED_ORDER,
         labeller or keyword_labeller(tables.event_rules),
         output_folder(spark, out_dir),
     )
-    return labelled.select("sector_id", "seq", "batch_no", "pos", "relevante", "tipo", "defaulted")
+    return labelled.select("sector_id", "seq", "batch_no", F.col("place").alias("pos"), "relevante", "tipo", "defaulted")
 
 
 def sector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

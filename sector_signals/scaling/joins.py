@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.sources.files import Files
-from sector_signals.sources.scratch import materialize, scratch_folder
+from sector_signals.sources.scratch import materialize, write_scratch
 from sector_signals.tuning import tuning
 
 # Salting takes the largest keys first. One beyond this many holds less than that fraction of the rows.
@@ -22,8 +22,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         spark = table.sparkSession
-        folder = scratch_folder(spark, "lookup")
-        self.table = materialize(table, folder)
+        self.table, folder = write_scratch(table)
         self._small = Files(spark).size(folder) <= tuning(spark, "broadcastBytes")
 
     def join(

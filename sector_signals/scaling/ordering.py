@@ -30,8 +30,17 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number all rows of each key from 1. ``order`` must leave no ties."""
-    return running_sum(rows, keys, order, F.lit(1), name)
+    """Number all rows of each key from 1. ``order`` must leave no ties, and keys must not be null.
+
+    The rows are sorted in even ranges and written with consecutive ids. Each range of a key then only
+    needs an offset: the number of that key's rows in the ranges before it.
+    """
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ranges = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    through = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("_range"))
+    offsets = Lookup(ranges.groupBy(*keys, "_range").agg((through - F.max("_id")).alias("_offset")))
+    numbered = offsets.join(ranges, [*keys, "_range"], stored=True)
+    return numbered.select(*rows.columns, (F.col("_id") + F.col("_offset")).alias(name))
 
 
 def running_sum(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:

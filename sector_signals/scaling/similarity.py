@@ -41,17 +41,17 @@ class SimilaritySearch:
     def clusters(self) -> DataFrame:
         """Each ``node`` that has a similar item, with the ``component`` that chains of pairs tie it into.
 
-        A flood of near copies has quadratically many pairs, of which a cluster needs few. Visitors of a
-        crowded bucket are first compared with one item of it. The search proper then skips the pairs
+        A flood of near copies has quadratically many pairs, of which a cluster needs few. The items of a
+        crowded bucket are first compared with just one of them. The search proper then skips the pairs
         inside each bucket's largest cluster so far, as they could add nothing.
         """
         probes, listings = self._probes(), self._listings()
-        crowded = first_per_key(listings, ["bucket"], ["size", "id"], F.count("*").alias("n"))
-        leaders = crowded.where(F.col("n") > self._tile).drop("n")
-        if leaders.isEmpty():
+        crowded = probes.groupBy("bucket").count().where(F.col("count") > self._tile)
+        if crowded.isEmpty():
             return connected_components(self.pairs())
 
-        led = Lookup(_as_other(leaders)).join(probes, ["bucket"], stored=True)
+        leaders = first_per_key(probes, ["bucket"], ["size", "id"]).join(crowded, "bucket", "left_semi")
+        led = Lookup(_as_other(leaders)).join(probes.union(listings), ["bucket"], stored=True)
         first_links = materialize(self._verify(led.where(self._close_in_time() & (F.col("id") != F.col("other_id")))))
         so_far = Lookup(connected_components(first_links).withColumnRenamed("node", "id"))
         probes, listings = (materialize(so_far.join(side, ["id"], "left", stored=True)) for side in (probes, listings))
@@ -90,10 +90,10 @@ class SimilaritySearch:
         return ordered.select("id", "at", "words", size.alias("size"), listed.alias("listed"), sought.alias("sought"))
 
     def _listings(self) -> DataFrame:
-        return self._buckets("listed", [0])
+        return self._buckets("listed", [-1, 0, 1])
 
     def _probes(self) -> DataFrame:
-        return self._buckets("sought", [-1, 0, 1])
+        return self._buckets("sought", [0])
 
     def _buckets(self, signatures: str, slot_shifts: list[int]) -> DataFrame:
         slots = F.array(*[spans_since("at", self._within) + shift for shift in slot_shifts])

@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -13,7 +14,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         context = spark.sparkContext
         self._gateway = context._gateway
-        self._hadoop = context._jvm.org.apache.hadoop.fs
+        self._hadoop = getattr(context._jvm, "org.apache.hadoop.fs")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def names(self, folder: str) -> list[str]:
@@ -33,9 +34,23 @@ class Files:
         return system.exists(path) and system.getFileStatus(path).isFile()
 
     def size(self, location: str) -> int:
-        """The bytes in a file, under a folder or in all that a pattern matches."""
+        """The bytes in a file or under a folder."""
+        system, path = self._locate(location)
+        return system.getContentSummary(path).getLength()
+
+    def file_sizes(self, location: str) -> Iterator[int]:
+        """The size of each data file at a location or pattern. Files are listed only as far as they are asked for."""
         system, pattern = self._locate(location)
-        return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(pattern) or [])
+        for match in system.globStatus(pattern) or []:
+            if match.isFile():
+                yield match.getLen()
+            else:
+                yield from self.file_sizes(f"{match.getPath()}/[!._]*")
+
+    def discard_on_exit(self, folder: str) -> None:
+        """Remove a folder that this run has created when the application ends."""
+        system, path = self._locate(folder)
+        system.deleteOnExit(path)
 
     def read(self, location: str) -> str:
         system, path = self._locate(location)

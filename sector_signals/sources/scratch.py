@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sector_signals.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SPREAD_MIN_BYTES = 384 * 1024
+_SPREAD_MAX_BYTES_PER_CORE = 4 * 1024 * 1024
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -20,11 +26,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute rows once and continue from a written table.
+def write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Write rows to a new scratch folder, which lasts until the application ends. Returns them and the folder."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.mode("errorifexists").parquet(folder)
+    Files(spark).discard_on_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
+def materialize(rows: DataFrame, spread: bool = False) -> DataFrame:
+    """Compute rows once and continue from a written table, ``spread`` over all cores if heavy work follows.
 
     This cuts the lineage, fixes non-deterministic columns and gives the optimiser a true size.
     """
-    folder = folder or scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    written, folder = write_scratch(rows)
+    return spread_if_small(written, folder) if spread else written
+
+
+def spread_if_small(rows: DataFrame, location: str) -> DataFrame:
+    """Use all cores on a table at ``location`` that is too small for Spark to split. Large ones are left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = list(islice(Files(rows.sparkSession).file_sizes(location), cores))
+    worthwhile = len(sizes) < cores and _SPREAD_MIN_BYTES < sum(sizes) < cores * _SPREAD_MAX_BYTES_PER_CORE
+    return rows.repartition(cores) if worthwhile else rows

@@ -42,10 +42,7 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = None if partition is None else partition.cast("string")
         self._files = Files(spark)
-        names = [name for name in self._files.names(f"{self.folder}/{MANIFESTS}") if name.endswith(".json")]
-        self._manifest = {"version": 0, "partitions": {}, "progress": {}}
-        if names:
-            self._manifest = json.loads(self._files.read(f"{self.folder}/{MANIFESTS}/{names[-1]}"))
+        self._manifest = self._latest_manifest()
 
     @property
     def version(self) -> int:
@@ -77,6 +74,12 @@ class StoredTable:
     def replace(self, rows: DataFrame, **progress: object) -> None:
         self._commit(self._write(rows), progress)
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Like ``replace``, for rows that do not derive from the table: of overlapping runs the last one wins."""
+        written = self._write(rows)
+        while not self._try_commit(written, {}):
+            self._manifest = self._latest_manifest()
+
     def replace_partitions(self, rows: DataFrame, emptied: Iterable[str] = (), **progress: object) -> None:
         """Replace the partitions that ``rows`` fall into, and those in ``emptied`` even if none do."""
         written, emptied = self._write(rows), set(emptied)
@@ -109,14 +112,25 @@ class StoredTable:
         return {name.partition("=")[2]: [f"{path}/{name}"] for name in names}
 
     def _commit(self, partitions: dict[str, list[str]], progress: dict) -> None:
-        manifest = {"version": self.version + 1, "partitions": partitions, "progress": self.progress | progress}
-        if not self._files.create(f"{self.folder}/{MANIFESTS}/{manifest['version']:08d}.json", json.dumps(manifest)):
+        if not self._try_commit(partitions, progress):
             raise ConcurrentWriteError(f"Another run has written to {self.folder}; run this one again.")
-        self._manifest = manifest
+
+    def _try_commit(self, partitions: dict[str, list[str]], progress: dict) -> bool:
+        manifest = {"version": self.version + 1, "partitions": partitions, "progress": self.progress | progress}
+        created = self._files.create(f"{self.folder}/{MANIFESTS}/{manifest['version']:08d}.json", json.dumps(manifest))
+        if created:
+            self._manifest = manifest
+        return created
+
+    def _latest_manifest(self) -> dict:
+        names = [name for name in self._files.names(f"{self.folder}/{MANIFESTS}") if name.endswith(".json")]
+        if not names:
+            return {"version": 0, "partitions": {}, "progress": {}}
+        return json.loads(self._files.read(f"{self.folder}/{MANIFESTS}/{names[-1]}"))
 
 
 def store(rows: DataFrame, folder: str, partition: Column | None = None) -> StoredTable:
     """Make ``rows`` the whole content of the table at ``folder``."""
     table = StoredTable(rows.sparkSession, folder, rows.schema, partition)
-    table.replace(rows)
+    table.rebuild(rows)
     return table

@@ -5,20 +5,19 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from sector_signals.functions.registry_codes import PrefixLookup
 from sector_signals.scaling.bounded import collect_bounded
 from sector_signals.settings import EventRule, PrefixRule, Sector
 from sector_signals.sources.files import Files
 from sector_signals.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
+from sector_signals.sources.scratch import spread_if_small
 
 COMPANY_KEY_LENGTH = 8
 
-# Tables whose rows cost far more to parse than to move, and the sizes at which spreading them pays.
+# Tables whose rows cost far more to parse than to move.
 _TEXT_TABLES = frozenset({"article_pages", "label_replies", "raw_articles", "gkg"})
-_SPREAD_MIN_BYTES = 512 * 1024
-_SPREAD_MAX_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 class MissingColumnsError(ValueError):
@@ -41,17 +40,26 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._existing(name))
-        return self._spread(rows, name) if name in _TEXT_TABLES else rows
+        return spread_if_small(rows, self.paths[name]) if name in _TEXT_TABLES else rows
 
     def read_release(self, name: str) -> DataFrame:
-        """A registry table in its declared schema, whether the release stores codes as text or as numbers."""
-        stored = self.spark.read.parquet(self._existing(name))
-        found = {field.name: field.dataType for field in stored.schema}
+        """A registry table in its declared schema, after checking that no required column is missing.
+
+        Some releases store text columns as numbers. These are read as they are and turned into text.
+        """
+        path = self._existing(name)
+        stored = {field.name: field for field in self.spark.read.parquet(path).schema}
         declared = StructType.fromDDL(SCHEMAS[name])
-        missing = [column for column in declared.names if column not in found and column not in OPTIONAL_COLUMNS]
+        missing = [column for column in declared.names if column not in stored and column not in OPTIONAL_COLUMNS]
         if missing:
-            raise MissingColumnsError(f"The {name} release at {self.paths[name]} lacks: {', '.join(missing)}.")
-        return stored.select(*[_conform(field, found.get(field.name)).alias(field.name) for field in declared])
+            raise MissingColumnsError(f"The {name} release at {path} lacks: {', '.join(missing)}.")
+        numeric = {
+            field.name: stored[field.name]
+            for field in declared
+            if field.dataType == StringType() and isinstance(stored.get(field.name, field).dataType, NumericType)
+        }
+        rows = self.spark.read.schema(StructType([numeric.get(field.name, field) for field in declared])).parquet(path)
+        return rows.select(*[_as_text(column) if column in numeric else column for column in declared.names])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they arrive, oldest first."""
@@ -65,7 +73,7 @@ class Tables:
             # A file stream accepts folders and patterns only.
             parent, separator, file_name = path.rpartition("/")
             path = f"{parent}{separator}{{{file_name}}}"
-        return reader.parquet(path)
+        return spread_if_small(reader.parquet(path), self.paths[name])
 
     @cached_property
     def sectors(self) -> list[Sector]:
@@ -91,21 +99,9 @@ class Tables:
     def _settings(self, name: str, record: type) -> list:
         return [record(**row.asDict()) for row in collect_bounded(self.read(name), f"rows of {name}")]
 
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Use all cores on a table too small for Spark to split. Large tables are never shuffled for this."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
-            return rows
-        worthwhile = _SPREAD_MIN_BYTES < self._files.size(self.paths[name]) < cores * _SPREAD_MAX_BYTES_PER_CORE
-        return rows.repartition(cores) if worthwhile else rows
-
-
-def _conform(field: StructField, stored_type: DataType | None) -> Column:
-    if stored_type is None:
-        return F.lit(None).cast(field.dataType)
-    value = F.col(field.name)
-    if not isinstance(stored_type, NumericType) or field.name == "capital_social":
-        return value.cast(field.dataType)
-    # A code stored as 1.0 must read '1', and a company key needs its leading zeros back.
-    code = value.try_cast("bigint").cast(field.dataType)
-    return F.lpad(code, COMPANY_KEY_LENGTH, "0") if field.name == "cnpj_basico" else code
+
+def _as_text(column: str) -> Column:
+    """A code stored as 1.0 must read '1', and a company key needs its leading zeros back."""
+    number = F.col(column) if column == "capital_social" else F.col(column).try_cast("bigint")
+    text = number.cast("string")
+    return (F.lpad(text, COMPANY_KEY_LENGTH, "0") if column == "cnpj_basico" else text).alias(column)

@@ -29,8 +29,8 @@ def fresh_articles(headlines: DataFrame, sectors: Sequence[Sector], clock: Clock
     Rows more than ``lateness`` behind are dropped; ``append_new_articles`` keeps those too. The watermark
     follows ``seen_ts``, so an imputed date never moves it.
     """
-    prepared = articles.prepare_articles(match_sectors(headlines, sectors), clock)
-    return prepared.withWatermark("seen_ts", lateness).dropDuplicatesWithinWatermark(list(ARTICLE_KEY))
+    copies = _copies(headlines, sectors, clock)
+    return copies.withWatermark("seen_ts", lateness).dropDuplicatesWithinWatermark(list(ARTICLE_KEY))
 
 
 def publish_fresh_articles(headlines: DataFrame, sectors: Sequence[Sector], out_dir: str, clock: Clock) -> DataFrame:
@@ -49,11 +49,11 @@ def append_new_articles(headlines: DataFrame, sectors: Sequence[Sector], out_dir
     table = StoredTable(headlines.sparkSession, f"{out_dir}/feed_articles", ARTICLES_SCHEMA, F.col("stamp_month"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = _first_copies(batch, sectors, clock)
+        arrived = _first_copies(batch)
         known = table.read(table.partitions_of(arrived))
         table.append(arrived.join(known, list(ARTICLE_KEY), "left_anti"), batch_id=batch_id)
 
-    drain(headlines, table, apply)
+    drain(_copies(headlines, sectors, clock), table, apply)
     return table.read()
 
 
@@ -74,20 +74,23 @@ def refresh_news(
     key, arrival = list(ARTICLE_KEY), F.struct(*FEED_ORDER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = _first_copies(batch.where(F.col("seen_ts") >= F.lit(clock.horizon_start)), sectors, clock)
+        arrived = _first_copies(batch)
         known = table.read(table.partitions_of(arrived))
         compared = arrived.join(known.select(*key, arrival.alias("stored")), key, "left")
         winners = compared.where(F.col("stored").isNull() | (arrival < F.col("stored"))).drop("stored")
         labelled = classify_by_rules(winners, rules, company_names).drop("rule_order")
         table.replace_partitions(known.join(winners, key, "left_anti").unionByName(labelled), batch_id=batch_id)
 
-    drain(headlines, table, apply)
+    drain(_copies(headlines.where(F.col("seen_ts") >= F.lit(clock.horizon_start)), sectors, clock), table, apply)
     current = articles.within_horizon(table.read(), clock)
     news = sector_news(current, [sector.sector_id for sector in sectors], clock, FEED_ORDER)
     counts = current.groupBy("sector_id").agg(F.count("*").alias("stored"))
     return store(news.join(counts, "sector_id", "left").fillna(0), f"{out_dir}/sector_news").read()
 
 
-def _first_copies(batch: DataFrame, sectors: Sequence[Sector], clock: Clock) -> DataFrame:
-    prepared = articles.prepare_articles(match_sectors(batch, sectors), clock)
-    return materialize(articles.dedup_articles(prepared, FEED_ORDER, ("stamp_month", *ARTICLE_FIELDS)))
+def _copies(headlines: DataFrame, sectors: Sequence[Sector], clock: Clock) -> DataFrame:
+    return articles.prepare_articles(match_sectors(headlines, sectors), clock)
+
+
+def _first_copies(batch: DataFrame) -> DataFrame:
+    return materialize(articles.dedup_articles(batch, FEED_ORDER, ("stamp_month", *ARTICLE_FIELDS)))

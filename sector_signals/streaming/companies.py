@@ -29,6 +29,7 @@ MUTES_SCHEMA = (
     "handled struct<seen_ts:timestamp,seq:bigint>"
 )
 
+_HEADLINE = ("seq", "seen_ts", "title")
 _ALERT_KEY = ["cnpj_basico", "tipo"]
 
 
@@ -44,7 +45,7 @@ def track_episodes(
     episodes = StoredTable(spark, f"{out_dir}/company_episodes", EPISODES_SCHEMA, month_of(utc_day("ended")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(certain_mentions(batch.select("seq", "seen_ts", "title"), company_names))
+        arrived = materialize(certain_mentions(batch, company_names))
         months = mentions.partitions_of(arrived)
         unseen = arrived.join(mentions.read(months), ["cnpj_basico", "seq"], "left_anti")
         # Mentions carry their micro-batch, so a retry after this write still knows which ones are uncounted.
@@ -55,7 +56,7 @@ def track_episodes(
         affected = [month for month in episodes.partitions if reach and month >= reach[0]]
         episodes.replace_partitions(_merge(episodes.read(affected), uncounted, quiet), affected, batch_id=batch_id)
 
-    drain(headlines, episodes, apply)
+    drain(headlines.select(*_HEADLINE), episodes, apply)
     return episodes.read()
 
 
@@ -93,7 +94,7 @@ def raise_alerts(
         )
         mutes.replace(latest.select(*_ALERT_KEY, "alert.*", "handled"), batch_id=batch_id)
 
-    drain(headlines, mutes, apply)
+    drain(headlines.select(*_HEADLINE), mutes, apply)
     return alerts.read()
 
 

@@ -28,13 +28,13 @@ def update_daily_counts(headlines: DataFrame, sectors: Sequence[Sector], out_dir
     counts = StoredTable(spark, f"{out_dir}/daily_counts", COUNTS_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        matched = match_sectors(batch, sectors).withColumn("date", utc_day("seen_ts"))
-        arrived = materialize(matched.select(*sightings.schema.names).distinct())
+        arrived = materialize(batch.distinct())
         months = sightings.partitions_of(arrived)
         sightings.append(arrived.join(sightings.read(months), ["sector_id", "seq"], "left_anti"))
         counts.replace(_recount(counts.read(), sightings.read(months), arrived), batch_id=batch_id)
 
-    drain(headlines, counts, apply)
+    matched = match_sectors(headlines, sectors).withColumn("date", utc_day("seen_ts"))
+    drain(matched.select(*sightings.schema.names), counts, apply)
     return counts.read()
 
 

@@ -10,6 +10,7 @@ from sector_signals.functions.text import strip
 from sector_signals.operators.labels import read_replies, with_default_labels
 from sector_signals.operators.pages import read_article_pages
 from sector_signals.scaling.ordering import next_at_or_after
+from sector_signals.sources.scratch import materialize
 from sector_signals.sources.stored_table import StoredTable
 from sector_signals.streaming.runner import drain, is_applied
 
@@ -42,17 +43,18 @@ def join_labels(pages: DataFrame, replies: DataFrame, out_dir: str) -> DataFrame
     hits = StoredTable(spark, f"{out_dir}/labelled_hits", LABELLED_HITS_SCHEMA, month_of(utc_day("fetched_at")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new_pages = batch.where(F.col("page_id").isNotNull()).select(*pages.columns)
-        new_replies = batch.where(F.col("batch_id").isNotNull()).select(*replies.columns)
+        arrived = materialize(batch)
         if not is_applied(answers, batch_id):
-            answers.append(read_replies(new_replies).where(F.col("title").isNotNull()), batch_id=batch_id)
+            answers.append(arrived.where(F.col("called_at").isNotNull()), batch_id=batch_id)
 
         concerned = F.array_compact(F.array("fetched_at", "called_at", shifted("called_at", -WAIT)))
-        months = hits.partitions_of(batch.select(F.explode(concerned).alias("fetched_at")))
-        arrived = read_article_pages(new_pages, "fetched_at").withColumn("title", strip("title"))
-        open_hits = hits.read(months).select(*_HIT_COLUMNS).union(arrived.where("title != ''").select(*_HIT_COLUMNS))
+        months = hits.partitions_of(arrived.select(F.explode(concerned).alias("fetched_at")))
+        new_hits = arrived.where(F.col("fetched_at").isNotNull()).select(*_HIT_COLUMNS)
         later_answers = answers.read(month for month in answers.partitions if months and month >= months[0])
-        hits.replace_partitions(label_hits(open_hits, later_answers), batch_id=batch_id)
+        labelled = label_hits(hits.read(months).select(*_HIT_COLUMNS).union(new_hits), later_answers)
+        hits.replace_partitions(labelled, batch_id=batch_id)
 
-    drain(pages.unionByName(replies, allowMissingColumns=True), hits, apply)
+    page_hits = read_article_pages(pages, "fetched_at").withColumn("title", strip("title")).select(*_HIT_COLUMNS)
+    both = page_hits.unionByName(read_replies(replies).select(*answers.schema.names), allowMissingColumns=True)
+    drain(both.where(F.col("title") != ""), hits, apply)
     return hits.read()
