@@ -42,7 +42,7 @@ def comparable_deals(relevant: DataFrame, clock: Clock, count: int = PRECEDENTS)
     best, unscored = None, None
     for depth in range(1, _DEEPEST_CELL + 1):
         searches, earlier = _split(searches), _split(earlier)
-        listed = earlier.select(*_CELL, F.col("seq").alias("match_seq"), F.col("norm").alias("match_norm"))
+        listed = earlier.select(*_CELL, *[F.col(name).alias(f"match_{name}") for name in ("seq", "norm", "reach")])
         placed = Lookup(_cell_summaries(listed, count)).join(searches, _CELL, stored=True)
         with_leaders = placed.select(*_DEAL, F.explode("leaders").alias("match_seq"))
         best = materialize(_best(best, _union(unscored, with_leaders), vectors, count))
@@ -52,12 +52,12 @@ def comparable_deals(relevant: DataFrame, clock: Clock, count: int = PRECEDENTS)
         still_open = materialize(
             placed.where(F.col("deals") > count)
             .join(floors, _DEAL)
-            .where(_could_exceed_floor("leader_norm"))
+            .where(_could_exceed_floor(F.col("reach"), "leader_norm"))
             .withColumn("split", split)
         )
         in_full = still_open.where(~F.col("split")).select(*_CELL, "seq", "norm", "reach", "floor")
-        unscored = salted_join(in_full, listed, _CELL, "inner", tile).where(_could_exceed_floor("match_norm"))
-        unscored = unscored.select(*_PAIR)
+        promising = _could_exceed_floor(F.least("reach", "match_reach"), "match_norm")
+        unscored = salted_join(in_full, listed, _CELL, "inner", tile).where(promising).select(*_PAIR)
 
         searches = still_open.where("split")
         if searches.isEmpty():
@@ -110,9 +110,9 @@ def _cell_summaries(listed: DataFrame, count: int) -> DataFrame:
     return summaries.join(listed.groupBy(*_CELL).agg(F.count("*").alias("deals")), _CELL)
 
 
-def _could_exceed_floor(other_norm: str) -> Column:
+def _could_exceed_floor(reach: Column, other_norm: str) -> Column:
     # The margin keeps rounding errors from turning a mass of exact ties into candidates.
-    return F.col("reach") / (F.col("norm") * F.col(other_norm)) > F.col("floor") * (1 + 1e-12)
+    return reach / (F.col("norm") * F.col(other_norm)) > F.col("floor") * (1 + 1e-12)
 
 
 def _best(so_far: DataFrame | None, pairs: DataFrame, vectors: Lookup, count: int) -> DataFrame:

@@ -12,6 +12,7 @@ from sector_signals.scaling.joins import Lookup
 from sector_signals.sources.scratch import materialize
 from sector_signals.tuning import tuning
 
+_PASSES_PER_HASH = 4
 _STEPS_PER_PASS = 6
 _MAX_PASSES = 40
 
@@ -25,12 +26,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is named after one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): in every pass each node merges into the
-    neighbour of lowest hash. A fresh hash per pass shrinks even a long chain by a steady factor.
+    neighbour of lowest hash, which shrinks even a long chain by a steady factor. A hash is kept for a few
+    passes, because a star then collapses in two.
     """
     remaining = materialize(links.select("a", "b"))
     merges: list[Lookup] = []
     while not merges or not remaining.isEmpty():
-        parents = Lookup(_lowest_neighbours(remaining, seed=len(merges)))
+        parents = Lookup(_lowest_neighbours(remaining, seed=len(merges) // _PASSES_PER_HASH))
         merges.append(parents)
         moved = parents.join(remaining, ["a"], renamed={"node": "a", "component": "new_a"}, stored=True)
         moved = parents.join(moved, ["b"], renamed={"node": "b", "component": "new_b"})

@@ -3,13 +3,15 @@
 import json
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -97,6 +99,18 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: Path) -> None:
     assert_same_rows(by_value(rows_of(result)), by_value(expected))
 
 
+def run_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
+    """Start ``check`` for the parameters of a module's selected tests, and yield a function that awaits one of them.
+
+    On small tables a query is mostly planning, which takes one core, so several run side by side.
+    """
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    started = {frozenset(parameters.items()): pool.submit(check, **parameters) for parameters in selected}
+    yield lambda **parameters: started[frozenset(parameters.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def _respelt(text: str) -> str:
     return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
 

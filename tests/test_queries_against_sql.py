@@ -1,12 +1,38 @@
-"""Every query that SQL can state gives the same rows as DuckDB, on the sample tables."""
+"""Every query that SQL can state gives the same rows as DuckDB, on sample, awkward and empty tables."""
 
 import pytest
 
 from sector_signals.plans.catalog import QUERIES
-from tests.support import STATEMENTS, assert_matches_sql
+from tests.awkward_tables import AWKWARD_TABLES
+from tests.builders import write_tables
+from tests.support import STATEMENTS, assert_matches_sql, run_ahead
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_data, tmp_path_factory):
+    folders = {
+        "sample": sample_data / "sf0.01",
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **AWKWARD_TABLES),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), report_versions=AWKWARD_TABLES["report_versions"][4:5]),
+    }
+
+    def check(name: str, tables: str) -> None:
+        result = QUERIES[name](spark, str(folders[tables]))
+        if name in STATEMENTS:
+            assert_matches_sql(result, STATEMENTS[name], folders[tables])
+        else:
+            result.toArrow()
+
+    yield from run_ahead(request, check)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, sample_data, name):
-    folder = sample_data / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(folder)), STATEMENTS[name], folder)
+@pytest.mark.parametrize("tables", ["awkward", "empty", "sample"])
+def test_same_rows_as_sql(outcomes, name, tables):
+    outcomes(name=name, tables=tables)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_other_queries_cope_with_the_same_tables(outcomes, name, tables):
+    outcomes(name=name, tables=tables)
