@@ -48,7 +48,8 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     Only the matching rows of ``other`` are copied, once per slice. ``rows`` is read twice, so it should
     be a written table. A row's slice follows from its content and stays the same when a task is retried.
     """
-    key_hash = F.xxhash64(*keys)
+    # Equal keys must hash alike on both sides, also where one holds them in a wider type.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     hot_keys = F.broadcast(
         rows.groupBy(key_hash.alias("_key"))
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_slices"))
@@ -57,7 +58,7 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
         .limit(MAX_SALTED_KEYS)
     )
     slices = F.coalesce("_slices", F.lit(1))
-    own_slice = F.pmod(F.xxhash64(*rows.columns), slices)
+    own_slice = F.pmod(F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind]), slices)
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     left, right = (
         side.withColumn("_key", key_hash).join(hot_keys, "_key", "left").select(*side.columns, salt.alias("_salt"))

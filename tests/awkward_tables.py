@@ -10,12 +10,12 @@ _TICK = timedelta(microseconds=1)
 
 _TITLES = [
     None,
-    "\t ",
+    "\t\u00a0",
     "!!!",
-    " SAÚDE: alta! \n",
+    "\u00a0SAÚDE: alta!\u2003\n",
     "Saúde alta",
     "Saude alta no hospital",
-    "saúde animal e agro",
+    "sau\u0301de animal e agro",
     "Saúde animal: Alfa compra Alfa Beta por R$ 1,5 MILHÕES",
     "😀hospital\ncapta R$ 2 milhas da Gama",
     "𝐀hospital, hospital_x e hospitais",
@@ -54,7 +54,7 @@ ARTICLE_PAGES = [
     page(8, json.dumps({"articles": [hit("Cortado", days_ago(3))] * 2})[:-20]),
     page(9, json.dumps({"articles": [hit("Com sobra", days_ago(3))]}) + " e mais texto"),
     page(10, json.dumps([hit("Em lista", days_ago(3))])),
-    page(11, " \n{} ", slice_start=days_ago(180)),
+    page(11, "\u00a0\n{} ", slice_start=days_ago(180)),
     page(12, '{"articles": "nenhum"}', slice_start=days_ago(181)),
     page(13, [hit("Cheia", days_ago(100))] * 250, sector_id="agro"),
     page(14, [hit("Fora da lista", days_ago(5))], sector_id="varejo"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sector_signals import build_session
-from sector_signals.tuning import PREFIX
+from tests.support import LOW_THRESHOLDS
 
 
 @pytest.fixture(scope="session")
@@ -35,12 +35,11 @@ def sample_data() -> Path:
 @pytest.fixture
 def large_data_paths(spark: SparkSession) -> Iterator[None]:
     """Lower every threshold, so that a few rows take the paths meant for large and skewed data."""
-    lowered = {"broadcastBytes": 0, "rowsPerSalt": 5, "membersPerTile": 3, "instantsPerTask": 3}
-    for name, value in lowered.items():
-        spark.conf.set(PREFIX + name, str(value))
+    for name, value in LOW_THRESHOLDS.items():
+        spark.conf.set(name, value)
     yield
-    for name in lowered:
-        spark.conf.unset(PREFIX + name)
+    for name in LOW_THRESHOLDS:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -5,8 +5,11 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -27,7 +30,9 @@ from sector_signals.plans import (
     streams_sql,
 )
 from sector_signals.plans.catalog import QUERIES
+from sector_signals.sources.files import Files
 from sector_signals.sources.schemas import SCHEMAS
+from sector_signals.sources.stored_table import MANIFESTS
 
 _SQL_MODULES = (report_sql, search_sql, feed_sql, archive_sql, registry_sql, signals_sql, streams_sql, steps_sql)
 
@@ -36,6 +41,14 @@ STATEMENTS = {
     name: getattr(module, name.upper()) for name in QUERIES for module in _SQL_MODULES if hasattr(module, name.upper())
 }
 
+# Session settings under which a few rows take the paths meant for large and skewed data.
+LOW_THRESHOLDS = {
+    "spark.sectorSignals.broadcastBytes": "0",
+    "spark.sectorSignals.rowsPerSalt": "5",
+    "spark.sectorSignals.membersPerTile": "3",
+    "spark.sectorSignals.instantsPerTask": "3",
+}
+
 _JSON_COLUMNS = {"estrutura", "fonte_setorial", "teses"}
 
 
@@ -99,6 +112,24 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: Path) -> None:
     assert_same_rows(by_value(rows_of(result)), by_value(expected))
 
 
+class Stopped(Exception):
+    """Stands for the loss of the application in the middle of a job."""
+
+
+@contextmanager
+def stopping_at(table_name: str, after: int = 0) -> Iterator[None]:
+    """Stop a job when it has written its rows to a stored table but not committed them, ``after`` some commits."""
+    create, attempts = Files.create, count()
+
+    def create_or_stop(files: Files, location: str, text: str) -> bool:
+        if f"/{table_name}/{MANIFESTS}/" in location and next(attempts) >= after:
+            raise Stopped
+        return create(files, location, text)
+
+    with patch.object(Files, "create", create_or_stop):
+        yield
+
+
 def run_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
     """Start ``check`` for the parameters of a module's selected tests, and yield a function that awaits one of them.
 

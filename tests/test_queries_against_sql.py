@@ -5,7 +5,14 @@ import pytest
 from sector_signals.plans.catalog import QUERIES
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.builders import write_tables
-from tests.support import STATEMENTS, assert_matches_sql, run_ahead
+from tests.support import LOW_THRESHOLDS, STATEMENTS, assert_matches_sql, run_ahead
+
+# The queries that choose their method by the size or the skew of their input.
+ADAPTIVE = """
+    archive_entities capital_percentiles classify_headlines company_mentions company_momentum company_name_linking
+    deal_flow deal_networks distress_exposure near_duplicate_headlines organization_pairs rolling_dedup_48h
+    source_lead_lag story_clusters stream_deal_alerts target_screen
+""".split()
 
 
 @pytest.fixture(scope="module")
@@ -16,8 +23,12 @@ def outcomes(request, spark, sample_data, tmp_path_factory):
         "empty": write_tables(tmp_path_factory.mktemp("empty"), report_versions=AWKWARD_TABLES["report_versions"][4:5]),
     }
 
-    def check(name: str, tables: str) -> None:
-        result = QUERIES[name](spark, str(folders[tables]))
+    as_if_large = spark.newSession()
+    for setting, value in LOW_THRESHOLDS.items():
+        as_if_large.conf.set(setting, value)
+
+    def check(name: str, tables: str, large: bool = False) -> None:
+        result = QUERIES[name](as_if_large if large else spark, str(folders[tables]))
         if name in STATEMENTS:
             assert_matches_sql(result, STATEMENTS[name], folders[tables])
         else:
@@ -32,6 +43,12 @@ def test_same_rows_as_sql(outcomes, name, tables):
     outcomes(name=name, tables=tables)
 
 
+@pytest.mark.parametrize("name", ADAPTIVE)
+@pytest.mark.parametrize(("tables", "large"), [("sample", True)])
+def test_same_rows_by_the_paths_for_large_data(outcomes, name, tables, large):
+    outcomes(name=name, tables=tables, large=large)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_other_queries_cope_with_the_same_tables(outcomes, name, tables):
