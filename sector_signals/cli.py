@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[common], help="run the news and registry jobs")
     refresh.add_argument("--out", required=True, help="folder for the report versions and the stored tables")
     refresh.add_argument("--only", choices=(NEWS, REGISTRY), help="run just one of the two jobs")
-    refresh.add_argument("--table", type=_table_path, action="append", default=[], help="NAME=PATH of a table elsewhere")
+    refresh.add_argument("--table", type=_table_path, action="append", default=[], help="NAME=PATH or NAME=table:VIEW")
     refresh.add_argument("--labeller", type=resolve_name, help="MODULE:NAME to call in place of reading the reply log")
     refresh.add_argument("--previous", help="an existing report file to continue from")
     refresh.add_argument("--export", help="where to write the JSON file for the front end")

@@ -1,11 +1,12 @@
 """Date and time expressions. They work in UTC whatever the session's time zone is."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sector_signals.functions.literals import strings
+from sector_signals.functions.literals import literal, strings
 from sector_signals.vocabulary import MONTH_LABELS
 
 
@@ -49,12 +50,13 @@ def each_day(first: date, last: date) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
-def each_month(first: date, last: date) -> Column:
-    """A generator of the months from ``first`` to ``last``, which must be first days of months."""
-    return F.explode(F.sequence(F.lit(first), F.lit(last), F.make_ym_interval(months=F.lit(1))))
+def each_of(days: Iterable[date]) -> Column:
+    """A generator of the given days."""
+    return F.explode(literal(list(days), "array<date>"))
 
 
 def parse_stamp(stamp: Column | str) -> Column:
     """The UTC time at the start of a stamp like ``20260215T103000Z``; null unless it is a real time."""
-    digits = F.regexp_substr(stamp, F.lit(r"\A(?!0000)[0-9]{8}T[0-9]{6}"))
-    return F.try_to_timestamp(F.concat(digits, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX"))
+    shaped = F.regexp_like(stamp, F.lit(r"\A(?!0000)[0-9]{8}T[0-9]{6}"))
+    zoned = F.concat(F.substring(stamp, 1, 15), F.lit("Z"))
+    return F.when(shaped, F.try_to_timestamp(zoned, F.lit("yyyyMMdd'T'HHmmssX")))

@@ -56,7 +56,7 @@ def update_versions(establishments: DataFrame, out_dir: str) -> DataFrame:
     merged = list(history.progress.get("snapshots", []))
     pending = [day for day in registry.snapshot_dates(establishments) if day.isoformat() not in merged]
     if merged and pending and pending[0].isoformat() < merged[-1]:
-        raise ValueError(f"Snapshot {pending[0]} precedes the stored {merged[-1]}; rebuild the history in a new folder.")
+        raise ValueError(f"Snapshot {pending[0]} precedes the stored {merged[-1]}; rebuild in a new folder.")
 
     if not merged and len(pending) > 1:
         backlog, pending = pending[:-1], pending[-1:]

@@ -1,12 +1,11 @@
-"""Logistic regression on sets of tokens, which all but one of the learned models share."""
+"""Logistic regression on sets of tokens, shared by the headline models and the closure model."""
 
 import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +15,8 @@ from sector_signals.scaling.bounded import collect_bounded
 from sector_signals.sources.files import Files
 from sector_signals.sources.scratch import materialize
 
-# A model keeps the most frequent tokens only, so its size does not grow with the training data.
-VOCABULARY_SIZE = 100_000
-RAREST_TOKEN = 4
+# Tokens are hashed into this many features, so a model's size does not grow with the training data.
+FEATURES = 1 << 15
 ITERATIONS = 30
 
 _CARD = "model.json"
@@ -29,7 +27,7 @@ class Classifier:
     """Predicts a string ``label`` from the array ``tokens``. Without a ``model`` it knows a single label."""
 
     labels: list[str]
-    model: PipelineModel | None
+    model: LogisticRegressionModel | None
 
     @classmethod
     def train(cls, examples: DataFrame, fallback: str | None, penalty: float = 1.0) -> "Classifier":
@@ -39,13 +37,6 @@ class Classifier:
         labels, total = sorted(counts), sum(counts.values())
         if len(labels) < 2:
             return cls(labels or [fallback], None)
-        vectorizer = CountVectorizer(
-            inputCol="_tokens",
-            outputCol="_features",
-            vocabSize=VOCABULARY_SIZE,
-            minDF=min(RAREST_TOKEN, total),
-            binary=True,
-        )
         regression = LogisticRegression(
             featuresCol="_features",
             labelCol="_index",
@@ -56,13 +47,13 @@ class Classifier:
             regParam=penalty / total,
             standardization=False,
         )
-        indexed = _with_constant_token(examples).withColumn("_index", F.array_position(strings(labels), F.col("label")) - 1)
-        return cls(labels, Pipeline(stages=[vectorizer, regression]).fit(indexed))
+        index = F.array_position(strings(labels), F.col("label")) - 1
+        return cls(labels, regression.fit(_with_features(examples).withColumn("_index", index)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
         card = json.loads(Files(spark).read(f"{folder}/{_CARD}"))
-        return cls(card["labels"], card["model"] and PipelineModel.load(f"{folder}/{card['model']}"))
+        return cls(card["labels"], card["model"] and LogisticRegressionModel.load(f"{folder}/{card['model']}"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model beside earlier ones, and only then make it the one that ``load`` finds."""
@@ -76,7 +67,7 @@ class Classifier:
         if self.model is None:
             scored = rows.withColumn("chances", F.array(F.lit(1.0)))
         else:
-            scored = self.model.transform(_with_constant_token(rows))
+            scored = self.model.transform(_with_features(rows))
             scored = scored.select(*rows.columns, vector_to_array(F.col("_chances")).alias("chances"))
         best = F.array_max("chances")
         predicted = F.element_at(strings(self.labels), F.array_position("chances", best).cast("int"))
@@ -93,6 +84,5 @@ def train_and_reload(examples: DataFrame, folder: str, fallback: str | None, pen
     return Classifier.load(examples.sparkSession, folder)
 
 
-def _with_constant_token(rows: DataFrame) -> DataFrame:
-    """Every row also holds the empty token, so that the vocabulary is never empty."""
-    return rows.withColumn("_tokens", F.array_append("tokens", ""))
+def _with_features(rows: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="tokens", outputCol="_features", numFeatures=FEATURES, binary=True).transform(rows)

@@ -19,7 +19,8 @@ from sector_signals.vocabulary import DEFAULT_EVENT_TYPE
 
 def split_first_answers(labels: DataFrame, answer: Column, held_out_from: date) -> tuple[DataFrame, DataFrame]:
     """Each title once, with the model's first ``answer`` as ``actual``: those asked before a day, and the rest."""
-    answered = judged_only(labels).where(F.col("title").isNotNull()).select("title", *CALL_ORDER, answer.alias("actual"))
+    titled = judged_only(labels).where(F.col("title").isNotNull())
+    answered = titled.select("title", *CALL_ORDER, answer.alias("actual"))
     examples = materialize(first_per_key(answered, ["title"], CALL_ORDER), spread=True)
     early = utc_day("called_at") < held_out_from
     return examples.where(early).select("title", "actual"), examples.where(~early).select("title", "actual")

@@ -48,7 +48,7 @@ def tag_names(titles: DataFrame, classifier: Classifier) -> DataFrame:
         .groupBy("key")
         .agg(name_set(F.collect_list("name")).alias("predicted"))
     )
-    return keyed.join(found, "key", "left").select(*titles.columns, F.coalesce("predicted", F.array()).alias("predicted"))
+    return keyed.join(found, "key", "left").withColumn("predicted", F.coalesce("predicted", F.array())).drop("key")
 
 
 def _piece_rows(titles: DataFrame) -> DataFrame:

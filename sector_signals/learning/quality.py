@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 
 def report_ranking(scored: DataFrame, score: str, folder: str) -> dict:
     """Store and return the area under the ROC curve of ``score`` against the boolean ``actual``."""
-    histogram = scored.groupBy(F.floor(F.col(score) * SCORE_STEPS)).agg(F.count_if("actual"), F.count_if(~F.col("actual")))
+    step = F.floor(F.col(score) * SCORE_STEPS)
+    histogram = scored.groupBy(step).agg(F.count_if("actual"), F.count_if(~F.col("actual")))
     positives = negatives = ordered_pairs = 0
     for _, hits, misses in sorted(collect_bounded(histogram, "score steps")):
         ordered_pairs += hits * (negatives + misses / 2)

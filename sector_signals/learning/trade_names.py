@@ -70,11 +70,14 @@ def _evidence(named: DataFrame, classes: list[str]) -> DataFrame:
         .groupBy("fold", "word")
         .agg(per_class.alias("counts"), F.count("*").alias("total"))
     )
-    sizes = counts.where(F.col("word") == "").select("fold", F.col("counts").alias("sizes"), F.col("total").alias("all"))
+    sizes = counts.where(F.col("word") == "").select("fold", "counts", "total").toDF("fold", "sizes", "all")
 
     def log_odds(size: Column, index: Column) -> Column:
         expected = size / F.col("all") * F.col("total")
         prior = F.when(index == 0, log(NO_SECTOR_ODDS)).when(size == 0, float("-inf")).otherwise(0.0)
-        return F.when(F.col("word") == "", prior).otherwise(F.ln((F.get("counts", index) + SMOOTHING) / (expected + SMOOTHING)))
+        surprise = F.ln((F.get("counts", index) + SMOOTHING) / (expected + SMOOTHING))
+        return F.when(F.col("word") == "", prior).otherwise(surprise)
 
-    return counts.join(F.broadcast(sizes), "fold").select("fold", "word", F.transform("sizes", log_odds).alias("evidence"))
+    # The broadcast has one row per fold.
+    sized = counts.join(F.broadcast(sizes), "fold")
+    return sized.select("fold", "word", F.transform("sizes", log_odds).alias("evidence"))

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
-from sector_signals.functions.dates import each_month, month_of, utc_day
+from sector_signals.functions.dates import each_of, month_of, utc_day
 from sector_signals.functions.literals import sector_spine
 from sector_signals.operators.labels import keep_relevant, with_default_labels
+from sector_signals.scaling.joins import Lookup
 from sector_signals.scaling.ordering import first_per_key
 from sector_signals.settings import Sector
 
@@ -58,9 +59,8 @@ def backfill_history(labelled: DataFrame, extract: DataFrame) -> DataFrame:
     searched = keep_relevant(labelled).withColumns({"month": month_of("date"), "origin": F.lit("search")})
     addressed = extract.where(F.col("url") != "").select("sector_id", "url", "date", "source")
     archived = first_per_key(addressed, ["sector_id", "url"], ["date"])
-    # At most one row per sector and calendar month, and so few join keys would overload a shuffle.
-    covered = F.broadcast(searched.select("sector_id", "month").distinct())
-    missing = archived.withColumn("month", month_of("date")).join(covered, ["sector_id", "month"], "left_anti")
+    covered = Lookup(searched.select("sector_id", "month").distinct())
+    missing = covered.join(archived.withColumn("month", month_of("date")), ["sector_id", "month"], "left_anti")
     combined = searched.unionByName(missing.withColumn("origin", F.lit("archive")), allowMissingColumns=True)
     return with_default_labels(combined)
 
@@ -72,11 +72,10 @@ def monthly_origins(history: DataFrame, sector_ids: Sequence[str], clock: Clock)
         F.count_if(F.col("origin") == "archive").alias("archive_articles"),
         F.count("*").alias("articles"),
     )
-    months = clock.horizon_months()
     origin = F.when(F.col("search_articles") > 0, "search").when(F.col("articles") > 0, "archive").otherwise("none")
     return (
         sector_spine(history.sparkSession, sector_ids)
-        .withColumn("month", each_month(months[0], months[-1]))
+        .withColumn("month", each_of(clock.horizon_months()))
         .join(counts, ["sector_id", "month"], "left")
         .fillna(0)
         .withColumn("origin", origin)

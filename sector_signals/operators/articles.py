@@ -34,10 +34,8 @@ def clean_articles(headlines: DataFrame) -> DataFrame:
 
 def date_articles(articles: DataFrame, clock: Clock) -> DataFrame:
     """Date each article by its stamp. One whose stamp is no real time gets the run date and is flagged."""
-    stamp = parse_stamp("seendate")
-    return articles.withColumns(
-        {"date": F.coalesce(utc_day(stamp), F.lit(clock.today)), "date_imputed": stamp.isNull()}
-    )
+    dated = {"date": F.coalesce(utc_day("_stamp"), F.lit(clock.today)), "date_imputed": F.col("_stamp").isNull()}
+    return articles.withColumn("_stamp", parse_stamp("seendate")).withColumns(dated).drop("_stamp")
 
 
 def fingerprint_articles(articles: DataFrame, clock: Clock) -> DataFrame:
@@ -64,7 +62,8 @@ def prepare_articles(headlines: DataFrame, clock: Clock) -> DataFrame:
 
 def dedup_articles(articles: DataFrame, order: Sequence[str], fields: Sequence[str], *also: Column) -> DataFrame:
     """The first copy by ``order`` of each sector and fingerprint. Only ``fields`` travel through the shuffle."""
-    return first_per_key(articles.select(*ARTICLE_KEY, *order, *fields), ARTICLE_KEY, order, *also)
+    # With the fingerprint leading, the sort behind the aggregation is decided by its first bytes.
+    return first_per_key(articles.select(*ARTICLE_KEY, *order, *fields), ARTICLE_KEY[::-1], order, *also)
 
 
 def articles_from_hits(hits: DataFrame, clock: Clock, fields: Sequence[str] = ARTICLE_FIELDS) -> DataFrame:

@@ -6,8 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sector_signals.clock import Clock
-from sector_signals.functions.dates import each_day, each_month, month_label, month_of
+from sector_signals.functions.dates import each_day, each_of, month_label, month_of
 from sector_signals.functions.literals import sector_spine
 
 SERIES_MONTHS = 6
@@ -28,12 +27,9 @@ def monthly_counts(daily: DataFrame) -> DataFrame:
     return daily.groupBy("sector_id", month_of("date").alias("month")).agg(F.sum("n").alias("n"))
 
 
-def monthly_series(
-    monthly: DataFrame, sector_ids: Sequence[str], clock: Clock, months: int = SERIES_MONTHS
-) -> DataFrame:
-    """The last calendar months of every sector, up to the current one, with zeros and a display label ``mes``."""
-    span = clock.last_months(months)
-    calendar = sector_spine(monthly.sparkSession, sector_ids).withColumn("month", each_month(span[0], span[-1]))
+def monthly_series(monthly: DataFrame, sector_ids: Sequence[str], months: Sequence[date]) -> DataFrame:
+    """The counts of every sector in the given months, with zeros and a display label ``mes``."""
+    calendar = sector_spine(monthly.sparkSession, sector_ids).withColumn("month", each_of(months))
     filled = calendar.join(monthly, ["sector_id", "month"], "left").fillna(0)
     return filled.select("sector_id", "month", month_label("month").alias("mes"), "n")
 

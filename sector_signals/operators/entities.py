@@ -108,7 +108,7 @@ def organization_pairs(records: DataFrame) -> DataFrame:
     """Organisations named together in two documents or more, and the ``lift`` over what chance would give."""
     width = F.sum(F.octet_length(ENTITY_COLUMNS["organization"])).alias("width")
     mentions = document_entities(records, ["organization"], width)
-    pairs = recurring_pairs(mentions.select(F.col("url").alias("group"), F.col("name").alias("member"), "width", "date"))
+    pairs = recurring_pairs(mentions.select("url", "name", "width", "date").toDF("group", "member", "width", "date"))
     return pairs.select(
         F.col("a").alias("org_a"),
         F.col("b").alias("org_b"),

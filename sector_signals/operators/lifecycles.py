@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
-from sector_signals.functions.dates import each_month, month_of
+from sector_signals.functions.dates import each_of, month_of
 from sector_signals.functions.literals import sector_spine
 from sector_signals.functions.registry_codes import PrefixLookup
 from sector_signals.operators import registry
@@ -34,7 +34,7 @@ def openings_closures_series(
     trailing_year = Window.partitionBy("sector_id").orderBy("month").rowsBetween(1 - FLOW_MONTHS, 0)
     return (
         sector_spine(establishments.sparkSession, prefixes.sector_ids)
-        .withColumn("month", each_month(span[0], span[-1]))
+        .withColumn("month", each_of(span))
         .join(counts, ["sector_id", "month"], "left")
         .fillna(0)
         .withColumn("net12m", F.sum(F.col("aberturas") - F.col("baixas")).over(trailing_year))

@@ -60,7 +60,11 @@ def top_chains(
     chains = materialize(
         registry.by_sector(_active(establishments, prefixes, "cnpj_basico", "uf", recent.alias("recent")), prefixes)
         .groupBy("sector_id", "cnpj_basico")
-        .agg(F.count("*").alias("ativas"), F.count_distinct("uf").alias("states"), F.count_if("recent").alias("opened12m"))
+        .agg(
+            F.count("*").alias("ativas"),
+            F.count_distinct("uf").alias("states"),
+            F.count_if("recent").alias("opened12m"),
+        )
     )
     totals = chains.groupBy("sector_id").agg(F.sum("ativas").alias("total"))
     largest = top_per_key(chains, ["sector_id"], [F.desc("ativas"), "cnpj_basico"], count)

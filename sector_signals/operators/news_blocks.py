@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
 from sector_signals.functions.lists import list_by
-from sector_signals.operators.counts import daily_counts, event_mix, monthly_counts, monthly_series
+from sector_signals.operators.counts import SERIES_MONTHS, daily_counts, event_mix, monthly_counts, monthly_series
 from sector_signals.operators.labels import keep_relevant
 from sector_signals.operators.momentum import window_counts, with_momentum
 from sector_signals.scaling.ordering import top_per_key
@@ -51,7 +51,7 @@ def sector_news(labelled: DataFrame, sector_ids: Sequence[str], clock: Clock, ar
     daily = materialize(daily_counts(relevant, "tipo"))
     news = news_block(
         with_momentum(window_counts(daily, sector_ids, clock)),
-        monthly_series(monthly_counts(daily), sector_ids, clock),
+        monthly_series(monthly_counts(daily), sector_ids, clock.last_months(SERIES_MONTHS)),
         event_mix(daily),
     )
     feed = feed_block(latest_feed(relevant, arrival), *arrival)

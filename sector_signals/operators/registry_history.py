@@ -6,10 +6,12 @@ sees more rows of a key than there are snapshots.
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sector_signals.functions.dates import each_of
 from sector_signals.functions.literals import literal, sector_spine
 from sector_signals.functions.numbers import sum_if
 from sector_signals.functions.registry_codes import PrefixLookup, size_class
@@ -18,6 +20,7 @@ from sector_signals.operators.structure import FLOW_MONTHS
 from sector_signals.vocabulary import ACTIVE, CLOSED
 
 VERSION_STATE = ("status", "code")
+BRIDGE_CAUSES = ("appeared", "reactivated", "recoded_in", "vanished", "closed", "inactive", "recoded_out")
 
 
 def structure_history(establishments: DataFrame, companies: DataFrame, prefixes: PrefixLookup) -> DataFrame:
@@ -51,12 +54,12 @@ def structure_history(establishments: DataFrame, companies: DataFrame, prefixes:
         .groupBy("sector_id", "data")
         .agg(*[F.sum(name).alias(name) for name in counts], sum_if(F.col("is_small"), "ativas").alias("small"))
     )
-    filled = _sector_snapshots(totals, prefixes, snapshots)
-    return filled.select(
+    in_order = Window.partitionBy("sector_id").orderBy("data")
+    return _sector_snapshots(totals, prefixes, snapshots).select(
         "sector_id",
         "data",
         *counts,
-        (F.col("ativas") - F.lag("ativas").over(Window.partitionBy("sector_id").orderBy("data"))).alias("ativas_change"),
+        (F.col("ativas") - F.lag("ativas").over(in_order)).alias("ativas_change"),
         company_data.alias("company_data"),
         F.when(company_data.isNotNull(), F.col("small")).alias("small"),
     )
@@ -94,10 +97,9 @@ def build_versions(establishments: DataFrame, snapshots: Sequence[date]) -> Data
 
     ``valid_to`` is the snapshot after the run, or null while the run lasts.
     """
-    following = _date_for("data", dict(zip(snapshots, snapshots[1:])))
     states = registry.once_each(
         establishments.where(F.col("data").isin(list(snapshots))), "data", "status", F.col("activity").alias("code")
-    ).withColumn("following", following)
+    ).withColumn("following", _following(snapshots))
     in_order = Window.partitionBy("establishment_id").orderBy("data")
     expected = F.lag(F.struct(F.col("following").alias("data"), *VERSION_STATE)).over(in_order)
     return (
@@ -116,7 +118,8 @@ def advance_versions(history: DataFrame, establishments: DataFrame, snapshot: da
     open_version = F.when(F.col("valid_to").isNull(), F.struct(F.struct(*VERSION_STATE).alias("state"), "valid_from"))
     known = history.groupBy("establishment_id").agg(F.max("version").alias("last"), F.max(open_version).alias("open"))
     arrived = registry.once_each(
-        establishments.where(F.col("data") == snapshot), F.struct("status", F.col("activity").alias("code")).alias("now")
+        establishments.where(F.col("data") == snapshot),
+        F.struct("status", F.col("activity").alias("code")).alias("now"),
     )
 
     def version(number: Column, state: Column, valid_from: Column, valid_to: Column) -> Column:
@@ -139,22 +142,13 @@ def advance_versions(history: DataFrame, establishments: DataFrame, snapshot: da
 def active_base_bridge(establishments: DataFrame, prefixes: PrefixLookup) -> DataFrame:
     """Why each sector's active count moved from one snapshot to the next: three kinds of gain, four of loss."""
     snapshots = registry.snapshot_dates(establishments)
-    following = _date_for("data", dict(zip(snapshots, snapshots[1:])))
-    status = F.when(F.col("status").isin(ACTIVE, CLOSED), F.col("status")).otherwise("other")
-    # Each row is the 'now' of its own snapshot and the 'before' of the next.
-    steps = establishments.select(
-        "establishment_id",
-        F.struct(status.alias("status"), prefixes.stem("activity").alias("stem")).alias("state"),
-        F.posexplode(F.array("data", following)).alias("age", "step"),
-    ).where(F.col("step").isin(snapshots[1:]))
-    sides = [F.max(F.when(F.col("age") == age, F.col("state"))).alias(name) for age, name in enumerate(("now", "before"))]
-    moves = steps.groupBy("establishment_id", F.col("step").alias("data")).agg(*sides)
-
     before, now = F.col("before"), F.col("now")
-    was_in, is_in = (
-        F.coalesce(F.when(side["status"] == ACTIVE, prefixes.sectors(side["stem"])), F.array()) for side in (before, now)
-    )
-    was_member, is_member = (F.array_contains(sectors, F.col("sector_id")) for sectors in (was_in, is_in))
+
+    def active_in(state: Column) -> Column:
+        return F.coalesce(F.when(state["status"] == ACTIVE, prefixes.sectors(state["stem"])), F.array())
+
+    was_member = F.array_contains(active_in(before), F.col("sector_id"))
+    is_member = F.array_contains(active_in(now), F.col("sector_id"))
     gain = F.when(before.isNull(), "appeared").when(before["status"] != ACTIVE, "reactivated").otherwise("recoded_in")
     loss = (
         F.when(now.isNull(), "vanished")
@@ -162,16 +156,14 @@ def active_base_bridge(establishments: DataFrame, prefixes: PrefixLookup) -> Dat
         .when(now["status"] != ACTIVE, "inactive")
         .otherwise("recoded_out")
     )
-    causes = ("appeared", "reactivated", "recoded_in", "vanished", "closed", "inactive", "recoded_out")
     totals = (
-        moves.groupBy("data", "before", "now")
-        .agg(F.count("*").alias("n"))
-        .withColumn("sector_id", F.explode(F.array_union(was_in, is_in)))
+        _transitions(establishments, prefixes, snapshots)
+        .withColumn("sector_id", F.explode(F.array_union(active_in(before), active_in(now))))
         .withColumn("cause", F.when(~was_member, gain).when(~is_member, loss))
         .groupBy("sector_id", "data")
         .agg(
             sum_if(was_member, "n").alias("opening"),
-            *[sum_if(F.col("cause") == cause, "n").alias(cause) for cause in causes],
+            *[sum_if(F.col("cause") == cause, "n").alias(cause) for cause in BRIDGE_CAUSES],
             sum_if(is_member, "n").alias("closing"),
         )
     )
@@ -198,12 +190,35 @@ def company_changes(companies: DataFrame) -> DataFrame:
     )
 
 
+def _transitions(establishments: DataFrame, prefixes: PrefixLookup, snapshots: Sequence[date]) -> DataFrame:
+    """Per later snapshot, the number ``n`` of establishments with each state ``before`` and ``now``; null if absent."""
+    status = F.when(F.col("status").isin(ACTIVE, CLOSED), F.col("status")).otherwise("other")
+    state = F.struct(status.alias("status"), prefixes.stem("activity").alias("stem"))
+    # Each row is the 'now' of its own snapshot and the 'before' of the next.
+    roles = F.posexplode(F.array("data", _following(snapshots)))
+    return (
+        establishments.select("establishment_id", state.alias("state"), roles.alias("age", "data"))
+        .where(F.col("data").isin(list(snapshots[1:])))
+        .groupBy("establishment_id", "data")
+        .agg(
+            F.max(F.when(F.col("age") == 1, F.col("state"))).alias("before"),
+            F.max(F.when(F.col("age") == 0, F.col("state"))).alias("now"),
+        )
+        .groupBy("data", "before", "now")
+        .agg(F.count("*").alias("n"))
+    )
+
+
+def _following(snapshots: Sequence[date]) -> Column:
+    """The snapshot after each row's own; null for the newest."""
+    return _date_for("data", dict(pairwise(snapshots)))
+
+
 def _date_for(column: str, dates: dict[date, date | None]) -> Column:
     table = F.map_from_arrays(literal(list(dates), "array<date>"), literal(list(dates.values()), "array<date>"))
     return F.try_element_at(table, F.col(column))
 
 
 def _sector_snapshots(totals: DataFrame, prefixes: PrefixLookup, snapshots: Sequence[date]) -> DataFrame:
-    spine = sector_spine(totals.sparkSession, prefixes.sector_ids)
-    spine = spine.withColumn("data", F.explode(literal(list(snapshots), "array<date>")))
+    spine = sector_spine(totals.sparkSession, prefixes.sector_ids).withColumn("data", each_of(snapshots))
     return spine.join(totals, ["sector_id", "data"], "left").fillna(0)

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
-from sector_signals.functions.dates import utc_day, week_of
+from sector_signals.functions.dates import each_of, utc_day, week_of
 from sector_signals.functions.lists import computed_once
-from sector_signals.functions.literals import literal, sector_spine
+from sector_signals.functions.literals import sector_spine
 from sector_signals.functions.registry_codes import PrefixLookup
 from sector_signals.operators import registry
 from sector_signals.operators.mentions import certain_mentions
@@ -123,7 +123,7 @@ def news_openings_correlation(
     correlation = F.when(varies("articles") & varies("openings"), F.covar_pop("articles", "openings") / spread)
     return (
         sector_spine(relevant.sparkSession, sector_ids)
-        .withColumn("week", F.explode(literal(mondays, "array<date>")))
+        .withColumn("week", each_of(mondays))
         .join(news, key, "left")
         .join(opened.groupBy(*key).count(), key, "left")
         .fillna(0)

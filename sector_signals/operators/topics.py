@@ -14,8 +14,9 @@ from sector_signals.vocabulary import DEAL_TYPES
 TOPICS_PER_SECTOR = 15
 # A typical word is this many times as frequent in the sector as in the other sectors together.
 TYPICAL_RATIO = 3.0
-# What is said about fewer companies than this is a single story and not a segment.
+# What is said about fewer companies, or within fewer days, is a single story and not a segment.
 FEWEST_COMPANIES = 3
+FEWEST_DAYS = 10
 # Words in a smaller share of the sector's headlines are mostly places and misspellings.
 SMALLEST_SHARE = 0.01
 # Words that may stand inside a phrase, as in "plano de saúde", without being typical themselves.
@@ -46,7 +47,8 @@ def thesis_topics(relevant: DataFrame, clock: Clock, count: int = TOPICS_PER_SEC
         )
     )
     article = ["sector_id", "fingerprint"]
-    held = headlines.select(*article, "company", F.explode(F.array_distinct(F.array_compact("words"))).alias("word"))
+    word = F.explode(F.array_distinct(F.array_compact("words")))
+    held = headlines.select(*article, "company", "date", word.alias("word"))
     typical = Lookup(_typical_words(held, headlines)).join(held, ["sector_id", "word"], "left_semi", stored=True)
 
     # In the outline of a title, '|' stands for an ordinary word and '+' marks a connector.
@@ -68,7 +70,7 @@ def thesis_topics(relevant: DataFrame, clock: Clock, count: int = TOPICS_PER_SEC
             *window_sums(clock, F.lit(1)),
             F.max(F.struct("date", "title"))["title"].alias("latest_headline"),
         )
-        .where(F.col("companies") >= FEWEST_COMPANIES)
+        .where((F.col("companies") >= FEWEST_COMPANIES) & F.col("topic").rlike(r"\p{L}"))
     )
     leading = top_per_key(topics, ["sector_id"], [F.desc("companies"), F.desc("articles"), "topic"], count)
     figures = ("companies", "articles", "deals", "count30", "momentum", "trend")
@@ -85,11 +87,15 @@ def _typical_words(held: DataFrame, headlines: DataFrame) -> DataFrame:
     other_size = sizes.table.select(F.sum("size")).scalar() - F.col("size")
     counts = (
         held.groupBy("sector_id", "word")
-        .agg(F.count("*").alias("n"), F.count_distinct("company").alias("companies"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_distinct("company").alias("companies"),
+            F.datediff(F.max("date"), F.min("date")).alias("days"),
+        )
         .withColumn("elsewhere", F.sum("n").over(Window.partitionBy("word")) - F.col("n"))
     )
     # Requiring two standard deviations more than the ratio keeps chance from making a rare word typical.
     expected = TYPICAL_RATIO * F.col("size") * F.col("elsewhere") / F.greatest(other_size, F.lit(1))
     needed = F.greatest(expected + 2 * F.sqrt(expected), SMALLEST_SHARE * F.col("size"))
-    typical = (F.col("n") >= needed) & (F.col("companies") >= FEWEST_COMPANIES)
+    typical = (F.col("n") >= needed) & (F.col("companies") >= FEWEST_COMPANIES) & (F.col("days") >= FEWEST_DAYS)
     return sizes.join(counts, ["sector_id"]).where(typical).select("sector_id", "word")

@@ -57,7 +57,8 @@ FROM (SELECT name AS theme, count(*) AS documents, {sql.momentum()}
 # The exact figures that theme_reach_approx and dominant_organizations_approx estimate.
 THEME_REACH = f"""
 WITH named AS MATERIALIZED ({ARCHIVE_ENTITIES}),
-themes AS (SELECT url, name AS theme, unnest([strftime(date, '%Y-%m'), 'all']) AS period FROM named WHERE kind = 'theme')
+themes AS (SELECT url, name AS theme, unnest([strftime(date, '%Y-%m'), 'all']) AS period
+  FROM named WHERE kind = 'theme')
 SELECT theme, period, count(DISTINCT url) AS documents,
   count(DISTINCT name) FILTER (kind = 'organization') AS organizations,
   count(DISTINCT name) FILTER (kind = 'person') AS persons
@@ -89,4 +90,5 @@ WITH RECURSIVE ties AS MATERIALIZED (
   SELECT b, min(hops) + 1, min(nearest) FROM reached JOIN ties ON a = organization
   WHERE b NOT IN (SELECT organization FROM recurring.reached) GROUP BY b
 )
-SELECT organization, hops, nearest FROM (SELECT DISTINCT a AS organization FROM ties) LEFT JOIN reached USING (organization)"""
+SELECT organization, hops, nearest
+FROM (SELECT DISTINCT a AS organization FROM ties) LEFT JOIN reached USING (organization)"""

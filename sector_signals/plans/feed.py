@@ -118,7 +118,8 @@ def classify_headlines(
         labeller or keyword_labeller(tables.event_rules),
         output_folder(spark, out_dir),
     )
-    return labelled.select("sector_id", "seq", "batch_no", F.col("place").alias("pos"), "relevante", "tipo", "defaulted")
+    position = F.col("place").alias("pos")
+    return labelled.select("sector_id", "seq", "batch_no", position, "relevante", "tipo", "defaulted")
 
 
 def sector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

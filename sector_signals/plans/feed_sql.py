@@ -59,7 +59,8 @@ priced AS (
     ['amount', 'unit']) AS price
   FROM ({_RULED_ARTICLES})
 )
-SELECT *, coalesce(names, []) AS empresas, price.amount || price.unit AS valor FROM priced LEFT JOIN named USING (seq)"""
+SELECT *, coalesce(names, []) AS empresas, price.amount || price.unit AS valor
+FROM priced LEFT JOIN named USING (seq)"""
 
 RULE_LABELS = f"SELECT sector_id, seq, date, rule_order, relevante, tipo, empresas, valor FROM ({_LABELLED_ARTICLES})"
 
@@ -113,7 +114,8 @@ FROM sliced QUALIFY rank <= 250"""
 
 _BATCHED = f"""
 SELECT *, place // 20 AS batch_no, (place % 20)::INT AS pos
-FROM (SELECT *, row_number() OVER (PARTITION BY sector_id ORDER BY seen_ts, seq) - 1 AS place FROM ({_RULED_ARTICLES}))"""
+FROM (SELECT *, row_number() OVER (PARTITION BY sector_id ORDER BY seen_ts, seq) - 1 AS place
+  FROM ({_RULED_ARTICLES}))"""
 
 HEADLINE_BATCHES = f"""
 SELECT sector_id, batch_no, list(seq ORDER BY pos) AS seqs,
@@ -152,7 +154,8 @@ WITH keyed AS (
 ), gaps AS (
   SELECT *, seen_ts > lag(seen_ts) OVER (PARTITION BY title_key ORDER BY seen_ts, seq) + INTERVAL 48 HOURS AS opens
   FROM keyed WHERE title_key <> ''
-), numbered AS (SELECT *, {sql.count_if("opens")} OVER (PARTITION BY title_key ORDER BY seen_ts, seq) AS story FROM gaps)
+), numbered AS (SELECT *, {sql.count_if("opens")} OVER (PARTITION BY title_key ORDER BY seen_ts, seq) AS story
+FROM gaps)
 SELECT *, first_value(seq) OVER own AS first_seq, first_value(seen_ts) OVER own AS started,
   first_value(outlet) OVER own AS first_outlet
 FROM numbered WINDOW own AS (PARTITION BY title_key, story ORDER BY seen_ts, seq)"""

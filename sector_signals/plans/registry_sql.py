@@ -18,7 +18,8 @@ FROM (SELECT DISTINCT data FROM establishments)"""
 
 # ME > EPP > DEMAIS as text, so the greatest name is the smallest class.
 COMPANY_STATES = f"""
-SELECT cnpj_basico, data, max({sql.size_class()}) AS size, max({sql.capital()}) AS capital FROM companies GROUP BY ALL"""
+SELECT cnpj_basico, data, max({sql.size_class()}) AS size, max({sql.capital()}) AS capital
+FROM companies GROUP BY ALL"""
 
 BUCKETS = f"""
 SELECT activity, sector_id, rule_order, code, label
@@ -51,7 +52,8 @@ SELECT * FROM firms UNPIVOT (n FOR measure IN (COLUMNS(* EXCLUDE (table_name, da
 
 BUCKET_DEMOGRAPHY = f"""
 SELECT *, (row_number() OVER (PARTITION BY sector_id ORDER BY ativas DESC, code, label))::INT AS rank
-FROM (SELECT sector_id, code, label, {_DEMOGRAPHY} FROM ({LATEST_ROWS}) JOIN ({BUCKETS}) USING (activity) GROUP BY ALL)"""
+FROM (SELECT sector_id, code, label, {_DEMOGRAPHY}
+  FROM ({LATEST_ROWS}) JOIN ({BUCKETS}) USING (activity) GROUP BY ALL)"""
 
 SIZE_CAPITAL_GROUPS = f"""
 SELECT sector_id, lower(porte) AS porte, count(*) AS pairs, avg({sql.capital()}) AS mean_capital
@@ -232,7 +234,8 @@ SELECT level, prefix, ativas, active_firms, aberturas, baixas FROM (
 
 SECONDARY_ACTIVITY_REACH = f"""
 WITH direct AS (SELECT sector_id, establishment_id, cnpj_basico FROM ({MEMBERS}) WHERE status = '2'),
-entries AS (SELECT *, unnest(string_split(cnae_fiscal_secundaria, ',')) AS entry FROM ({LATEST_ONCE}) WHERE status = '2'),
+entries AS (SELECT *, unnest(string_split(cnae_fiscal_secundaria, ',')) AS entry
+  FROM ({LATEST_ONCE}) WHERE status = '2'),
 indirect AS (
   SELECT sector_id, establishment_id, cnpj_basico
   FROM entries JOIN prefix_rules ON trim(entry, ' ') <> '' AND starts_with(lpad(trim(entry, ' '), 7, '0'), prefix)

@@ -42,17 +42,20 @@ SELECT version_id, sector_id, position, {sql.json_string("entry", "$.nome")} AS
   {sql.json_number("entry", "$.news.momentum", "DOUBLE")} AS momentum,
   {sql.json_string("entry", "$.news.trend")} AS trend, {sql.json_string("entry", "$.estrutura.fonte")} AS fonte,
   {sql.json_number("entry", "$.estrutura.ativas", "BIGINT")} AS ativas,
-  len({sql.json_list("entry", "$.feed")})::INT AS feed_items, len({sql.json_list("entry", "$.teses")})::INT AS teses_count,
+  len({sql.json_list("entry", "$.feed")})::INT AS feed_items,
+    len({sql.json_list("entry", "$.teses")})::INT AS teses_count,
   base_cnpj
 FROM ({_ENTRIES})"""
 
 REPORT_CHANGES = f"""
 WITH entries AS MATERIALIZED ({_ENTRIES}),
 contents AS MATERIALIZED (
-  SELECT version_id, sector_id, steps[1] AS block, list((steps, quoted, number_value, text_value) ORDER BY steps) AS content
+  SELECT version_id, sector_id, steps[1] AS block,
+    list((steps, quoted, number_value, text_value) ORDER BY steps) AS content
   FROM ({_leaves("entries", "version_id, sector_id")}) GROUP BY ALL
 ), chain AS (SELECT version_id, lag(version_id) OVER (ORDER BY version_id) AS previous_id FROM ({_READABLE})),
-former AS (SELECT chain.version_id, sector_id, block, content FROM chain JOIN contents ON contents.version_id = previous_id)
+former AS (SELECT chain.version_id, sector_id, block, content
+  FROM chain JOIN contents ON contents.version_id = previous_id)
 SELECT version_id, sector_id, previous_id,
   CASE WHEN count(o.content) = 0 THEN 'added' WHEN count(n.content) = 0 THEN 'removed' ELSE 'altered' END AS change,
   CASE WHEN change = 'altered' THEN list(block ORDER BY block) FILTER (o.content IS DISTINCT FROM n.content) ELSE [] END
@@ -62,7 +65,8 @@ GROUP BY version_id, sector_id, previous_id HAVING bool_or(o.content IS DISTINCT
 
 REPORT_VALIDATION = f"""
 WITH parts AS (
-  SELECT *, json_type(entry, '$.news') = 'OBJECT' AS has_news, len(json_keys(entry, '$.estrutura')) > 0 AS has_structure,
+  SELECT *, json_type(entry, '$.news') = 'OBJECT' AS has_news,
+    len(json_keys(entry, '$.estrutura')) > 0 AS has_structure,
     {sql.json_list("entry", "$.news.serie")} AS serie, {sql.json_list("entry", "$.feed")} AS feed,
     [{sql.json_number("item", "$[2]", "DOUBLE")} FOR item IN {sql.json_list("entry", "$.estrutura.cnae")}] AS actives
   FROM ({_ENTRIES})
@@ -80,7 +84,8 @@ WITH parts AS (
       AND (feed IS NULL OR len(feed) > 8 OR len([1 FOR item IN feed IF json_array_length(item) = 6]) < len(feed))
       THEN 'bad_feed' END,
     CASE WHEN has_structure AND coalesce({sql.json_string("entry", "$.estrutura.fonte")}, '') = '' THEN 'no_source' END,
-    CASE WHEN has_structure AND list_sort(json_keys(entry, '$.estrutura.porte')) IS DISTINCT FROM ['DEMAIS', 'EPP', 'ME']
+    CASE WHEN has_structure AND list_sort(json_keys(entry, '$.estrutura.porte'))
+      IS DISTINCT FROM ['DEMAIS', 'EPP', 'ME']
       THEN 'bad_porte' END,
     CASE WHEN has_structure
       AND ({sql.json_number("entry", "$.estrutura.ativas", "DOUBLE")} = coalesce(list_sum(actives), 0)) IS NOT TRUE
@@ -128,7 +133,8 @@ SECTOR_REPORT_JOB = f"""
 SELECT sector_id, sector_order, nome, count30, momentum, trend, len(feed)::INT AS feed_items, fonte, ativas,
   aberturas12m - baixas12m AS net12m, capital_medio, json_array_length(teses)::INT AS teses_count,
   '20/07/2026' AS gerado_em,
-  coalesce(first_value(coalesce(fonte, {sql.json_string("estrutura", "$.fonte")})) OVER (ORDER BY sector_order, sector_id),
+  coalesce(first_value(coalesce(fonte, {sql.json_string("estrutura", "$.fonte")}))
+    OVER (ORDER BY sector_order, sector_id),
     (SELECT max(base_cnpj) FROM ({_NEWEST_ENTRIES}))) AS base_cnpj
 FROM ({_NEWS_REPORT}) LEFT JOIN ({SECTOR_STRUCTURE}) USING (sector_id)"""
 
@@ -139,7 +145,8 @@ WITH buckets AS (
 ), exported AS MATERIALIZED (
   SELECT sector_id, json_object('id', sector_id, 'nome', nome, 'cor', cor,
     'news', json_object('count', count30, 'avg90', avg90, 'momentum', momentum, 'trend', trend,
-      'serie', [json_array({sql.MONTH_LABELS}[i + 1], serie[i]) FOR i IN range(1, 7)], 'eventos', map_from_entries(mix)),
+      'serie', [json_array({sql.MONTH_LABELS}[i + 1], serie[i]) FOR i IN range(1, 7)],
+        'eventos', map_from_entries(mix)),
     'feed', feed,
     'estrutura', CASE WHEN fonte IS NULL THEN estrutura ELSE json_object('fonte', fonte, 'ativas', ativas,
       'aberturas12m', aberturas12m, 'baixas12m', baixas12m, 'capitalMedio', capital_medio,
@@ -147,4 +154,5 @@ WITH buckets AS (
     'fonteSetorial', fonte_setorial, 'teses', teses) AS entry
   FROM ({_NEWS_REPORT}) LEFT JOIN ({SECTOR_STRUCTURE}) USING (sector_id) LEFT JOIN buckets USING (sector_id)
 )
-SELECT sector_id, array_to_string(steps, '/') AS path, text_value, number_value FROM ({_leaves("exported", "sector_id")})"""
+SELECT sector_id, array_to_string(steps, '/') AS path, text_value, number_value
+FROM ({_leaves("exported", "sector_id")})"""

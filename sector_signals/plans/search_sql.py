@@ -9,7 +9,8 @@ FROM (SELECT * REPLACE ({sql.utc("slice_start")} AS slice_start, {sql.utc("fetch
 
 PAGE_HITS = f"""
 WITH listed AS (SELECT *, {sql.json_list("response", "$.articles")} AS hits FROM ({_PAGES}) WHERE usable),
-elements AS (SELECT page_id, sector_id, slice_start, unnest(hits) AS hit, generate_subscripts(hits, 1) AS n FROM listed),
+elements AS (SELECT page_id, sector_id, slice_start, unnest(hits) AS hit, generate_subscripts(hits, 1) AS n
+  FROM listed),
 fields AS (
   SELECT *, {sql.json_string("hit", "$.seendate")} AS seendate FROM elements WHERE json_type(hit) = 'OBJECT'
 )
@@ -100,7 +101,8 @@ scored AS (
     max(date) AS last_date, first(tipo ORDER BY date DESC, fingerprint) AS last_tipo
   FROM named GROUP BY sector_id, company
 )
-SELECT *, row_number() OVER (PARTITION BY sector_id ORDER BY count30 DESC, articles DESC, company) AS rank FROM scored"""
+SELECT *, row_number() OVER (PARTITION BY sector_id ORDER BY count30 DESC, articles DESC, company) AS rank
+FROM scored"""
 
 DEAL_VALUES = rf"""
 WITH parts AS (
@@ -110,7 +112,8 @@ WITH parts AS (
 ), numbers AS (
   SELECT *, CASE WHEN regexp_full_match(part.digits, '[0-9]+(\.[0-9]{{3}})*(,[0-9]+)?')
                    THEN replace(replace(part.digits, '.', ''), ',', '.')::DOUBLE
-                 WHEN regexp_full_match(part.digits, '[0-9]+\.[0-9]+') THEN try_cast(part.digits AS DOUBLE) END AS number
+                 WHEN regexp_full_match(part.digits, '[0-9]+\.[0-9]+')
+                   THEN try_cast(part.digits AS DOUBLE) END AS number
   FROM parts
 )
 SELECT sector_id, fingerprint, date, tipo, valor,

@@ -27,7 +27,8 @@ FROM news n ASOF LEFT JOIN known b ON n.cnpj_basico = b.cnpj_basico AND n.news_d
 ASOF LEFT JOIN known a ON n.cnpj_basico = a.cnpj_basico AND n.news_date < a.data"""
 
 NEWS_OPENINGS_CORRELATION = f"""
-WITH news AS (SELECT sector_id, date_trunc('week', date)::DATE AS day, count(*) AS n FROM ({RELEVANT_ARTICLES}) GROUP BY ALL),
+WITH news AS (SELECT sector_id, date_trunc('week', date)::DATE AS day, count(*) AS n
+  FROM ({RELEVANT_ARTICLES}) GROUP BY ALL),
 births AS (SELECT sector_id, date_trunc('week', opened)::DATE AS day, count(*) AS n FROM ({MEMBERS}) GROUP BY ALL),
 paired AS (
   SELECT w.sector_id, lag_weeks, coalesce(news.n, 0) AS x, coalesce(births.n, 0) AS y

@@ -50,7 +50,8 @@ def monthly_counts(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CL
 
 def monthly_series(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The six labelled, zero-filled points of each sector's chart."""
-    return counts.monthly_series(monthly_counts(spark, data_dir, clock), Tables(spark, data_dir).sector_ids, clock)
+    months = clock.last_months(counts.SERIES_MONTHS)
+    return counts.monthly_series(monthly_counts(spark, data_dir, clock), Tables(spark, data_dir).sector_ids, months)
 
 
 def event_mix(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:

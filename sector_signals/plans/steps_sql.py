@@ -32,7 +32,8 @@ LEFT JOIN ({MONTHLY_COUNTS}) USING (sector_id, month)"""
 EVENT_MIX = f"SELECT sector_id, tipo, count(*) AS n FROM ({KEEP_RELEVANT}) GROUP BY ALL"
 
 WINDOW_COUNTS = f"""
-SELECT sector_id, {sql.count_if(sql.aged("date", 1, 30))} AS count30, {sql.count_if(sql.aged("date", 31, 120))} AS prior90
+SELECT sector_id, {sql.count_if(sql.aged("date", 1, 30))} AS count30,
+  {sql.count_if(sql.aged("date", 31, 120))} AS prior90
 FROM sectors LEFT JOIN ({KEEP_RELEVANT}) USING (sector_id) GROUP BY sector_id"""
 
 SECTOR_NEWS = f"""
@@ -56,7 +57,8 @@ LATEST_SNAPSHOT = f"""
 SELECT establishment_id, cnpj_basico, data, activity, status, opened, status_since FROM ({registry_sql.LATEST_ROWS})"""
 
 MAP_SIZE_CLASS = f"""
-SELECT cnpj_basico, data, lower(porte) AS porte, {sql.size_class()} AS size, {sql.capital()} AS capital FROM companies"""
+SELECT cnpj_basico, data, lower(porte) AS porte, {sql.size_class()} AS size, {sql.capital()} AS capital
+FROM companies"""
 
 FILTER_BY_PREFIX = f"""
 SELECT establishment_id, activity FROM ({LATEST_SNAPSHOT})

@@ -7,7 +7,8 @@ STREAM_NEWS_REFRESH = f"""
 SELECT sector_id, coalesce(n, 0) AS stored, count30, avg90, momentum, trend, coalesce(seqs, []) AS feed_seqs
 FROM ({feed_sql.SECTOR_MOMENTUM})
 LEFT JOIN (SELECT sector_id, count(*) AS n FROM ({feed_sql.SECTOR_ARTICLES}) GROUP BY ALL) USING (sector_id)
-LEFT JOIN (SELECT sector_id, list(seq ORDER BY rank) AS seqs FROM ({feed_sql.LATEST_FEED}) GROUP BY ALL) USING (sector_id)"""
+LEFT JOIN (SELECT sector_id, list(seq ORDER BY rank) AS seqs
+  FROM ({feed_sql.LATEST_FEED}) GROUP BY ALL) USING (sector_id)"""
 
 STREAM_STRUCTURE_REFRESH = f"""
 SELECT sector_id, (SELECT max(data) FROM establishments) AS data, (SELECT max(data) FROM companies) AS company_data,

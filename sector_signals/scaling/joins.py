@@ -9,8 +9,10 @@ from sector_signals.sources.files import Files
 from sector_signals.sources.scratch import materialize, write_scratch
 from sector_signals.tuning import tuning
 
-# Salting takes the largest keys first. One beyond this many holds less than that fraction of the rows.
-MAX_SALTED_KEYS = 100_000
+# Hot keys are broadcast as hash slots, of which there are only so many. A key that happens to share a slot
+# with a hot one is salted needlessly, which changes no result.
+HOT_KEY_SLOTS = 1 << 21
+MOST_SLICES = 16_384
 
 
 class Lookup:
@@ -46,22 +48,25 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     """An inner, left, semi or anti join that cuts each key's ``rows`` into slices of about ``rows_per_salt``.
 
     Only the matching rows of ``other`` are copied, once per slice. ``rows`` is read twice, so it should
-    be a written table. A row's slice follows from its content and stays the same when a task is retried.
+    be a written table. A row's slice follows from its content and from the input split that holds it, which
+    parts even identical rows and stays the same when a task is retried.
     """
     # Equal keys must hash alike on both sides, also where one holds them in a wider type.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot_keys = F.broadcast(
+    hot_slots = F.broadcast(
         rows.groupBy(key_hash.alias("_key"))
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_slices"))
         .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), "_key")
-        .limit(MAX_SALTED_KEYS)
+        .groupBy(F.pmod("_key", HOT_KEY_SLOTS).alias("_slot"))
+        .agg(F.least(F.max("_slices"), F.lit(MOST_SLICES)).alias("_slices"))
     )
+    slot = F.pmod(key_hash, HOT_KEY_SLOTS)
     slices = F.coalesce("_slices", F.lit(1))
-    own_slice = F.pmod(F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind]), slices)
+    content = [name for name, kind in rows.dtypes if "map<" not in kind]
+    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *content), slices)
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     left, right = (
-        side.withColumn("_key", key_hash).join(hot_keys, "_key", "left").select(*side.columns, salt.alias("_salt"))
+        side.withColumn("_slot", slot).join(hot_slots, "_slot", "left").select(*side.columns, salt.alias("_salt"))
         for side, salt in ((rows, own_slice), (other, every_slice))
     )
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

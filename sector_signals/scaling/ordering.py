@@ -36,7 +36,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     needs an offset: the number of that key's rows in the ranges before it.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    ranges = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    identity = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranges = materialize(ordered.withColumns(identity))
     through = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("_range"))
     offsets = Lookup(ranges.groupBy(*keys, "_range").agg((through - F.max("_id")).alias("_offset")))
     numbered = offsets.join(ranges, [*keys, "_range"], stored=True)

@@ -19,8 +19,6 @@ from sector_signals.scaling.ordering import first_per_key, last_per_key
 from sector_signals.sources.scratch import materialize
 from sector_signals.tuning import tuning
 
-# Only this many words are broadcast with their frequency; all others count as equally rare.
-RANKED_WORDS = 2_000_000
 # Sets up to this size sign with two words at a time, which is far more selective; larger ones with one.
 LARGEST_PAIR_SIGNED_SET = 60
 
@@ -127,8 +125,8 @@ class SimilaritySearch:
 def _rarest_first(items: DataFrame) -> DataFrame:
     """Add ``tokens``: the hashes of the item's words, in an order that all items share."""
     tokens = items.select("id", F.explode("words").alias("word")).select("id", F.xxhash64("word").alias("token"))
-    frequent = tokens.groupBy("token").count().where(F.col("count") > 1).orderBy(F.desc("count"), "token")
-    ranked = tokens.join(F.broadcast(frequent.limit(RANKED_WORDS)), "token", "left")
+    repeated = Lookup(tokens.groupBy("token").count().where(F.col("count") > 1))
+    ranked = repeated.join(tokens, ["token"], "left", stored=True)
     in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     return items.join(ranked.groupBy("id").agg(in_order.alias("tokens")), "id")
 

@@ -13,8 +13,11 @@ from sector_signals.settings import EventRule, PrefixRule, Sector
 from sector_signals.sources.files import Files
 from sector_signals.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 from sector_signals.sources.scratch import spread_if_small
+from sector_signals.tuning import tuning
 
 COMPANY_KEY_LENGTH = 8
+# Marks a location as the name of a table or view in Spark's catalog, which may be of any format.
+CATALOG_PREFIX = "table:"
 
 # Tables whose rows cost far more to parse than to move.
 _TEXT_TABLES = frozenset({"article_pages", "label_replies", "raw_articles", "gkg"})
@@ -25,55 +28,58 @@ class MissingColumnsError(ValueError):
 
 
 class Tables:
-    """Reads ``<folder>/<name>.parquet``, a file or a folder of files, unless ``paths`` names another place."""
+    """Reads ``<folder>/<name>.parquet``, a file or a folder of files, unless ``locations`` names another place."""
 
-    def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
-        unknown = sorted(set(paths or {}) - set(SCHEMAS))
+    def __init__(self, spark: SparkSession, folder: str, locations: Mapping[str, str] | None = None):
+        unknown = sorted(set(locations or {}) - set(SCHEMAS))
         if unknown:
             raise ValueError(f"Unknown tables: {', '.join(unknown)}.")
         self.spark = spark
+        self.locations = {name: f"{str(folder).rstrip('/')}/{name}.parquet" for name in SCHEMAS} | dict(locations or {})
         self._files = Files(spark)
-        self.paths = {name: f"{folder.rstrip('/')}/{name}.parquet" for name in SCHEMAS} | dict(paths or {})
 
     def has(self, name: str) -> bool:
-        return self._files.exists(self.paths[name])
+        view = self._view(name)
+        return self.spark.catalog.tableExists(view) if view else self._files.exists(self.locations[name])
 
     def read(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._existing(name))
-        return spread_if_small(rows, self.paths[name]) if name in _TEXT_TABLES else rows
+        """A table in its declared schema."""
+        self._require(name)
+        return self._read(name, StructType.fromDDL(SCHEMAS[name]))
 
     def read_release(self, name: str) -> DataFrame:
         """A registry table in its declared schema, after checking that no required column is missing.
 
         Some releases store text columns as numbers. These are read as they are and turned into text.
         """
-        path = self._existing(name)
-        stored = {field.name: field for field in self.spark.read.parquet(path).schema}
-        declared = StructType.fromDDL(SCHEMAS[name])
+        location, view = self._require(name), self._view(name)
+        as_stored = self.spark.table(view) if view else self.spark.read.parquet(location)
+        stored, declared = {field.name: field for field in as_stored.schema}, StructType.fromDDL(SCHEMAS[name])
         missing = [column for column in declared.names if column not in stored and column not in OPTIONAL_COLUMNS]
         if missing:
-            raise MissingColumnsError(f"The {name} release at {path} lacks: {', '.join(missing)}.")
+            raise MissingColumnsError(f"The {name} release at {location} lacks: {', '.join(missing)}.")
         numeric = {
             field.name: stored[field.name]
             for field in declared
             if field.dataType == StringType() and isinstance(stored.get(field.name, field).dataType, NumericType)
         }
-        rows = self.spark.read.schema(StructType([numeric.get(field.name, field) for field in declared])).parquet(path)
+        rows = self._read(name, StructType([numeric.get(field.name, field) for field in declared]))
         return rows.select(*[_as_text(column) if column in numeric else column for column in declared.names])
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive, oldest first."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        # By default a file copied in with an old modification time would be ignored.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        path = self._existing(name)
-        if self._files.is_file(path):
-            # A file stream accepts folders and patterns only.
-            parent, separator, file_name = path.rpartition("/")
-            path = f"{parent}{separator}{{{file_name}}}"
-        return spread_if_small(reader.parquet(path), self.paths[name])
+        location, view = self._require(name), self._view(name)
+        if view:
+            return self.spark.readStream.table(view).to(StructType.fromDDL(SCHEMAS[name]))
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(
+            maxFilesPerTrigger=tuning(self.spark, "filesPerBatch"),
+            # By default a file copied in with an old modification time would be ignored.
+            maxFileAge="36500d",
+        )
+        # A file stream accepts folders and patterns only, so a single file is named as a pattern.
+        parent, separator, last = location.rpartition("/")
+        watched = f"{parent}{separator}{{{last}}}" if self._files.is_file(location) else location
+        return spread_if_small(reader.parquet(watched), location)
 
     @cached_property
     def sectors(self) -> list[Sector]:
@@ -91,14 +97,25 @@ class Tables:
     def event_rules(self) -> list[EventRule]:
         return self._settings("event_rules", EventRule)
 
-    def _existing(self, name: str) -> str:
-        if not self.has(name):
-            raise FileNotFoundError(f"There is no {name} table at {self.paths[name]}.")
-        return self.paths[name]
-
     def _settings(self, name: str, record: type) -> list:
         return [record(**row.asDict()) for row in collect_bounded(self.read(name), f"rows of {name}")]
 
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        location, view = self.locations[name], self._view(name)
+        if view:
+            return self.spark.table(view).to(schema)
+        rows = self.spark.read.schema(schema).parquet(location)
+        return spread_if_small(rows, location) if name in _TEXT_TABLES else rows
+
+    def _view(self, name: str) -> str | None:
+        location = self.locations[name]
+        return location.removeprefix(CATALOG_PREFIX) if location.startswith(CATALOG_PREFIX) else None
+
+    def _require(self, name: str) -> str:
+        if not self.has(name):
+            raise FileNotFoundError(f"There is no {name} table at {self.locations[name]}.")
+        return self.locations[name]
+
 
 def _as_text(column: str) -> Column:
     """A code stored as 1.0 must read '1', and a company key needs its leading zeros back."""

@@ -21,16 +21,26 @@ ARTICLES_SCHEMA = (
     "date date, date_imputed boolean, title string, source string, url string"
 )
 LABELLED_SCHEMA = f"{ARTICLES_SCHEMA}, relevante boolean, tipo string, empresas array<string>, valor string"
+DEDUP_LANES = 256
 
 
-def fresh_articles(headlines: DataFrame, sectors: Sequence[Sector], clock: Clock, lateness: str = "7 days") -> DataFrame:
+def fresh_articles(
+    headlines: DataFrame, sectors: Sequence[Sector], clock: Clock, lateness: str = "7 days"
+) -> DataFrame:
     """A stream of the first copy to arrive of each article, for consumers that prefer bounded state to completeness.
 
     Rows more than ``lateness`` behind are dropped; ``append_new_articles`` keeps those too. The watermark
-    follows ``seen_ts``, so an imputed date never moves it.
+    follows ``seen_ts``, so an imputed date never moves it. Stateful deduplication does not merge rows before
+    its shuffle, so a flood of copies is first thinned out in several lanes.
     """
-    copies = _copies(headlines, sectors, clock)
-    return copies.withWatermark("seen_ts", lateness).dropDuplicatesWithinWatermark(list(ARTICLE_KEY))
+    return (
+        _copies(headlines, sectors, clock)
+        .withColumn("lane", F.spark_partition_id() % DEDUP_LANES)
+        .withWatermark("seen_ts", lateness)
+        .dropDuplicatesWithinWatermark([*ARTICLE_KEY, "lane"])
+        .dropDuplicatesWithinWatermark(list(ARTICLE_KEY))
+        .drop("lane")
+    )
 
 
 def publish_fresh_articles(headlines: DataFrame, sectors: Sequence[Sector], out_dir: str, clock: Clock) -> DataFrame:

@@ -29,7 +29,8 @@ def label_hits(hits: DataFrame, answers: DataFrame) -> DataFrame:
     calls = answers.select("sector_id", "title", F.col("called_at").alias("at"), "batch_id", "pos", *_VERDICT_COLUMNS)
     joined = next_at_or_after(hits.withColumn("at", F.col("fetched_at")), calls, ["sector_id", "title"], "at", "call")
     timely = joined.withColumn("call", F.when(F.col("call.at") <= shifted("fetched_at", WAIT), F.col("call")))
-    return with_default_labels(timely.select(*hits.columns, *[f"call.{name}" for name in ("batch_id", *_VERDICT_COLUMNS)]))
+    verdict = [f"call.{name}" for name in _VERDICT_COLUMNS]
+    return with_default_labels(timely.select(*hits.columns, "call.batch_id", *verdict))
 
 
 def join_labels(pages: DataFrame, replies: DataFrame, out_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Thresholds at which operators switch to their way for large or skewed data. No result depends on them."""
+"""Session settings that decide how work is cut up for large or skewed data."""
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,8 @@ DEFAULTS = {
     "membersPerTile": 500,
     # The distinct times of one key that a task walks through in order.
     "instantsPerTask": 100_000,
+    # The arrived files that a stream takes into one micro-batch.
+    "filesPerBatch": 100_000,
 }
 
 

@@ -33,11 +33,14 @@ RAW_ARTICLES = [
     *[headline(100 + age, "Alfa capta no hospital", days_ago(age)) for age in (0, 1, 14, 15, 30, 31, 120, 121, 180)],
     headline(300, "Hospital antigo", days_ago(180) - _TICK),
     headline(301, "Hospital novo", days_ago(0) - _TICK, domain=None, url=None),
-    *[headline(310 + seq, "Escola e hospital", days_ago(2), sourcecountry=c) for seq, c in enumerate(["PT", "br", None])],
+    *[
+        headline(310 + seq, "Escola e hospital", days_ago(2), sourcecountry=country)
+        for seq, country in enumerate(["PT", "br", None])
+    ],
     *[
         headline(400 + seq, "Giro do agro: Delta pede falência", days_ago(60) + timedelta(hours=hours), domain=domain)
         for seq, (hours, domain) in enumerate(
-            [(0, "WWW.A.example"), (47, "b.example"), (48, ""), (96, "b.example"), (168, "a.example"), (168, "b.example")]
+            [(0, "WWW.A.test"), (47, "b.test"), (48, ""), (96, "b.test"), (168, "a.test"), (168, "b.test")]
         )
     ]
     * 2,
@@ -68,7 +71,7 @@ LABEL_REPLIES = [
     reply(3, [_DISTRESS], "```json\n" + json.dumps([label("Distress", ("Delta",), "US$ 1.500")]) + "\n```"),
     reply(4, [_RAISE, None], [label("Captação", ("Alfa Betta Ltda", 3, None), "dez"), label()], "2026-07-21T06:00"),
     reply(5, ["Só título"], "```\n[]\n```", "2026-07-21T06:00:01"),
-    reply(6, list("abcdefg"), [{}, {"relevante": None}, {"relevante": 0.0}, {"relevante": "false"}, {"relevante": []}, 5]),
+    reply(6, list("abcdefg"), [{}, *[{"relevante": value} for value in (None, 0.0, "false", [])], 5]),
     reply(7, ["h"], [{"tipo": "m&a", "empresas": "Alfa", "valor": 5}]),
     reply(8, ["i"], json.dumps([label("IPO")]) + " Espero ter ajudado."),
     reply(9, ["j"], json.dumps({"labels": [label("IPO")]})),

@@ -10,9 +10,10 @@ from sector_signals.settings import EventRule, PrefixRule, Sector
 from sector_signals.sources.schemas import SCHEMAS
 from tests.support import at, land
 
+OUTLETS = ("a.example",)
 SECTORS = [
-    Sector("saude", 1, "Saúde", "#111111", ("saúde", "hospital", "plano de saúde"), "BR", ("a.example",), "health", "saude"),
-    Sector("agro", 2, "Agro", "#222222", ("agro", "saúde animal", "sementes"), "BR", ("a.example",), "farm", None),
+    Sector("saude", 1, "Saúde", "#111111", ("saúde", "hospital", "plano de saúde"), "BR", OUTLETS, "health", "saude"),
+    Sector("agro", 2, "Agro", "#222222", ("agro", "saúde animal", "sementes"), "BR", OUTLETS, "farm", None),
     Sector("tech", 3, "Tecnologia", "#333333", ("5G", "e-commerce", "indústria 4.0", "C++", "hospital"), "BR"),
     Sector("escolas", 4, "Escolas", "#444444", ("escola",), "PT"),
 ]
@@ -60,7 +61,8 @@ def label(tipo: str = "Tese", empresas: tuple = (), valor: str = "", relevante:
 
 def reply(batch_id: int, titles: list, answer: list | str | None, called: str = "2026-07-20T07:00", **fields) -> dict:
     text = json.dumps(answer) if isinstance(answer, list) else answer
-    return {"batch_id": batch_id, "sector_id": "saude", "called_at": at(called), "titles": titles, "reply": text} | fields
+    row = {"batch_id": batch_id, "sector_id": "saude", "called_at": at(called)}
+    return row | {"titles": titles, "reply": text} | fields
 
 
 def record(url: str | None, day: str, organizations: str | None = None, themes: str | None = None, **fields) -> dict:

@@ -22,7 +22,9 @@ def data(request, spark, sample_data, tmp_path_factory) -> Path:
     def names(n: int) -> str:
         return ";".join([f"hub {n % 15}", f"minor {n % 29}", *[f"tail {n} {k}" for k in range(10)]])
 
-    gkg = [record(f"d{n}", f"2026-0{1 + n % 2}-09", names(n), f"t{n % 3}", v2_persons=f"p{n % 900}") for n in range(5000)]
+    gkg = [
+        record(f"d{n}", f"2026-0{1 + n % 2}-09", names(n), f"t{n % 3}", v2_persons=f"p{n % 900}") for n in range(5000)
+    ]
     companies = [company(str(n), "135"[n % 3], str(n * n % 99991)) for n in range(30000)]
     return write_tables(tmp_path_factory.mktemp("tail"), gkg=gkg + GKG, companies=companies + COMPANIES)
 

@@ -115,7 +115,7 @@ def test_json_values_compare_by_value(spark):
         ["9007199254740992"],
         ["9007199254740993"],
     ]
-    texts = frame(spark, [(number, body) for number, group in enumerate(groups) for body in group], "n int, body string")
+    texts = frame(spark, [(n, body) for n, group in enumerate(groups) for body in group], "n int, body string")
     forms = set(rows_of(with_json(texts, "parsed", "body").select("n", canonical("parsed"))))
     assert len(forms) == len({form for _, form in forms}) == len(groups)
 

@@ -53,7 +53,8 @@ def test_event_types_on_the_sample_and_their_quality_report(spark, sample_data,
 
 def test_later_answers_never_reach_the_model(run):
     def answers(numbers: range, buying: str, listing: str) -> dict:
-        return {f"Firma {n} {verb}": label(tipo) for n in numbers for verb, tipo in (("compra", buying), ("estreia", listing))}
+        types = {"compra": buying, "estreia": listing}
+        return {f"Firma {n} {verb}": label(tipo) for n in numbers for verb, tipo in types.items()}
 
     early, late = answers(range(10), "M&A", "IPO"), answers(range(60), "IPO", "M&A")
     log = replies(early, EARLY, 100) + replies(late, "2026-06-15T00:00", 200) + LABEL_REPLIES
@@ -86,7 +87,8 @@ def test_sectors_and_topics_come_from_the_words_that_set_them_apart(run, tmp_pat
     pages, log = list(ARTICLE_PAGES), []
     for number, (sector, subject) in enumerate(subjects.items(), start=100):
         titles = [f"Firma{n} aposta em {subject} agora - Jornal{sector}" for n in range(16)]
-        pages.append(page(number, [hit(title, days_ago(5 + 9 * n)) for n, title in enumerate(titles)], sector_id=sector))
+        hits = [hit(title, days_ago(5 + 9 * n)) for n, title in enumerate(titles)]
+        pages.append(page(number, hits, sector_id=sector))
         log.append(reply(number, titles, [label("M&A", [f"Firma{n}"]) for n in range(16)], sector_id=sector))
 
     topics = run(models.thesis_topics, article_pages=pages, label_replies=log).set_index("sector_id")

@@ -71,24 +71,30 @@ def test_a_day_exactly_three_deviations_up_is_no_burst(spark):
 
 def test_monthly_series_does_not_skip_february(spark):
     nothing = frame(spark, [], "sector_id string, month date, n bigint")
-    series = counts.monthly_series(nothing, ["s"], Clock(at("2026-03-15")))
+    series = counts.monthly_series(nothing, ["s"], Clock(at("2026-03-15")).last_months(6))
     assert [mes for _, mes in rows_of(series, "month", "mes")] == ["out", "nov", "dez", "jan", "fev", "mar"]
 
 
 def test_copies_merge_within_two_day_calendar_buckets(spark):
     days = ["03-01", "03-02", "03-03", "03-04", "03-30", "03-31", "04-01"]
-    rows = [headline(seq, "Hospital: alta!" if seq % 2 else "HOSPITAL alta", f"2026-{day}") for seq, day in enumerate(days)]
+    spellings = ("HOSPITAL alta", "Hospital: alta!")
+    rows = [headline(seq, spellings[seq % 2], f"2026-{day}") for seq, day in enumerate(days)]
     kept = articles.articles_with_copies(frame(spark, rows * 2, "raw_articles"), SECTORS[:1], DEFAULT_CLOCK)
     assert rows_of(kept, "seq", "copies") == [(0, 1), (1, 2), (3, 1), (4, 2), (6, 1)]
 
 
 def test_replies_fail_open(spark):
     three = json.dumps([label("IPO")] * 3)
-    answers = [three, f"```json\n{three}```", [label("IPO")] * 2, [label("IPO")] * 5, three[:-9], f"```{three}```", "{}"]
-    replies = frame(spark, [reply(number, list("abc"), answer) for number, answer in enumerate(answers)], "label_replies")
+    readable = [three, f"```json\n{three}```", [label("IPO")] * 2, [label("IPO")] * 5]
+    answers = [*readable, three[:-9], f"```{three}```", "{}"]
+    replies = frame(spark, [reply(n, list("abc"), answer) for n, answer in enumerate(answers)], "label_replies")
     found = rows_of(labels.read_replies(replies), "batch_id", "pos", "tipo", "defaulted")
     answered = [3, 3, 2, 3, 0, 0, 0]
-    assert found == [(b, pos, *(("IPO", False) if pos < n else ("Tese", True))) for b, n in enumerate(answered) for pos in range(3)]
+    assert found == [
+        (batch, pos, "IPO" if pos < count else "Tese", pos >= count)
+        for batch, count in enumerate(answered)
+        for pos in range(3)
+    ]
 
 
 def test_relevance_is_false_only_for_an_empty_or_false_value(spark):
@@ -101,7 +107,8 @@ def test_relevance_is_false_only_for_an_empty_or_false_value(spark):
 def test_a_name_inside_a_longer_one_is_no_mention(spark, either_path):
     names = [("1", "Alfa"), ("2", "alfa-BETA"), ("3", "Beta Gama"), ("4", "Gama"), ("5", "gama")]
     titles = [(1, "Alfa Beta Gama"), (2, "Alfa Beta e Alfa"), (3, "Alfafa")] + [(4, "A GAMA.")] * 30
-    found = mentions.all_mentions(frame(spark, titles, "seq bigint, title string"), frame(spark, names, "company_names"))
+    headlines = frame(spark, titles, "seq bigint, title string")
+    found = mentions.all_mentions(headlines, frame(spark, names, "company_names"))
     assert rows_of(found, "seq", "cnpj_basico", "ambiguous") == [
         (1, "2", False),
         (1, "3", False),
@@ -119,7 +126,8 @@ def test_a_second_run_leaves_the_same_table(spark, tmp_path, query):
 
 
 def test_archive_rows_fill_empty_months_and_stay_out_of_the_feed(spark, tmp_path):
-    gkg = [record(url, day, themes="health") for url, day in (("a", "2026-03-02"), ("a", "2026-04-02"), ("b", "2026-07-02"))]
+    sightings = [("a", "2026-03-02"), ("a", "2026-04-02"), ("b", "2026-07-02")]
+    gkg = [record(url, day, themes="health") for url, day in sightings]
     data = write_tables(tmp_path / "data", article_pages=[page(1, [hit("Hospital", days_ago(3))])], gkg=gkg)
     for _ in range(2):
         history = store_history(Tables(spark, str(data)), str(tmp_path / "out"), DEFAULT_CLOCK)
@@ -162,4 +170,5 @@ def test_labelling_pays_once_per_article_and_confines_failures(spark, tmp_path):
         classify(45, "IPO", batches_per_commit=1)
     assert classify(45, "M&A", failing="t0") == [("IPO", False, 20), ("M&A", False, 20), ("Tese", True, 5)]
     assert classify(47, "Distress")[::3] == [("Distress", False, 2), ("Tese", True, 5)]
-    assert classify(47, "Distress", retry_failed=True) == [("Distress", False, 7), ("IPO", False, 20), ("M&A", False, 20)]
+    retried = classify(47, "Distress", retry_failed=True)
+    assert retried == [("Distress", False, 7), ("IPO", False, 20), ("M&A", False, 20)]

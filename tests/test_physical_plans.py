@@ -52,4 +52,5 @@ def test_top_hits_are_trimmed_before_their_shuffle(plan):
 def test_only_the_newest_snapshot_partition_is_read(spark, tmp_path, capsys):
     rows = frame(spark, [branch(1), branch(1, snapshot="2026-06-13")], "establishments")
     rows.write.partitionBy("data").parquet(str(tmp_path / "establishments.parquet"))
-    assert re.search(r"PartitionFilters: .*data#\d+ = Subquery", plan_of(registry.activity_rollup(spark, str(tmp_path)), capsys))
+    text = plan_of(registry.activity_rollup(spark, str(tmp_path)), capsys)
+    assert re.search(r"PartitionFilters: .*data#\d+ = Subquery", text)

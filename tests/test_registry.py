@@ -65,11 +65,19 @@ def test_a_release_may_store_codes_as_numbers(spark, tmp_path):
     out = str(tmp_path / "out")
     faults = registry_load.load_registry(Tables(spark, str(tmp_path)), out)
     assert {measure for measure, n in rows_of(faults, "measure", "n") if n} == {"rows", "padded_code"}
-    establishments, companies = (registry_load.registry_table(spark, out, name).read() for name in ("establishments", "companies"))
+    establishments = registry_load.registry_table(spark, out, "establishments").read()
+    companies = registry_load.registry_table(spark, out, "companies").read()
     assert rows_of(establishments, "activity", "status", "nome_fantasia") == [("0111301", "2", None)]
     assert rows_of(companies, "cnpj_basico", "porte", "capital") == [("00000001", "1", 1.5e7)]
 
 
+def test_a_release_may_come_from_the_catalog_in_any_format(spark, tmp_path):
+    (tmp_path / "release.csv").write_text("data,cnpj_basico,porte,capital_social\n2026-06-13,42,3,1500.5\n")
+    spark.read.csv(str(tmp_path), header=True, inferSchema=True).createOrReplaceTempView("csv_release")
+    companies = Tables(spark, str(tmp_path), {"companies": "table:csv_release"}).read_release("companies")
+    assert rows_of(companies) == [("00000042", date(2026, 6, 13), "3", "1500.5", None)]
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     land(tmp_path, "companies", arrow_table([company("a")], SCHEMAS["companies"]).drop_columns("porte"))
     with pytest.raises(MissingColumnsError, match="lacks: porte"):

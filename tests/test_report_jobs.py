@@ -30,7 +30,7 @@ def refresh(spark, data: Path, out: Path, *jobs: str, **options) -> Refresh:
     return refresh_report(Tables(spark, str(data)), str(out), DEFAULT_CLOCK, jobs, **options)
 
 
-def test_a_restart_between_the_jobs_gives_the_same_report_and_a_repeat_publishes_nothing(spark, data, tmp_path, full_report):
+def test_separate_runs_give_the_same_report_and_a_repeat_publishes_nothing(spark, data, tmp_path, full_report):
     runs = [refresh(spark, data, tmp_path, *jobs) for jobs in ([NEWS], [REGISTRY], [NEWS, REGISTRY])]
     assert [(run.version.version_id, run.published) for run in runs] == [(8, True), (9, True), (9, False)]
     assert json.loads(runs[-1].version.body) == full_report

@@ -52,7 +52,7 @@ def components_of(links) -> set[frozenset]:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(spark, either_path, how):
-    rows = frame(spark, [(key, n) for n, key in enumerate(["hot"] * 40 + ["unlisted"] * 20 + ["a", None])], "key string, n int")
+    rows = frame(spark, enumerate(["hot"] * 40 + ["unlisted"] * 20 + ["a", None]), "n int, key string")
     table = frame(spark, [("hot", 1), ("hot", 2), ("a", 3), ("b", 4), (None, 5)], "key string, value int")
     assert rows_of(Lookup(table).join(rows, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
@@ -72,12 +72,14 @@ def test_numbering_and_running_sums_continue_across_ranges(spark, many_tasks, dr
     expected = []
     for key in "abc":
         own = [row for row in reversed(rows) if row[0] == key]
-        expected += [(*row, place + 1, total) for place, (row, total) in enumerate(zip(own, accumulate(r[2] for r in own)))]
+        totals = accumulate(value for _, _, value in own)
+        expected += [(*row, number, total) for number, (row, total) in enumerate(zip(own, totals), start=1)]
     assert_same_rows(rows_of(found), expected)
 
 
 def test_exact_percentiles_equal_numpy(spark, many_tasks, draw):
-    values = {"many": [float(draw.choice([0, draw.randrange(-50, 500)])) for _ in range(400)], "one": [3.0], "two": [1.0, 2.0]}
+    many = [float(draw.choice([0, draw.randrange(-50, 500)])) for _ in range(400)]
+    values = {"many": many, "one": [3.0], "two": [1.0, 2.0]}
     rows = [(key, value) for key, group in values.items() for value in [*group, None]] + [("none", None)]
     shares = {"least": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "greatest": 1.0}
     found = ordering.exact_percentiles(frame(spark, rows, "key string, value double"), ["key"], "value", shares)
@@ -129,7 +131,8 @@ def test_nearest_source_breaks_ties_by_name(spark, either_path):
 
 
 def test_page_rank_solves_its_equations(spark, either_path, draw):
-    links = [(0, n, draw.randrange(2, 50)) for n in range(1, 30)] + [(n, n + 1, 2) for n in range(29, 45)] + [(46, 47, 900)]
+    star, tail = [(0, n, draw.randrange(2, 50)) for n in range(1, 30)], [(n, n + 1, 2) for n in range(29, 45)]
+    links = [*star, *tail, (46, 47, 900)]
     weights = np.zeros((48, 48))
     for a, b, weight in links:
         weights[a, b] = weights[b, a] = weight
@@ -164,13 +167,15 @@ def test_similarity_search_misses_no_pair(spark, either_path, draw):
             kept = draw.sample(base, size - draw.randrange(1 + size // 5))
             sets.add(frozenset(kept + draw.sample(range(120), draw.randrange(2 + size // 9))))
     sets |= {frozenset([*range(200, 212), unique]) for unique in range(300, 330)}
-    items = [(n, START + timedelta(hours=12 * draw.randrange(16)), words) for n, words in enumerate(sorted(sets, key=sorted))]
+    times = [START + timedelta(hours=12 * draw.randrange(16)) for _ in sets]
+    items = list(zip(range(len(sets)), times, sorted(sets, key=sorted)))
     expected = [
         (a, b, len(x & y) / len(x | y))
         for (a, first, x), (b, second, y) in combinations(items, 2)
         if abs(first - second) <= timedelta(hours=72) and 5 * len(x & y) >= 4 * len(x | y)
     ]
-    table = frame(spark, [(n, time, list(map(str, words))) for n, time, words in items], "id int, at timestamp, words array<string>")
+    rows = [(n, time, list(map(str, words))) for n, time, words in items]
+    table = frame(spark, rows, "id int, at timestamp, words array<string>")
     search = SimilaritySearch(table, Fraction(4, 5), timedelta(hours=72))
     assert_same_rows(rows_of(search.pairs()), expected)
     assert groups_of(rows_of(search.clusters())) == components_of(pair[:2] for pair in expected)

@@ -31,7 +31,7 @@ def test_partitions_are_appended_replaced_and_emptied(spark, reopen):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, reopen):
     reopen().replace(frame(spark, [("01", 1)], SCHEMA))
-    failing = spark.range(9).select(F.lit("01").alias("month"), F.when(F.col("id") == 8, F.raise_error("lost")).alias("n"))
+    failing = spark.range(9).select(F.lit("01"), F.when(F.col("id") == 8, F.raise_error("lost"))).toDF("month", "n")
     with pytest.raises(Exception, match="lost"):
         reopen().replace(failing)
     assert rows_of(reopen().read()) == [("01", 1)]

@@ -32,7 +32,8 @@ def inbox(spark, sample_data, tmp_path) -> Path:
 
 
 def sample(sample_data: Path, name: str, *order: str) -> pa.Table:
-    return pq.read_table(sample_data / "sf0.01" / f"{name}.parquet").sort_by([(column, "ascending") for column in order])
+    table = pq.read_table(sample_data / "sf0.01" / f"{name}.parquet")
+    return table.sort_by([(column, "ascending") for column in order])
 
 
 def interleaved(table: pa.Table, repeats: int = 0) -> Iterator[pa.Table]:
@@ -112,6 +113,9 @@ def test_a_replayed_batch_is_not_applied_again(spark, tmp_path):
     for seq in range(2):
         land(tmp_path, "raw_articles", [headline(seq, "Agro", days_ago(1))])
 
+    file_by_file = spark.newSession()
+    file_by_file.conf.set("spark.sectorSignals.filesPerBatch", "1")
+
     def run(stop_after_writing: bool):
         table = StoredTable(spark, str(tmp_path / "copy"), "seq bigint")
 
@@ -120,7 +124,7 @@ def test_a_replayed_batch_is_not_applied_again(spark, tmp_path):
             if stop_after_writing:
                 raise Stopped
 
-        drain(Tables(spark, str(tmp_path)).stream("raw_articles", files_per_batch=1), table, apply)
+        drain(Tables(file_by_file, str(tmp_path)).stream("raw_articles"), table, apply)
         return table.read()
 
     with pytest.raises(StreamingQueryException, match="Stopped"):
@@ -134,7 +138,8 @@ def test_structure_follows_only_complete_and_newer_snapshots(spark, tmp_path):
 
     def published() -> list[tuple]:
         blocks = refresh_structure(spark, PrefixLookup(PREFIX_RULES[:1]), str(tmp_path), DEFAULT_CLOCK)
-        return [(day.month, *rest) for day, *rest in rows_of(blocks, "data", "estrutura.ativas", "estrutura.capitalMedio")]
+        figures = rows_of(blocks, "data", "estrutura.ativas", "estrutura.capitalMedio")
+        return [(snapshot.month, active, capital) for snapshot, active, capital in figures]
 
     assert published() == []
     load("establishments", [branch(number, snapshot="2026-06-13") for number in range(3)])
