@@ -2,13 +2,13 @@
 
 Deal headlines share common words, so joining on words would pair almost everything. Instead, with words
 ordered from rare to common, a pair belongs to the cell named by the first words that it shares. Among the
-earlier deals of a cell, those of smallest norm gain most from these words and are scored first. That sets
-a floor for the recent deal, and a cell is dropped once none of its other deals could exceed the floor even
-by sharing every later word. A cell still open is searched in full if it is small, and otherwise split by
-the next shared word.
+earlier deals of a cell, the leaders, those of smallest norm, gain most from these words and are scored
+first. That sets a floor for the recent deal, and a cell is dropped once none of its other deals could exceed
+the floor even by sharing every later word. A cell still open is searched in full if it is small, and
+otherwise split by the next shared word.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
@@ -35,70 +35,61 @@ def comparable_deals(relevant: DataFrame, clock: Clock, count: int = PRECEDENTS)
     """For each deal of the last 30 days, the ``count`` earlier ones of its sector and type with the highest cosine."""
     tile = tuning(relevant.sparkSession, "membersPerTile")
     vectors = Lookup(_vectors(relevant.where(F.col("tipo").isin(*DEAL_TYPES))))
-    start = vectors.table.withColumns({"cell": F.lit(0), "shared": F.lit(0.0)}).withColumnRenamed("terms", "rest")
-    searches = start.where(is_recent(clock))
-    earlier = start.where(F.col("date") < clock.days_ago(RECENT_DAYS))
+    unsplit = vectors.table.withColumns({"cell": F.lit(0), "shared": F.lit(0.0)})
+    recent = unsplit.where(is_recent(clock))
+    earlier = unsplit.where(F.col("date") < clock.days_ago(RECENT_DAYS))
 
-    best, unscored = None, None
+    candidates = None
     for depth in range(1, _DEEPEST_CELL + 1):
-        searches, earlier = _split(searches), _split(earlier)
+        recent, earlier = _split(recent), _split(earlier)
         listed = earlier.select(*_CELL, *[F.col(name).alias(f"match_{name}") for name in ("seq", "norm", "reach")])
-        placed = Lookup(_cell_summaries(listed, count)).join(searches, _CELL, stored=True)
-        with_leaders = placed.select(*_DEAL, F.explode("leaders").alias("match_seq"))
-        best = materialize(_best(best, _union(unscored, with_leaders), vectors, count))
-
-        floors = best.where(F.col("rank") == count).select(*_DEAL, F.col("similarity").alias("floor"))
-        split = (F.col("deals") > tile) & (F.size("rest") <= _MOST_WORDS_TO_SPLIT) & F.lit(depth < _DEEPEST_CELL)
-        still_open = materialize(
-            placed.where(F.col("deals") > count)
-            .join(floors, _DEAL)
-            .where(_could_exceed_floor(F.col("reach"), "leader_norm"))
-            .withColumn("split", split)
-        )
-        in_full = still_open.where(~F.col("split")).select(*_CELL, "seq", "norm", "reach", "floor")
-        promising = _could_exceed_floor(F.least("reach", "match_reach"), "match_norm")
-        unscored = salted_join(in_full, listed, _CELL, "inner", tile).where(promising).select(*_PAIR)
-
-        searches = still_open.where("split")
-        if searches.isEmpty():
+        searches = Lookup(_cell_summaries(listed, count)).join(recent, _CELL, stored=True)
+        leaders = searches.select(*_DEAL, F.explode("leaders").alias("match_seq"))
+        best = materialize(_best(leaders if candidates is None else candidates.union(leaders), vectors, count))
+
+        split = (F.col("deals") > tile) & (F.col("words_left") <= _MOST_WORDS_TO_SPLIT) & F.lit(depth < _DEEPEST_CELL)
+        still_open = _open_searches(searches, best, count).withColumn("terms", F.when(split, F.col("terms")))
+        still_open = materialize(still_open)
+        recent = still_open.where(F.col("terms").isNotNull())
+        candidates = best.select(*_PAIR).union(_search_in_full(still_open.where(F.col("terms").isNull()), listed, tile))
+        if recent.isEmpty():
             break
-        earlier = materialize(Lookup(searches.select(*_CELL).distinct()).join(earlier, _CELL, "left_semi", stored=True))
-    return _best(best, unscored, vectors, count).select(*_PAIR, "rank", "similarity")
+        earlier = materialize(Lookup(recent.select(*_CELL).distinct()).join(earlier, _CELL, "left_semi", stored=True))
+    return _best(candidates, vectors, count).select(*_PAIR, "rank", "similarity")
 
 
 def _vectors(deals: DataFrame) -> DataFrame:
-    """Each deal's ``norm`` and the ``terms`` that it could share, rarest first, with their squared weights."""
+    """Each deal's ``norm``, and the words that it could share: as ``weights``, and as ``terms`` from rare to common.
+
+    A term has its squared weight and, as ``tail``, the sum of the squares from itself to the last.
+    """
     deals = materialize(deals.select(*_DEAL, "tipo", "date", F.array_distinct(words("title")).alias("words")))
     held = deals.withColumn("word", F.explode("words")).drop("words")
     square = F.pow(F.ln(deals.select(F.count("*")).scalar() / F.col("holders")), 2)
-    weights = held.groupBy("word").agg(F.count("*").alias("holders")).withColumn("square", square)
-    shareable = F.collect_list(F.when(F.col("holders") > 1, F.struct("square", "word")))
+    squares = held.groupBy("word").agg(F.count("*").alias("holders")).withColumn("square", square)
+    shareable = F.collect_list(F.when(F.col("holders") > 1, F.struct("square", "word", "tail")))
     return (
-        Lookup(weights.where(F.col("square") > 0))
+        Lookup(squares.where(F.col("square") > 0))
         .join(held, ["word"], stored=True)
+        .withColumn("tail", F.sum("square").over(Window.partitionBy(*_DEAL).orderBy("square", "word")))
         .groupBy(*_DEAL, "tipo", "date")
-        .agg(
-            F.sort_array(shareable, asc=False).alias("terms"),
-            F.sqrt(_total(F.sort_array(F.collect_list("square")))).alias("norm"),
-        )
-        .withColumn("squares", F.map_from_arrays("terms.word", "terms.square"))
+        .agg(F.sort_array(shareable, asc=False).alias("terms"), F.sqrt(F.max("tail")).alias("norm"))
+        .withColumn("weights", F.map_from_arrays("terms.word", F.transform("terms.square", lambda x: F.sqrt(x))))
     )
 
 
 def _split(deals: DataFrame) -> DataFrame:
-    """Move each deal into one finer cell per remaining word. ``reach`` is the most that it can share there."""
-    rest = F.slice("rest", F.col("place") + 2, F.size("rest"))
-    return (
-        deals.select("*", F.posexplode("rest").alias("place", "term"))
-        .select(
-            *_DEAL,
-            "tipo",
-            "norm",
-            F.xxhash64("cell", "term.word").alias("cell"),
-            (F.col("shared") + F.col("term.square")).alias("shared"),
-            rest.alias("rest"),
-        )
-        .withColumn("reach", F.col("shared") + _total(F.col("rest.square")))
+    """Move each deal into one finer cell per remaining term. ``reach`` is the most that it can share there."""
+    words_left = F.size("terms") - F.col("place") - 1
+    return deals.select("*", F.posexplode("terms").alias("place", "term")).select(
+        *_DEAL,
+        "tipo",
+        "norm",
+        F.xxhash64("cell", "term.word").alias("cell"),
+        (F.col("shared") + F.col("term.square")).alias("shared"),
+        (F.col("shared") + F.col("term.tail")).alias("reach"),
+        words_left.alias("words_left"),
+        F.slice("terms", F.col("place") + 2, words_left).alias("terms"),
     )
 
 
@@ -110,27 +101,29 @@ def _cell_summaries(listed: DataFrame, count: int) -> DataFrame:
     return summaries.join(listed.groupBy(*_CELL).agg(F.count("*").alias("deals")), _CELL)
 
 
+def _open_searches(searches: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    floors = best.where(F.col("rank") == count).select(*_DEAL, F.col("similarity").alias("floor"))
+    beyond_leaders = searches.where(F.col("deals") > count)
+    return beyond_leaders.join(floors, _DEAL).where(_could_exceed_floor(F.col("reach"), "leader_norm"))
+
+
+def _search_in_full(searches: DataFrame, listed: DataFrame, tile: int) -> DataFrame:
+    met = salted_join(searches.select(*_CELL, "seq", "norm", "reach", "floor"), listed, _CELL, "inner", tile)
+    return met.where(_could_exceed_floor(F.least("reach", "match_reach"), "match_norm")).select(*_PAIR)
+
+
 def _could_exceed_floor(reach: Column, other_norm: str) -> Column:
     # The margin keeps rounding errors from turning a mass of exact ties into candidates.
     return reach / (F.col("norm") * F.col(other_norm)) > F.col("floor") * (1 + 1e-12)
 
 
-def _best(so_far: DataFrame | None, pairs: DataFrame, vectors: Lookup, count: int) -> DataFrame:
-    """Score ``pairs`` on their whole vectors and keep each recent deal's best of them and of those ``so_far``."""
-    own = vectors.join(pairs.distinct(), _DEAL).select(*_PAIR, "squares", "norm")
-    names = {name: f"match_{name}" for name in ("seq", "squares", "norm")}
+def _best(pairs: DataFrame, vectors: Lookup, count: int) -> DataFrame:
+    """Score ``pairs`` on their whole vectors and keep the best of each recent deal."""
+    own = vectors.join(pairs.distinct(), _DEAL).select(*_PAIR, "weights", "norm")
+    names = {name: f"match_{name}" for name in ("seq", "weights", "norm")}
     both = vectors.join(own, ["sector_id", "match_seq"], renamed=names)
-    common = F.array_intersect(F.map_keys("squares"), F.map_keys("match_squares"))
-    cosine = _total(F.transform(common, lambda word: F.col("squares")[word])) / (F.col("norm") * F.col("match_norm"))
-    scored = both.select(*_PAIR, F.least(cosine, F.lit(1.0)).alias("similarity"))
-    if so_far is not None:
-        scored = scored.union(so_far.select(*scored.columns)).distinct()
+    products = F.map_zip_with("weights", "match_weights", lambda _, mine, theirs: F.coalesce(mine * theirs, F.lit(0.0)))
+    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
+    cosine = F.least(dot / (F.col("norm") * F.col("match_norm")), F.lit(1.0))
+    scored = both.select(*_PAIR, cosine.alias("similarity"))
     return top_per_key(scored, _DEAL, [F.desc("similarity"), "match_seq"], count)
-
-
-def _union(first: DataFrame | None, second: DataFrame) -> DataFrame:
-    return second if first is None else first.union(second)
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -124,7 +124,7 @@ FROM ({_BATCHED}) GROUP BY ALL"""
 
 CLASSIFY_HEADLINES = f"""
 SELECT sector_id, seq, batch_no, pos, failed OR relevante AS relevante,
-  CASE WHEN failed THEN 'Tese' ELSE tipo END AS tipo, failed AS defaulted
+  CASE WHEN failed OR tipo NOT IN {sql.EVENT_TYPES} THEN 'Tese' ELSE tipo END AS tipo, failed AS defaulted
 FROM (SELECT *, max(length(title)) OVER (PARTITION BY sector_id, batch_no) > 300 AS failed FROM ({_BATCHED}))"""
 
 SECTOR_OVERLAP = f"""
