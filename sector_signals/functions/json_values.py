@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sector_signals.functions.text import strip
 
+_WRONG_CHARSET = "The JVM's default charset must be UTF-8: start it with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8."
 _FALSY = ("false", "null", "0", "0.0", "-0.0", '""', "[]", "{}")
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E+-]*+|[^"0-9-]++'
 
@@ -19,15 +20,20 @@ def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
     inside a list with its own checksum behind it, which is only reached if nothing stands in between.
     Of repeated keys the last wins, as in a browser; Spark offers that as a session setting only.
+
+    Spark decodes the strings of a variant with the JVM's default charset, and would silently ruin accents
+    on an executor where that is not UTF-8. An accented letter at the end of the list makes that an error.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.xxhash64("_text")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(","), checksum.cast("string"), F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(","), checksum.cast("string"), F.lit(',"é"]')))
     complete = F.try_variant_get("_wrapped", "$[1]", "bigint") == checksum
+    keeps_accents = F.try_variant_get("_wrapped", "$[2]", "string") == "é"
+    value = F.when(keeps_accents, at("_wrapped", "$[0]")).otherwise(F.raise_error(_WRONG_CHARSET))
     return (
         rows.withColumn("_text", strip(text))
         .withColumn("_wrapped", wrapped)
-        .withColumn(name, F.when(complete, at("_wrapped", "$[0]")))
+        .withColumn(name, F.when(complete, value))
         .drop("_text", "_wrapped")
     )
 

@@ -28,27 +28,13 @@ def structure_history(establishments: DataFrame, companies: DataFrame, prefixes:
     snapshots, company_snapshots = registry.snapshot_dates(establishments), registry.snapshot_dates(companies)
     known_by = {day: max((known for known in company_snapshots if known <= day), default=None) for day in snapshots}
     company_data = _date_for("data", known_by)
-
-    def in_last_year(day: Column) -> Column:
-        return day.between(F.add_months("data", -FLOW_MONTHS), F.col("data"))
-
-    rows = registry.once_each(
-        registry.filter_by_prefix(establishments, prefixes),
-        "data",
-        "cnpj_basico",
-        "stem",
-        registry.is_active().alias("ativas"),
-        in_last_year(F.col("opened")).alias("aberturas12m"),
-        in_last_year(registry.closure_date()).alias("baixas12m"),
-    )
     counts = ["ativas", "aberturas12m", "baixas12m"]
-    per_company = rows.groupBy("data", "cnpj_basico", "stem").agg(*[F.count_if(name).alias(name) for name in counts])
     small_companies = (
         companies.where(size_class("porte") != "DEMAIS")
         .select("cnpj_basico", F.col("data").alias("company_data"), F.lit(True).alias("is_small"))
         .distinct()
     )
-    dated = per_company.withColumn("company_data", company_data)
+    dated = _yearly_demography(establishments, prefixes).withColumn("company_data", company_data)
     totals = (
         registry.by_sector(dated.join(small_companies, ["cnpj_basico", "company_data"], "left"), prefixes)
         .groupBy("sector_id", "data")
@@ -190,6 +176,19 @@ def company_changes(companies: DataFrame) -> DataFrame:
     )
 
 
+def _yearly_demography(establishments: DataFrame, prefixes: PrefixLookup) -> DataFrame:
+    """Per snapshot, company and stem, the active establishments and the flows of the year up to that snapshot."""
+    year = F.add_months("data", -FLOW_MONTHS), F.col("data")
+    counted = {
+        "ativas": registry.is_active(),
+        "aberturas12m": F.col("opened").between(*year),
+        "baixas12m": registry.closure_date().between(*year),
+    }
+    keys = ["data", "cnpj_basico", "stem"]
+    rows = registry.once_each(registry.filter_by_prefix(establishments, prefixes).withColumns(counted), *keys, *counted)
+    return rows.groupBy(*keys).agg(*[F.count_if(name).alias(name) for name in counted])
+
+
 def _transitions(establishments: DataFrame, prefixes: PrefixLookup, snapshots: Sequence[date]) -> DataFrame:
     """Per later snapshot, the number ``n`` of establishments with each state ``before`` and ``now``; null if absent."""
     status = F.when(F.col("status").isin(ACTIVE, CLOSED), F.col("status")).otherwise("other")

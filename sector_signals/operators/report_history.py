@@ -1,6 +1,6 @@
 """Looking into stored report versions: their figures, their differences and their faults."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.functions.json_values import as_integer, as_list, as_map, as_number, as_string, at, canonical
@@ -8,6 +8,7 @@ from sector_signals.functions.literals import strings
 from sector_signals.operators.counts import SERIES_MONTHS
 from sector_signals.operators.news_blocks import FEED_FIELDS, FEED_LENGTH
 from sector_signals.operators.report import BLOCKS, parse_reports, report_entries
+from sector_signals.scaling.ordering import number_rows
 from sector_signals.vocabulary import EVENT_TYPES, SIZE_CLASSES, TRENDS
 
 _WALK_ENTRIES = """
@@ -41,9 +42,10 @@ def published_figures(versions: DataFrame) -> DataFrame:
 
 def changed_sectors(versions: DataFrame) -> DataFrame:
     """The sectors added, removed or altered from each readable version to the next, and the altered blocks."""
-    # Only the version numbers pass through this window, and the schedules add about sixty of them a year.
-    previous_id = F.lag("version_id").over(Window.orderBy("version_id"))
-    steps = parse_reports(versions).where("readable").select("version_id", previous_id.alias("previous_id"))
+    readable = parse_reports(versions).where("readable").select("readable", "version_id")
+    numbered = number_rows(readable, ["readable"], ["version_id"], "number").drop("readable")
+    predecessors = numbered.select(F.col("version_id").alias("previous_id"), (F.col("number") + 1).alias("number"))
+    steps = numbered.join(predecessors, "number", "left").drop("number")
     content = F.transform_values(as_map("entry"), lambda _, block: canonical(block))
     entries = report_entries(versions).select("version_id", "sector_id", content)
     new = entries.toDF("version_id", "sector_id", "new")

@@ -2,7 +2,7 @@
 
 Pairing everyone within every group would let one huge group decide the cost. Both functions therefore
 set each member's widest group aside, and account for it exactly by looking members up in it. The other
-groups are paired in tiles, so that no task gets a whole one.
+groups are paired in tiles, so that the pairs of a large one are shared out among the tasks.
 """
 
 from pyspark.sql import DataFrame

@@ -13,7 +13,7 @@ from sector_signals.sources.scratch import materialize
 from sector_signals.tuning import tuning
 
 _PASSES_PER_HASH = 4
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 5
 _MAX_PASSES = 40
 
 
@@ -80,15 +80,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     if not count:
         return nodes.table.select("node", "degree", F.lit(0.0).alias("score"))
 
-    outward = nodes.join(arcs, ["node"], stored=True).select(
-        "node",
-        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-        "target",
-        (F.col("weight") / F.col("total")).alias("share"),
-    )
-    # A link to itself without any share carries a node's own state into the next step.
-    routes = materialize(outward.union(nodes.table.select("node", F.lit(0), "node", F.lit(0.0))))
-
+    routes = _routes(arcs, nodes)
     teleport = (1 - damping) / count
     guess = teleport + damping * F.col("total") / all_weight
     state = nodes.table.select("node", "total", "shards", guess.alias("score"), guess.alias("previous"))
@@ -111,6 +103,18 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return both_ways(links).groupBy(F.col("a").alias("node")).agg(lowest.alias("component"))
 
 
+def _routes(arcs: DataFrame, nodes: Lookup) -> DataFrame:
+    """The ``share`` of its score that a node passes to each ``target``, and the ``shard`` that carries it."""
+    outward = nodes.join(arcs, ["node"], stored=True).select(
+        "node",
+        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
+        "target",
+        (F.col("weight") / F.col("total")).alias("share"),
+    )
+    # A route to itself without any share carries a node's own state into the next step.
+    return materialize(outward.union(nodes.table.select("node", F.lit(0), "node", F.lit(0.0))))
+
+
 def _spread_scores(state: DataFrame, routes: DataFrame, teleport: float, damping: float, boost: float) -> DataFrame:
     def own(column: str) -> Column:
         return F.max(F.when(F.col("node") == F.col("target"), F.col(column)))

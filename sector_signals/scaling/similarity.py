@@ -51,18 +51,23 @@ class SimilaritySearch:
         leaders = first_per_key(probes, ["bucket"], ["size", "id"]).join(crowded, "bucket", "left_semi")
         led = Lookup(_as_other(leaders)).join(probes.union(listings), ["bucket"], stored=True)
         first_links = materialize(self._verify(led.where(self._close_in_time() & (F.col("id") != F.col("other_id")))))
-        so_far = Lookup(connected_components(first_links).withColumnRenamed("node", "id"))
-        probes, listings = (materialize(so_far.join(side, ["id"], "left", stored=True)) for side in (probes, listings))
+        return connected_components(first_links.union(self._links_beyond(connected_components(first_links))))
+
+    def _links_beyond(self, clusters: DataFrame) -> DataFrame:
+        """The similar pairs, except those that meet only inside the largest of a bucket's known ``clusters``."""
+        known = Lookup(clusters.withColumnRenamed("node", "id"))
+        probes = known.join(self._probes(), ["id"], "left", stored=True)
+        listings = materialize(known.join(self._listings(), ["id"], "left", stored=True))
         sizes = listings.where(F.col("component").isNotNull()).groupBy("bucket", "component").count()
         largest = Lookup(last_per_key(sizes, ["bucket"], ["count"]).select("bucket", F.col("component").alias("main")))
-        probes, listings = (largest.join(side, ["bucket"], "left", stored=True) for side in (probes, listings))
+
+        def placed(side: DataFrame, where: Column) -> DataFrame:
+            return largest.join(side, ["bucket"], "left").withColumn("inside", where).drop("component", "main")
 
         inside = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
-        visited = F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-        probes = materialize(probes.withColumn("inside", F.explode(visited)).drop("component", "main"))
-        listings = listings.withColumn("inside", inside).drop("component", "main")
-        other_links = self._verify(self._meet(probes, listings, ["bucket", "inside"]))
-        return connected_components(first_links.union(other_links))
+        visited = F.explode(F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+        met = self._meet(materialize(placed(probes, visited)), placed(listings, inside), ["bucket", "inside"])
+        return self._verify(met)
 
     def _sign(self, ordered: DataFrame) -> DataFrame:
         """Give each item the signatures under which larger items find it, and those with which it seeks smaller."""

@@ -71,7 +71,6 @@ def raise_alerts(
     spark = headlines.sparkSession
     alerts = StoredTable(spark, f"{out_dir}/deal_alerts", ALERTS_SCHEMA)
     mutes = StoredTable(spark, f"{out_dir}/alert_mutes", MUTES_SCHEMA)
-    arrival = F.struct("seen_ts", "seq")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         standing = mutes.read()
@@ -85,14 +84,7 @@ def raise_alerts(
             muted_before = F.lag("absorbed", default=0).over(Window.partitionBy(*_ALERT_KEY).orderBy("seen_ts"))
             raised = kept.withColumn("muted_before", muted_before).join(standing, [*_ALERT_KEY, "seq"], "left_anti")
             alerts.append(raised, batch_id=batch_id)
-        handled = standing.select(*_ALERT_KEY, "handled").union(signals.select(*_ALERT_KEY, arrival))
-        latest = (
-            kept.select(*_ALERT_KEY, F.struct("seen_ts", "seq", "absorbed").alias("alert"))
-            .unionByName(handled, allowMissingColumns=True)
-            .groupBy(*_ALERT_KEY)
-            .agg(F.max("alert").alias("alert"), F.max("handled").alias("handled"))
-        )
-        mutes.replace(latest.select(*_ALERT_KEY, "alert.*", "handled"), batch_id=batch_id)
+        mutes.replace(_next_mutes(standing, signals, kept), batch_id=batch_id)
 
     drain(headlines.select(*_HEADLINE), mutes, apply)
     return alerts.read()
@@ -109,6 +101,18 @@ def _merge(episodes: DataFrame, mentions: DataFrame, quiet: timedelta) -> DataFr
     )
 
 
+def _next_mutes(standing: DataFrame, signals: DataFrame, kept: DataFrame) -> DataFrame:
+    """Each key's latest alert with what it has muted, and the last signal ``handled``."""
+    handled = standing.select(*_ALERT_KEY, "handled").union(signals.select(*_ALERT_KEY, F.struct("seen_ts", "seq")))
+    return (
+        kept.select(*_ALERT_KEY, F.struct("seen_ts", "seq", "absorbed").alias("alert"))
+        .unionByName(handled, allowMissingColumns=True)
+        .groupBy(*_ALERT_KEY)
+        .agg(F.max("alert").alias("alert"), F.max("handled").alias("handled"))
+        .select(*_ALERT_KEY, "alert.*", "handled")
+    )
+
+
 def _unhandled(signals: DataFrame, standing: DataFrame) -> DataFrame:
     compared = Lookup(standing.select(*_ALERT_KEY, "handled")).join(signals, _ALERT_KEY, "left")
     handled = F.col("handled")

@@ -1,6 +1,9 @@
 """Publishing the report: repeats, restarts, overlaps and the command line."""
 
 import json
+import os
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -107,3 +110,16 @@ def test_the_command_line_continues_and_replaces_a_report_file(spark, data, tmp_
     assert cli.main(["refresh", *shared, "--table", f"sectors={tmp_path}/absent"]) == 1
     assert cli.main(["query", "snapshot_provenance", *shared]) == 0
     assert "jul/2026" in capsys.readouterr().out
+
+
+def test_a_jvm_that_would_ruin_accents_publishes_nothing(data, tmp_path):
+    arguments = ["refresh", "--only", "news", "--master", "local[1]", "--data", str(data), "--out", str(tmp_path)]
+    run = subprocess.run(
+        [sys.executable, "-m", "sector_signals", *arguments],
+        cwd=Path(cli.__file__).parents[1],
+        env=os.environ | {"JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII"},
+        capture_output=True,
+        timeout=300,
+    )
+    assert run.returncode != 0 and b"default charset must be UTF-8" in run.stderr
+    assert not (tmp_path / "reports").exists()
