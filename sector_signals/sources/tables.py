@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from sector_signals.functions.registry_codes import PrefixLookup
@@ -18,6 +19,13 @@ from sector_signals.tuning import tuning
 COMPANY_KEY_LENGTH = 8
 # Marks a location as the name of a table or view in Spark's catalog, which may be of any format.
 CATALOG_PREFIX = "table:"
+# A location with one of these endings is read in that format, and any other as Parquet. Text that does not
+# fit the declared schema is an error, and so is a CSV header that lists other columns or another order.
+FORMAT_OPTIONS = {
+    "orc": {},
+    "json": {"mode": "FAILFAST", "timeZone": "UTC"},
+    "csv": {"mode": "FAILFAST", "timeZone": "UTC", "header": "true", "enforceSchema": "false", "escape": '"'},
+}
 
 # Tables whose rows cost far more to parse than to move.
 _TEXT_TABLES = frozenset({"article_pages", "label_replies", "raw_articles", "gkg"})
@@ -53,7 +61,7 @@ class Tables:
         Some releases store text columns as numbers. These are read as they are and turned into text.
         """
         location, view = self._require(name), self._view(name)
-        as_stored = self.spark.table(view) if view else self.spark.read.parquet(location)
+        as_stored = self.spark.table(view) if view else _in_format(self.spark.read, location).load(location)
         stored, declared = {field.name: field for field in as_stored.schema}, StructType.fromDDL(SCHEMAS[name])
         missing = [column for column in declared.names if column not in stored and column not in OPTIONAL_COLUMNS]
         if missing:
@@ -79,7 +87,7 @@ class Tables:
         # A file stream accepts folders and patterns only, so a single file is named as a pattern.
         parent, separator, last = location.rpartition("/")
         watched = f"{parent}{separator}{{{last}}}" if self._files.is_file(location) else location
-        return spread_if_small(reader.parquet(watched), location)
+        return spread_if_small(_in_format(reader, location).load(watched), location)
 
     @cached_property
     def sectors(self) -> list[Sector]:
@@ -104,7 +112,7 @@ class Tables:
         location, view = self.locations[name], self._view(name)
         if view:
             return self.spark.table(view).to(schema)
-        rows = self.spark.read.schema(schema).parquet(location)
+        rows = _in_format(self.spark.read, location).schema(schema).load(location)
         return spread_if_small(rows, location) if name in _TEXT_TABLES else rows
 
     def _view(self, name: str) -> str | None:
@@ -117,6 +125,11 @@ class Tables:
         return self.locations[name]
 
 
+def _in_format(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrameReader | DataStreamReader:
+    ending = location.rstrip("/").rpartition(".")[2]
+    return reader.format(ending if ending in FORMAT_OPTIONS else "parquet").options(**FORMAT_OPTIONS.get(ending, {}))
+
+
 def _as_text(column: str) -> Column:
     """A code stored as 1.0 must read '1', and a company key needs its leading zeros back."""
     number = F.col(column) if column == "capital_social" else F.col(column).try_cast("bigint")

@@ -1,4 +1,4 @@
-"""Stored tables, control files and the scratch folder."""
+"""Input formats, stored tables, control files and the scratch folder."""
 
 from types import SimpleNamespace
 
@@ -9,6 +9,8 @@ from sector_signals.scaling.bounded import collect_bounded
 from sector_signals.sources.files import Files
 from sector_signals.sources.scratch import materialize, scratch_folder
 from sector_signals.sources.stored_table import ConcurrentWriteError, StoredTable
+from sector_signals.sources.tables import Tables
+from tests.builders import branch
 from tests.support import frame, rows_of
 
 SCHEMA = "month string, n int"
@@ -61,6 +63,15 @@ def test_a_control_file_is_created_once_and_replaced_whole(spark, tmp_path, sche
     assert list(files.file_sizes(folder)) == [5]
 
 
+@pytest.mark.parametrize("ending", ["json", "csv", "orc"])
+def test_input_tables_may_be_in_other_formats(spark, tmp_path, ending):
+    rows = frame(spark, [branch(1, nome_fantasia='Água, "a boa"'), branch(2, code="0111301")], "establishments")
+    location = f"{tmp_path}/release.{ending}"
+    rows.write.format(ending).options(header=True, escape='"').save(location)
+    tables = Tables(spark, str(tmp_path), {"establishments": location})
+    assert rows_of(tables.read_release("establishments")) == rows_of(rows)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     (path,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
