@@ -119,11 +119,9 @@ def _could_exceed_floor(reach: Column, other_norm: str) -> Column:
 
 def _best(pairs: DataFrame, vectors: Lookup, count: int) -> DataFrame:
     """Score ``pairs`` on their whole vectors and keep the best of each recent deal."""
-    own = vectors.join(pairs.distinct(), _DEAL).select(*_PAIR, "weights", "norm")
-    names = {name: f"match_{name}" for name in ("seq", "weights", "norm")}
-    both = vectors.join(own, ["sector_id", "match_seq"], renamed=names)
-    products = F.map_zip_with("weights", "match_weights", lambda _, mine, theirs: F.coalesce(mine * theirs, F.lit(0.0)))
+    both = vectors.join_ends(pairs.distinct().toDF("sector_id", "a", "b"), "seq", ["weights", "norm"], ["sector_id"])
+    products = F.map_zip_with("weights_a", "weights_b", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
     dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
-    cosine = F.least(dot / (F.col("norm") * F.col("match_norm")), F.lit(1.0))
-    scored = both.select(*_PAIR, cosine.alias("similarity"))
+    cosine = F.least(dot / (F.col("norm_a") * F.col("norm_b")), F.lit(1.0))
+    scored = both.select("sector_id", "a", "b", cosine).toDF(*_PAIR, "similarity")
     return top_per_key(scored, _DEAL, [F.desc("similarity"), "match_seq"], count)

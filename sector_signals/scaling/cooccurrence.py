@@ -33,9 +33,7 @@ def recurring_pairs(memberships: DataFrame) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.count("*").alias("met"), F.max("date").alias("last_met"))
     )
-    for end in "ab":
-        names = {"member": end, "groups": f"groups_{end}", "widest": f"widest_{end}"}
-        pairs = profiles.join(pairs, [end], renamed=names)
+    pairs = profiles.join_ends(pairs, "member", ["groups", "widest"])
     unchecked = {
         "group": F.least("widest_a", "widest_b")["group"],
         "member": F.when(F.col("widest_a") < F.col("widest_b"), F.col("b")).otherwise(F.col("a")),

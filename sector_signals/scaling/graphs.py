@@ -34,10 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not merges or not remaining.isEmpty():
         parents = Lookup(_lowest_neighbours(remaining, seed=len(merges) // _PASSES_PER_HASH))
         merges.append(parents)
-        moved = parents.join(remaining, ["a"], renamed={"node": "a", "component": "new_a"}, stored=True)
-        moved = parents.join(moved, ["b"], renamed={"node": "b", "component": "new_b"})
-        ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
-        remaining = materialize(moved.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct())
+        moved = parents.join_ends(remaining, "node", ["component"], stored=True).where("component_a != component_b")
+        ends = ("component_a", "component_b")
+        remaining = materialize(moved.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct())
     labels = merges[0].table
     for parents in merges[1:]:
         labels = parents.join(labels, ["component"], "left", renamed={"node": "component", "component": "merged"})

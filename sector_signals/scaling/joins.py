@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.sources.files import Files
@@ -18,14 +18,16 @@ MOST_SLICES = 16_384
 class Lookup:
     """A table that grows with the data, written out and measured so that rows with hot keys can join it.
 
-    A small one is broadcast, and the rows stay where they are. A large one is joined by shuffle, with
-    the hot keys salted.
+    A small one is broadcast, and the rows stay where they are. A large one is joined by shuffle, with the
+    hot keys salted. Finding those takes a second pass, so the rows are then written out too, unless they
+    are marked as ``stored``: cheap to read twice.
     """
 
     def __init__(self, table: DataFrame):
         spark = table.sparkSession
         self.table, folder = write_scratch(table)
         self._small = Files(spark).size(folder) <= tuning(spark, "broadcastBytes")
+        self._rows_per_salt = tuning(spark, "rowsPerSalt")
 
     def join(
         self,
@@ -35,38 +37,63 @@ class Lookup:
         renamed: Mapping[str, str] | None = None,
         stored: bool = False,
     ) -> DataFrame:
-        """Join ``rows`` to the table, whose columns may be ``renamed``. ``stored`` rows are cheap to read twice."""
+        """Join ``rows`` to the table, whose columns may be ``renamed`` first."""
         names = renamed or {}
         table = self.table.toDF(*[names.get(column, column) for column in self.table.columns])
+        rows = rows if stored or self._small else materialize(rows)
+        return self._join(rows, table, keys, how, rows)
+
+    def join_ends(
+        self, pairs: DataFrame, key: str, columns: Sequence[str], within: Sequence[str] = (), stored: bool = False
+    ) -> DataFrame:
+        """Look up both ends ``a`` and ``b`` of each pair as ``key``, adding each column as ``_a`` and ``_b``.
+
+        ``within`` names further key columns, which both ends share.
+        """
+        joined = pairs = pairs if stored or self._small else materialize(pairs)
+        for end in "ab":
+            values = [F.col(column).alias(f"{column}_{end}") for column in columns]
+            table = self.table.select(*within, F.col(key).alias(end), *values)
+            joined = self._join(joined, table, [*within, end], "inner", pairs)
+        return joined
+
+    def _join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, counted: DataFrame) -> DataFrame:
         if self._small:
             return rows.join(F.broadcast(table), list(keys), how)
-        rows_per_salt = tuning(rows.sparkSession, "rowsPerSalt")
-        return salted_join(rows if stored else materialize(rows), table, keys, how, rows_per_salt)
+        return salted_join(rows, table, keys, how, self._rows_per_salt, counted)
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    rows_per_salt: int,
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """An inner, left, semi or anti join that cuts each key's ``rows`` into slices of about ``rows_per_salt``.
 
-    Only the matching rows of ``other`` are copied, once per slice. ``rows`` is read twice, so it should
-    be a written table. A row's slice follows from its content and from the input split that holds it, which
-    parts even identical rows and stays the same when a task is retried.
+    Only the matching rows of ``other`` are copied, once per slice. Keys are counted in a pass of their own
+    over ``rows``, or over the written table ``counted`` from which they come. A row's slice follows from its
+    content and its partition, which parts even identical rows and stays the same when a task is retried.
     """
     # Equal keys must hash alike on both sides, also where one holds them in a wider type.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     hot_slots = F.broadcast(
-        rows.groupBy(key_hash.alias("_key"))
+        (rows if counted is None else counted)
+        .groupBy(key_hash.alias("_key"))
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_slices"))
         .where(F.col("_slices") > 1)
         .groupBy(F.pmod("_key", HOT_KEY_SLOTS).alias("_slot"))
         .agg(F.least(F.max("_slices"), F.lit(MOST_SLICES)).alias("_slices"))
     )
-    slot = F.pmod(key_hash, HOT_KEY_SLOTS)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sliced = side.withColumn("_slot", F.pmod(key_hash, HOT_KEY_SLOTS)).join(hot_slots, "_slot", "left")
+        return sliced.select(*side.columns, salt.alias("_salt"))
+
     slices = F.coalesce("_slices", F.lit(1))
     content = [name for name, kind in rows.dtypes if "map<" not in kind]
     own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *content), slices)
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    left, right = (
-        side.withColumn("_slot", slot).join(hot_slots, "_slot", "left").select(*side.columns, salt.alias("_salt"))
-        for side, salt in ((rows, own_slice), (other, every_slice))
-    )
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return salted(rows, own_slice).join(salted(other, every_slice), [*keys, "_salt"], how).drop("_salt")

@@ -71,18 +71,24 @@ class SimilaritySearch:
 
     def _sign(self, ordered: DataFrame) -> DataFrame:
         """Give each item the signatures under which larger items find it, and those with which it seeks smaller."""
-        size, none = F.size("words"), F.array().cast("array<bigint>")
+        size, none = F.size("tokens"), F.array().cast("array<bigint>")
         shared_with_smaller = _ceil_times(size, self._threshold)
         shared_with_larger = _ceil_times(size, 2 * self._threshold / (1 + self._threshold))
 
+        def prefix(length: Column) -> Column:
+            # Words that no other item has take up places in the prefix, but can never lead to a meeting.
+            return F.slice("tokens", F.col("unique") + 1, F.greatest(length - F.col("unique"), F.lit(0)))
+
         def singles(shared: Column) -> Column:
-            return F.slice("tokens", 1, size - shared + 1)
+            return prefix(size - shared + 1)
 
         def doubles(shared: Column) -> Column:
+            rarest = prefix(size - shared + 2)
+
             def with_earlier(token: Column, index: Column) -> Column:
-                return F.transform(F.slice("tokens", 1, index), lambda earlier: F.xxhash64(earlier, token))
+                return F.transform(F.slice(rarest, 1, index), lambda earlier: F.xxhash64(earlier, token))
 
-            return F.flatten(F.transform(F.slice("tokens", 1, size - shared + 2), with_earlier))
+            return F.flatten(F.transform(rarest, with_earlier))
 
         small = size <= LARGEST_PAIR_SIGNED_SET
         listed = F.when(small, doubles(shared_with_larger)).otherwise(singles(shared_with_larger))
@@ -90,7 +96,7 @@ class SimilaritySearch:
             F.when(shared_with_smaller <= LARGEST_PAIR_SIGNED_SET, doubles(shared_with_smaller)).otherwise(none),
             F.when(small, none).otherwise(singles(shared_with_smaller)),
         )
-        return ordered.select("id", "at", "words", size.alias("size"), listed.alias("listed"), sought.alias("sought"))
+        return ordered.select("id", "at", "tokens", size.alias("size"), listed.alias("listed"), sought.alias("sought"))
 
     def _listings(self) -> DataFrame:
         return self._buckets("listed", [-1, 0, 1])
@@ -117,23 +123,25 @@ class SimilaritySearch:
 
     def _verify(self, meetings: DataFrame) -> DataFrame:
         pairs = meetings.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
-        pairs = pairs.distinct()
-        for end in "ab":
-            joined = self._items.join(pairs, [end], renamed={"id": end})
-            pairs = joined.select(*pairs.columns, F.col("words").alias(f"words_{end}"))
-        shared = F.size(F.array_intersect("words_a", "words_b"))
-        either = F.size("words_a") + F.size("words_b") - shared
+        pairs = self._items.join_ends(pairs.distinct(), "id", ["tokens"])
+        shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
+        either = F.size("tokens_a") + F.size("tokens_b") - shared
         similar = shared * self._threshold.denominator >= either * self._threshold.numerator
         return pairs.where(similar).select("a", "b", (shared / either).alias("similarity"))
 
 
 def _rarest_first(items: DataFrame) -> DataFrame:
-    """Add ``tokens``: the hashes of the item's words, in an order that all items share."""
-    tokens = items.select("id", F.explode("words").alias("word")).select("id", F.xxhash64("word").alias("token"))
+    """Replace ``words`` by ``tokens``: their 64-bit hashes in an order that all items share, ``unique`` ones first."""
+    tokens = items.withColumn("word", F.explode("words")).select("id", "at", F.xxhash64("word").alias("token"))
     repeated = Lookup(tokens.groupBy("token").count().where(F.col("count") > 1))
-    ranked = repeated.join(tokens, ["token"], "left", stored=True)
-    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    return items.join(ranked.groupBy("id").agg(in_order.alias("tokens")), "id")
+    return (
+        repeated.join(tokens, ["token"], "left", stored=True)
+        .groupBy("id", "at")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
+            F.count_if(F.col("count").isNull()).cast("int").alias("unique"),
+        )
+    )
 
 
 def _as_other(listings: DataFrame) -> DataFrame:
