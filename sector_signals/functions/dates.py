@@ -29,10 +29,12 @@ def spans_since(time: Column | str, span: timedelta, origin: datetime | None = N
 
 
 def utc_day(time: Column | str) -> Column:
+    """The day on which a time falls in UTC."""
     return F.date_from_unix_date(spans_since(time, timedelta(days=1)).cast("int"))
 
 
 def month_of(day: Column | str) -> Column:
+    """The first day of a day's month."""
     return F.trunc(day, "month")
 
 
@@ -42,6 +44,7 @@ def week_of(day: Column | str) -> Column:
 
 
 def month_label(day: Column | str) -> Column:
+    """The Portuguese abbreviation of a day's month."""
     return F.element_at(strings(MONTH_LABELS), F.month(day))
 
 

@@ -44,10 +44,12 @@ def at(value: Column | str, path: str) -> Column:
 
 
 def as_list(value: Column | str, path: str = "$") -> Column:
+    """The JSON array at a path, as an array of variants."""
     return F.try_variant_get(value, path, "array<variant>")
 
 
 def as_map(value: Column | str, path: str = "$") -> Column:
+    """The JSON object at a path, as a map of variants."""
     return F.try_variant_get(value, path, "map<string,variant>")
 
 
@@ -57,14 +59,17 @@ def as_record(value: Column | str, *keys: str) -> Column:
 
 
 def as_string(value: Column | str, path: str = "$") -> Column:
+    """The JSON string at a path. A number is not turned into text."""
     return F.when(_type_at(value, path) == "STRING", F.try_variant_get(value, path, "string"))
 
 
 def as_integer(value: Column | str, path: str = "$") -> Column:
+    """The whole number at a path, if it is written without a fraction."""
     return F.when(_type_at(value, path) == "BIGINT", F.try_variant_get(value, path, "bigint"))
 
 
 def as_number(value: Column | str, path: str = "$") -> Column:
+    """Any JSON number at a path, as a double."""
     numeric = _type_at(value, path).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)")
     return F.when(numeric, F.try_variant_get(value, path, "double"))
 

@@ -13,6 +13,7 @@ def literal(value: list | dict, data_type: str) -> Column:
 
 
 def strings(values: Iterable[str]) -> Column:
+    """A constant array of strings, which keeps its type when it is empty."""
     return literal(list(values), "array<string>")
 
 

@@ -29,10 +29,12 @@ def size_rank(size: Column | str) -> Column:
 
 
 def size_name(rank: Column | str) -> Column:
+    """The size class at a place in ``SIZE_CLASSES``."""
     return F.get(strings(SIZE_CLASSES), rank)
 
 
 def size_class(size: Column | str) -> Column:
+    """ME, EPP or DEMAIS for a size as the registry spells it."""
     return size_name(size_rank(size))
 
 

@@ -16,6 +16,7 @@ _WORD_CHARACTERS = r"\p{L}\p{N}_"
 
 
 def strip(text: Column | str) -> Column:
+    """A text without the Unicode white space around it."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 

@@ -22,10 +22,12 @@ LOADED_PAGES_SCHEMA = "page_id bigint, run int"
 
 
 def search_hits(tables: Tables) -> DataFrame:
+    """The hits of all usable search responses."""
     return pages.read_article_pages(tables.read("article_pages"))
 
 
 def model_labels(tables: Tables) -> DataFrame:
+    """One validated label for every title in the log of model calls."""
     return labels.read_replies(tables.read("label_replies"))
 
 
@@ -48,6 +50,7 @@ def labelled_articles(
 
 
 def archive_extract(tables: Tables, clock: Clock) -> DataFrame:
+    """Each sector's archive records of the horizon."""
     return archive.filter_gkg(archive.scan_gkg(tables.read("gkg"), clock), tables.sectors)
 
 
@@ -60,6 +63,7 @@ def store_hits(tables: Tables, out_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def store_articles(tables: Tables, out_dir: str, clock: Clock) -> DataFrame:
+    """Store the deduplicated articles of the horizon, in place of those of any earlier run."""
     return store(articles.articles_from_hits(search_hits(tables), clock), f"{out_dir}/articles").read()
 
 

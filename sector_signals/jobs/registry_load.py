@@ -23,6 +23,7 @@ _OPEN = "open"
 
 
 def registry_folder(out_dir: str) -> str:
+    """The folder that holds both loaded tables."""
     return f"{out_dir}/registry"
 
 

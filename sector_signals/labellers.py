@@ -35,12 +35,12 @@ def keyword_labeller(rules: Sequence[EventRule], longest_title: int = 300) -> La
     ]
     default = {"relevante": True, "tipo": DEFAULT_EVENT_TYPE}
 
-    def judge(text: str) -> dict:
+    def answer_for(text: str) -> dict:
         return next((answer for pattern, answer in patterns if pattern.search(text)), default)
 
     def label(titles: list[str]) -> str:
         if max(map(len, titles)) > longest_title:
             raise ValueError(f"A title is longer than {longest_title} characters.")
-        return json.dumps([judge(title.lower()) for title in titles], ensure_ascii=False)
+        return json.dumps([answer_for(title.lower()) for title in titles], ensure_ascii=False)
 
     return label

@@ -52,6 +52,7 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
+        """The classifier that was last saved in a folder."""
         card = json.loads(Files(spark).read(f"{folder}/{_CARD}"))
         return cls(card["labels"], card["model"] and LogisticRegressionModel.load(f"{folder}/{card['model']}"))
 

@@ -52,6 +52,8 @@ def tag_names(titles: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def _piece_rows(titles: DataFrame) -> DataFrame:
+    """One row per piece of each title, with its ``place`` and its clues as ``tokens``."""
+
     def clue(number: int, parts: list[tuple[str, int]]) -> Column:
         values = [or_empty(F.get(column, F.col("place") + distance)) for column, distance in parts]
         return F.concat_ws(" ", F.lit(str(number)), *values)

@@ -17,6 +17,7 @@ ENTITY_COLUMNS = {"theme": "v2_themes", "person": "v2_persons", "organization":
 
 
 def archive_records(gkg: DataFrame) -> DataFrame:
+    """The archive's rows under the column names that articles have."""
     return gkg.select(
         F.col("partition_date").alias("date"),
         F.col("source_common_name").alias("source"),

@@ -31,6 +31,7 @@ def pack_batches(batched: DataFrame, key: str) -> DataFrame:
 
 
 def numbered_prompt(titles: Column | str) -> Column:
+    """A batch's titles as lines like '1. title'."""
     lines = F.transform(titles, lambda title, index: F.concat((index + 1).cast("string"), F.lit(". "), title))
     return F.array_join(lines, "\n")
 

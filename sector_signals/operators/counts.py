@@ -24,6 +24,7 @@ def fill_days(daily: DataFrame, sector_ids: Sequence[str], first: date, last: da
 
 
 def monthly_counts(daily: DataFrame) -> DataFrame:
+    """Daily counts added up per sector and ``month``. Months without any are absent."""
     return daily.groupBy("sector_id", month_of("date").alias("month")).agg(F.sum("n").alias("n"))
 
 

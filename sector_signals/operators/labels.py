@@ -75,6 +75,7 @@ def attach_latest_labels(articles: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_relevant(labelled: DataFrame) -> DataFrame:
+    """The business news. This comes after deduplication, so an irrelevant first copy hides the later ones."""
     return labelled.where("relevante")
 
 

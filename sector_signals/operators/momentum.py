@@ -22,6 +22,7 @@ def is_recent(clock: Clock, day: str = "date") -> Column:
 
 
 def is_base(clock: Clock, day: str = "date") -> Column:
+    """Whether a day is one of the 90 before the recent ones."""
     return F.col(day).between(clock.days_ago(LOOK_BACK_DAYS), clock.days_ago(RECENT_DAYS + 1))
 
 
@@ -37,6 +38,7 @@ def window_counts(daily: DataFrame, sector_ids: Sequence[str], clock: Clock) ->
 
 
 def label_trend(momentum: Column, band: float = FLAT_BAND) -> Column:
+    """'up' or 'down' for a momentum strictly outside the band around zero, else 'flat'."""
     return F.when(momentum > band, "up").when(momentum < -band, "down").otherwise("flat")
 
 

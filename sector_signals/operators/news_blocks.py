@@ -24,6 +24,7 @@ def latest_feed(relevant: DataFrame, arrival: Sequence[str], length: int = FEED_
 
 
 def feed_block(feed: DataFrame, *extra_fields: str) -> DataFrame:
+    """Each sector's rows of ``latest_feed`` as the list ``feed``, by rank."""
     return feed.groupBy("sector_id").agg(list_by("rank", F.struct(*FEED_FIELDS, *extra_fields)).alias("feed"))
 
 

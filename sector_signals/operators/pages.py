@@ -45,10 +45,12 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
 
 
 def hits_of(unpacked: DataFrame, *page_columns: str) -> DataFrame:
+    """The hits among the rows of ``unpack_pages``, optionally with more columns of their page."""
     return unpacked.where("is_hit").select(*HIT_COLUMNS, *page_columns)
 
 
 def unusable_pages(unpacked: DataFrame) -> DataFrame:
+    """The pages that ``unpack_pages`` could not use, with the reason."""
     return unpacked.where(F.col("reason").isNotNull()).select(*_PAGE_COLUMNS, "reason", "body")
 
 

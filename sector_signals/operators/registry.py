@@ -49,6 +49,7 @@ def latest_snapshot(table: DataFrame) -> DataFrame:
 
 
 def snapshot_dates(table: DataFrame) -> list[date]:
+    """The dates of a table's snapshots, oldest first."""
     return distinct_values(table, "data", "registry snapshots")
 
 
@@ -74,6 +75,7 @@ def bucket_by_prefix(stemmed: DataFrame, prefixes: PrefixLookup) -> DataFrame:
 
 
 def map_size_class(companies: DataFrame) -> DataFrame:
+    """Add the class ``size`` that each row's ``porte`` stands for."""
     return companies.withColumn("size", size_class("porte"))
 
 

@@ -56,6 +56,7 @@ def report_entries(reports: DataFrame) -> DataFrame:
 
 
 def report_meta(clock: Clock, registry_source: Column) -> Column:
+    """The ``meta`` object: the run date, the momentum window and the sources of both axes."""
     return F.struct(
         F.lit(f"{clock.today:%d/%m/%Y}").alias("geradoEm"),
         F.lit(WINDOW_LABEL.format(days=RECENT_DAYS)).alias("janela"),

@@ -22,6 +22,7 @@ _SLICE_KEY = ["sector_id", "slice"]
 
 
 def slice_number(time: Column | str, clock: Clock) -> Column:
+    """The slice in which a time falls; negative before the horizon."""
     return spans_since(time, timedelta(days=SLICE_DAYS), clock.horizon_start).cast("int")
 
 

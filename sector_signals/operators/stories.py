@@ -125,6 +125,7 @@ def _word_sets(headlines: DataFrame) -> DataFrame:
 
 
 def _variants(word_sets: DataFrame) -> DataFrame:
+    """One row per distinct word set, with the ``id`` and time ``at`` of its first headline."""
     first = F.min(F.struct("seen_ts", "seq"))
     return materialize(
         word_sets.groupBy("words").agg(

@@ -44,6 +44,7 @@ def demography_counts(clock: Clock) -> list[Column]:
 
 
 def demography_sums() -> list[Column]:
+    """Aggregates that add up ``demography_counts`` to a coarser level."""
     return [F.sum(name).alias(name) for name in DEMOGRAPHY]
 
 
@@ -54,6 +55,7 @@ def bucket_demography(establishments: DataFrame, prefixes: PrefixLookup, clock:
 
 
 def rank_buckets(buckets: DataFrame) -> DataFrame:
+    """Number each sector's buckets from the most active establishments down; there is at most one per rule."""
     largest_first = Window.partitionBy("sector_id").orderBy(F.desc("ativas"), "code", "label")
     return buckets.withColumn("rank", F.row_number().over(largest_first))
 

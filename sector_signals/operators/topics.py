@@ -33,35 +33,15 @@ def thesis_topics(relevant: DataFrame, clock: Clock, count: int = TOPICS_PER_SEC
     Beside that stand the numbers of articles and deals, the phrase's momentum and its latest headline.
     An article's company is the first that it names; the words of company names are never part of a topic.
     """
-    name_words = _words(F.array_join("empresas", " "))
-    title_words = _words(F.regexp_replace("title", _OUTLET_SUFFIX, ""))
-    headlines = materialize(
-        relevant.withColumn("name_words", name_words).select(
-            "sector_id",
-            "fingerprint",
-            "date",
-            "tipo",
-            "title",
-            F.get(name_set("empresas"), 0).alias("company"),
-            F.transform(title_words, lambda word: F.when(~F.array_contains("name_words", word), word)).alias("words"),
-        )
-    )
+    headlines = materialize(_without_names(relevant))
     article = ["sector_id", "fingerprint"]
     word = F.explode(F.array_distinct(F.array_compact("words")))
     held = headlines.select(*article, "company", "date", word.alias("word"))
     typical = Lookup(_typical_words(held, headlines)).join(held, ["sector_id", "word"], "left_semi", stored=True)
 
-    # In the outline of a title, '|' stands for an ordinary word and '+' marks a connector.
-    outline = F.transform(
-        "words",
-        lambda word: F.when(F.array_contains("typical", word), word)
-        .when(word.isin(*CONNECTORS), F.concat(F.lit("+"), word))
-        .otherwise("|"),
-    )
-    phrases = F.array_distinct(F.regexp_extract_all(F.array_join(outline, " "), F.lit(_PHRASE), 0))
     topics = (
         headlines.join(typical.groupBy(*article).agg(F.collect_list("word").alias("typical")), article)
-        .withColumn("phrase", F.explode(phrases))
+        .withColumn("phrase", F.explode(_phrases()))
         .groupBy("sector_id", F.translate("phrase", "+", "").alias("topic"))
         .agg(
             F.count_distinct("company").alias("companies"),
@@ -77,12 +57,33 @@ def thesis_topics(relevant: DataFrame, clock: Clock, count: int = TOPICS_PER_SEC
     return with_momentum(leading).select("sector_id", "rank", "topic", *figures, "latest_headline")
 
 
+def _without_names(relevant: DataFrame) -> DataFrame:
+    """Each article with its ``company`` and the ``words`` of its title, in which those of company names are null."""
+    title_words = _words(F.regexp_replace("title", _OUTLET_SUFFIX, ""))
+    masked = F.transform(title_words, lambda word: F.when(~F.array_contains("name_words", word), word))
+    company = F.get(name_set("empresas"), 0)
+    return relevant.withColumn("name_words", _words(F.array_join("empresas", " "))).select(
+        "sector_id", "fingerprint", "date", "tipo", "title", company.alias("company"), masked.alias("words")
+    )
+
+
+def _phrases() -> Column:
+    """The runs of ``typical`` words, found in an outline where '|' is an ordinary word and '+' marks a connector."""
+
+    def outlined(word: Column) -> Column:
+        connector = F.when(word.isin(*CONNECTORS), F.concat(F.lit("+"), word)).otherwise("|")
+        return F.when(F.array_contains("typical", word), word).otherwise(connector)
+
+    return F.array_distinct(F.regexp_extract_all(F.array_join(F.transform("words", outlined), " "), F.lit(_PHRASE), 0))
+
+
 def _words(text: Column) -> Column:
     """Lowercased words in which inner hyphens and points stay, as in "e-commerce" and "4.0"."""
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _typical_words(held: DataFrame, headlines: DataFrame) -> DataFrame:
+    """The words that set a sector apart and recur across companies and days."""
     sizes = Lookup(headlines.groupBy("sector_id").agg(F.count("*").alias("size")))
     other_size = sizes.table.select(F.sum("size")).scalar() - F.col("size")
     counts = (

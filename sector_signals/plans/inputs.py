@@ -15,10 +15,12 @@ from sector_signals.sources.tables import Tables
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The folder that the caller chose, or a new one in the shared checkpoint folder."""
     return out_dir or scratch_folder(spark, "output")
 
 
 def feed_articles(tables: Tables, clock: Clock, fields: Sequence[str]) -> DataFrame:
+    """The feed's deduplicated articles of the horizon, with their keys, arrival order and ``fields``."""
     return articles_from_feed(tables.read("raw_articles"), tables.sectors, clock, fields)
 
 
@@ -28,14 +30,17 @@ def relevant_feed_articles(tables: Tables, clock: Clock, fields: Sequence[str] =
 
 
 def archive(tables: Tables) -> DataFrame:
+    """All archive records."""
     return archive_records(tables.read("gkg"))
 
 
 def establishments(tables: Tables) -> DataFrame:
+    """The normalised establishments of all snapshots."""
     return registry.normalize_establishments(tables.read_release("establishments"))
 
 
 def companies(tables: Tables) -> DataFrame:
+    """The normalised companies of all snapshots."""
     return registry.normalize_companies(tables.read_release("companies"))
 
 

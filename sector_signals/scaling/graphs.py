@@ -18,6 +18,7 @@ _MAX_PASSES = 40
 
 
 def both_ways(links: DataFrame) -> DataFrame:
+    """Each link once in each direction, from one pass over the links."""
     directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     return links.select(F.inline(directions), *[column for column in links.columns if column not in ("a", "b")])
 
@@ -115,6 +116,8 @@ def _routes(arcs: DataFrame, nodes: Lookup) -> DataFrame:
 
 
 def _spread_scores(state: DataFrame, routes: DataFrame, teleport: float, damping: float, boost: float) -> DataFrame:
+    """One step: the new ``score``, the ``previous`` one, and by how much that missed its equation."""
+
     def own(column: str) -> Column:
         return F.max(F.when(F.col("node") == F.col("target"), F.col(column)))
 

@@ -20,6 +20,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *a
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
+    """The last row of each key, found like ``first_per_key``."""
     return _pick(rows, keys, order, F.max, also)
 
 

@@ -45,6 +45,8 @@ def throttle(events: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFr
 
 
 def _walk(instants: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFrame:
+    """Fold over each key's instants, holding the event kept last ``open`` while it absorbs the next ones."""
+
     def state(closed: Column, head: Column, weight: Column) -> Column:
         holding = F.struct(head["seen_ts"].alias("seen_ts"), head["seq"].alias("seq"), weight.alias("n"))
         return F.struct(closed.alias("closed"), holding.alias("open"))

@@ -22,6 +22,7 @@ class ReportVersion:
     body: str | None = None
 
     def frame(self, spark: SparkSession) -> DataFrame:
+        """The version as one row of ``version_id`` and ``body``."""
         version_id, body = F.lit(self.version_id).cast("bigint"), F.lit(self.body).cast("string")
         # As a generator, the text is not copied into every expression that reads it.
         return one_row(spark).select(version_id.alias("version_id"), F.explode(F.array(body)).alias("body"))
@@ -37,6 +38,7 @@ class ReportStore:
         self._files = Files(spark)
 
     def latest(self) -> ReportVersion:
+        """The version with the greatest number, here or in the history."""
         candidates = [ReportVersion()]
         if self._history is not None:
             newest = self._history.select("version_id", "body").orderBy(F.desc("version_id")).take(1)

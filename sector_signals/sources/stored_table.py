@@ -51,6 +51,7 @@ class StoredTable:
 
     @property
     def progress(self) -> dict:
+        """What jobs have recorded along with their writes."""
         return self._manifest["progress"]
 
     @property
@@ -72,6 +73,7 @@ class StoredTable:
         return distinct_values(rows, self._partition, "table partitions")
 
     def replace(self, rows: DataFrame, **progress: object) -> None:
+        """Replace all rows. Like the other updates, this fails if another run has written in the meantime."""
         self._commit(self._write(rows), progress)
 
     def rebuild(self, rows: DataFrame) -> None:
@@ -101,6 +103,7 @@ class StoredTable:
         return [f"{self.folder}/data/{name}" for name in self._files.names(f"{self.folder}/data") if name not in used]
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Write rows to a new folder, not yet part of the table, and return its partitions."""
         path = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
         target = f"{self.folder}/{path}"
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])

@@ -47,6 +47,7 @@ class Tables:
         self._files = Files(spark)
 
     def has(self, name: str) -> bool:
+        """Whether a table exists."""
         view = self._view(name)
         return self.spark.catalog.tableExists(view) if view else self._files.exists(self.locations[name])
 
@@ -91,6 +92,7 @@ class Tables:
 
     @cached_property
     def sectors(self) -> list[Sector]:
+        """The configured sectors, in the order of the report."""
         return sorted(self._settings("sectors", Sector), key=lambda sector: (sector.sector_order, sector.sector_id))
 
     @cached_property

@@ -39,6 +39,7 @@ def update_daily_counts(headlines: DataFrame, sectors: Sequence[Sector], out_dir
 
 
 def _recount(counts: DataFrame, sightings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored counts with the days of ``arrived`` counted anew, and the trailing sums brought in line."""
     day = ["sector_id", "date"]
     # At most one row per configured sector and calendar day.
     touched = F.broadcast(arrived.select(*day).distinct())
