@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
@@ -29,14 +29,13 @@ _OFFSET = r",([0-9]{1,9})\z"
 _SKETCHED = {"organizations": "organization", "persons": "person"}
 
 
-def document_entities(records: DataFrame, kinds: Sequence[str], *per_document: Column) -> DataFrame:
+def document_entities(records: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """One row per ``url``, ``kind`` and ``name``, with the document's first ``date`` and the name's ``first_offset``.
 
-    Entries are packed as ``name,offset`` and joined by semicolons. ``per_document`` are further aggregates
-    over a document's records.
+    Entries are packed as ``name,offset`` and joined by semicolons.
     """
     addressed = records.where(F.col("url") != "")
-    documents = Lookup(addressed.groupBy("url").agg(F.min("date").alias("date"), *per_document))
+    documents = Lookup(addressed.groupBy("url").agg(F.min("date").alias("date")))
     packed = addressed.select("url", *[ENTITY_COLUMNS[kind] for kind in kinds])
     by_kind = F.create_map(*[part for kind in kinds for part in (F.lit(kind), ENTITY_COLUMNS[kind])])
     return (
@@ -45,7 +44,7 @@ def document_entities(records: DataFrame, kinds: Sequence[str], *per_document: C
         .withColumn("entry", F.explode(F.split("entries", ";")))
         .withColumn("name", computed_once(F.lower(strip(F.regexp_replace("entry", _OFFSET, "")))))
         .where(F.col("name") != "")
-        .groupBy("kind", "name", *documents.table.columns)
+        .groupBy("url", "kind", "name", "date")
         .agg(F.min(F.substring(F.regexp_substr("entry", F.lit(_OFFSET)), 2, 9).cast("int")).alias("first_offset"))
     )
 
@@ -106,9 +105,8 @@ def dominant_organizations(records: DataFrame, share: float = DOMINANT_SHARE) ->
 
 def organization_pairs(records: DataFrame) -> DataFrame:
     """Organisations named together in two documents or more, and the ``lift`` over what chance would give."""
-    width = F.sum(F.octet_length(ENTITY_COLUMNS["organization"])).alias("width")
-    mentions = document_entities(records, ["organization"], width)
-    pairs = recurring_pairs(mentions.select("url", "name", "width", "date").toDF("group", "member", "width", "date"))
+    mentions = document_entities(records, ["organization"])
+    pairs = recurring_pairs(mentions.select(F.col("url").alias("group"), F.col("name").alias("member"), "date"))
     return pairs.select(
         F.col("a").alias("org_a"),
         F.col("b").alias("org_b"),

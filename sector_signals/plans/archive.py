@@ -33,8 +33,7 @@ def archive_coverage(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_
 
 def archive_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per archive document and theme, person or organisation that it names."""
-    found = entities.document_entities(inputs.archive(Tables(spark, data_dir)), list(archive.ENTITY_COLUMNS))
-    return found.select("url", "kind", "name", "date", "first_offset")
+    return entities.document_entities(inputs.archive(Tables(spark, data_dir)), list(archive.ENTITY_COLUMNS))
 
 
 def theme_momentum(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Who appears together with whom, from distinct rows of ``group``, ``member`` and the group's ``width``.
+"""Who appears together with whom, from distinct rows of ``group`` and ``member``.
 
 Pairing everyone within every group would let one huge group decide the cost. Both functions therefore
 set each member's widest group aside, and account for it exactly by looking members up in it. The other
@@ -17,41 +17,42 @@ def recurring_pairs(memberships: DataFrame) -> DataFrame:
     """Members ``a`` < ``b`` that share at least two groups. ``memberships`` also has each group's ``date``.
 
     Gives the number ``shared``, the ``last_date`` among them, and ``groups_a``, ``groups_b`` and ``groups_all``.
-    Such a pair meets at least once outside the widest groups of both. The only meeting that pairing
-    can then miss is in the narrower of those two.
+    Groups with the same members are paired once for all their copies, and never set aside, since all their
+    pairs recur. Any other pair of the result meets at least once outside the widest groups of both members.
+    The only meeting that pairing can miss is in the narrower of those two.
     """
-    members = Lookup(memberships)
+    members = Lookup(_merge_copies(materialize(memberships)))
+    widest = F.max(F.when(F.col("copies") == 1, F.struct("width", "group")))
     profiles = Lookup(
         members.table.groupBy("member")
-        .agg(F.count("*").alias("groups"), F.max(F.struct("width", "group")).alias("widest"))
+        .agg(F.sum("copies").alias("groups"), widest.alias("widest"))
         .where(F.col("groups") >= 2)
     )
-    narrower = materialize(_outside_widest(members, profiles).select("group", "member", "date"))
-    pairs = (
-        _tiled_pairs(narrower.withColumnRenamed("member", "a"), narrower.select("group", F.col("member").alias("b")))
+    paired = materialize(_outside_widest(members, profiles).select("group", "member", "copies", "date"))
+    meetings = (
+        _tiled_pairs(paired.withColumnRenamed("member", "a"), paired.select("group", F.col("member").alias("b")))
         .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")
-        .agg(F.count("*").alias("met"), F.max("date").alias("last_met"))
+        .agg(F.sum("copies").alias("met"), F.max("date").alias("last_met"))
     )
-    pairs = profiles.join_ends(pairs, "member", ["groups", "widest"])
+    a_is_narrower = F.col("widest_a") < F.col("widest_b")
     unchecked = {
         "group": F.least("widest_a", "widest_b")["group"],
-        "member": F.when(F.col("widest_a") < F.col("widest_b"), F.col("b")).otherwise(F.col("a")),
+        "member": F.when(a_is_narrower, F.col("b")).when(~a_is_narrower, F.col("a")),
     }
-    checked = members.join(pairs.withColumns(unchecked), ["group", "member"], "left")
-    return checked.select(
-        "a",
-        "b",
-        (F.col("met") + F.col("width").isNotNull().cast("int")).alias("shared"),
-        F.greatest("last_met", "date").alias("last_date"),
-        "groups_a",
-        "groups_b",
-        members.table.select(F.count_distinct("group")).scalar().alias("groups_all"),
-    ).where(F.col("shared") >= 2)
+    pairs = profiles.join_ends(meetings, "member", ["groups", "widest"]).withColumns(unchecked)
+    return (
+        members.join(pairs, ["group", "member"], "left")
+        .withColumn("shared", F.col("met") + F.coalesce("copies", F.lit(0)))
+        .where(F.col("shared") >= 2)
+        .withColumn("groups_all", members.table.select("group", "copies").distinct().select(F.sum("copies")).scalar())
+        .withColumn("last_date", F.greatest("last_met", "date"))
+        .select("a", "b", "shared", "last_date", "groups_a", "groups_b", "groups_all")
+    )
 
 
 def partner_counts(memberships: DataFrame) -> DataFrame:
-    """Each ``member`` with the number of distinct ``partners`` that it shares any group with."""
+    """Each ``member`` with the number of distinct ``partners``. ``memberships`` also has each group's ``width``."""
     members = Lookup(memberships)
     profiles = Lookup(members.table.groupBy("member").agg(F.max(F.struct("width", "group")).alias("widest")))
     narrower = materialize(_outside_widest(members, profiles).select("group", "member", "widest"))
@@ -65,8 +66,25 @@ def partner_counts(memberships: DataFrame) -> DataFrame:
     return in_widest.union(others.select("member", F.lit(1))).groupBy("member").agg(F.sum("n").alias("partners"))
 
 
+def _merge_copies(memberships: DataFrame) -> DataFrame:
+    """Keep one of all groups with the same members, with their number of ``copies`` and their latest ``date``.
+
+    Member sets are compared by a 128-bit digest that is built up without gathering them anywhere.
+    """
+    halves = {f"digest{half}": F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in range(2)}
+    kept = (
+        memberships.groupBy("group", "date")
+        .agg(F.count("*").alias("width"), *[digest.alias(name) for name, digest in halves.items()])
+        .groupBy("width", *halves)
+        .agg(F.min("group").alias("group"), F.count("*").alias("copies"), F.max("date").alias("date"))
+        .drop(*halves)
+    )
+    return Lookup(kept).join(memberships.select("group", "member"), ["group"], stored=True)
+
+
 def _outside_widest(members: Lookup, profiles: Lookup) -> DataFrame:
-    return profiles.join(members.table, ["member"], stored=True).where(F.col("group") != F.col("widest.group"))
+    profiled = profiles.join(members.table, ["member"], stored=True)
+    return profiled.where(~F.col("group").eqNullSafe(F.col("widest.group")))
 
 
 def _tiled_pairs(left: DataFrame, right: DataFrame) -> DataFrame:

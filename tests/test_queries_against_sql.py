@@ -34,6 +34,8 @@ def outcomes(request, spark, sample_data, tmp_path_factory):
         else:
             result.toArrow()
 
+    # PySpark prepares for micro-batch functions on their first use, in a way that is not safe between threads.
+    check("stream_articles", "empty")
     yield from run_ahead(request, check)
 
 

@@ -143,7 +143,7 @@ def test_page_rank_solves_its_equations(spark, either_path, draw):
 
 
 def test_cooccurrence_counts_wide_groups_in_full(spark, either_path, draw):
-    groups = [set(range(60)), set(range(50, 90)), {95, 96}, {95, 96}]
+    groups = [set(range(60)), set(range(50, 90)), {95, 96}, {95, 96}, *[{1, 55, 200}] * 3]
     groups += [{0, *draw.sample(range(100), draw.randrange(4))} for _ in range(40)]
     days = [date(2026, 1, 1) + timedelta(draw.randrange(99)) for _ in groups]
     rows = [(n, member, len(group), days[n]) for n, group in enumerate(groups) for member in group]
@@ -153,7 +153,7 @@ def test_cooccurrence_counts_wide_groups_in_full(spark, either_path, draw):
         for pair in combinations(sorted(group), 2):
             meetings[pair].append(day)
 
-    recurring = [(a, b, len(met), max(met), sizes[a], sizes[b], 44) for (a, b), met in meetings.items() if len(met) > 1]
+    recurring = [(a, b, len(met), max(met), sizes[a], sizes[b], 47) for (a, b), met in meetings.items() if len(met) > 1]
     assert_same_rows(rows_of(cooccurrence.recurring_pairs(memberships)), recurring)
     partners = [(member, sum(member in pair for pair in meetings)) for member in sizes]
     assert_same_rows(rows_of(cooccurrence.partner_counts(memberships)), partners)
