@@ -17,7 +17,7 @@ from sector_signals.sources.scratch import materialize
 
 # Tokens are hashed into this many features, so a model's size does not grow with the training data.
 FEATURES = 1 << 15
-ITERATIONS = 30
+ITERATIONS = 20
 
 _CARD = "model.json"
 

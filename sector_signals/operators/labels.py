@@ -69,7 +69,7 @@ def attach_latest_labels(articles: DataFrame, labels: DataFrame) -> DataFrame:
     A stock headline may fill much of both inputs, but not of the join: its labels are reduced to one
     beforehand, and deduplication has left it once per two days.
     """
-    keys = ["sector_id", "title"]
+    keys = ["title", "sector_id"]
     latest = last_per_key(labels, keys, CALL_ORDER).drop("called_at", "pos")
     return with_default_labels(articles.join(latest, keys, "left"))
 
