@@ -35,8 +35,9 @@ def thesis_topics(relevant: DataFrame, clock: Clock, count: int = TOPICS_PER_SEC
     """
     headlines = materialize(_without_names(relevant))
     article = ["sector_id", "fingerprint"]
-    word = F.explode(F.array_distinct(F.array_compact("words")))
-    held = headlines.select(*article, "company", "date", word.alias("word"))
+    held = headlines.withColumn("word", F.explode(F.array_union(F.array_compact("words"), "name_words"))).select(
+        *article, "company", "date", "word", F.array_contains("name_words", F.col("word")).alias("in_name")
+    )
     typical = Lookup(_typical_words(held, headlines)).join(held, ["sector_id", "word"], "left_semi", stored=True)
 
     topics = (
@@ -52,7 +53,8 @@ def thesis_topics(relevant: DataFrame, clock: Clock, count: int = TOPICS_PER_SEC
         )
         .where((F.col("companies") >= FEWEST_COMPANIES) & F.col("topic").rlike(r"\p{L}"))
     )
-    leading = top_per_key(topics, ["sector_id"], [F.desc("companies"), F.desc("articles"), "topic"], count)
+    order = [F.desc("companies"), F.desc("articles"), "topic"]
+    leading = top_per_key(_without_echoes(materialize(topics)), ["sector_id"], order, count)
     figures = ("companies", "articles", "deals", "count30", "momentum", "trend")
     return with_momentum(leading).select("sector_id", "rank", "topic", *figures, "latest_headline")
 
@@ -63,7 +65,7 @@ def _without_names(relevant: DataFrame) -> DataFrame:
     masked = F.transform(title_words, lambda word: F.when(~F.array_contains("name_words", word), word))
     company = F.get(name_set("empresas"), 0)
     return relevant.withColumn("name_words", _words(F.array_join("empresas", " "))).select(
-        "sector_id", "fingerprint", "date", "tipo", "title", company.alias("company"), masked.alias("words")
+        "sector_id", "fingerprint", "date", "tipo", "title", "name_words", company.alias("company"), masked.alias("words")
     )
 
 
@@ -77,23 +79,34 @@ def _phrases() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.array_join(F.transform("words", outlined), " "), F.lit(_PHRASE), 0))
 
 
+def _without_echoes(topics: DataFrame) -> DataFrame:
+    """Drop a topic that is only one word, or an unaccented spelling, of a topic with over twice its articles."""
+    plain = F.translate("topic", "áàâãçéêíóôõúü", "aaaaceeiooouu")
+    echoes = F.explode(F.array_append(F.split(plain, " "), plain))
+    sources = topics.withColumn("plain", echoes).groupBy("sector_id", "plain").agg(F.max("articles").alias("loudest"))
+    compared = topics.withColumn("plain", plain).join(sources, ["sector_id", "plain"])
+    return compared.where(2 * F.col("articles") >= F.col("loudest"))
+
+
 def _words(text: Column) -> Column:
     """Lowercased words in which inner hyphens and points stay, as in "e-commerce" and "4.0"."""
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _typical_words(held: DataFrame, headlines: DataFrame) -> DataFrame:
-    """The words that set a sector apart and recur across companies and days."""
+    """The words that set a sector apart and recur across companies and days, unless they mostly stand in names."""
     sizes = Lookup(headlines.groupBy("sector_id").agg(F.count("*").alias("size")))
     other_size = sizes.table.select(F.sum("size")).scalar() - F.col("size")
     counts = (
         held.groupBy("sector_id", "word")
         .agg(
-            F.count("*").alias("n"),
+            F.count_if(~F.col("in_name")).alias("n"),
+            F.count_if("in_name").alias("in_names"),
             F.count_distinct("company").alias("companies"),
             F.datediff(F.max("date"), F.min("date")).alias("days"),
         )
         .withColumn("elsewhere", F.sum("n").over(Window.partitionBy("word")) - F.col("n"))
+        .where(F.col("n") > F.col("in_names"))
     )
     # Requiring two standard deviations more than the ratio keeps chance from making a rare word typical.
     expected = TYPICAL_RATIO * F.col("size") * F.col("elsewhere") / F.greatest(other_size, F.lit(1))
