@@ -68,7 +68,7 @@ class TermSearch:
     def evidence(self, terms: Iterable[str]) -> list[str]:
         """The findings of ``scan`` that prove at least one of ``terms``."""
         starts = [re.compile(re.escape(term.lower()) + r"(?!\w)") for term in terms]
-        return [finding for finding in self.terms if any(start.match(finding) for start in starts)]
+        return sorted({finding for start in starts for finding in filter(start.match, self.terms)})
 
     def proves(self, findings: Column | str, terms: Iterable[str]) -> Column:
         """Whether the findings of ``scan`` show that one of ``terms`` occurs."""

@@ -1,28 +1,29 @@
 """Assigning headlines to sectors by their search terms and source country. Matching needs no shuffle."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sector_signals.functions.literals import literal, one_row, strings
+from sector_signals.functions.literals import literal, sector_spine, strings
 from sector_signals.functions.numbers import sum_if
 from sector_signals.functions.text import TermSearch
 from sector_signals.settings import Sector
+from sector_signals.sources.scratch import materialize
 
 
 def match_sectors(
     headlines: DataFrame, sectors: Sequence[Sector], text_column: str = "title", with_terms: bool = False
 ) -> DataFrame:
     """One row per headline and sector that wants it, with ``sector_id`` and optionally ``matched_terms``."""
-    search = _search(sectors)
+    search, country = _search(sectors), F.col("sourcecountry")
     wanted = [
-        F.when((F.col("sourcecountry") == sector.country) & search.proves("_findings", sector.terms), sector.sector_id)
+        F.when((country == sector.country) & search.proves("_findings", sector.terms), sector.sector_id)
         for sector in sectors
     ]
     matched = (
-        _scan(headlines, sectors, search, text_column)
+        headlines.where(country.isin(sorted({sector.country for sector in sectors})))
+        .withColumn("_findings", search.scan(text_column))
         .withColumn("sector_id", F.explode(F.array(*wanted).cast("array<string>")))
         .where(F.col("sector_id").isNotNull())
     )
@@ -39,59 +40,44 @@ def with_matched_terms(articles: DataFrame, sectors: Sequence[Sector]) -> DataFr
 
 
 def sector_overlap(headlines: DataFrame, sectors: Sequence[Sector]) -> DataFrame:
-    """For every two sectors, the headlines of each, those they share, and those shared through a common term.
-
-    Headlines are first counted per combination of findings, so pairs are formed on a few counters.
-    """
-    search = _search(sectors)
-    combinations_found = (
-        _scan(headlines, sectors, search, "title")
-        .select("seq", "sourcecountry", F.sort_array(F.array_distinct("_findings")).alias("findings"))
-        .distinct()
-        .groupBy("sourcecountry", "findings")
-        .agg(F.count("*").alias("n"))
-    )
-    nothing_found = one_row(headlines.sparkSession).select(strings([]).alias("findings"), F.lit(0).alias("n"))
-
-    def side(sector: Sector) -> dict:
-        return {"id": sector.sector_id, "country": sector.country, "evidence": search.evidence(sector.terms)}
-
-    pairs = [
-        {"a": side(a), "b": side(b), "common": search.evidence(_lowered(a.terms) & _lowered(b.terms))}
-        for a, b in combinations(sorted(sectors, key=lambda sector: sector.sector_id), 2)
-    ]
-    side_type = "struct<id:string,country:string,evidence:array<string>>"
-    pairs_type = f"array<struct<a:{side_type},b:{side_type},common:array<string>>>"
-    in_a, in_b = (
-        (F.col("sourcecountry") == F.col(f"{name}.country")) & F.arrays_overlap("findings", f"{name}.evidence")
-        for name in "ab"
-    )
+    """For every two sectors, the headlines of each, those they share, and those shared through a common term."""
+    pair, sector_ids = ["sector_a", "sector_b"], [sector.sector_id for sector in sectors]
+    counts = materialize(_shared_headlines(match_sectors(headlines, sectors, with_terms=True)))
+    sizes = counts.where("sector_a = sector_b").select("sector_a", "shared")
     in_either = F.col("headlines_a") + F.col("headlines_b") - F.col("shared")
     return (
-        combinations_found.unionByName(nothing_found, allowMissingColumns=True)
-        .select("*", F.inline(literal(pairs, pairs_type)))
-        .groupBy(F.col("a.id").alias("sector_a"), F.col("b.id").alias("sector_b"))
-        .agg(
-            sum_if(in_a, "n").alias("headlines_a"),
-            sum_if(in_b, "n").alias("headlines_b"),
-            sum_if(in_a & in_b, "n").alias("shared"),
-            sum_if(in_a & in_b & F.arrays_overlap("findings", "common"), "n").alias("shared_term"),
-        )
+        sector_spine(headlines.sparkSession, sector_ids)
+        .select(F.col("sector_id").alias("sector_a"), F.explode(strings(sector_ids)).alias("sector_b"))
+        .where("sector_a < sector_b")
+        .join(sizes.toDF("sector_a", "headlines_a"), "sector_a", "left")
+        .join(sizes.toDF("sector_b", "headlines_b"), "sector_b", "left")
+        .join(counts, pair, "left")
+        .fillna(0)
         .withColumn("jaccard", F.coalesce(F.try_divide("shared", in_either), F.lit(0.0)))
     )
 
 
-def _search(sectors: Sequence[Sector]) -> TermSearch:
-    return TermSearch(term for sector in sectors for term in sector.terms)
-
+def _shared_headlines(matched: DataFrame) -> DataFrame:
+    """What each sector shares with itself and with each later one.
 
-def _lowered(terms: Sequence[str]) -> set[str]:
-    return {term.lower() for term in terms}
+    Headlines are first counted per combination of sectors and terms, so pairs are formed on those counters.
+    """
+    match = F.struct("sector_id", F.transform("matched_terms", lambda term: F.lower(term)).alias("terms"))
+    return (
+        matched.groupBy("seq")
+        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
+        .groupBy("matches")
+        .agg(F.count("*").alias("n"))
+        .withColumn("a", F.explode("matches"))
+        .withColumn("b", F.explode("matches"))
+        .where("a.sector_id <= b.sector_id")
+        .groupBy(F.col("a.sector_id").alias("sector_a"), F.col("b.sector_id").alias("sector_b"))
+        .agg(F.sum("n").alias("shared"), sum_if(F.arrays_overlap("a.terms", "b.terms"), "n").alias("shared_term"))
+    )
 
 
-def _scan(headlines: DataFrame, sectors: Sequence[Sector], search: TermSearch, text_column: str) -> DataFrame:
-    countries = sorted({sector.country for sector in sectors})
-    return headlines.where(F.col("sourcecountry").isin(countries)).withColumn("_findings", search.scan(text_column))
+def _search(sectors: Sequence[Sector]) -> TermSearch:
+    return TermSearch(term for sector in sectors for term in sector.terms)
 
 
 def _own_terms(sectors: Sequence[Sector], search: TermSearch) -> Column:

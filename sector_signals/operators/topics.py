@@ -63,9 +63,10 @@ def _without_names(relevant: DataFrame) -> DataFrame:
     """Each article with its ``company`` and the ``words`` of its title, in which those of company names are null."""
     title_words = _words(F.regexp_replace("title", _OUTLET_SUFFIX, ""))
     masked = F.transform(title_words, lambda word: F.when(~F.array_contains("name_words", word), word))
-    company = F.get(name_set("empresas"), 0)
-    return relevant.withColumn("name_words", _words(F.array_join("empresas", " "))).select(
-        "sector_id", "fingerprint", "date", "tipo", "title", "name_words", company.alias("company"), masked.alias("words")
+    return (
+        relevant.withColumn("name_words", _words(F.array_join("empresas", " ")))
+        .withColumns({"company": F.get(name_set("empresas"), 0), "words": masked})
+        .select("sector_id", "fingerprint", "date", "tipo", "title", "company", "name_words", "words")
     )
 
 
