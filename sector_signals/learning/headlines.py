@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.functions.dates import utc_day
-from sector_signals.functions.text import words
-from sector_signals.learning.classifier import train_and_reload
+from sector_signals.functions.text import or_empty, words
+from sector_signals.learning.classifier import Classifier, train_and_reload
 from sector_signals.learning.quality import report_classes, report_ranking
 from sector_signals.operators.label_quality import judged_only
 from sector_signals.operators.labels import CALL_ORDER, keep_relevant
@@ -31,7 +31,7 @@ def learn_relevance(labels: DataFrame, held_out_from: date, folder: str) -> Data
     training, held_out = split_first_answers(labels, F.col("relevante"), held_out_from)
     classifier = train_and_reload(_labelled(training, F.col("actual").cast("string")), folder, fallback="true")
     score = classifier.chance_of("true")
-    scored = classifier.score(_tokenized(held_out))
+    scored = score_titles(held_out, classifier)
     columns = ("title", "actual", score.alias("score"), (score >= 0.5).alias("predicted"))
     predictions = store(scored.select(*columns), f"{folder}/predictions").read()
     report_ranking(predictions, "score", folder)
@@ -42,7 +42,7 @@ def learn_event_types(labels: DataFrame, held_out_from: date, folder: str) -> Da
     """The held-out relevant titles with their ``predicted`` event type."""
     training, held_out = split_first_answers(keep_relevant(labels), F.col("tipo"), held_out_from)
     classifier = train_and_reload(_labelled(training, F.col("actual")), folder, fallback=DEFAULT_EVENT_TYPE)
-    scored = classifier.score(_tokenized(held_out))
+    scored = score_titles(held_out, classifier)
     predictions = store(scored.select("title", "actual", "predicted", "confidence"), f"{folder}/predictions").read()
     report_classes(predictions, folder)
     return predictions
@@ -56,15 +56,20 @@ def learn_sectors(articles: DataFrame, held_out_from: date, folder: str) -> Data
         )
     )
     classifier = train_and_reload(_labelled(examples.where("early"), F.explode("actual")), folder, fallback=None)
-    scored = classifier.score(_tokenized(examples.where(~F.col("early"))))
+    scored = score_titles(examples.where(~F.col("early")), classifier)
     return scored.select("title", "actual", "predicted", "confidence")
 
 
+def score_titles(headlines: DataFrame, classifier: Classifier) -> DataFrame:
+    """Apply one of these models, as loaded by ``Classifier.load``, to any rows or stream with a ``title``."""
+    return classifier.score(_tokenized(headlines)).drop("tokens")
+
+
 def _tokenized(titles: DataFrame) -> DataFrame:
     """Add the words of each title, and its pairs of neighbouring words, as ``tokens``."""
     following = F.slice("tokens", 2, F.size("tokens"))
     pairs = F.zip_with("tokens", following, lambda word, next_word: F.concat_ws(" ", word, next_word))
-    return titles.withColumn("tokens", words("title")).withColumn("tokens", F.array_union("tokens", pairs))
+    return titles.withColumn("tokens", words(or_empty("title"))).withColumn("tokens", F.array_union("tokens", pairs))
 
 
 def _labelled(titles: DataFrame, label: Column) -> DataFrame:

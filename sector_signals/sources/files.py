@@ -39,7 +39,7 @@ class Files:
         return system.getContentSummary(path).getLength()
 
     def file_sizes(self, location: str) -> Iterator[int]:
-        """The size of each data file at a location or pattern. Files are listed only as far as they are asked for."""
+        """The size of each data file at a location or pattern. Folders are opened only as far as needed."""
         system, pattern = self._locate(location)
         for match in system.globStatus(pattern) or []:
             if match.isFile():

@@ -42,7 +42,7 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = None if partition is None else partition.cast("string")
         self._files = Files(spark)
-        self._manifest = self._latest_manifest()
+        self._manifest = _latest_manifest(self._files, self.folder)
 
     @property
     def version(self) -> int:
@@ -80,7 +80,7 @@ class StoredTable:
         """Like ``replace``, for rows that do not derive from the table: of overlapping runs the last one wins."""
         written = self._write(rows)
         while not self._try_commit(written, {}):
-            self._manifest = self._latest_manifest()
+            self._manifest = _latest_manifest(self._files, self.folder)
 
     def replace_partitions(self, rows: DataFrame, emptied: Iterable[str] = (), **progress: object) -> None:
         """Replace the partitions that ``rows`` fall into, and those in ``emptied`` even if none do."""
@@ -119,21 +119,35 @@ class StoredTable:
             raise ConcurrentWriteError(f"Another run has written to {self.folder}; run this one again.")
 
     def _try_commit(self, partitions: dict[str, list[str]], progress: dict) -> bool:
-        manifest = {"version": self.version + 1, "partitions": partitions, "progress": self.progress | progress}
+        manifest = {
+            "version": self.version + 1,
+            "schema": self.schema.jsonValue(),
+            "partitions": partitions,
+            "progress": self.progress | progress,
+        }
         created = self._files.create(f"{self.folder}/{MANIFESTS}/{manifest['version']:08d}.json", json.dumps(manifest))
         if created:
             self._manifest = manifest
         return created
 
-    def _latest_manifest(self) -> dict:
-        names = [name for name in self._files.names(f"{self.folder}/{MANIFESTS}") if name.endswith(".json")]
-        if not names:
-            return {"version": 0, "partitions": {}, "progress": {}}
-        return json.loads(self._files.read(f"{self.folder}/{MANIFESTS}/{names[-1]}"))
-
 
 def store(rows: DataFrame, folder: str, partition: Column | None = None) -> StoredTable:
     """Make ``rows`` the whole content of the table at ``folder``."""
     table = StoredTable(rows.sparkSession, folder, rows.schema, partition)
     table.rebuild(rows)
     return table
+
+
+def read_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of a table that a job has stored at ``folder``."""
+    manifest = _latest_manifest(Files(spark), folder)
+    if not manifest["version"]:
+        raise FileNotFoundError(f"No table has been stored at {folder}.")
+    return StoredTable(spark, folder, StructType.fromJson(manifest["schema"])).read()
+
+
+def _latest_manifest(files: Files, folder: str) -> dict:
+    names = [name for name in files.names(f"{folder}/{MANIFESTS}") if name.endswith(".json")]
+    if not names:
+        return {"version": 0, "partitions": {}, "progress": {}}
+    return json.loads(files.read(f"{folder}/{MANIFESTS}/{names[-1]}"))

@@ -7,7 +7,9 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from sector_signals.learning.classifier import Classifier
 from sector_signals.learning.forecast import forecast_volume
+from sector_signals.learning.headlines import score_titles
 from sector_signals.plans import models
 from tests.awkward_tables import ARTICLE_PAGES, COMPANIES, ESTABLISHMENTS, LABEL_REPLIES
 from tests.builders import branch, company, days_ago, hit, label, page, reply, write_tables
@@ -42,7 +44,7 @@ def test_relevance_on_the_sample_and_its_quality_report(spark, sample_data, tmp_
     assert report["area_under_roc"] == pytest.approx(area, abs=0.002)
 
 
-def test_event_types_on_the_sample_and_their_quality_report(spark, sample_data, tmp_path):
+def test_event_types_on_the_sample_with_report_and_saved_model(spark, sample_data, tmp_path):
     rows = models.event_type_classifier(spark, str(sample_data / "sf0.01"), str(tmp_path)).toArrow().to_pandas()
     right = rows.actual == rows.predicted
     assert right.mean() >= 0.75 and rows.confidence.between(0, 1).all()
@@ -50,6 +52,11 @@ def test_event_types_on_the_sample_and_their_quality_report(spark, sample_data,
     expected = {"precision": right[rows.predicted == "IPO"].mean(), "recall": right[rows.actual == "IPO"].mean()}
     assert report["classes"]["IPO"] == pytest.approx(expected)
 
+    saved = Classifier.load(spark, f"{tmp_path}/models/event_type")
+    new = frame(spark, [(None,), ("Firma Nova pede recuperação judicial",)], "title string")
+    (_, untitled), (_, bankrupt) = rows_of(score_titles(new, saved), "title", "predicted")
+    assert untitled in saved.labels and bankrupt == "Distress"
+
 
 def test_later_answers_never_reach_the_model(run):
     def answers(numbers: range, buying: str, listing: str) -> dict:

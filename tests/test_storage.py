@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sector_signals.scaling.bounded import collect_bounded
 from sector_signals.sources.files import Files
 from sector_signals.sources.scratch import materialize, scratch_folder
-from sector_signals.sources.stored_table import ConcurrentWriteError, StoredTable
+from sector_signals.sources.stored_table import ConcurrentWriteError, StoredTable, read_stored
 from sector_signals.sources.tables import Tables
 from tests.builders import branch
 from tests.support import frame, rows_of
@@ -21,12 +21,12 @@ def reopen(spark, tmp_path):
     return lambda: StoredTable(spark, str(tmp_path), SCHEMA, F.col("month"))
 
 
-def test_partitions_are_appended_replaced_and_emptied(spark, reopen):
+def test_partitions_are_appended_replaced_and_emptied(spark, reopen, tmp_path):
     assert rows_of(reopen().read()) == []
     reopen().append(frame(spark, [("01", 1), ("02", 2), ("03", 3)], SCHEMA), step=1)
     reopen().append(frame(spark, [("01", 4)], SCHEMA))
     reopen().replace_partitions(frame(spark, [("02", 5)], SCHEMA), emptied=["03"])
-    assert rows_of(reopen().read()) == [("01", 1), ("01", 4), ("02", 5)]
+    assert rows_of(read_stored(spark, str(tmp_path))) == [("01", 1), ("01", 4), ("02", 5)]
     assert rows_of(reopen().read(["02", "09"])) == [("02", 5)]
     assert reopen().progress == {"step": 1}
 
