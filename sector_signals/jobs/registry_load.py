@@ -1,5 +1,7 @@
 """Loading registry releases into tables stored by snapshot, and keeping the history of each establishment."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,12 @@ def load_snapshots(release: DataFrame, out_dir: str, name: str) -> StoredTable:
     return table
 
 
+def load_new_snapshots(release: DataFrame, out_dir: str, name: str) -> StoredTable:
+    """Like ``load_snapshots``, but without reading the snapshots that are loaded already."""
+    loaded = [date.fromisoformat(day) for day in registry_table(release.sparkSession, out_dir, name).partitions]
+    return load_snapshots(release.where(~F.col("data").isin(loaded)), out_dir, name)
+
+
 def load_registry(tables: Tables, out_dir: str) -> DataFrame:
     """Load both tables, faulty rows included, and return the count of each fault per snapshot."""
     establishments, companies = tables.read_release("establishments"), tables.read_release("companies")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
-from sector_signals.jobs.registry_load import load_snapshots
+from sector_signals.jobs.registry_load import load_new_snapshots
 from sector_signals.operators.structure import structure_figures
 from sector_signals.plans.inputs import output_folder
 from sector_signals.sources.tables import Tables
@@ -49,10 +49,10 @@ def stream_news_refresh(
 def stream_structure_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Load the registry's snapshots, and show the structure that the stream builds from the complete ones."""
+    """Load the registry's new snapshots, and show the structure that the stream builds from the complete ones."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
     for name in ("establishments", "companies"):
-        load_snapshots(tables.read_release(name), folder, name)
+        load_new_snapshots(tables.read_release(name), folder, name)
     blocks = structure.refresh_structure(spark, tables.prefixes, folder, clock)
     return blocks.select("sector_id", "data", "company_data", *structure_figures(F.col("estrutura")))
 

@@ -48,7 +48,10 @@ class SimilaritySearch:
         if crowded.isEmpty():
             return connected_components(self.pairs())
 
-        leaders = first_per_key(probes, ["bucket"], ["size", "id"]).join(crowded, "bucket", "left_semi")
+        # Drawing the leader by hash makes it typical of its bucket, and another one in each of a flood's buckets.
+        in_crowds = Lookup(crowded).join(probes, ["bucket"], "left_semi", stored=True)
+        drawn = in_crowds.withColumn("draw", F.xxhash64("bucket", "id"))
+        leaders = first_per_key(drawn, ["bucket"], ["draw"]).drop("draw")
         led = Lookup(_as_other(leaders)).join(probes.union(listings), ["bucket"], stored=True)
         first_links = materialize(self._verify(led.where(self._close_in_time() & (F.col("id") != F.col("other_id")))))
         return connected_components(first_links.union(self._links_beyond(connected_components(first_links))))
@@ -65,6 +68,7 @@ class SimilaritySearch:
             return largest.join(side, ["bucket"], "left").withColumn("inside", where).drop("component", "main")
 
         inside = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+        # A probe from inside the main cluster visits only the listings outside it; any other visits both.
         visited = F.explode(F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
         met = self._meet(materialize(placed(probes, visited)), placed(listings, inside), ["bucket", "inside"])
         return self._verify(met)

@@ -11,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
 from sector_signals.functions.registry_codes import PrefixLookup
-from sector_signals.jobs.registry_load import load_snapshots
+from sector_signals.jobs.registry_load import load_snapshots, registry_table
 from sector_signals.plans import feed_sql, streams
 from sector_signals.sources.stored_table import StoredTable
 from sector_signals.sources.tables import Tables
 from sector_signals.streaming.runner import drain
 from sector_signals.streaming.structure import refresh_structure
+from tests.awkward_tables import COMPANIES, ESTABLISHMENTS
 from tests.builders import PREFIX_RULES, branch, company, days_ago, headline, write_tables
 from tests.support import STATEMENTS, Stopped, assert_matches_sql, frame, land, rows_of, run_sql, stopping_at
 
@@ -132,6 +133,16 @@ def test_a_replayed_batch_is_not_applied_again(spark, tmp_path):
     assert rows_of(run(stop_after_writing=False)) == [(0,), (1,)]
 
 
+def test_snapshots_may_land_in_any_order_and_are_loaded_once(spark, tmp_path):
+    data, out = write_tables(tmp_path / "data"), str(tmp_path / "out")
+    for newest in (True, False):
+        land(data, "establishments", [row for row in ESTABLISHMENTS if (row["data"].month == 7) == newest])
+        land(data, "companies", [row for row in COMPANIES if (row["data"].month == 6) != newest])
+        result = streams.stream_structure_refresh(spark, str(data), out)
+    assert_matches_sql(result, STATEMENTS["stream_structure_refresh"], data)
+    assert registry_table(spark, out, "establishments").superseded_folders() == []
+
+
 def test_structure_follows_only_complete_and_newer_snapshots(spark, tmp_path):
     def load(name: str, rows: list[dict]) -> None:
         load_snapshots(frame(spark, rows, name), str(tmp_path), name)
