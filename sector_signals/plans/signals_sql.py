@@ -54,6 +54,7 @@ JOIN news USING (cnpj_basico) LEFT JOIN ({LATEST_COMPANY_STATES}) USING (cnpj_ba
 
 _FORM = f"regexp_replace(array_to_string({sql.words('strip_accents(name)')}, ' '), ' (s a|ltda)$', '')"
 
+# DuckDB's edit distance counts bytes, so this misses a single edit of a character outside ASCII.
 COMPANY_NAME_LINKING = f"""
 WITH written AS MATERIALIZED (
   SELECT {_FORM} AS form, count(*) AS mentions FROM (SELECT unnest(empresas) AS name FROM ({REPLY_LABELS})) GROUP BY ALL

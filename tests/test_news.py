@@ -9,7 +9,7 @@ from sector_signals.clock import DEFAULT_CLOCK, Clock
 from sector_signals.jobs.labelling import classify_headlines
 from sector_signals.jobs.news_ingest import load_new_pages, store_history
 from sector_signals.labellers import chat_labeller
-from sector_signals.operators import articles, counts, labels, mentions, momentum, news_blocks
+from sector_signals.operators import articles, counts, labels, linking, mentions, momentum, news_blocks
 from sector_signals.operators.pages import HIT_ORDER
 from sector_signals.plans import search
 from sector_signals.sources.stored_table import StoredTable
@@ -119,6 +119,22 @@ def test_a_name_inside_a_longer_one_is_no_mention(spark, either_path):
     ]
 
 
+def test_names_are_linked_across_any_one_edit(spark):
+    listed = [("1", "Águas Claras S.A."), ("2", "Straße Sul"), ("3", "Norte A"), ("4", "Norte B"), ("5", "Alfa")]
+    written = ["AGUAS claras Ltda", "guas claras", "aguas clarass", "Strase Sul", "Norte C", "Alfo", "aguas lcaras"]
+    replies = frame(spark, [reply(1, ["t"], [label(empresas=written)])], "label_replies")
+    linked = linking.link_company_names(labels.read_replies(replies), frame(spark, listed, "company_names"))
+    assert rows_of(linked, "name", "distance", "candidates", "cnpj_basico") == [
+        ("aguas claras", 0, 1, "1"),
+        ("aguas clarass", 1, 1, "1"),
+        ("aguas lcaras", None, 0, None),
+        ("alfo", None, 0, None),
+        ("guas claras", 1, 1, "1"),
+        ("norte c", 1, 2, None),
+        ("strase sul", 1, 1, "2"),
+    ]
+
+
 @pytest.mark.parametrize("query", [search.page_articles, search.labelled_articles, search.news_incremental_upsert])
 def test_a_second_run_leaves_the_same_table(spark, tmp_path, query):
     data, out = str(write_tables(tmp_path / "data", **AWKWARD_TABLES)), str(tmp_path / "out")
