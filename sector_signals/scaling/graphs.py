@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.scaling.joins import Lookup
-from sector_signals.sources.scratch import materialize
+from sector_signals.sources.scratch import frees_scratch, materialize
 from sector_signals.tuning import tuning
 
 _PASSES_PER_HASH = 4
@@ -23,6 +23,7 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(directions), *[column for column in links.columns if column not in ("a", "b")])
 
 
+@frees_scratch
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is named after one of its nodes.
 
@@ -30,14 +31,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour of lowest hash, which shrinks even a long chain by a steady factor. A hash is kept for a few
     passes, because a star then collapses in two.
     """
-    remaining = materialize(links.select("a", "b"))
+    remaining = Lookup(links.select("a", "b"))
     merges: list[Lookup] = []
-    while not merges or not remaining.isEmpty():
-        parents = Lookup(_lowest_neighbours(remaining, seed=len(merges) // _PASSES_PER_HASH))
+    while not merges or not remaining.is_empty:
+        parents = Lookup(_lowest_neighbours(remaining.table, seed=len(merges) // _PASSES_PER_HASH))
         merges.append(parents)
-        moved = parents.join_ends(remaining, "node", ["component"], stored=True).where("component_a != component_b")
+        moved = parents.join_ends(remaining.table, "node", ["component"], stored=True)
         ends = ("component_a", "component_b")
-        remaining = materialize(moved.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct())
+        contracted = moved.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).where("a != b")
+        finished, remaining = remaining, Lookup(contracted.distinct())
+        finished.free()
     labels = merges[0].table
     for parents in merges[1:]:
         labels = parents.join(labels, ["component"], "left", renamed={"node": "component", "component": "merged"})

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-from sector_signals.sources.files import Files
-from sector_signals.sources.scratch import materialize, write_scratch
+from sector_signals.sources.scratch import ScratchTable, materialize
 from sector_signals.tuning import tuning
 
 # Hot keys are broadcast as hash slots, of which there are only so many. A key that happens to share a slot
@@ -14,21 +14,38 @@ from sector_signals.tuning import tuning
 HOT_KEY_SLOTS = 1 << 21
 MOST_SLICES = 16_384
 
+# What Spark's row format spends on a value besides its content, and a hash table on a row.
+_VALUE_BYTES = 8
+_ROW_BYTES = 32
+
 
 class Lookup:
     """A table that grows with the data, written out and measured so that rows with hot keys can join it.
 
-    A small one is broadcast, and the rows stay where they are. A large one is joined by shuffle, with the
-    hot keys salted. Finding those takes a second pass, so the rows are then written out too, unless they
-    are marked as ``stored``: cheap to read twice.
+    The measure is its size in memory, summed over its rows and values while they are written. A small one is
+    broadcast, and the rows stay where they are. A large one is joined by shuffle, with the hot keys salted.
+    Finding those takes a second pass, so the rows are then written out too, unless they are marked as
+    ``stored``: cheap to read twice.
     """
 
     def __init__(self, table: DataFrame):
         spark = table.sparkSession
-        self.table, folder = write_scratch(table)
-        self._small = Files(spark).size(folder) <= tuning(spark, "broadcastBytes")
+        measures = Observation()
+        row_bytes = sum((_bytes_in_memory(F.col(field.name), field.dataType) for field in table.schema), _ROW_BYTES)
+        self._written = ScratchTable(table.observe(measures, F.sum(F.lit(row_bytes)).alias("bytes")))
+        self.table = self._written.rows
+        self.bytes = measures.get["bytes"] or 0
+        self._small = self.bytes <= tuning(spark, "broadcastBytes")
         self._rows_per_salt = tuning(spark, "rowsPerSalt")
 
+    @property
+    def is_empty(self) -> bool:
+        return not self.bytes
+
+    def free(self) -> None:
+        """Remove the written table, once all joins with it have been computed."""
+        self._written.free()
+
     def join(
         self,
         rows: DataFrame,
@@ -70,19 +87,21 @@ def salted_join(
     how: str,
     rows_per_salt: int,
     counted: DataFrame | None = None,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """An inner, left, semi or anti join that cuts each key's ``rows`` into slices of about ``rows_per_salt``.
 
     Only the matching rows of ``other`` are copied, once per slice. Keys are counted in a pass of their own
-    over ``rows``, or over the written table ``counted`` from which they come. A row's slice follows from its
-    content and its partition, which parts even identical rows and stays the same when a task is retried.
+    over ``rows``, or over the written table ``counted``, in which each row stands for ``weight`` of them. A row's
+    slice follows from its content and its partition, which parts even identical rows and stays the same when a
+    task is retried.
     """
     # Equal keys must hash alike on both sides, also where one holds them in a wider type.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     hot_slots = F.broadcast(
         (rows if counted is None else counted)
         .groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_slices"))
+        .agg(F.ceil(F.sum(F.lit(weight)) / rows_per_salt).alias("_slices"))
         .where(F.col("_slices") > 1)
         .groupBy(F.pmod("_key", HOT_KEY_SLOTS).alias("_slot"))
         .agg(F.least(F.max("_slices"), F.lit(MOST_SLICES)).alias("_slices"))
@@ -96,4 +115,22 @@ def salted_join(
     content = [name for name, kind in rows.dtypes if "map<" not in kind]
     own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *content), slices)
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    return salted(rows, own_slice).join(salted(other, every_slice), [*keys, "_salt"], how).drop("_salt")
+    # Without the hint Spark would broadcast a table that merely compresses well.
+    copied = salted(other, every_slice).hint("merge")
+    return salted(rows, own_slice).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _bytes_in_memory(value: Column, kind: DataType) -> Column | int:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value).cast("bigint")
+        case StructType():
+            content = F.lit(sum(_bytes_in_memory(value[field.name], field.dataType) for field in kind))
+        case ArrayType(elementType=item_kind):
+            none = F.lit(0).cast("bigint")
+            content = F.aggregate(value, none, lambda total, item: total + _bytes_in_memory(item, item_kind))
+        case MapType() | VariantType():
+            content = F.octet_length(F.to_json(value)).cast("bigint")
+        case _:
+            return _VALUE_BYTES
+    return F.coalesce(content, F.lit(0)) + _VALUE_BYTES

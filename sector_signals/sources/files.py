@@ -38,20 +38,27 @@ class Files:
         system, path = self._locate(location)
         return system.getContentSummary(path).getLength()
 
-    def file_sizes(self, location: str) -> Iterator[int]:
-        """The size of each data file at a location or pattern. Folders are opened only as far as needed."""
-        system, pattern = self._locate(location)
-        for match in system.globStatus(pattern) or []:
-            if match.isFile():
-                yield match.getLen()
-            else:
-                yield from self.file_sizes(f"{match.getPath()}/[!._]*")
-
-    def discard_on_exit(self, folder: str) -> None:
-        """Remove a folder that this run has created when the application ends."""
+    def make_temporary(self, folder: str) -> None:
+        """Create a folder that is removed when the application ends. It must be new."""
         system, path = self._locate(folder)
+        if system.exists(path):
+            raise FileExistsError(folder)
+        system.mkdirs(path)
         system.deleteOnExit(path)
 
+    def discard(self, folder: str) -> None:
+        """Remove a folder of ``make_temporary`` early. Any other folder is left alone."""
+        system, path = self._locate(folder)
+        if system.cancelDeleteOnExit(path):
+            system.delete(path, True)
+
+    def rename(self, location: str, name: str) -> None:
+        """Give a file a new name within its folder."""
+        path = self._hadoop.Path(location)
+        system, target = path.getFileSystem(self._conf), self._hadoop.Path(path.getParent(), name)
+        if system.exists(target) or not system.rename(path, target):
+            raise OSError(f"Could not rename {location} to {name}.")
+
     def read(self, location: str) -> str:
         system, path = self._locate(location)
         stream = system.open(path)

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
-from itertools import islice
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +13,14 @@ from sector_signals.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SPREAD_MIN_BYTES = 384 * 1024
-_SPREAD_MAX_BYTES_PER_CORE = 4 * 1024 * 1024
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """A new folder under ``spark.checkpoint.dir``, which lasts until the application ends.
+
+    Only a local session may leave that setting unset.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -23,30 +28,60 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="sector-signals-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    Files(spark).make_temporary(folder)
+    return folder
+
 
+class ScratchTable:
+    """Rows written to a scratch folder. They last until ``free``, the end of their scope or of the application."""
 
-def write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
-    """Write rows to a new scratch folder, which lasts until the application ends. Returns them and the folder."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("errorifexists").parquet(folder)
-    Files(spark).discard_on_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder), folder
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._files = Files(spark)
+        self._folder = scratch_folder(spark, "step")
+        if scope := _open_scope.get():
+            scope.callback(self.free)
+        rows.write.mode("append").parquet(self._folder)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
 
+    def free(self) -> None:
+        """Remove the table. Nothing that is still to be computed may depend on it."""
+        self._files.discard(self._folder)
 
-def materialize(rows: DataFrame, spread: bool = False) -> DataFrame:
-    """Compute rows once and continue from a written table, ``spread`` over all cores if heavy work follows.
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and continue from a written table.
 
     This cuts the lineage, fixes non-deterministic columns and gives the optimiser a true size.
     """
-    written, folder = write_scratch(rows)
-    return spread_if_small(written, folder) if spread else written
+    return ScratchTable(rows).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables written inside the block when it ends."""
+    with ExitStack() as scope, _collected_in(scope):
+        yield
+
+
+def frees_scratch[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function write out its result and then free the scratch tables that led to it."""
+
+    @wraps(compute)
+    def tidy(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with ExitStack() as scope:
+            with _collected_in(scope):
+                result = compute(*args, **kwargs)
+            return materialize(result)
+
+    return tidy
 
 
-def spread_if_small(rows: DataFrame, location: str) -> DataFrame:
-    """Use all cores on a table at ``location`` that is too small for Spark to split. Large ones are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = list(islice(Files(rows.sparkSession).file_sizes(location), cores))
-    worthwhile = len(sizes) < cores and _SPREAD_MIN_BYTES < sum(sizes) < cores * _SPREAD_MAX_BYTES_PER_CORE
-    return rows.repartition(cores) if worthwhile else rows
+@contextmanager
+def _collected_in(scope: ExitStack) -> Iterator[None]:
+    token = _open_scope.set(scope)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)

@@ -13,7 +13,6 @@ from sector_signals.scaling.bounded import collect_bounded
 from sector_signals.settings import EventRule, PrefixRule, Sector
 from sector_signals.sources.files import Files
 from sector_signals.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
-from sector_signals.sources.scratch import spread_if_small
 from sector_signals.tuning import tuning
 
 COMPANY_KEY_LENGTH = 8
@@ -27,9 +26,6 @@ FORMAT_OPTIONS = {
     "csv": {"mode": "FAILFAST", "timeZone": "UTC", "header": "true", "enforceSchema": "false", "escape": '"'},
 }
 
-# Tables whose rows cost far more to parse than to move.
-_TEXT_TABLES = frozenset({"article_pages", "label_replies", "raw_articles", "gkg"})
-
 
 class MissingColumnsError(ValueError):
     """A registry release lacks a column that the jobs need."""
@@ -88,7 +84,7 @@ class Tables:
         # A file stream accepts folders and patterns only, so a single file is named as a pattern.
         parent, separator, last = location.rpartition("/")
         watched = f"{parent}{separator}{{{last}}}" if self._files.is_file(location) else location
-        return spread_if_small(_in_format(reader, location).load(watched), location)
+        return _in_format(reader, location).load(watched)
 
     @cached_property
     def sectors(self) -> list[Sector]:
@@ -114,8 +110,7 @@ class Tables:
         location, view = self.locations[name], self._view(name)
         if view:
             return self.spark.table(view).to(schema)
-        rows = _in_format(self.spark.read, location).schema(schema).load(location)
-        return spread_if_small(rows, location) if name in _TEXT_TABLES else rows
+        return _in_format(self.spark.read, location).schema(schema).load(location)
 
     def _view(self, name: str) -> str | None:
         location = self.locations[name]

@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from sector_signals.sources.scratch import scratch_scope
 from sector_signals.sources.stored_table import StoredTable
 
 
@@ -27,7 +28,8 @@ def drain(stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int
         if is_applied(table, batch_id + 1):
             raise RuntimeError(f"{table.folder} is ahead of its checkpoint; rebuild it in a new folder.")
         if not is_applied(table, batch_id):
-            apply(batch, batch_id)
+            with scratch_scope():
+                apply(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{table.folder}/checkpoint")
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -5,8 +5,8 @@ from pyspark.sql import SparkSession
 PREFIX = "spark.sectorSignals."
 
 DEFAULTS = {
-    # The largest lookup table, measured as Parquet, that is broadcast.
-    "broadcastBytes": 16 * 1024 * 1024,
+    # The largest lookup table, measured as uncompressed rows in memory, that is broadcast.
+    "broadcastBytes": 32 * 1024 * 1024,
     # The rows of one join key that go to one task.
     "rowsPerSalt": 500_000,
     # The members of one group that a task compares with the rest of that group.

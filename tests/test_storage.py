@@ -60,7 +60,6 @@ def test_a_control_file_is_created_once_and_replaced_whole(spark, tmp_path, sche
     assert files.read(path) == "ação"
     files.replace(path, "third")
     assert (files.read(path), files.names(f"{folder}/inner")) == ("third", ["note.json"])
-    assert list(files.file_sizes(folder)) == [5]
 
 
 @pytest.mark.parametrize("ending", ["json", "csv", "orc"])
