@@ -7,11 +7,17 @@ and ``pages`` (page_id, url, html), each at ``<folder>/<name>.parquet``.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sector_signals.clock import DEFAULT_CLOCK
 from sector_signals.llm.decontamination import contamination
+from sector_signals.llm.documents import freeing_shuffles
+from sector_signals.llm.licenses import scan_licenses
 from sector_signals.llm.mixing import Mix, MixSettings
 from sector_signals.llm.quality import QualityModel, fit_quality
+from sector_signals.llm.repeated_substrings import remove_repeats
 from sector_signals.llm.secret_ledger import BASE_RULES, SecretLedger
 from sector_signals.llm.simhash import simhash_components
+from sector_signals.llm.warc import assemble_captures, metadata_field, with_originals, write_captures
+from sector_signals.llm.warc_records import read_records
 from sector_signals.sources.scratch import scratch_folder
 
 QUALITY_THRESHOLD = 0.7
@@ -23,6 +29,48 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of the rest."""
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_table(spark, folder, "documents"), length=100).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, and where."""
+    licenses = F.sort_array(F.array_distinct("matches.license_id"))
+    places = F.transform("matches", lambda match: F.concat_ws(":", match["license_id"], match["scope"], match["line"]))
+    return scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.size(licenses).cast("bigint").alias("n_licenses"),
+        F.array_join(licenses, ",").alias("licenses"),
+        F.array_join(places, ",").alias("matches"),
+    )
+
+
+def archived_captures(spark: SparkSession, folder: str, archive_dir: str | None = None) -> DataFrame:
+    """Write the pages to WARC files in the new folder ``archive_dir``, and describe each capture as read back."""
+    archive_dir = archive_dir or f"{scratch_folder(spark, 'archive')}/pages"
+    with freeing_shuffles(spark):
+        write_captures(read_table(spark, folder, "pages"), archive_dir, DEFAULT_CLOCK.now, min_revisit_bytes=1000)
+        captures = assemble_captures(read_records(spark, archive_dir, keep_payloads=False))
+    stored = F.coalesce("original.response", "response")
+    return with_originals(captures).select(
+        metadata_field(F.col("metadata"), "page-id").cast("bigint").alias("page_id"),
+        stored["payload_bytes"].alias("payload_bytes"),
+        stored["payload_digest"].alias("payload_digest"),
+        "response.record_type",
+        metadata_field(F.col("original.metadata"), "page-id").cast("bigint").alias("refers_to"),
+        "response.target_uri",
+        F.size("requests").cast("bigint").alias("n_requests"),
+    )
+
+
 def secret_findings(spark: SparkSession, folder: str, ledger_dir: str | None = None) -> DataFrame:
     """The secrets in each document. Give the same ``ledger_dir`` again to scan only what is new."""
 
