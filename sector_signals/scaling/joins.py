@@ -97,7 +97,7 @@ def salted_join(
     task is retried.
     """
     # Equal keys must hash alike on both sides, also where one holds them in a wider type.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
     hot_slots = F.broadcast(
         (rows if counted is None else counted)
         .groupBy(key_hash.alias("_key"))
