@@ -7,18 +7,15 @@ from sector_signals.clock import Clock
 from sector_signals.functions.text import name_set
 from sector_signals.operators.momentum import window_sums, with_momentum
 from sector_signals.scaling.joins import Lookup
-from sector_signals.scaling.ordering import top_per_key
+from sector_signals.scaling.ordering import number_rows
 from sector_signals.sources.scratch import materialize
 from sector_signals.vocabulary import DEAL_TYPES
 
-TOPICS_PER_SECTOR = 15
 # A typical word is this many times as frequent in the sector as in the other sectors together.
 TYPICAL_RATIO = 3.0
 # What is said about fewer companies, or within fewer days, is a single story and not a segment.
 FEWEST_COMPANIES = 3
 FEWEST_DAYS = 10
-# Words in a smaller share of the sector's headlines are mostly places and misspellings.
-SMALLEST_SHARE = 0.01
 # Words that may stand inside a phrase, as in "plano de saúde", without being typical themselves.
 CONNECTORS = ("de",)
 
@@ -27,49 +24,56 @@ _OUTLET_SUFFIX = r" [-|] \S+\z"
 _PHRASE = r"(?<![^ ])[^ |+]++(?: (?:\+[^ ]++ )?[^ |+]++)*+"
 
 
-def thesis_topics(relevant: DataFrame, clock: Clock, count: int = TOPICS_PER_SECTOR) -> DataFrame:
-    """Each sector's leading ``topic`` phrases, ranked by how many companies are in the news with them.
+def thesis_topics(relevant: DataFrame, clock: Clock) -> DataFrame:
+    """All of each sector's ``topic`` phrases, ranked by how many companies are in the news with them.
 
     Beside that stand the numbers of articles and deals, the phrase's momentum and its latest headline.
-    An article's company is the first that it names; the words of company names are never part of a topic.
+    Every company that an article names counts; the words of company names are never part of a topic.
     """
     headlines = materialize(_without_names(relevant))
     article = ["sector_id", "fingerprint"]
     held = headlines.withColumn("word", F.explode(F.array_union(F.array_compact("words"), "name_words"))).select(
-        *article, "company", "date", "word", F.array_contains("name_words", F.col("word")).alias("in_name")
+        *article, "names", "date", "word", F.array_contains("name_words", F.col("word")).alias("in_name")
     )
     typical = Lookup(_typical_words(held, headlines)).join(held, ["sector_id", "word"], "left_semi", stored=True)
 
     topics = (
         headlines.join(typical.groupBy(*article).agg(F.collect_list("word").alias("typical")), article)
         .withColumn("phrase", F.explode(_phrases()))
+        .transform(_per_company)
         .groupBy("sector_id", F.translate("phrase", "+", "").alias("topic"))
         .agg(
             F.count_distinct("company").alias("companies"),
-            F.count("*").alias("articles"),
-            F.count_if(F.col("tipo").isin(*DEAL_TYPES)).alias("deals"),
-            *window_sums(clock, F.lit(1)),
+            F.count_if("counted").alias("articles"),
+            F.count_if(F.col("counted") & F.col("tipo").isin(*DEAL_TYPES)).alias("deals"),
+            *window_sums(clock, F.col("counted").cast("int")),
             F.max(F.struct("date", "title"))["title"].alias("latest_headline"),
         )
         .where((F.col("companies") >= FEWEST_COMPANIES) & F.col("topic").rlike(r"\p{L}"))
     )
     order = [F.desc("companies"), F.desc("articles"), "topic"]
-    leading = top_per_key(_without_echoes(materialize(topics)), ["sector_id"], order, count)
+    ranked = number_rows(_without_echoes(materialize(topics)), ["sector_id"], order, "rank")
     figures = ("companies", "articles", "deals", "count30", "momentum", "trend")
-    return with_momentum(leading).select("sector_id", "rank", "topic", *figures, "latest_headline")
+    return with_momentum(ranked).select("sector_id", "rank", "topic", *figures, "latest_headline")
 
 
 def _without_names(relevant: DataFrame) -> DataFrame:
-    """Each article with its ``company`` and the ``words`` of its title, in which those of company names are null."""
+    """Each article with its company ``names`` and the ``words`` of its title, in which those of names are null."""
     title_words = _words(F.regexp_replace("title", _OUTLET_SUFFIX, ""))
     masked = F.transform(title_words, lambda word: F.when(~F.array_contains("name_words", word), word))
     return (
         relevant.withColumn("name_words", _words(F.array_join("empresas", " ")))
-        .withColumns({"company": F.get(name_set("empresas"), 0), "words": masked})
-        .select("sector_id", "fingerprint", "date", "tipo", "title", "company", "name_words", "words")
+        .withColumns({"names": name_set("empresas"), "words": masked})
+        .select("sector_id", "fingerprint", "date", "tipo", "title", "names", "name_words", "words")
     )
 
 
+def _per_company(rows: DataFrame) -> DataFrame:
+    """Each row once per ``company`` among its names. Just one of these is ``counted`` as the row itself."""
+    named = rows.select("*", F.posexplode_outer("names").alias("place", "company"))
+    return named.withColumn("counted", F.coalesce("place", F.lit(0)) == 0)
+
+
 def _phrases() -> Column:
     """The runs of ``typical`` words, found in an outline where '|' is an ordinary word and '+' marks a connector."""
 
@@ -99,10 +103,11 @@ def _typical_words(held: DataFrame, headlines: DataFrame) -> DataFrame:
     sizes = Lookup(headlines.groupBy("sector_id").agg(F.count("*").alias("size")))
     other_size = sizes.table.select(F.sum("size")).scalar() - F.col("size")
     counts = (
-        held.groupBy("sector_id", "word")
+        _per_company(held)
+        .groupBy("sector_id", "word")
         .agg(
-            F.count_if(~F.col("in_name")).alias("n"),
-            F.count_if("in_name").alias("in_names"),
+            F.count_if(F.col("counted") & ~F.col("in_name")).alias("n"),
+            F.count_if(F.col("counted") & F.col("in_name")).alias("in_names"),
             F.count_distinct("company").alias("companies"),
             F.datediff(F.max("date"), F.min("date")).alias("days"),
         )
@@ -111,6 +116,6 @@ def _typical_words(held: DataFrame, headlines: DataFrame) -> DataFrame:
     )
     # Requiring two standard deviations more than the ratio keeps chance from making a rare word typical.
     expected = TYPICAL_RATIO * F.col("size") * F.col("elsewhere") / F.greatest(other_size, F.lit(1))
-    needed = F.greatest(expected + 2 * F.sqrt(expected), SMALLEST_SHARE * F.col("size"))
+    needed = expected + 2 * F.sqrt(expected)
     typical = (F.col("n") >= needed) & (F.col("companies") >= FEWEST_COMPANIES) & (F.col("days") >= FEWEST_DAYS)
     return sizes.join(counts, ["sector_id"]).where(typical).select("sector_id", "word")

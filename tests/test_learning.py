@@ -89,6 +89,15 @@ def test_sectors_on_the_sample(run, sample_data):
     assert sum(predicted in actual for actual, predicted in zip(rows.actual, rows.predicted)) >= 0.7 * len(rows)
 
 
+@pytest.mark.parametrize("buyer", ["Aaa", "Zzz"])
+def test_a_roll_up_is_a_topic_whatever_the_buyer_is_called(run, buyer):
+    titles = [f"{buyer}: Firma{n}, laboratórios" for n in range(16)]
+    pages = [page(1, [hit(title, days_ago(5 + 9 * n)) for n, title in enumerate(titles)])]
+    log = [reply(1, titles, [label("M&A", [buyer, f"Firma{n}"]) for n in range(16)])]
+    topics = run(models.thesis_topics, article_pages=pages, label_replies=log)
+    assert topics[["topic", "companies", "articles", "deals"]].values.tolist() == [["laboratórios", 17, 16, 16]]
+
+
 def test_sectors_and_topics_come_from_the_words_that_set_them_apart(run, tmp_path):
     subjects = {"saude": "banco de sangue", "agro": "e-commerce rural"}
     pages, log = list(ARTICLE_PAGES), []
