@@ -1,11 +1,11 @@
-"""Precedents for recent deals: an exact nearest-neighbour search on IDF-weighted title words.
+"""Precedents for recent deals: a nearest-neighbour search on IDF-weighted title words, with a proven bound.
 
 Deal headlines share common words, so joining on words would pair almost everything. Instead, with words
 ordered from rare to common, a pair belongs to the cell named by the first words that it shares. Among the
 earlier deals of a cell, the leaders, those of smallest norm, gain most from these words and are scored
 first. That sets a floor for the recent deal, and a cell is dropped once none of its other deals could exceed
 the floor even by sharing every later word. A cell still open is searched in full if it is small, and
-otherwise split by the next shared word.
+otherwise split by the next shared word. Deals with the same words are searched once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +16,7 @@ from sector_signals.functions.text import words
 from sector_signals.operators.momentum import RECENT_DAYS, is_recent
 from sector_signals.scaling.joins import Lookup, salted_join
 from sector_signals.scaling.ordering import top_per_key
-from sector_signals.sources.scratch import materialize
+from sector_signals.sources.scratch import frees_scratch, materialize
 from sector_signals.tuning import tuning
 from sector_signals.vocabulary import DEAL_TYPES
 
@@ -31,13 +31,20 @@ _PAIR = [*_DEAL, "match_seq"]
 _CELL = ["sector_id", "tipo", "cell"]
 
 
-def comparable_deals(relevant: DataFrame, clock: Clock, count: int = PRECEDENTS) -> DataFrame:
-    """For each deal of the last 30 days, the ``count`` earlier ones of its sector and type with the highest cosine."""
+@frees_scratch
+def comparable_deals(relevant: DataFrame, clock: Clock, count: int = PRECEDENTS, quality: float = 1.0) -> DataFrame:
+    """For each deal of the last 30 days, the ``count`` earlier ones of its sector and type with the highest cosine.
+
+    Each cosine is at least ``quality`` times the best possible at its rank. Below 1, far fewer cells stay open.
+    """
     tile = tuning(relevant.sparkSession, "membersPerTile")
     vectors = Lookup(_vectors(relevant.where(F.col("tipo").isin(*DEAL_TYPES))))
     unsplit = vectors.table.withColumns({"cell": F.lit(0), "shared": F.lit(0.0)})
-    recent = unsplit.where(is_recent(clock))
+    alike = ["sector_id", "tipo", "wording"]
+    asked = unsplit.where(is_recent(clock))
+    recent = searched = materialize(top_per_key(asked, alike, ["seq"], 1))
     earlier = unsplit.where(F.col("date") < clock.days_ago(RECENT_DAYS))
+    earlier = materialize(top_per_key(earlier, alike, ["seq"], count))
 
     candidates = None
     for depth in range(1, _DEEPEST_CELL + 1):
@@ -48,14 +55,15 @@ def comparable_deals(relevant: DataFrame, clock: Clock, count: int = PRECEDENTS)
         best = materialize(_best(leaders if candidates is None else candidates.union(leaders), vectors, count))
 
         split = (F.col("deals") > tile) & (F.col("words_left") <= _MOST_WORDS_TO_SPLIT) & F.lit(depth < _DEEPEST_CELL)
-        still_open = _open_searches(searches, best, count).withColumn("terms", F.when(split, F.col("terms")))
-        still_open = materialize(still_open)
+        still_open = _open_searches(searches, best, count, quality)
+        still_open = materialize(still_open.withColumn("terms", F.when(split, F.col("terms"))))
         recent = still_open.where(F.col("terms").isNotNull())
         candidates = best.select(*_PAIR).union(_search_in_full(still_open.where(F.col("terms").isNull()), listed, tile))
         if recent.isEmpty():
             break
         earlier = materialize(Lookup(recent.select(*_CELL).distinct()).join(earlier, _CELL, "left_semi", stored=True))
-    return _best(candidates, vectors, count).select(*_PAIR, "rank", "similarity")
+    found = _best(candidates, vectors, count).join(searched.select(*alike, "seq"), _DEAL).drop("seq")
+    return Lookup(found).join(asked.select(*alike, "seq"), alike, stored=True).select(*_PAIR, "rank", "similarity")
 
 
 def _vectors(deals: DataFrame) -> DataFrame:
@@ -75,6 +83,7 @@ def _vectors(deals: DataFrame) -> DataFrame:
         .groupBy(*_DEAL, "tipo", "date")
         .agg(F.sort_array(shareable, asc=False).alias("terms"), F.sqrt(F.max("tail")).alias("norm"))
         .withColumn("weights", F.map_from_arrays("terms.word", F.transform("terms.square", lambda x: F.sqrt(x))))
+        .withColumn("wording", F.md5(F.concat_ws(" ", "terms.word", "norm")))
     )
 
 
@@ -101,8 +110,8 @@ def _cell_summaries(listed: DataFrame, count: int) -> DataFrame:
     return summaries.join(listed.groupBy(*_CELL).agg(F.count("*").alias("deals")), _CELL)
 
 
-def _open_searches(searches: DataFrame, best: DataFrame, count: int) -> DataFrame:
-    floors = best.where(F.col("rank") == count).select(*_DEAL, F.col("similarity").alias("floor"))
+def _open_searches(searches: DataFrame, best: DataFrame, count: int, quality: float) -> DataFrame:
+    floors = best.where(F.col("rank") == count).select(*_DEAL, (F.col("similarity") / quality).alias("floor"))
     beyond_leaders = searches.where(F.col("deals") > count)
     return beyond_leaders.join(floors, _DEAL).where(_could_exceed_floor(F.col("reach"), "leader_norm"))
 

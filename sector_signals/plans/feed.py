@@ -154,6 +154,8 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return stories.story_clusters(Tables(spark, data_dir).read("raw_articles"))
 
 
-def comparable_deals(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
-    """For each recent deal headline, the most similar earlier deals of its sector and type."""
-    return precedents.comparable_deals(relevant_feed_articles(Tables(spark, data_dir), clock), clock)
+def comparable_deals(
+    spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK, quality: float = 0.9
+) -> DataFrame:
+    """For each recent deal headline, earlier deals of its sector and type that are within 90% of the most similar."""
+    return precedents.comparable_deals(relevant_feed_articles(Tables(spark, data_dir), clock), clock, quality=quality)

@@ -5,7 +5,7 @@ set each member's widest group aside, and account for it exactly by looking memb
 groups are paired in tiles, so that the pairs of a large one are shared out among the tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.scaling.joins import Lookup, salted_join
@@ -52,26 +52,37 @@ def recurring_pairs(memberships: DataFrame) -> DataFrame:
 
 
 def partner_counts(memberships: DataFrame) -> DataFrame:
-    """Each ``member`` with the number of distinct ``partners``. ``memberships`` also has each group's ``width``."""
-    members = Lookup(memberships)
+    """Each ``member`` with the number of distinct ``partners``. ``memberships`` also has each group's ``width``.
+
+    Members of the very same groups have as many partners, so one of them is paired for all its ``twins``.
+    """
+    memberships = materialize(memberships)
+    digests = _set_digests("group")
+    kinds = materialize(memberships.groupBy("member").agg(*[digest.alias(name) for name, digest in digests.items()]))
+    leaders = Lookup(kinds.groupBy(*digests).agg(F.min("member").alias("member"), F.count("*").alias("twins")))
+    members = Lookup(leaders.join(memberships, ["member"], stored=True).select("group", "member", "width", "twins"))
     profiles = Lookup(members.table.groupBy("member").agg(F.max(F.struct("width", "group")).alias("widest")))
     narrower = materialize(_outside_widest(members, profiles).select("group", "member", "widest"))
     met_elsewhere = (
-        _tiled_pairs(narrower, members.table.select("group", F.col("member").alias("partner")))
-        .select("member", "partner", "widest.group")
+        _tiled_pairs(narrower, members.table.select("group", F.col("member").alias("partner"), "twins"))
+        .select("member", "partner", "twins", "widest.group")
         .distinct()
     )
     others = members.join(met_elsewhere, ["group", "partner"], "left_anti", renamed={"member": "partner"})
     in_widest = profiles.table.select("member", (F.col("widest.width") - 1).alias("n"))
-    return in_widest.union(others.select("member", F.lit(1))).groupBy("member").agg(F.sum("n").alias("partners"))
+    counts = in_widest.union(others.select("member", "twins")).groupBy("member").agg(F.sum("n").alias("partners"))
+    by_kind = Lookup(counts.join(leaders.table, "member").select(*digests, "partners"))
+    return by_kind.join(kinds, list(digests), stored=True).select("member", "partners")
 
 
-def _merge_copies(memberships: DataFrame) -> DataFrame:
-    """Keep one of all groups with the same members, with their number of ``copies`` and their latest ``date``.
+def _set_digests(column: str) -> dict[str, Column]:
+    """Aggregates: the halves of a 128-bit digest of distinct values, built up without gathering them anywhere."""
+    return {f"digest{half}": F.bit_xor(F.xxhash64(F.lit(half), column)) for half in range(2)}
 
-    Member sets are compared by a 128-bit digest that is built up without gathering them anywhere.
-    """
-    halves = {f"digest{half}": F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in range(2)}
+
+def _merge_copies(memberships: DataFrame) -> DataFrame:
+    """Keep one of all groups with the same members, with their number of ``copies`` and their latest ``date``."""
+    halves = _set_digests("member")
     kept = (
         memberships.groupBy("group", "date")
         .agg(F.count("*").alias("width"), *[digest.alias(name) for name, digest in halves.items()])

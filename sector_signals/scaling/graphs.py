@@ -3,13 +3,11 @@
 Every pass ends in a written table, so plans stay short and a lost executor costs one pass at most.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.scaling.joins import Lookup
-from sector_signals.sources.scratch import frees_scratch, materialize
+from sector_signals.sources.scratch import ScratchTable, frees_scratch, materialize
 from sector_signals.tuning import tuning
 
 _PASSES_PER_HASH = 4
@@ -48,25 +46,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+@frees_scratch
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each linked ``node`` with the fewest ``hops`` to a node in ``sources``, and the least such ``source``.
 
-    Both are null where no source can be reached. The search goes on for as long as it finds new nodes.
+    Both are null where no source can be reached. The search goes on for as long as it finds new nodes, and each
+    hop leaves only the links among nodes that are still unsettled.
     """
-    arcs = materialize(both_ways(links.select("a", "b")).toDF("node", "neighbour"))
-    nodes = arcs.select("node").distinct()
-    levels = [Lookup(nodes.join(sources.select("node").distinct(), "node").withColumn("source", F.col("node")))]
-    while not levels[-1].table.isEmpty():
-        touched = levels[-1].join(arcs, ["node"], stored=True)
-        reached = touched.groupBy(F.col("neighbour").alias("node")).agg(F.min("source").alias("source"))
-        # A neighbour that is already known lies in one of the last two levels.
-        for level in levels[-2:]:
-            reached = level.join(reached, ["node"], "left_anti")
-        levels.append(Lookup(reached))
-    found = reduce(DataFrame.union, (level.table.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))
-    return nodes.join(found, "node", "left")
+    arcs = ScratchTable(both_ways(links.select("a", "b")).toDF("node", "neighbour"))
+    nodes = materialize(arcs.rows.select("node").distinct())
+    level = Lookup(nodes.join(sources.select("node").distinct(), "node").withColumn("source", F.col("node")))
+    found, hops = ScratchTable(level.table.withColumn("hops", F.lit(0))), 0
+    while not level.is_empty:
+        onward = level.join(arcs.rows, ["neighbour"], "left_anti", renamed={"node": "neighbour"}, stored=True)
+        onward = onward.where(F.col("source").isNull()).drop("source") if hops else onward
+        finished, arcs = (arcs, level), ScratchTable(level.join(onward, ["node"], "left"))
+        reached = arcs.rows.where(F.col("source").isNotNull()).groupBy(F.col("neighbour").alias("node"))
+        level, hops = Lookup(reached.agg(F.min("source").alias("source"))), hops + 1
+        found.append(level.table.withColumn("hops", F.lit(hops)))
+        for table in finished:
+            table.free()
+    return nodes.join(found.rows, "node", "left")
 
 
+@frees_scratch
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Each linked ``node`` with its ``degree`` and its PageRank ``score`` under the links' ``weight``.
 

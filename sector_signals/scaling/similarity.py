@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from sector_signals.functions.dates import micros, spans_since
 from sector_signals.scaling.graphs import connected_components
 from sector_signals.scaling.joins import Lookup, salted_join
-from sector_signals.scaling.ordering import first_per_key, last_per_key
-from sector_signals.sources.scratch import materialize
+from sector_signals.scaling.ordering import first_per_key
+from sector_signals.sources.scratch import frees_scratch, materialize
 from sector_signals.tuning import tuning
 
 # Sets up to this size sign with two words at a time, which is far more selective; larger ones with one.
@@ -36,42 +36,49 @@ class SimilaritySearch:
         """Every similar pair, as ids ``a`` < ``b`` with their ``similarity``."""
         return self._verify(self._meet(self._probes(), self._listings(), ["bucket"]))
 
+    @frees_scratch
     def clusters(self) -> DataFrame:
         """Each ``node`` that has a similar item, with the ``component`` that chains of pairs tie it into.
 
-        A flood of near copies has quadratically many pairs, of which a cluster needs few. The items of a
-        crowded bucket are first compared with just one of them. The search proper then skips the pairs
-        inside each bucket's largest cluster so far, as they could add nothing.
+        A flood of near copies has quadratically many pairs, of which a cluster needs few. As long as a bucket
+        has a crowd of items outside any cluster, and it helps, they are compared with just one of their number.
+        The search proper then skips the pairs inside every known cluster, as they could add nothing.
         """
-        probes, listings = self._probes(), self._listings()
-        crowded = probes.groupBy("bucket").count().where(F.col("count") > self._tile)
-        if crowded.isEmpty():
+        loose, links, known = self._probes(), None, None
+        while (led := self._links_to_leaders(loose)) is not None:
+            links = led if links is None else links.union(led)
+            known = Lookup(connected_components(links).withColumnRenamed("node", "id"))
+            loose = materialize(known.join(self._probes(), ["id"], "left_anti", stored=True))
+            if 2 * led.count() < self._tile:
+                break
+        if known is None:
             return connected_components(self.pairs())
+        return connected_components(links.union(self._verify(self._meet_across(known))))
 
+    def _links_to_leaders(self, probes: DataFrame) -> DataFrame | None:
+        """The similar pairs of an item and the leader of a bucket that is crowded with ``probes``, if one is."""
+        crowded = Lookup(probes.groupBy("bucket").count().where(F.col("count") > self._tile))
+        if crowded.is_empty:
+            return None
         # Drawing the leader by hash makes it typical of its bucket, and another one in each of a flood's buckets.
-        in_crowds = Lookup(crowded).join(probes, ["bucket"], "left_semi", stored=True)
+        in_crowds = crowded.join(probes, ["bucket"], "left_semi", stored=True)
         drawn = in_crowds.withColumn("draw", F.xxhash64("bucket", "id"))
         leaders = first_per_key(drawn, ["bucket"], ["draw"]).drop("draw")
-        led = Lookup(_as_other(leaders)).join(probes.union(listings), ["bucket"], stored=True)
-        first_links = materialize(self._verify(led.where(self._close_in_time() & (F.col("id") != F.col("other_id")))))
-        return connected_components(first_links.union(self._links_beyond(connected_components(first_links))))
-
-    def _links_beyond(self, clusters: DataFrame) -> DataFrame:
-        """The similar pairs, except those that meet only inside the largest of a bucket's known ``clusters``."""
-        known = Lookup(clusters.withColumnRenamed("node", "id"))
-        probes = known.join(self._probes(), ["id"], "left", stored=True)
-        listings = materialize(known.join(self._listings(), ["id"], "left", stored=True))
-        sizes = listings.where(F.col("component").isNotNull()).groupBy("bucket", "component").count()
-        largest = Lookup(last_per_key(sizes, ["bucket"], ["count"]).select("bucket", F.col("component").alias("main")))
-
-        def placed(side: DataFrame, where: Column) -> DataFrame:
-            return largest.join(side, ["bucket"], "left").withColumn("inside", where).drop("component", "main")
-
-        inside = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
-        # A probe from inside the main cluster visits only the listings outside it; any other visits both.
-        visited = F.explode(F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
-        met = self._meet(materialize(placed(probes, visited)), placed(listings, inside), ["bucket", "inside"])
-        return self._verify(met)
+        led = Lookup(_as_other(leaders)).join(self._probes().union(self._listings()), ["bucket"], stored=True)
+        return materialize(self._verify(led.where(self._close_in_time() & (F.col("id") != F.col("other_id")))))
+
+    def _meet_across(self, known: Lookup) -> DataFrame:
+        """The meetings of items that are not in the same ``known`` cluster. Those in none make up one more party."""
+
+        def placed(side: DataFrame) -> DataFrame:
+            clustered = known.join(side, ["id"], "left", stored=True)
+            return clustered.withColumn("party", F.struct("component")).drop("component")
+
+        listings = materialize(placed(self._listings()))
+        parties = Lookup(listings.select("bucket", "party").distinct())
+        visits = parties.join(placed(self._probes()).withColumnRenamed("party", "own"), ["bucket"])
+        visits = visits.where(F.col("own.component").isNull() | (F.col("own") != F.col("party"))).drop("own")
+        return self._meet(materialize(visits), listings, ["bucket", "party"])
 
     def _sign(self, ordered: DataFrame) -> DataFrame:
         """Give each item the signatures under which larger items find it, and those with which it seeks smaller."""

@@ -42,8 +42,12 @@ class ScratchTable:
         self._folder = scratch_folder(spark, "step")
         if scope := _open_scope.get():
             scope.callback(self.free)
+        self.append(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows with the same columns. From then on ``rows`` includes them."""
         rows.write.mode("append").parquet(self._folder)
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder)
 
     def free(self) -> None:
         """Remove the table. Nothing that is still to be computed may depend on it."""

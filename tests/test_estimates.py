@@ -66,15 +66,18 @@ def test_influence_is_within_a_thousandth_of_the_solution(spark, sample_data):
     assert list(links) == (weights > 0).sum(axis=0).tolist()
 
 
-def test_comparable_deals_are_the_best_of_all_candidates(spark, sample_data, either_path):
+@pytest.mark.parametrize(("quality", "paths"), [(1.0, "spark"), (1.0, "large_data_paths"), (0.9, "spark")])
+def test_comparable_deals_are_the_best_of_all_candidates(spark, sample_data, request, quality, paths):
+    request.getfixturevalue(paths)
     folder = sample_data / "sf0.01"
     candidates, found = defaultdict(dict), defaultdict(list)
     for sector, seq, match, similarity in run_sql(feed_sql.DEAL_SIMILARITIES, folder)[1]:
         candidates[sector, seq][match] = similarity
-    result = feed.comparable_deals(spark, str(folder))
+    result = feed.comparable_deals(spark, str(folder), quality=quality)
     for sector, seq, _, match, similarity in rows_of(result, "sector_id", "seq", "rank", "match_seq", "similarity"):
         assert similarity == pytest.approx(candidates[sector, seq][match])
         found[sector, seq].append(similarity)
     assert found.keys() == candidates.keys()
     for deal, similarities in candidates.items():
-        assert found[deal] == pytest.approx(sorted(similarities.values(), reverse=True)[:5])
+        best = sorted(similarities.values(), reverse=True)[:5]
+        assert found[deal] == pytest.approx(best, rel=1e-6 + 1 - quality)

@@ -57,6 +57,15 @@ def test_a_lookup_join_equals_a_plain_join(spark, either_path, how):
     assert rows_of(Lookup(table).join(rows, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_table_that_is_small_on_disk_and_large_in_memory_is_not_broadcast(spark, capsys):
+    def is_broadcast(text_length: int) -> bool:
+        table = spark.range(10_000).select("id", F.array(F.repeat(F.lit("x"), text_length)).alias("texts"))
+        Lookup(table).join(spark.range(10), ["id"], stored=True).explain()
+        return "SortMergeJoin" not in capsys.readouterr().out
+
+    assert is_broadcast(10) and not is_broadcast(4000)
+
+
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, many_tasks):
     rows = spark.range(8000).withColumn("key", F.lit(1))
     joined = salted_join(rows, spark.range(2).toDF("key"), ["key"], "inner", rows_per_salt=50)
@@ -179,3 +188,20 @@ def test_similarity_search_misses_no_pair(spark, either_path, draw):
     search = SimilaritySearch(table, Fraction(4, 5), timedelta(hours=72))
     assert_same_rows(rows_of(search.pairs()), expected)
     assert groups_of(rows_of(search.clusters())) == components_of(pair[:2] for pair in expected)
+
+
+def test_two_floods_in_one_bucket_are_not_paired_within_themselves(spark, large_data_paths, monkeypatch):
+    rows = [(n, START, list("abcdefghijkl" + ("mnop" if n < 50 else "MNOP"))) for n in range(100)]
+    # These make the floods' own words the common ones, so that both are listed under the same rare words.
+    rows += [(n, START, [*"mnopMNOP", *(f"{n}{own}" for own in "qrstuvwxyz")]) for n in range(100, 160)]
+    verify, within = SimilaritySearch._verify, []
+
+    def counting(search, meetings):
+        within.append(meetings.where("id div 50 = other_id div 50").select("id", "other_id").distinct().count())
+        return verify(search, meetings)
+
+    monkeypatch.setattr(SimilaritySearch, "_verify", counting)
+    items = frame(spark, rows, "id bigint, at timestamp, words array<string>")
+    clusters = SimilaritySearch(items, Fraction(4, 5), timedelta(days=1)).clusters()
+    assert rows_of(clusters.groupBy("component").count(), "count") == [(50,), (50,)]
+    assert sum(within) < 50 * 49 / 3

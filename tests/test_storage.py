@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sector_signals.scaling.bounded import collect_bounded
 from sector_signals.sources.files import Files
-from sector_signals.sources.scratch import materialize, scratch_folder
+from sector_signals.sources.scratch import frees_scratch, materialize, scratch_folder, scratch_scope
 from sector_signals.sources.stored_table import ConcurrentWriteError, StoredTable, read_stored
 from sector_signals.sources.tables import Tables
 from tests.builders import branch
@@ -76,6 +76,22 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_scratch_is_freed_when_the_work_that_needed_it_is_done(spark, tmp_path):
+    files, steps = Files(spark), []
+
+    @frees_scratch
+    def doubled(rows):
+        steps.append(materialize(rows))
+        return steps[0].selectExpr("2 * id AS id")
+
+    with scratch_scope():
+        result = doubled(spark.range(0, 2, 1, 1))
+        assert rows_of(result) == [(0,), (2,)] and not files.exists(*steps[0].inputFiles())
+    assert not files.exists(*result.inputFiles())
+    files.discard(str(tmp_path))
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
