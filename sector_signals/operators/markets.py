@@ -10,6 +10,7 @@ from sector_signals.functions.registry_codes import PrefixLookup, size_class
 from sector_signals.functions.text import or_empty
 from sector_signals.operators import registry
 from sector_signals.operators.structure import FLOW_MONTHS
+from sector_signals.scaling.joins import Lookup
 from sector_signals.scaling.ordering import exact_percentiles, top_per_key
 from sector_signals.sources.scratch import materialize
 
@@ -20,29 +21,22 @@ DRIFT_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of an approximate quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
+_MARKET = ("sector_id", "code", "uf")
+
 
 def market_concentration(establishments: DataFrame, prefixes: PrefixLookup) -> DataFrame:
     """The Herfindahl index and the share of the four largest firms, per bucket and state and for 'all' states.
 
     Both follow from how many firms there are of each size, so firms are never ranked one by one.
     """
-    market = ["sector_id", "code", "uf"]
-    rows = _active(establishments, prefixes, "cnpj_basico", "uf")
-    sizes = (
-        registry.bucket_by_prefix(rows, prefixes)
-        .withColumn("uf", F.explode(F.array(or_empty("uf"), F.lit("all"))))
-        .groupBy(*market, "cnpj_basico")
-        .agg(F.count("*").alias("size"))
-        .groupBy(*market, "size")
-        .agg(F.count("*").alias("firms"))
-    )
+    sizes = _firm_sizes(establishments, prefixes).groupBy(*_MARKET, "size").agg(F.count("*").alias("firms"))
     size, firms = F.col("size"), F.col("firms")
-    larger_firms = F.sum(firms).over(Window.partitionBy(*market).orderBy(size.desc())) - firms
+    larger_firms = F.sum(firms).over(Window.partitionBy(*_MARKET).orderBy(size.desc())) - firms
     leading = F.greatest(F.least(firms, LEADING_FIRMS - larger_firms), F.lit(0))
     ativas = F.sum(size * firms)
     return (
         sizes.withColumn("leading", leading)
-        .groupBy(*market)
+        .groupBy(*_MARKET)
         .agg(
             ativas.alias("ativas"),
             F.sum(firms).alias("firms"),
@@ -52,6 +46,36 @@ def market_concentration(establishments: DataFrame, prefixes: PrefixLookup) -> D
     )
 
 
+def merger_overlap(mergers: DataFrame, establishments: DataFrame, prefixes: PrefixLookup) -> DataFrame:
+    """For two companies named in one merger headline, each market that both are in, and what a deal would do there.
+
+    ``mergers`` has a row per ``seq`` and company named. ``hhi_delta`` is the rise of the Herfindahl index.
+    """
+    named = mergers.groupBy("seq", "seen_ts").agg(F.collect_set("cnpj_basico").alias("named"))
+    pairs = (
+        named.withColumn("cnpj_a", F.explode("named"))
+        .withColumn("cnpj_b", F.explode(F.filter("named", lambda other: other > F.col("cnpj_a"))))
+        .groupBy("cnpj_a", "cnpj_b")
+        .agg(F.count("*").alias("headlines"), F.min("seen_ts").alias("first_seen"))
+    )
+    sizes = Lookup(_firm_sizes(establishments, prefixes))
+    markets = Lookup(sizes.table.groupBy(*_MARKET).agg(F.sum("size").alias("ativas")))
+    of_first = sizes.join(pairs, ["cnpj_a"], renamed={"cnpj_basico": "cnpj_a", "size": "ativas_a"})
+    shared = sizes.join(of_first, ["cnpj_b", *_MARKET], renamed={"cnpj_basico": "cnpj_b", "size": "ativas_b"})
+    share_a, share_b = (F.col(name) / F.col("ativas") for name in ("ativas_a", "ativas_b"))
+    return markets.join(shared, _MARKET).select(
+        "cnpj_a",
+        "cnpj_b",
+        *_MARKET,
+        "headlines",
+        "first_seen",
+        "ativas_a",
+        "ativas_b",
+        (share_a + share_b).alias("combined_share"),
+        (2 * share_a * share_b).alias("hhi_delta"),
+    )
+
+
 def top_chains(
     establishments: DataFrame, companies: DataFrame, prefixes: PrefixLookup, clock: Clock, count: int = LARGEST_CHAINS
 ) -> DataFrame:
@@ -120,6 +144,16 @@ def capital_quantiles(companies: DataFrame) -> DataFrame:
     )
 
 
+def _firm_sizes(establishments: DataFrame, prefixes: PrefixLookup) -> DataFrame:
+    """Each firm's active establishments, as ``size``, per bucket and state and for 'all' states."""
+    return (
+        registry.bucket_by_prefix(_active(establishments, prefixes, "cnpj_basico", "uf"), prefixes)
+        .withColumn("uf", F.explode(F.array(or_empty("uf"), F.lit("all"))))
+        .groupBy(*_MARKET, "cnpj_basico")
+        .agg(F.count("*").alias("size"))
+    )
+
+
 def _active(establishments: DataFrame, prefixes: PrefixLookup, *columns: Column | str) -> DataFrame:
     in_sectors = registry.filter_by_prefix(establishments.where(registry.is_active()), prefixes)
     return registry.once_each(in_sectors, "stem", *columns)

@@ -1,6 +1,6 @@
 """The ``news`` and ``feed`` blocks of the report, one row per sector."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +43,17 @@ def news_block(scores: DataFrame, series: DataFrame, mix: DataFrame) -> DataFram
     return scores.join(serie, "sector_id").join(eventos, "sector_id", "left").select("sector_id", news.alias("news"))
 
 
-def sector_news(labelled: DataFrame, sector_ids: Sequence[str], clock: Clock, arrival: Sequence[str]) -> DataFrame:
+def sector_news(
+    labelled: DataFrame,
+    sector_ids: Sequence[str],
+    clock: Clock,
+    arrival: Sequence[str],
+    detail: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``news`` and ``feed`` for every sector. Reads ``labelled`` twice, so it should be a written table.
 
-    Feed items also carry the ``arrival`` columns, which lead back to their articles.
+    Feed items also carry the ``arrival`` columns, which lead back to their articles. ``detail`` adds columns
+    that only the feed shows, and is given just its rows.
     """
     relevant = keep_relevant(labelled)
     daily = materialize(daily_counts(relevant, "tipo"))
@@ -55,5 +62,6 @@ def sector_news(labelled: DataFrame, sector_ids: Sequence[str], clock: Clock, ar
         monthly_series(monthly_counts(daily), sector_ids, clock.last_months(SERIES_MONTHS)),
         event_mix(daily),
     )
-    feed = feed_block(latest_feed(relevant, arrival), *arrival)
+    latest = latest_feed(relevant, arrival)
+    feed = feed_block(detail(materialize(latest)) if detail else latest, *arrival)
     return news.join(feed, "sector_id", "left").withColumn("feed", F.coalesce("feed", F.array()))

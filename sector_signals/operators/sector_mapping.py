@@ -11,12 +11,35 @@ from sector_signals.functions.numbers import sum_if
 from sector_signals.functions.registry_codes import CODE_LENGTH, PrefixLookup, activity_code
 from sector_signals.operators import registry
 from sector_signals.operators.structure import demography_counts, demography_sums
+from sector_signals.sources.scratch import materialize
 
 # The lengths of the whole economy, a division, a group, a class and a subclass in the activity code.
 CODE_LEVELS = (0, 2, 3, 4, 7)
 UNKNOWN_CODE = "?" * CODE_LENGTH
 
 
+def activity_code_suggestions(mentions: DataFrame, establishments: DataFrame, prefixes: PrefixLookup) -> DataFrame:
+    """The activity codes of the active firms that each sector's news ``mentions``, and whether its rules cover them.
+
+    A code with a high ``lift`` over its share among all firms, and not ``mapped``, is a candidate for a new rule.
+    """
+    active = establishments.where(registry.is_active())
+    firm_codes = materialize(active.select("cnpj_basico", F.col("activity").alias("code")).distinct())
+    in_news = materialize(mentions.select("sector_id", "cnpj_basico").distinct().join(firm_codes, "cnpj_basico"))
+    sector_firms = in_news.groupBy("sector_id").agg(F.count_distinct("cnpj_basico").alias("sector_firms"))
+    share = F.col("news_firms") / F.col("sector_firms")
+    overall_share = F.col("all_firms") / firm_codes.select(F.count_distinct("cnpj_basico")).scalar()
+    mapped = F.array_contains(prefixes.sectors(prefixes.stem("code")), F.col("sector_id")).eqNullSafe(True)
+    return (
+        in_news.groupBy("sector_id", "code")
+        .agg(F.count("*").alias("news_firms"))
+        .join(firm_codes.groupBy("code").agg(F.count("*").alias("all_firms")), "code")
+        .join(sector_firms, "sector_id")
+        .withColumns({"share": share, "lift": share / overall_share, "mapped": mapped})
+        .drop("sector_firms")
+    )
+
+
 def activity_rollup(establishments: DataFrame, clock: Clock) -> DataFrame:
     """Demography and the exact number of active firms at every level of the activity code."""
     code = F.when(F.col("activity").rlike(r"\A[0-9]+\z"), F.col("activity")).otherwise(UNKNOWN_CODE)

@@ -1,10 +1,15 @@
 """Queries that cross the news with the registry."""
 
+from datetime import datetime, time, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
 from sector_signals.jobs.news_ingest import model_labels
-from sector_signals.operators import linking, signals
+from sector_signals.operators import linking, markets, registry, sector_mapping, signals
+from sector_signals.operators.mentions import certain_mentions
+from sector_signals.operators.momentum import LOOK_BACK_DAYS
 from sector_signals.plans.inputs import companies, latest_companies, latest_establishments, relevant_feed_articles
 from sector_signals.sources.tables import Tables
 
@@ -32,9 +37,26 @@ def news_openings_correlation(spark: SparkSession, data_dir: str, clock: Clock =
 def target_screen(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Firms active in a sector and named in recent business news, with their size, capital and footprint."""
     tables = Tables(spark, data_dir)
-    return signals.target_screen(
-        _company_news(tables), latest_establishments(tables), latest_companies(tables), tables.prefixes, clock
-    )
+    start, end = (datetime.combine(day, time(), timezone.utc) for day in (clock.days_ago(LOOK_BACK_DAYS), clock.today))
+    headlines = tables.read("raw_articles").where((F.col("seen_ts") >= start) & (F.col("seen_ts") < end))
+    news = signals.company_news(headlines, tables.read("company_names"), tables.event_rules)
+    return signals.target_screen(news, latest_establishments(tables), latest_companies(tables), tables.prefixes, clock)
+
+
+def merger_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The markets in which both companies of a merger headline operate, and how far a deal would concentrate them."""
+    tables = Tables(spark, data_dir)
+    return markets.merger_overlap(_company_news(tables, ["M&A"]), latest_establishments(tables), tables.prefixes)
+
+
+def activity_code_suggestions(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """The activity codes of the firms in each sector's news, and which of them its prefix rules miss."""
+    tables = Tables(spark, data_dir)
+    headlines = relevant_feed_articles(tables, clock).select("sector_id", "seq", "title")
+    latest = registry.latest_snapshot(tables.read_release("establishments"))
+    coded = registry.normalize_establishments(latest.where(F.col("cnae_fiscal_principal").rlike(r"\A[0-9]{1,7}\z")))
+    mentions = certain_mentions(headlines, tables.read("company_names"))
+    return sector_mapping.activity_code_suggestions(mentions, coded, tables.prefixes)
 
 
 def company_name_linking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,34 @@ nearest AS (
 SELECT form AS name, mentions, distance, count(DISTINCT cnpj_basico) AS candidates,
   CASE WHEN count(DISTINCT cnpj_basico) = 1 THEN min(cnpj_basico) END AS cnpj_basico
 FROM written LEFT JOIN nearest USING (form) WHERE form <> '' GROUP BY form, mentions, distance"""
+
+MERGER_OVERLAP = f"""
+WITH mergers AS MATERIALIZED (FROM ({COMPANY_NEWS}) WHERE tipo = 'M&A'), pairs AS (
+  SELECT a.cnpj_basico AS cnpj_a, b.cnpj_basico AS cnpj_b, count(*) AS headlines, min(a.seen_ts) AS first_seen
+  FROM mergers a JOIN mergers b ON a.seq = b.seq AND a.cnpj_basico < b.cnpj_basico GROUP BY ALL
+), placed AS (
+  SELECT sector_id, code, unnest([coalesce(uf, ''), 'all']) AS uf, cnpj_basico FROM ({MEMBERS}) WHERE status = '2'
+), shares AS MATERIALIZED (
+  SELECT *, n / sum(n) OVER (PARTITION BY sector_id, code, uf) AS part
+  FROM (SELECT *, count(*) AS n FROM placed GROUP BY ALL)
+)
+SELECT cnpj_a, cnpj_b, a.sector_id, a.code, a.uf, headlines, first_seen, a.n AS ativas_a, b.n AS ativas_b,
+  a.part + b.part AS combined_share, 2 * a.part * b.part AS hhi_delta
+FROM pairs JOIN shares a ON a.cnpj_basico = cnpj_a
+JOIN shares b ON b.cnpj_basico = cnpj_b AND b.sector_id = a.sector_id AND b.code = a.code AND b.uf = a.uf"""
+
+ACTIVITY_CODE_SUGGESTIONS = f"""
+WITH codes AS MATERIALIZED (
+  SELECT DISTINCT cnpj_basico, activity AS code FROM ({LATEST_ONCE})
+  WHERE status = '2' AND regexp_full_match(cnae_fiscal_principal, '[0-9]{{1,7}}')
+), in_news AS MATERIALIZED (
+  SELECT DISTINCT sector_id, cnpj_basico, code
+  FROM ({COMPANY_MENTIONS}) JOIN (SELECT sector_id, seq FROM ({RELEVANT_ARTICLES})) USING (seq)
+  JOIN codes USING (cnpj_basico) WHERE NOT ambiguous
+)
+SELECT sector_id, code, news_firms, all_firms, news_firms / sector_firms AS share,
+  share / (all_firms / (SELECT count(DISTINCT cnpj_basico) FROM codes)) AS lift,
+  EXISTS (FROM prefix_rules r WHERE r.sector_id = n.sector_id AND starts_with(n.code, r.prefix)) AS mapped
+FROM (SELECT sector_id, code, count(*) AS news_firms FROM in_news GROUP BY ALL) n
+JOIN (SELECT code, count(*) AS all_firms FROM codes GROUP BY ALL) USING (code)
+JOIN (SELECT sector_id, count(DISTINCT cnpj_basico) AS sector_firms FROM in_news GROUP BY ALL) USING (sector_id)"""

@@ -1,11 +1,13 @@
 """The intermediate results of the two report jobs, for tracing a published figure back to its rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
 from sector_signals.operators import archive, articles, counts, momentum, news_blocks, registry, slices, structure
-from sector_signals.operators.rules import classify_by_rules
+from sector_signals.operators.rules import with_deal_details
 from sector_signals.plans import inputs
 from sector_signals.sources.scratch import materialize
 from sector_signals.sources.tables import Tables
@@ -67,10 +69,10 @@ def window_counts(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLO
 def sector_news(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Each sector's whole news block from the feed and the rules, without any search service or hosted model."""
     tables = Tables(spark, data_dir)
-    found = materialize(inputs.feed_articles(tables, clock, ["date", "title", "source"]))
-    labelled = materialize(classify_by_rules(found, tables.event_rules, tables.read("company_names")))
+    relevant = materialize(inputs.relevant_feed_articles(tables, clock, ["date", "title", "source"]))
+    detail = partial(with_deal_details, company_names=tables.read("company_names"))
     eventos = F.transform(F.map_entries("news.eventos"), lambda count: F.concat_ws(":", count["key"], count["value"]))
-    return news_blocks.sector_news(labelled, tables.sector_ids, clock, articles.FEED_ORDER).select(
+    return news_blocks.sector_news(relevant, tables.sector_ids, clock, articles.FEED_ORDER, detail).select(
         "sector_id",
         F.col("news.count").alias("count30"),
         "news.avg90",

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from sector_signals.plans import archive, feed, registry, search, steps
+from sector_signals.plans import archive, feed, registry, search, signals, steps
 from tests.builders import branch
 from tests.support import frame
 
@@ -15,9 +15,9 @@ def plan_of(result: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.fixture
-def plan(spark, sample_data, capsys):
-    return lambda query: plan_of(query(spark, str(sample_data / "sf0.001")), capsys)
+@pytest.fixture(params=["sf0.001", "sf0.1"])
+def plan(request, spark, sample_data, capsys):
+    return lambda query: plan_of(query(spark, str(sample_data / request.param)), capsys)
 
 
 @pytest.mark.parametrize("query", [search.reply_labels, archive.archive_fallback_extract, steps.fingerprint_articles])
@@ -41,6 +41,11 @@ def test_filters_and_columns_reach_the_scan_and_titles_are_searched_once(plan):
     assert text.count("regexp_extract_all") == 2
 
 
+def test_the_target_screen_reads_only_the_days_that_count(plan, monkeypatch):
+    monkeypatch.setattr("sector_signals.operators.signals.target_screen", lambda news, *_: news)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(seen_ts.*LessThan\(seen_ts", plan(signals.target_screen))
+
+
 def test_pages_and_replies_are_parsed_once(plan):
     assert plan(search.label_failure_audit).count("parseJson") == 2
 

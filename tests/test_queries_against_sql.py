@@ -11,7 +11,7 @@ from tests.support import LOW_THRESHOLDS, STATEMENTS, assert_matches_sql, run_ah
 ADAPTIVE = """
     archive_entities capital_percentiles classify_headlines company_mentions company_momentum company_name_linking
     deal_flow deal_networks distress_exposure near_duplicate_headlines organization_pairs rolling_dedup_48h
-    source_lead_lag story_clusters stream_deal_alerts target_screen
+    source_lead_lag story_clusters stream_deal_alerts target_screen merger_overlap
 """.split()
 
 
