@@ -41,8 +41,8 @@ def date_articles(articles: DataFrame, clock: Clock) -> DataFrame:
 def fingerprint_articles(articles: DataFrame, clock: Clock) -> DataFrame:
     """Give copies of a headline the same ``fingerprint`` if their stamps share a two-day calendar bucket.
 
-    The buckets of a month are {1}, {2, 3}, ... {30, 31}. All copies also share their ``stamp_month``,
-    which makes it the column by which to partition a table that later copies are merged into.
+    The buckets of a month are {1}, {2, 3}, ... {30, 31}. All copies also share their ``stamp_month`` and
+    ``stamp_days``, by either of which one can partition a table that later copies are merged into.
     """
     day = F.coalesce(F.regexp_substr("seendate", F.lit(r"\A[0-9]{8}")), F.lit(f"{clock.today:%Y%m%d}"))
     month = F.substring("_day", 1, 6)
@@ -51,6 +51,7 @@ def fingerprint_articles(articles: DataFrame, clock: Clock) -> DataFrame:
     columns = {
         "fingerprint": F.md5(F.concat(title_key("title"), F.lit("|"), month, bucket)),
         "stamp_month": F.when(plausible, month).otherwise("other"),
+        "stamp_days": F.when(plausible, F.concat(month, bucket)).otherwise("other"),
     }
     return articles.withColumn("_day", day).withColumns(columns).drop("_day")
 

@@ -20,7 +20,9 @@ ARTICLES_SCHEMA = (
     "sector_id string, fingerprint string, stamp_month string, seen_ts timestamp, seq bigint, "
     "date date, date_imputed boolean, title string, source string, url string"
 )
-LABELLED_SCHEMA = f"{ARTICLES_SCHEMA}, relevante boolean, tipo string, empresas array<string>, valor string"
+LABELLED_SCHEMA = (
+    f"{ARTICLES_SCHEMA}, stamp_days string, relevante boolean, tipo string, empresas array<string>, valor string"
+)
 DEDUP_LANES = 256
 
 
@@ -29,12 +31,12 @@ def fresh_articles(
 ) -> DataFrame:
     """A stream of the first copy to arrive of each article, for consumers that prefer bounded state to completeness.
 
-    Rows more than ``lateness`` behind are dropped; ``append_new_articles`` keeps those too. The watermark
-    follows ``seen_ts``, so an imputed date never moves it. Stateful deduplication does not merge rows before
-    its shuffle, so a flood of copies is first thinned out in several lanes.
+    It leaves out rows more than ``lateness`` behind, and rows seen after the run time, which would move the
+    watermark past real news. ``publish_fresh_articles`` recovers both. Stateful deduplication does not merge
+    rows before its shuffle, so a flood of copies is first thinned out in several lanes.
     """
     return (
-        _copies(headlines, sectors, clock)
+        _copies(headlines.where(F.col("seen_ts") < F.lit(clock.now)), sectors, clock)
         .withColumn("lane", F.spark_partition_id() % DEDUP_LANES)
         .withWatermark("seen_ts", lateness)
         .dropDuplicatesWithinWatermark([*ARTICLE_KEY, "lane"])
@@ -44,11 +46,25 @@ def fresh_articles(
 
 
 def publish_fresh_articles(headlines: DataFrame, sectors: Sequence[Sector], out_dir: str, clock: Clock) -> DataFrame:
-    """Run ``fresh_articles`` into Spark's own file sink, which other streams can follow, and return its content."""
-    fresh, folder = fresh_articles(headlines, sectors, clock), f"{out_dir}/fresh_articles"
-    writer = fresh.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(availableNow=True).start(f"{folder}/data").awaitTermination()
-    return headlines.sparkSession.read.schema(ARTICLES_SCHEMA).parquet(f"{folder}/data")
+    """Run ``fresh_articles`` into Spark's own file sink, which other streams can follow, and return every article.
+
+    A second pass over the new files stores the articles that the sink lacks in ``recovered_articles``.
+    """
+    spark, folder, key = headlines.sparkSession, f"{out_dir}/fresh_articles", list(ARTICLE_KEY)
+    writer = fresh_articles(headlines, sectors, clock).writeStream.format("parquet").partitionBy("stamp_month")
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
+    writer.start(f"{folder}/data").awaitTermination()
+    fresh = spark.read.schema(ARTICLES_SCHEMA).parquet(f"{folder}/data")
+    recovered = StoredTable(spark, f"{out_dir}/recovered_articles", ARTICLES_SCHEMA, F.col("stamp_month"))
+
+    def recover(batch: DataFrame, batch_id: int) -> None:
+        arrived = _first_copies(batch)
+        months = recovered.partitions_of(arrived)
+        known = recovered.read(months).unionByName(fresh.where(F.col("stamp_month").isin(months)))
+        recovered.append(arrived.join(known, key, "left_anti"), batch_id=batch_id)
+
+    drain(_copies(headlines, sectors, clock), recovered, recover)
+    return fresh.unionByName(recovered.read().join(fresh, key, "left_anti"))
 
 
 def append_new_articles(headlines: DataFrame, sectors: Sequence[Sector], out_dir: str, clock: Clock) -> DataFrame:
@@ -80,16 +96,17 @@ def refresh_news(
     Momentum moves with the clock, so the rewrite happens even if nothing arrived. Headlines seen after
     the run time are stored too: the stream will not bring them again when a later run needs them.
     """
-    table = StoredTable(headlines.sparkSession, f"{out_dir}/labelled_feed", LABELLED_SCHEMA, F.col("stamp_month"))
+    table = StoredTable(headlines.sparkSession, f"{out_dir}/labelled_feed", LABELLED_SCHEMA, F.col("stamp_days"))
     key, arrival = list(ARTICLE_KEY), F.struct(*FEED_ORDER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = _first_copies(batch)
         known = table.read(table.partitions_of(arrived))
         compared = arrived.join(known.select(*key, arrival.alias("stored")), key, "left")
-        winners = compared.where(F.col("stored").isNull() | (arrival < F.col("stored"))).drop("stored")
+        winners = materialize(compared.where(F.col("stored").isNull() | (arrival < F.col("stored"))).drop("stored"))
         labelled = classify_by_rules(winners, rules, company_names).drop("rule_order")
-        table.replace_partitions(known.join(winners, key, "left_anti").unionByName(labelled), batch_id=batch_id)
+        unbeaten = table.read(table.partitions_of(winners)).join(winners, key, "left_anti")
+        table.replace_partitions(unbeaten.unionByName(labelled).hint("rebalance", "stamp_days"), batch_id=batch_id)
 
     drain(_copies(headlines.where(F.col("seen_ts") >= F.lit(clock.horizon_start)), sectors, clock), table, apply)
     current = articles.within_horizon(table.read(), clock)
@@ -103,4 +120,4 @@ def _copies(headlines: DataFrame, sectors: Sequence[Sector], clock: Clock) -> Da
 
 
 def _first_copies(batch: DataFrame) -> DataFrame:
-    return materialize(articles.dedup_articles(batch, FEED_ORDER, ("stamp_month", *ARTICLE_FIELDS)))
+    return materialize(articles.dedup_articles(batch, FEED_ORDER, ("stamp_month", "stamp_days", *ARTICLE_FIELDS)))

@@ -12,9 +12,9 @@ from sector_signals.operators.signals import company_news
 from sector_signals.scaling.joins import Lookup
 from sector_signals.scaling.sessions import number_sessions, throttle
 from sector_signals.settings import EventRule
-from sector_signals.sources.scratch import materialize
+from sector_signals.sources.scratch import materialize, scratch_scope
 from sector_signals.sources.stored_table import StoredTable
-from sector_signals.streaming.runner import drain, is_applied
+from sector_signals.streaming.runner import drain, is_applied, last_applied
 from sector_signals.vocabulary import DEAL_TYPES
 
 QUIET_SPELL = timedelta(hours=72)
@@ -23,6 +23,7 @@ ALERT_TYPES = (*DEAL_TYPES, "Distress")
 
 MENTIONS_SCHEMA = "cnpj_basico string, seq bigint, seen_ts timestamp, batch_id bigint"
 EPISODES_SCHEMA = "cnpj_basico string, started timestamp, ended timestamp, headlines bigint"
+SIGNALS_SCHEMA = "cnpj_basico string, tipo string, seq bigint, seen_ts timestamp, batch_id bigint"
 ALERTS_SCHEMA = "cnpj_basico string, tipo string, seq bigint, seen_ts timestamp, muted_before bigint"
 MUTES_SCHEMA = (
     "cnpj_basico string, tipo string, seen_ts timestamp, seq bigint, absorbed bigint, "
@@ -65,28 +66,46 @@ def raise_alerts(
 ) -> DataFrame:
     """Append an alert for a company's first news of a type, muting more of it for a while; return all alerts.
 
-    Alerts cannot be taken back, so files must arrive in order of ``seen_ts`` and ``seq``. A signal that is
-    not after the last one handled for its company and type is taken as a redelivery.
+    The signals of all waiting files are stored first, once per ``seq``, and only then throttled in the order of
+    ``seen_ts`` and ``seq``, so neither the order of the files nor their batches matter. Alerts cannot be taken
+    back: a signal from before the last that an earlier run handled for its key goes to ``late_signals``.
     """
     spark = headlines.sparkSession
+    signals = StoredTable(spark, f"{out_dir}/deal_signals", SIGNALS_SCHEMA, month_of(utc_day("seen_ts")))
     alerts = StoredTable(spark, f"{out_dir}/deal_alerts", ALERTS_SCHEMA)
+    late = StoredTable(spark, f"{out_dir}/late_signals", SIGNALS_SCHEMA)
     mutes = StoredTable(spark, f"{out_dir}/alert_mutes", MUTES_SCHEMA)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def store_signals(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(company_news(batch, company_names, rules, ALERT_TYPES))
+        unseen = arrived.join(signals.read(signals.partitions_of(arrived)), ["seq", "cnpj_basico"], "left_anti")
+        signals.append(unseen.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
+
+    def settle(batch_id: int) -> None:
         standing = mutes.read()
-        signals = company_news(batch, company_names, rules, ALERT_TYPES).select(*_ALERT_KEY, "seen_ts", "seq")
-        signals = materialize(_unhandled(signals, standing))
-        # The last alert of each key leads its timeline again, weighing as much as it has muted so far.
-        last_alerts = standing.select(*signals.columns, (F.col("absorbed") + 1).alias("n"))
-        kept = materialize(throttle(last_alerts.union(signals.withColumn("n", F.lit(1))), _ALERT_KEY, mute))
+        due = signals.read().where(F.col("batch_id").between(last_applied(mutes) + 1, batch_id))
+        due = Lookup(standing.select(*_ALERT_KEY, "handled")).join(due, _ALERT_KEY, "left", stored=True)
+        in_order = F.coalesce(F.struct("seen_ts", "seq") > F.col("handled"), F.lit(True))
+        timely = materialize(due.where(in_order).select(*_ALERT_KEY, "seen_ts", "seq"))
+        # The last alert of a key with new signals leads its timeline again, weighing as much as it has muted so far.
+        touched = standing.join(timely.select(_ALERT_KEY).distinct(), _ALERT_KEY, "left_semi")
+        last_alerts = touched.select(*timely.columns, (F.col("absorbed") + 1).alias("n"))
+        kept = materialize(throttle(last_alerts.union(timely.withColumn("n", F.lit(1))), _ALERT_KEY, mute))
 
         if not is_applied(alerts, batch_id):
             muted_before = F.lag("absorbed", default=0).over(Window.partitionBy(*_ALERT_KEY).orderBy("seen_ts"))
             raised = kept.withColumn("muted_before", muted_before).join(standing, [*_ALERT_KEY, "seq"], "left_anti")
             alerts.append(raised, batch_id=batch_id)
-        mutes.replace(_next_mutes(standing, signals, kept), batch_id=batch_id)
-
-    drain(headlines.select(*_HEADLINE), mutes, apply)
+        if not is_applied(late, batch_id):
+            late.append(due.where(~in_order), batch_id=batch_id)
+        mutes.replace(_next_mutes(standing, timely, kept), batch_id=batch_id)
+
+    drain(headlines.select(*_HEADLINE), signals, store_signals)
+    # A run that stopped after its alerts is finished on the same signals, before any newer ones count.
+    for last in (last_applied(alerts), last_applied(signals)):
+        if not is_applied(mutes, last):
+            with scratch_scope():
+                settle(last)
     return alerts.read()
 
 
@@ -103,17 +122,12 @@ def _merge(episodes: DataFrame, mentions: DataFrame, quiet: timedelta) -> DataFr
 
 def _next_mutes(standing: DataFrame, signals: DataFrame, kept: DataFrame) -> DataFrame:
     """Each key's latest alert with what it has muted, and the last signal ``handled``."""
-    handled = standing.select(*_ALERT_KEY, "handled").union(signals.select(*_ALERT_KEY, F.struct("seen_ts", "seq")))
+    alert = F.struct("seen_ts", "seq", "absorbed").alias("alert")
     return (
-        kept.select(*_ALERT_KEY, F.struct("seen_ts", "seq", "absorbed").alias("alert"))
-        .unionByName(handled, allowMissingColumns=True)
+        standing.select(*_ALERT_KEY, alert, "handled")
+        .unionByName(kept.select(*_ALERT_KEY, alert), allowMissingColumns=True)
+        .unionByName(signals.select(*_ALERT_KEY, F.struct("seen_ts", "seq").alias("handled")), allowMissingColumns=True)
         .groupBy(*_ALERT_KEY)
         .agg(F.max("alert").alias("alert"), F.max("handled").alias("handled"))
         .select(*_ALERT_KEY, "alert.*", "handled")
     )
-
-
-def _unhandled(signals: DataFrame, standing: DataFrame) -> DataFrame:
-    compared = Lookup(standing.select(*_ALERT_KEY, "handled")).join(signals, _ALERT_KEY, "left")
-    handled = F.col("handled")
-    return compared.where(handled.isNull() | (F.struct("seen_ts", "seq") > handled)).drop("handled")

@@ -1,11 +1,11 @@
 """Joining arriving search hits to the model replies that follow them."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sector_signals.functions.dates import month_of, shifted, utc_day
+from sector_signals.functions.dates import shifted, utc_day
 from sector_signals.functions.text import strip
 from sector_signals.operators.labels import read_replies, with_default_labels
 from sector_signals.operators.pages import read_article_pages
@@ -38,10 +38,11 @@ def join_labels(pages: DataFrame, replies: DataFrame, out_dir: str) -> DataFrame
 
     A hit is stored at once, with the default label if its reply has not come yet, and is corrected when it
     does. No hit is thus left waiting when the streams end, and neither stream has to keep pace with the other.
+    A page that is delivered twice counts once. A micro-batch rewrites only the days that it concerns.
     """
     spark = pages.sparkSession
-    answers = StoredTable(spark, f"{out_dir}/model_answers", ANSWERS_SCHEMA, month_of(utc_day("called_at")))
-    hits = StoredTable(spark, f"{out_dir}/labelled_hits", LABELLED_HITS_SCHEMA, month_of(utc_day("fetched_at")))
+    answers = StoredTable(spark, f"{out_dir}/model_answers", ANSWERS_SCHEMA, utc_day("called_at"))
+    hits = StoredTable(spark, f"{out_dir}/labelled_hits", LABELLED_HITS_SCHEMA, utc_day("fetched_at"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch)
@@ -49,11 +50,12 @@ def join_labels(pages: DataFrame, replies: DataFrame, out_dir: str) -> DataFrame
             answers.append(arrived.where(F.col("called_at").isNotNull()), batch_id=batch_id)
 
         concerned = F.array_compact(F.array("fetched_at", "called_at", shifted("called_at", -WAIT)))
-        months = hits.partitions_of(arrived.select(F.explode(concerned).alias("fetched_at")))
+        days = hits.partitions_of(arrived.select(F.explode(concerned).alias("fetched_at")))
         new_hits = arrived.where(F.col("fetched_at").isNotNull()).select(*_HIT_COLUMNS)
-        later_answers = answers.read(month for month in answers.partitions if months and month >= months[0])
-        labelled = label_hits(hits.read(months).select(*_HIT_COLUMNS).union(new_hits), later_answers)
-        hits.replace_partitions(labelled, batch_id=batch_id)
+        touched = hits.read(days).select(*_HIT_COLUMNS).union(new_hits).dropDuplicates(["page_id", "pos"])
+        in_reach = answers.read([*days, *(str(date.fromisoformat(day) + WAIT) for day in days)])
+        labelled = label_hits(touched, in_reach).withColumn("day", utc_day("fetched_at"))
+        hits.replace_partitions(labelled.hint("rebalance", "day"), batch_id=batch_id)
 
     page_hits = read_article_pages(pages, "fetched_at").withColumn("title", strip("title")).select(*_HIT_COLUMNS)
     both = page_hits.unionByName(read_replies(replies).select(*answers.schema.names), allowMissingColumns=True)

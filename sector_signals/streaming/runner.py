@@ -13,9 +13,13 @@ from sector_signals.sources.scratch import scratch_scope
 from sector_signals.sources.stored_table import StoredTable
 
 
+def last_applied(table: StoredTable) -> int:
+    """The last micro-batch that a write to the table has recorded as its ``batch_id``; -1 if there is none."""
+    return table.progress.get("batch_id", -1)
+
+
 def is_applied(table: StoredTable, batch_id: int) -> bool:
-    """Whether a write to the table has recorded this micro-batch, or a later one, as its ``batch_id``."""
-    return table.progress.get("batch_id", -1) >= batch_id
+    return last_applied(table) >= batch_id
 
 
 def drain(stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None]) -> None:
