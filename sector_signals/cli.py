@@ -1,21 +1,24 @@
-"""The command line: refresh the report, or run any named query."""
+"""The command line: refresh the report by its jobs or by its streams, or run any named query."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
 from sector_signals.clock import Clock
-from sector_signals.jobs.report_refresh import NEWS, REGISTRY, NoReportError, refresh_report
+from sector_signals.jobs.news_ingest import NewsOptions
+from sector_signals.jobs.report_refresh import NEWS, REGISTRY, NoReportError, RegistryOptions, refresh_report
 from sector_signals.plans.catalog import QUERIES
 from sector_signals.session import build_session
+from sector_signals.sources.releases import MissingColumnsError
 from sector_signals.sources.report_store import read_report_file, write_report_file
 from sector_signals.sources.schemas import SCHEMAS
-from sector_signals.sources.tables import MissingColumnsError, Tables
+from sector_signals.sources.tables import Tables
+from sector_signals.streaming.report import stream_report
 
 log = logging.getLogger("sector_signals")
 
@@ -42,7 +45,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace, clock: Clock) ->
     tables = Tables(spark, options.data, dict(options.table))
     history = read_report_file(spark, options.previous) if options.previous else None
     jobs = [options.only] if options.only else [NEWS, REGISTRY]
-    refresh = refresh_report(tables, options.out, clock, jobs, history, options.labeller)
+    if options.command == "follow":
+        refresh = stream_report(tables, options.out, clock, jobs, history, options.require_markers)
+    else:
+        news = NewsOptions(options.labeller, options.retry_with, options.archive)
+        load = options.load_releases or options.require_markers
+        registry = RegistryOptions(load, options.require_markers, options.snapshots_until, dict(options.snapshot))
+        refresh = refresh_report(tables, options.out, clock, jobs, history, news, registry)
     if options.export:
         write_report_file(spark, refresh.version, options.export)
     outcome = "Published" if refresh.published else "Nothing has changed since"
@@ -67,6 +76,11 @@ def _table_path(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _snapshot_day(text: str) -> tuple[str, date]:
+    name, _, day = text.partition("=")
+    return name, date.fromisoformat(day)
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder with the input tables, as <name>.parquet")
@@ -77,14 +91,23 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
 
-    refresh = commands.add_parser("refresh", parents=[common], help="run the news and registry jobs")
-    refresh.add_argument("--out", required=True, help="folder for the report versions and the stored tables")
-    refresh.add_argument("--only", choices=(NEWS, REGISTRY), help="run just one of the two jobs")
-    refresh.add_argument("--table", type=_table_path, action="append", default=[], help="NAME=PATH or NAME=table:VIEW")
+    shared = argparse.ArgumentParser(add_help=False, parents=[common])
+    shared.add_argument("--out", required=True, help="folder for the report versions and the stored tables")
+    shared.add_argument("--only", choices=(NEWS, REGISTRY), help="run just one of the two")
+    shared.add_argument("--table", type=_table_path, action="append", default=[], help="NAME=PATH or NAME=table:VIEW")
+    shared.add_argument("--previous", help="an existing report file to continue from")
+    shared.add_argument("--export", help="where to write the JSON file for the front end")
+    shared.add_argument("--require-markers", action="store_true", help="never load a snapshot without its marker")
+    shared.set_defaults(run=_refresh)
+
+    commands.add_parser("follow", parents=[shared], help="run the headline and snapshot streams into the report")
+    refresh = commands.add_parser("refresh", parents=[shared], help="run the news and registry jobs")
     refresh.add_argument("--labeller", type=resolve_name, help="MODULE:NAME to call in place of reading the reply log")
-    refresh.add_argument("--previous", help="an existing report file to continue from")
-    refresh.add_argument("--export", help="where to write the JSON file for the front end")
-    refresh.set_defaults(run=_refresh)
+    refresh.add_argument("--retry-with", type=resolve_name, help="MODULE:NAME to call for articles without a label")
+    refresh.add_argument("--archive", action="store_true", help="fill months without articles from the archive")
+    refresh.add_argument("--load-releases", action="store_true", help="keep the registry's releases in a store")
+    refresh.add_argument("--snapshot", type=_snapshot_day, action="append", default=[], help="TABLE=DATE to use")
+    refresh.add_argument("--snapshots-until", type=date.fromisoformat, help="use no snapshot after this day")
 
     query = commands.add_parser("query", parents=[common], help="run a named query")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")

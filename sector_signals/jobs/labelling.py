@@ -2,22 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_signals.operators.articles import ARTICLE_KEY
 from sector_signals.operators.batches import Labeller, batch_headlines, call_labeller, pack_batches
-from sector_signals.operators.labels import read_replies
+from sector_signals.operators.labels import LABEL_FIELDS, read_replies
 from sector_signals.scaling.bounded import distinct_values
 from sector_signals.sources.scratch import materialize
 from sector_signals.sources.stored_table import StoredTable
 
 LABEL_STORE_SCHEMA = (
-    "sector_id string, fingerprint string, relevante boolean, tipo string, empresas array<string>, valor string, "
-    "defaulted boolean, error string"
+    "sector_id string, fingerprint string, title_hash string, relevante boolean, tipo string, "
+    "empresas array<string>, valor string, defaulted boolean, error string"
 )
 BATCHES_PER_COMMIT = 100_000
 
+_LABEL_KEY = [*ARTICLE_KEY, "title_hash"]
+
 
 def classify_headlines(
     articles: DataFrame,
@@ -30,22 +32,54 @@ def classify_headlines(
 ) -> DataFrame:
     """Every deduplicated article with its batch and its label, calling the labeller only for those without one.
 
-    Labels are stored per article, so new arrivals that shift the batches cost nothing extra. They are
-    committed after every ``batches_per_commit`` batches of each sector, which bounds what a stopped run
-    pays for again. Articles of a failed batch are stored with the default label until ``retry_failed``.
+    Labels are stored per article and whole title, so new arrivals that shift the batches cost nothing extra,
+    and an earlier copy that replaces an article is labelled by its own words. They are committed after every
+    ``batches_per_commit`` batches of each sector, which bounds what a stopped run pays for again. Articles of a
+    failed batch are stored with the default label until ``retry_failed``.
     """
     spark = articles.sparkSession
-    stored = StoredTable(spark, f"{out_dir}/labels", LABEL_STORE_SCHEMA)
-    if retry_failed:
+    stored = _label_store(spark, out_dir)
+    if retry_failed and not stored.read().where("defaulted").isEmpty():
         stored.replace(stored.read().where(~F.col("defaulted")))
 
-    batched = batch_headlines(articles, arrival)
-    pending = materialize(batched.join(stored.read(), list(ARTICLE_KEY), "left_anti"))
+    batched = batch_headlines(articles, arrival).withColumn("title_hash", F.md5("title"))
+    pending = materialize(batched.join(stored.read(), _LABEL_KEY, "left_anti"))
     portion = F.call_function("div", F.col("batch_no"), F.lit(batches_per_commit))
     for number in distinct_values(pending, portion, "commits; raise batches_per_commit"):
         first = number * batches_per_commit
         due = pending.where(F.col("batch_no").between(first, first + batches_per_commit - 1))
         batches = pack_batches(due, "fingerprint")
         replies = call_labeller(batches, labeller, concurrency or spark.sparkContext.defaultParallelism)
-        stored.append(read_replies(replies).withColumn("fingerprint", F.get("keys", F.col("pos"))))
-    return batched.join(stored.read(), list(ARTICLE_KEY))
+        key = {"fingerprint": F.get("keys", F.col("pos")), "title_hash": F.md5("title")}
+        stored.append(read_replies(replies).withColumns(key))
+    return batched.join(stored.read(), _LABEL_KEY).drop("title_hash")
+
+
+def recover_labels(labelled: DataFrame, out_dir: str, labeller: Labeller | None = None) -> DataFrame:
+    """Replace default labels by those recovered for the same sector and exact title. Other labels never change.
+
+    A ``labeller`` is first asked once about each title that is still without one. The column ``recovered`` marks
+    the articles whose label was replaced.
+    """
+    spark, folder, key = labelled.sparkSession, f"{out_dir}/recovery", ["sector_id", "title_hash"]
+    if labeller:
+        labelled = materialize(labelled)
+        titles = labelled.where("defaulted").select("sector_id", "title", F.lit("").alias("fingerprint")).distinct()
+        unlabelled = titles.withColumn("title_hash", F.md5("title")).join(_recovered(spark, folder), key, "left_anti")
+        classify_headlines(unlabelled, ["title"], labeller, folder, retry_failed=True)
+    if not _label_store(spark, folder).version:
+        return labelled.withColumn("recovered", F.lit(False))
+    joined = labelled.withColumn("title_hash", F.md5("title")).join(_recovered(spark, folder), key, "left")
+    recovered = F.col("defaulted") & F.col("label").isNotNull()
+    fields = {name: F.when(recovered, F.col("label")[name]).otherwise(F.col(name)) for name in LABEL_FIELDS}
+    flags = {"defaulted": F.col("defaulted") & ~recovered, "recovered": recovered}
+    return joined.withColumns(fields | flags).select(*labelled.columns, "recovered")
+
+
+def _label_store(spark: SparkSession, out_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{out_dir}/labels", LABEL_STORE_SCHEMA)
+
+
+def _recovered(spark: SparkSession, folder: str) -> DataFrame:
+    answered = _label_store(spark, folder).read().where(~F.col("defaulted"))
+    return answered.select("sector_id", "title_hash", F.struct(*LABEL_FIELDS).alias("label"))

@@ -1,16 +1,18 @@
 """The stored stages of the news job: hits, articles, labelled articles and the backfilled history."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
-from sector_signals.jobs.labelling import classify_headlines
+from sector_signals.jobs.labelling import classify_headlines, recover_labels
+from sector_signals.jobs.news_store import NewsStore
 from sector_signals.operators import archive, articles, labels, pages
 from sector_signals.operators.batches import Labeller
-from sector_signals.sources.scratch import materialize
+from sector_signals.sources.scratch import materialize, scratch_scope
 from sector_signals.sources.stored_table import StoredTable, store
 from sector_signals.sources.tables import Tables
 
@@ -21,6 +23,20 @@ ARTICLE_STORE_SCHEMA = (
 LOADED_PAGES_SCHEMA = "page_id bigint, run int"
 
 
+@dataclass(frozen=True)
+class NewsOptions:
+    """How the news job departs from taking all landed pages with the labels in the log of model replies."""
+
+    # Called in place of reading the log. What it failed on is sent again in the next run.
+    labeller: Labeller | None = None
+    # Called for the articles that are still left with the default label.
+    retry_with: Labeller | None = None
+    # Whether archive records stand in for the months that the search left empty.
+    use_archive: bool = False
+    # Leaves out the pages and replies that landed at this time or later.
+    landed_before: datetime | None = None
+
+
 def search_hits(tables: Tables) -> DataFrame:
     """The hits of all usable search responses."""
     return pages.read_article_pages(tables.read("article_pages"))
@@ -32,10 +48,7 @@ def model_labels(tables: Tables) -> DataFrame:
 
 
 def labelled_articles(
-    tables: Tables,
-    clock: Clock,
-    fields: Sequence[str] = (*articles.ARTICLE_FIELDS, *labels.LABEL_FIELDS),
-    hits: DataFrame | None = None,
+    tables: Tables, clock: Clock, fields: Sequence[str] = (*articles.ARTICLE_FIELDS, *labels.LABEL_FIELDS)
 ) -> DataFrame:
     """Deduplicated search articles with the model's latest label.
 
@@ -44,7 +57,7 @@ def labelled_articles(
     """
     wanted = {"title", "relevante", *fields}
     own_fields = [field for field in articles.ARTICLE_FIELDS if field in wanted]
-    deduplicated = articles.articles_from_hits(search_hits(tables) if hits is None else hits, clock, own_fields)
+    deduplicated = articles.articles_from_hits(search_hits(tables), clock, own_fields)
     answers = model_labels(tables).drop(*[field for field in labels.LABEL_FIELDS if field not in wanted])
     return labels.attach_latest_labels(deduplicated, answers)
 
@@ -67,18 +80,26 @@ def store_articles(tables: Tables, out_dir: str, clock: Clock) -> DataFrame:
     return store(articles.articles_from_hits(search_hits(tables), clock), f"{out_dir}/articles").read()
 
 
-def store_labelled_articles(tables: Tables, out_dir: str, clock: Clock, labeller: Labeller | None = None) -> DataFrame:
-    """Store the articles with labels from the log of replies or, if one is given, from calls to ``labeller``."""
-    if labeller is None:
-        labelled = labelled_articles(tables, clock)
-    else:
-        labelled = classify_headlines(store_articles(tables, out_dir, clock), pages.HIT_ORDER, labeller, out_dir)
-    return store(labelled, f"{out_dir}/labelled_articles").read()
-
-
-def store_history(tables: Tables, out_dir: str, clock: Clock) -> DataFrame:
+def store_labelled_articles(
+    tables: Tables, out_dir: str, clock: Clock, options: NewsOptions = NewsOptions()
+) -> DataFrame:
+    """Take in what has landed since the last run, and store the labelled articles of the horizon."""
+    parsed = NewsStore(tables.spark, out_dir, options.landed_before)
+    parsed.load(tables, clock, replies=options.labeller is None)
+    found = articles.articles_from_hits(parsed.hits(clock), clock)
+    with scratch_scope():
+        if options.labeller is None:
+            labelled = labels.attach_latest_labels(found, parsed.labels())
+        else:
+            found = materialize(found)
+            labelled = classify_headlines(found, pages.HIT_ORDER, options.labeller, out_dir, retry_failed=True)
+        return store(recover_labels(labelled, out_dir, options.retry_with), f"{out_dir}/labelled_articles").read()
+
+
+def store_history(tables: Tables, out_dir: str, clock: Clock, options: NewsOptions = NewsOptions()) -> DataFrame:
     """Store the relevant articles together with archive records for the months that the search left empty."""
-    combined = archive.backfill_history(store_labelled_articles(tables, out_dir, clock), archive_extract(tables, clock))
+    labelled = store_labelled_articles(tables, out_dir, clock, options)
+    combined = archive.backfill_history(labelled, archive_extract(tables, clock))
     return store(combined, f"{out_dir}/article_history").read()
 
 

@@ -1,6 +1,8 @@
 """Loading registry releases into tables stored by snapshot, and keeping the history of each establishment."""
 
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from sector_signals.operators import registry
 from sector_signals.operators.registry_history import advance_versions, build_versions
 from sector_signals.operators.release_checks import release_faults
+from sector_signals.scaling.bounded import collect_bounded
+from sector_signals.session import side_by_side
 from sector_signals.sources.stored_table import StoredTable
 from sector_signals.sources.tables import Tables
 
@@ -41,10 +45,49 @@ def load_snapshots(release: DataFrame, out_dir: str, name: str) -> StoredTable:
     return table
 
 
-def load_new_snapshots(release: DataFrame, out_dir: str, name: str) -> StoredTable:
-    """Like ``load_snapshots``, but without reading the snapshots that are loaded already."""
-    loaded = [date.fromisoformat(day) for day in registry_table(release.sparkSession, out_dir, name).partitions]
-    return load_snapshots(release.where(~F.col("data").isin(loaded)), out_dir, name)
+def load_landed_snapshots(tables: Tables, out_dir: str, require_markers: bool = False) -> None:
+    """Load those snapshots of both tables that are complete, and are new or have changed files since their load."""
+
+    def load(name: str) -> None:
+        landed, table = tables.read_landed(name, require_markers), registry_table(tables.spark, out_dir, name)
+        loaded, signatures = table.progress.get("signatures", {}), snapshot_signatures(landed)
+        due = [date.fromisoformat(day) for day, signature in signatures.items() if loaded.get(day) != signature]
+        # A table without any row is loaded as such, whereas one with only unfinished snapshots is waited for.
+        if due or (not table.version and not require_markers and landed.isEmpty()):
+            rows = _NORMALIZERS[name](landed.where(F.col("data").isin(due)))
+            table.replace_partitions(rows, signatures=loaded | signatures)
+
+    side_by_side(tables.spark, [partial(load, name) for name in NORMALIZED_SCHEMAS])
+
+
+def snapshot_signatures(landed: DataFrame) -> dict[str, str]:
+    """For each complete snapshot among the rows of ``read_landed``, a text that changes whenever its files do."""
+    signature = F.concat_ws(":", F.count("*"), F.sum(F.col("origin").cast("decimal(38)")))
+    snapshots = landed.groupBy("data").agg(signature.alias("signature"), F.every("complete").alias("complete"))
+    complete = collect_bounded(snapshots.where("complete AND data IS NOT NULL"), "registry snapshots")
+    return {row["data"].isoformat(): row["signature"] for row in complete}
+
+
+def normalized(tables: Tables, name: str) -> DataFrame:
+    """All snapshots of a registry table: from its releases or, in an output folder without them, as loaded there."""
+    if not tables.has(name) and (loaded := registry_table(tables.spark, tables.folder, name)).version:
+        return loaded.read()
+    return _NORMALIZERS[name](tables.read_release(name))
+
+
+def newest_loaded(spark: SparkSession, out_dir: str, until: date | None = None) -> dict[str, date | None]:
+    """The date of each loaded table's newest snapshot on or before a day. No data is read to find it."""
+
+    def newest(name: str) -> date | None:
+        days = map(date.fromisoformat, registry_table(spark, out_dir, name).partitions)
+        return max((day for day in days if day <= (until or date.max)), default=None)
+
+    return {name: newest(name) for name in NORMALIZED_SCHEMAS}
+
+
+def read_loaded(spark: SparkSession, out_dir: str, days: Mapping[str, date | None]) -> list[DataFrame]:
+    """The loaded establishments and companies, each at its snapshot in ``days``; no rows where that is null."""
+    return [registry_table(spark, out_dir, name).read([str(days[name])]) for name in NORMALIZED_SCHEMAS]
 
 
 def load_registry(tables: Tables, out_dir: str) -> DataFrame:
@@ -54,24 +97,33 @@ def load_registry(tables: Tables, out_dir: str) -> DataFrame:
     return release_faults(establishments, companies, load_snapshots(companies, out_dir, "companies").read())
 
 
-def update_versions(establishments: DataFrame, out_dir: str) -> DataFrame:
+def update_versions(establishments: DataFrame, out_dir: str, signatures: Mapping[str, str] | None = None) -> DataFrame:
     """Merge the normalised snapshots that the stored history lacks into it, and return the history.
 
     Versions are partitioned by the day on which they ended. A snapshot therefore rewrites the open ones
-    and adds one partition, and leaves all that ended earlier alone.
+    and adds one partition, and leaves all that ended earlier alone. If the ``snapshot_signatures`` show that a
+    snapshot has changed since it was merged, the history is built anew.
     """
     ended = F.coalesce(F.col("valid_to").cast("string"), F.lit(_OPEN))
     history = StoredTable(establishments.sparkSession, f"{out_dir}/establishment_versions", VERSIONS_SCHEMA, ended)
     merged = list(history.progress.get("snapshots", []))
-    pending = [day for day in registry.snapshot_dates(establishments) if day.isoformat() not in merged]
+    days, before = registry.snapshot_dates(establishments), history.progress.get("signatures", {})
+    current = before | dict(signatures or {})
+    if changed := [day for day in merged if day in before and before[day] != current[day]]:
+        if not set(merged) <= set(map(str, days)):
+            raise ValueError(f"Snapshot {changed[0]} has changed; give all merged snapshots to rebuild the history.")
+        merged = []
+        history.replace(history.read([]), snapshots=merged)
+    pending = [day for day in days if day.isoformat() not in merged]
     if merged and pending and pending[0].isoformat() < merged[-1]:
         raise ValueError(f"Snapshot {pending[0]} precedes the stored {merged[-1]}; rebuild in a new folder.")
 
     if not merged and len(pending) > 1:
         backlog, pending = pending[:-1], pending[-1:]
         merged = [day.isoformat() for day in backlog]
-        history.replace(build_versions(establishments, backlog), snapshots=merged)
+        history.replace(build_versions(establishments, backlog), snapshots=merged, signatures=current)
     for day in pending:
         merged = [*merged, day.isoformat()]
-        history.replace_partitions(advance_versions(history.read(), establishments, day), [_OPEN], snapshots=merged)
+        advanced = advance_versions(history.read(), establishments, day)
+        history.replace_partitions(advanced, [_OPEN], snapshots=merged, signatures=current)
     return history.read()

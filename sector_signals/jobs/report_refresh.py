@@ -1,21 +1,22 @@
 """The weekly news job and the monthly registry job, alone or together, ending in one published report."""
 
 import logging
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from sector_signals.clock import Clock
-from sector_signals.jobs.news_ingest import store_labelled_articles
-from sector_signals.operators import registry, report
-from sector_signals.operators.batches import Labeller
+from sector_signals.jobs import registry_load
+from sector_signals.jobs.news_ingest import NewsOptions, store_history, store_labelled_articles
+from sector_signals.operators import report
 from sector_signals.operators.news_blocks import sector_news
 from sector_signals.operators.pages import HIT_ORDER
+from sector_signals.operators.registry import latest_snapshot
 from sector_signals.operators.structure import sector_structure
+from sector_signals.session import side_by_side
 from sector_signals.sources.report_store import ReportStore, ReportVersion
 from sector_signals.sources.scratch import materialize
 from sector_signals.sources.tables import Tables
@@ -41,6 +42,20 @@ class Refresh:
     skipped_sectors: list[str]
 
 
+@dataclass(frozen=True)
+class RegistryOptions:
+    """How the registry job departs from reading each table's newest snapshot straight from its releases."""
+
+    # Whether new and changed releases are first loaded into the output folder, and then read from there.
+    load: bool = False
+    # Whether a load waits for a marker also in a table that has never had one.
+    require_markers: bool = False
+    # The last day whose snapshots may be used.
+    until: date | None = None
+    # The very snapshot to use, by the name of the table.
+    snapshots: Mapping[str, date] = field(default_factory=dict)
+
+
 def open_reports(tables: Tables, out_dir: str, history: DataFrame | None = None) -> ReportStore:
     """The report store of an output folder. It continues ``history``, by default the ``report_versions`` table."""
     if history is None and tables.has("report_versions"):
@@ -48,26 +63,32 @@ def open_reports(tables: Tables, out_dir: str, history: DataFrame | None = None)
     return ReportStore(tables.spark, f"{out_dir}/reports", history)
 
 
+def chosen_jobs(jobs: Sequence[str]) -> list[str]:
+    """The given jobs in the order in which their blocks are merged."""
+    known = [job for job in (NEWS, REGISTRY) if job in jobs]
+    if not known or set(known) != set(jobs):
+        raise ValueError(f"Choose jobs among '{NEWS}' and '{REGISTRY}', not {list(jobs)}.")
+    return known
+
+
 def refresh_report(
     tables: Tables,
     out_dir: str,
     clock: Clock,
     jobs: Sequence[str] = (NEWS, REGISTRY),
     history: DataFrame | None = None,
-    labeller: Labeller | None = None,
+    news: NewsOptions = NewsOptions(),
+    registry: RegistryOptions = RegistryOptions(),
 ) -> Refresh:
     """Recompute the blocks of the chosen jobs and publish a new report version if anything changed.
 
-    Labels come from the log of model replies unless there is a ``labeller`` to call. Publishing is the last
-    and only visible step, so a stopped run leaves the report as it was.
+    Publishing is the last and only visible step, so a stopped run leaves the report as it was.
     """
     known = {
-        NEWS: partial(_news_merge, tables, out_dir, clock, labeller),
-        REGISTRY: partial(_structure_merge, tables, clock),
+        NEWS: partial(_news_merge, tables, out_dir, clock, news),
+        REGISTRY: partial(_structure_merge, tables, out_dir, clock, registry),
     }
-    steps = {name: step for name, step in known.items() if name in jobs}
-    if not steps or set(steps) != set(jobs):
-        raise ValueError(f"Choose jobs among '{NEWS}' and '{REGISTRY}', not {list(jobs)}.")
+    steps = {name: known[name] for name in chosen_jobs(jobs)}
     reports = open_reports(tables, out_dir, history)
 
     skipped: list[str] = []
@@ -76,12 +97,7 @@ def refresh_report(
         skipped = sorted(set(tables.prefixes.sector_ids) - set(listed))
     if skipped:
         log.warning("Skipping the structure of sectors that the report does not list: %s", ", ".join(skipped))
-
-    # The two axes read different tables, so they are computed side by side.
-    with ThreadPoolExecutor(len(steps)) as pool:
-        inherit = inheritable_thread_target(tables.spark)
-        running = [pool.submit(inherit(step)) for step in steps.values()]
-        merges = [future.result() for future in running]
+    merges = side_by_side(tables.spark, list(steps.values()))
 
     def merge_all(previous: DataFrame) -> DataFrame:
         return reduce(lambda current, merge: merge(current), merges, previous)
@@ -89,19 +105,34 @@ def refresh_report(
     return Refresh(*reports.update(merge_all, "+".join(steps), clock.now), skipped)
 
 
-def _news_merge(tables: Tables, out_dir: str, clock: Clock, labeller: Labeller | None) -> Merge:
-    labelled = store_labelled_articles(tables, out_dir, clock, labeller)
-    news = materialize(sector_news(labelled, tables.sector_ids, clock, HIT_ORDER))
-    return partial(report.merge_news, news=news, sectors=tables.sectors, clock=clock)
+def _news_merge(tables: Tables, out_dir: str, clock: Clock, options: NewsOptions) -> Merge:
+    counted = (store_history if options.use_archive else store_labelled_articles)(tables, out_dir, clock, options)
+    from_archive = options.use_archive and not counted.where("origin = 'archive'").isEmpty()
+    news = materialize(sector_news(counted, tables.sector_ids, clock, HIT_ORDER))
+    return partial(report.merge_news, news=news, sectors=tables.sectors, clock=clock, from_archive=from_archive)
 
 
-def _structure_merge(tables: Tables, clock: Clock) -> Merge:
-    establishments = registry.latest_snapshot(registry.normalize_establishments(tables.read_release("establishments")))
-    companies = registry.latest_snapshot(registry.normalize_companies(tables.read_release("companies")))
-    structure = materialize(sector_structure(establishments, companies, tables.prefixes, clock))
+def _structure_merge(tables: Tables, out_dir: str, clock: Clock, options: RegistryOptions) -> Merge:
+    structure = materialize(sector_structure(*_snapshots(tables, out_dir, options), tables.prefixes, clock))
     return partial(report.merge_structure, structure=structure)
 
 
+def _snapshots(tables: Tables, out_dir: str, options: RegistryOptions) -> list[DataFrame]:
+    names = list(registry_load.NORMALIZED_SCHEMAS)
+    if options.load:
+        registry_load.load_landed_snapshots(tables, out_dir, options.require_markers)
+        days = registry_load.newest_loaded(tables.spark, out_dir, options.until) | dict(options.snapshots)
+        chosen = registry_load.read_loaded(tables.spark, out_dir, days)
+    else:
+        known = [registry_load.normalized(tables, name) for name in names]
+        known = [rows.where(rows["data"] <= options.until) if options.until else rows for rows in known]
+        chosen = [latest_snapshot(rows, options.snapshots.get(name)) for name, rows in zip(names, known)]
+    for name, day in options.snapshots.items():
+        if name not in names or chosen[names.index(name)].isEmpty():
+            raise FileNotFoundError(f"There is no {name} snapshot of {day}.")
+    return chosen
+
+
 def _listed_sectors(reports: ReportStore) -> list[str]:
     latest = reports.latest()
     if latest.body is None:

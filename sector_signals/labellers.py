@@ -27,20 +27,24 @@ def chat_labeller(complete: Callable[[str, str], str], instructions: str = INSTR
     return label
 
 
-def keyword_labeller(rules: Sequence[EventRule], longest_title: int = 300) -> Labeller:
-    """An offline stand-in that answers from the event rules and, like a service, rejects oversized input."""
+def keyword_labeller(rules: Sequence[EventRule], longest_title: int = 300, lenient: bool = False) -> Labeller:
+    """An offline stand-in that answers from the event rules and, like a service, rejects oversized input.
+
+    An oversized title fails its whole batch or, if ``lenient``, just gets a null answer.
+    """
     patterns = [
         (re.compile(rf"(?<!\w){re.escape(rule.term.lower())}(?!\w)"), {"relevante": rule.relevante, "tipo": rule.tipo})
         for rule in sorted(rules, key=lambda rule: rule.rule_order)
     ]
     default = {"relevante": True, "tipo": DEFAULT_EVENT_TYPE}
 
-    def answer_for(text: str) -> dict:
-        return next((answer for pattern, answer in patterns if pattern.search(text)), default)
+    def answer_for(title: str) -> dict | None:
+        answers = (answer for pattern, answer in patterns if pattern.search(title.lower()))
+        return next(answers, default) if len(title) <= longest_title else None
 
     def label(titles: list[str]) -> str:
-        if max(map(len, titles)) > longest_title:
+        if not lenient and max(map(len, titles)) > longest_title:
             raise ValueError(f"A title is longer than {longest_title} characters.")
-        return json.dumps([answer_for(title.lower()) for title in titles], ensure_ascii=False)
+        return json.dumps([answer_for(title) for title in titles], ensure_ascii=False)
 
     return label

@@ -40,12 +40,13 @@ def normalize_companies(companies: DataFrame) -> DataFrame:
     return companies.withColumns(typed).withColumnRenamed("capital_social", "capital")
 
 
-def latest_snapshot(table: DataFrame) -> DataFrame:
+def latest_snapshot(table: DataFrame, day: date | None = None) -> DataFrame:
     """The rows of the table's newest snapshot. A key that is missing from it is gone, whatever older ones say.
 
     The subquery's result reaches the scan, which skips the partitions and row groups of other snapshots.
+    Naming the snapshot's ``day`` saves the subquery, which looks at the dates of them all.
     """
-    return table.where(F.col("data") == table.select(F.max("data")).scalar())
+    return table.where(F.col("data") == (day or table.select(F.max("data")).scalar()))
 
 
 def snapshot_dates(table: DataFrame) -> list[date]:

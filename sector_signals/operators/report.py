@@ -11,12 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
-from sector_signals.functions.json_values import as_list, as_map, as_string, at, with_json, with_keys
+from sector_signals.functions.json_values import (
+    as_integer,
+    as_list,
+    as_map,
+    as_number,
+    as_string,
+    at,
+    with_json,
+    with_keys,
+)
 from sector_signals.functions.lists import list_by
 from sector_signals.functions.literals import literal, one_row
 from sector_signals.operators.momentum import RECENT_DAYS
 from sector_signals.operators.news_blocks import FEED_FIELDS
-from sector_signals.operators.structure import BUCKET_FIELDS
+from sector_signals.operators.structure import BUCKET_FIELDS, SHARE_COLUMNS
 from sector_signals.settings import Sector
 
 # The blocks that the news job carries over, with the JSON that stands in for a missing one.
@@ -25,7 +34,8 @@ BLOCKS = ("news", "feed", *KEPT_BLOCKS)
 
 # How ``meta`` describes the momentum window and the news source.
 WINDOW_LABEL = "últimos {days} dias"
-NEWS_SOURCE_LABEL = "GDELT DOC API · backfill {days}d"
+NEWS_SOURCE_LABEL = "GDELT DOC API{archive} · backfill {days}d"
+ARCHIVE_LABEL = " + GKG archive"
 
 
 def parse_reports(reports: DataFrame) -> DataFrame:
@@ -55,17 +65,36 @@ def report_entries(reports: DataFrame) -> DataFrame:
     )
 
 
-def report_meta(clock: Clock, registry_source: Column) -> Column:
+def column_of(rows_path: str, index: int, data_type: str) -> Column:
+    """One place of all the positional rows at a path in an ``entry``."""
+    return F.transform(as_list("entry", rows_path), lambda row: F.variant_get(row, f"$[{index}]", data_type))
+
+
+def published_structure() -> dict[str, Column]:
+    """The figures of an ``entry``'s structure, by the names that they have as columns."""
+    return {
+        "fonte": as_string("entry", "$.estrutura.fonte"),
+        **{name: as_integer("entry", f"$.estrutura.{name}") for name in ("ativas", "aberturas12m", "baixas12m")},
+        "capital_medio": as_integer("entry", "$.estrutura.capitalMedio"),
+        **{name: as_number("entry", f"$.estrutura.porte.{size}") for size, name in SHARE_COLUMNS.items()},
+        "cnae_codes": column_of("$.estrutura.cnae", 0, "string"),
+    }
+
+
+def report_meta(clock: Clock, registry_source: Column, from_archive: bool = False) -> Column:
     """The ``meta`` object: the run date, the momentum window and the sources of both axes."""
+    archive = ARCHIVE_LABEL if from_archive else ""
     return F.struct(
         F.lit(f"{clock.today:%d/%m/%Y}").alias("geradoEm"),
         F.lit(WINDOW_LABEL.format(days=RECENT_DAYS)).alias("janela"),
         registry_source.alias("baseCNPJ"),
-        F.lit(NEWS_SOURCE_LABEL.format(days=clock.horizon_days)).alias("fonteNoticias"),
+        F.lit(NEWS_SOURCE_LABEL.format(archive=archive, days=clock.horizon_days)).alias("fonteNoticias"),
     )
 
 
-def merge_news(previous: DataFrame, news: DataFrame, sectors: Sequence[Sector], clock: Clock) -> DataFrame:
+def merge_news(
+    previous: DataFrame, news: DataFrame, sectors: Sequence[Sector], clock: Clock, from_archive: bool = False
+) -> DataFrame:
     """A report of exactly the configured sectors, with fresh ``news`` and ``feed`` and their other blocks kept.
 
     A ``previous`` report whose body is null or unreadable counts as empty.
@@ -84,7 +113,7 @@ def merge_news(previous: DataFrame, news: DataFrame, sectors: Sequence[Sector],
         *kept,
     )
     registry_source = parse_reports(previous).select(F.to_json(at("document", "$.meta.baseCNPJ"))).scalar()
-    meta = report_meta(clock, F.parse_json(F.coalesce(registry_source, F.lit("null"))))
+    meta = report_meta(clock, F.parse_json(F.coalesce(registry_source, F.lit("null"))), from_archive)
     return (
         configured.join(news, "sector_id")
         .join(report_entries(previous).select("sector_id", "entry"), "sector_id", "left")
@@ -96,7 +125,8 @@ def merge_news(previous: DataFrame, news: DataFrame, sectors: Sequence[Sector],
 def merge_structure(previous: DataFrame, structure: DataFrame) -> DataFrame:
     """A readable ``previous`` report with ``estrutura`` replaced in the sectors that it lists.
 
-    ``meta.baseCNPJ`` becomes the source of the first sector's structure, if that names one. All else stays.
+    ``meta.baseCNPJ`` becomes the source of the first sector's structure, if that names one. Of entries with
+    that sector's id the last one counts. All else stays.
     """
     entries = (
         parse_reports(previous)
@@ -107,7 +137,9 @@ def merge_structure(previous: DataFrame, structure: DataFrame) -> DataFrame:
     merged = entries.join(structure, "sector_id", "left").agg(
         F.any_value("document").alias("document"), _in_position(_updated("entry", estrutura=estrutura)).alias("setores")
     )
-    meta = _updated(at("document", "$.meta"), baseCNPJ=as_string(F.get("setores", 0), "$.estrutura.fonte"))
+    of_first = F.filter("setores", lambda entry: as_string(entry, "$.id") == as_string(F.get("setores", 0), "$.id"))
+    source = as_string(F.try_element_at(of_first, F.lit(-1)), "$.estrutura.fonte")
+    meta = _updated(at("document", "$.meta"), baseCNPJ=source)
     return merged.select(F.to_json(_updated("document", meta=meta, setores=F.col("setores"))).alias("body"))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sector_signals.clock import Clock
+from sector_signals.jobs.registry_load import normalized
 from sector_signals.operators import registry
 from sector_signals.operators.archive import archive_records
 from sector_signals.operators.articles import articles_from_feed
@@ -15,7 +16,7 @@ from sector_signals.sources.tables import Tables
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """The folder that the caller chose, or a new one in the shared checkpoint folder."""
+    """The folder that the caller chose, or a new one in the shared checkpoint folder that ends with the application."""
     return out_dir or scratch_folder(spark, "output")
 
 
@@ -36,12 +37,12 @@ def archive(tables: Tables) -> DataFrame:
 
 def establishments(tables: Tables) -> DataFrame:
     """The normalised establishments of all snapshots."""
-    return registry.normalize_establishments(tables.read_release("establishments"))
+    return normalized(tables, "establishments")
 
 
 def companies(tables: Tables) -> DataFrame:
     """The normalised companies of all snapshots."""
-    return registry.normalize_companies(tables.read_release("companies"))
+    return normalized(tables, "companies")
 
 
 def latest_establishments(tables: Tables) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries on the company registry."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
@@ -45,7 +47,11 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def establishment_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored history of every establishment, with a period of validity for each of its states."""
-    return registry_load.update_versions(establishments(Tables(spark, data_dir)), output_folder(spark, out_dir))
+    tables, name = Tables(spark, data_dir), "establishments"
+    signatures = registry_load.snapshot_signatures(tables.read_landed(name)) if tables.has(name) else None
+    rows = establishments(tables)
+    complete = rows if signatures is None else rows.where(rows["data"].isin(list(map(date.fromisoformat, signatures))))
+    return registry_load.update_versions(complete, output_folder(spark, out_dir), signatures)
 
 
 def active_base_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

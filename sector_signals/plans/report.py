@@ -1,21 +1,34 @@
 """Queries that refresh the report and read back what was published, and queries on its stored versions."""
 
+from dataclasses import replace
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
 from sector_signals.functions.json_values import as_integer, as_list, as_number, as_string, at
 from sector_signals.functions.literals import literal
-from sector_signals.jobs.report_refresh import NEWS, REGISTRY, refresh_report
+from sector_signals.jobs.news_ingest import NewsOptions
+from sector_signals.jobs.news_store import NewsStore
+from sector_signals.jobs.report_refresh import NEWS, REGISTRY, Refresh, refresh_report
+from sector_signals.labellers import keyword_labeller
 from sector_signals.operators import report_history
+from sector_signals.operators.batches import Labeller
+from sector_signals.operators.counts import daily_counts
+from sector_signals.operators.momentum import window_counts, with_momentum
 from sector_signals.operators.news_blocks import FEED_FIELDS
-from sector_signals.operators.report import report_entries
-from sector_signals.operators.structure import SHARE_COLUMNS
+from sector_signals.operators.report import column_of, published_structure, report_entries
 from sector_signals.plans.inputs import output_folder
 from sector_signals.sources.report_store import read_report_file, write_report_file
+from sector_signals.sources.stored_table import read_stored
 from sector_signals.sources.tables import Tables
+from sector_signals.streaming.report import stream_report
 
 EXPORT_FILE = "report.json"
+# The days, counted from the clock's, of a backfill and of the daily runs that follow it.
+DAILY_RUNS = (-20, 1, 2)
 
 
 def news_backfill_job(
@@ -23,42 +36,94 @@ def news_backfill_job(
 ) -> DataFrame:
     """Run the weekly news job and show each sector's entry in the report that it leaves."""
     tables = Tables(spark, data_dir)
-    event_counts = F.map_entries(F.variant_get("entry", "$.news.eventos", "map<string,string>"))
-    eventos = F.transform(event_counts, lambda count: F.concat_ws(":", count["key"], count["value"]))
     return _refreshed_entries(tables, out_dir, clock, NEWS).select(
         "sector_id",
         _sector_order(tables),
         as_string("entry", "$.nome").alias("nome"),
         as_string("entry", "$.cor").alias("cor"),
-        as_integer("entry", "$.news.count").alias("count30"),
-        as_integer("entry", "$.news.avg90").alias("avg90"),
-        as_number("entry", "$.news.momentum").alias("momentum"),
-        as_string("entry", "$.news.trend").alias("trend"),
-        _column_of("$.news.serie", 1, "bigint").alias("serie"),
-        F.sort_array(eventos).alias("eventos"),
-        _column_of("$.feed", FEED_FIELDS.index("title"), "string").alias("feed_titles"),
+        *_published_news(),
         F.to_json(at("entry", "$.estrutura")).alias("estrutura"),
         F.to_json(at("entry", "$.fonteSetorial")).alias("fonte_setorial"),
         F.to_json(at("entry", "$.teses")).alias("teses"),
     )
 
 
+def news_archive_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
+    """Run the news job with the archive filling its empty months, and show the exported figures."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    refresh = refresh_report(tables, folder, clock, [NEWS], news=NewsOptions(use_archive=True))
+    admitted = read_stored(spark, f"{folder}/article_history").where("origin = 'archive'").groupBy("sector_id")
+    admitted = admitted.agg(F.count("*").alias("n"), F.collect_set(F.date_format("month", "yyyy-MM")).alias("months"))
+    return (
+        report_entries(_exported(spark, refresh, folder))
+        .join(admitted, "sector_id", "left")
+        .select(
+            "sector_id",
+            *_published_news(),
+            F.coalesce("n", F.lit(0)).alias("archive_articles"),
+            F.sort_array(F.coalesce("months", F.array())).alias("archive_months"),
+            _teses_count(),
+        )
+    )
+
+
+def news_daily_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
+    """Run the news job as a backfill and on the two days after the clock's, and show what each run took and gave."""
+    tables, folder, runs = Tables(spark, data_dir), output_folder(spark, out_dir), []
+    for days in DAILY_RUNS:
+        moved = replace(clock, now=clock.now + timedelta(days=days))
+        options = NewsOptions(landed_before=None if days == DAILY_RUNS[-1] else moved.now)
+        version = refresh_report(tables, folder, moved, [NEWS], news=options).version
+        parsed, in_this_run = NewsStore(spark, folder), F.col("loaded_at") == F.lit(moved.now)
+        counted = {
+            "new_pages": parsed.pages.receipts().where(in_this_run),
+            "new_replies": parsed.replies.receipts().where(in_this_run),
+            "articles": read_stored(spark, f"{folder}/labelled_articles"),
+        }
+        entries = _with_counts(report_entries(version.frame(spark)), counted)
+        runs.append(entries.select(F.lit(moved.today).alias("run_date"), "sector_id", *counted, *_published_news()))
+    return reduce(DataFrame.union, runs)
+
+
+def label_recovery_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clock: Clock = DEFAULT_CLOCK,
+    labeller: Labeller | None = None,
+) -> DataFrame:
+    """Publish the news, label again what was left with the default label, and show the corrected report."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    retry = NewsOptions(retry_with=labeller or keyword_labeller(tables.event_rules, lenient=True))
+    refresh_report(tables, folder, clock, [NEWS])
+    after = report_entries(refresh_report(tables, folder, clock, [NEWS], news=retry).version.frame(spark))
+    labelled = read_stored(spark, f"{folder}/labelled_articles")
+    counted = {
+        "defaulted_before": labelled.where("defaulted OR recovered"),
+        "defaulted_after": labelled.where("defaulted"),
+        "removed": labelled.where("recovered AND NOT relevante"),
+    }
+    # With the default label, every recovered article counted as news.
+    daily = daily_counts(labelled.where("relevante OR recovered"))
+    before = with_momentum(window_counts(daily, tables.sector_ids, clock))
+    before = before.select("sector_id", F.col("momentum").alias("old_momentum"))
+    compared = _with_counts(after, counted).join(before, "sector_id")
+    return compared.select("sector_id", *counted, "old_momentum", *_published_news())
+
+
 def registry_structure_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Run the monthly registry job and show what it updated in each sector of the report."""
     tables = Tables(spark, data_dir)
-    figures = {
-        "fonte": as_string("entry", "$.estrutura.fonte"),
-        **{name: as_integer("entry", f"$.estrutura.{name}") for name in ("ativas", "aberturas12m", "baixas12m")},
-        "capital_medio": as_integer("entry", "$.estrutura.capitalMedio"),
-        **{name: as_number("entry", f"$.estrutura.porte.{size}") for size, name in SHARE_COLUMNS.items()},
-        "cnae_codes": _column_of("$.estrutura.cnae", 0, "string"),
-    }
     return _refreshed_entries(tables, out_dir, clock, REGISTRY).select(
         "sector_id",
         _has_rules(tables).alias("updated"),
-        *_if_updated(tables, figures),
+        *_if_updated(tables, published_structure()),
         as_integer("entry", "$.news.count").alias("kept_count30"),
         as_string("document", "$.meta.baseCNPJ").alias("base_cnpj"),
     )
@@ -69,12 +134,6 @@ def sector_report_job(
 ) -> DataFrame:
     """Run both jobs and show each sector's news momentum beside its company structure."""
     tables = Tables(spark, data_dir)
-    figures = {
-        "fonte": as_string("entry", "$.estrutura.fonte"),
-        "ativas": as_integer("entry", "$.estrutura.ativas"),
-        "net12m": as_integer("entry", "$.estrutura.aberturas12m") - as_integer("entry", "$.estrutura.baixas12m"),
-        "capital_medio": as_integer("entry", "$.estrutura.capitalMedio"),
-    }
     return _refreshed_entries(tables, out_dir, clock, NEWS, REGISTRY).select(
         "sector_id",
         _sector_order(tables),
@@ -83,21 +142,26 @@ def sector_report_job(
         as_number("entry", "$.news.momentum").alias("momentum"),
         as_string("entry", "$.news.trend").alias("trend"),
         F.array_size(as_list("entry", "$.feed")).alias("feed_items"),
-        *_if_updated(tables, figures),
-        F.coalesce(F.array_size(as_list("entry", "$.teses")), F.lit(0)).alias("teses_count"),
-        as_string("document", "$.meta.geradoEm").alias("gerado_em"),
-        as_string("document", "$.meta.baseCNPJ").alias("base_cnpj"),
+        *_beside_the_news(tables),
     )
 
 
+def stream_report_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
+    """Run the headline and snapshot streams into the report, and show the exported figures of both."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    entries = report_entries(_exported(spark, stream_report(tables, folder, clock), folder))
+    return entries.select("sector_id", _sector_order(tables), *_published_news(), *_beside_the_news(tables))
+
+
 def report_export_json(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Run both jobs, write the file that the front end loads, and show every value read back from it."""
     folder = output_folder(spark, out_dir)
-    path = f"{folder}/{EXPORT_FILE}"
-    write_report_file(spark, refresh_report(Tables(spark, data_dir), folder, clock).version, path)
-    return report_history.report_values(read_report_file(spark, path))
+    refresh = refresh_report(Tables(spark, data_dir), folder, clock)
+    return report_history.report_values(_exported(spark, refresh, folder))
 
 
 def report_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +184,52 @@ def _refreshed_entries(tables: Tables, out_dir: str | None, clock: Clock, *jobs:
     return report_entries(refresh.version.frame(tables.spark))
 
 
+def _exported(spark: SparkSession, refresh: Refresh, folder: str) -> DataFrame:
+    """The report as read back from the file that the front end loads."""
+    write_report_file(spark, refresh.version, f"{folder}/{EXPORT_FILE}")
+    return read_report_file(spark, f"{folder}/{EXPORT_FILE}")
+
+
+def _with_counts(entries: DataFrame, counted: dict[str, DataFrame]) -> DataFrame:
+    """Add to each sector the number of its rows in each of some tables."""
+    for name, rows in counted.items():
+        entries = entries.join(rows.groupBy("sector_id").agg(F.count("*").alias(name)), "sector_id", "left")
+    return entries.fillna(0, list(counted))
+
+
+def _published_news() -> list[Column]:
+    event_counts = F.map_entries(F.variant_get("entry", "$.news.eventos", "map<string,string>"))
+    eventos = F.transform(event_counts, lambda count: F.concat_ws(":", count["key"], count["value"]))
+    return [
+        as_integer("entry", "$.news.count").alias("count30"),
+        as_integer("entry", "$.news.avg90").alias("avg90"),
+        as_number("entry", "$.news.momentum").alias("momentum"),
+        as_string("entry", "$.news.trend").alias("trend"),
+        column_of("$.news.serie", 1, "bigint").alias("serie"),
+        F.sort_array(eventos).alias("eventos"),
+        column_of("$.feed", FEED_FIELDS.index("title"), "string").alias("feed_titles"),
+    ]
+
+
+def _beside_the_news(tables: Tables) -> list[Column]:
+    figures = {
+        "fonte": as_string("entry", "$.estrutura.fonte"),
+        "ativas": as_integer("entry", "$.estrutura.ativas"),
+        "net12m": as_integer("entry", "$.estrutura.aberturas12m") - as_integer("entry", "$.estrutura.baixas12m"),
+        "capital_medio": as_integer("entry", "$.estrutura.capitalMedio"),
+    }
+    return [
+        *_if_updated(tables, figures),
+        _teses_count(),
+        as_string("document", "$.meta.geradoEm").alias("gerado_em"),
+        as_string("document", "$.meta.baseCNPJ").alias("base_cnpj"),
+    ]
+
+
+def _teses_count() -> Column:
+    return F.coalesce(F.array_size(as_list("entry", "$.teses")), F.lit(0)).alias("teses_count")
+
+
 def _sector_order(tables: Tables) -> Column:
     orders = literal({sector.sector_id: sector.sector_order for sector in tables.sectors}, "map<string,bigint>")
     return F.try_element_at(orders, F.col("sector_id")).alias("sector_order")
@@ -131,7 +241,3 @@ def _has_rules(tables: Tables) -> Column:
 
 def _if_updated(tables: Tables, figures: dict[str, Column]) -> list[Column]:
     return [F.when(_has_rules(tables), figure).alias(name) for name, figure in figures.items()]
-
-
-def _column_of(rows_path: str, index: int, data_type: str) -> Column:
-    return F.transform(as_list("entry", rows_path), lambda row: F.variant_get(row, f"$[{index}]", data_type))

@@ -1,6 +1,8 @@
 """The results of the queries in ``report``, stated in DuckDB SQL."""
 
 from sector_signals.plans import sql_parts as sql
+from sector_signals.plans.archive_sql import ARCHIVE_FALLBACK_EXTRACT
+from sector_signals.plans.feed_sql import RELEVANT_ARTICLES
 from sector_signals.plans.registry_sql import BUCKET_DEMOGRAPHY, SECTOR_STRUCTURE
 from sector_signals.plans.search_sql import LABELLED_HITS
 
@@ -98,14 +100,17 @@ SELECT version_id, '', 'unreadable' FROM report_versions ANTI JOIN ({_READABLE})
 
 _SERIE = ", ".join(sql.count_if(f"{sql.month('date')} = DATE '2026-0{number}-01'") for number in range(2, 8))
 
-_NEWS_REPORT = f"""
+
+def _news_report(articles: str, arrival: str = "seen_ts, page_id, pos") -> str:
+    """Each sector's blocks, from its relevant ``articles``. Those without a title stay out of the feed."""
+    return f"""
 WITH relevant AS MATERIALIZED (
-  SELECT *, row_number() OVER (PARTITION BY sector_id ORDER BY date DESC, seen_ts, page_id, pos) AS place
-  FROM ({LABELLED_HITS}) WHERE relevante
+  SELECT *, row_number() OVER (PARTITION BY sector_id ORDER BY title IS NULL, date DESC, {arrival}) AS place
+  FROM ({articles})
 ), scores AS (
   SELECT sector_id, sector_order, nome, cor, {sql.momentum()}, [{_SERIE}] AS serie,
     coalesce(list(json_array(strftime(date, '%d/%m'), source, title, tipo, empresas, valor) ORDER BY place)
-      FILTER (place <= 8), []) AS feed
+      FILTER (place <= 8 AND title IS NOT NULL), []) AS feed
   FROM sectors LEFT JOIN relevant USING (sector_id) GROUP BY sector_id, sector_order, nome, cor
 ), mixes AS (
   SELECT sector_id, list({{'key': tipo, 'value': n}} ORDER BY tipo) AS mix
@@ -115,13 +120,49 @@ SELECT scores.*, coalesce(mix, []) AS mix, coalesce(entry -> '$.estrutura', '{{}
   coalesce(entry -> '$.fonteSetorial', '{{}}') AS fonte_setorial, coalesce(entry -> '$.teses', '[]') AS teses
 FROM scores LEFT JOIN mixes USING (sector_id) LEFT JOIN ({_NEWEST_ENTRIES}) USING (sector_id)"""
 
+
+_RELEVANT_HITS = f"SELECT * FROM ({LABELLED_HITS}) WHERE relevante"
+_NEWS_REPORT = _news_report(_RELEVANT_HITS)
+_NEWS_FIGURES = """count30, avg90, momentum, trend, serie,
+  [part.key || ':' || part.value FOR part IN mix] AS eventos, [item ->> '$[2]' FOR item IN feed] AS feed_titles"""
+
 # The last three columns are JSON texts, equal to the query's as values but not in layout.
 NEWS_BACKFILL_JOB = f"""
-SELECT sector_id, sector_order, nome, cor, count30, avg90, momentum, trend, serie,
-  [part.key || ':' || part.value FOR part IN mix] AS eventos, [item ->> '$[2]' FOR item IN feed] AS feed_titles,
+SELECT sector_id, sector_order, nome, cor, {_NEWS_FIGURES},
   estrutura::VARCHAR AS estrutura, fonte_setorial::VARCHAR AS fonte_setorial, teses::VARCHAR AS teses
 FROM ({_NEWS_REPORT})"""
 
+_ADMITTED = f"""
+SELECT sector_id, date, 'Tese' AS tipo
+FROM (SELECT sector_id, url, min(date) AS date FROM ({ARCHIVE_FALLBACK_EXTRACT}) WHERE url <> '' GROUP BY ALL) a
+ANTI JOIN ({_RELEVANT_HITS}) s ON s.sector_id = a.sector_id AND {sql.month("s.date")} = {sql.month("a.date")}"""
+
+NEWS_ARCHIVE_JOB = f"""
+WITH admitted AS MATERIALIZED ({_ADMITTED}), tallies AS (
+  SELECT sector_id, count(*) AS n, list_sort(list(DISTINCT strftime(date, '%Y-%m'))) AS months
+  FROM admitted GROUP BY ALL
+)
+SELECT sector_id, {_NEWS_FIGURES}, coalesce(n, 0) AS archive_articles, coalesce(months, []) AS archive_months,
+  json_array_length(teses)::INT AS teses_count
+FROM ({_news_report(f"{_RELEVANT_HITS} UNION ALL BY NAME FROM admitted")}) LEFT JOIN tallies USING (sector_id)"""
+
+LABEL_RECOVERY_JOB = f"""
+WITH hits AS MATERIALIZED (
+  SELECT *, defaulted AND length(title) <= 300 AS recovered, {sql.fenced("title")} AS text FROM ({LABELLED_HITS})
+), needles AS MATERIALIZED (SELECT *, {sql.fenced("term")} AS needle FROM event_rules), relabelled AS MATERIALIZED (
+  SELECT h.* REPLACE (coalesce(r.relevante, h.relevante) AS relevante, coalesce(r.tipo, h.tipo) AS tipo)
+  FROM hits h LEFT JOIN needles r ON recovered AND contains(text, needle)
+  QUALIFY row_number() OVER (PARTITION BY sector_id, fingerprint ORDER BY rule_order) = 1
+), tallies AS (
+  SELECT sector_id, {sql.count_if("defaulted")} AS defaulted_before,
+    {sql.count_if("defaulted AND NOT recovered")} AS defaulted_after,
+    {sql.count_if("recovered AND NOT relevante")} AS removed
+  FROM sectors LEFT JOIN relabelled USING (sector_id) GROUP BY ALL
+)
+SELECT tallies.*, old_momentum, {_NEWS_FIGURES}
+FROM tallies JOIN (SELECT sector_id, momentum AS old_momentum FROM ({_NEWS_REPORT})) USING (sector_id)
+JOIN ({_news_report("FROM relabelled WHERE relevante")}) USING (sector_id)"""
+
 REGISTRY_STRUCTURE_JOB = f"""
 SELECT sector_id, fonte IS NOT NULL AS updated, s.* EXCLUDE (sector_id),
   {sql.json_number("entry", "$.news.count", "BIGINT")} AS kept_count30,
@@ -138,6 +179,14 @@ SELECT sector_id, sector_order, nome, count30, momentum, trend, len(feed)::INT A
     (SELECT max(base_cnpj) FROM ({_NEWEST_ENTRIES}))) AS base_cnpj
 FROM ({_NEWS_REPORT}) LEFT JOIN ({SECTOR_STRUCTURE}) USING (sector_id)"""
 
+_RULED_NEWS = _news_report(f"SELECT *, [] AS empresas, '' AS valor FROM ({RELEVANT_ARTICLES})", "seen_ts, seq")
+
+STREAM_REPORT_JOB = f"""
+SELECT sector_id, sector_order, {_NEWS_FIGURES}, kept.* EXCLUDE (sector_id)
+FROM ({_RULED_NEWS}) JOIN (
+  SELECT sector_id, fonte, ativas, net12m, capital_medio, teses_count, gerado_em, base_cnpj FROM ({SECTOR_REPORT_JOB})
+) kept USING (sector_id)"""
+
 REPORT_EXPORT_JSON = f"""
 WITH buckets AS (
   SELECT sector_id, list(json_array(code, label, ativas, aberturas, baixas) ORDER BY rank) AS cnae

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
-from sector_signals.jobs.registry_load import load_new_snapshots
 from sector_signals.operators.structure import structure_figures
 from sector_signals.plans.inputs import output_folder
 from sector_signals.sources.tables import Tables
-from sector_signals.streaming import articles, companies, daily_counts, label_join, structure
+from sector_signals.streaming import articles, companies, daily_counts, label_join, report
 
 _ARTICLE_COLUMNS = ("sector_id", "fingerprint", "seq", "date", "title")
 
@@ -28,7 +27,7 @@ def stream_articles(
 def stream_fresh_articles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
-    """One copy of every article that arrived within a week of the newest, deduplicated in Spark's state store."""
+    """One copy of every article, deduplicated in Spark's state store, with late and future ones recovered."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
     stored = articles.publish_fresh_articles(tables.stream("raw_articles"), tables.sectors, folder, clock)
     return stored.select(*_ARTICLE_COLUMNS)
@@ -38,10 +37,7 @@ def stream_news_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Every sector's momentum and feed, from a store in which each article is labelled once."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    news = articles.refresh_news(
-        tables.stream("raw_articles"), tables.sectors, tables.event_rules, tables.read("company_names"), folder, clock
-    )
+    news = report.follow_headlines(Tables(spark, data_dir), output_folder(spark, out_dir), clock)
     figures = (F.col("news.count").alias("count30"), "news.avg90", "news.momentum", "news.trend")
     return news.select("sector_id", "stored", *figures, F.col("feed.seq").alias("feed_seqs"))
 
@@ -50,10 +46,7 @@ def stream_structure_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Load the registry's new snapshots, and show the structure that the stream builds from the complete ones."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    for name in ("establishments", "companies"):
-        load_new_snapshots(tables.read_release(name), folder, name)
-    blocks = structure.refresh_structure(spark, tables.prefixes, folder, clock)
+    blocks = report.follow_snapshots(Tables(spark, data_dir), output_folder(spark, out_dir), clock)
     return blocks.select("sector_id", "data", "company_data", *structure_figures(F.col("estrutura")))
 
 

@@ -1,8 +1,10 @@
 """A Spark session with the settings that suit these jobs. The library also runs in any other session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -38,3 +40,10 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent steps at the same time, so that their jobs share the cluster, and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        inherit = inheritable_thread_target(spark)
+        return [future.result() for future in [pool.submit(inherit(step)) for step in steps]]

@@ -2,7 +2,6 @@
 
 import os
 import uuid
-from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -24,6 +23,10 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def subfolders(self, folder: str) -> list[str]:
+        system, path = self._locate(folder)
+        return [status.getPath().getName() for status in system.listStatus(path) if status.isDirectory()]
+
     def exists(self, location: str) -> bool:
         """Whether there is a file or folder at a location, which may be a pattern."""
         system, pattern = self._locate(location)

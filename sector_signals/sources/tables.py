@@ -1,21 +1,21 @@
 """The input tables of a run, in batch or as streams of arriving files."""
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from sector_signals.functions.registry_codes import PrefixLookup
 from sector_signals.scaling.bounded import collect_bounded
 from sector_signals.settings import EventRule, PrefixRule, Sector
 from sector_signals.sources.files import Files
-from sector_signals.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
+from sector_signals.sources.releases import declared_columns, read_releases, readable_schema
+from sector_signals.sources.schemas import SCHEMAS
 from sector_signals.tuning import tuning
 
-COMPANY_KEY_LENGTH = 8
 # Marks a location as the name of a table or view in Spark's catalog, which may be of any format.
 CATALOG_PREFIX = "table:"
 # A location with one of these endings is read in that format, and any other as Parquet. Text that does not
@@ -27,10 +27,6 @@ FORMAT_OPTIONS = {
 }
 
 
-class MissingColumnsError(ValueError):
-    """A registry release lacks a column that the jobs need."""
-
-
 class Tables:
     """Reads ``<folder>/<name>.parquet``, a file or a folder of files, unless ``locations`` names another place."""
 
@@ -39,7 +35,8 @@ class Tables:
         if unknown:
             raise ValueError(f"Unknown tables: {', '.join(unknown)}.")
         self.spark = spark
-        self.locations = {name: f"{str(folder).rstrip('/')}/{name}.parquet" for name in SCHEMAS} | dict(locations or {})
+        self.folder = str(folder).rstrip("/")
+        self.locations = {name: f"{self.folder}/{name}.parquet" for name in SCHEMAS} | dict(locations or {})
         self._files = Files(spark)
 
     def has(self, name: str) -> bool:
@@ -53,23 +50,21 @@ class Tables:
         return self._read(name, StructType.fromDDL(SCHEMAS[name]))
 
     def read_release(self, name: str) -> DataFrame:
-        """A registry table in its declared schema, after checking that no required column is missing.
+        """A registry table in its declared schema, after checking that no release lacks a required column.
 
         Some releases store text columns as numbers. These are read as they are and turned into text.
         """
+        return self.read_landed(name).drop("origin", "complete")
+
+    def read_landed(self, name: str, require_markers: bool = False) -> DataFrame:
+        """``read_release`` with a hash of each row's ``origin``, and whether it is marked as ``complete``."""
         location, view = self._require(name), self._view(name)
-        as_stored = self.spark.table(view) if view else _in_format(self.spark.read, location).load(location)
-        stored, declared = {field.name: field for field in as_stored.schema}, StructType.fromDDL(SCHEMAS[name])
-        missing = [column for column in declared.names if column not in stored and column not in OPTIONAL_COLUMNS]
-        if missing:
-            raise MissingColumnsError(f"The {name} release at {location} lacks: {', '.join(missing)}.")
-        numeric = {
-            field.name: stored[field.name]
-            for field in declared
-            if field.dataType == StringType() and isinstance(stored.get(field.name, field).dataType, NumericType)
-        }
-        rows = self._read(name, StructType([numeric.get(field.name, field) for field in declared]))
-        return rows.select(*[_as_text(column) if column in numeric else column for column in declared.names])
+        if not view:
+            reader = partial(_reader, self.spark, location)
+            return read_releases(reader, self._files, name, location, require_markers)
+        schema = readable_schema(self.spark.table(view).schema, name, location)
+        rows = self._read(name, schema).select(declared_columns(schema, name))
+        return rows.withColumns({"origin": F.xxhash64(*rows.columns), "complete": F.lit(True)})
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive, oldest first."""
@@ -110,7 +105,7 @@ class Tables:
         location, view = self.locations[name], self._view(name)
         if view:
             return self.spark.table(view).to(schema)
-        return _in_format(self.spark.read, location).schema(schema).load(location)
+        return _reader(self.spark, location).schema(schema).load(location)
 
     def _view(self, name: str) -> str | None:
         location = self.locations[name]
@@ -122,13 +117,10 @@ class Tables:
         return self.locations[name]
 
 
+def _reader(spark: SparkSession, location: str) -> DataFrameReader:
+    return _in_format(spark.read, location)
+
+
 def _in_format(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrameReader | DataStreamReader:
     ending = location.rstrip("/").rpartition(".")[2]
     return reader.format(ending if ending in FORMAT_OPTIONS else "parquet").options(**FORMAT_OPTIONS.get(ending, {}))
-
-
-def _as_text(column: str) -> Column:
-    """A code stored as 1.0 must read '1', and a company key needs its leading zeros back."""
-    number = F.col(column) if column == "capital_social" else F.col(column).try_cast("bigint")
-    text = number.cast("string")
-    return (F.lpad(text, COMPANY_KEY_LENGTH, "0") if column == "cnpj_basico" else text).alias(column)

@@ -1,11 +1,19 @@
 """Each sector's structure, rebuilt whenever a registry snapshot has been loaded completely."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
 from sector_signals.functions.registry_codes import PrefixLookup
-from sector_signals.jobs.registry_load import NORMALIZED_SCHEMAS, registry_folder, registry_table
+from sector_signals.jobs.registry_load import (
+    NORMALIZED_SCHEMAS,
+    newest_loaded,
+    read_loaded,
+    registry_folder,
+    registry_table,
+)
 from sector_signals.operators.structure import STRUCTURE_TYPE, sector_structure
 from sector_signals.sources.stored_table import MANIFESTS, StoredTable
 from sector_signals.streaming.runner import drain
@@ -13,26 +21,32 @@ from sector_signals.streaming.runner import drain
 STRUCTURE_SCHEMA = f"sector_id string, data date, company_data date, estrutura {STRUCTURE_TYPE}"
 
 
+def structure_table(spark: SparkSession, out_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{out_dir}/sector_structure", STRUCTURE_SCHEMA)
+
+
 def refresh_structure(spark: SparkSession, prefixes: PrefixLookup, out_dir: str, clock: Clock) -> DataFrame:
     """Follow the loads into ``out_dir`` and return the structure as of each table's newest complete snapshot.
 
     The stream is made of the manifests with which loads end, so rows that are still being written are
     never seen. An older snapshot that lands late leaves the newest in place and triggers no rebuild.
+    Other prefix rules or another run date do, even if nothing has arrived.
     """
-    structure = StoredTable(spark, f"{out_dir}/sector_structure", STRUCTURE_SCHEMA)
+    structure = structure_table(spark, out_dir)
 
-    def apply(_: DataFrame, batch_id: int) -> None:
-        tables = [registry_table(spark, out_dir, name) for name in NORMALIZED_SCHEMAS]
-        if not all(table.version for table in tables):
+    def rebuild(**progress: int) -> None:
+        tables = {name: registry_table(spark, out_dir, name) for name in NORMALIZED_SCHEMAS}
+        if not all(table.version for table in tables.values()):
             return
-        newest = [max(table.partitions, default=None) for table in tables]
-        inputs = [table.partitions.get(day) for table, day in zip(tables, newest)]
-        if inputs == structure.progress.get("inputs"):
-            return
-        establishments, companies = (table.read([day]) for table, day in zip(tables, newest))
-        dates = {name: F.lit(day).cast("date") for name, day in zip(("data", "company_data"), newest)}
-        blocks = sector_structure(establishments, companies, prefixes, clock)
-        structure.replace(blocks.withColumns(dates), inputs=inputs, batch_id=batch_id)
-
-    drain(spark.readStream.text(f"{registry_folder(out_dir)}/*/{MANIFESTS}"), structure, apply)
+        newest = newest_loaded(spark, out_dir)
+        files = [table.partitions.get(str(newest[name])) for name, table in tables.items()]
+        inputs = hashlib.sha256(repr([files, prefixes.rules, clock.today]).encode()).hexdigest()
+        if inputs != structure.progress.get("inputs"):
+            dates = {name: F.lit(day).cast("date") for name, day in zip(("data", "company_data"), newest.values())}
+            blocks = sector_structure(*read_loaded(spark, out_dir, newest), prefixes, clock)
+            structure.replace(blocks.withColumns(dates), inputs=inputs, **progress)
+
+    loads = spark.readStream.text(f"{registry_folder(out_dir)}/*/{MANIFESTS}")
+    drain(loads, structure, lambda _, batch_id: rebuild(batch_id=batch_id))
+    rebuild()
     return structure.read()

@@ -7,11 +7,12 @@ import pytest
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
 from sector_signals.jobs.labelling import classify_headlines
-from sector_signals.jobs.news_ingest import load_new_pages, store_history
+from sector_signals.jobs.news_ingest import NewsOptions, load_new_pages, store_history, store_labelled_articles
+from sector_signals.jobs.news_store import NewsStore
 from sector_signals.labellers import chat_labeller
 from sector_signals.operators import articles, counts, labels, linking, mentions, momentum, news_blocks
 from sector_signals.operators.pages import HIT_ORDER
-from sector_signals.plans import search
+from sector_signals.plans import report, search
 from sector_signals.sources.stored_table import StoredTable
 from sector_signals.sources.tables import Tables
 from tests.awkward_tables import AWKWARD_TABLES
@@ -188,3 +189,53 @@ def test_labelling_pays_once_per_article_and_confines_failures(spark, tmp_path):
     assert classify(47, "Distress")[::3] == [("Distress", False, 2), ("Tese", True, 5)]
     retried = classify(47, "Distress", retry_failed=True)
     assert retried == [("Distress", False, 7), ("IPO", False, 20), ("M&A", False, 20)]
+
+
+def test_a_copy_that_replaces_an_article_gets_the_label_of_its_own_title(spark, tmp_path):
+    for ending in ("Distress", "IPO"):
+        found = frame(spark, [("s", "f", 1, ending)], "sector_id string, fingerprint string, seq bigint, title string")
+        labelled = classify_headlines(found, ["seq"], lambda titles: json.dumps([{"tipo": titles[0]}]), str(tmp_path))
+        assert rows_of(labelled, "tipo") == [(ending,)]
+
+
+def test_a_later_run_parses_only_what_is_new_and_equals_a_full_run(spark, tmp_path):
+    def run(folder: str, out: str, clock: Clock, **tables: list) -> list[tuple]:
+        inputs = Tables(spark, str(write_tables(tmp_path / folder, **tables)))
+        return rows_of(store_labelled_articles(inputs, str(tmp_path / out), clock), "title", "date", "tipo")
+
+    hits = [hit("Alta", "2026-01-22"), hit("ALTA", "2026-01-23T12:00"), hit("Velha", "2025-06-01")]
+    hits.append(hit("Sem", "2026-07-01", seendate="?"))
+    assert len(run("first", "out", DEFAULT_CLOCK, article_pages=[page(1, hits)])) == 2
+    later = {"label_replies": [reply(1, ["ALTA"], [label("IPO")])]}
+    new, moved = page(2, [hit("Nova", "2026-07-21")]), Clock(days_ago(-2))
+    full = run("full", "fresh", moved, article_pages=[page(1, hits), new], **later)
+    assert [row[::2] for row in full] == [("ALTA", "IPO"), ("Nova", "Tese"), ("Sem", "Tese")]
+    # The first page is now empty, which would show if it were parsed again.
+    assert run("second", "out", moved, article_pages=[page(1, []), new], **later) == full
+    assert not [path for path in NewsStore(spark, str(tmp_path / "out")).hits(moved).inputFiles() if "=2025" in path]
+
+
+def test_daily_runs_know_only_what_has_landed(spark, tmp_path):
+    pages = [page(1, [hit("Alta", "2026-06-25")], "2026-06-29"), page(2, None, "2026-07-21T06:00")]
+    log = [reply(1, ["Alta"], [label(relevante=False)], "2026-07-01")]
+    data = write_tables(tmp_path, article_pages=pages, label_replies=log)
+    health = report.news_daily_job(spark, str(data)).where("sector_id = 'saude'")
+    assert rows_of(health, "run_date", "new_pages", "new_replies", "articles", "count30", "serie") == [
+        (date(2026, 6, 30), 1, 0, 1, 1, [0, 0, 0, 0, 0, 1]),
+        (date(2026, 7, 21), 0, 1, 1, 0, [0] * 6),
+        (date(2026, 7, 22), 1, 0, 1, 0, [0] * 6),
+    ]
+
+
+def test_recovered_labels_outlast_an_outage_and_later_runs(spark, tmp_path):
+    hits = [hit(title, "2026-07-01") for title in ("Certa", "Falhou", "Nunca")]
+    log = [reply(1, ["Certa"], [label("M&A")]), reply(2, ["Falhou"], None)]
+    tables = Tables(spark, str(write_tables(tmp_path / "data", article_pages=[page(1, hits)], label_replies=log)))
+
+    def types(labeller) -> list[str]:
+        labelled = store_labelled_articles(tables, str(tmp_path), DEFAULT_CLOCK, NewsOptions(retry_with=labeller))
+        return [tipo for _, tipo in rows_of(labelled, "title", "tipo")]
+
+    assert types(lambda titles: 1 / 0) == ["M&A", "Tese", "Tese"]
+    assert types(lambda titles: json.dumps([{"tipo": "IPO"}])) == ["M&A", "IPO", "Tese"]
+    assert types(lambda titles: json.dumps([{"tipo": "Distress"}] * 3)) == types(None) == ["M&A", "IPO", "Distress"]

@@ -1,5 +1,6 @@
 """The registry axis on hand-worked cases."""
 
+import json
 from datetime import date
 
 import pyarrow as pa
@@ -8,12 +9,15 @@ import pytest
 from sector_signals.clock import DEFAULT_CLOCK
 from sector_signals.functions.registry_codes import PrefixLookup
 from sector_signals.jobs import registry_load
+from sector_signals.jobs.report_refresh import RegistryOptions, refresh_report
 from sector_signals.operators import registry, structure
 from sector_signals.plans import registry_sql
+from sector_signals.plans.registry import company_changes, establishment_versions
+from sector_signals.sources.releases import MissingColumnsError
 from sector_signals.sources.schemas import SCHEMAS
-from sector_signals.sources.tables import MissingColumnsError, Tables
+from sector_signals.sources.tables import Tables
 from tests.awkward_tables import ESTABLISHMENTS
-from tests.builders import PREFIX_RULES, branch, company, write_tables
+from tests.builders import PREFIX_RULES, branch, company, version, write_tables
 from tests.support import arrow_table, assert_matches_sql, frame, land, rows_of
 
 
@@ -102,3 +106,36 @@ def test_merging_snapshots_one_by_one_gives_the_whole_history(spark, tmp_path):
     assert_matches_sql(history, registry_sql.ESTABLISHMENT_VERSIONS, data)
     with pytest.raises(ValueError, match="precedes"):
         merge([branch(1, snapshot="2026-05-09")])
+
+
+def test_text_and_numeric_releases_in_one_folder_feed_the_report_and_other_queries(spark, tmp_path):
+    branches = [branch(1, snapshot="2026-03-14"), branch(1), branch(2)]
+    text = [company("00000001", snapshot="2026-03-14")]
+    listed = [version(1, [{"id": "saude"}])]
+    data = write_tables(tmp_path / "data", establishments=branches, companies=text, report_versions=listed)
+    numbers = {"cnpj_basico": [1, 123456789], "porte": [3.0, 1.5], "capital_social": [250.0, None]}
+    land(data, "companies", pa.table(numbers | {"data": [date(2026, 6, 13)] * 2}))
+    tables, out = Tables(spark, str(data)), str(tmp_path / "out")
+    sizes = rows_of(tables.read_release("companies"), "cnpj_basico", "porte")
+    assert sizes == [("00000001", "1"), ("00000001", "3"), ("123456789", "1.5")]
+
+    def health(**options) -> tuple:
+        run = refresh_report(tables, out, DEFAULT_CLOCK, ["registry"], registry=RegistryOptions(**options))
+        block = json.loads(run.version.body)["setores"][0]["estrutura"]
+        return block["ativas"], block["capitalMedio"]
+
+    assert health(load=True) == (2, 250)
+    assert health(load=True, until=date(2026, 6, 13)) == (1, 250)
+    assert health(snapshots={"companies": date(2026, 3, 14)}) == (2, 100)
+    assert registry_load.registry_table(spark, out, "companies").version == 1
+    assert rows_of(company_changes(spark, out)) == rows_of(company_changes(spark, str(data))) != []
+    with pytest.raises(FileNotFoundError, match="no companies snapshot of 2026-01-01"):
+        health(snapshots={"companies": date(2026, 1, 1)})
+
+
+def test_the_history_is_rebuilt_when_a_merged_snapshot_gains_files(spark, tmp_path):
+    data = write_tables(tmp_path / "data", establishments=[branch(1, snapshot="2026-06-13"), branch(1)])
+    establishment_versions(spark, str(data), str(tmp_path))
+    land(data, "establishments", [branch(2, snapshot="2026-06-13")])
+    history = establishment_versions(spark, str(data), str(tmp_path))
+    assert rows_of(history, "establishment_id", "valid_to") == [(1, None), (2, date(2026, 7, 11))]

@@ -10,6 +10,7 @@ import pytest
 
 from sector_signals import cli
 from sector_signals.clock import DEFAULT_CLOCK
+from sector_signals.jobs.news_ingest import NewsOptions
 from sector_signals.jobs.report_refresh import NEWS, REGISTRY, NoReportError, Refresh, open_reports, refresh_report
 from sector_signals.operators import report
 from sector_signals.operators.report_history import report_faults
@@ -79,9 +80,19 @@ def test_a_failed_run_publishes_nothing(spark, data, tmp_path):
     assert open_reports(tables, str(tmp_path)).latest().body == REPORT_VERSIONS[-1]["body"]
 
 
-def test_the_news_job_can_call_a_labeller(spark, data, tmp_path):
-    run = refresh(spark, data, tmp_path, NEWS, labeller=lambda titles: json.dumps([{"tipo": "IPO"}] * len(titles)))
-    assert list(json.loads(run.version.body)["setores"][0]["news"]["eventos"]) == ["IPO"]
+def test_the_news_job_can_call_a_labeller_and_recovers_from_its_outage(spark, data, tmp_path):
+    def event_types(labeller) -> list[str]:
+        run = refresh(spark, data, tmp_path, NEWS, news=NewsOptions(labeller))
+        return list(json.loads(run.version.body)["setores"][0]["news"]["eventos"])
+
+    assert event_types(lambda titles: 1 / 0) == ["Tese"]
+    assert event_types(lambda titles: json.dumps([{"tipo": "IPO"}] * len(titles))) == ["IPO"]
+
+
+def test_the_registry_source_follows_the_last_entry_of_the_first_sector(spark, tmp_path):
+    entries = [{"id": "x", "estrutura": {"fonte": source}} for source in ("old", "new")]
+    data = write_tables(tmp_path / "data", report_versions=[version(1, [*entries, {"id": "saude"}])])
+    assert json.loads(refresh(spark, data, tmp_path, REGISTRY).version.body)["meta"]["baseCNPJ"] == "new"
 
 
 def test_the_report_has_the_shape_that_the_front_end_loads(full_report):

@@ -13,11 +13,13 @@ from sector_signals.clock import DEFAULT_CLOCK, Clock
 from sector_signals.functions.registry_codes import PrefixLookup
 from sector_signals.jobs.registry_load import load_snapshots, registry_table
 from sector_signals.plans import feed_sql, streams
-from sector_signals.sources.stored_table import StoredTable
+from sector_signals.plans.report import stream_report_job
+from sector_signals.sources.stored_table import StoredTable, read_stored
 from sector_signals.sources.tables import Tables
+from sector_signals.streaming.report import stream_report
 from sector_signals.streaming.runner import drain
 from sector_signals.streaming.structure import refresh_structure
-from tests.awkward_tables import COMPANIES, ESTABLISHMENTS
+from tests.awkward_tables import AWKWARD_TABLES, COMPANIES, ESTABLISHMENTS
 from tests.builders import PREFIX_RULES, branch, company, days_ago, headline, write_tables
 from tests.support import STATEMENTS, Stopped, assert_matches_sql, frame, land, rows_of, run_sql, stopping_at
 
@@ -45,8 +47,9 @@ def interleaved(table: pa.Table, repeats: int = 0) -> Iterator[pa.Table]:
 
 def run_through_a_stop(query, spark, inbox: Path, table_name: str):
     out = str(inbox.parent / "out")
-    with stopping_at(table_name), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stopping_at(table_name), pytest.raises((StreamingQueryException, Stopped)) as stop:
         query(spark, str(inbox), out)
+    assert "Stopped" in stop.exconly()
     return query(spark, str(inbox), out)
 
 
@@ -82,22 +85,40 @@ def test_alerts_are_not_repeated_and_mutes_not_forgotten(spark, sample_data, inb
     assert_matches_sql(result, STATEMENTS["stream_deal_alerts"], inbox)
 
 
+def test_a_backlog_gives_the_same_alerts_file_by_file(spark, sample_data, inbox):
+    for delivery in interleaved(sample(sample_data, "raw_articles", "seq"), repeats=2000):
+        land(inbox, "raw_articles", delivery)
+    file_by_file = spark.newSession()
+    file_by_file.conf.set("spark.sectorSignals.filesPerBatch", "1")
+    assert_matches_sql(streams.stream_deal_alerts(file_by_file, str(inbox)), STATEMENTS["stream_deal_alerts"], inbox)
+
+
+def test_a_late_signal_is_kept_apart_and_a_redelivery_is_not(spark, tmp_path):
+    first = headline(1, "Alfa compra", days_ago(5))
+    data = write_tables(tmp_path / "data", raw_articles=[first], company_names=[("00000001", "Alfa")])
+    streams.stream_deal_alerts(spark, str(data), str(tmp_path))
+    land(data, "raw_articles", [first, headline(2, "Alfa compra", days_ago(50))])
+    assert rows_of(streams.stream_deal_alerts(spark, str(data), str(tmp_path)), "seq") == [(1,)]
+    assert rows_of(read_stored(spark, f"{tmp_path}/late_signals"), "seq") == [(2,)]
+
+
 def test_hits_get_their_label_whichever_comes_first(spark, sample_data, inbox):
     pages, replies = sample(sample_data, "article_pages", "page_id"), sample(sample_data, "label_replies", "batch_id")
-    for some_pages, some_replies in zip(interleaved(pages), interleaved(replies)):
+    for some_pages, some_replies in zip(interleaved(pages, repeats=20), interleaved(replies)):
         land(inbox, "article_pages", some_pages)
         land(inbox, "label_replies", some_replies)
         result = run_through_a_stop(streams.stream_label_join, spark, inbox, "labelled_hits")
     assert_matches_sql(result, STATEMENTS["stream_label_join"], inbox)
 
 
-def test_the_watermarked_stream_remembers_between_runs_and_drops_only_very_late_rows(spark, tmp_path):
+def test_the_watermarked_stream_remembers_between_runs_and_recovers_late_and_future_rows(spark, tmp_path):
     first = [headline(1, "Agro", days_ago(50)), headline(2, "Agro sem data", days_ago(50), seendate="?")]
-    data = write_tables(tmp_path / "data", raw_articles=first)
+    data = write_tables(tmp_path / "data", raw_articles=[*first, headline(6, "Agro", days_ago(-900))])
     streams.stream_fresh_articles(spark, str(data), str(tmp_path))
     later = [headline(3, "AGRO!", days_ago(50)), headline(4, "Agro", days_ago(56)), headline(5, "Agro", days_ago(70))]
     land(data, "raw_articles", later)
-    assert rows_of(streams.stream_fresh_articles(spark, str(data), str(tmp_path)), "seq") == [(1,), (2,), (4,)]
+    assert rows_of(streams.stream_fresh_articles(spark, str(data), str(tmp_path)), "seq") == list(zip([1, 2, 4, 5, 6]))
+    assert rows_of(read_stored(spark, f"{tmp_path}/recovered_articles"), "seq") == [(5,), (6,)]
 
 
 def test_news_follows_the_clock_even_if_nothing_arrives(spark, tmp_path):
@@ -143,6 +164,32 @@ def test_snapshots_may_land_in_any_order_and_are_loaded_once(spark, tmp_path):
     assert registry_table(spark, out, "establishments").superseded_folders() == []
 
 
+def test_a_snapshot_in_parts_waits_for_its_marker_and_is_reloaded_when_it_changes(spark, tmp_path):
+    june = [branch(1, snapshot="2026-06-13", opened="2025-07-25")]
+    data = write_tables(tmp_path / "data", establishments=june, companies=[company("00000001")])
+
+    def health(clock: Clock = DEFAULT_CLOCK) -> tuple:
+        blocks = streams.stream_structure_refresh(spark, str(data), str(tmp_path), clock)
+        return rows_of(blocks.where("sector_id = 'saude'"), "ativas", "aberturas12m")[0]
+
+    (data / "establishments.parquet" / "_COMPLETE_2026-06-13").touch()
+    land(data, "establishments", [branch(1), branch(2)])
+    assert [health(), health(Clock(days_ago(-30)))] == [(1, 1), (1, 0)]
+    land(data, "establishments", [branch(3), branch(4), branch(5)])
+    (data / "establishments.parquet" / "_COMPLETE_2026-07-11").touch()
+    assert health() == (5, 0)
+    land(data, "establishments", [branch(6)])
+    assert health() == (6, 0)
+
+
+def test_the_streams_may_publish_one_after_the_other(spark, tmp_path):
+    data = write_tables(tmp_path / "data", **AWKWARD_TABLES | {"report_versions": []})
+    runs = [stream_report(Tables(spark, str(data)), str(tmp_path), DEFAULT_CLOCK, [job]) for job in ("registry", "news")]
+    assert [run.published for run in runs] == [False, True]
+    assert_matches_sql(stream_report_job(spark, str(data), str(tmp_path)), STATEMENTS["stream_report_job"], data)
+    assert (tmp_path / "report.json").read_text("utf-8") == runs[1].version.body
+
+
 def test_structure_follows_only_complete_and_newer_snapshots(spark, tmp_path):
     def load(name: str, rows: list[dict]) -> None:
         load_snapshots(frame(spark, rows, name), str(tmp_path), name)
