@@ -38,7 +38,8 @@ class ChatTemplate:
         """One turn, with the least escaping under which it parses back. It is an error if there is none."""
 
         def rendered(level: Column) -> Column:
-            name, content = self._escape(role, level, (*self.controls, _BREAK)), self._escape(text, level, self.controls)
+            name = self._escape(role, level, (*self.controls, _BREAK))
+            content = self._escape(text, level, self.controls)
             return F.concat(F.lit(self.start), name, F.lit(_BREAK), content, F.lit(self.end + _BREAK))
 
         def if_faithful(attempt: Column) -> Column:

@@ -20,7 +20,9 @@ from sector_signals.scaling.joins import Lookup
 from sector_signals.sources.scratch import materialize, scratch_scope
 from sector_signals.sources.stored_table import StoredTable
 
-LEDGER_SCHEMA = "blob binary, rule_versions array<string>, findings array<struct<start:int,end:int,rule_version:string>>"
+LEDGER_SCHEMA = (
+    "blob binary, rule_versions array<string>, findings array<struct<start:int,end:int,rule_version:string>>"
+)
 
 
 @dataclass(frozen=True)

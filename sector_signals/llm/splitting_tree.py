@@ -82,7 +82,10 @@ def _children(counts: Column) -> Column:
         present = F.filter(entries, lambda entry: entry["count"] > 0)
         return F.struct(shard.alias("shard"), shards.alias("shards"), present.alias("entries"))
 
-    left = F.zip_with("entries", counts, lambda own, n: _entry(own["source_index"], own["first"], n))
-    right = F.zip_with("entries", counts, lambda own, n: _entry(own["source_index"], own["first"] + n, own["count"] - n))
+    def remainder(entry: Column, taken: Column) -> Column:
+        return _entry(entry["source_index"], entry["first"] + taken, entry["count"] - taken)
+
+    left = F.zip_with("entries", counts, lambda entry, taken: _entry(entry["source_index"], entry["first"], taken))
+    right = F.zip_with("entries", counts, remainder)
     shard, half = F.col("shard"), _left_shards()
     return F.array(child(shard, half, left), child(shard + half, F.col("shards") - half, right))

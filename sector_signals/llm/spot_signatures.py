@@ -117,7 +117,8 @@ class _Matcher:
         visits = salted_join(self._probes(known), groups, ["list"], "inner", self._tile)
         promising = F.col("best") >= F.col("size") * self._bound / (1 + self._bound)
         visits = materialize(visits.where((F.col("component") != F.col("other_component")) & promising))
-        return first.union(self._verified(salted_join(visits, listed, ["list", "other_component"], "inner", self._tile)))
+        meetings = salted_join(visits, listed, ["list", "other_component"], "inner", self._tile)
+        return first.union(self._verified(meetings))
 
     @frees_scratch
     def _postings(self) -> DataFrame:

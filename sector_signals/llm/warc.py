@@ -47,7 +47,8 @@ def write_captures(
         marked = Lookup(repeated).join(counted, ["digest"], "left")
         captures = marked.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         date = f"{captured_at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-        write_records(captures.select(_transaction(date).alias("records")), folder, captures_per_file, compression_level)
+        transactions = captures.select(_transaction(date).alias("records"))
+        write_records(transactions, folder, captures_per_file, compression_level)
 
 
 @frees_scratch
@@ -87,7 +88,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def with_originals(captures: DataFrame) -> DataFrame:
-    """Give each revisit its ``original``: the ``response`` and ``metadata`` that it refers to. Null if there is none."""
+    """Give each revisit its ``original``: the ``response`` and ``metadata`` that it refers to, if they exist."""
     target = F.col("response.refers_to")
     originals = captures.select(F.col("capture_id").alias("target"), F.struct("response", "metadata").alias("original"))
     revisits = skew_join(captures.where(target.isNotNull()).withColumn("target", target), originals, ["target"], "left")

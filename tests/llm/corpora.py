@@ -17,7 +17,8 @@ def prose(words: int, seed: int) -> str:
     generator = random.Random(seed)
     common = ["the", "of", "and", "is"]
     return " ".join(
-        "".join(generator.choices("ghijklmnoé", k=5)) if place % 3 else generator.choice(common) for place in range(words)
+        "".join(generator.choices("ghijklmnoé", k=5)) if place % 3 else generator.choice(common)
+        for place in range(words)
     )
 
 

@@ -27,12 +27,12 @@ def test_only_what_conflicts_is_escaped(spark):
 
 def test_hostile_turns_come_back_and_the_mask_covers_just_the_answers(spark):
     generator = random.Random(1)
-    pieces = [*TEMPLATE.controls, "<|im_", "end|>", "<", "&", "#", "&#60;", "&#38;", "&#10;", "60;", "\n", "\r", "😀", "a"]
+    pieces = [*TEMPLATE.controls, "<|im_", "end|>", "<", "&", "#", "&#60;", "&#38;", "&#10;", "60;", *"\n\r😀a"]
 
     def hostile() -> str:
         return "".join(generator.choices(pieces, k=generator.randrange(6)))
 
-    rows = [(chat, turn, generator.choice(["assistant", hostile()]), hostile()) for chat in range(150) for turn in range(5)]
+    rows = [(*divmod(number, 5), generator.choice(["assistant", hostile()]), hostile()) for number in range(750)]
     rows += [(150, turn, "assistant", "<|im_end|>\n" * (100_000 if turn == 9 else 1)) for turn in range(5000)]
     chats = format_chats(turns_of(spark, rows)).withColumn("parsed", TEMPLATE.parse(F.col("formatted")))
     for chat, formatted, mask, parsed in rows_of(chats):

@@ -21,7 +21,7 @@ def assert_sorts(text: bytes, store: PageStore) -> None:
     assert common[1:].tolist() == [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(places, places[1:])]
 
 
-@pytest.mark.parametrize("text", [b"", b"a", b"a" * 70, b"ab" * 40, b"mississippi", b"zyxwv", b"abcde", b"\xff\x01" * 3])
+@pytest.mark.parametrize("text", [b"", b"a", b"a" * 70, b"ab" * 40, b"mississippi", b"zyxw", b"abcd", b"\xff\x01" * 3])
 def test_suffixes_of_awkward_texts(tmp_path, text):
     with PageStore(str(tmp_path), 1 << 14) as store:
         assert_sorts(text, store)
@@ -63,7 +63,8 @@ def test_repeats_are_those_of_a_brute_force_search(spark, length, crowd_bytes):
     base, passage, long = prose(150, 1), prose(30, 2), prose(9000, 3)
     rows = [(number, edited(base, number % 4, number)) for number in range(10, 30)]
     rows += [(number, f"{prose(20, number)} {passage} {prose(5, -number)}") for number in range(30, 50)]
-    rows += [(1, None), (2, ""), (3, "ü" * 5000), (4, "ab " * 3000), (5, long), (-6, long[20_000:31_000]), (9, "-" * 9000)]
+    rows += [(1, None), (2, ""), (3, "ü" * 5000), (4, "ab " * 3000), (9, "-" * 9000)]
+    rows += [(5, long), (-6, long[20_000:31_000])]
     rows += [(7, prose(60, 7))] * 2 + [(None, prose(60, 7) + " and more")]
     rows += [(60, "0123456789" * 3 + "z" * 70), (61, "<" + "0123456789" * 3 + "z" * 70), (62, "123456789" + "z" * 90)]
     result = remove_repeats(documents(spark, rows), length, crowd_bytes, shard_bytes=20_000, memory_bytes=1 << 22)

@@ -47,7 +47,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path,
 
     stricter = SecretLedger(spark, folder, [*BASE_RULES[:2], replace(BASE_RULES[2], min_length=30)])
     assert stricter.update(grown) == 3
-    assert rows_of(stricter.findings(grown).where("size(findings) > 0"), "version.path", "version.revision") == [("c", 2)]
+    leaking = stricter.findings(grown).where("size(findings) > 0")
+    assert rows_of(leaking, "version.path", "version.revision") == [("c", 2)]
 
 
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark, tmp_path):

@@ -35,7 +35,7 @@ def test_a_chain_skips_common_words_and_is_cut_at_the_end(spark):
 
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
     base, long = prose(200, 1), prose(60_000, 2)
-    pairs = [(base, base.upper()), (base, edited(base, 9, 1)), (base, prose(200, 3)), (long, f"{long} the very last bit")]
+    pairs = [(base, base.upper()), (base, edited(base, 9, 1)), (base, prose(200, 3)), (long, f"{long} the very end")]
     pairs += [(None, ""), ("", "word"), ("one two", "One, two!"), ("one two", "two one"), ("the " * 50_000, "the")]
     rows = frame(spark, [(number, *pair) for number, pair in enumerate(pairs)], "number int, a string, b string")
     rows = rows.withColumns({side: spot_signatures(F.col(side)) for side in "ab"})

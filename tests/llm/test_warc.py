@@ -16,7 +16,8 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def made_record(kind: str, name: str, *concurrent: str, block: bytes = b"") -> bytes:
-    fields = [f"WARC-Type: {kind}", f"warc-record-id:\r\n <{name}>", *(f"WARC-Concurrent-To: <{c}>" for c in concurrent)]
+    fields = [f"WARC-Type: {kind}", f"warc-record-id:\r\n <{name}>"]
+    fields += [f"WARC-Concurrent-To: <{other}>" for other in concurrent]
     return "\r\n".join(["WARC/1.0", *fields, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
@@ -25,7 +26,8 @@ def test_pages_come_back_with_their_copies_as_revisits(spark, tmp_path):
     large, small, huge = "é" * 500, "x" * 999, "y" * (17 << 20)
     forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0"
     pages = [(1, "http://a.example/", large), (9, None, large), (9, None, large), (None, "http://b.example/", large)]
-    pages += [(2, "u", small), (3, "u", small), (4, "u", None), (5, "u\r\nWARC-Type: x", ""), (6, "u", forged), (7, "", huge)]
+    pages += [(2, "u", small), (3, "u", small), (4, "u", None), (5, "u\r\nWARC-Type: x", "")]
+    pages += [(6, "u", forged), (7, "", huge)]
     with_clashes(frame(spark, pages, PAGES)).write.parquet(f"{tmp_path}/pages.parquet")
     result = archived_captures(spark, str(tmp_path), f"{tmp_path}/archive")
 
