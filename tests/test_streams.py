@@ -184,7 +184,8 @@ def test_a_snapshot_in_parts_waits_for_its_marker_and_is_reloaded_when_it_change
 
 def test_the_streams_may_publish_one_after_the_other(spark, tmp_path):
     data = write_tables(tmp_path / "data", **AWKWARD_TABLES | {"report_versions": []})
-    runs = [stream_report(Tables(spark, str(data)), str(tmp_path), DEFAULT_CLOCK, [job]) for job in ("registry", "news")]
+    tables = Tables(spark, str(data))
+    runs = [stream_report(tables, str(tmp_path), DEFAULT_CLOCK, [job]) for job in ("registry", "news")]
     assert [run.published for run in runs] == [False, True]
     assert_matches_sql(stream_report_job(spark, str(data), str(tmp_path)), STATEMENTS["stream_report_job"], data)
     assert (tmp_path / "report.json").read_text("utf-8") == runs[1].version.body

@@ -149,7 +149,8 @@ def test_source_lead_lag(run):
         headline(seq, f"Agro {story}", at("2026-07-02") + timedelta(minutes=minute), domain=f"{outlet}.example")
         for seq, (story, outlet, minute) in enumerate(runs)
     ]
-    assert_same_rows(rows_of(run(feed.source_lead_lag, raw_articles=rows)), [("a.example", "b.example", 2, 37.5, 2 / 3)])
+    pairs = run(feed.source_lead_lag, raw_articles=rows)
+    assert_same_rows(rows_of(pairs), [("a.example", "b.example", 2, 37.5, 2 / 3)])
 
 
 def test_target_screen_counts_whole_days_from_one_to_120_back(run):
