@@ -22,7 +22,7 @@ _STEPS = 300
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1e-3
 # A trait that hardly varies in the sample is not magnified beyond this.
-_LEAST_DEVIATION = 0.01
+_LEAST_DEVIATION = 0.04
 # The chance with which the bound that chooses the best bin may fail.
 _BOUND_FAILURE = 0.1
 
@@ -66,15 +66,16 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> D
 
 
 def non_negative_risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> list[np.ndarray]:
-    """The slope of the non-negative risk by each example's margin, given the scores, under the sigmoid loss.
+    """The slope of the non-negative risk by each example's margin, given the scores.
 
+    Accepting bad text costs the sigmoid loss, and rejecting good text the logistic loss, which never levels off.
     A negative estimate of the risk on bad text can only come from overfitting, so the step then undoes it.
     """
     on_positive = prior * positive * (1 - positive) / len(positive)
     on_unlabelled = unlabelled * (1 - unlabelled) / len(unlabelled)
     if unlabelled.mean() - prior * positive.mean() < 0:
         return [on_positive, -on_unlabelled]
-    return [-2 * on_positive, on_unlabelled]
+    return [prior * (positive - 1) / len(positive) - on_positive, on_unlabelled]
 
 
 def _separation_slopes(positive: np.ndarray, unlabelled: np.ndarray) -> list[np.ndarray]:
@@ -85,9 +86,14 @@ def _separation_slopes(positive: np.ndarray, unlabelled: np.ndarray) -> list[np.
 def _fit(
     positives: np.ndarray, unlabelled: np.ndarray, slopes: Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that Adam reaches on standardised traits, expressed for the traits as they are."""
-    centre, scale = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), _LEAST_DEVIATION)
-    sets = [np.column_stack([(rows - centre) / scale, np.ones(len(rows))]) for rows in (positives, unlabelled)]
+    """The weights and bias that Adam reaches on standardised traits, expressed for the traits as they are.
+
+    A text is centred in proportion to its evidence, so a short one looks ordinary and not like an outlier.
+    """
+    centre = unlabelled.sum(axis=0) / (unlabelled[:, -1].sum() or 1)
+    centred = [rows - rows[:, -1:] * centre for rows in (positives, unlabelled)]
+    scale = np.maximum(centred[1].std(axis=0), _LEAST_DEVIATION)
+    sets = [np.column_stack([rows / scale, np.ones(len(rows))]) for rows in centred]
     weights, mean, square = np.zeros((3, len(centre) + 1))
     for step in range(1, _STEPS + 1):
         scores = [(1 + np.tanh(rows @ weights / 2)) / 2 for rows in sets]
@@ -95,7 +101,9 @@ def _fit(
         gradient[:-1] += _WEIGHT_DECAY * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return weights[:-1] / scale, float(weights[-1] - weights[:-1] @ (centre / scale))
+    plain = weights[:-1] / scale
+    plain[-1] -= plain @ centre
+    return plain, float(weights[-1])
 
 
 def _best_bin_prior(corpus: DataFrame, positives: np.ndarray, weights: np.ndarray, bias: float) -> float:

@@ -16,13 +16,15 @@ from sector_signals.llm.common_words import COMMON_WORDS
 
 _LETTER, _CAPITAL, _DIGIT, _SPACE, _STOP, _PUNCTUATION, _SYMBOL, _OTHER = range(8)
 _CLASS_OF_CATEGORY = {"L": _LETTER, "M": _LETTER, "N": _DIGIT, "P": _PUNCTUATION, "S": _SYMBOL}
-# Shares are taken as if a text were this much longer, so that one capital does not make a short text shout.
-_DAMPING_CHARACTERS = 60
-_DAMPING_WORDS = 10
+# The traits of a text of this length count half, so that one capital does not make a short text shout.
+_HALF_EVIDENCE_CHARACTERS = 150
 
 
 def text_traits(text: Column) -> Column:
-    """The traits of a text, as an array of doubles of a fixed length. Null has those of the empty text."""
+    """The traits of a text, as an array of doubles of a fixed length. Null has those of the empty text.
+
+    The last is the weight of its evidence, which grows with its length from 0 to 1. The others are multiplied by it.
+    """
     classes = np.array([_character_class(chr(code)) for code in range(1 << 16)], np.uint8)
 
     @F.arrow_udf("array<double>")
@@ -57,11 +59,9 @@ def _traits(content: bytes, classes: np.ndarray) -> list[float]:
         len(words) - len(counts),
         sum(map(operator.eq, words, words[1:])),
         sum(map(operator.eq, words, words[2:])),
-        len(lines),
-    ]
-    return [
-        *(count / (len(text) + _DAMPING_CHARACTERS) for count in per_character),
-        *(count / (len(words) + _DAMPING_WORDS) for count in per_word),
-        math.log1p(len(text) / (len(words) + _DAMPING_WORDS)),
-        math.log1p(len(words)),
+        text.count("\n"),
     ]
+    length, word_count = max(len(text), 1), max(len(words), 1)
+    shares = [count / length for count in per_character] + [count / word_count for count in per_word]
+    evidence = len(text) / (len(text) + _HALF_EVIDENCE_CHARACTERS)
+    return [evidence * trait for trait in (*shares, math.log(length / word_count), 1)]
