@@ -87,7 +87,8 @@ class Mix:
             .where(F.col("words") > 0)
             .withColumn("block", F.call_function("div", F.col("start"), F.lit(self._settings.block_words)))
         )
-        return uses.join(self._dealt_blocks(), ["source_index", "block"])
+        # The blocks grow out of a single row, so Spark would take them for few and broadcast them.
+        return uses.join(self._dealt_blocks().hint("merge"), ["source_index", "block"])
 
     def _in_stream_order(self) -> DataFrame:
         """Each document with its ``offset``: the words that come before it in its source's seeded order."""
