@@ -17,8 +17,9 @@ from sector_signals.llm.spilling import BucketQueue, PagedArray, PageStore, reba
 Tuples = Iterator[np.ndarray]
 
 _UNBOUNDED = np.iinfo(np.int32).max
-# The working arrays of a scan take about this much per tuple of a batch.
-_BYTES_PER_TUPLE = 1024
+# The memory allowed per tuple of a batch, which keeps a scan's working arrays to a small part of it.
+_BYTES_PER_TUPLE = 4096
+_NAMING_BYTES_PER_SYMBOL = 32
 
 
 def sorted_suffixes(store: PageStore, symbols: Iterable[np.ndarray], alphabet: int) -> Tuples:
@@ -43,9 +44,8 @@ class _Level:
     def suffixes(self) -> Tuples:
         if self._keys.length == 1:
             return iter([np.zeros((2, 1), np.int64)])
-        # Knowing only the first symbol of each valley sorts the stretches that lead up to them.
-        unsorted = (np.stack([valleys, np.ones_like(valleys)]) for valleys in self._valleys())
-        reduced = self._reduced(self._reversed(_selected(self._induced(unsorted), self._is_valley)))
+        fits = self._keys.length * _NAMING_BYTES_PER_SYMBOL <= self._store.memory
+        reduced = self._reduced_in_memory() if fits else self._reduced_by_induction()
         return self._induced(self._reversed(self._lifted(reduced.suffixes())))
 
     def _induced(self, valleys: Tuples) -> Tuples:
@@ -66,8 +66,24 @@ class _Level:
             places = np.arange(start, min(start + self._batch, self._keys.length))
             yield places[self._is_valley(places)]
 
-    def _reduced(self, valleys: Tuples) -> "_Level":
+    def _reduced_in_memory(self) -> "_Level":
         """The text of the stretches' names, which are their ranks among the distinct stretches."""
+        starts = np.concatenate(list(self._valleys()))
+        ends, key_bits = np.append(starts[1:], starts[-1]), int(self._borders[-1]).bit_length()
+        rank, tied, depth = np.zeros(len(starts), np.int64), np.arange(len(starts)), 0
+        while len(tied):
+            labels, first, last = rank[tied], starts[tied], ends[tied]
+            for _ in range((63 - int(labels.max()).bit_length()) // key_bits):
+                labels, depth = labels << key_bits | self._keys[np.minimum(first + depth, last)], depth + 1
+            tied = _refine(rank, tied, labels)
+            tied = tied[starts[tied] + depth <= ends[tied]]
+        in_order = np.cumsum(np.bincount(rank, minlength=len(rank)) > 0) - 1
+        return _Level(self._store, [in_order[rank]], in_order[:: -self._batch])
+
+    def _reduced_by_induction(self) -> "_Level":
+        """The same for a text of any size. The first symbols of the valleys induce the order of the stretches."""
+        unsorted = (np.stack([valleys, np.ones_like(valleys)]) for valleys in self._valleys())
+        valleys = self._reversed(_selected(self._induced(unsorted), self._is_valley))
         by_place, landmarks, name, previous_length = BucketQueue(self._store), [], -1, -1
         for places, common in _in_batches(valleys, self._batch):
             inner = places < self._keys.length - 1
@@ -119,9 +135,9 @@ class _Scan:
 
     def run(self, seeds: Tuples) -> Tuples:
         """The seeds and all that they induce, in ascending order."""
-        for tuples in _in_batches(seeds, self._batch):
+        for tuples in seeds:
             buckets, order = self._by_bucket(self._keys(tuples[0]))
-            self._queue.push(2 * buckets + 1, tuples[:, order])
+            self._queue.push(2 * buckets + 1, tuples.take(order, axis=1))
         last_priority = last_place = None
         while self._queue:
             priority = self._queue.least
@@ -154,11 +170,12 @@ class _Scan:
         buckets, order = self._by_bucket(keys[rows])
         rows, first = rows[order], run_starts(buckets)
         last = np.roll(first, -1)
-        minima = _RangeMinima(np.append(common, _UNBOUNDED))
-        carried = minima.between(np.where(first, 0, np.roll(rows, 1) + 1), rows)
-        carried[first] = np.minimum(carried[first], self._since_push[buckets[first]])
-        np.minimum(self._since_push, common.min(), out=self._since_push)
-        self._since_push[buckets[last]] = minima.between(rows[last] + 1, len(common))
+        values = np.append(common, _UNBOUNDED).astype(np.int32)
+        # The least value after each row up to the next row of its bucket is what that next row carries.
+        carried = np.roll(np.minimum.reduceat(values, rows + 1), 1)
+        carried[first] = np.minimum(np.minimum.accumulate(values)[rows[first]], self._since_push[buckets[first]])
+        np.minimum(self._since_push, values.min(), out=self._since_push)
+        self._since_push[buckets[last]] = np.minimum.accumulate(values[::-1])[::-1][rows[last] + 1]
         self._queue.push(2 * buckets, np.stack([places[rows], carried]))
 
     def _resolve(self, bucket: int, high: int) -> np.ndarray:
@@ -220,11 +237,8 @@ def _sort_chains(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     count = len(labels)
     rounds, rank, tied = [], np.zeros(count, np.int32), np.arange(count)
     while len(tied):
-        order = np.argsort(labels)
-        tied, labels, rank = tied[order], labels[order], rank.copy()
-        rank[tied] += _run_heads(labels) - _run_heads(rank[tied])
-        starts = run_starts(labels)
-        tied = tied[~(starts & np.roll(starts, -1))]
+        rank = rank.copy()
+        tied = _refine(rank, tied, labels)
         labels = rank[tied].astype(np.int64) * count + rank[tied + (1 << len(rounds))]
         rounds.append(rank)
     order, alike = np.empty(count, np.int64), np.zeros(count - 1, np.int64)
@@ -238,6 +252,15 @@ def _sort_chains(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, alike
 
 
+def _refine(rank: np.ndarray, tied: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Split the groups of equal ``rank`` by labels that order the groups too. Returns the rows that are still tied."""
+    order = np.argsort(labels)
+    tied, labels = tied[order], labels[order]
+    before, starts = rank[tied], run_starts(labels)
+    rank[tied] = before + _run_heads(labels) - _run_heads(before)
+    return tied[~(starts & np.roll(starts, -1))]
+
+
 def _selected(tuples: Tuples, wanted: Callable[[np.ndarray], np.ndarray]) -> Tuples:
     """The tuples whose positions are wanted, with the common prefixes among these."""
     carried = 0
@@ -263,7 +286,7 @@ def _common_prefixes(keys: Callable[[np.ndarray], np.ndarray], left: np.ndarray,
 
 
 def _run_lengths(count: int, holds: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """For each of ``count`` rows, the first step at which ``holds`` fails. The fewer are left, the longer the stride."""
+    """For each of ``count`` rows, the first step at which ``holds`` fails. Strides grow as the rows get fewer."""
     lengths, rows, done = np.zeros(count, np.int64), np.arange(count), 0
     while len(rows):
         stride = max(1, min(done, 4096 // len(rows)))

@@ -4,7 +4,7 @@ A passage is a row of ``PASSAGE``: the bytes of a document from ``start`` on. A
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,15 @@ CHUNK_WINDOWS = 4096
 
 PLACE = [("doc_id", pa.int64()), ("variant", pa.int64()), ("start", pa.int32())]
 PASSAGE = [*PLACE, ("content", pa.binary())]
-STRETCHES = pa.schema([*PLACE, ("first", pa.int32()), ("count", pa.int32()), ("anchor", pa.int64()), ("recurs", "bool")])
-ROUTED = pa.schema([*PASSAGE, ("home", pa.int64()), ("sliced", pa.bool_())])
+WINDOWS = [*PLACE, ("first", pa.int32()), ("count", pa.int32())]
+ROUTE = [("home", pa.int64()), ("sliced", pa.bool_())]
+STRETCHES = pa.schema([*WINDOWS, ("anchor", pa.int64()), ("recurs", pa.bool_())])
+CUTS = pa.schema([*WINDOWS, *ROUTE])
+ROUTED = pa.schema([*PASSAGE, *ROUTE])
 VERDICTS = pa.schema([*PASSAGE, ("end", pa.int32())])
 
 # The odd number nearest to 2^64 over the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PLACE_BITS = np.uint64(16)
 _ROWS_PER_BATCH = 1024
 # The symbols of a shard: its end, the border of a passage, and then the bytes.
 _END, _BORDER, _FIRST_BYTE = range(3)
@@ -46,20 +48,26 @@ def stretches(passages: Iterator[pa.RecordBatch], length: int, width: int) -> It
         yield pa.record_batch([*places, *map(np.concatenate, zip(*found))], schema=STRETCHES)
 
 
-def cut(passages: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The parts of passages that their ``cuts`` name, with neighbours that have the same home left in one piece."""
+def joined_up(cuts: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Join ordered cuts that go the same way and whose bytes overlap, together with the windows between them."""
+    for batch in cuts:
+        first = batch["first"].to_numpy()
+        end = first + batch["count"].to_numpy()
+        opens = run_starts(first // CHUNK_WINDOWS) | (first - np.roll(end, 1) >= length)
+        for name in ("variant", "start", "home", "sliced"):
+            opens |= run_starts(batch[name].to_numpy(zero_copy_only=False))
+        counts = pa.array(end[np.roll(opens, -1)] - first[opens])
+        yield batch.filter(pa.array(opens)).set_column(CUTS.names.index("count"), "count", counts)
 
-    def parts(row: dict) -> Iterator[dict]:
-        merged = []
-        for first, count, home, sliced in sorted(tuple(entry.values()) for entry in row["cuts"]):
-            if merged and merged[-1][1:] == [first, home, sliced] and first % CHUNK_WINDOWS:
-                merged[-1][1] += count
-            else:
-                merged.append([first, first + count, home, sliced])
-        for first, end, home, sliced in merged:
-            yield _part(row, first, end, length) | {"home": home, "sliced": sliced}
 
-    return _batches(chain.from_iterable(map(parts, _rows(passages))), ROUTED)
+def cut(passages: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The parts of passages that their ``cuts`` name."""
+    parts = (
+        entry | _part(row, entry["first"], entry["first"] + entry["count"], length)
+        for row in _rows(passages)
+        for entry in row["cuts"]
+    )
+    return _batches(parts, ROUTED)
 
 
 def judge(shard: Iterator[pa.RecordBatch], length: int, folder: str, memory: int) -> Iterator[pa.RecordBatch]:
@@ -115,13 +123,13 @@ def _verdicts(passages: list[dict], repeated: np.ndarray, length: int) -> Iterat
 
 
 def _chunk_stretches(content: bytes, offset: int, length: int, width: int) -> list[np.ndarray]:
-    hashes = _hashes(content, width)
-    # The place in the low bits breaks ties to the left, and tells where the least hash lies.
-    least, reach = (hashes >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64), 1
+    hashes, low_bits = _hashes(content, width), np.uint32((1 << (CHUNK_WINDOWS + length).bit_length()) - 1)
+    # Hashes are ranked by their top bits. The place below them breaks ties, and tells where the least one lies.
+    least, reach = (hashes.view(np.uint32)[1::2] & ~low_bits) | np.arange(len(hashes), dtype=np.uint32), 1
     while step := min(reach, length - width + 1 - reach):
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
     changes = np.flatnonzero(run_starts(least))
-    anchors = hashes[least[changes].astype(np.uint16)].view(np.int64)
+    anchors = hashes[least[changes] & low_bits].view(np.int64)
     new = np.append(run_starts(anchors), True)
     borders = np.append(changes, len(least))[new].astype(np.int32)
     return [borders[:-1] + offset, borders[1:] - borders[:-1], anchors[new[:-1]], ~new[1:][new[:-1]]]
@@ -132,8 +140,11 @@ def _hashes(content: bytes, width: int) -> np.ndarray:
     reach = 8 if width >= 8 else 1
     hashes = np.ndarray(len(content) - reach + 1, f"<u{reach}", content, strides=1) * _MULTIPLIER
     while step := min(reach, width - reach):
-        left = hashes[:-step]
-        hashes, reach = ((left ^ left >> np.uint64(29)) * _MULTIPLIER + hashes[step:]), reach + step
+        mixed = hashes[:-step] >> 29
+        mixed ^= hashes[:-step]
+        mixed *= _MULTIPLIER
+        mixed += hashes[step:]
+        hashes, reach = mixed, reach + step
     return hashes
 
 

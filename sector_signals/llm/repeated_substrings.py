@@ -6,7 +6,8 @@ equal windows of bytes meet, and each shard gets its own suffix and common-prefi
 Windows are routed by their anchor, which depends on their content alone. One whose anchor occurs nowhere else cannot
 repeat, and stays where it is. The others go to a home named after one of the places that have their anchor, so that
 a copied passage travels in one piece. The windows of a crowded anchor are sliced over many shards. Those that are
-first in their slice are then routed once more, with the whole window for an anchor.
+first in their slice are then routed once more, with the whole window for an anchor. Identical documents and passages
+are merged before they are shuffled, so that a flood of copies loads no shard.
 """
 
 from functools import partial, reduce
@@ -19,7 +20,7 @@ from sector_signals.llm import repeat_shards
 from sector_signals.llm.columns import gaps_between, merged_spans, or_empty, span
 from sector_signals.llm.documents import freeing_shuffles, skew_join
 from sector_signals.scaling.joins import salted_join
-from sector_signals.sources.scratch import frees_scratch, materialize, scratch_folder
+from sector_signals.sources.scratch import ScratchTable, frees_scratch, materialize, scratch_folder
 from sector_signals.tuning import tuning
 
 LONGEST_WINDOW = 32_768
@@ -65,19 +66,36 @@ def remove_repeats(
 
 @frees_scratch
 def _removed_spans(whole: DataFrame, length: int, crowd_bytes: int, shard_bytes: int, memory_bytes: int) -> DataFrame:
+    passages, copies = _without_copies(whole.where(F.length("content") >= length))
+    repeats, undecided = [copies], passages.rows
     # Anchors of a third of a window are long enough to be rare, and short enough to serve many windows each.
-    verdicts = [_verdicts(_routed(whole, length, -(-length // 3), crowd_bytes), length, shard_bytes, memory_bytes)]
-    undecided = verdicts[0].where(F.col("content").isNotNull()).drop("end")
-    if not undecided.isEmpty():
-        verdicts.append(_verdicts(_routed(undecided, length, length, crowd_bytes), length, shard_bytes, memory_bytes))
-    repeats = reduce(DataFrame.union, verdicts).where(F.col("end").isNotNull())
-    spans = F.collect_list(span(F.col("start"), F.col("end")))
-    return repeats.groupBy(_document().alias("document")).agg(merged_spans(spans).alias("removed"))
+    for width in sorted({-(-length // 3), length}):
+        routed = _routed(undecided, length, width, crowd_bytes)
+        passages.free()
+        passages, copies = _without_copies(routed)
+        verdicts = _verdicts(passages.rows, length, shard_bytes, memory_bytes)
+        repeats += [copies, verdicts.where(F.col("content").isNull()).drop("content")]
+        undecided = verdicts.where(F.col("content").isNotNull()).drop("end")
+        if undecided.isEmpty():
+            break
+    spans = merged_spans(F.collect_list(span(F.col("start"), F.col("end"))))
+    return reduce(DataFrame.unionByName, repeats).groupBy(_document().alias("document")).agg(spans.alias("removed"))
+
+
+def _without_copies(passages: DataFrame) -> tuple[ScratchTable, DataFrame]:
+    """The first of all identical passages, and the spans of the others, which repeat it whole."""
+    named = passages.withColumns({"digest": F.unhex(F.sha2("content", 256)), "place": _place()})
+    first = F.min(F.struct("place", *passages.columns)).alias("first")
+    firsts = ScratchTable(named.groupBy("digest").agg(first).select("digest", "first.*"))
+    spans = materialize(named.select("digest", "place", (F.col("start") + F.length("content")).alias("end")))
+    compared = skew_join(spans, firsts.rows.select("digest", F.col("place").alias("first")), ["digest"])
+    return firsts, materialize(compared.where("place != first").select("place.*", "end").drop("unnamed"))
 
 
 @frees_scratch
 def _routed(passages: DataFrame, length: int, width: int, crowd_bytes: int) -> DataFrame:
     """The parts of passages whose anchors of ``width`` bytes occur more than once, each with its ``home``."""
+    passages = passages.select(*dict(repeat_shards.PASSAGE))
     cuts = _cuts(passages, length, width, crowd_bytes)
     marked = passages.withColumn("place", _place()).join(cuts.hint("merge"), "place").drop("place")
     return marked.mapInArrow(partial(repeat_shards.cut, length=length), from_arrow_schema(repeat_shards.ROUTED))
@@ -104,26 +122,21 @@ def _cuts(passages: DataFrame, length: int, width: int, crowd_bytes: int) -> Dat
         home, sliced = F.when(crowded, F.col("anchor")).otherwise(F.col("holder")), F.lit(False)
     rows_per_salt = tuning(passages.sparkSession, "rowsPerSalt")
     suspects = salted_join(stretches, shared, ["anchor"], "inner", rows_per_salt, shared, F.col("stretches"))
-    entry = F.struct("first", "count", home.alias("home"), sliced.alias("sliced"))
-    return suspects.groupBy(_place().alias("place")).agg(F.collect_set(entry).alias("cuts"))
+    cuts = suspects.withColumns({"home": home, "sliced": sliced}).select(repeat_shards.CUTS.names)
+    cuts = cuts.repartition("variant").sortWithinPartitions("doc_id", "variant", "start", "first")
+    cuts = cuts.mapInArrow(partial(repeat_shards.joined_up, length=length), from_arrow_schema(repeat_shards.CUTS))
+    entries = F.collect_list(F.struct("first", "count", "home", "sliced"))
+    return cuts.groupBy(_place().alias("place")).agg(entries.alias("cuts"))
 
 
-@frees_scratch
 def _verdicts(routed: DataFrame, length: int, shard_bytes: int, memory_bytes: int) -> DataFrame:
-    """The result of sorting all shards. Of identical passages only the first travels, as the others repeat it whole."""
-    spark = routed.sparkSession
-    passages = routed.withColumns({"digest": F.unhex(F.sha2("content", 256)), "place": _place()})
-    first = F.min(F.struct("place", *routed.columns)).alias("first")
-    distinct = materialize(passages.groupBy("digest").agg(first).select("digest", "first.*"))
-    spans = passages.withColumn("end", F.col("start") + F.length("content")).drop("content", "home", "sliced")
-    copies = skew_join(spans, distinct.select("digest", F.col("place").alias("first")), ["digest"])
-    copies = copies.where(F.col("place") != F.col("first")).select("doc_id", "variant", "start", "end")
-
-    total = distinct.agg(F.sum(F.length("content"))).first()[0] or 0
-    shards = distinct.repartition(total // shard_bytes + 1, "home").sortWithinPartitions("place").select(routed.columns)
-    sort = partial(repeat_shards.judge, length=length, folder=scratch_folder(spark, "queues"), memory=memory_bytes)
-    sorted_out = shards.mapInArrow(sort, from_arrow_schema(repeat_shards.VERDICTS))
-    return sorted_out.unionByName(copies, allowMissingColumns=True)
+    """Gather the passages of each home in one shard, and suffix-sort all shards."""
+    total = routed.agg(F.sum(F.length("content"))).first()[0] or 0
+    shards = routed.select(repeat_shards.ROUTED.names).repartition(total // shard_bytes + 1, "home")
+    folder = scratch_folder(routed.sparkSession, "queues")
+    sort = partial(repeat_shards.judge, length=length, folder=folder, memory=memory_bytes)
+    verdicts = shards.sortWithinPartitions(_place()).mapInArrow(sort, from_arrow_schema(repeat_shards.VERDICTS))
+    return materialize(verdicts)
 
 
 def _document() -> Column:
