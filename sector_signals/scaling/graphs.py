@@ -27,14 +27,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): in every pass each node merges into the
     neighbour of lowest hash, which shrinks even a long chain by a steady factor. A hash is kept for a few
-    passes, because a star then collapses in two.
+    passes, because a star then collapses in two. Half the passes are on the last few links, which need no shuffle.
     """
     remaining = Lookup(links.select("a", "b"))
+    few_bytes = tuning(links.sparkSession, "broadcastBytes") // 32
     merges: list[Lookup] = []
     while not merges or not remaining.is_empty:
-        parents = Lookup(_lowest_neighbours(remaining.table, seed=len(merges) // _PASSES_PER_HASH))
+        current = remaining.table.coalesce(1) if remaining.bytes <= few_bytes else remaining.table
+        parents = Lookup(_lowest_neighbours(current, seed=len(merges) // _PASSES_PER_HASH))
         merges.append(parents)
-        moved = parents.join_ends(remaining.table, "node", ["component"], stored=True)
+        moved = parents.join_ends(current, "node", ["component"], stored=True)
         ends = ("component_a", "component_b")
         contracted = moved.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).where("a != b")
         finished, remaining = remaining, Lookup(contracted.distinct())
