@@ -77,13 +77,13 @@ def spot_classes(docs: DataFrame, threshold: float = 0.8, signatures: Column | N
 @frees_scratch
 def _classes(docs: DataFrame, threshold: float, signatures: Column) -> DataFrame:
     signed = docs.select(document_key(docs).alias("key"), signatures.alias("signatures"))
-    signed = ScratchTable(signed.withColumn("fingerprint", digest(F.col("signatures"))))
-    sets = signed.rows.drop("key").dropDuplicates(["fingerprint"])
-    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-    members = materialize(skew_join(signed.rows.drop("signatures"), sets.drop("signatures"), ["fingerprint"]))
+    signed = ScratchTable(signed.withColumn("node", digest(F.col("signatures"))))
+    sets = signed.rows.drop("key").dropDuplicates(["node"])
+    sets = materialize(sets.withColumn("number", F.monotonically_increasing_id()))
+    members = materialize(signed.rows.drop("signatures"))
     signed.free()
     classed = with_class_leaders(members, _Matcher(sets, threshold).links())
-    return classed.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("class_id"))
+    return classed.select("key.doc_id", F.col("node").alias("fingerprint"), F.col("leader.doc_id").alias("class_id"))
 
 
 class _Matcher:
@@ -95,7 +95,7 @@ class _Matcher:
     """
 
     def __init__(self, sets: DataFrame, threshold: float):
-        self._sets = sets.select("node", "signatures")
+        self._sets = sets
         self._threshold, self._bound = threshold, threshold * (1 - _TOLERANCE)
         self._tile = tuning(sets.sparkSession, "membersPerTile")
 
@@ -124,14 +124,13 @@ class _Matcher:
     def _postings(self) -> DataFrame:
         """The leading signatures of each set that others have too, with its ``size`` and how many are ``left``."""
         signature, size, unique = F.explode("signatures").alias("signature"), F.col("size"), F.col("sets") == 1
-        counts = self._sets.select("node", signature).groupBy("signature")
-        counts = counts.agg(F.count("*").alias("sets"), F.min("node").alias("owner"))
-        # Most signatures have one owner. They lead its order and meet nothing, so only their number is kept.
-        tallies = counts.groupBy(
-            F.when(unique, F.col("owner")).alias("node"), F.when(~unique, F.col("signature")).alias("signature"), "sets"
-        )
+        counts = self._sets.select("number", signature).groupBy("signature")
+        counts = counts.agg(F.count("*").alias("sets"), F.min("number").alias("owner"))
+        # Most signatures have one owner. They lead its order and meet nothing, so they are only counted.
+        owner = F.when(unique, F.col("owner")).alias("number")
+        tallies = counts.groupBy(owner, F.when(~unique, F.col("signature")).alias("signature"), "sets")
         tallies = materialize(tallies.agg(F.count("*").alias("own")))
-        sets = self._sets.join(tallies.where(unique).select("node", "own"), "node", "left")
+        sets = self._sets.join(tallies.where(unique).select("number", "own"), "number", "left")
         sets = sets.withColumns({"size": F.size("signatures"), "own": F.nvl("own", F.lit(0))})
         hopeful = sets.where(size - F.col("own") >= size * self._bound).select("node", "size", "own", signature)
 
@@ -165,8 +164,9 @@ class _Matcher:
         needed = (F.col("size") + F.col("other_size")) * self._bound / (1 + self._bound)
         open_pairs = meetings.where((F.least("left", "other_left") >= needed) & (F.col("node") != F.col("other_node")))
         ends = ("node", "other_node")
-        pairs = counted = materialize(open_pairs.select(F.least(*ends), F.greatest(*ends)).toDF("a", "b").distinct())
-        for end in "ab":
-            pairs = salted_join(pairs, self._sets.toDF(end, f"set_{end}"), [end], "inner", self._tile, counted)
-        like = likeness(F.col("set_a"), F.col("set_b"), self._threshold) >= self._threshold
-        return pairs.where(like).select("a", "b")
+        pairs = open_pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+        sides = materialize(pairs).withColumn("node", F.explode(F.array("a", "b")))
+        sides = salted_join(sides, self._sets, ["node"], "inner", self._tile)
+        both = sides.groupBy("a", "b").agg(F.collect_list("signatures").alias("sets"))
+        like = likeness(F.col("sets")[0], F.col("sets")[1], self._threshold) >= self._threshold
+        return both.where(like).select("a", "b")
