@@ -48,16 +48,19 @@ def model_labels(tables: Tables) -> DataFrame:
 
 
 def labelled_articles(
-    tables: Tables, clock: Clock, fields: Sequence[str] = (*articles.ARTICLE_FIELDS, *labels.LABEL_FIELDS)
+    tables: Tables,
+    clock: Clock,
+    fields: Sequence[str] = (*articles.ARTICLE_FIELDS, *labels.LABEL_FIELDS),
+    hits: DataFrame | None = None,
 ) -> DataFrame:
     """Deduplicated search articles with the model's latest label.
 
     They always have a title, ``batch_id``, ``relevante`` and ``defaulted``; of the other article and label
-    columns only ``fields`` are parsed and shuffled.
+    columns only ``fields`` are parsed and shuffled. Passing the ``hits`` saves parsing the pages again.
     """
     wanted = {"title", "relevante", *fields}
     own_fields = [field for field in articles.ARTICLE_FIELDS if field in wanted]
-    deduplicated = articles.articles_from_hits(search_hits(tables), clock, own_fields)
+    deduplicated = articles.articles_from_hits(search_hits(tables) if hits is None else hits, clock, own_fields)
     answers = model_labels(tables).drop(*[field for field in labels.LABEL_FIELDS if field not in wanted])
     return labels.attach_latest_labels(deduplicated, answers)
 
