@@ -7,10 +7,13 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from sector_signals.clock import DEFAULT_CLOCK, Clock
 from sector_signals.learning.classifier import Classifier
+from sector_signals.learning.closure_risk import learn_closure_risk
 from sector_signals.learning.forecast import forecast_volume
 from sector_signals.learning.headlines import score_titles
-from sector_signals.plans import models
+from sector_signals.plans import inputs, models
+from sector_signals.sources.tables import Tables
 from tests.awkward_tables import ARTICLE_PAGES, COMPANIES, ESTABLISHMENTS, LABEL_REPLIES
 from tests.builders import branch, company, days_ago, hit, label, page, reply, write_tables
 from tests.support import frame, rows_of
@@ -120,6 +123,14 @@ def test_closure_risk_on_the_sample(run, sample_data):
     assert area_under_roc(rows.risk, rows.actual) >= 0.6
 
 
+def test_closure_risk_holds_at_an_earlier_cut(spark, sample_data, tmp_path):
+    tables = Tables(spark, str(sample_data / "sf0.1"))
+    branches = inputs.establishments(tables).where("data <= date'2026-04-30'")
+    risks = learn_closure_risk(branches, inputs.companies(tables), date(2026, 3, 31), str(tmp_path))
+    rows = risks.toArrow().to_pandas()
+    assert area_under_roc(rows.risk, rows.actual) >= 0.6
+
+
 def test_closure_risk_learns_nothing_from_after_the_cut(run):
     def history(number: int, owner: str, statuses: str) -> list[dict]:
         days = ("2026-02-14", "2026-04-11", "2026-07-11")
@@ -155,6 +166,13 @@ def test_forecast_beats_the_flat_baseline_on_the_sample(run, sample_data):
     assert (rows.forecast - rows.actual).abs().sum() < (rows.baseline - rows.actual).abs().sum()
 
 
+def test_forecast_beats_the_flat_baseline_in_earlier_fortnights(spark, sample_data):
+    for weeks in (2, 4, 6):
+        clock = Clock(DEFAULT_CLOCK.now - timedelta(weeks=weeks))
+        rows = models.news_volume_forecast(spark, str(sample_data / "sf0.1"), clock).toArrow().to_pandas()
+        assert (rows.forecast - rows.actual).abs().sum() < (rows.baseline - rows.actual).abs().sum()
+
+
 def test_forecast_follows_the_week_and_ignores_bursts_and_the_future(spark):
     monday, week = date(2026, 7, 6), [10, 10, 10, 10, 10, 4, 0]
     daily = [("steady", monday + timedelta(day), week[day % 7]) for day in range(-140, 0) if week[day % 7]]
