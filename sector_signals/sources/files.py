@@ -36,11 +36,6 @@ class Files:
         system, path = self._locate(location)
         return system.exists(path) and system.getFileStatus(path).isFile()
 
-    def size(self, location: str) -> int:
-        """The bytes in a file or under a folder."""
-        system, path = self._locate(location)
-        return system.getContentSummary(path).getLength()
-
     def make_temporary(self, folder: str) -> None:
         """Create a folder that is removed when the application ends. It must be new."""
         system, path = self._locate(folder)
