@@ -4,7 +4,8 @@ A passage is a row of ``PASSAGE``: the bytes of a document from ``start`` on. A
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -70,17 +71,22 @@ def cut(passages: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
     return _batches(parts, ROUTED)
 
 
-def judge(shard: Iterator[pa.RecordBatch], length: int, folder: str, memory: int) -> Iterator[pa.RecordBatch]:
-    """Suffix-sort a shard whose passages come in the order of the corpus.
+def judge(passages: Iterator[pa.RecordBatch], length: int, folder: str, memory: int) -> Iterator[pa.RecordBatch]:
+    """Suffix-sort each ``shard`` in turn. Its passages come together, and in the order of the corpus.
 
     Returns, without content, the spans that repeat something earlier in the shard. What is left of a ``sliced``
     passage may still repeat something in another shard, and is returned with its content.
     """
+    for _, shard in groupby(_rows(passages), itemgetter("shard")):
+        yield from _judge_shard(shard, length, folder, memory)
+
+
+def _judge_shard(shard: Iterator[dict], length: int, folder: str, memory: int) -> Iterator[pa.RecordBatch]:
     with PageStore(folder, memory) as store:
         pages, starts = [], [0]
 
         def symbols() -> Iterator[np.ndarray]:
-            for batch in _batches(_rows(shard), ROUTED):
+            for batch in _batches(shard, ROUTED):
                 pages.append(store.put(np.frombuffer(batch.serialize(), np.uint8)))
                 contents = batch["content"].to_pylist()
                 text = np.frombuffer(b"".join(contents), np.uint8) + np.uint16(_FIRST_BYTE)

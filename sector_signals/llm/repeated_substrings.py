@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sector_signals.llm import repeat_shards
 from sector_signals.llm.columns import gaps_between, merged_spans, or_empty, span
-from sector_signals.llm.documents import freeing_shuffles, skew_join
+from sector_signals.llm.documents import freeing_shuffles, shuffle_partitions, skew_join
 from sector_signals.scaling.joins import salted_join
 from sector_signals.sources.scratch import ScratchTable, frees_scratch, materialize, scratch_folder
 from sector_signals.tuning import tuning
@@ -27,6 +27,8 @@ LONGEST_WINDOW = 32_768
 
 # A home is a document's hash with the number of a chunk in its low bits.
 _CHUNK_BITS = 20
+# Small shards sort fastest, but a task for each would make a shuffle of millions of partitions.
+_MOST_SHARDS_PER_TASK = 256
 
 
 def remove_repeats(
@@ -130,13 +132,14 @@ def _cuts(passages: DataFrame, length: int, width: int, crowd_bytes: int) -> Dat
 
 
 def _verdicts(routed: DataFrame, length: int, shard_bytes: int, memory_bytes: int) -> DataFrame:
-    """Gather the passages of each home in one shard, and suffix-sort all shards."""
-    total = routed.agg(F.sum(F.length("content"))).first()[0] or 0
-    shards = routed.select(repeat_shards.ROUTED.names).repartition(total // shard_bytes + 1, "home")
-    folder = scratch_folder(routed.sparkSession, "queues")
-    sort = partial(repeat_shards.judge, length=length, folder=folder, memory=memory_bytes)
-    verdicts = shards.sortWithinPartitions(_place()).mapInArrow(sort, from_arrow_schema(repeat_shards.VERDICTS))
-    return materialize(verdicts)
+    """Gather the passages of each home in one shard, and suffix-sort the shards of a task one after another."""
+    spark = routed.sparkSession
+    shards = (routed.agg(F.sum(F.length("content"))).first()[0] or 0) // shard_bytes + 1
+    per_task = min(_MOST_SHARDS_PER_TASK, max(1, shards // shuffle_partitions(spark)))
+    dealt = routed.select(repeat_shards.ROUTED.names).repartition(-(-shards // per_task), "home")
+    ordered = dealt.withColumn("shard", F.pmod(F.xxhash64("home"), per_task)).sortWithinPartitions("shard", _place())
+    sort = partial(repeat_shards.judge, length=length, folder=scratch_folder(spark, "queues"), memory=memory_bytes)
+    return materialize(ordered.mapInArrow(sort, from_arrow_schema(repeat_shards.VERDICTS)))
 
 
 def _document() -> Column:

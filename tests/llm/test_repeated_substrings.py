@@ -71,6 +71,11 @@ def test_repeats_are_those_of_a_brute_force_search(spark, length, crowd_bytes):
     assert_same_rows(rows_of(result), by_brute_force(rows, length))
 
 
+def test_many_shards_in_one_task_are_sorted_apart(spark):
+    rows = [(number, edited(prose(200, number // 3), 2, number)) for number in range(150)]
+    assert_same_rows(rows_of(remove_repeats(documents(spark, rows), shard_bytes=1000)), by_brute_force(rows, 100))
+
+
 def test_of_two_texts_under_one_id_exactly_one_keeps_their_common_passage(spark):
     passage = prose(40, 1)
     result = remove_repeats(documents(spark, [(1, f"A{passage}"), (1, f"B{passage}")]))
