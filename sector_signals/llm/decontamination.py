@@ -6,9 +6,12 @@ shrink as the document grows, so sketches of one fixed length would lose a short
 - Items are partitioned by their number of shingles. A partition sets the length of its items' bottom-k MinHash
   sketches, so that a sketch is longer than the number of shingles that a containing document may lack.
 - A document's sketch has all its hashes up to the greatest that is sketched in a partition which it could contain.
+- A Bloom filter of the items' sketches stops most other hashes in the scan, so a large benchmark shuffles few of them.
 - A pair whose sketches share enough hashes is checked exactly. No contained item fails that first test.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ from sector_signals.scaling.joins import Lookup
 
 # The hashes that a sketch has beyond those which may be missing. One stray shingle thus makes no candidate.
 _SURE_HITS = 2
+# The Bloom filter has at most 2^20 words of 64 bits, and a hash sets three bits in one of them.
+_FILTER_ADDRESS_BITS = 20
+_FILTER_BITS_PER_HASH = 3
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -48,6 +54,19 @@ def shingle_hashes(text: Column, shingle_words: int) -> Column:
     return let(plain_words(text), hashes)
 
 
+def sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``hash`` is one of ``wanted``, and few others: about one in a hundred at four million hashes.
+
+    The rows are not shuffled. The filter that is broadcast has a fixed bound, however many hashes are wanted.
+    """
+    value, one = F.col("hash"), F.lit(1).cast("bigint")
+    address = value.bitwiseAND((1 << _FILTER_ADDRESS_BITS) - 1)
+    places = [F.shiftright(value, _FILTER_ADDRESS_BITS + 6 * n).bitwiseAND(63) for n in range(_FILTER_BITS_PER_HASH)]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, at.cast("int")) for at in places])
+    words = F.broadcast(wanted.groupBy(address.alias("address")).agg(F.bit_or(bits).alias("word")))
+    return rows.join(words, (address == F.col("address")) & (F.col("word").bitwiseAND(bits) == bits), "left_semi")
+
+
 def _with_matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -95,5 +114,5 @@ def _candidates(documents: DataFrame, items: DataFrame, threshold: float) -> Dat
     # A plain explode would make the optimiser compute the sketch a second time, to skip the empty ones.
     probes = documents.select("key", F.explode_outer(sketch).alias("hash"))
     index = Lookup(items.select(F.explode("sketch").alias("hash"), "item", "least_hits"))
-    hits = index.join(probes, ["hash"]).groupBy("key", "item", "least_hits").count()
+    hits = index.join(sifted(probes, index.table), ["hash"]).groupBy("key", "item", "least_hits").count()
     return hits.where(F.col("count") >= F.col("least_hits")).select("key", "item")

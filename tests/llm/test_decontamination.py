@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from sector_signals.llm.decontamination import contamination, drop_contaminated
+from sector_signals.llm.decontamination import contamination, drop_contaminated, sifted
 from tests.llm.corpora import documents, edited, prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -35,6 +36,13 @@ def test_matches_are_those_of_comparing_all_pairs(spark, request, threshold, pat
     assert_same_rows(rows_of(found), [(doc_id, matches(text)) for doc_id, text in rows])
 
 
+def test_the_filter_passes_every_wanted_hash_and_few_others(spark):
+    wanted, others = 4_000_000, 1_000_000
+    rows = spark.range(wanted + others).select((F.col("id") < wanted).alias("wanted"), F.xxhash64("id").alias("hash"))
+    passed = dict(rows_of(sifted(rows, rows.where("wanted")).groupBy("wanted").count()))
+    assert passed[True] == wanted and passed[False] < others / 80
+
+
 def test_only_contaminated_rows_go_also_for_an_item_without_an_id(spark):
     item = prose(20, 1)
     docs = documents(spark, [(1, f"before {item} after"), (1, "clean"), (2, None), (2, None)])
