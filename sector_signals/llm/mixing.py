@@ -15,6 +15,7 @@ from sector_signals.llm.columns import or_empty
 from sector_signals.llm.documents import document_key, keyed
 from sector_signals.llm.splitting_tree import split_quotas
 from sector_signals.scaling.joins import Lookup
+from sector_signals.scaling.ordering import number_rows
 from sector_signals.sources.scratch import materialize
 
 _SPACE = r"\x20\x09-\x0D"
@@ -115,22 +116,31 @@ class Mix:
 
 
 def _with_quotas(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """Share the volume by weight among the sources, one row each, and reshare what exceeds their limits.
-
-    Sources fill up in the order of limit over weight. Supposing that those before some source are full gives a
-    level of words per weight for the others, and the true level is the highest of these.
-    """
-    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
+    """Number the sources, one row each, and give each its ``target``, also in whole words and in blocks."""
+    weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
     limit = F.when(weight > 0, F.col("source_size") * float(settings.max_epochs)).otherwise(0.0)
-    order = Window.orderBy(F.try_divide(limit, weight), "origin")
-    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = F.sum(limit).over(order.rowsBetween(Window.unboundedPreceding, 0)) - limit
-    open_weight = F.sum(weight).over(every) - F.sum(weight).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    level = F.try_divide(F.sum("source_size").over(every) * float(settings.volume) - full, open_weight + weight)
+    limited = materialize(sources.withColumns({"weight": weight, "limit": limit}))
     return (
-        sources.withColumns({"level": level, "source_index": F.row_number().over(order)})
-        .withColumn("target", F.least(limit, weight * F.max("level").over(every)))
-        .withColumn("quota", F.least(F.round("target").cast("bigint"), F.floor(limit)))
+        number_rows(limited, [], ["origin"], "source_index")
+        .withColumn("target", F.least("limit", F.col("weight") * _words_per_weight(limited, settings.volume)))
+        .withColumn("quota", F.least(F.round("target").cast("bigint"), F.floor("limit")))
         .withColumn("blocks", F.ceil(F.col("quota") / settings.block_words))
         .select("origin", "source_index", "source_size", "target", "quota", "blocks")
     )
+
+
+def _words_per_weight(sources: DataFrame, volume: float) -> float:
+    """Share the volume by weight, and reshare what exceeds the limits until no further source fills up."""
+
+    def exact_sum(value: Column) -> Column:
+        # A sum of doubles would depend on the order in which the partitions arrive.
+        return F.sum(value.cast("decimal(38,18)")).cast("double")
+
+    level = 0.0
+    while True:
+        full = F.col("limit") <= F.col("weight") * level
+        left = F.sum("source_size") * float(volume) - exact_sum(F.when(full, F.col("limit")).otherwise(0.0))
+        raised = sources.agg(F.try_divide(left, exact_sum(F.when(~full, F.col("weight"))))).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised

@@ -4,7 +4,7 @@ The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality
 and ``pages`` (page_id, url, html), each at ``<folder>/<name>.parquet``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_signals.clock import DEFAULT_CLOCK
@@ -18,6 +18,7 @@ from sector_signals.llm.secret_ledger import BASE_RULES, SecretLedger
 from sector_signals.llm.simhash import simhash_components
 from sector_signals.llm.warc import assemble_captures, metadata_field, with_originals, write_captures
 from sector_signals.llm.warc_records import read_records
+from sector_signals.scaling.ordering import number_rows
 from sector_signals.sources.scratch import scratch_folder
 
 QUALITY_THRESHOLD = 0.7
@@ -92,9 +93,9 @@ def secret_findings(spark: SparkSession, folder: str, ledger_dir: str | None = N
 
 def weighted_mix(docs: DataFrame) -> Mix:
     """The mix in which the sources, by name and with null last, take the ``SOURCE_WEIGHTS`` in turn."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.get(F.lit(list(SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS))
-    return Mix(docs, docs.select("source").distinct().withColumn("weight", weight), MIX_SETTINGS)
+    sources = number_rows(docs.select("source").distinct(), [], [F.col("source").asc_nulls_last()], "place")
+    weight = F.get(F.lit(list(SOURCE_WEIGHTS)), ((F.col("place") - 1) % len(SOURCE_WEIGHTS)).cast("int"))
+    return Mix(docs, sources.withColumn("weight", weight), MIX_SETTINGS)
 
 
 def mix_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 The root of the tree holds every source's quota and all shards. A node hands half of its shards the blocks that they
 have room for, drawn from its sources by the multivariate hypergeometric law, and the other half the rest.
+
+No row holds all sources. They are cut into bundles, and a node is a row per bundle. The law is the same if a node's
+draw is first parted between two halves of the bundles, then between their halves, and so on down to one bundle.
+A row repeats the few seeded draws on the way to its own bundle, so the rows of a node agree without ever meeting.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,20 +17,25 @@ from sector_signals.llm.documents import shuffle_partitions
 _LEVELS_PER_SHUFFLE = 6
 
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Deal the ``blocks`` of each ``source_index`` to ``shards`` whose totals differ by at most one.
+def split_quotas(quotas: DataFrame, shards: int, seed: int, bundle_sources: int = 256) -> DataFrame:
+    """Deal the ``blocks`` of each ``source_index``, a number from 0 up, to ``shards`` that differ by at most one.
 
     Each result row gives a ``shard`` the ``count`` draws of a source from number ``first`` on. The ranges of a
-    source are disjoint and make up its quota exactly. A node is one row, with an entry per source that reaches it.
+    source are disjoint and make up its quota exactly. A row of the tree holds at most ``bundle_sources`` sources.
     """
-    whole = _entry(F.col("source_index"), F.lit(0).cast("bigint"), F.col("blocks"))
-    nodes = quotas.where(F.col("blocks") > 0).agg(F.sort_array(F.collect_list(whole)).alias("entries"))
+    depth = ((quotas.agg(F.max("source_index")).first()[0] or 0) // bundle_sources).bit_length()
+    nodes = _bundles(quotas.where(F.col("blocks") > 0), bundle_sources, depth)
     nodes = nodes.withColumns({"shard": F.lit(0).cast("bigint"), "shards": F.lit(shards).cast("bigint")})
-    children = F.inline_outer(let(_left_counts(seed), _children))
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.select(children).where(F.col("shards") > 0)
+
+    def halves(totals: Column) -> Column:
+        return let(_left_counts(F.element_at(totals, -1), seed), lambda counts: _children(totals, counts))
+
+    children = F.inline_outer(let(_left_totals(seed), halves))
+    for level in range((shards - 1).bit_length()):
         if level % _LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition(min(2**level, shuffle_partitions(quotas.sparkSession)), "shard")
+            tasks = min(2 ** (level + depth), shuffle_partitions(quotas.sparkSession))
+            nodes = nodes.repartition(tasks, "shard", "bundle")
+        nodes = nodes.select("bundle", children).where(F.size("entries") > 0)
     return nodes.select("shard", F.inline("entries"))
 
 
@@ -57,12 +66,41 @@ def _entry(source_index: Column, first: Column, count: Column) -> Column:
     return F.struct(source_index.alias("source_index"), first.alias("first"), count.alias("count"))
 
 
+def _bundles(quotas: DataFrame, bundle_sources: int, depth: int) -> DataFrame:
+    """Each ``bundle`` with its ``entries`` and ``totals``: the blocks of all, of its half, and on to its own."""
+    quotas = quotas.withColumn("bundle", F.floor(F.col("source_index") / bundle_sources))
+    whole = _entry(F.col("source_index"), F.lit(0).cast("bigint"), F.col("blocks"))
+    entries = quotas.groupBy("bundle").agg(F.sort_array(F.collect_list(whole)).alias("entries"))
+    # Groups of bundles are numbered as in a heap: 1 is the whole, and the halves of n are 2n and 2n + 1.
+    groups = F.array(*[F.shiftright(F.col("bundle") + 2**depth, height) for height in range(depth + 1)])
+    members = quotas.groupBy("bundle").agg(F.sum("blocks").alias("blocks")).withColumn("group", F.explode(groups))
+    totalled = members.join(members.groupBy("group").agg(F.sum("blocks").alias("total")), "group")
+    totals = totalled.groupBy("bundle").agg(F.sort_array(F.collect_list("total"), asc=False).alias("totals"))
+    return entries.join(totals, "bundle")
+
+
 def _left_shards() -> Column:
     return F.shiftright("shards", 1)
 
 
-def _left_counts(seed: int) -> Column:
-    """For each entry of a node, the blocks that go left: a chain of conditional hypergeometric draws."""
+def _left_totals(seed: int) -> Column:
+    """For each of a row's ``totals``, the blocks that go left. Both halves of a group make the lower one's draw."""
+    totals = F.col("totals")
+
+    def descend(above: Column, own: Column) -> Column:
+        level = F.size(above)
+        half = F.call_function("shiftright", F.col("bundle"), F.size(totals) - 1 - level)
+        total, wanted, is_lower = totals[level - 1], above[level - 1], half % 2 == 0
+        group_seed = F.xxhash64(F.lit(seed), "shard", "shards", level, F.shiftright(half, 1))
+        drawn = hypergeometric(total, F.when(is_lower, own).otherwise(total - own), wanted, group_seed)
+        return F.array_append(above, let(drawn, lambda count: F.when(is_lower, count).otherwise(wanted - count)))
+
+    room = F.call_function("div", totals[0] * _left_shards(), F.col("shards"))
+    return F.aggregate(F.slice(totals, 2, F.size(totals)), F.array(room), descend)
+
+
+def _left_counts(room: Column, seed: int) -> Column:
+    """For each entry of a row, its part of the bundle's ``room`` on the left: a chain of conditional draws."""
 
     def state(total: Column, wanted: Column, counts: Column) -> Column:
         return F.struct(total.alias("total"), wanted.alias("wanted"), counts.alias("counts"))
@@ -72,20 +110,20 @@ def _left_counts(seed: int) -> Column:
         drawn = hypergeometric(total, marked, wanted, F.xxhash64(F.lit(seed), "shard", "shards", entry["source_index"]))
         return let(drawn, lambda count: state(total - marked, wanted - count, F.array_append(before["counts"], count)))
 
-    blocks = F.aggregate("entries", F.lit(0).cast("bigint"), lambda total, entry: total + entry["count"])
-    room = F.call_function("div", blocks * _left_shards(), F.col("shards"))
-    return F.aggregate("entries", state(blocks, room, F.array().cast("array<bigint>")), draw)["counts"]
+    start = state(F.element_at("totals", -1), room, F.array().cast("array<bigint>"))
+    return F.aggregate("entries", start, draw)["counts"]
 
 
-def _children(counts: Column) -> Column:
-    def child(shard: Column, shards: Column, entries: Column) -> Column:
+def _children(totals: Column, counts: Column) -> Column:
+    def child(shard: Column, shards: Column, blocks: Column, entries: Column) -> Column:
         present = F.filter(entries, lambda entry: entry["count"] > 0)
-        return F.struct(shard.alias("shard"), shards.alias("shards"), present.alias("entries"))
+        return F.struct(shard.alias("shard"), shards.alias("shards"), blocks.alias("totals"), present.alias("entries"))
 
     def remainder(entry: Column, taken: Column) -> Column:
         return _entry(entry["source_index"], entry["first"] + taken, entry["count"] - taken)
 
     left = F.zip_with("entries", counts, lambda entry, taken: _entry(entry["source_index"], entry["first"], taken))
     right = F.zip_with("entries", counts, remainder)
+    rest = F.zip_with("totals", totals, lambda total, taken: total - taken)
     shard, half = F.col("shard"), _left_shards()
-    return F.array(child(shard, half, left), child(shard + half, F.col("shards") - half, right))
+    return F.array(child(shard, half, totals, left), child(shard + half, F.col("shards") - half, rest, right))

@@ -1,16 +1,19 @@
 """The splitting tree's quotas and law, and the words that a mix takes."""
 
 import math
+import statistics
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from sector_signals.llm.mixing import Mix, MixSettings
+from sector_signals.llm.queries import weighted_mix
 from sector_signals.llm.splitting_tree import hypergeometric, split_quotas
 from tests.llm.corpora import documents, prose, with_clashes
 from tests.support import frame, rows_of
 
+QUOTAS = "source_index int, blocks bigint"
 SETTINGS = MixSettings(volume=1.5, max_epochs=2, block_words=50, shard_blocks=20)
 WEIGHTS = [("small", 5), ("large", 1), ("large", 1), (None, 1), ("unwanted", None), ("absent", 9)]
 
@@ -40,9 +43,10 @@ def test_draws_follow_the_hypergeometric_law(spark):
         assert abs(counts.get(outcome, 0) - trials * chance) <= 4 * math.sqrt(trials * chance)
 
 
-def test_shards_are_even_and_their_ranges_make_up_each_quota(spark):
+@pytest.mark.parametrize("bundle_sources", [256, 1])
+def test_shards_are_even_and_their_ranges_make_up_each_quota(spark, bundle_sources):
     quotas = {1: 1_000_000, 2: 70_001, 3: 5, 4: 0}
-    leaves = rows_of(split_quotas(frame(spark, quotas.items(), "source_index int, blocks bigint"), 77, seed=1))
+    leaves = rows_of(split_quotas(frame(spark, quotas.items(), QUOTAS), 77, 1, bundle_sources))
     dealt, sizes = Counter(), Counter()
     for shard, source, first, count in leaves:
         assert first == dealt[source]
@@ -53,6 +57,33 @@ def test_shards_are_even_and_their_ranges_make_up_each_quota(spark):
     assert sorted(sizes) == list(range(77)) and max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def test_bundles_that_never_meet_fill_the_shards_as_one_shuffle_would(spark):
+    sources, blocks, shards = 37, 640, 32
+    quotas = frame(spark, [(source, blocks) for source in range(sources)], QUOTAS)
+    leaves = rows_of(split_quotas(quotas, shards, seed=2, bundle_sources=3), "shard", "count")
+    sizes, room = Counter(), sources * blocks // shards
+    for shard, count in leaves:
+        sizes[shard] += count
+    assert sizes == dict.fromkeys(range(shards), room)
+    variance = room / sources * (1 - 1 / sources) * (1 - 1 / shards)
+    assert statistics.pvariance([count for _, count in leaves]) == pytest.approx(variance, rel=0.15)
+
+
+def test_thousands_of_sources_beside_a_hot_one_all_give_their_targets(spark):
+    number = F.col("id")
+    source = F.when(number % 3 == 0, "hot").otherwise(F.format_string("%04d", number))
+    text = F.repeat(F.lit("word "), (number % 400 + 1).cast("int"))
+    docs = spark.range(6000).select(number.alias("doc_id"), source.alias("source"), text.alias("text"))
+    usage = weighted_mix(docs).usage().join(docs, "doc_id")
+    sources = rows_of(usage.groupBy("source", "source_size", "target").agg(F.sum("taken")))
+    weights = [(5, 2, 1)[place % 3] for place in range(len(sources))]
+    level = max(row[2] / weight for row, weight in zip(sources, weights))
+    for (_, size, target, taken), weight in zip(sources, weights):
+        assert target == pytest.approx(min(2 * size, level * weight)) and abs(taken - target) <= 0.5
+    assert sum(row[2] for row in sources) == pytest.approx(1.5 * sum(row[1] for row in sources))
+    assert len(sources) == 4001
+
+
 def test_each_source_gives_its_target_after_the_excess_is_reshared(spark, either_path):
     usage = rows_of(mix_of(spark, ROWS).usage())
     taken = Counter()
