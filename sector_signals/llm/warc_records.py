@@ -1,12 +1,11 @@
 """WARC 1.1 files as tables of records, and tables of records as WARC files."""
 
-import gzip
 import hashlib
 import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from itertools import batched
+from itertools import batched, chain, groupby, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -47,8 +46,12 @@ _COLUMN_OF_FIELD = {
 }
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
-_GZIP_MAGIC = b"\x1f\x8b"
+_VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\s*\Z")
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
+_PACKED_BYTES_AT_ONCE = 1 << 13
+_BUFFER_BYTES = 1 << 16
+_LONGEST_BLOCK = 2**31 - 1
 _RECORDS_PER_BATCH = 1024
 
 
@@ -88,7 +91,10 @@ def read_records(spark: SparkSession, location: str, keep_payloads: bool = True)
 
     ``head`` is the head of an HTTP message, or the text of a block of named fields, and ``payload`` the rest, as it
     was transferred. Its length and SHA-1 are measured also if it is not kept. A record without an id gets its place
-    for one. Damage ends a file with a row whose ``record_type`` is ``damaged`` and whose ``error`` says why.
+    for one.
+
+    A damaged stretch gives one row whose ``record_type`` is ``damaged`` and whose ``error`` says why. Reading goes on
+    with the next gzip member or the next version line, so a record quoted inside a damaged one may be taken for real.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,19 +107,78 @@ def read_records(spark: SparkSession, location: str, keep_payloads: bool = True)
     return files.mapInArrow(parse, from_arrow_schema(RECORD))
 
 
+class _GzipMembers(io.RawIOBase):
+    """The content of a series of gzip members. Reading a broken one fails once, and then goes on with the next."""
+
+    def __init__(self, packed: bytes):
+        self._packed = packed
+        self._begin(0)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        chunk = b""
+        while not chunk and self._start < len(self._packed):
+            try:
+                chunk = self._inflate(len(buffer))
+            except zlib.error:
+                following = self._packed.find(_GZIP_MAGIC, self._start + 1)
+                self._begin(following if following >= 0 else len(self._packed))
+                raise
+        buffer[: len(chunk)] = chunk
+        return len(chunk)
+
+    def _begin(self, start: int) -> None:
+        self._start = self._offset = start
+        self._member = zlib.decompressobj(_GZIP_FORMAT)
+
+    def _inflate(self, most: int) -> bytearray:
+        """The next ``most`` bytes of the member or, once its checksum has held, all the rest."""
+        chunk, member = bytearray(), self._member
+        while len(chunk) < most and not member.eof:
+            if not (packed := self._packed[self._offset : self._offset + _PACKED_BYTES_AT_ONCE]):
+                raise zlib.error("A gzip member is cut off.")
+            chunk += member.decompress(packed, most - len(chunk))
+            self._offset += len(packed) - len(member.unused_data if member.eof else member.unconsumed_tail)
+        if member.eof:
+            self._begin(self._offset)
+        return chunk
+
+
 def _file_records(path: str, content: bytes, keep_payloads: bool) -> Iterator[dict]:
-    stream, number = io.BytesIO(content), 0
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                yield {"record_id": f"{path}#{number}"} | _next_record(stream, keep_payloads)
-                number += 1
-            elif not line.isspace():
-                raise ValueError("Expected the start of a record.")
-    except (ValueError, EOFError, OverflowError, gzip.BadGzipFile, zlib.error) as error:
-        yield {"record_id": f"{path}#{number}", "record_type": "damaged", "concurrent_to": [], "error": str(error)}
+    packed = content.startswith(_GZIP_MAGIC) or (path.endswith(".gz") and not content.startswith(b"WARC/"))
+    stream = io.BufferedReader(_GzipMembers(content), _BUFFER_BYTES) if packed else io.BytesIO(content)
+    runs = groupby(_stream_records(stream, keep_payloads), lambda row: "error" in row)
+    rows = chain.from_iterable(islice(run, 1) if damaged else run for damaged, run in runs)
+    return ({"record_id": f"{path}#{number}"} | row for number, row in enumerate(rows))
+
+
+def _stream_records(stream: BinaryIO, keep_payloads: bool) -> Iterator[dict]:
+    damaged = {"record_type": "damaged", "concurrent_to": []}
+    while True:
+        try:
+            if not (line := stream.readline()):
+                return
+            version = _VERSION_LINE.search(line)
+            if (line[: version.start()] if version else line).strip():
+                yield damaged | {"error": "Expected the start of a record."}
+            if version:
+                yield _next_record(stream, keep_payloads)
+        except (ValueError, zlib.error) as error:
+            yield damaged | {"error": str(error)}
+
+
+def _block(stream: BinaryIO, length: int) -> bytes:
+    if not 0 <= length <= _LONGEST_BLOCK:
+        raise ValueError("A record has no usable length.")
+    block, closing = stream.read(length), stream.read(len(LINE_END))
+    if len(block) < length or closing.strip(LINE_END.encode()):
+        # What was read in place of the block may hold the records that follow.
+        if stream.seekable():
+            stream.seek(-len(block) - len(closing), io.SEEK_CUR)
+        raise ValueError("A record is cut off, or has a wrong length.")
+    return block
 
 
 def _next_record(stream: BinaryIO, keep_payload: bool) -> dict:
@@ -126,9 +191,7 @@ def _next_record(stream: BinaryIO, keep_payload: bool) -> dict:
             row["concurrent_to"].append(value.strip())
         elif name in _COLUMN_OF_FIELD:
             row[_COLUMN_OF_FIELD[name]] = value.strip()
-    length, kind = int(row.get("content_length", -1)), row.get("content_type", "")
-    if length < 0 or len(payload := stream.read(length)) < length:
-        raise ValueError("A record has no length, or is cut off.")
+    payload, kind = _block(stream, int(row.get("content_length", -1))), row.get("content_type", "")
     if kind.startswith("application/http"):
         head, payload = [*_BLANK_LINE.split(payload, maxsplit=1), b""][:2]
         row["head"] = head.decode(errors="replace")

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -70,6 +71,30 @@ def test_damage_is_reported_after_the_sound_records(spark, tmp_path):
     assert rows_of(read_records(spark, str(tmp_path)), "record_type") == [("damaged",)] * 3 + [("resource",)] * 3
 
 
+def test_reading_goes_on_behind_damage(spark, tmp_path):
+    # Files broken on purpose in the middle or at the start. Random bytes make the members span several reads.
+    block = random.Random(1).randbytes(200_000)
+    before, broken, after = (made_record("resource", name, block=block) for name in ("before", "broken", "after"))
+    first, member, last = map(gzip.compress, (before, broken, after))
+    files = {
+        "cut.warc": before + broken[:-5000] + after,
+        "stray.warc": before + b"stray\ntext" + after,
+        "length.warc.gz": first + gzip.compress(broken.replace(b": 200000", b": " + b"9" * 15)) + last,
+        "cut.warc.gz": first + member[:-5000] + last,
+        "flipped.warc.gz": first + member[:9000] + bytes([member[9000] ^ 1]) + member[9001:] + last,
+        "start.warc.gz": member[1:] + first + last,
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(before + after))
+    records = read_records(spark, str(tmp_path))
+    sound = records.where("error IS NULL").groupBy("record_id", "payload_digest").count()
+    digest = hashlib.sha1(block).hexdigest()
+    assert rows_of(sound) == [("<after>", digest, len(files) + 1), ("<before>", digest, len(files) + 1)]
+    damaged = records.where("error IS NOT NULL").select(F.regexp_extract("record_id", "([^/]*)#", 1))
+    assert rows_of(damaged) == [(name,) for name in sorted(files)]
+
+
 def test_no_pages(spark, tmp_path):
     frame(spark, [], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert rows_of(archived_captures(spark, str(tmp_path))) == []
