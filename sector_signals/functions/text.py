@@ -1,7 +1,9 @@
 """Unicode-aware text expressions for headlines, names and outlets."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from sector_signals.functions.literals import strings
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 TITLE_KEY_LENGTH = 60
 
-_WORD_CHARACTERS = r"\p{L}\p{N}_"
+# Java tries the parts of a class in turn, so naming a to z first spares most characters the Unicode tables.
+_WORD_CHARACTERS = r"a-z[\p{L}\p{N}_]"
 
 
 def strip(text: Column | str) -> Column:
@@ -31,7 +34,7 @@ def words(text: Column | str) -> Column:
 
 def title_key(title: Column | str) -> Column:
     """What copies of a headline have in common once case, spacing, punctuation and suffixes are gone."""
-    return F.substring(F.regexp_replace(F.lower(title), f"[^{_WORD_CHARACTERS}]+", ""), 1, TITLE_KEY_LENGTH)
+    return F.substring(F.regexp_replace(F.lower(title), f"[^{_WORD_CHARACTERS}]", ""), 1, TITLE_KEY_LENGTH)
 
 
 def outlet(domain: Column | str) -> Column:
@@ -60,8 +63,7 @@ class TermSearch:
         """The findings in a text, as an array; empty for a null text."""
         if not self.terms:
             return strings([])
-        choices = "|".join(re.escape(term) for term in self.terms)
-        pattern = f"[^{_WORD_CHARACTERS}](?=({choices})(?![{_WORD_CHARACTERS}]))"
+        pattern = f"[^{_WORD_CHARACTERS}](?=({_any_of(self.terms)})(?![{_WORD_CHARACTERS}]))"
         padded = or_empty(F.concat(F.lit(" "), F.lower(text)))
         return F.regexp_extract_all(padded, F.lit(pattern), 1)
 
@@ -73,3 +75,13 @@ class TermSearch:
     def proves(self, findings: Column | str, terms: Iterable[str]) -> Column:
         """Whether the findings of ``scan`` show that one of ``terms`` occurs."""
         return F.arrays_overlap(findings, strings(self.evidence(terms)))
+
+
+def _any_of(terms: Sequence[str]) -> str:
+    """A pattern for distinct terms, longest first. They share their prefixes, so more terms hardly take more time."""
+    shared = commonprefix(terms)
+    if len(terms) == 1:
+        return re.escape(shared)
+    endings = sorted((term[len(shared) :] for term in terms), reverse=True)
+    branches = [_any_of(list(branch)) for _, branch in groupby(endings, lambda ending: ending[:1])]
+    return f"{re.escape(shared)}(?:{'|'.join(branches)})"

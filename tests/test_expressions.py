@@ -51,7 +51,7 @@ def test_title_key_keeps_accents_and_counts_characters(check):
 
 
 def test_term_search_agrees_with_one_pattern_per_term(check):
-    terms = ["a", "a b", "a b c", "ab", "b.", ".c", "B-c", "é", "c++", "a  b"]
+    terms = ["a", "a b", "a b c", "ab", "b.", ".c", "B-c", "é", "c++", "a  b", "😀", "😀a", "😁"]
     generator = random.Random(1)
     titles = {"".join(generator.choices("aAbcé  .-+_1𝐀😀", k=generator.randrange(9))) for _ in range(4000)}
     search = text.TermSearch(terms)
