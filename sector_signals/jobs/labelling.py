@@ -19,6 +19,8 @@ LABEL_STORE_SCHEMA = (
 BATCHES_PER_COMMIT = 100_000
 
 _LABEL_KEY = [*ARTICLE_KEY, "title_hash"]
+# Default labels lie in a partition of their own, so that retrying them rewrites none of the others.
+_ANSWERED, _DEFAULTED = "answered", "defaulted"
 
 
 def classify_headlines(
@@ -39,8 +41,8 @@ def classify_headlines(
     """
     spark = articles.sparkSession
     stored = _label_store(spark, out_dir)
-    if retry_failed and not stored.read().where("defaulted").isEmpty():
-        stored.replace(stored.read().where(~F.col("defaulted")))
+    if retry_failed and _DEFAULTED in stored.partitions:
+        stored.replace_partitions(stored.read([]), emptied=[_DEFAULTED])
 
     batched = batch_headlines(articles, arrival).withColumn("title_hash", F.md5("title"))
     pending = materialize(batched.join(stored.read(), _LABEL_KEY, "left_anti"))
@@ -77,7 +79,8 @@ def recover_labels(labelled: DataFrame, out_dir: str, labeller: Labeller | None
 
 
 def _label_store(spark: SparkSession, out_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{out_dir}/labels", LABEL_STORE_SCHEMA)
+    outcome = F.when(F.col("defaulted"), _DEFAULTED).otherwise(_ANSWERED)
+    return StoredTable(spark, f"{out_dir}/labels", LABEL_STORE_SCHEMA, outcome)
 
 
 def _recovered(spark: SparkSession, folder: str) -> DataFrame:

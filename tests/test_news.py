@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
-from sector_signals.jobs.labelling import classify_headlines
+from sector_signals.jobs.labelling import LABEL_STORE_SCHEMA, classify_headlines
 from sector_signals.jobs.news_ingest import NewsOptions, load_new_pages, store_history, store_labelled_articles
 from sector_signals.jobs.news_store import NewsStore
 from sector_signals.labellers import chat_labeller
@@ -187,8 +187,10 @@ def test_labelling_pays_once_per_article_and_confines_failures(spark, tmp_path):
         classify(45, "IPO", batches_per_commit=1)
     assert classify(45, "M&A", failing="t0") == [("IPO", False, 20), ("M&A", False, 20), ("Tese", True, 5)]
     assert classify(47, "Distress")[::3] == [("Distress", False, 2), ("Tese", True, 5)]
+    answered = StoredTable(spark, f"{tmp_path}/labels", LABEL_STORE_SCHEMA).partitions["answered"]
     retried = classify(47, "Distress", retry_failed=True)
     assert retried == [("Distress", False, 7), ("IPO", False, 20), ("M&A", False, 20)]
+    assert StoredTable(spark, f"{tmp_path}/labels", LABEL_STORE_SCHEMA).partitions["answered"][:-1] == answered
 
 
 def test_a_copy_that_replaces_an_article_gets_the_label_of_its_own_title(spark, tmp_path):
