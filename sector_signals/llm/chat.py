@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.llm.columns import let, or_empty, running, span
+from sector_signals.scaling.ordering import number_rows
 
 _VERBATIM, _ESCAPE_CONTROLS, _ESCAPE_REFERENCES = range(3)
 _BREAK = "\n"
@@ -99,13 +100,15 @@ def format_chats(
     role and text. Repeated rows are all kept, a null role or text is empty, and null ids make one conversation.
 
     Turns are rendered and checked where they lie; only joining them up needs a conversation in one row. Where
-    that may be too large, ``turns_per_part`` gives a row for each ``part`` of so many turn numbers instead.
+    that may be too large, ``turns_per_part`` gives a row for each ``part`` of so many turns instead, from 0.
+    The turns are then counted in parallel, so no task holds a whole conversation, whatever its turn numbers are.
     """
     role, text, turn = or_empty("role"), or_empty("text"), F.col("turn")
-    keys = ["conv_id", F.floor(turn / turns_per_part).alias("part")] if turns_per_part else ["conv_id"]
+    names = ["conv_id"]
+    if turns_per_part:
+        turns, names = _in_parts(turns, turns_per_part), ["conv_id", "part"]
     fields = [role.alias("role"), text.alias("text"), template.render(role, text).alias("rendered")]
-    rendered = turns.select(*keys, F.struct(turn.isNull().alias("unnumbered"), turn, *fields).alias("entry"))
-    names = rendered.columns[:-1]
+    rendered = turns.select(*names, F.struct(turn.isNull().alias("unnumbered"), turn, *fields).alias("entry"))
     chats = rendered.groupBy(*names).agg(F.sort_array(F.collect_list("entry")).alias("source"))
     chats = chats.withColumn("formatted", F.array_join("source.rendered", ""))
 
@@ -118,6 +121,14 @@ def format_chats(
     return chats.select(*names, "formatted", let(template.parse(F.col("formatted")), checked_mask).alias("loss_mask"))
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    # Within a struct a null id is a key like any other, and the partition lets identical rows spread over ranges.
+    places = F.struct("conv_id").alias("chat"), F.spark_partition_id().alias("partition")
+    plain = turns.select(*places, "conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    numbered = number_rows(plain, ["chat"], [F.col("turn").asc_nulls_last(), "role", "text", "partition"], "number")
+    return numbered.withColumn("part", F.floor((F.col("number") - 1) / turns_per_part))
+
+
 def _reference(character: str) -> str:
     return f"&#{ord(character)};"
 

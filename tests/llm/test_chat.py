@@ -59,6 +59,15 @@ def test_the_parts_of_a_long_conversation_make_up_the_whole(spark):
     assert len(parts) == 3 and [("".join(text for _, text in parts),)] == rows_of(format_chats(turns), "formatted")
 
 
+def test_parts_stay_bounded_when_turn_numbers_are_tied_or_missing(spark):
+    rows = [(None, [7, None, -50][n % 3], "user", str(n % 40)) for n in range(250)] + [(1, 10**9, None, None)]
+    turns = turns_of(spark, rows)
+    parts = rows_of(format_chats(turns, turns_per_part=100), "conv_id", "part", "formatted")
+    sizes = [(chat, part, text.count(TEMPLATE.start)) for chat, part, text in parts]
+    assert sizes == [(None, 0, 100), (None, 1, 100), (None, 2, 50), (1, 0, 1)]
+    assert "".join(row[2] for row in parts) == "".join(row[1] for row in rows_of(format_chats(turns)))
+
+
 def test_text_against_the_grammar_is_rejected(spark):
     broken = ["plain", "<|im_start|>a\nopen", "<|im_start|>a<|im_end|>\n", "<|im_start|>a\n<|im_start|>b\n<|im_end|>\n"]
     assert rows_of(frame(spark, zip(broken), "text string").select(TEMPLATE.parse(F.col("text")))) == [(None,)] * 4
