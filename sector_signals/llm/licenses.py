@@ -1,8 +1,8 @@
 """Licence scans by canonical digest, in the spirit of the SPDX matching guidelines.
 
 A text is reduced to what carries its meaning: words in lower case and in one spelling, without punctuation, list
-markers and copyright lines. The SHA-256 of that form is hash-joined to those of known licences. A match is thus
-exact: changing a single word of a licence, as in adding a "not", makes it unknown.
+markers, copyright lines and the holder's name in a ban on endorsements. The SHA-256 of that form is hash-joined to
+those of known licences. A match is thus exact: changing any other word, as in adding a "not", makes it unknown.
 
 The entire text is looked up, and so is each entire paragraph and line, where a notice stands inside a document.
 """
@@ -56,6 +56,12 @@ _LIST_MARKER = re.compile(r"\W*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s")
 # A statement of copyright has a sign, a year or a blank for one; a wrapped "copyright notice, this list" has none.
 _COPYRIGHT_LINE = re.compile(r"[^\w©(]*+(?:©|\(c\)\s*\d{4}|copyright[\s:]*+(?:©|\(c\)|\d{4}|[\[<{]))")
 _RESERVATION = "all rights reserved"
+# The two usual wordings of the third BSD clause, into which each holder writes its own name.
+_NAMED_BAN = re.compile(
+    r"(?:neither the name of (?:\w+ ){1,12}?nor the names of its contributors may|the name of (?:\w+ ){1,12}?may not)"
+    r"(?= be used to endorse)"
+)
+_STANDARD_BAN = "neither the name of the copyright holder nor the names of its contributors may"
 _UNIT = pa.struct([("line", pa.int32()), ("scope", pa.string()), ("digest", pa.binary())])
 
 
@@ -106,6 +112,8 @@ def _unit(scope: str, lines: list[tuple[int, str]]) -> tuple[int, str, bytes]:
     words = " ".join(line for _, line in lines if line != _RESERVATION) or _RESERVATION
     for phrase, standard in EQUIVALENT_PHRASES.items():
         words = words.replace(phrase, standard)
+    if "endorse" in words:
+        words = _NAMED_BAN.sub(_STANDARD_BAN, words)
     return lines[0][0], scope, hashlib.sha256(words.encode()).digest()
 
 

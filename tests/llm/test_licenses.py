@@ -29,6 +29,15 @@ def test_whole_texts_paragraphs_and_lines_are_looked_up(spark):
     assert found == dict(enumerate(expected for _, expected in cases))
 
 
+def test_a_holder_may_write_its_name_into_the_ban_on_endorsements_but_not_lift_it(spark):
+    standard = "Neither the name of the copyright holder nor the names of its contributors may"
+    bans = [standard.replace("the copyright holder", "Made-Up & Sons, Inc."), "The name of the author may not"]
+    bans += ["The name of the author may"]
+    docs = documents(spark, [(n, TEXTS["BSD-3-Clause"].replace(standard, ban)) for n, ban in enumerate(bans)])
+    known = [(1, "text", "BSD-3-Clause")]
+    assert matches(scan_licenses(docs)) == {0: known, 1: known, 2: []}
+
+
 def test_an_own_catalog_with_odd_rows(spark, either_path):
     entries = [("A", "Do as you like."), ("A", "do as you like"), ("B", "DO AS YOU LIKE!"), ("C", None), (None, "x")]
     catalog = with_clashes(frame(spark, entries, "license_id string, text string"))
