@@ -3,6 +3,9 @@
 Running prose is full of common words, whereas menus and lists have few. Each common word anchors a signature: itself
 and a chain of the content words after it. A document's fingerprint is its set of signatures, and the likeness of two
 is the Jaccard similarity of their sets.
+
+One changed word can alter any share of a text's signatures, so no likeness of fingerprints is low enough to hold all
+near copies. To find those, the same matcher is given the sets of word shingles.
 """
 
 import math
@@ -11,16 +14,19 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sector_signals.llm.columns import let, plain_words
+from sector_signals.llm.columns import let, or_empty, plain_words
 from sector_signals.llm.common_words import COMMON_WORDS
+from sector_signals.llm.decontamination import shingle_hashes
 from sector_signals.llm.documents import document_key, freeing_shuffles, skew_join, with_class_leaders
 from sector_signals.scaling.graphs import connected_components
-from sector_signals.scaling.joins import salted_join
+from sector_signals.scaling.joins import Lookup, salted_join
 from sector_signals.sources.scratch import ScratchTable, frees_scratch, materialize
 from sector_signals.tuning import tuning
 
 # Bounds are loosened by this much, so that rounding never prunes a pair that lies just on the threshold.
 _TOLERANCE = 1e-9
+# The shingles counted to rule a text out, as a multiple of those a near copy may lack. It changes only the cost.
+_COUNTED_PER_LACKING = 1.6
 
 
 def spot_signatures(
@@ -74,6 +80,50 @@ def spot_classes(docs: DataFrame, threshold: float = 0.8, signatures: Column | N
         return _classes(docs, threshold, spot_signatures(F.col("text")) if signatures is None else signatures)
 
 
+def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+    """For each row its ``doc_id``, the ``text_md5`` of its text, and its ``class_id``.
+
+    The class is the least ``doc_id`` that near copies lead to: texts whose sets of word shingles have a Jaccard
+    similarity of at least ``threshold``. None is missed. Case and punctuation are ignored, a text shorter than a
+    shingle is like only those of the same words, and null is the empty text. Repeated rows are repeated in the result.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    distinct = F.array_distinct(shingle_hashes(F.col("text"), shingle_words))
+    shingles = let(distinct, lambda own: F.when(F.size(own) > 0, own).otherwise(F.array(F.xxhash64(own))))
+    with freeing_shuffles(docs.sparkSession):
+        return _copy_classes(docs, threshold, shingles)
+
+
+@frees_scratch
+def _copy_classes(docs: DataFrame, threshold: float, shingles: Column) -> DataFrame:
+    node = F.md5(or_empty("text")).alias("node")
+    texts, members = docs.select(node, "text"), materialize(docs.select(document_key(docs).alias("key"), node))
+    nodes = members.select(F.xxhash64("node").alias("owner"), "node").distinct()
+    suspects = Lookup(nodes.join(_solitary(texts, threshold, shingles), "owner", "left_anti").select("node"))
+    sets = suspects.join(texts, ["node"], "left_semi", stored=True).dropDuplicates(["node"])
+    sets = sets.select("node", shingles.alias("signatures"))
+    sets = materialize(sets.withColumn("number", F.monotonically_increasing_id()))
+    classed = with_class_leaders(members, _Matcher(sets, threshold).links())
+    return classed.select("key.doc_id", F.col("node").alias("text_md5"), F.col("leader.doc_id").alias("class_id"))
+
+
+def _solitary(texts: DataFrame, threshold: float, shingles: Column) -> DataFrame:
+    """The hashed node, as ``owner``, of texts that have too many shingles to themselves to have a near copy.
+
+    Only one range of hashes is counted, over all texts. That gives a lower bound, so no text is ruled out wrongly.
+    """
+    greatest = min(int((_COUNTED_PER_LACKING * (1 - threshold) - 0.5) * 2**64), 2**63 - 1)
+    counted, size = F.filter("shingles", lambda value: value <= greatest), F.col("size")
+    sets = texts.select(F.xxhash64("node").alias("owner"), shingles.alias("shingles"))
+    sets = sets.select("owner", F.size("shingles").alias("size"), counted.alias("counted"))
+    holders = sets.select("owner", "size", F.explode_outer("counted").alias("shingle")).groupBy("shingle")
+    holders = holders.agg(F.min("owner").alias("owner"), F.max("owner").alias("last"), F.min("size").alias("size"))
+    tallies = holders.where(F.col("owner") == F.col("last")).groupBy("owner")
+    tallies = tallies.agg(F.min("size").alias("size"), F.count("shingle").alias("own"))
+    return tallies.where(size - F.col("own") < size * threshold * (1 - _TOLERANCE)).select("owner")
+
+
 @frees_scratch
 def _classes(docs: DataFrame, threshold: float, signatures: Column) -> DataFrame:
     signed = docs.select(document_key(docs).alias("key"), signatures.alias("signatures"))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sector_signals.llm.common_words import COMMON_WORDS
-from sector_signals.llm.spot_signatures import digest, likeness, spot_classes, spot_signatures
+from sector_signals.llm.spot_signatures import digest, likeness, near_copy_classes, spot_classes, spot_signatures
 from tests.llm.corpora import documents, edited, least_reachable, prose
+from tests.llm.test_decontamination import shingles_of
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -55,5 +56,22 @@ def test_classes_are_those_of_comparing_all_pairs(spark, threshold):
     assert_same_rows(rows_of(found, "doc_id", "class_id"), [(row[0], least) for row, least in zip(rows, expected)])
 
 
+@pytest.mark.parametrize("threshold, paths", [(0.8, "spark"), (0.3, "large_data_paths")])
+def test_near_copies_are_those_of_comparing_all_shingle_sets(spark, request, threshold, paths):
+    request.getfixturevalue(paths)
+    listing = " ".join(f"item{n}" for n in range(100))
+    texts = [f"the {listing}", f"the {listing.replace('item1 ', 'other ')}"]
+    assert jaccard(*map(signatures_of, texts)) == 0 and jaccard(*map(shingles_of, texts)) > 0.9
+    texts += [edited(prose(size, size), n % 4, n) for size in (40, 90, 150) for n in range(8)]
+    texts += [" ".join(prose(14, 5).split()[:words]) for words in (12, 14)]
+    rows = [*enumerate([*texts, prose(200, 7), None, "", "?!", "one two", "One, two!", "two one"])]
+    rows += [(3, texts[3]), (3, texts[20]), (None, texts[12]), (None, "nameless")]
+    sets = [(doc_id, frozenset(shingles_of(text) or {()})) for doc_id, text in rows]
+    expected = least_reachable(sets, lambda a, b: jaccard(a, b) >= threshold)
+    found = near_copy_classes(documents(spark, rows), threshold)
+    assert_same_rows(rows_of(found, "doc_id", "class_id"), [(row[0], least) for row, least in zip(rows, expected)])
+
+
 def test_no_documents(spark):
     assert rows_of(spot_classes(documents(spark, []))) == []
+    assert rows_of(near_copy_classes(documents(spark, []))) == []
