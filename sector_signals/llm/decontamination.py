@@ -10,6 +10,7 @@ shrink as the document grows, so sketches of one fixed length would lose a short
 - A pair whose sketches share enough hashes is checked exactly. No contained item fails that first test.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sector_signals.llm.columns import let, plain_words
 from sector_signals.llm.documents import keyed
-from sector_signals.scaling.bounded import collect_bounded
+from sector_signals.scaling.bounded import collect_bounded, distinct_values
 from sector_signals.scaling.joins import Lookup
 
 # The hashes that a sketch has beyond those which may be missing. One stray shingle thus makes no candidate.
@@ -30,8 +31,8 @@ _FILTER_BITS_PER_HASH = 3
 def contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """For each row its ``doc_id`` and ``matches``: the ``item_id`` and ``containment`` of each item that it contains.
 
-    ``benchmark`` has an ``item_id`` and a ``text``. Case and punctuation are ignored. A text shorter than a shingle
-    is a single shingle, so such an item matches only documents of the very same words; one without words matches
+    ``benchmark`` has an ``item_id`` and a ``text``. Case and punctuation are ignored. An item shorter than a shingle
+    is a single shingle, and matches the documents that have its words in a row; one without words matches
     nothing. A repeated item counts once, whereas repeated documents are repeated in the result.
     """
     return _with_matches(docs, benchmark, threshold, shingle_words).select("key.doc_id", "matches")
@@ -44,14 +45,15 @@ def drop_contaminated(
     return _with_matches(docs, benchmark, threshold, shingle_words).where(F.size("matches") == 0).select("document.*")
 
 
-def shingle_hashes(text: Column, shingle_words: int) -> Column:
-    """The 64-bit hash of each run of ``shingle_words`` words, repeats included."""
+def shingle_hashes(text: Column, shingle_words: int, other_lengths: Sequence[int] = ()) -> Column:
+    """The 64-bit hash of each run of ``shingle_words`` words, and of each of ``other_lengths``, repeats included."""
 
-    def hashes(words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        return F.transform(starts, lambda _, i: F.xxhash64(F.slice(words, i + 1, shingle_words)))
+    def hashes(words: Column, length: int) -> Column:
+        starts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(1)))
+        return F.transform(starts, lambda _, i: F.xxhash64(F.slice(words, i + 1, length)))
 
-    return let(plain_words(text), hashes)
+    lengths = [shingle_words, *other_lengths]
+    return let(plain_words(text), lambda words: reduce(F.concat, [hashes(words, length) for length in lengths]))
 
 
 def sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -70,8 +72,9 @@ def sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def _with_matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    documents, shingles = keyed(docs), shingle_hashes(F.col("document.text"), shingle_words)
     items = Lookup(_sketched_items(benchmark, threshold, shingle_words))
+    short_lengths = distinct_values(items.table.where(F.col("length") < shingle_words), "length", "item lengths")
+    documents, shingles = keyed(docs), shingle_hashes(F.col("document.text"), shingle_words, short_lengths)
     pairs = _candidates(documents.select("key", shingles.alias("shingles")), items.table, threshold)
     suspects = items.join(pairs, ["item"]).groupBy("key")
     suspects = Lookup(suspects.agg(F.collect_list(F.struct("item_id", "shingles")).alias("items")))
@@ -87,15 +90,16 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shing
 
 
 def _sketched_items(benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """Each item's ``shingles``, size ``partition`` and ``sketch``, and the hits that a containing document has."""
+    """Each item's ``shingles``, their ``length``, its ``partition`` and ``sketch``, and the hits of a match."""
 
     def may_lack(size: Column) -> Column:
         return size - F.greatest(F.floor(size * threshold), F.lit(1))
 
     shingles = F.sort_array(F.array_distinct(shingle_hashes(F.col("text"), shingle_words)))
+    length = F.least(F.size(plain_words(F.col("text"))), F.lit(shingle_words))
     size, largest = F.size("shingles"), F.pow(2, F.col("partition") + 1)
     return (
-        benchmark.select("item_id", shingles.alias("shingles"))
+        benchmark.select("item_id", shingles.alias("shingles"), length.alias("length"))
         .distinct()
         .where(size > 0)
         .withColumns({"item": F.monotonically_increasing_id(), "partition": F.floor(F.log2(size + 0.5))})

@@ -12,9 +12,9 @@ from tests.support import assert_same_rows, frame, rows_of
 BENCHMARK = "item_id bigint, text string"
 
 
-def shingles_of(text: str | None) -> set:
+def shingles_of(text: str | None, length: int = 5) -> set:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[start : start + length]) for start in range(max(len(words) - length + 1, bool(words)))}
 
 
 @pytest.mark.parametrize("threshold, paths", [(0.8, "spark"), (0.4, "large_data_paths")])
@@ -28,7 +28,7 @@ def test_matches_are_those_of_comparing_all_pairs(spark, request, threshold, pat
     items += [items[1], (400, None), (401, "?!"), (402, items[2][1])]
 
     def matches(text: str | None) -> list[dict]:
-        own = shingles_of(text)
+        own = set().union(*[shingles_of(text, length) for length in range(1, 6)])
         shares = {item: len(own & wanted) / len(wanted) for item, body in items if (wanted := shingles_of(body))}
         return [{"item_id": item, "containment": share} for item, share in sorted(shares.items()) if share >= threshold]
 
@@ -36,6 +36,14 @@ def test_matches_are_those_of_comparing_all_pairs(spark, request, threshold, pat
     assert_same_rows(rows_of(found), [(doc_id, matches(text)) for doc_id, text in rows])
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, either_path):
+    items = frame(spark, [(1, "zebra"), (2, "red fox"), (3, "one small step"), (4, "to be or not")], BENCHMARK)
+    texts = [f"Zebra! {prose(30, 1)}", f"{prose(30, 2)} RED, fox {prose(30, 3)}", f"{prose(30, 4)} one small step"]
+    texts += ["to be or not to be", "a red fox", f"fox red zebras one small {prose(30, 5)} to be or"]
+    found = contamination(documents(spark, list(enumerate(texts))), items).select("doc_id", "matches.item_id")
+    assert rows_of(found) == list(enumerate([[1], [2], [3], [4], [2], []]))
+
+
 def test_the_filter_passes_every_wanted_hash_and_few_others(spark):
     wanted, others = 4_000_000, 1_000_000
     rows = spark.range(wanted + others).select((F.col("id") < wanted).alias("wanted"), F.xxhash64("id").alias("hash"))
