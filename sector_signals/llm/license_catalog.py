@@ -1,6 +1,8 @@
 """Known licence texts and notices under their SPDX identifiers. Further ones can be given as a table."""
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -93,11 +95,27 @@ _OPENINGS = [
     "This work is licensed under",
     "This project is licensed under",
 ]
+# What follows this line tells how to apply a licence. Copies often leave it out or fill it in.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_WRAP = re.compile(r"(?<=\S) *\n *(?=\S)")
+
+
+def full_texts() -> dict[str, str]:
+    """The entire texts of the long licences, by identifier."""
+    paths = (files(__package__) / "license_texts").iterdir()
+    return dict(sorted((path.name.removesuffix(".txt"), path.read_text("utf-8")) for path in paths))
 
 
 def known_licenses() -> Iterator[tuple[str, str]]:
-    """Pairs of an identifier and a text: the texts above, also under a title, and one-line notices for each name."""
+    """Pairs of an identifier and a text: the texts above, also under a title, and one-line notices for each name.
+
+    The long licences come entire and without their appendix, each also with one line to a paragraph.
+    """
     yield from TEXTS.items()
+    for identifier, text in full_texts().items():
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for form in dict.fromkeys([text, terms + end, terms]):
+            yield from ((identifier, form), (identifier, _WRAP.sub(" ", form)))
     for identifier, names in _names():
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         for name in [identifier, *names]:

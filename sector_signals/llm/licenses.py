@@ -5,13 +5,15 @@ markers, copyright lines and the holder's name in a ban on endorsements. The SHA
 those of known licences. A match is thus exact: changing any other word, as in adding a "not", makes it unknown.
 
 The entire text is looked up, and so is each entire paragraph and line, where a notice stands inside a document.
+Any other run of lines or paragraphs is looked up if its canonical form is as long as that of a known licence.
 """
 
 import hashlib
 import re
 import unicodedata
-from collections.abc import Iterator
-from itertools import groupby
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from sector_signals.llm.columns import or_empty
 from sector_signals.llm.license_catalog import known_licenses
+from sector_signals.scaling.bounded import distinct_values
 from sector_signals.scaling.joins import Lookup
 
 # Spellings that do not change a licence, and the one that stands for them.
@@ -62,7 +65,8 @@ _NAMED_BAN = re.compile(
     r"(?= be used to endorse)"
 )
 _STANDARD_BAN = "neither the name of the copyright holder nor the names of its contributors may"
-_UNIT = pa.struct([("line", pa.int32()), ("scope", pa.string()), ("digest", pa.binary())])
+_REWORDED = re.compile("|".join([_NAMED_BAN.pattern, *EQUIVALENT_PHRASES]))
+_UNIT = pa.struct([("line", pa.int32()), ("scope", pa.string()), ("digest", pa.binary()), ("words", pa.int32())])
 
 
 def standard_catalog(spark: SparkSession) -> DataFrame:
@@ -73,29 +77,32 @@ def standard_catalog(spark: SparkSession) -> DataFrame:
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """One row per ``doc_id`` with its ``matches``: a first ``line``, from 1, a ``scope`` and a ``license_id`` each.
 
-    The scope is ``text``, ``paragraph`` or ``line``, the widest that has just the licence in it. ``catalog`` has a
-    ``license_id`` and a ``text`` per row, and replaces the ``standard_catalog``. Rows with the same id, or with none,
-    are reported together, and a repeated match once. Null and empty texts match nothing, also in the catalog.
+    The scope is ``text``, ``paragraph`` or ``line``, the widest that has just the licence in it, or else ``passage``:
+    any other run of lines, within a paragraph or across several. ``catalog`` has a ``license_id`` and a ``text`` per
+    row, and replaces the ``standard_catalog``. Rows with the same id, or with none, are reported together, and a
+    repeated match once. Null and empty texts match nothing, also in the catalog.
     """
     catalog = standard_catalog(docs.sparkSession) if catalog is None else catalog
-    known = catalog.select("license_id", F.get(_digests(F.col("text")), 0)["digest"].alias("digest")).distinct()
-    units = docs.select("doc_id", _digests(F.col("text")).alias("units")).select("doc_id", F.inline_outer("units"))
+    entries = catalog.select("license_id", F.get(_digests(F.col("text")), 0).alias("whole"))
+    known = Lookup(entries.select("license_id", "whole.digest", "whole.words").distinct())
+    lengths = distinct_values(known.table.dropna(), "words", "lengths of licences")
+    units = docs.select("doc_id", _digests(F.col("text"), lengths).alias("units"))
     match = F.when(F.col("license_id").isNotNull(), F.struct("line", "scope", "license_id"))
-    matched = Lookup(known).join(units, ["digest"], "left")
+    matched = known.join(units.select("doc_id", F.inline_outer("units")).drop("words"), ["digest"], "left")
     return matched.groupBy("doc_id").agg(F.sort_array(F.collect_set(match)).alias("matches"))
 
 
-def _digests(text: Column) -> Column:
+def _digests(text: Column, lengths: Sequence[int] = ()) -> Column:
     @F.arrow_udf(from_arrow_type(pa.list_(_UNIT)))
     def digests(contents: pa.Array) -> pa.Array:
-        units = [list(_units(content.as_py().decode(errors="replace"))) for content in contents]
+        units = [list(_units(content.as_py().decode(errors="replace"), lengths)) for content in contents]
         return pa.array(units, pa.list_(_UNIT))
 
     return digests(or_empty(text).cast("binary"))
 
 
-def _units(text: str) -> Iterator[tuple[int, str, bytes]]:
-    """The digest of the whole text first, and then of those paragraphs and lines that are less than it."""
+def _units(text: str, lengths: Sequence[int]) -> Iterator[tuple[int, str, bytes, int]]:
+    """The digest of the whole text first, and then of those paragraphs, lines and passages that are less than it."""
     lines = enumerate(map(_canonical_line, unicodedata.normalize("NFKC", text).lower().splitlines()), 1)
     paragraphs = [list(run) for has_words, run in groupby(lines, lambda line: bool(line[1])) if has_words]
     if paragraphs:
@@ -105,16 +112,48 @@ def _units(text: str) -> Iterator[tuple[int, str, bytes]]:
             yield _unit("paragraph", paragraph)
         if len(paragraph) > 1:
             yield from (_unit("line", [line]) for line in paragraph)
+    if paragraphs and lengths:
+        yield from (_unit("passage", passage) for passage in _passages(paragraphs, lengths))
+
+
+def _passages(paragraphs: list[list[tuple[int, str]]], lengths: Sequence[int]) -> Iterator[list[tuple[int, str]]]:
+    """The runs of several lines, other than a paragraph or the text, with one of the sorted ``lengths`` in words."""
+    paragraphs = [[line for line in paragraph if line[1] != _RESERVATION] for paragraph in paragraphs]
+    lines = [line for paragraph in paragraphs for line in paragraph]
+    entire = {(0, len(lines)), *pairwise(accumulate(map(len, paragraphs), initial=0))}
+    starts, ends = _word_places([line for _, line in lines])
+    stops_at: dict[int, list[int]] = {}
+    for stop, end in enumerate(ends, 1):
+        stops_at.setdefault(end, []).append(stop)
+    furthest = max(ends, default=0)
+    for first, start in enumerate(starts[:-1]):
+        for length in lengths[: bisect_right(lengths, furthest - start)]:
+            for stop in stops_at.get(start + length, ()):
+                if stop > first + 1 and (first, stop) not in entire:
+                    yield lines[first:stop]
+
+
+def _word_places(lines: list[str]) -> tuple[list[int], list[int]]:
+    """Where each line starts and ends, in canonical words. A rewording counts in the runs that hold all of it."""
+    reworded = list(_REWORDED.finditer(" ".join(lines)))
+    gains = [0, *accumulate(_standardised(match[0]).count(" ") - match[0].count(" ") for match in reworded)]
+    words = [0, *accumulate(line.count(" ") + 1 for line in lines)]
+    places = list(zip(words, accumulate((len(line) + 1 for line in lines), initial=0)))
+    starts = [count + gains[bisect_left(reworded, at, key=re.Match.start)] for count, at in places[:-1]]
+    ends = [count + gains[bisect_left(reworded, at, key=re.Match.end)] for count, at in places[1:]]
+    return starts, ends
+
+
+def _unit(scope: str, lines: list[tuple[int, str]]) -> tuple[int, str, bytes, int]:
+    # The reservation belongs to the copyright line above it, and says something only on its own.
+    words = _standardised(" ".join(line for _, line in lines if line != _RESERVATION) or _RESERVATION)
+    return lines[0][0], scope, hashlib.sha256(words.encode()).digest(), words.count(" ") + 1
 
 
-def _unit(scope: str, lines: list[tuple[int, str]]) -> tuple[int, str, bytes]:
-    # The reservation belongs to the copyright line above it, and says something only on its own.
-    words = " ".join(line for _, line in lines if line != _RESERVATION) or _RESERVATION
+def _standardised(words: str) -> str:
     for phrase, standard in EQUIVALENT_PHRASES.items():
         words = words.replace(phrase, standard)
-    if "endorse" in words:
-        words = _NAMED_BAN.sub(_STANDARD_BAN, words)
-    return lines[0][0], scope, hashlib.sha256(words.encode()).digest()
+    return _NAMED_BAN.sub(_STANDARD_BAN, words) if "endorse" in words else words
 
 
 def _canonical_line(line: str) -> str:

@@ -2,7 +2,7 @@
 
 import textwrap
 
-from sector_signals.llm.license_catalog import RIGHTS_RESERVED, TEXTS
+from sector_signals.llm.license_catalog import RIGHTS_RESERVED, TEXTS, full_texts
 from sector_signals.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, prose, with_clashes
 from tests.support import frame, rows_of
@@ -38,6 +38,30 @@ def test_a_holder_may_write_its_name_into_the_ban_on_endorsements_but_not_lift_i
     assert matches(scan_licenses(docs)) == {0: known, 1: known, 2: []}
 
 
+def test_long_licences_are_known_entire_and_without_their_appendix(spark):
+    texts = full_texts()
+    assert {"Apache-2.0", "MPL-2.0", "GPL-3.0-only"} <= texts.keys()
+    cases = [*texts.items(), ("Apache-2.0", texts["Apache-2.0"].partition("APPENDIX")[0])]
+    # The change of wording is made up for the test.
+    rows = [*enumerate(text for _, text in cases), (-1, texts["MPL-2.0"].replace("hereby grants", "never grants"))]
+    found = matches(scan_licenses(documents(spark, rows)))
+    entire = {doc_id: name for doc_id, own in found.items() for _, scope, name in own if scope == "text"}
+    assert entire == dict(enumerate(name for name, _ in cases))
+
+
+def test_a_licence_of_several_paragraphs_is_found_inside_a_document(spark):
+    named = TEXTS["BSD-3-Clause"].replace("the copyright holder nor", "Made-Up & Sons\n\nof Nowhere, Inc. nor")
+    cases = [(name, TEXTS[name]) for name in ("MIT", "BSD-2-Clause", "Apache-2.0")]
+    cases += [("BSD-3-Clause", named), ("MIT", TEXTS["MIT"].replace("NONINFRINGEMENT", "NON-\nINFRINGEMENT"))]
+    cases += [("MPL-2.0", full_texts()["MPL-2.0"])]
+    before, after = f"{prose(40, 1)} per cent sub", prose(40, 2)
+    texts = [("\n" * breaks).join([before, text, after]) for breaks in (1, 2) for _, text in cases]
+    expected = [[(1 + breaks, "passage", name)] for breaks in (1, 2) for name, _ in cases]
+    # The change of wording is made up for the test.
+    texts.append(texts[0].replace("is hereby", "is never"))
+    assert matches(scan_licenses(documents(spark, list(enumerate(texts))))) == dict(enumerate([*expected, []]))
+
+
 def test_an_own_catalog_with_odd_rows(spark, either_path):
     entries = [("A", "Do as you like."), ("A", "do as you like"), ("B", "DO AS YOU LIKE!"), ("C", None), (None, "x")]
     catalog = with_clashes(frame(spark, entries, "license_id string, text string"))
