@@ -3,13 +3,17 @@
 The unlabelled text is a blend of good and bad. Given the share of good in it, the class prior, the risk on bad text
 is that on the blend less the prior times that on trusted text. The classifier minimises this unbiased risk, kept
 from going negative (Kiryo and others, 2017). The prior is found by best-bin estimation (Garg and others, 2021).
+
+The unlabelled text is the whole corpus. Since every step is then a pass over its traits, a sample supplies the first
+weights, from which Newton's method needs only a few steps to the minimum.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +25,18 @@ from sector_signals.sources.scratch import materialize, scratch_scope
 _STEPS = 300
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1e-3
-# A trait that hardly varies in the sample is not magnified beyond this.
+# A trait that hardly varies in the corpus is not magnified beyond this.
 _LEAST_DEVIATION = 0.04
 # The chance with which the bound that chooses the best bin may fail.
 _BOUND_FAILURE = 0.1
+# The minimum is reached when a step promises to lower the risk by less than this.
+_LEAST_GAIN = 1e-12
+_LEAST_CURVATURE = 1e-9
+# The last digits of a sum depend on the order in which tasks finish, and are kept out of the model.
+_DECIMALS = 7
+
+# From margins and their scores: the loss, and its first and second derivative by the margin.
+Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -43,9 +55,9 @@ class QualityModel:
 def fit_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = 50_000) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is listed in ``trusted``, with all documents as the unlabelled text.
 
-    The weights are fitted on at most ``sample_rows`` documents of either kind, drawn by hash; the prior is counted
-    over all documents. Repeated and null ids in ``trusted`` add nothing. With fewer than two trusted documents
-    nothing can be learned, and every text scores 1.
+    At most ``sample_rows`` trusted documents are used, drawn by hash. The traits' centre and scale, the risk on
+    unlabelled text and the prior cover all documents. Repeated and null ids in ``trusted`` add nothing. With fewer
+    than two trusted documents nothing can be learned, and every text scores 1.
     """
     with scratch_scope():
         corpus = materialize(docs.select("doc_id", text_traits(F.col("text")).alias("traits")))
@@ -53,10 +65,9 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = 50_000)
         positives = _sample(known, sample_rows)
         if len(positives) < 2:
             return QualityModel((), math.inf, 1.0)
-        unlabelled = _sample(corpus, sample_rows)
-        ranking = _fit(positives[::2], unlabelled, _separation_slopes)
-        prior = _best_bin_prior(corpus, positives[1::2], *ranking)
-    weights, bias = _fit(positives, unlabelled, lambda p, u: non_negative_risk_slopes(p, u, prior))
+        learner = _Learner(corpus, positives.shape[1], sample_rows)
+        prior = _best_bin_prior(corpus, positives[1::2], *learner.ranking(positives[::2]))
+        weights, bias = learner.classifier(positives, prior)
     return QualityModel(tuple(weights.tolist()), bias, prior)
 
 
@@ -83,27 +94,130 @@ def _separation_slopes(positive: np.ndarray, unlabelled: np.ndarray) -> list[np.
     return [(positive - 1) / len(positive), unlabelled / len(unlabelled)]
 
 
-def _fit(
-    positives: np.ndarray, unlabelled: np.ndarray, slopes: Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
-) -> tuple[np.ndarray, float]:
-    """The weights and bias that Adam reaches on standardised traits, expressed for the traits as they are.
+class _Learner:
+    """Fits against all rows of a written table of traits, on standardised traits and with a last weight as bias.
 
     A text is centred in proportion to its evidence, so a short one looks ordinary and not like an outlier.
     """
-    centre = unlabelled.sum(axis=0) / (unlabelled[:, -1].sum() or 1)
-    centred = [rows - rows[:, -1:] * centre for rows in (positives, unlabelled)]
-    scale = np.maximum(centred[1].std(axis=0), _LEAST_DEVIATION)
-    sets = [np.column_stack([rows / scale, np.ones(len(rows))]) for rows in centred]
-    weights, mean, square = np.zeros((3, len(centre) + 1))
+
+    def __init__(self, corpus: DataFrame, width: int, sample_rows: int):
+        self._corpus = corpus.select("traits")
+        traits = [F.col("traits")[place] for place in range(width)]
+        self._count, *sums = corpus.agg(F.count("*"), *map(F.sum, traits)).first()
+        centre = np.array(sums) / (sums[-1] or 1)
+        deviations = [F.stddev_pop(trait - traits[-1] * mean) for trait, mean in zip(traits, centre.tolist())]
+        self._basis = np.eye(width)
+        self._basis[-1] -= centre
+        self._basis /= np.maximum(list(corpus.agg(*deviations).first()), _LEAST_DEVIATION)
+        self._drawn = _standardised(_sample(corpus, sample_rows), self._basis)
+
+    def ranking(self, positives: np.ndarray) -> tuple[np.ndarray, float]:
+        """The weights and bias of least logistic loss in telling trusted from unlabelled text."""
+        rows = _standardised(positives, self._basis)
+
+        def risks(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return _terms(rows, weights, _rejection_loss) / len(rows), self._mean_terms(weights, _acceptance_loss)
+
+        return self._plain(_minimum(risks, _first_weights([rows, self._drawn], _separation_slopes)))
+
+    def classifier(self, positives: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+        """The weights and bias of least non-negative risk."""
+        rows = _standardised(positives, self._basis)
+
+        def risks(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            share = prior / len(rows)
+            on_bad = self._mean_terms(weights, _sigmoid_loss) - share * _terms(rows, weights, _sigmoid_loss)
+            return share * _terms(rows, weights, _rejection_loss), on_bad
+
+        first = _first_weights([rows, self._drawn], lambda p, u: non_negative_risk_slopes(p, u, prior))
+        return self._plain(_minimum(risks, first))
+
+    def _mean_terms(self, weights: np.ndarray, loss: Loss) -> np.ndarray:
+        basis = self._basis
+
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                terms = _terms(_standardised(batch["traits"].flatten().to_numpy(), basis), weights, loss)
+                yield pa.record_batch({"place": np.arange(len(terms)), "term": terms})
+
+        sums = self._corpus.mapInArrow(summed, "place bigint, term double").groupBy("place").sum("term")
+        return np.array([total for _, total in sorted(collect_bounded(sums, "terms of the risk"))]) / self._count
+
+    def _plain(self, weights: np.ndarray) -> tuple[np.ndarray, float]:
+        """The weights and bias for the traits as they are."""
+        return (self._basis @ weights[:-1]).round(_DECIMALS), round(float(weights[-1]), _DECIMALS)
+
+
+def _standardised(traits: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    rows = traits.reshape(-1, len(basis)) @ basis
+    return np.column_stack([rows, np.ones(len(rows))])
+
+
+def _rejection_loss(margins: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.logaddexp(0, -margins), scores - 1, scores * (1 - scores)
+
+
+def _acceptance_loss(margins: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.logaddexp(0, margins), scores, scores * (1 - scores)
+
+
+def _sigmoid_loss(margins: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return scores, scores * (1 - scores), scores * (1 - scores) * (1 - 2 * scores)
+
+
+def _terms(rows: np.ndarray, weights: np.ndarray, loss: Loss) -> np.ndarray:
+    """The summed loss of the rows, its gradient and its Hessian, in one flat array that can be added to others."""
+    margins = rows @ weights
+    values, slopes, curvatures = loss(margins, (1 + np.tanh(margins / 2)) / 2)
+    return np.concatenate([[values.sum()], slopes @ rows, ((rows.T * curvatures) @ rows).ravel()])
+
+
+def _first_weights(sets: list[np.ndarray], slopes: Callable[[np.ndarray, np.ndarray], list[np.ndarray]]) -> np.ndarray:
+    """The weights that Adam reaches on the trusted and on some unlabelled rows."""
+    weights, mean, square = np.zeros((3, sets[0].shape[1]))
     for step in range(1, _STEPS + 1):
         scores = [(1 + np.tanh(rows @ weights / 2)) / 2 for rows in sets]
         gradient = sum(slope @ rows for slope, rows in zip(slopes(*scores), sets))
         gradient[:-1] += _WEIGHT_DECAY * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    plain = weights[:-1] / scale
-    plain[-1] -= plain @ centre
-    return plain, float(weights[-1])
+    return weights
+
+
+def _minimum(risks: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], weights: np.ndarray) -> np.ndarray:
+    """Descend to the least sum of the weight decay, the risk on good text and, if above zero, that on bad text.
+
+    A step stops where the risk on bad text would turn negative: its gradient then counts only by a ``share``.
+    A step that does not lower the sum is tried again with more damping.
+    """
+    size = len(weights)
+    decay = np.append(np.full(size - 1, _WEIGHT_DECAY), 0)
+
+    def total(at: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+        return good[0] + max(bad[0], 0) + decay @ at**2 / 2
+
+    current, share, damping = risks(weights), 1.0, 0.0
+    while True:
+        (_, slope, bend), (bad, bad_slope, bad_bend) = [
+            (terms[0], terms[1 : size + 1], terms[size + 1 :].reshape(size, size)) for terms in current
+        ]
+        slope = slope + decay * weights
+        curvatures, axes = np.linalg.eigh(bend + share * bad_bend + np.diag(decay))
+        inverse = axes / (np.abs(curvatures) + damping + _LEAST_CURVATURE) @ axes.T
+        free, against = -inverse @ slope, -inverse @ bad_slope
+        reach = -bad_slope @ against or 1.0
+        new_share = np.clip((bad + bad_slope @ free) / reach, 0, 1)
+        step = free + new_share * against
+        if not max(bad, 0) - max(bad + bad_slope @ step, 0) - slope @ step >= _LEAST_GAIN:
+            return weights + step
+        # The zero of the risk on bad text is curved, and a straight step along it would leave it.
+        curved_share = np.clip((bad + bad_slope @ free + step @ bad_bend @ step / 2) / reach, 0, 1)
+        moved = weights + free + curved_share * against
+        tried = risks(moved)
+        if total(moved, *tried) < total(weights, *current):
+            weights, current, share, damping = moved, tried, new_share, damping / 4
+        else:
+            damping = max(4 * damping, _WEIGHT_DECAY)
 
 
 def _best_bin_prior(corpus: DataFrame, positives: np.ndarray, weights: np.ndarray, bias: float) -> float:

@@ -34,6 +34,16 @@ def test_the_prior_is_found_and_junk_goes_without_any_bad_example(spark):
     assert scores[0] == scores[1] and all(0 <= score <= 1 for score in scores)
 
 
+def test_the_bound_on_trusted_documents_leaves_no_unlabelled_one_out(spark):
+    good = [(number, prose(50 + number % 200, number)) for number in range(900)]
+    junk = [(number, prose(90, number).upper().replace(" ", "!! ")) for number in range(900, 1100)]
+    junk += [(number, "again " * (number - 1050)) for number in range(1100, 1200)]
+    docs, trusted = documents(spark, good + junk), frame(spark, zip(range(0, 900, 9)), "doc_id bigint")
+    bounded, whole = fit_quality(docs, trusted, sample_rows=100), fit_quality(docs, trusted)
+    assert bounded.prior == pytest.approx(whole.prior)
+    assert (*bounded.weights, bounded.bias) == pytest.approx((*whole.weights, whole.bias), abs=1e-4)
+
+
 def test_a_negative_risk_is_climbed_back_and_not_pursued():
     positive = np.array([0.9])
     assert non_negative_risk_slopes(positive, np.array([0.8]), prior=0.5)[1] > 0
