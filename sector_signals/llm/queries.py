@@ -1,13 +1,16 @@
 """The operators applied, with production settings, to the corpus tables under a folder.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text)
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text)
 and ``pages`` (page_id, url, html), each at ``<folder>/<name>.parquet``.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_signals.clock import DEFAULT_CLOCK
+from sector_signals.llm.collocations import top_collocations
 from sector_signals.llm.decontamination import contamination
 from sector_signals.llm.documents import freeing_shuffles
 from sector_signals.llm.licenses import scan_licenses
@@ -15,6 +18,7 @@ from sector_signals.llm.mixing import Mix, MixSettings
 from sector_signals.llm.quality import QualityModel, fit_quality
 from sector_signals.llm.repeated_substrings import remove_repeats
 from sector_signals.llm.secret_ledger import BASE_RULES, SecretLedger
+from sector_signals.llm.sentence_pieces import PieceTokenizer, packed_ids
 from sector_signals.llm.simhash import simhash_components
 from sector_signals.llm.warc import assemble_captures, metadata_field, with_originals, write_captures
 from sector_signals.llm.warc_records import read_records
@@ -24,6 +28,8 @@ from sector_signals.sources.scratch import scratch_folder
 QUALITY_THRESHOLD = 0.7
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SETTINGS = MixSettings(volume=1.5, max_epochs=2)
+PIECE_MODEL = "piece_bpe_32k.model"
+PHRASES_PER_LANGUAGE = 2000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -134,6 +140,35 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
+def piece_round_trip(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """The number of each document's token ids, with digests of them and of the text that they decode to.
+
+    The model is by default the ``PIECE_MODEL`` in the folder that the variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = PieceTokenizer(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    encoded = read_table(spark, folder, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's best phrases, with their occurrences ``a``, their parts' ``l`` and ``r``, and all words ``n``."""
+    return top_collocations(read_table(spark, folder, "documents"), PHRASES_PER_LANGUAGE).select(
+        "lang",
+        "rank",
+        "phrase",
+        F.col("occurrences").alias("a"),
+        F.col("left_count").alias("l"),
+        F.col("right_count").alias("r"),
+        F.col("lang_words").alias("n"),
+        "score",
+    )
+
+
 def _held_out() -> Column:
     """A fixed quarter of the ids. A null id is not among them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
