@@ -18,7 +18,7 @@ from sector_signals.llm.mixing import Mix, MixSettings
 from sector_signals.llm.quality import QualityModel, fit_quality
 from sector_signals.llm.repeated_substrings import remove_repeats
 from sector_signals.llm.secret_ledger import BASE_RULES, SecretLedger
-from sector_signals.llm.sentence_pieces import PieceTokenizer, packed_ids
+from sector_signals.llm.sentence_pieces import PieceTokenizer
 from sector_signals.llm.simhash import simhash_components
 from sector_signals.llm.warc import assemble_captures, metadata_field, with_originals, write_captures
 from sector_signals.llm.warc_records import read_records
@@ -146,12 +146,12 @@ def piece_round_trip(spark: SparkSession, folder: str, model_path: str | None =
     The model is by default the ``PIECE_MODEL`` in the folder that the variable ``TOKENIZER_DIR`` names.
     """
     tokenizer = PieceTokenizer(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    encoded = read_table(spark, folder, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    encoded = read_table(spark, folder, "documents").select("doc_id", tokenizer.round_trip("text").alias("trip"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("trip.packed") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("trip.packed", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

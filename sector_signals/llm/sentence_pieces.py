@@ -6,7 +6,7 @@ U+FFFD each, and the spelling of a control piece such as ``<s>`` is ordinary tex
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from sector_signals.llm.portions import offsets_of, portions
 
 # The model is broadcast, so a larger file is refused. A vocabulary of 256,000 pieces takes about 4 MB.
 MAX_MODEL_BYTES = 64 << 20
-PORTION_SIZE = 4 << 20
+PORTION_BYTES = 2 << 20
 CACHED_SEGMENTS = 1 << 18
 LONGEST_CACHED_SEGMENT = 64
 
@@ -40,42 +41,40 @@ class PieceTokenizer:
             raise ValueError(f"{path} is larger than {MAX_MODEL_BYTES} bytes.")
         content = path.read_bytes()
         self.model = parse_model(content)
-        self._content = spark.sparkContext.broadcast(content)
+        self._shipped = spark.sparkContext.broadcast({"content": content})
 
     def encode(self, text: Column | str, begin: bool = True, end: bool = True) -> Column:
         """The ids of a text, by default between the model's begin and end ids."""
-        content = self._content
+        shipped = self._shipped
 
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = TextEncoder(parse_model(content.value), begin, end)
-            for texts in batches:
-                parts = portions((text.as_py() for text in texts), PORTION_SIZE)
-                yield pa.chunked_array(map(encoder.encode, parts), pa.list_(pa.int32())).combine_chunks()
+            return _encoded(shipped, batches, begin, end)
 
-        # The mark keeps Spark from copying the encoding into every Python function that uses the ids.
-        return F.arrow_udf(encode_pieces, "array<int>").asNondeterministic()(or_empty(text).cast("binary"))
+        return _once_per_text(encode_pieces, "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of any ids. Control ids, null ids and a null list give no text; an id out of range is an error."""
-        content = self._content
+        shipped = self._shipped
 
         def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            decoder = TextDecoder(parse_model(content.value))
-            for lists in batches:
-                yield pa.array((decoder.decode(ids.values) if ids.is_valid else "" for ids in lists), pa.string())
+            return map(_in_worker(shipped, TextDecoder).decode_all, batches)
 
         return F.arrow_udf(decode_pieces, "string")(ids)
 
+    def round_trip(self, text: Column | str, begin: bool = True, end: bool = True) -> Column:
+        """Encode and decode in one pass, giving a struct of the ``decoded`` text and the ``packed`` ids.
 
-def packed_ids(ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the layout of token files. Nulls take no bytes."""
+        The ids are little-endian unsigned 32-bit integers, the layout of token files.
+        """
+        shipped = self._shipped
 
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            rows = (ids.values.drop_null() if ids.is_valid else [] for ids in lists)
-            yield pa.array((np.asarray(row, "<u4").tobytes() for row in rows), pa.binary())
+        def round_trip_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decoder = _in_worker(shipped, TextDecoder)
+            for lists in _encoded(shipped, batches, begin, end):
+                packed = pa.array((np.asarray(ids.values, "<u4").tobytes() for ids in lists), pa.binary())
+                yield pa.StructArray.from_arrays([packed, decoder.decode_all(lists)], ["packed", "decoded"])
 
-    return F.arrow_udf(pack, "binary")(ids)
+        return _once_per_text(round_trip_pieces, "packed binary, decoded string", text)
 
 
 class TextEncoder:
@@ -85,8 +84,8 @@ class TextEncoder:
     mostly words, and each distinct segment is searched once.
     """
 
-    def __init__(self, model: PieceModel, begin: bool = True, end: bool = True):
-        self._model, self._begin, self._end = model, begin, end
+    def __init__(self, model: PieceModel):
+        self._model = model
         self._search = BacktrackingEncoder(model.scores)
         self._cached_ids = lru_cache(CACHED_SEGMENTS)(self._segment_ids)
         self._separable = np.ones((256, 256), bool)
@@ -94,7 +93,7 @@ class TextEncoder:
         for pair in {pair for piece in model.ids for pair in pairwise(piece.encode())}:
             self._separable[pair] = False
 
-    def encode(self, texts: list[bytes]) -> pa.ListArray:
+    def encode(self, texts: list[bytes], begin: bool, end: bool) -> pa.ListArray:
         segments, borders = self._segments([self._normalized(text) for text in texts])
         distinct = segments.dictionary_encode()
         encoded = (
@@ -103,9 +102,9 @@ class TextEncoder:
         )
         by_segment = pa.array(encoded, pa.list_(pa.int32())).take(distinct.indices)
         ids, borders = by_segment.values.to_numpy(), by_segment.offsets.to_numpy()[borders]
-        if self._begin:
+        if begin:
             ids, borders = np.insert(ids, borders[:-1], self._model.begin_id), borders + np.arange(len(borders))
-        if self._end:
+        if end:
             ids, borders = np.insert(ids, borders[1:], self._model.end_id), borders + np.arange(len(borders))
         return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), ids)
 
@@ -141,15 +140,36 @@ class TextDecoder:
         self._is_control = np.array([not surface for surface in model.surfaces])
         self._padded = {piece_id for piece, piece_id in model.ids.items() if model.leading_space and piece[0] == " "}
 
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        return pa.array((self.decode(ids.values) if ids.is_valid else "" for ids in lists), pa.string())
+
     def decode(self, ids: pa.Array) -> str:
         """The bytes of a character cannot span a control id, so the runs between those are decoded one by one."""
         ids = ids.drop_null().to_numpy()
         surfaces, is_control = self._surfaces.take(ids), self._is_control[ids]
-        runs = pa.ListArray.from_arrays([0, *np.flatnonzero(is_control), len(ids)], surfaces)
+        runs = pa.LargeListArray.from_arrays(np.concatenate([[0], np.flatnonzero(is_control), [len(ids)]]), surfaces)
         text = "".join(map(_valid_text, pc.binary_join(runs, b"").to_pylist()))
         return text[1:] if text and ids[is_control.argmin()] in self._padded else text
 
 
+def _once_per_text(function: Callable, data_type: str, text: Column | str) -> Column:
+    # The mark keeps Spark from copying the encoding into every expression that uses its result.
+    return F.arrow_udf(function, data_type).asNondeterministic()(or_empty(text).cast("binary"))
+
+
+def _encoded(shipped: Broadcast, batches: Iterator[pa.Array], begin: bool, end: bool) -> Iterator[pa.ListArray]:
+    encoder, texts = _in_worker(shipped, TextEncoder), (text.as_py() for batch in batches for text in batch)
+    return (encoder.encode(portion, begin, end) for portion in portions(texts, PORTION_BYTES))
+
+
+def _in_worker[T](shipped: Broadcast, kind: type[T]) -> T:
+    """A worker keeps a broadcast value between tasks, and with it what is built here, caches included."""
+    held = shipped.value
+    if kind.__name__ not in held:
+        held[kind.__name__] = kind(parse_model(held["content"]))
+    return held[kind.__name__]
+
+
 def _valid_text(data: bytes) -> str:
     try:
         return data.decode()

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from sector_signals.llm.backtracking import BacktrackingEncoder
 from sector_signals.llm.piece_model import parse_model
 from sector_signals.llm.queries import PIECE_MODEL, piece_round_trip
-from sector_signals.llm.sentence_pieces import PieceTokenizer, TextDecoder, TextEncoder, packed_ids
+from sector_signals.llm.sentence_pieces import PieceTokenizer, TextDecoder, TextEncoder
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -77,7 +77,7 @@ def test_jumbled_pieces_and_bytes_are_encoded_as_by_the_library(model_path, chan
     parts = [*model.surfaces, *[b" "] * 6000, *model.surfaces[:1000] * 10]
     texts = [b"".join(generator.choices(parts, k=generator.randrange(30))) for _ in range(5000)]
     texts += [text.encode() for text in ODD_TEXTS] + model.surfaces
-    assert TextEncoder(model, begin=False, end=False).encode(texts).to_pylist() == library.encode(texts)
+    assert TextEncoder(model).encode(texts, begin=False, end=False).to_pylist() == library.encode(texts)
 
 
 @pytest.mark.parametrize("change", [b"", NO_LEADING_SPACE])
@@ -113,8 +113,9 @@ def test_odd_rows_keep_their_columns_and_get_the_ids_of_the_library(spark, model
 def test_null_ids_and_empty_tables(spark, model_path):
     tokenizer = PieceTokenizer(spark, model_path)
     lists = frame(spark, [(1, None), (2, []), (3, [None, 272])], "place int, ids array<int>")
-    decoded = lists.select("place", tokenizer.decode("ids"), packed_ids("ids"))
-    assert rows_of(decoded) == [(1, "", b""), (2, "", b""), (3, "the", b"\x10\x01\x00\x00")]
+    assert rows_of(lists.select("place", tokenizer.decode("ids"))) == [(1, ""), (2, ""), (3, "the")]
+    trips = documents(spark, [(1, None), (2, "the")]).select(tokenizer.round_trip("text", begin=False).alias("trip"))
+    assert rows_of(trips, "trip.*") == [(b"\x02\x00\x00\x00", ""), (b"\x10\x01\x00\x00\x02\x00\x00\x00", "the")]
     assert rows_of(documents(spark, []).select(tokenizer.decode(tokenizer.encode("text")))) == []
     assert rows_of(documents(spark, [(1, None)]).select(tokenizer.encode(F.col("text"), end=False))) == [([1],)]
 
@@ -129,4 +130,4 @@ def test_the_query_encodes_each_sample_document_once(spark, sample_data, library
     result = piece_round_trip(spark, str(folder))
     assert_same_rows(rows_of(result), map(expected, pq.read_table(folder / "documents.parquet").to_pylist()))
     plan = result._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("encode_pieces(") == 1
+    assert plan.count("round_trip_pieces(") == 1
