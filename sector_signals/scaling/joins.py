@@ -112,7 +112,7 @@ def salted_join(
         return sliced.select(*side.columns, salt.alias("_salt"))
 
     slices = F.coalesce("_slices", F.lit(1))
-    content = [name for name, kind in rows.dtypes if "map<" not in kind]
+    content = [part for field in rows.schema for part in _hashable_parts(F.col(field.name), field.dataType)]
     own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *content), slices)
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     # Without the hint Spark would broadcast a table that merely compresses well.
@@ -120,6 +120,24 @@ def salted_join(
     return salted(rows, own_slice).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hashable_parts(value: Column, kind: DataType) -> list[Column]:
+    """A value or, as Spark hashes neither maps nor variants, those of its fields that hold none."""
+    if _is_hashable(kind):
+        return [value]
+    fields = kind if isinstance(kind, StructType) else []
+    return [part for field in fields for part in _hashable_parts(value[field.name], field.dataType)]
+
+
+def _is_hashable(kind: DataType) -> bool:
+    match kind:
+        case StructType():
+            return all(_is_hashable(field.dataType) for field in kind)
+        case ArrayType(elementType=item_kind):
+            return _is_hashable(item_kind)
+        case _:
+            return not isinstance(kind, MapType | VariantType)
+
+
 def _bytes_in_memory(value: Column, kind: DataType) -> Column | int:
     match kind:
         case StringType() | BinaryType():
