@@ -1,7 +1,7 @@
 """Date and time expressions. They work in UTC whatever the session's time zone is."""
 
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from sector_signals.functions.literals import literal, strings
 from sector_signals.vocabulary import MONTH_LABELS
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)

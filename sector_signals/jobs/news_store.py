@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
 from sector_signals.functions.dates import month_of, utc_day
+from sector_signals.jobs.latest_labels import LABELS_SCHEMA, LatestLabels
 from sector_signals.operators.labels import read_replies
 from sector_signals.operators.pages import HIT_COLUMNS, read_article_pages
 from sector_signals.session import side_by_side
@@ -19,10 +20,6 @@ HITS_SCHEMA = (
     "page_id bigint, sector_id string, fetched_at timestamp, pos int, seen_ts timestamp, stamp_valid boolean, "
     "seendate string, title string, domain string, url string"
 )
-LABELS_SCHEMA = (
-    "batch_id bigint, sector_id string, called_at timestamp, pos int, title string, relevante boolean, tipo string, "
-    "empresas array<string>, valor string, defaulted boolean"
-)
 
 _RECEIPTS = "receipts"
 # The partition of labels, and of hits with a stamp outside this century.
@@ -40,6 +37,10 @@ class ParsedLog:
         self._table = StoredTable(spark, folder, f"{schema}, loaded_at timestamp", partition)
         self._key, self._time = key, time
 
+    @property
+    def version(self) -> int:
+        return self._table.version
+
     def load(self, log: DataFrame, parse: Callable[[DataFrame], DataFrame], now: datetime) -> None:
         """Parse and store the entries that have no receipt yet."""
         with scratch_scope():
@@ -58,8 +59,8 @@ class ParsedLog:
         """The key and ``sector_id`` of each loaded entry, and the run time at which it was ``loaded_at``."""
         return self._table.read([_RECEIPTS]).select(self._key, "sector_id", "loaded_at")
 
-    def read(self, partitions: list[str]) -> DataFrame:
-        return self._table.read(partitions).drop("loaded_at")
+    def read(self, partitions: list[str], since: int = 0) -> DataFrame:
+        return self._table.read(partitions, since).drop("loaded_at")
 
 
 class NewsStore:
@@ -75,6 +76,7 @@ class NewsStore:
         self.replies = ParsedLog(
             spark, f"{out_dir}/parsed_replies", LABELS_SCHEMA, "batch_id", "called_at", F.lit(_UNDATED)
         )
+        self._latest = LatestLabels(spark, f"{out_dir}/latest_labels")
         self._spark, self._landed_before = spark, landed_before
 
     def load(self, tables: Tables, clock: Clock, replies: bool = True) -> None:
@@ -86,6 +88,8 @@ class NewsStore:
 
         def load_replies() -> None:
             self.replies.load(self._known(tables.read("label_replies"), "called_at"), read_replies, clock.now)
+            if self._latest.log_version < self.replies.version:
+                self._latest.add(self.replies.read([_UNDATED], since=self._latest.log_version), self.replies.version)
 
         side_by_side(self._spark, [load_pages, load_replies] if replies else [load_pages])
 
@@ -95,7 +99,12 @@ class NewsStore:
         return self._known(self.pages.read(months), "fetched_at").select(*HIT_COLUMNS)
 
     def labels(self) -> DataFrame:
-        """The labels of all time, since a headline that returns keeps the label that it got long ago."""
+        """Labels among which is the latest of every title, since a headline that returns keeps its old label.
+
+        They come from their buckets. Only a look back at a time before the last call has to go through the log.
+        """
+        if not self._landed_before or self._latest.all_called_before(self._landed_before):
+            return self._latest.read()
         return self._known(self.replies.read([_UNDATED]), "called_at")
 
     def _known(self, rows: DataFrame, time: str) -> DataFrame:

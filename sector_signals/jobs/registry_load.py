@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from sector_signals.operators import registry
 from sector_signals.operators.registry_history import advance_versions, build_versions
 from sector_signals.operators.release_checks import release_faults
-from sector_signals.scaling.bounded import collect_bounded
 from sector_signals.session import side_by_side
+from sector_signals.sources.releases import Snapshot
 from sector_signals.sources.stored_table import StoredTable
 from sector_signals.sources.tables import Tables
 
@@ -49,23 +49,32 @@ def load_landed_snapshots(tables: Tables, out_dir: str, require_markers: bool =
     """Load those snapshots of both tables that are complete, and are new or have changed files since their load."""
 
     def load(name: str) -> None:
-        landed, table = tables.read_landed(name, require_markers), registry_table(tables.spark, out_dir, name)
-        loaded, signatures = table.progress.get("signatures", {}), snapshot_signatures(landed)
+        releases, table = tables.releases(name, out_dir), registry_table(tables.spark, out_dir, name)
+        snapshots = releases.snapshots(require_markers)
+        loaded, signatures = table.progress.get("signatures", {}), snapshot_signatures(snapshots)
         due = [date.fromisoformat(day) for day, signature in signatures.items() if loaded.get(day) != signature]
         # A table without any row is loaded as such, whereas one with only unfinished snapshots is waited for.
-        if due or (not table.version and not require_markers and landed.isEmpty()):
-            rows = _NORMALIZERS[name](landed.where(F.col("data").isin(due)))
-            table.replace_partitions(rows, signatures=loaded | signatures)
+        if due or not (table.version or require_markers or snapshots):
+            table.replace_partitions(_NORMALIZERS[name](releases.read(due)), signatures=loaded | signatures)
 
     side_by_side(tables.spark, [partial(load, name) for name in NORMALIZED_SCHEMAS])
 
 
-def snapshot_signatures(landed: DataFrame) -> dict[str, str]:
-    """For each complete snapshot among the rows of ``read_landed``, a text that changes whenever its files do."""
-    signature = F.concat_ws(":", F.count("*"), F.sum(F.col("origin").cast("decimal(38)")))
-    snapshots = landed.groupBy("data").agg(signature.alias("signature"), F.every("complete").alias("complete"))
-    complete = collect_bounded(snapshots.where("complete AND data IS NOT NULL"), "registry snapshots")
-    return {row["data"].isoformat(): row["signature"] for row in complete}
+def snapshot_signatures(snapshots: Mapping[date, Snapshot]) -> dict[str, str]:
+    """For each complete snapshot, a text that changes whenever its files do."""
+    return {day.isoformat(): snapshot.signature for day, snapshot in snapshots.items() if snapshot.complete}
+
+
+def read_snapshot(
+    tables: Tables, name: str, out_dir: str, day: date | None = None, until: date | None = None
+) -> DataFrame:
+    """The normalised snapshot of a ``day``, by default the newest ``until`` some day. No other snapshot is opened."""
+    if not tables.has(name):
+        day = day or newest_loaded(tables.spark, tables.folder, until)[name]
+        return normalized(tables, name).where(F.col("data") == F.lit(day))
+    releases = tables.releases(name, out_dir)
+    known = sorted(found for found in releases.snapshots() if found <= (until or date.max))
+    return _NORMALIZERS[name](releases.read({day}.intersection(known) if day else known[-1:]))
 
 
 def normalized(tables: Tables, name: str) -> DataFrame:
@@ -97,6 +106,17 @@ def load_registry(tables: Tables, out_dir: str) -> DataFrame:
     return release_faults(establishments, companies, load_snapshots(companies, out_dir, "companies").read())
 
 
+def merge_landed_snapshots(tables: Tables, out_dir: str) -> DataFrame:
+    """``update_versions`` with the complete snapshots among the releases, or with those of a loaded store."""
+    name = "establishments"
+    if not tables.has(name):
+        return update_versions(normalized(tables, name), out_dir)
+    releases = tables.releases(name, out_dir)
+    signatures = snapshot_signatures(releases.snapshots())
+    complete = releases.read(list(map(date.fromisoformat, signatures)))
+    return update_versions(_NORMALIZERS[name](complete), out_dir, signatures)
+
+
 def update_versions(establishments: DataFrame, out_dir: str, signatures: Mapping[str, str] | None = None) -> DataFrame:
     """Merge the normalised snapshots that the stored history lacks into it, and return the history.
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from sector_signals.clock import Clock
 from sector_signals.jobs import registry_load
+from sector_signals.jobs.loaded_structure import loaded_structure
 from sector_signals.jobs.news_ingest import NewsOptions, store_history, store_labelled_articles
 from sector_signals.operators import report
 from sector_signals.operators.news_blocks import sector_news
 from sector_signals.operators.pages import HIT_ORDER
-from sector_signals.operators.registry import latest_snapshot
 from sector_signals.operators.structure import sector_structure
 from sector_signals.session import side_by_side
 from sector_signals.sources.report_store import ReportStore, ReportVersion
@@ -113,24 +113,20 @@ def _news_merge(tables: Tables, out_dir: str, clock: Clock, options: NewsOptions
 
 
 def _structure_merge(tables: Tables, out_dir: str, clock: Clock, options: RegistryOptions) -> Merge:
-    structure = materialize(sector_structure(*_snapshots(tables, out_dir, options), tables.prefixes, clock))
-    return partial(report.merge_structure, structure=structure)
-
-
-def _snapshots(tables: Tables, out_dir: str, options: RegistryOptions) -> list[DataFrame]:
-    names = list(registry_load.NORMALIZED_SCHEMAS)
+    spark, names = tables.spark, list(registry_load.NORMALIZED_SCHEMAS)
     if options.load:
         registry_load.load_landed_snapshots(tables, out_dir, options.require_markers)
-        days = registry_load.newest_loaded(tables.spark, out_dir, options.until) | dict(options.snapshots)
-        chosen = registry_load.read_loaded(tables.spark, out_dir, days)
+        days = registry_load.newest_loaded(spark, out_dir, options.until) | dict(options.snapshots)
+        chosen = registry_load.read_loaded(spark, out_dir, days)
+        structure = loaded_structure(spark, out_dir, days, tables.prefixes, clock)
     else:
-        known = [registry_load.normalized(tables, name) for name in names]
-        known = [rows.where(rows["data"] <= options.until) if options.until else rows for rows in known]
-        chosen = [latest_snapshot(rows, options.snapshots.get(name)) for name, rows in zip(names, known)]
+        read = partial(registry_load.read_snapshot, tables, out_dir=out_dir, until=options.until)
+        chosen = side_by_side(spark, [partial(read, name, day=options.snapshots.get(name)) for name in names])
+        structure = sector_structure(*chosen, tables.prefixes, clock)
     for name, day in options.snapshots.items():
         if name not in names or chosen[names.index(name)].isEmpty():
             raise FileNotFoundError(f"There is no {name} snapshot of {day}.")
-    return chosen
+    return partial(report.merge_structure, structure=materialize(structure))
 
 
 def _listed_sectors(reports: ReportStore) -> list[str]:

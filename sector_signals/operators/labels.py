@@ -11,6 +11,7 @@ from sector_signals.scaling.ordering import last_per_key
 from sector_signals.vocabulary import DEFAULT_EVENT_TYPE, EVENT_TYPES
 
 LABEL_FIELDS = ("relevante", "tipo", "empresas", "valor")
+LABEL_KEY = ("title", "sector_id")
 CALL_ORDER = ("called_at", "batch_id", "pos")
 
 
@@ -23,10 +24,10 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     return with_json(replies, "answers", unfenced).withColumn("answers", as_list("answers")).drop("reply")
 
 
-def align_labels(parsed: DataFrame) -> DataFrame:
-    """One row per title sent, with the ``answer`` at its position. Surplus answers are ignored."""
+def align_labels(parsed: DataFrame, element: Column | None = None) -> DataFrame:
+    """One row per title sent, with the ``answer`` at ``element``, by default at its ``pos``. Others are ignored."""
     titles = parsed.select("*", F.posexplode("titles").alias("pos", "title"))
-    answer = as_record(F.get("answers", F.col("pos")), *LABEL_FIELDS)
+    answer = as_record(F.get("answers", F.col("pos") if element is None else element), *LABEL_FIELDS)
     return titles.withColumn("answer", computed_once(answer)).drop("titles", "answers")
 
 
@@ -63,15 +64,19 @@ def with_default_labels(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, defaults[name]) for name in present})
 
 
+def latest_labels(labels: DataFrame) -> DataFrame:
+    """The model's latest label for each sector and exact title."""
+    return last_per_key(labels, LABEL_KEY, CALL_ORDER)
+
+
 def attach_latest_labels(articles: DataFrame, labels: DataFrame) -> DataFrame:
     """Give every article the model's latest label for its sector and exact title.
 
     A stock headline may fill much of both inputs, but not of the join: its labels are reduced to one
     beforehand, and deduplication has left it once per two days.
     """
-    keys = ["title", "sector_id"]
-    latest = last_per_key(labels, keys, CALL_ORDER).drop("called_at", "pos")
-    return with_default_labels(articles.join(latest, keys, "left"))
+    latest = latest_labels(labels).drop("called_at", "pos")
+    return with_default_labels(articles.join(latest, list(LABEL_KEY), "left"))
 
 
 def keep_relevant(labelled: DataFrame) -> DataFrame:

@@ -79,16 +79,29 @@ def join_companies(establishments: DataFrame, companies: DataFrame, prefixes: Pr
     Establishments are counted per company before the join, as ``branches``, so that a chain which owns
     a third of the registry enters it with one row per sector.
     """
-    active = registry.filter_by_prefix(establishments.where(registry.is_active()), prefixes)
-    branches = (
-        registry.by_sector(active, prefixes).groupBy("sector_id", "cnpj_basico").agg(F.count("*").alias("branches"))
-    )
-    listed = companies.groupBy("cnpj_basico", "porte").agg(
+    active = establishments.where(registry.is_active()).withColumn("branches", F.lit(1))
+    return pair_branches(active, company_sums(companies), prefixes)
+
+
+def active_branches(establishments: DataFrame) -> DataFrame:
+    """The number of each company's active ``branches`` by activity code."""
+    active = establishments.where(registry.is_active())
+    return active.groupBy("cnpj_basico", "activity").agg(F.count("*").alias("branches"))
+
+
+def company_sums(companies: DataFrame) -> DataFrame:
+    """Each company's rows and usable capitals, by the spelling of its size."""
+    return companies.groupBy("cnpj_basico", "porte").agg(
         F.count("*").alias("company_rows"),
         F.count("capital").alias("capital_rows"),
         F.sum("capital").alias("capital_sum"),
     )
-    return branches.join(listed, "cnpj_basico")
+
+
+def pair_branches(branches: DataFrame, sums: DataFrame, prefixes: PrefixLookup) -> DataFrame:
+    """``join_companies`` from ``active_branches`` and ``company_sums``. Neither moves if bucketed by company."""
+    placed = registry.by_sector(registry.filter_by_prefix(branches, prefixes), prefixes)
+    return placed.groupBy("sector_id", "cnpj_basico").agg(F.sum("branches").alias("branches")).join(sums, "cnpj_basico")
 
 
 def size_capital_groups(joined: DataFrame) -> DataFrame:
@@ -122,11 +135,11 @@ def mean_capital() -> Column:
     return F.rint(F.coalesce(mean, F.lit(0.0))).try_cast("bigint").alias("capital_medio")
 
 
-def size_capital_profile(establishments: DataFrame, companies: DataFrame, prefixes: PrefixLookup) -> DataFrame:
+def size_capital_profile(joined: DataFrame, sector_ids: Sequence[str]) -> DataFrame:
     """Size shares and mean capital of every sector; zeros for one without pairs."""
-    groups = registry.map_size_class(size_capital_groups(join_companies(establishments, companies, prefixes)))
+    groups = registry.map_size_class(size_capital_groups(joined))
     profile = groups.groupBy("sector_id").agg(F.sum("pairs").alias("pairs"), *size_shares(), mean_capital())
-    return sector_spine(groups.sparkSession, prefixes.sector_ids).join(profile, "sector_id", "left").fillna(0)
+    return sector_spine(groups.sparkSession, sector_ids).join(profile, "sector_id", "left").fillna(0)
 
 
 def snapshot_provenance(establishments: DataFrame) -> DataFrame:
@@ -154,8 +167,13 @@ def sector_structure(
     establishments: DataFrame, companies: DataFrame, prefixes: PrefixLookup, clock: Clock
 ) -> DataFrame:
     """``estrutura`` for every sector that has prefix rules."""
+    return structure_of_pairs(establishments, join_companies(establishments, companies, prefixes), prefixes, clock)
+
+
+def structure_of_pairs(establishments: DataFrame, joined: DataFrame, prefixes: PrefixLookup, clock: Clock) -> DataFrame:
+    """``sector_structure`` for establishments that have already been ``joined`` to their companies."""
     totals = sector_totals(rank_buckets(bucket_demography(establishments, prefixes, clock)), prefixes.sector_ids)
-    profile = size_capital_profile(establishments, companies, prefixes)
+    profile = size_capital_profile(joined, prefixes.sector_ids)
     return structure_block(totals, profile, snapshot_provenance(establishments))
 
 

@@ -1,7 +1,5 @@
 """Queries on the company registry."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
@@ -31,7 +29,8 @@ def bucket_demography(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT
 def size_capital_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's size mix and mean share capital."""
     tables = Tables(spark, data_dir)
-    return structure.size_capital_profile(latest_establishments(tables), latest_companies(tables), tables.prefixes)
+    joined = structure.join_companies(latest_establishments(tables), latest_companies(tables), tables.prefixes)
+    return structure.size_capital_profile(joined, tables.prefixes.sector_ids)
 
 
 def structure_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +46,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def establishment_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored history of every establishment, with a period of validity for each of its states."""
-    tables, name = Tables(spark, data_dir), "establishments"
-    signatures = registry_load.snapshot_signatures(tables.read_landed(name)) if tables.has(name) else None
-    rows = establishments(tables)
-    complete = rows if signatures is None else rows.where(rows["data"].isin(list(map(date.fromisoformat, signatures))))
-    return registry_load.update_versions(complete, output_folder(spark, out_dir), signatures)
+    return registry_load.merge_landed_snapshots(Tables(spark, data_dir), output_folder(spark, out_dir))
 
 
 def active_base_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

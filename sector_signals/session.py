@@ -42,6 +42,14 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
             spark.conf.set(name, before)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings, which steps that run at the same time in the original do not see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent steps at the same time, so that their jobs share the cluster, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -2,11 +2,17 @@
 
 import os
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 class Files:
     """Lists folders, and reads and atomically writes short UTF-8 texts, through Hadoop's file API."""
 
@@ -23,9 +29,27 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def subfolders(self, folder: str) -> list[str]:
-        system, path = self._locate(folder)
-        return [status.getPath().getName() for status in system.listStatus(path) if status.isDirectory()]
+    def walk(self, location: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
+        """The files at a location, which may be a pattern, except for those in hidden folders.
+
+        Each comes as the folder where the walk began, the names from there on, and a text that changes when it does.
+        """
+        system, pattern = self._locate(location)
+        for match in system.globStatus(pattern) or ():
+            root = (match.getPath() if match.isDirectory() else match.getPath().getParent()).toString()
+            pending = [((), system.listStatus(match.getPath()))]
+            while pending:
+                folders, statuses = pending.pop()
+                for status in statuses:
+                    names = (*folders, status.getPath().getName())
+                    if not status.isDirectory():
+                        yield root, names, f"{status.getLen()}:{status.getModificationTime()}"
+                    elif not is_hidden(names[-1]):
+                        pending.append((names, system.listStatus(status.getPath())))
+
+    def qualified(self, location: str) -> str:
+        """A location with its file system and its whole path."""
+        return self._locate(location)[1].toString()
 
     def exists(self, location: str) -> bool:
         """Whether there is a file or folder at a location, which may be a pattern."""

@@ -5,58 +5,146 @@ number. A producer marks a snapshot as complete with a file ``_COMPLETE_<date>``
 ``_SUCCESS`` in the release's own.
 """
 
-import re
+import hashlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from datetime import date
 from functools import reduce
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import AtomicType, DateType, NumericType, StringType, StructType
 
-from sector_signals.sources.files import Files
+from sector_signals.scaling.bounded import collect_bounded
+from sector_signals.session import side_session
+from sector_signals.sources.release_index import ReleaseFile, ReleaseIndex, grouped
 from sector_signals.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 
 COMPANY_KEY_LENGTH = 8
-SNAPSHOT_MARKER = "_COMPLETE_"
-RELEASE_MARKER = "_SUCCESS"
 
-_PART_NUMBERS = re.compile(r"^part-\d+|[-.]c\d{3}\b")
-_HIDDEN = ("_", ".")
+# Under these settings Spark takes the minimum and maximum of a Parquet column from the footers.
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "csv,json,orc", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 class MissingColumnsError(ValueError):
     """A registry release lacks a column that the jobs need."""
 
 
-def read_releases(
-    reader: Callable[[], DataFrameReader], files: Files, name: str, location: str, require_markers: bool
-) -> DataFrame:
-    """All releases in the declared schema, each read in its own types, with two more columns.
-
-    ``origin`` is a hash that changes when the row's file does. ``complete`` says whether the row is covered by a
-    marker. A table without any marker counts as complete throughout, unless markers are required.
-    """
-    entries = [] if files.is_file(location) else files.names(location)
-    releases = list(_releases(files, location, entries)) or [([location], False, False)]
-    marked_days = [entry.removeprefix(SNAPSHOT_MARKER) for entry in entries if entry.startswith(SNAPSHOT_MARKER)]
-    unmarked = not (require_markers or marked_days or any(marked for _, _, marked in releases))
-
-    alike = defaultdict(list)
-    for paths, partitioned, marked in releases:
-        options = (("basePath", location),) if partitioned else ()
-        for part, stored in _by_schema(reader().options(mergeSchema=True, **dict(options)), paths):
-            alike[readable_schema(stored, name, part[0]), options, marked or unmarked] += part
-
-    def read(schema: StructType, options: tuple, marked: bool) -> DataFrame:
-        rows = reader().options(**dict(options)).schema(schema).load(alike[schema, options, marked])
-        origin = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        complete = F.lit(marked) | F.col("data").cast("string").isin(marked_days)
-        return rows.select(*declared_columns(schema, name), origin.alias("origin"), complete.alias("complete"))
-
-    return reduce(DataFrame.union, (read(*kind) for kind in alike))
+@dataclass(frozen=True)
+class Snapshot:
+    """A ``signature`` that changes whenever a snapshot's rows may have, and whether all of them have landed."""
+
+    signature: str
+    complete: bool
+
+
+class FileReleases:
+    """The releases in files. Those that the index knows are opened only when their rows are asked for."""
+
+    def __init__(
+        self, spark: SparkSession, name: str, index: ReleaseIndex, reader: Callable[[SparkSession], DataFrameReader]
+    ):
+        self._spark, self._name, self._index, self._reader = spark, name, index, reader
+        self._stored_schemas: dict[str, StructType] = {}
+        if not index.files:
+            raise FileNotFoundError(f"The {name} table has no files.")
+        for files in grouped((file for file in index.files if file.schema is None), lambda file: file.batch):
+            self._find_schemas(files)
+
+    def snapshots(self, require_markers: bool = False) -> dict[date, Snapshot]:
+        """The snapshots by their dates. In a table without any marker all are complete, unless markers are required."""
+        index, by_day = self._index, defaultdict(list)
+        undated = [file for file in index.files if file.days is None]
+        for files in grouped(undated, lambda file: (file.batch, self._stored_schemas[file.path])):
+            self._find_days(files)
+        index.save()
+        for file in index.files:
+            for day in file.days:
+                by_day[day].append(file)
+        unmarked = not (require_markers or index.marked_days or any(file.marked for file in index.files))
+        return {
+            date.fromisoformat(day): Snapshot(
+                signature=hashlib.sha256(repr([(file.path, file.version) for file in files]).encode()).hexdigest(),
+                complete=unmarked or day in index.marked_days or all(file.marked for file in files),
+            )
+            for day, files in by_day.items()
+        }
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of some snapshots, in the declared schema. Each release is read in its own types."""
+        files = self._index.files
+        if days is not None:
+            wanted = set(map(str, days))
+            files = [file for file in files if file.days is None or wanted.intersection(file.days)] or files[:1]
+        parts = (self._load(alike, self._spark) for alike in grouped(files, lambda file: (file.base, file.schema)))
+        rows = reduce(DataFrame.union, (part.select(declared_columns(part.schema, self._name)) for part in parts))
+        return _of_days(rows, days)
+
+    def _load(self, alike: list[ReleaseFile], spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        reader, base, schema = self._reader(spark), alike[0].base, schema or alike[0].schema
+        reader = reader.option("basePath", base) if base else reader
+        reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
+        return reader.load([file.path for file in alike])
+
+    def _find_schemas(self, files: list[ReleaseFile]) -> None:
+        """Halve a list of files until those of each part agree on their types."""
+        try:
+            stored = self._load(files, self._spark).schema
+        except (PySparkException, Py4JJavaError) as error:
+            if len(files) == 1 or "CANNOT_MERGE" not in str(error):
+                raise
+            self._find_schemas(files[: len(files) // 2])
+            self._find_schemas(files[len(files) // 2 :])
+            return
+        readable = readable_schema(stored, self._name, files[0].path).toDDL()
+        for file in files:
+            file.schema, self._stored_schemas[file.path] = readable, stored
+
+    def _find_days(self, files: list[ReleaseFile]) -> None:
+        """A release usually is one snapshot, which its footers show. Otherwise its column of dates is read."""
+        stored, first, last = self._stored_schemas[files[0].path], date.min, date.max
+        # Spark finds a column's statistics by its position, which holds only in the files' own, flat schema.
+        if stored["data"].dataType == DateType() and all(isinstance(field.dataType, AtomicType) for field in stored):
+            first, last = date_range(self._load(files, side_session(self._spark, _FROM_FOOTERS), stored))
+        if first == last:
+            for file in files:
+                file.days = [first.isoformat()] if first else []
+            return
+        by_file = self._load(files, self._spark).groupBy("_metadata.file_name").agg(F.collect_set("data"))
+        found = {unquote(name): days for name, days in collect_bounded(by_file, "files", len(files))}
+        for file in files:
+            file.days = sorted(map(str, found.get(file.path.rpartition("/")[2], [])))
+
+
+class CatalogReleases:
+    """The releases in a table or view of the catalog, where only the rows themselves can show a change."""
+
+    def __init__(self, spark: SparkSession, name: str, view: str):
+        schema = readable_schema(spark.table(view).schema, name, view)
+        self._rows = spark.table(view).to(schema).select(declared_columns(schema, name))
+
+    def snapshots(self, require_markers: bool = False) -> dict[date, Snapshot]:
+        """The snapshots by their dates. A catalog shows only what is complete, so there are no markers."""
+        signature = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*self._rows.columns).cast("decimal(38)")))
+        found = collect_bounded(self._rows.groupBy("data").agg(signature), "registry snapshots")
+        return {day: Snapshot(text, complete=True) for day, text in found if day}
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        return _of_days(self._rows, days)
+
+
+def date_range(rows: DataFrame) -> tuple[date | None, date | None]:
+    """Bounds on the snapshot dates of some rows: null if there are none, and the widest if footers cannot tell."""
+    try:
+        return tuple(rows.agg(F.min("data"), F.max("data")).first())
+    except (PySparkException, Py4JJavaError) as error:
+        if "No min/max found" not in str(error) and "ClassCastException" not in str(error):
+            raise
+        return date.min, date.max
 
 
 def readable_schema(stored: StructType, name: str, release: str) -> StructType:
@@ -81,27 +169,8 @@ def declared_columns(schema: StructType, name: str) -> list[Column]:
     ]
 
 
-def _releases(files: Files, folder: str, entries: list[str]) -> Iterator[tuple[list[str], bool, bool]]:
-    """The paths of each release, whether it is a partition of the table, and whether it has its own marker."""
-    subfolders, loose = set(files.subfolders(folder) if entries else ()), defaultdict(list)
-    for entry in (entry for entry in entries if not entry.startswith(_HIDDEN)):
-        path = f"{folder.rstrip('/')}/{entry}"
-        if entry not in subfolders:
-            loose[_PART_NUMBERS.sub("", entry)].append(path)
-        elif (inside := files.names(path)) and not all(file.startswith(_HIDDEN) for file in inside):
-            yield [path], "=" in entry, RELEASE_MARKER in inside
-    yield from ((paths, False, False) for paths in loose.values())
-
-
-def _by_schema(merging: DataFrameReader, paths: list[str]) -> Iterator[tuple[list[str], StructType]]:
-    """Halve a list of files until those of each part agree on their types."""
-    try:
-        yield paths, merging.load(paths).schema
-    except (PySparkException, Py4JJavaError) as error:
-        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
-            raise
-        yield from _by_schema(merging, paths[: len(paths) // 2])
-        yield from _by_schema(merging, paths[len(paths) // 2 :])
+def _of_days(rows: DataFrame, days: Collection[date] | None) -> DataFrame:
+    return rows if days is None else rows.where(F.col("data").isin(list(days)))
 
 
 def _as_text(column: str) -> Column:

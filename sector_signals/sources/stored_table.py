@@ -8,7 +8,8 @@ is recorded in the same step as its rows. Nothing is ever removed; see ``superse
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from sector_signals.functions.literals import one_row
 from sector_signals.scaling.bounded import distinct_values
+from sector_signals.sources.buckets import Buckets
 from sector_signals.sources.files import Files
 from sector_signals.sources.scratch import materialize
 
@@ -33,16 +35,30 @@ class StoredTable:
     """The table at ``folder`` as it was when opened, plus this object's own writes.
 
     ``partition`` maps a row to a short value made of letters, digits and hyphens, such as its month.
+    A ``compact`` table shuffles what it writes, so that a partition gets few files. One with ``bucket_by`` has as many
+    ``buckets`` as there were shuffle partitions at its first write, and is grouped and joined on that key in place.
     Keyword arguments of the writing methods are kept in ``progress``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        partition: Column | None = None,
+        compact: bool = False,
+        bucket_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = None if partition is None else partition.cast("string")
         self._files = Files(spark)
         self._manifest = _latest_manifest(self._files, self.folder)
+        self._compact, self.buckets = compact, None
+        if bucket_by:
+            count = self._manifest.get("buckets") or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            self.buckets = Buckets(bucket_by, count)
 
     @property
     def version(self) -> int:
@@ -59,10 +75,13 @@ class StoredTable:
         """Each partition value with the folders that hold its rows."""
         return self._manifest["partitions"]
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions without touching the files of the others."""
+    def read(self, partitions: Iterable[str] | None = None, since: int = 0) -> DataFrame:
+        """All rows, or those of some partitions or of the writes after a version, without touching other files."""
         wanted = self.partitions if partitions is None else set(partitions)
-        paths = [f"{self.folder}/{path}" for value in sorted(wanted) for path in self.partitions.get(value, [])]
+        paths = [path for value in sorted(wanted) for path in self.partitions.get(value, [])]
+        paths = [f"{self.folder}/{path}" for path in paths if _written_for(path) > since]
+        if paths and self.buckets:
+            return reduce(DataFrame.union, (self.buckets.read(self.spark, path, self.schema) for path in paths))
         if paths:
             return self.spark.read.schema(self.schema).parquet(*paths)
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -107,10 +126,14 @@ class StoredTable:
         path = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
         target = f"{self.folder}/{path}"
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        if self._partition is None:
-            rows.write.parquet(target)
+        by = [] if self._partition is None else [_PARTITION]
+        rows = rows.withColumns(dict.fromkeys(by, self._partition))
+        if self.buckets:
+            self.buckets.write(rows, target, *by)
+        else:
+            (rows.hint("rebalance", *by) if self._compact else rows).write.partitionBy(*by).parquet(target)
+        if not by:
             return {_WHOLE_TABLE: [path]}
-        rows.withColumn(_PARTITION, self._partition).write.partitionBy(_PARTITION).parquet(target)
         names = [name for name in self._files.names(target) if name.startswith(f"{_PARTITION}=")]
         return {name.partition("=")[2]: [f"{path}/{name}"] for name in names}
 
@@ -123,6 +146,7 @@ class StoredTable:
             "version": self.version + 1,
             "schema": self.schema.jsonValue(),
             "partitions": partitions,
+            "buckets": self.buckets and self.buckets.count,
             "progress": self.progress | progress,
         }
         created = self._files.create(f"{self.folder}/{MANIFESTS}/{manifest['version']:08d}.json", json.dumps(manifest))
@@ -146,6 +170,10 @@ def read_stored(spark: SparkSession, folder: str) -> DataFrame:
     return StoredTable(spark, folder, StructType.fromJson(manifest["schema"])).read()
 
 
+def _written_for(path: str) -> int:
+    return int(path.removeprefix("data/").partition("-")[0])
+
+
 def _latest_manifest(files: Files, folder: str) -> dict:
     names = [name for name in files.names(f"{folder}/{MANIFESTS}") if name.endswith(".json")]
     if not names:

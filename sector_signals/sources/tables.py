@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -12,7 +11,8 @@ from sector_signals.functions.registry_codes import PrefixLookup
 from sector_signals.scaling.bounded import collect_bounded
 from sector_signals.settings import EventRule, PrefixRule, Sector
 from sector_signals.sources.files import Files
-from sector_signals.sources.releases import declared_columns, read_releases, readable_schema
+from sector_signals.sources.release_index import ReleaseIndex
+from sector_signals.sources.releases import CatalogReleases, FileReleases
 from sector_signals.sources.schemas import SCHEMAS
 from sector_signals.tuning import tuning
 
@@ -54,17 +54,15 @@ class Tables:
 
         Some releases store text columns as numbers. These are read as they are and turned into text.
         """
-        return self.read_landed(name).drop("origin", "complete")
+        return self.releases(name).read()
 
-    def read_landed(self, name: str, require_markers: bool = False) -> DataFrame:
-        """``read_release`` with a hash of each row's ``origin``, and whether it is marked as ``complete``."""
+    def releases(self, name: str, out_dir: str | None = None) -> FileReleases | CatalogReleases:
+        """A registry table by its snapshots. What is learned of its files is kept in ``out_dir`` for later runs."""
         location, view = self._require(name), self._view(name)
-        if not view:
-            reader = partial(_reader, self.spark, location)
-            return read_releases(reader, self._files, name, location, require_markers)
-        schema = readable_schema(self.spark.table(view).schema, name, location)
-        rows = self._read(name, schema).select(declared_columns(schema, name))
-        return rows.withColumns({"origin": F.xxhash64(*rows.columns), "complete": F.lit(True)})
+        if view:
+            return CatalogReleases(self.spark, name, view)
+        index = ReleaseIndex(self._files, location, out_dir and f"{out_dir}/release_index/{name}.json")
+        return FileReleases(self.spark, name, index, partial(_reader, location=location))
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive, oldest first."""

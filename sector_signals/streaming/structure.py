@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
 from sector_signals.functions.registry_codes import PrefixLookup
-from sector_signals.jobs.registry_load import (
-    NORMALIZED_SCHEMAS,
-    newest_loaded,
-    read_loaded,
-    registry_folder,
-    registry_table,
-)
-from sector_signals.operators.structure import STRUCTURE_TYPE, sector_structure
+from sector_signals.jobs.loaded_structure import loaded_structure
+from sector_signals.jobs.registry_load import NORMALIZED_SCHEMAS, newest_loaded, registry_folder, registry_table
+from sector_signals.operators.structure import STRUCTURE_TYPE
 from sector_signals.sources.stored_table import MANIFESTS, StoredTable
 from sector_signals.streaming.runner import drain
 
@@ -43,7 +38,7 @@ def refresh_structure(spark: SparkSession, prefixes: PrefixLookup, out_dir: str,
         inputs = hashlib.sha256(repr([files, prefixes.rules, clock.today]).encode()).hexdigest()
         if inputs != structure.progress.get("inputs"):
             dates = {name: F.lit(day).cast("date") for name, day in zip(("data", "company_data"), newest.values())}
-            blocks = sector_structure(*read_loaded(spark, out_dir, newest), prefixes, clock)
+            blocks = loaded_structure(spark, out_dir, newest, prefixes, clock)
             structure.replace(blocks.withColumns(dates), inputs=inputs, **progress)
 
     loads = spark.readStream.text(f"{registry_folder(out_dir)}/*/{MANIFESTS}")
