@@ -16,11 +16,18 @@ from sector_signals.settings import Sector
 ARTICLE_KEY = ("sector_id", "fingerprint")
 ARTICLE_FIELDS = ("date", "date_imputed", "title", "source", "url")
 FEED_ORDER = ("seen_ts", "seq")
+# The partition of the rows whose stamps name no plausible time.
+ODD_STAMPS = "other"
+
+
+def in_horizon(clock: Clock) -> Column:
+    """Whether a row was seen from the start of the horizon until just before the run time."""
+    return (F.col("seen_ts") >= F.lit(clock.horizon_start)) & (F.col("seen_ts") < F.lit(clock.now))
 
 
 def within_horizon(headlines: DataFrame, clock: Clock) -> DataFrame:
-    """Headlines seen from the start of the horizon until just before the run time."""
-    return headlines.where((F.col("seen_ts") >= F.lit(clock.horizon_start)) & (F.col("seen_ts") < F.lit(clock.now)))
+    """The headlines that are ``in_horizon``."""
+    return headlines.where(in_horizon(clock))
 
 
 def clean_articles(headlines: DataFrame) -> DataFrame:
@@ -44,18 +51,26 @@ def fingerprint_articles(articles: DataFrame, clock: Clock) -> DataFrame:
     The buckets of a month are {1}, {2, 3}, ... {30, 31}. All copies also share their ``stamp_month`` and
     ``stamp_days``, by either of which one can partition a table that later copies are merged into.
     """
-    day = F.coalesce(F.regexp_substr("seendate", F.lit(r"\A[0-9]{8}")), F.lit(f"{clock.today:%Y%m%d}"))
-    month = F.substring("_day", 1, 6)
-    bucket = F.lpad(F.floor(F.substring("_day", 7, 2).cast("int") / 2).cast("string"), 2, "0")
-    plausible = month.rlike(r"\A20[0-9]{2}(?:0[1-9]|1[0-2])")
     columns = {
-        "fingerprint": F.md5(F.concat(title_key("title"), F.lit("|"), month, bucket)),
-        "stamp_month": F.when(plausible, month).otherwise("other"),
-        "stamp_days": F.when(plausible, F.concat(month, bucket)).otherwise("other"),
+        "fingerprint": F.md5(F.concat(title_key("title"), F.lit("|"), _bucket("_day"))),
+        "stamp_month": F.substring(stamp_days("_day"), 1, 6),
+        "stamp_days": stamp_days("_day"),
     }
+    day = F.coalesce(stamp_digits(), F.lit(f"{clock.today:%Y%m%d}"))
     return articles.withColumn("_day", day).withColumns(columns).drop("_day")
 
 
+def stamp_digits() -> Column:
+    """The eight digits with which a row's stamp begins, whether or not they are a real day; else null."""
+    return F.regexp_substr("seendate", F.lit(r"\A[0-9]{8}"))
+
+
+def stamp_days(digits: Column | str) -> Column:
+    """The name of the two-day bucket of a text that begins with eight digits."""
+    plausible = F.regexp_like(digits, F.lit(r"\A20[0-9]{2}(?:0[1-9]|1[0-2])"))
+    return F.when(plausible, _bucket(digits)).otherwise(ODD_STAMPS)
+
+
 def prepare_articles(headlines: DataFrame, clock: Clock) -> DataFrame:
     """Clean, date and fingerprint headlines. Works on streams too."""
     return fingerprint_articles(date_articles(clean_articles(headlines), clock), clock)
@@ -88,3 +103,8 @@ def articles_with_copies(headlines: DataFrame, sectors: Sequence[Sector], clock:
     """``articles_from_feed`` with the number of ``copies`` merged. Ignoring redeliveries costs a second shuffle."""
     copies = feed_copies(headlines, sectors, clock).select(*ARTICLE_KEY, *FEED_ORDER, *ARTICLE_FIELDS).distinct()
     return dedup_articles(copies, FEED_ORDER, ARTICLE_FIELDS, F.count("*").alias("copies"))
+
+
+def _bucket(digits: Column | str) -> Column:
+    half = F.floor(F.substring(digits, 7, 2).try_cast("int") / 2)
+    return F.concat(F.substring(digits, 1, 6), F.lpad(half.cast("string"), 2, "0"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
@@ -23,6 +23,12 @@ def latest_feed(relevant: DataFrame, arrival: Sequence[str], length: int = FEED_
     return latest.withColumn("dia", F.date_format("date", "dd/MM"))
 
 
+def feed_days(daily: DataFrame, length: int = FEED_LENGTH) -> DataFrame:
+    """Each ``date`` on which a sector's ``latest_feed`` draws, going by the counts ``n`` of its relevant articles."""
+    later = F.sum(F.sum("n")).over(Window.partitionBy("sector_id").orderBy(F.desc("date"))) - F.sum("n")
+    return daily.groupBy("sector_id", "date").agg(later.alias("later")).where(F.col("later") < length).drop("later")
+
+
 def feed_block(feed: DataFrame, *extra_fields: str) -> DataFrame:
     """Each sector's rows of ``latest_feed`` as the list ``feed``, by rank."""
     return feed.groupBy("sector_id").agg(list_by("rank", F.struct(*FEED_FIELDS, *extra_fields)).alias("feed"))
@@ -56,12 +62,25 @@ def sector_news(
     that only the feed shows, and is given just its rows.
     """
     relevant = keep_relevant(labelled)
-    daily = materialize(daily_counts(relevant, "tipo"))
+    latest = latest_feed(relevant, arrival)
+    latest = detail(materialize(latest)) if detail else latest
+    return news_and_feed(materialize(daily_counts(relevant, "tipo")), latest, sector_ids, clock, arrival)
+
+
+def news_and_feed(
+    daily: DataFrame, latest: DataFrame, sector_ids: Sequence[str], clock: Clock, arrival: Sequence[str]
+) -> DataFrame:
+    """``sector_news`` from a written table of counts by day and event type, and the rows of ``latest_feed``."""
     news = news_block(
         with_momentum(window_counts(daily, sector_ids, clock)),
         monthly_series(monthly_counts(daily), sector_ids, clock.last_months(SERIES_MONTHS)),
         event_mix(daily),
     )
-    latest = latest_feed(relevant, arrival)
-    feed = feed_block(detail(materialize(latest)) if detail else latest, *arrival)
+    feed = feed_block(latest, *arrival)
     return news.join(feed, "sector_id", "left").withColumn("feed", F.coalesce("feed", F.array()))
+
+
+def news_figures() -> list[Column]:
+    """The momentum in a ``news`` block, and the ``seq`` of each item of a ``feed``, as flat columns."""
+    momentum = [F.col("news")[name].alias(name) for name in ("avg90", "momentum", "trend")]
+    return [F.col("news.count").alias("count30"), *momentum, F.col("feed.seq").alias("feed_seqs")]

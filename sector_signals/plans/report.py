@@ -147,11 +147,16 @@ def sector_report_job(
 
 
 def stream_report_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clock: Clock = DEFAULT_CLOCK,
+    require_markers: bool = False,
 ) -> DataFrame:
     """Run the headline and snapshot streams into the report, and show the exported figures of both."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    entries = report_entries(_exported(spark, stream_report(tables, folder, clock), folder))
+    refresh = stream_report(tables, folder, clock, require_markers=require_markers)
+    entries = report_entries(_exported(spark, refresh, folder))
     return entries.select("sector_id", _sector_order(tables), *_published_news(), *_beside_the_news(tables))
 
 

@@ -3,6 +3,8 @@
 The statements take the plainest route, however slow, and share no code with the Spark operators.
 """
 
+from sector_signals.clock import Clock
+
 TODAY = "DATE '2026-07-20'"
 HORIZON_START = "TIMESTAMP '2026-01-21 06:00:00'"
 IN_HORIZON = f"seen_ts >= {HORIZON_START} AND seen_ts < TIMESTAMP '2026-07-20 06:00:00'"
@@ -11,6 +13,13 @@ EVENT_TYPES = "('M&A', 'Captação', 'IPO', 'Distress', 'Regulatório', 'Resulta
 MONTH_LABELS = "['jan', 'fev', 'mar', 'abr', 'mai', 'jun', 'jul', 'ago', 'set', 'out', 'nov', 'dez']"
 
 
+def at_clock(statement: str, clock: Clock) -> str:
+    """A statement on the feed's articles, with their horizon, windows and imputed dates moved to another clock."""
+    start, end = (f"TIMESTAMP '{time:%Y-%m-%d %H:%M:%S.%f}'" for time in (clock.horizon_start, clock.now))
+    moved = statement.replace(IN_HORIZON, f"seen_ts >= {start} AND seen_ts < {end}")
+    return moved.replace(TODAY, f"DATE '{clock.today}'").replace("'20260720'", f"'{clock.today:%Y%m%d}'")
+
+
 def utc(time: str) -> str:
     return f"make_timestamp(epoch_us({time}))"
 

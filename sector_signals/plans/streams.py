@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
+from sector_signals.operators.news_blocks import news_figures
 from sector_signals.operators.structure import structure_figures
 from sector_signals.plans.inputs import output_folder
 from sector_signals.sources.tables import Tables
-from sector_signals.streaming import articles, companies, daily_counts, label_join, report
+from sector_signals.streaming import articles, companies, daily_counts, label_join, news, report
 
 _ARTICLE_COLUMNS = ("sector_id", "fingerprint", "seq", "date", "title")
 
@@ -36,17 +37,29 @@ def stream_fresh_articles(
 def stream_news_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Every sector's momentum and feed, from a store in which each article is labelled once."""
-    news = report.follow_headlines(Tables(spark, data_dir), output_folder(spark, out_dir), clock)
-    figures = (F.col("news.count").alias("count30"), "news.avg90", "news.momentum", "news.trend")
-    return news.select("sector_id", "stored", *figures, F.col("feed.seq").alias("feed_seqs"))
+    """Every sector's momentum and feed, from a store that follows the headlines, the clock and the configuration."""
+    blocks = report.follow_headlines(Tables(spark, data_dir), output_folder(spark, out_dir), clock)
+    return blocks.select("sector_id", "stored", *news_figures())
 
 
-def stream_structure_refresh(
+def count_change_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
+    """What each run of the news stream added to the daily counts of relevant articles, and what it retracted."""
+    folder = output_folder(spark, out_dir)
+    report.follow_headlines(Tables(spark, data_dir), folder, clock)
+    return news.NewsTables(spark, folder).relevant_changes()
+
+
+def stream_structure_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clock: Clock = DEFAULT_CLOCK,
+    require_markers: bool = False,
 ) -> DataFrame:
     """Load the registry's new snapshots, and show the structure that the stream builds from the complete ones."""
-    blocks = report.follow_snapshots(Tables(spark, data_dir), output_folder(spark, out_dir), clock)
+    blocks = report.follow_snapshots(Tables(spark, data_dir), output_folder(spark, out_dir), clock, require_markers)
     return blocks.select("sector_id", "data", "company_data", *structure_figures(F.col("estrutura")))
 
 

@@ -10,6 +10,10 @@ LEFT JOIN (SELECT sector_id, count(*) AS n FROM ({feed_sql.SECTOR_ARTICLES}) GRO
 LEFT JOIN (SELECT sector_id, list(seq ORDER BY rank) AS seqs
   FROM ({feed_sql.LATEST_FEED}) GROUP BY ALL) USING (sector_id)"""
 
+COUNT_CHANGE_LOG = f"""
+SELECT 1 AS delivery, sector_id, date, tipo, count(*) AS added, 0::BIGINT AS retracted, count(*) AS articles
+FROM ({feed_sql.RELEVANT_ARTICLES}) GROUP BY sector_id, date, tipo"""
+
 STREAM_STRUCTURE_REFRESH = f"""
 SELECT sector_id, (SELECT max(data) FROM establishments) AS data, (SELECT max(data) FROM companies) AS company_data,
   ativas, aberturas12m, baixas12m, capital_medio, share_me, share_epp, share_demais

@@ -1,118 +1,81 @@
-"""Deduplicated articles and each sector's news, kept current as files of the headline feed arrive."""
+"""One copy of every article, stored as files of the headline feed arrive."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
+from sector_signals.functions.dates import micros
 from sector_signals.operators import articles
 from sector_signals.operators.articles import ARTICLE_FIELDS, ARTICLE_KEY, FEED_ORDER
 from sector_signals.operators.matching import match_sectors
-from sector_signals.operators.news_blocks import sector_news
-from sector_signals.operators.rules import classify_by_rules
-from sector_signals.settings import EventRule, Sector
+from sector_signals.settings import Sector
+from sector_signals.sources.files import Files
 from sector_signals.sources.scratch import materialize
-from sector_signals.sources.stored_table import StoredTable, store
+from sector_signals.sources.stored_table import StoredTable
 from sector_signals.streaming.runner import drain
 
 ARTICLES_SCHEMA = (
-    "sector_id string, fingerprint string, stamp_month string, seen_ts timestamp, seq bigint, "
+    "sector_id string, fingerprint string, stamp_days string, seen_ts timestamp, seq bigint, "
     "date date, date_imputed boolean, title string, source string, url string"
 )
-LABELLED_SCHEMA = (
-    f"{ARTICLES_SCHEMA}, stamp_days string, relevante boolean, tipo string, empresas array<string>, valor string"
-)
-DEDUP_LANES = 256
 
 
-def fresh_articles(
-    headlines: DataFrame, sectors: Sequence[Sector], clock: Clock, lateness: str = "7 days"
+def publish_fresh_articles(
+    headlines: DataFrame, sectors: Sequence[Sector], out_dir: str, clock: Clock, lateness: timedelta = timedelta(days=7)
 ) -> DataFrame:
-    """A stream of the first copy to arrive of each article, for consumers that prefer bounded state to completeness.
-
-    It leaves out rows more than ``lateness`` behind, and rows seen after the run time, which would move the
-    watermark past real news. ``publish_fresh_articles`` recovers both. Stateful deduplication does not merge
-    rows before its shuffle, so a flood of copies is first thinned out in several lanes.
-    """
-    return (
-        _copies(headlines.where(F.col("seen_ts") < F.lit(clock.now)), sectors, clock)
-        .withColumn("lane", F.spark_partition_id() % DEDUP_LANES)
-        .withWatermark("seen_ts", lateness)
-        .dropDuplicatesWithinWatermark([*ARTICLE_KEY, "lane"])
-        .dropDuplicatesWithinWatermark(list(ARTICLE_KEY))
-        .drop("lane")
-    )
+    """Deduplicate in bounded state into Spark's own file sink, which other streams can follow; return every article.
 
-
-def publish_fresh_articles(headlines: DataFrame, sectors: Sequence[Sector], out_dir: str, clock: Clock) -> DataFrame:
-    """Run ``fresh_articles`` into Spark's own file sink, which other streams can follow, and return every article.
-
-    A second pass over the new files stores the articles that the sink lacks in ``recovered_articles``.
+    A watermark would drop rows that are more than ``lateness`` behind, and rows seen after the run time would move it
+    past real news. Each file is therefore matched and thinned out once, and its articles go either on to the
+    watermarked stream or to the table ``recovered_articles``.
     """
     spark, folder, key = headlines.sparkSession, f"{out_dir}/fresh_articles", list(ARTICLE_KEY)
-    writer = fresh_articles(headlines, sectors, clock).writeStream.format("parquet").partitionBy("stamp_month")
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    writer.start(f"{folder}/data").awaitTermination()
+    recovered, seen = _article_table(headlines, f"{out_dir}/recovered_articles"), F.unix_micros("seen_ts")
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        arrived, newest = _first_copies(batch), F.lit(recovered.progress.get("newest")).cast("bigint")
+        in_time = (F.col("seen_ts") < F.lit(clock.now)) & (newest.isNull() | (seen > newest - micros(lateness)))
+        # If this batch is repeated after a stop, the watermarked stream drops what it is handed twice.
+        arrived.where(in_time).write.mode("append").parquet(f"{folder}/in_time")
+        reached = arrived.where(in_time).agg(F.greatest(F.max(seen), newest)).first()[0]
+        recovered.append(_unknown(arrived.where(~in_time), recovered), batch_id=batch_id, newest=reached)
+
+    drain(_copies(headlines, sectors, clock), recovered, route)
+    if not Files(spark).exists(f"{folder}/in_time"):
+        return recovered.read()
+    timely = spark.readStream.schema(ARTICLES_SCHEMA).option("maxFileAge", "36500d").parquet(f"{folder}/in_time")
+    firsts = timely.withWatermark("seen_ts", f"{micros(lateness)} microseconds").dropDuplicatesWithinWatermark(key)
+    writer = firsts.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
+    writer.trigger(availableNow=True).start(f"{folder}/data").awaitTermination()
     fresh = spark.read.schema(ARTICLES_SCHEMA).parquet(f"{folder}/data")
-    recovered = StoredTable(spark, f"{out_dir}/recovered_articles", ARTICLES_SCHEMA, F.col("stamp_month"))
-
-    def recover(batch: DataFrame, batch_id: int) -> None:
-        arrived = _first_copies(batch)
-        months = recovered.partitions_of(arrived)
-        known = recovered.read(months).unionByName(fresh.where(F.col("stamp_month").isin(months)))
-        recovered.append(arrived.join(known, key, "left_anti"), batch_id=batch_id)
-
-    drain(_copies(headlines, sectors, clock), recovered, recover)
     return fresh.unionByName(recovered.read().join(fresh, key, "left_anti"))
 
 
 def append_new_articles(headlines: DataFrame, sectors: Sequence[Sector], out_dir: str, clock: Clock) -> DataFrame:
     """Append every article whose fingerprint is not stored yet, and return the table.
 
-    A late row is checked against the stored month of its own stamp, and so is recovered as it arrives.
+    A row is checked against the stored two-day bucket of its own stamp, and so is recovered however late it is.
     """
-    table = StoredTable(headlines.sparkSession, f"{out_dir}/feed_articles", ARTICLES_SCHEMA, F.col("stamp_month"))
+    table = _article_table(headlines, f"{out_dir}/feed_articles")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = _first_copies(batch)
-        known = table.read(table.partitions_of(arrived))
-        table.append(arrived.join(known, list(ARTICLE_KEY), "left_anti"), batch_id=batch_id)
+        table.append(_unknown(_first_copies(batch), table), batch_id=batch_id)
 
     drain(_copies(headlines, sectors, clock), table, apply)
     return table.read()
 
 
-def refresh_news(
-    headlines: DataFrame,
-    sectors: Sequence[Sector],
-    rules: Sequence[EventRule],
-    company_names: DataFrame,
-    out_dir: str,
-    clock: Clock,
-) -> DataFrame:
-    """Label and store the new or earlier copies, then rewrite every sector's ``news``, ``feed`` and ``stored`` count.
+def _article_table(headlines: DataFrame, folder: str) -> StoredTable:
+    return StoredTable(headlines.sparkSession, folder, ARTICLES_SCHEMA, F.col("stamp_days"), compact=True)
 
-    Momentum moves with the clock, so the rewrite happens even if nothing arrived. Headlines seen after
-    the run time are stored too: the stream will not bring them again when a later run needs them.
-    """
-    table = StoredTable(headlines.sparkSession, f"{out_dir}/labelled_feed", LABELLED_SCHEMA, F.col("stamp_days"))
-    key, arrival = list(ARTICLE_KEY), F.struct(*FEED_ORDER)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = _first_copies(batch)
-        known = table.read(table.partitions_of(arrived))
-        compared = arrived.join(known.select(*key, arrival.alias("stored")), key, "left")
-        winners = materialize(compared.where(F.col("stored").isNull() | (arrival < F.col("stored"))).drop("stored"))
-        labelled = classify_by_rules(winners, rules, company_names).drop("rule_order")
-        unbeaten = table.read(table.partitions_of(winners)).join(winners, key, "left_anti")
-        table.replace_partitions(unbeaten.unionByName(labelled).hint("rebalance", "stamp_days"), batch_id=batch_id)
 
-    drain(_copies(headlines.where(F.col("seen_ts") >= F.lit(clock.horizon_start)), sectors, clock), table, apply)
-    current = articles.within_horizon(table.read(), clock)
-    news = sector_news(current, [sector.sector_id for sector in sectors], clock, FEED_ORDER)
-    counts = current.groupBy("sector_id").agg(F.count("*").alias("stored"))
-    return store(news.join(counts, "sector_id", "left").fillna(0), f"{out_dir}/sector_news").read()
+def _unknown(arrived: DataFrame, table: StoredTable) -> DataFrame:
+    if not table.partitions:
+        return arrived
+    return arrived.join(table.read(table.partitions_of(arrived)), list(ARTICLE_KEY), "left_anti")
 
 
 def _copies(headlines: DataFrame, sectors: Sequence[Sector], clock: Clock) -> DataFrame:
@@ -120,4 +83,4 @@ def _copies(headlines: DataFrame, sectors: Sequence[Sector], clock: Clock) -> Da
 
 
 def _first_copies(batch: DataFrame) -> DataFrame:
-    return materialize(articles.dedup_articles(batch, FEED_ORDER, ("stamp_month", "stamp_days", *ARTICLE_FIELDS)))
+    return materialize(articles.dedup_articles(batch, FEED_ORDER, ("stamp_days", *ARTICLE_FIELDS)))

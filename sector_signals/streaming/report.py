@@ -10,14 +10,15 @@ from sector_signals.jobs.report_refresh import NEWS, REGISTRY, Refresh, chosen_j
 from sector_signals.operators import report
 from sector_signals.session import side_by_side
 from sector_signals.sources.tables import Tables
-from sector_signals.streaming.articles import refresh_news
+from sector_signals.streaming.news import refresh_news
+from sector_signals.streaming.news_basis import NewsConfiguration
 from sector_signals.streaming.structure import refresh_structure, structure_table
 
 
-def follow_headlines(tables: Tables, out_dir: str, clock: Clock) -> DataFrame:
-    """Take in the headlines that have arrived, and return every sector's stored news."""
-    headlines, names = tables.stream("raw_articles"), tables.read("company_names")
-    return refresh_news(headlines, tables.sectors, tables.event_rules, names, out_dir, clock)
+def follow_headlines(tables: Tables, out_dir: str, clock: Clock, delivery: int | None = None) -> DataFrame:
+    """Take in new headlines and any change of the clock or the configuration, and return every sector's news."""
+    configuration = NewsConfiguration(tables.sectors, tables.event_rules, tables.read("company_names"))
+    return refresh_news(tables.stream("raw_articles"), configuration, out_dir, clock, delivery)
 
 
 def follow_snapshots(tables: Tables, out_dir: str, clock: Clock, require_markers: bool = False) -> DataFrame:

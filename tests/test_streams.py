@@ -56,7 +56,7 @@ def run_through_a_stop(query, spark, inbox: Path, table_name: str):
 @pytest.mark.parametrize(
     ("query", "last_written"),
     [
-        (streams.stream_news_refresh, "labelled_feed"),
+        (streams.stream_news_refresh, "current_articles"),
         (streams.stream_daily_counts, "daily_counts"),
         (streams.stream_company_episodes, "company_episodes"),
     ],
