@@ -14,7 +14,7 @@ from sector_signals.sources.stored_table import StoredTable
 
 LABEL_STORE_SCHEMA = (
     "sector_id string, fingerprint string, title_hash string, relevante boolean, tipo string, "
-    "empresas array<string>, valor string, defaulted boolean, error string"
+    "empresas array<string>, valor string, defaulted boolean, error string, calls int, rejected_title string"
 )
 BATCHES_PER_COMMIT = 100_000
 
@@ -31,13 +31,15 @@ def classify_headlines(
     concurrency: int | None = None,
     batches_per_commit: int = BATCHES_PER_COMMIT,
     retry_failed: bool = False,
+    isolate: bool = False,
 ) -> DataFrame:
     """Every deduplicated article with its batch and its label, calling the labeller only for those without one.
 
     Labels are stored per article and whole title, so new arrivals that shift the batches cost nothing extra,
     and an earlier copy that replaces an article is labelled by its own words. They are committed after every
     ``batches_per_commit`` batches of each sector, which bounds what a stopped run pays for again. Articles of a
-    failed batch are stored with the default label until ``retry_failed``.
+    failed batch are stored with the default label until ``retry_failed``. With ``isolate`` that befalls only the
+    titles that also fail alone, which ``rejected_titles`` lists.
     """
     spark = articles.sparkSession
     stored = _label_store(spark, out_dir)
@@ -51,13 +53,22 @@ def classify_headlines(
         first = number * batches_per_commit
         due = pending.where(F.col("batch_no").between(first, first + batches_per_commit - 1))
         batches = pack_batches(due, "fingerprint")
-        replies = call_labeller(batches, labeller, concurrency or spark.sparkContext.defaultParallelism)
+        replies = call_labeller(batches, labeller, concurrency or spark.sparkContext.defaultParallelism, isolate)
         key = {"fingerprint": F.get("keys", F.col("pos")), "title_hash": F.md5("title")}
-        stored.append(read_replies(replies).withColumns(key))
-    return batched.join(stored.read(), _LABEL_KEY).drop("title_hash")
+        rejected = F.when(F.col("error").isNotNull() & (F.size("keys") == 1), F.col("title"))
+        stored.append(read_replies(replies).withColumns(key).withColumn("rejected_title", rejected))
+    return batched.join(stored.read(), _LABEL_KEY).drop("title_hash", "rejected_title")
 
 
-def recover_labels(labelled: DataFrame, out_dir: str, labeller: Labeller | None = None) -> DataFrame:
+def rejected_titles(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The titles that a labeller has failed on although they were sent alone, each with its ``error``."""
+    failed = _label_store(spark, out_dir).read([_DEFAULTED]).where(F.col("rejected_title").isNotNull())
+    return failed.select(*ARTICLE_KEY, F.col("rejected_title").alias("title"), "error")
+
+
+def recover_labels(
+    labelled: DataFrame, out_dir: str, labeller: Labeller | None = None, isolate: bool = False
+) -> DataFrame:
     """Replace default labels by those recovered for the same sector and exact title. Other labels never change.
 
     A ``labeller`` is first asked once about each title that is still without one. The column ``recovered`` marks
@@ -68,7 +79,7 @@ def recover_labels(labelled: DataFrame, out_dir: str, labeller: Labeller | None
         labelled = materialize(labelled)
         titles = labelled.where("defaulted").select("sector_id", "title", F.lit("").alias("fingerprint")).distinct()
         unlabelled = titles.withColumn("title_hash", F.md5("title")).join(_recovered(spark, folder), key, "left_anti")
-        classify_headlines(unlabelled, ["title"], labeller, folder, retry_failed=True)
+        classify_headlines(unlabelled, ["title"], labeller, folder, retry_failed=True, isolate=isolate)
     if not _label_store(spark, folder).version:
         return labelled.withColumn("recovered", F.lit(False))
     joined = labelled.withColumn("title_hash", F.md5("title")).join(_recovered(spark, folder), key, "left")

@@ -35,6 +35,8 @@ class NewsOptions:
     use_archive: bool = False
     # Leaves out the pages and replies that landed at this time or later.
     landed_before: datetime | None = None
+    # Whether a call that either labeller rejects is halved until the titles at fault are found.
+    isolate_failures: bool = False
 
 
 def search_hits(tables: Tables) -> DataFrame:
@@ -95,8 +97,11 @@ def store_labelled_articles(
             labelled = labels.attach_latest_labels(found, parsed.labels())
         else:
             found = materialize(found)
-            labelled = classify_headlines(found, pages.HIT_ORDER, options.labeller, out_dir, retry_failed=True)
-        return store(recover_labels(labelled, out_dir, options.retry_with), f"{out_dir}/labelled_articles").read()
+            labelled = classify_headlines(
+                found, pages.HIT_ORDER, options.labeller, out_dir, retry_failed=True, isolate=options.isolate_failures
+            )
+        recovered = recover_labels(labelled, out_dir, options.retry_with, options.isolate_failures)
+        return store(recovered, f"{out_dir}/labelled_articles").read()
 
 
 def store_history(tables: Tables, out_dir: str, clock: Clock, options: NewsOptions = NewsOptions()) -> DataFrame:

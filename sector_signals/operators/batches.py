@@ -36,10 +36,13 @@ def numbered_prompt(titles: Column | str) -> Column:
     return F.array_join(lines, "\n")
 
 
-def call_labeller(batches: DataFrame, labeller: Labeller, concurrency: int) -> DataFrame:
-    """Add each batch's ``reply``, with at most ``concurrency`` calls at a time.
+def call_labeller(batches: DataFrame, labeller: Labeller, concurrency: int, isolate: bool = False) -> DataFrame:
+    """Add the ``reply`` to each of the ``pack_batches``, with at most ``concurrency`` calls at a time.
 
-    A call that raises leaves a null reply and its ``error``; it never fails the task or another batch.
+    A call that raises leaves a null reply and its ``error``; it never fails the task or another batch. With
+    ``isolate`` its titles are sent again in halves until those at fault have failed alone, and the batch comes back as
+    one row per part. ``calls`` counts all calls for a batch: at most ``1 + 2 * b * ceil(log2(n))`` for ``b`` bad
+    titles among ``n``, and ``2 * n - 1`` during an outage.
     """
 
     def attempt(titles: Sequence[str]) -> tuple[str | None, str | None]:
@@ -47,13 +50,30 @@ def call_labeller(batches: DataFrame, labeller: Labeller, concurrency: int) -> D
             reply = labeller(list(titles))
             return reply.encode("utf-8", "replace").decode("utf-8"), None
         except Exception as error:
-            logging.getLogger("sector_signals").warning("The labeller failed on a batch: %r", error)
+            logging.getLogger("sector_signals").warning("The labeller failed on %d titles: %r", len(titles), error)
             return None, ascii(error)
 
+    def settle(batch: dict) -> list[dict]:
+        parts, calls = [], 0
+
+        def send(start: int, end: int, suspected: bool = False) -> bool:
+            """Whether a stretch was answered in full. If it is ``suspected``, the other half has just been."""
+            nonlocal calls
+            titles, is_final = batch["titles"][start:end], end - start == 1 or not isolate
+            if is_final or not suspected:
+                (reply, error), calls = attempt(titles), calls + 1
+                if is_final or error is None:
+                    parts.append({"titles": titles, "keys": batch["keys"][start:end], "reply": reply, "error": error})
+                    return error is None
+            first_answered = send(start, (start + end) // 2)
+            return send((start + end) // 2, end, suspected=first_answered) and first_answered
+
+        send(0, len(batch["titles"]))
+        return [batch | part | {"calls": calls} for part in parts]
+
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            outcomes = pd.DataFrame(map(attempt, frame["titles"]), columns=["reply", "error"], index=frame.index)
-            yield frame.join(outcomes)
+            yield pd.DataFrame([part for batch in frame.to_dict("records") for part in settle(batch)])
 
-    schema = StructType([*batches.schema]).add("reply", "string").add("error", "string")
+    schema = StructType([*batches.schema]).add("reply", "string").add("error", "string").add("calls", "integer")
     return batches.repartition(concurrency, "sector_id", "batch_no").mapInPandas(label, schema)
