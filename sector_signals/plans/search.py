@@ -3,10 +3,13 @@
 from datetime import datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
+from sector_signals.functions.literals import sector_spine
 from sector_signals.jobs import news_ingest
-from sector_signals.operators import articles, deals, label_quality, labels, noise, slices
+from sector_signals.operators import articles, deals, gaps, label_quality, labels, noise, realignment, slices
+from sector_signals.operators.pages import hits_of, unpack_pages
 from sector_signals.plans.inputs import output_folder
 from sector_signals.sources.scratch import materialize
 from sector_signals.sources.tables import Tables
@@ -38,6 +41,12 @@ def reply_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_ingest.model_labels(Tables(spark, data_dir)).select(*columns)
 
 
+def realigned_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One validated label for every headline sent, with those behind a skipped title moved back to their own."""
+    realigned = realignment.realigned_labels(labels.parse_replies(Tables(spark, data_dir).read("label_replies")))
+    return realigned.select("batch_id", "pos", "sector_id", "title", "element", *labels.LABEL_FIELDS, "defaulted")
+
+
 def labelled_articles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
@@ -64,6 +73,22 @@ def ingest_funnel(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLO
     return slices.ingest_funnel(tables.read("article_pages"), tables.sector_ids, clock)
 
 
+def search_gaps(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """The spans of time for which a sector's searches failed, were cut off or were never made."""
+    tables = Tables(spark, data_dir)
+    return gaps.uncovered_spans(unpack_pages(tables.read("article_pages")), tables.sector_ids, clock)
+
+
+def momentum_intervals(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Each sector's published momentum beside an estimate, with its 90% interval, that allows for the search's gaps."""
+    tables = Tables(spark, data_dir)
+    unpacked = materialize(unpack_pages(tables.read("article_pages")).drop("body"))
+    relevant = labels.keep_relevant(news_ingest.labelled_articles(tables, clock, ["date"], hits_of(unpacked)))
+    lost = gaps.uncovered_spans(unpacked, tables.sector_ids, clock)
+    sectors = sector_spine(spark, tables.sector_ids)
+    return gaps.momentum_with_gaps(relevant.withColumn("n", F.lit(1)), lost, sectors, clock)
+
+
 def company_momentum(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The companies that drive each sector's news."""
     return deals.company_momentum(_relevant(spark, data_dir, clock, "date", "source", "tipo", "empresas"), clock)

@@ -77,6 +77,20 @@ LABELLED_ARTICLES = f"""
 SELECT sector_id, fingerprint, date, source, title, batch_id, relevante, tipo, empresas, valor, defaulted
 FROM ({LABELLED_HITS})"""
 
+SEARCH_GAPS = f"""
+WITH full_pages AS (
+  SELECT page_id, max(seen_ts) AS last_hit FROM ({PAGE_HITS}) GROUP BY page_id HAVING count(*) >= 250
+), covered AS MATERIALIZED (
+  SELECT sector_id, slice_start, least(slice_start + INTERVAL 7 DAYS, fetched_at, last_hit) AS until
+  FROM ({_PAGES}) LEFT JOIN full_pages USING (page_id) WHERE usable AND until > slice_start
+), openings AS (
+  SELECT sector_id, {sql.HORIZON_START} AS start FROM sectors
+  UNION SELECT sector_id, until FROM covered JOIN sectors USING (sector_id) WHERE until > {sql.HORIZON_START}
+)
+SELECT o.sector_id, start, least(min(slice_start), {sql.HORIZON_START} + INTERVAL 180 DAYS) AS "end"
+FROM openings o LEFT JOIN covered c ON c.sector_id = o.sector_id AND until > start
+GROUP BY o.sector_id, start HAVING "end" > start"""
+
 INGEST_FUNNEL = f"""
 WITH pages AS (
   SELECT sector_id, usable, floor((epoch(slice_start) - epoch({sql.HORIZON_START})) / 604800) AS slice,
