@@ -3,7 +3,7 @@
 import json
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.scaling.bounded import collect_bounded
@@ -43,6 +43,11 @@ def report_classes(scored: DataFrame, folder: str) -> dict:
     return _store(scored, folder, {"rows": rows, "accuracy": _share(sum(right.values()), rows), "classes": classes})
 
 
+def report_figures(rows: DataFrame, folder: str, /, **figures: Column) -> dict:
+    """Store and return some aggregates over all rows, by their names."""
+    return _store(rows, folder, rows.agg(*[figure.alias(name) for name, figure in figures.items()]).first().asDict())
+
+
 def _share(part: float, whole: float) -> float | None:
     return part / whole if whole else None
 

@@ -17,14 +17,10 @@ def match_sectors(
 ) -> DataFrame:
     """One row per headline and sector that wants it, with ``sector_id`` and optionally ``matched_terms``."""
     search, country = _search(sectors), F.col("sourcecountry")
-    wanted = [
-        F.when((country == sector.country) & search.proves("_findings", sector.terms), sector.sector_id)
-        for sector in sectors
-    ]
     matched = (
         headlines.where(country.isin(sorted({sector.country for sector in sectors})))
         .withColumn("_findings", search.scan(text_column))
-        .withColumn("sector_id", F.explode(F.array(*wanted).cast("array<string>")))
+        .withColumn("sector_id", F.explode(_wanting(sectors, search, "_findings")))
         .where(F.col("sector_id").isNotNull())
     )
     if with_terms:
@@ -32,6 +28,14 @@ def match_sectors(
     return matched.drop("_findings")
 
 
+def with_gained_sectors(headlines: DataFrame, sectors: Sequence[Sector], before: str, after: str) -> DataFrame:
+    """Add ``sectors_gained``: the sorted sectors that want a headline by its text ``after`` but not ``before``."""
+    search, changed = _search(sectors), F.col(before) != F.col(after)
+    scans = {f"_in_{text}": search.scan(F.when(changed, F.col(text))) for text in (after, before)}
+    gained = F.array_except(*(_wanting(sectors, search, findings) for findings in scans))
+    return headlines.withColumns(scans).withColumn("sectors_gained", F.sort_array(F.array_compact(gained))).drop(*scans)
+
+
 def with_matched_terms(articles: DataFrame, sectors: Sequence[Sector]) -> DataFrame:
     """Add the terms of each article's own sector that its title holds; null for an unknown sector."""
     search = _search(sectors)
@@ -80,6 +84,15 @@ def _search(sectors: Sequence[Sector]) -> TermSearch:
     return TermSearch(term for sector in sectors for term in sector.terms)
 
 
+def _wanting(sectors: Sequence[Sector], search: TermSearch, findings: str) -> Column:
+    """For each sector its id if it wants the headline, else null."""
+    wanted = [
+        F.when((F.col("sourcecountry") == sector.country) & search.proves(findings, sector.terms), sector.sector_id)
+        for sector in sectors
+    ]
+    return F.array(*wanted).cast("array<string>")
+
+
 def _own_terms(sectors: Sequence[Sector], search: TermSearch) -> Column:
     configured = {
         sector.sector_id: [{"term": term, "evidence": search.evidence([term])} for term in sector.terms]

@@ -15,6 +15,7 @@ from sector_signals.operators import (
     momentum,
     news_blocks,
     precedents,
+    repair,
     rules,
     slices,
     stories,
@@ -111,15 +112,26 @@ def classify_headlines(
     labeller: batches.Labeller | None = None,
 ) -> DataFrame:
     """Every article labelled in batches by ``labeller``, by default the offline one."""
+    return _label_batches(Tables(spark, data_dir), out_dir, clock, labeller, isolate=False).drop("calls")
+
+
+def label_isolation_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clock: Clock = DEFAULT_CLOCK,
+    labeller: batches.Labeller | None = None,
+) -> DataFrame:
+    """Every article labelled in batches, with rejected calls halved until only the titles at fault are left out."""
+    return _label_batches(Tables(spark, data_dir), out_dir, clock, labeller, isolate=True)
+
+
+def repaired_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headlines that have lost their accented letters, with those put back and the sectors that this recovers."""
     tables = Tables(spark, data_dir)
-    labelled = labelling.classify_headlines(
-        feed_articles(tables, clock, ["title"]),
-        articles.FEED_ORDER,
-        labeller or keyword_labeller(tables.event_rules),
-        output_folder(spark, out_dir),
-    )
-    position = F.col("place").alias("pos")
-    return labelled.select("sector_id", "seq", "batch_no", position, "relevante", "tipo", "defaulted")
+    repaired = repair.with_repairs(tables.read("raw_articles").select("seq", "title", "domain", "sourcecountry"))
+    gained = matching.with_gained_sectors(repaired.where("repaired != title"), tables.sectors, "title", "repaired")
+    return gained.select("seq", "domain", "title", "repaired", "sectors_gained").distinct()
 
 
 def sector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +171,17 @@ def comparable_deals(
 ) -> DataFrame:
     """For each recent deal headline, earlier deals of its sector and type that are within 90% of the most similar."""
     return precedents.comparable_deals(relevant_feed_articles(Tables(spark, data_dir), clock), clock, quality=quality)
+
+
+def _label_batches(
+    tables: Tables, out_dir: str | None, clock: Clock, labeller: batches.Labeller | None, isolate: bool
+) -> DataFrame:
+    labelled = labelling.classify_headlines(
+        feed_articles(tables, clock, ["title"]),
+        articles.FEED_ORDER,
+        labeller or keyword_labeller(tables.event_rules),
+        output_folder(tables.spark, out_dir),
+        isolate=isolate,
+    )
+    position = F.col("place").alias("pos")
+    return labelled.select("sector_id", "seq", "batch_no", position, "relevante", "tipo", "defaulted", "calls")
