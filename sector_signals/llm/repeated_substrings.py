@@ -10,6 +10,7 @@ first in their slice are then routed once more, with the whole window for an anc
 are merged before they are shuffled, so that a flood of copies loads no shard.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sector_signals.llm import repeat_shards
 from sector_signals.llm.columns import gaps_between, merged_spans, or_empty, span
+from sector_signals.llm.direct_files import direct_uri
 from sector_signals.llm.documents import freeing_shuffles, shuffle_partitions, skew_join
 from sector_signals.scaling.joins import salted_join
+from sector_signals.sources.files import Files
 from sector_signals.sources.scratch import ScratchTable, frees_scratch, materialize, scratch_folder
 from sector_signals.tuning import tuning
 
@@ -46,7 +49,8 @@ def remove_repeats(
     document, and all get its result; different texts under one id are ordered by a hash.
 
     An anchor's windows are sliced beyond ``crowd_bytes``. Shards have about ``shard_bytes``, and a task keeps
-    ``memory_bytes`` of their arrays and queues in memory and the rest in the shared checkpoint folder.
+    ``memory_bytes`` of their arrays and queues in memory and the rest in the shared checkpoint folder. One that tasks
+    cannot reach themselves is refused before any work starts.
     """
     if not 0 < length <= LONGEST_WINDOW:
         raise ValueError(f"The length must be from 1 to {LONGEST_WINDOW}.")
@@ -68,6 +72,9 @@ def remove_repeats(
 
 @frees_scratch
 def _removed_spans(whole: DataFrame, length: int, crowd_bytes: int, shard_bytes: int, memory_bytes: int) -> DataFrame:
+    spark = whole.sparkSession
+    folder = direct_uri(Files(spark).qualified(scratch_folder(spark, "queues")))
+    sort = partial(repeat_shards.judge, length=length, folder=folder, memory=memory_bytes)
     passages, copies = _without_copies(whole.where(F.length("content") >= length))
     repeats, undecided = [copies], passages.rows
     # Anchors of a third of a window are long enough to be rare, and short enough to serve many windows each.
@@ -75,7 +82,7 @@ def _removed_spans(whole: DataFrame, length: int, crowd_bytes: int, shard_bytes:
         routed = _routed(undecided, length, width, crowd_bytes)
         passages.free()
         passages, copies = _without_copies(routed)
-        verdicts = _verdicts(passages.rows, length, shard_bytes, memory_bytes)
+        verdicts = _verdicts(passages.rows, sort, shard_bytes)
         repeats += [copies, verdicts.where(F.col("content").isNull()).drop("content")]
         undecided = verdicts.where(F.col("content").isNotNull()).drop("end")
         if undecided.isEmpty():
@@ -131,14 +138,13 @@ def _cuts(passages: DataFrame, length: int, width: int, crowd_bytes: int) -> Dat
     return cuts.groupBy(_place().alias("place")).agg(entries.alias("cuts"))
 
 
-def _verdicts(routed: DataFrame, length: int, shard_bytes: int, memory_bytes: int) -> DataFrame:
+def _verdicts(routed: DataFrame, sort: Callable, shard_bytes: int) -> DataFrame:
     """Gather the passages of each home in one shard, and suffix-sort the shards of a task one after another."""
     spark = routed.sparkSession
     shards = (routed.agg(F.sum(F.length("content"))).first()[0] or 0) // shard_bytes + 1
     per_task = min(_MOST_SHARDS_PER_TASK, max(1, shards // shuffle_partitions(spark)))
     dealt = routed.select(repeat_shards.ROUTED.names).repartition(-(-shards // per_task), "home")
     ordered = dealt.withColumn("shard", F.pmod(F.xxhash64("home"), per_task)).sortWithinPartitions("shard", _place())
-    sort = partial(repeat_shards.judge, length=length, folder=scratch_folder(spark, "queues"), memory=memory_bytes)
     return materialize(ordered.mapInArrow(sort, from_arrow_schema(repeat_shards.VERDICTS)))
 
 

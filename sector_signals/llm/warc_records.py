@@ -5,14 +5,17 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from itertools import batched, chain, groupby, islice
+from itertools import chain, groupby, islice
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from sector_signals.llm.direct_files import direct_uri
+from sector_signals.llm.portions import portions
 from sector_signals.sources.files import Files
 
 LINE_END = "\r\n"
@@ -51,8 +54,10 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
 _PACKED_BYTES_AT_ONCE = 1 << 13
 _BUFFER_BYTES = 1 << 16
+_RANGE_BYTES = 8 << 20
 _LONGEST_BLOCK = 2**31 - 1
-_RECORDS_PER_BATCH = 1024
+_BATCH_BYTES = 4 << 20
+_RECORD_BYTES = 4 << 10
 
 
 def record(fields: Mapping[str, Column | str], block: Column) -> Column:
@@ -86,8 +91,13 @@ def write_records(groups: DataFrame, folder: str, groups_per_file: int, compress
             files.rename(f"{folder}/{name}", f"{name.removesuffix('.txt')}.warc.gz")
 
 
-def read_records(spark: SparkSession, location: str, keep_payloads: bool = True) -> DataFrame:
-    """One row per record of the plain or gzipped WARC files at a location. A task holds one file at a time.
+def read_records(
+    spark: SparkSession, location: str, keep_payloads: bool = True, whole_file_bytes: int = 64 << 20
+) -> DataFrame:
+    """One row per record of the plain or gzipped WARC files at a location.
+
+    Spark hands over files of up to ``whole_file_bytes``. A larger one, of any size, is read by its task in ranges with
+    the same result, and so must lie on a file system that PyArrow reaches.
 
     ``head`` is the head of an HTTP message, or the text of a block of named fields, and ``payload`` the rest, as it
     was transferred. Its length and SHA-1 are measured also if it is not kept. A record without an id gets its place
@@ -97,21 +107,31 @@ def read_records(spark: SparkSession, location: str, keep_payloads: bool = True)
     with the next gzip member or the next version line, so a record quoted inside a damaged one may be taken for real.
     """
 
+    def records(path: str, content: bytes | None) -> Iterator[dict]:
+        with _opened(path) if content is None else io.BytesIO(content) as file:
+            yield from _file_records(path, file, keep_payloads)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                for rows in batched(_file_records(path.as_py(), content.as_py(), keep_payloads), _RECORDS_PER_BATCH):
-                    yield pa.RecordBatch.from_pylist(list(rows), RECORD)
+        files = (file for batch in batches for file in zip(batch["path"], batch["content"]))
+        rows = chain.from_iterable(records(path.as_py(), content.as_py()) for path, content in files)
+        for portion in portions(rows, _BATCH_BYTES, lambda row: _RECORD_BYTES + len(row.get("payload") or b"")):
+            yield pa.RecordBatch.from_pylist(portion, RECORD)
+
+    listed, is_small = spark.read.format("binaryFile").load(location), F.col("length") <= whole_file_bytes
+    small, large = listed.where(is_small).select("path", "content"), listed.where(~is_small).select("path")
+    return small.unionByName(large, allowMissingColumns=True).mapInArrow(parse, from_arrow_schema(RECORD))
 
-    files = spark.read.format("binaryFile").load(location).select("path", "content")
-    return files.mapInArrow(parse, from_arrow_schema(RECORD))
+
+def _opened(path: str) -> BinaryIO:
+    system, inner_path = fs.FileSystem.from_uri(direct_uri(path))
+    return io.BufferedReader(system.open_input_file(inner_path), _RANGE_BYTES)
 
 
 class _GzipMembers(io.RawIOBase):
     """The content of a series of gzip members. Reading a broken one fails once, and then goes on with the next."""
 
-    def __init__(self, packed: bytes):
-        self._packed = packed
+    def __init__(self, file: BinaryIO):
+        self._file, self._length = file, file.seek(0, io.SEEK_END)
         self._begin(0)
 
     def readable(self) -> bool:
@@ -119,12 +139,11 @@ class _GzipMembers(io.RawIOBase):
 
     def readinto(self, buffer: memoryview) -> int:
         chunk = b""
-        while not chunk and self._start < len(self._packed):
+        while not chunk and self._start < self._length:
             try:
                 chunk = self._inflate(len(buffer))
             except zlib.error:
-                following = self._packed.find(_GZIP_MAGIC, self._start + 1)
-                self._begin(following if following >= 0 else len(self._packed))
+                self._begin(self._next_member())
                 raise
         buffer[: len(chunk)] = chunk
         return len(chunk)
@@ -133,11 +152,21 @@ class _GzipMembers(io.RawIOBase):
         self._start = self._offset = start
         self._member = zlib.decompressobj(_GZIP_FORMAT)
 
+    def _packed_at(self, offset: int) -> bytes:
+        self._file.seek(offset)
+        return self._file.read(_PACKED_BYTES_AT_ONCE)
+
+    def _next_member(self) -> int:
+        for offset in range(self._start + 1, self._length, _PACKED_BYTES_AT_ONCE - len(_GZIP_MAGIC)):
+            if (found := self._packed_at(offset).find(_GZIP_MAGIC)) >= 0:
+                return offset + found
+        return self._length
+
     def _inflate(self, most: int) -> bytearray:
         """The next ``most`` bytes of the member or, once its checksum has held, all the rest."""
         chunk, member = bytearray(), self._member
         while len(chunk) < most and not member.eof:
-            if not (packed := self._packed[self._offset : self._offset + _PACKED_BYTES_AT_ONCE]):
+            if not (packed := self._packed_at(self._offset)):
                 raise zlib.error("A gzip member is cut off.")
             chunk += member.decompress(packed, most - len(chunk))
             self._offset += len(packed) - len(member.unused_data if member.eof else member.unconsumed_tail)
@@ -146,9 +175,11 @@ class _GzipMembers(io.RawIOBase):
         return chunk
 
 
-def _file_records(path: str, content: bytes, keep_payloads: bool) -> Iterator[dict]:
-    packed = content.startswith(_GZIP_MAGIC) or (path.endswith(".gz") and not content.startswith(b"WARC/"))
-    stream = io.BufferedReader(_GzipMembers(content), _BUFFER_BYTES) if packed else io.BytesIO(content)
+def _file_records(path: str, file: BinaryIO, keep_payloads: bool) -> Iterator[dict]:
+    opening = file.read(len(b"WARC/"))
+    file.seek(0)
+    packed = opening.startswith(_GZIP_MAGIC) or (path.endswith(".gz") and opening != b"WARC/")
+    stream = io.BufferedReader(_GzipMembers(file), _BUFFER_BYTES) if packed else file
     runs = groupby(_stream_records(stream, keep_payloads), lambda row: "error" in row)
     rows = chain.from_iterable(islice(run, 1) if damaged else run for damaged, run in runs)
     return ({"record_id": f"{path}#{number}"} | row for number, row in enumerate(rows))

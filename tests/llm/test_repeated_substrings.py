@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from sector_signals.llm.direct_files import direct_uri
 from sector_signals.llm.induced_sort import sorted_suffixes
 from sector_signals.llm.repeated_substrings import remove_repeats
 from sector_signals.llm.spilling import PageStore
@@ -43,6 +44,13 @@ def test_queues_larger_than_the_memory_go_to_disk_and_leave_no_files(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_spill_folder_is_translated_or_refused():
+    folders = ["s3a://bucket/a b", "file:/tmp/50%", "hdfs://node:8020/x"]
+    assert list(map(direct_uri, folders)) == ["s3://bucket/a%20b", "file:///tmp/50%25", "hdfs://node:8020/x"]
+    with pytest.raises(ValueError, match="cannot open oss://bucket"):
+        direct_uri("oss://bucket/x")
+
+
 def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):

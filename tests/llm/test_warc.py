@@ -2,9 +2,11 @@
 
 import gzip
 import hashlib
+import os
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from sector_signals.llm.queries import archived_captures
@@ -71,7 +73,8 @@ def test_damage_is_reported_after_the_sound_records(spark, tmp_path):
     assert rows_of(read_records(spark, str(tmp_path)), "record_type") == [("damaged",)] * 3 + [("resource",)] * 3
 
 
-def test_reading_goes_on_behind_damage(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20])
+def test_reading_goes_on_behind_damage(spark, tmp_path, whole_file_bytes):
     # Files broken on purpose in the middle or at the start. Random bytes make the members span several reads.
     block = random.Random(1).randbytes(200_000)
     before, broken, after = (made_record("resource", name, block=block) for name in ("before", "broken", "after"))
@@ -87,7 +90,7 @@ def test_reading_goes_on_behind_damage(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(before + after))
-    records = read_records(spark, str(tmp_path))
+    records = read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
     sound = records.where("error IS NULL").groupBy("record_id", "payload_digest").count()
     digest = hashlib.sha1(block).hexdigest()
     assert rows_of(sound) == [("<after>", digest, len(files) + 1), ("<before>", digest, len(files) + 1)]
@@ -95,6 +98,18 @@ def test_reading_goes_on_behind_damage(spark, tmp_path):
     assert rows_of(damaged) == [(name,) for name in sorted(files)]
 
 
+def test_a_file_beyond_what_a_row_can_hold_is_read_to_its_end(spark, tmp_path):
+    size, count = 32 << 20, 65
+    with open(tmp_path / "large crawl.warc", "wb") as file:
+        for number in range(count):
+            file.write(made_record("resource", str(number)).replace(b": 0\r\n", b": %d\r\n" % size)[:-4])
+            # Skipping a block leaves zeros that take no room on the disk.
+            file.seek(size, os.SEEK_CUR)
+            file.write(b"\r\n\r\n")
+    records = read_records(spark, str(tmp_path), keep_payloads=False)
+    assert rows_of(records.groupBy("payload_digest").count()) == [(hashlib.sha1(bytes(size)).hexdigest(), count)]
+
+
 def test_no_pages(spark, tmp_path):
     frame(spark, [], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert rows_of(archived_captures(spark, str(tmp_path))) == []
