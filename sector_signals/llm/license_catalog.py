@@ -76,6 +76,7 @@ TEXTS = {
 
 # The usual names of licences. Those of the GNU and Creative Commons families are built from their parts.
 _NAMES = {
+    "0BSD": ["Zero-Clause BSD"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
     "BSD-2-Clause": ["2-Clause BSD", "Simplified BSD"],
     "BSD-3-Clause": ["3-Clause BSD", "New BSD"],
@@ -116,8 +117,8 @@ def known_licenses() -> Iterator[tuple[str, str]]:
         terms, end, _ = text.partition(_END_OF_TERMS)
         for form in dict.fromkeys([text, terms + end, terms]):
             yield from ((identifier, form), (identifier, _WRAP.sub(" ", form)))
+    yield from ((identifier, f"SPDX-License-Identifier: {tag}") for identifier, tag in _tags())
     for identifier, names in _names():
-        yield identifier, f"SPDX-License-Identifier: {identifier}"
         for name in [identifier, *names]:
             forms = [name, f"the {name}", f"the {name} License", f"a {name} License"]
             yield from ((identifier, f"{opening} {form}.") for opening in _OPENINGS for form in forms)
@@ -126,6 +127,14 @@ def known_licenses() -> Iterator[tuple[str, str]]:
                 yield from ((identifier, f"{title}\n\n{TEXTS[identifier]}") for title in titles)
 
 
+def _tags() -> Iterator[tuple[str, str]]:
+    """Each identifier with its tags. A GNU licence also goes by its bare version, and may allow later ones."""
+    for identifier, _ in _names():
+        yield identifier, identifier
+        if (bare := identifier.removesuffix("-only")) != identifier:
+            yield from ((identifier, bare), (f"{bare}-or-later", f"{bare}-or-later"))
+
+
 def _names() -> Iterator[tuple[str, list[str]]]:
     yield from _NAMES.items()
     for short, (kind, versions) in _GNU_FAMILY.items():

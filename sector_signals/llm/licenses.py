@@ -1,18 +1,20 @@
 """Licence scans by canonical digest, in the spirit of the SPDX matching guidelines.
 
 A text is reduced to what carries its meaning: words in lower case and in one spelling, without punctuation, list
-markers, copyright lines and the holder's name in a ban on endorsements. The SHA-256 of that form is hash-joined to
-those of known licences. A match is thus exact: changing any other word, as in adding a "not", makes it unknown.
+markers, copyright statements and the holder's name in a ban on endorsements. The SHA-256 of that form is hash-joined
+to those of known licences. A match is thus exact: changing any other word, as in adding a "not", makes it unknown.
 
 The entire text is looked up, and so is each entire paragraph and line, where a notice stands inside a document.
 Any other run of lines or paragraphs is looked up if its canonical form is as long as that of a known licence.
+A copyright statement ends with its line, or where the opening words of a known licence follow it. An SPDX expression
+counts as one line for each licence that it names.
 """
 
 import hashlib
 import re
 import unicodedata
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
@@ -59,6 +61,9 @@ _LIST_MARKER = re.compile(r"\W*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s")
 # A statement of copyright has a sign, a year or a blank for one; a wrapped "copyright notice, this list" has none.
 _COPYRIGHT_LINE = re.compile(r"[^\w©(]*+(?:©|\(c\)\s*\d{4}|copyright[\s:]*+(?:©|\(c\)|\d{4}|[\[<{]))")
 _RESERVATION = "all rights reserved"
+_OPENING_WORDS = 3
+_SPDX_TAG = re.compile(r"\W*+spdx-licen[cs]e-identifier\s*:")
+_SPDX_OPERATOR = re.compile(r"\s(?:or|and|with)[\s(]")
 # The two usual wordings of the third BSD clause, into which each holder writes its own name.
 _NAMED_BAN = re.compile(
     r"(?:neither the name of (?:\w+ ){1,12}?nor the names of its contributors may|the name of (?:\w+ ){1,12}?may not)"
@@ -80,30 +85,43 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     The scope is ``text``, ``paragraph`` or ``line``, the widest that has just the licence in it, or else ``passage``:
     any other run of lines, within a paragraph or across several. ``catalog`` has a ``license_id`` and a ``text`` per
     row, and replaces the ``standard_catalog``. Rows with the same id, or with none, are reported together, and a
-    repeated match once. Null and empty texts match nothing, also in the catalog.
+    repeated match once. Null and empty texts match nothing, also in the catalog, and very long ones are searched whole.
     """
     catalog = standard_catalog(docs.sparkSession) if catalog is None else catalog
-    entries = catalog.select("license_id", F.get(_digests(F.col("text")), 0).alias("whole"))
+    openings = frozenset(distinct_values(catalog, _opening(F.col("text")), "opening words of licences"))
+    entries = catalog.select("license_id", F.get(_digests(F.col("text"), openings), 0).alias("whole"))
     known = Lookup(entries.select("license_id", "whole.digest", "whole.words").distinct())
     lengths = distinct_values(known.table.dropna(), "words", "lengths of licences")
-    units = docs.select("doc_id", _digests(F.col("text"), lengths).alias("units"))
+    units = docs.select("doc_id", _digests(F.col("text"), openings, lengths).alias("units"))
     match = F.when(F.col("license_id").isNotNull(), F.struct("line", "scope", "license_id"))
     matched = known.join(units.select("doc_id", F.inline_outer("units")).drop("words"), ["digest"], "left")
     return matched.groupBy("doc_id").agg(F.sort_array(F.collect_set(match)).alias("matches"))
 
 
-def _digests(text: Column, lengths: Sequence[int] = ()) -> Column:
+def _opening(text: Column) -> Column:
+    def first_words(content: pa.Scalar) -> str:
+        words = " ".join(line for _, line in _lines(content.as_py().decode(errors="replace"), ())).split()
+        return " ".join(words[:_OPENING_WORDS])
+
+    @F.arrow_udf("string")
+    def openings(contents: pa.Array) -> pa.Array:
+        return pa.array(map(first_words, contents), pa.string())
+
+    return openings(or_empty(text).cast("binary"))
+
+
+def _digests(text: Column, openings: Collection[str], lengths: Sequence[int] = ()) -> Column:
     @F.arrow_udf(from_arrow_type(pa.list_(_UNIT)))
     def digests(contents: pa.Array) -> pa.Array:
-        units = [list(_units(content.as_py().decode(errors="replace"), lengths)) for content in contents]
+        units = [list(_units(content.as_py().decode(errors="replace"), openings, lengths)) for content in contents]
         return pa.array(units, pa.list_(_UNIT))
 
     return digests(or_empty(text).cast("binary"))
 
 
-def _units(text: str, lengths: Sequence[int]) -> Iterator[tuple[int, str, bytes, int]]:
+def _units(text: str, openings: Collection[str], lengths: Sequence[int]) -> Iterator[tuple[int, str, bytes, int]]:
     """The digest of the whole text first, and then of those paragraphs, lines and passages that are less than it."""
-    lines = enumerate(map(_canonical_line, unicodedata.normalize("NFKC", text).lower().splitlines()), 1)
+    lines = _lines(text, openings)
     paragraphs = [list(run) for has_words, run in groupby(lines, lambda line: bool(line[1])) if has_words]
     if paragraphs:
         yield _unit("text", [line for paragraph in paragraphs for line in paragraph])
@@ -146,7 +164,8 @@ def _word_places(lines: list[str]) -> tuple[list[int], list[int]]:
 
 def _unit(scope: str, lines: list[tuple[int, str]]) -> tuple[int, str, bytes, int]:
     # The reservation belongs to the copyright line above it, and says something only on its own.
-    words = _standardised(" ".join(line for _, line in lines if line != _RESERVATION) or _RESERVATION)
+    lines = [line for line in lines if line[1] != _RESERVATION] or lines[:1]
+    words = _standardised(" ".join(line for _, line in lines))
     return lines[0][0], scope, hashlib.sha256(words.encode()).digest(), words.count(" ") + 1
 
 
@@ -156,9 +175,28 @@ def _standardised(words: str) -> str:
     return _NAMED_BAN.sub(_STANDARD_BAN, words) if "endorse" in words else words
 
 
-def _canonical_line(line: str) -> str:
-    if _COPYRIGHT_LINE.match(line):
-        return ""
+def _lines(text: str, openings: Collection[str]) -> Iterator[tuple[int, str]]:
+    """The canonical lines with their numbers. A copyright statement becomes an empty one, before what follows it."""
+    for number, line in enumerate(unicodedata.normalize("NFKC", text).lower().splitlines(), 1):
+        if _COPYRIGHT_LINE.match(line):
+            rest = _from_opening(_words(line), openings)
+            if rest.startswith(_RESERVATION):
+                yield from ((number, ""), (number, _RESERVATION))
+                rest = _from_opening(rest.removeprefix(_RESERVATION).split(), openings)
+            yield from ((number, ""), (number, rest))
+        elif tag := _SPDX_TAG.match(line):
+            names = _SPDX_OPERATOR.split(line[tag.end() :].replace("+", "-or-later"))
+            yield from ((number, " ".join(_words(tag[0] + name))) for name in names)
+        else:
+            yield number, " ".join(_words(line))
+
+
+def _from_opening(words: list[str], openings: Collection[str]) -> str:
+    starts = (start for start in range(len(words)) if " ".join(words[start : start + _OPENING_WORDS]) in openings)
+    return " ".join(words[next(starts, len(words)) :])
+
+
+def _words(line: str) -> list[str]:
     marker = _LIST_MARKER.match(line)
     words = _WORD.findall(line, marker.end() if marker else 0)
-    return " ".join(map(EQUIVALENT_WORDS.get, words, words))
+    return list(map(EQUIVALENT_WORDS.get, words, words))

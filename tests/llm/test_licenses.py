@@ -1,6 +1,9 @@
 """Licences are known in any layout and spelling, and only word for word. The copyright holders are made up."""
 
+import random
+import re
 import textwrap
+from itertools import combinations
 
 from sector_signals.llm.license_catalog import RIGHTS_RESERVED, TEXTS, full_texts
 from sector_signals.llm.licenses import scan_licenses
@@ -17,7 +20,10 @@ def test_whole_texts_paragraphs_and_lines_are_looked_up(spark):
     bulleted = TEXTS["BSD-3-Clause"].replace("1. ", " * ").replace("2. ", "(b) ").replace("HOLDER OR", "OWNER OR")
     cases = [
         (f"The MIT Licence (MIT)\n\n© 2031 Made Up Ltd\n\n{respelt}", [(1, "text", "MIT"), (5, "paragraph", "MIT")]),
-        (f"# Copyright (c) 1999, Nobody. All rights reserved.\r\n{bulleted}", [(2, "text", "BSD-3-Clause")]),
+        (
+            f"# Copyright (c) 1999, Nobody. All rights reserved.\r\n{bulleted}",
+            [(1, "paragraph", RIGHTS_RESERVED), (2, "text", "BSD-3-Clause")],
+        ),
         (TEXTS["MIT"].replace("is hereby", "is not hereby"), []),
         (f"{prose(100_000, 1)}\nlicensed under CC BY-NC 4.0", [(2, "line", "CC-BY-NC-4.0")]),
         ("Some words.\nAll rights reserved.", [(2, "line", RIGHTS_RESERVED)]),
@@ -29,6 +35,39 @@ def test_whole_texts_paragraphs_and_lines_are_looked_up(spark):
     assert found == dict(enumerate(expected for _, expected in cases))
 
 
+def test_what_follows_a_copyright_statement_on_its_line_and_all_parts_of_a_tag_are_found(spark):
+    cases = {
+        f"Copyright (c) 2020 Foo {' '.join(TEXTS['MIT'].split())}": {"MIT"},
+        "Copyright 2020 Foo Inc. Licensed under the MIT License.": {"MIT"},
+        "© 2024 Foo Ltd. All rights reserved.": {RIGHTS_RESERVED},
+        "(c) 2024 A. Foo. All rights reserved. Released under GPLv3": {RIGHTS_RESERVED, "GPL-3.0-only"},
+        "Copyright 2020 Foo, who wrote no more": set(),
+        "// SPDX-License-Identifier: GPL-2.0": {"GPL-2.0-only"},
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": {"GPL-2.0-or-later"},
+        "SPDX-License-Identifier: 0BSD": {"0BSD"},
+        "code\n# SPDX-License-Identifier: MIT OR Apache-2.0\ncode": {"MIT", "Apache-2.0"},
+        "SPDX-License-Identifier: (LGPL-2.1+ WITH made-up-exception) AND ISC": {"LGPL-2.1-or-later", "ISC"},
+    }
+    found = matches(scan_licenses(documents(spark, list(enumerate(cases)))))
+    assert [{name for _, _, name in own} for own in found.values()] == list(cases.values())
+
+
+def test_matches_are_those_of_trying_every_run_of_lines(spark):
+    generator = random.Random(1)
+    entries = [(f"L{number}", " ".join(generator.choices(["ka", "lo"], k=number % 6 + 1))) for number in range(20)]
+    texts = ["".join(generator.choices(["Ka ", "lo, ", "\n", "\n"], k=length)) for length in range(60)]
+
+    def runs(text: str) -> set:
+        lines = [re.findall(r"\w+", line) for line in text.lower().split("\n")]
+        spans = (span for span in combinations(range(len(lines) + 1), 2) if lines[span[0]])
+        worded = {(first + 1, " ".join(sum(lines[first:stop], []))) for first, stop in spans}
+        return {(line, name) for line, words in worded for name, entry in entries if words == entry}
+
+    catalog = frame(spark, entries, "license_id string, text string")
+    found = matches(scan_licenses(documents(spark, list(enumerate(texts))), catalog))
+    assert [{(line, name) for line, _, name in own} for own in found.values()] == list(map(runs, texts))
+
+
 def test_a_holder_may_write_its_name_into_the_ban_on_endorsements_but_not_lift_it(spark):
     standard = "Neither the name of the copyright holder nor the names of its contributors may"
     bans = [standard.replace("the copyright holder", "Made-Up & Sons, Inc."), "The name of the author may not"]
