@@ -69,9 +69,17 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 
+# A key reaches to its closing line, however it is quoted. One that is cut off has only its headers and base64 lines.
+_BREAKS, _BASE64 = r"(?:\s|\\++[rn])*+", r"(?:[A-Za-z0-9+/=]|\\/)"
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]+-----"
+    rf"""|(?:{_BREAKS}(?:(?:Proc-Type|DEK-Info): [\w,-]++|{_BASE64}{{20,}}+))++"""
+    rf"""(?:{_BREAKS}{_BASE64}++(?![^\r\n\\"']))?)?"""
+)
+
 # The published shapes of private keys, web tokens, credentials in addresses and the keys of common services.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]+-----)?"),
+    SecretRule("private_key", _PRIVATE_KEY),
     SecretRule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]*"),
     SecretRule("bearer", r"Bearer [A-Za-z0-9._~+/-]{20,}=*"),
     SecretRule("url_login", r"://[^\s:/@]++:[^\s/@]++@"),
@@ -83,7 +91,8 @@ class SecretLedger:
     """The ledger stored at ``folder``, under the current ``rules``. It holds hashes and places, never a secret.
 
     Its methods take ``versions``: rows with a ``text`` and any columns that say where it lies, such as a path and
-    a revision. A null text is an empty one, and each repeated row gets its own copy of the findings.
+    a revision. A null text is an empty one, a very long one is scanned whole, and each repeated row gets its own copy
+    of the findings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[SecretRule] = BASE_RULES + FORMAT_RULES):

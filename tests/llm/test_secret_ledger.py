@@ -1,5 +1,6 @@
 """The secret rules against Python's regular expressions, and the ledger across runs. All secrets are made up."""
 
+import json
 import re
 from dataclasses import replace
 
@@ -58,5 +59,19 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark, tmp_path):
     assert rows_of(redacted, "doc_id", "text") == [(1, '﻿😀 #"﻿ and #'), (2, None), (3, "clean"), (3, "clean")]
 
 
+def test_nothing_is_left_of_a_private_key_and_all_of_the_prose_about_one(spark, tmp_path, large_data_paths):
+    # Made up for the test: the body is no key.
+    opening, closing = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    body = "\n".join(["", *["bWFkZS91/CtrZXk+" * 4] * 3000, "bWFkZQ=="])
+    headers = "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    keys = [f"{opening}{head}{body}{end}" for head in ("", headers) for end in (f"\n{closing}", "")]
+    expected = {f"Before\n{key}\nand after": "Before\n[SECRET]\nand after" for key in keys}
+    expected |= {json.dumps([key, 1]).replace("/", "\\/"): '["[SECRET]", 1]' for key in keys}
+    expected[f"It starts with {opening} and goes on."] = "It starts with [SECRET] and goes on."
+    docs = frame(spark, enumerate(expected), "doc_id int, text string").selectExpr("*", "parse_json('{}') AS metadata")
+    redacted = SecretLedger(spark, str(tmp_path)).redact(docs)
+    assert rows_of(redacted, "doc_id", "text") == list(enumerate(expected.values()))
+
+
 def test_no_versions(spark, tmp_path):
     assert rows_of(SecretLedger(spark, str(tmp_path)).findings(documents(spark, []))) == []
