@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The blocks of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}\p{M}]"
 _CODE_POINT_BYTES = 4
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
@@ -19,8 +22,9 @@ def or_empty(text: Column | str) -> Column:
 
 
 def plain_words(text: Column) -> Column:
-    """The runs of letters and digits of a text, in lower case."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    """The runs of letters and digits of a text, in lower case. In a script without spaces each one is a word."""
+    word = f"[a-z[{_LETTER_OR_DIGIT}&&[^{_UNSPACED}]]]+|{_LETTER_OR_DIGIT}"
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(word), 0)
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

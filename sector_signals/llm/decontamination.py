@@ -10,6 +10,7 @@ shrink as the document grows, so sketches of one fixed length would lose a short
 - A pair whose sketches share enough hashes is checked exactly. No contained item fails that first test.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -26,6 +27,11 @@ _SURE_HITS = 2
 # The Bloom filter has at most 2^20 words of 64 bits, and a hash sets three bits in one of them.
 _FILTER_ADDRESS_BITS = 20
 _FILTER_BITS_PER_HASH = 3
+# An item is more likely a commonplace than a leak if it is suspected in this share of the documents, and in this many.
+_SWEEPING_SHARE, _SWEEPING_DOCUMENTS = 0.05, 20
+_ITEMS_NAMED = 20
+
+log = logging.getLogger(__name__)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -33,11 +39,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
 
     ``benchmark`` has an ``item_id`` and a ``text``. Case and punctuation are ignored. An item shorter than a shingle
     is a single shingle, and matches the documents that have its words in a row; one without words matches
-    nothing. A repeated item counts once, whereas repeated documents are repeated in the result.
+    nothing. A repeated item counts once, whereas repeated documents are repeated in the result. Very long texts are
+    searched whole. A warning names the items that touch much of the corpus.
     """
     return _with_matches(docs, benchmark, threshold, shingle_words).select("key.doc_id", "matches")
 
 
+def documents_per_item(found: DataFrame) -> DataFrame:
+    """For each ``item_id`` in a result of ``contamination``, the number of ``documents`` that contain it."""
+    return found.select(F.inline("matches")).groupBy("item_id").agg(F.count("*").alias("documents"))
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
@@ -78,6 +90,7 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shing
     pairs = _candidates(documents.select("key", shingles.alias("shingles")), items.table, threshold)
     suspects = items.join(pairs, ["item"]).groupBy("key")
     suspects = Lookup(suspects.agg(F.collect_list(F.struct("item_id", "shingles")).alias("items")))
+    _name_sweeping_items(suspects.table, docs.count())
 
     def measured(own: Column, item: Column) -> Column:
         containment = F.size(F.array_intersect(own, item["shingles"])) / F.size(item["shingles"])
@@ -89,6 +102,13 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shing
     return suspects.join(documents, ["key"], "left", stored=True).select("key", "document", matches.alias("matches"))
 
 
+def _name_sweeping_items(suspects: DataFrame, total: int) -> None:
+    counts = documents_per_item(suspects.select(F.col("items").alias("matches")))
+    sweeping = counts.where(F.col("documents") >= max(_SWEEPING_SHARE * total, _SWEEPING_DOCUMENTS))
+    for item_id, documents in sweeping.orderBy(F.desc("documents")).head(_ITEMS_NAMED):
+        log.warning("Benchmark item %s seems to be in %d of %d documents.", item_id, documents, total)
+
+
 def _sketched_items(benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """Each item's ``shingles``, their ``length``, its ``partition`` and ``sketch``, and the hits of a match."""
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sector_signals.llm.decontamination import contamination, drop_contaminated, sifted
+from sector_signals.llm.decontamination import contamination, documents_per_item, drop_contaminated, sifted
 from tests.llm.corpora import documents, edited, prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -44,6 +44,20 @@ def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, e
     assert rows_of(found) == list(enumerate([[1], [2], [3], [4], [2], []]))
 
 
+def test_items_in_scripts_without_spaces_are_found_inside_sentences(spark):
+    items = frame(spark, [(1, "法国的首都是哪个城市"), (2, "เมืองหลวงของไทย")], BENCHMARK)
+    texts = ["老师问法国的首都是哪个城市然后等待", "ครูถามว่าเมืองหลวงของไทยคือ", "法国的城市很多"]
+    found = contamination(documents(spark, list(enumerate(texts))), items).select("doc_id", "matches.item_id")
+    assert rows_of(found) == list(enumerate([[1], [2], []]))
+
+
+def test_an_item_that_is_in_much_of_the_corpus_is_named(spark, caplog):
+    items = frame(spark, [(7, "The."), (8, prose(30, 1))], BENCHMARK)
+    found = contamination(documents(spark, [(number, f"the {prose(30, number)}") for number in range(40)]), items)
+    assert rows_of(documents_per_item(found)) == [(7, 40), (8, 1)]
+    assert caplog.messages == ["Benchmark item 7 seems to be in 40 of 40 documents."]
+
+
 def test_the_filter_passes_every_wanted_hash_and_few_others(spark):
     wanted, others = 4_000_000, 1_000_000
     rows = spark.range(wanted + others).select((F.col("id") < wanted).alias("wanted"), F.xxhash64("id").alias("hash"))
