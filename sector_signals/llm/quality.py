@@ -57,7 +57,8 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = 50_000)
 
     At most ``sample_rows`` trusted documents are used, drawn by hash. The traits' centre and scale, the risk on
     unlabelled text and the prior cover all documents. Repeated and null ids in ``trusted`` add nothing. With fewer
-    than two trusted documents nothing can be learned, and every text scores 1.
+    than two trusted documents nothing can be learned, and every text scores 1. A repeated document counts as often as
+    it occurs, and a very long one once, with the traits of its whole text.
     """
     with scratch_scope():
         corpus = materialize(docs.select("doc_id", text_traits(F.col("text")).alias("traits")))

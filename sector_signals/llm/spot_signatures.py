@@ -36,6 +36,7 @@ def spot_signatures(
 
     Case and punctuation are ignored, and a chain that meets the end of the text is cut short. A text without any
     chain, null and empty ones included, has one signature made of all its words, so it is like only its equals.
+    A very long text keeps all its signatures.
     """
 
     def chains(words: Column, is_anchor: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable, Hashable, Sequence
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,9 @@ def edited(text: str, changes: int, seed: int) -> str:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *[F.create_map(F.lit("made"), F.lit("up")).alias(name) for name in CLASHING_COLUMNS])
+    """Add columns of awkward names, and of the two types that Spark can neither hash nor compare."""
+    values = cycle([F.create_map(F.lit("made"), F.lit("up")), F.parse_json(F.lit('{"made": "up"}'))])
+    return rows.select("*", *[value.alias(name) for name, value in zip(CLASHING_COLUMNS, values)])
 
 
 def documents(spark: SparkSession, rows: Sequence[Sequence]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sector_signals.llm.quality import fit_quality, keep_good, non_negative_risk_slopes
 from sector_signals.llm.queries import quality_scores, read_table
+from sector_signals.llm.text_traits import text_traits
 from tests.llm.corpora import documents, prose
 from tests.support import frame, rows_of
 
@@ -44,6 +45,27 @@ def test_the_bound_on_trusted_documents_leaves_no_unlabelled_one_out(spark):
     assert (*bounded.weights, bounded.bias) == pytest.approx((*whole.weights, whole.bias), abs=1e-4)
 
 
+def test_no_nearby_model_has_a_lower_risk_by_a_plain_computation(spark):
+    good = [(number, prose(50 + number, number)) for number in range(150)]
+    junk = [(number, prose(90, number).replace(" ", "! ", number - 150)) for number in range(150, 200)]
+    docs = documents(spark, good + junk)
+    model = fit_quality(docs, frame(spark, zip(range(0, 150, 3)), "doc_id bigint"))
+    traits = np.array([row for _, row in rows_of(docs.select("doc_id", text_traits(F.col("text"))))])
+    centred = traits - np.outer(traits[:, -1], traits.sum(axis=0) / traits[:, -1].sum())
+    scale = np.maximum(centred.std(axis=0), 0.04)
+
+    def risk(parameters: np.ndarray) -> float:
+        weights, bias = parameters[:-1], parameters[-1]
+        scores = 1 / (1 + np.exp(-(centred / scale)[:, :-1] @ weights - bias))
+        trusted = scores[0:150:3]
+        on_bad = max(0, scores.mean() - model.prior * trusted.mean())
+        return model.prior * -np.log(trusted).mean() + on_bad + 1e-3 * weights @ weights / 2
+
+    fitted = np.append((np.array(model.weights) * scale)[:-1], model.bias)
+    steps = np.random.default_rng(1).normal(size=(500, len(fitted)))
+    assert all(risk(fitted + size * step) > risk(fitted) - 1e-8 for step in steps for size in (0.001, 0.01, 0.1))
+
+
 def test_a_negative_risk_is_climbed_back_and_not_pursued():
     positive = np.array([0.9])
     assert non_negative_risk_slopes(positive, np.array([0.8]), prior=0.5)[1] > 0
