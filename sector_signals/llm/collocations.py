@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sector_signals.llm import phrase_blocks
 from sector_signals.llm.columns import or_empty
 from sector_signals.llm.documents import freeing_shuffles, shuffle_partitions, skew_join
-from sector_signals.llm.phrase_blocks import frequent_cells, renumber, shelve_pairs, word_blocks
+from sector_signals.llm.phrase_blocks import frequent_cells, held_ids, renumber, shelve_pairs, word_blocks
 from sector_signals.scaling.joins import Lookup
 from sector_signals.scaling.ordering import number_rows
 from sector_signals.sources.scratch import ScratchTable, frees_scratch, materialize
@@ -100,21 +100,24 @@ def _rank_words(blocks: DataFrame, settings: PhraseSettings) -> tuple[DataFrame,
     ranked = _ranked(counted.where(F.col("occurrences") >= settings.min_count), "word", "lang")
     own, word = F.array("occurrences"), F.col("word").cast("string")
     words = ranked.withColumns({"phrase": word, "word": word, "heads": own, "tails": own})
-    return words, entries.join(ranked.hint("shuffle_hash"), ["word", "lang"])
+    held = entries.join(ranked.hint("shuffle_hash"), ["word", "lang"])
+    return words, held.select(F.col("block").alias("holder"), F.col("code").cast("bigint"), "id")
 
 
 def _rank_pairs(blocks: DataFrame, settings: PhraseSettings) -> tuple[DataFrame, DataFrame]:
-    """The frequent pairs of neighbours ``a`` and ``b``, and their ids for every block, as in ``_rank_words``."""
+    """The frequent pairs of neighbours ``a`` and ``b``, and for every block packed lists of the ids that it needs."""
     pairs, min_count = blocks.agg(F.sum("pairs")).first()[0] or 0, settings.min_count
     partitions = shuffle_partitions(blocks.sparkSession)
     shelves = partitions * max(ceil(pairs / settings.pairs_per_shelf / partitions), 1)
-    holdings = materialize(
+    frequent = materialize(
         blocks.mapInArrow(partial(shelve_pairs, shelves=shelves), phrase_blocks.SHELVES_SCHEMA)
         .groupBy("shelf")
-        .applyInArrow(lambda shelf: frequent_cells(shelf, min_count), phrase_blocks.HOLDINGS_SCHEMA)
+        .applyInArrow(lambda shelf: frequent_cells(shelf, min_count), phrase_blocks.FREQUENT_SCHEMA)
     )
-    ranked = _ranked(holdings.drop("block").distinct(), "code")
-    return ranked, holdings.select("block", "code").join(ranked.hint("shuffle_hash"), "code")
+    ranked = _ranked(frequent.where(F.col("block").isNull()).drop("block", "codes"), "code")
+    holdings = frequent.where(F.col("block").isNotNull()).select("shelf", "block", "codes").groupBy("shelf")
+    by_shelf = holdings.cogroup(ranked.select("shelf", "code", "id").groupBy("shelf"))
+    return ranked, by_shelf.applyInArrow(held_ids, phrase_blocks.IDS_SCHEMA)
 
 
 @frees_scratch
@@ -124,8 +127,7 @@ def _ranked(frequent: DataFrame, *key: str) -> DataFrame:
 
 
 def _renumbered(blocks: DataFrame, ids: DataFrame, paired: bool) -> DataFrame:
-    own_ids = ids.select(F.col("block").alias("holder"), F.col("code").cast("bigint"), "id").groupBy("holder")
-    together = blocks.select("block", "sequence").groupBy("block").cogroup(own_ids)
+    together = blocks.select("block", "sequence").groupBy("block").cogroup(ids.groupBy("holder"))
     return together.applyInArrow(lambda block, known: renumber(block, known, paired), phrase_blocks.BLOCKS_SCHEMA)
 
 

@@ -15,7 +15,8 @@ from sector_signals.llm.portions import offsets_of, portions
 WORD_BLOCKS_SCHEMA = "sequence binary, langs array<string>, words array<binary>, counts array<bigint>"
 BLOCKS_SCHEMA = "block bigint, sequence binary, pairs bigint"
 SHELVES_SCHEMA = "shelf bigint, block bigint, addresses binary, counts binary"
-HOLDINGS_SCHEMA = "block bigint, code bigint, a bigint, b bigint, occurrences bigint"
+FREQUENT_SCHEMA = "code bigint, a bigint, b bigint, occurrences bigint, block bigint, codes binary, shelf bigint"
+IDS_SCHEMA = "holder bigint, codes binary, ids binary"
 
 # What ends a phrase, and what only ends a word.
 PHRASE_BREAKS = b".,;:!?\n\v\f\r"
@@ -36,7 +37,10 @@ def word_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator
 def renumber(block: pa.Table, ids: pa.Table, paired: bool) -> pa.Table:
     """Replace a block's codes, or if ``paired`` its pairs of neighbours, by their ids. Without one they leave a gap."""
     sequence = _unpacked(block["sequence"][0])
-    positions, codes = neighbours(sequence) if paired else (slice(None), sequence)
+    positions, codes = slice(None), sequence
+    if paired:
+        positions, codes = neighbours(sequence)
+        ids = pa.table({"code": _joined(ids["codes"], "<i8"), "id": _joined(ids["ids"], "<i8")})
     renumbered = np.full(len(sequence), GAP)
     renumbered[positions] = ids["id"].take(pc.index_in(codes, ids["code"])).fill_null(GAP).to_numpy()
 
@@ -62,17 +66,24 @@ def shelve_pairs(batches: Iterator[pa.RecordBatch], shelves: int) -> Iterator[pa
 
 
 def frequent_cells(shelf: pa.Table, min_count: int) -> pa.Table:
-    """A row for each pair ``a``, ``b`` of enough ``occurrences`` and each block that holds it, under its ``code``."""
-    parts = shelf["addresses"].to_pylist()
-    addresses = np.frombuffer(b"".join(parts), "<i8")
-    blocks = np.repeat(shelf["block"].to_numpy(), [len(part) // addresses.itemsize for part in parts])
-    distinct, totals = count_addresses(addresses, np.frombuffer(b"".join(shelf["counts"].to_pylist()), "<u4"))
-    frequent = totals >= min_count
-    places = pc.index_in(addresses, pa.array(distinct[frequent]))
-    held = places.is_valid().to_numpy(zero_copy_only=False)
-    left, right = pairs_at(addresses[held])
-    occurrences = totals[frequent][places.drop_null().to_numpy()]
-    return pa.table({"block": blocks[held], "code": addresses[held], "a": left, "b": right, "occurrences": occurrences})
+    """Rows of two kinds: each frequent pair ``a``, ``b`` under its ``code``, and the ``codes`` that a block holds."""
+    addresses = _joined(shelf["addresses"], "<i8")
+    distinct, totals = count_addresses(addresses, _joined(shelf["counts"], "<u4"))
+    frequent, totals = distinct[totals >= min_count], totals[totals >= min_count]
+    pairs = pa.table([frequent, *pairs_at(frequent), totals], ["code", "a", "b", "occurrences"])
+
+    is_held = pc.is_in(addresses, pa.array(frequent)).to_numpy(zero_copy_only=False)
+    sizes = np.diff(offsets_of(is_held)[offsets_of(_lengths(shelf["addresses"]))])
+    holdings = pa.table({"block": shelf["block"], "codes": _binary_runs(addresses[is_held], sizes)}).filter(sizes > 0)
+    both = pa.concat_tables([pairs, holdings], promote_options="default")
+    return both.append_column("shelf", pa.repeat(shelf["shelf"][0], len(both)))
+
+
+def held_ids(holdings: pa.Table, ranked: pa.Table) -> pa.Table:
+    """Put the ``ids`` of a shelf's frequent pairs beside the ``codes`` that each block holds of them."""
+    ids = ranked["id"].take(pc.index_in(_joined(holdings["codes"], "<i8"), ranked["code"])).to_numpy().astype("<i8")
+    by_block = _binary_runs(ids, _lengths(holdings["codes"]))
+    return pa.table({"holder": holdings["block"], "codes": holdings["codes"], "ids": by_block})
 
 
 def _word_block(langs: tuple[str, ...], texts: tuple[bytes, ...]) -> pa.RecordBatch:
@@ -103,6 +114,14 @@ def _binary_runs(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(values)])
 
 
+def _joined(runs: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    return np.frombuffer(b"".join(runs.to_pylist()), dtype)
+
+
+def _lengths(address_runs: pa.ChunkedArray) -> np.ndarray:
+    return pc.binary_length(address_runs).to_numpy() // np.dtype("<i8").itemsize
+
+
 def _packed(sequence: np.ndarray) -> bytes:
     if int(sequence.max(initial=GAP)) - GAP >> ID_BITS:
         raise OverflowError(f"There are 2^{ID_BITS} frequent phrases of one length or more; raise min_count.")
