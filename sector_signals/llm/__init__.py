@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library depends on them.
 
-Documents are rows with an integer ``doc_id`` and a ``text``. Throughout, a null text is an empty one, a very long one is
-taken whole, a null ``doc_id`` sorts after all others, further columns never disturb an operator whatever their names
+Documents are rows with an integer ``doc_id`` and a ``text``. Throughout, a null text is an empty one, a very long one
+is taken whole, a null ``doc_id`` sorts after all others, further columns never disturb an operator whatever their names
 and types, and an empty table gives an empty result.
 """
 
