@@ -45,9 +45,9 @@ class Mix:
     """The mix of documents that have a ``source``, under ``weights``: a ``weight`` per ``source``.
 
     A null source is a source like any other. One without a positive weight gets nothing, and repeated weights add
-    up. Each source gives its target to the word: documents go whole to the block in which they begin, except that
-    the last one drawn is cut. Repeated rows count as separate documents, and those without words are never drawn.
-    The same rows and settings give the same mix, however they are partitioned.
+    up. Each source gives its target to the word: documents of any length go whole to the block in which they begin,
+    except that the last one drawn is cut. Repeated rows count as separate documents, and those without words are never
+    drawn. The same rows and settings give the same mix, however they are partitioned.
     """
 
     def __init__(self, docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()):
@@ -68,7 +68,10 @@ class Mix:
 
     def shards(self) -> DataFrame:
         """Each drawn ``document`` as a struct, with its ``epoch`` and ``words``, by ``shard`` and ``position``."""
-        drawn = self._placements().join(keyed(self._docs).dropDuplicates(["key"]), "key")
+        # A struct that was read back has another type, and the cast would make the join shuffle the texts once more.
+        flat = {"key": F.col("key").cast("string")}
+        documents = keyed(self._docs).withColumns(flat).dropDuplicates(["key"])
+        drawn = self._placements().withColumns(flat).join(documents, "key")
         text = F.col("document.text")
         leading = F.slice(F.split(text, f"(?<=[^{_SPACE}])(?=[{_SPACE}])"), 1, F.col("words").cast("int"))
         taken = F.when(F.col("words") < F.col("size"), F.array_join(leading, "")).otherwise(text)

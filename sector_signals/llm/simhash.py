@@ -34,8 +34,8 @@ def simhash_components(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and the component is the least ``doc_id``
     that links lead to; it is null only if all of those are. Texts without words have the fingerprint zero and
-    link like any other. Repeated rows are repeated in the result. A crowded anchor is cut into tiles of
-    ``tile_size`` residents by as many visitors.
+    link like any other, and very long ones are hashed whole. Repeated rows are repeated in the result. A crowded anchor
+    is cut into tiles of ``tile_size`` residents by as many visitors.
     """
     return _classes(docs, shingle_words, max_distance, tile_size).select(
         "key.doc_id", F.col("node").alias("fingerprint"), F.col("leader.doc_id").alias("component_id")
@@ -45,9 +45,16 @@ def simhash_components(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_size: int = 20_000
 ) -> DataFrame:
-    """Exactly one row of each component, with all its columns: that of least ``doc_id``, ties broken by a hash."""
-    leaders = _classes(docs, shingle_words, max_distance, tile_size).select(F.col("leader").alias("key")).distinct()
-    return keyed(docs).dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("document.*")
+    """Exactly one row of each component, with all its columns: that of least ``doc_id``, ties broken by a hash.
+
+    Only the rows that go are looked up, so the texts are shuffled once at most, and not at all if those are few.
+    """
+    members = _classes(docs, shingle_words, max_distance, tile_size).groupBy("key", "leader").count()
+    marked = Lookup(members.where("key != leader OR count > 1").select("key", F.expr("key = leader AS leads")))
+    kept = marked.join(keyed(docs), ["key"], "left_anti", stored=True)
+    if not (repeated := Lookup(marked.table.where("leads"))).is_empty:
+        kept = kept.unionByName(repeated.join(keyed(docs), ["key"], "left_semi", stored=True).dropDuplicates(["key"]))
+    return kept.select("document.*")
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
