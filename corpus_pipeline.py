@@ -1,9 +1,14 @@
 """From raw documents to a training mix: keep the good, drop copies and benchmark leaks, mask secrets, and mix.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
-A null text counts as empty, other nulls and further columns are carried along, and no rows give no rows.
+A null text counts as empty, a very long one is judged whole, other nulls and further columns are carried along, and no
+rows give no rows. Only the second stage merges repeated rows or has to break ties; the others treat each row alike.
 """
 
+import hashlib
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +17,12 @@ from sector_signals.llm.quality import keep_good
 from sector_signals.llm.queries import QUALITY_THRESHOLD, quality_model, read_table, weighted_mix
 from sector_signals.llm.secret_ledger import SecretLedger
 from sector_signals.llm.simhash import drop_near_duplicates
+from sector_signals.sources.files import Files
 from sector_signals.sources.scratch import ScratchTable, scratch_folder
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+MIX_COLUMNS = ("shard", "position", "epoch", "words")
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without trusted documents to learn from, all stay."""
@@ -30,16 +39,19 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), threshold=0.8, shingle_words=5)
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Keep every row, with its secrets masked and ``n_chars`` following the text."""
-    return _recounted(SecretLedger(spark, scratch_folder(spark, "ledger")).redact(docs))
+    return _recounted(SecretLedger(spark, ledger_dir or scratch_folder(spark, "ledger")).redact(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per use of a document. Its ``shard``, ``position``, ``epoch`` and ``words`` replace columns so named."""
+    """One row per use of a document, with the ``MIX_COLUMNS``. A column so named gets the prefix ``input_``."""
     row = F.col("document")
-    for name in ("shard", "position", "epoch", "words"):
-        row = row.withField(name, F.col(name))
+    for name in MIX_COLUMNS:
+        free = name
+        while free in map(str.lower, docs.columns):
+            free = f"input_{free}"
+        docs, row = docs.withColumnRenamed(name, free), row.withField(name, F.col(name))
     return _recounted(weighted_mix(docs).shards().select(row.alias("row")).select("row.*"))
 
 
@@ -52,8 +64,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read by the next stage.
+
+    An ``out_dir`` keeps the results, so that a stopped run on the same input files resumes, and keeps the ledger of
+    secrets, so that a run on a grown corpus scans only the new texts.
+    """
+    if out_dir:
+        return _resume(spark, sf_dir, out_dir)
     docs, consumed = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         written = ScratchTable(stage(spark, docs, sf_dir))
@@ -63,6 +81,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _resume(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    files, docs = Files(spark), read_table(spark, sf_dir, "documents")
+    inputs = [sorted(files.walk(f"{sf_dir}/{table}.parquet")) for table in INPUT_TABLES]
+    results = f"{out_dir}/{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"
+    for name, stage in STAGES:
+        stage = partial(stage, ledger_dir=f"{out_dir}/ledger") if stage is mask_secrets else stage
+        attempts = (f"{results}/{name}/{attempt}" for attempt in files.names(f"{results}/{name}"))
+        if not (written := next((folder for folder in attempts if files.exists(f"{folder}/_SUCCESS")), None)):
+            written = f"{results}/{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(written)
+        docs = spark.read.parquet(written)
+    return docs
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
