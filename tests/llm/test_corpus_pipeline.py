@@ -1,8 +1,13 @@
 """The pipeline on a made-up corpus in which every stage has something to do."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from sector_signals.sources.scratch import materialize
 from tests.llm.corpora import documents, prose
@@ -37,6 +42,36 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(states[4].where("doc_id = 103"), "text", "n_chars") == [(masked, len(masked))]
     before, after = (sum(len((text or "").split()) for (text,) in rows_of(state, "text")) for state in states[-2:])
     assert abs(after - 1.5 * before) < 2
+    assert set(rows_of(states[-1], "input_shard", "shard")) == {("mine", 0)}
+
+
+def test_a_very_long_text_passes_the_later_stages_with_few_shuffles(spark, tmp_path, large_data_paths):
+    text = prose(200_000, 2)
+    write_tables(spark, tmp_path, [(1, f"{text} token=madeupvalue", "a"), (2, f"{text} token=madeupvalue", "a")])
+    docs, shuffles = spark.read.parquet(f"{tmp_path}/documents.parquet"), []
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        result = stage(spark, docs, str(tmp_path))
+        plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+        shuffles.append(len(re.findall(r"\) Exchange\nInput .*\b(?:document|version|text|first)#", plan)))
+        docs = materialize(result)
+    assert shuffles == [1, 1, 1, 2]
+    assert rows_of(docs.where("epoch = 0"), "doc_id", "text") == [(1, f"{text} [SECRET]")]
+
+
+def test_a_stopped_run_resumes_behind_its_last_stage(spark, tmp_path, monkeypatch):
+    write_tables(spark, tmp_path, [(1, "token=madeupvalue", "a")])
+    masking, calls = corpus_pipeline.STAGES[3], []
+
+    def failing_once(spark, docs, sf_dir):
+        calls.append(docs.inputFiles())
+        return docs.withColumn("text", F.raise_error("Stopped")) if len(calls) == 1 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [masking, ("last", failing_once)])
+    with pytest.raises(PySparkException, match="Stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"), "text") == [("[SECRET]",)]
+    assert calls == [calls[0]] * 2 and (tmp_path / "out" / "ledger").exists()
 
 
 def test_no_documents(spark, tmp_path):
