@@ -23,6 +23,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_start(text: Column | str) -> Column:
+    """Unlike ``strip``, this does not have to walk through the whole text."""
+    return F.ltrim(text, F.lit(WHITE_SPACE))
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
@@ -34,7 +39,9 @@ def words(text: Column | str) -> Column:
 
 def title_key(title: Column | str) -> Column:
     """What copies of a headline have in common once case, spacing, punctuation and suffixes are gone."""
-    return F.substring(F.regexp_replace(F.lower(title), f"[^{_WORD_CHARACTERS}]", ""), 1, TITLE_KEY_LENGTH)
+    # Most of what goes are spaces, which a plain replacement removes faster than a pattern does.
+    unspaced = F.replace(F.lower(title), F.lit(" "))
+    return F.substring(F.regexp_replace(unspaced, f"[^{_WORD_CHARACTERS}]", ""), 1, TITLE_KEY_LENGTH)
 
 
 def outlet(domain: Column | str) -> Column:

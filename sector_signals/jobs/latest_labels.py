@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_signals.functions.dates import EPOCH, micros
-from sector_signals.operators.labels import LABEL_KEY, latest_labels
+from sector_signals.operators.labels import LABEL_KEY, latest_labels, read_replies
 from sector_signals.sources.stored_table import StoredTable
 
-LABELS_SCHEMA = (
+_SCHEMA = (
     "batch_id bigint, sector_id string, called_at timestamp, pos int, title string, relevante boolean, tipo string, "
-    "empresas array<string>, valor string, defaulted boolean"
+    "empresas array<string>, valor string, defaulted boolean, generation int"
 )
 
 
@@ -23,28 +23,22 @@ class LatestLabels:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{LABELS_SCHEMA}, generation int"
-        self._table = StoredTable(spark, folder, schema, F.col("generation"), bucket_by=LABEL_KEY)
+        self._table = StoredTable(spark, folder, _SCHEMA, F.col("generation"), bucket_by=LABEL_KEY)
 
-    @property
-    def log_version(self) -> int:
-        """The version of the parsed replies up to which labels have been added."""
-        return self._table.progress.get("log_version", 0)
-
-    def add(self, labels: DataFrame, log_version: int) -> None:
-        """Take in a written table of labels, in any order of their calls. Only these are shuffled."""
+    def add(self, replies: DataFrame) -> None:
+        """Parse calls of any age, and shuffle only their labels. Adding the same calls again changes no label."""
         table, sizes, absorbed = self._table, dict(self._table.progress.get("sizes", {})), []
         last_call = F.greatest(F.unix_micros(F.max("called_at")), F.lit(table.progress.get("last_call")))
-        size, last_call = labels.agg(F.count("*"), last_call).first()
+        size, last_call = replies.agg(F.count("*"), last_call).first()
         for older in sorted(sizes, key=sizes.get):
             if sizes[older] <= 2 * size:
                 absorbed.append(older)
                 size += sizes.pop(older)
 
-        rows, generation = table.buckets.spread(latest_labels(labels)), table.version + 1
+        rows, generation = table.buckets.spread(latest_labels(read_replies(replies))), table.version + 1
         if absorbed:
             rows = latest_labels(table.read(absorbed).drop("generation").unionByName(rows))
-        progress = {"log_version": log_version, "last_call": last_call, "sizes": sizes | {str(generation): size}}
+        progress = {"last_call": last_call, "sizes": sizes | {str(generation): size}}
         table.replace_partitions(rows.withColumn("generation", F.lit(generation)), absorbed, **progress)
 
     def read(self) -> DataFrame:

@@ -94,7 +94,7 @@ def store_labelled_articles(
     found = articles.articles_from_hits(parsed.hits(clock), clock)
     with scratch_scope():
         if options.labeller is None:
-            labelled = labels.attach_latest_labels(found, parsed.labels())
+            labelled = labels.attach_latest_labels(found, parsed.labels(tables))
         else:
             found = materialize(found)
             labelled = classify_headlines(

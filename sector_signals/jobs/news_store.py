@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
 from sector_signals.functions.dates import month_of, utc_day
-from sector_signals.jobs.latest_labels import LABELS_SCHEMA, LatestLabels
+from sector_signals.jobs.latest_labels import LatestLabels
 from sector_signals.operators.labels import read_replies
 from sector_signals.operators.pages import HIT_COLUMNS, read_article_pages
 from sector_signals.session import side_by_side
@@ -20,9 +20,10 @@ HITS_SCHEMA = (
     "page_id bigint, sector_id string, fetched_at timestamp, pos int, seen_ts timestamp, stamp_valid boolean, "
     "seendate string, title string, domain string, url string"
 )
+REPLIES_SCHEMA = "batch_id bigint, sector_id string"
 
 _RECEIPTS = "receipts"
-# The partition of labels, and of hits with a stamp outside this century.
+# The partition of hits with a stamp outside this century.
 _UNDATED = "undated"
 
 
@@ -37,12 +38,11 @@ class ParsedLog:
         self._table = StoredTable(spark, folder, f"{schema}, loaded_at timestamp", partition)
         self._key, self._time = key, time
 
-    @property
-    def version(self) -> int:
-        return self._table.version
+    def load(self, log: DataFrame, parse: Callable[[DataFrame], DataFrame | None], now: datetime) -> None:
+        """Parse and store the entries that have no receipt yet.
 
-    def load(self, log: DataFrame, parse: Callable[[DataFrame], DataFrame], now: datetime) -> None:
-        """Parse and store the entries that have no receipt yet."""
+        ``parse`` may return nothing and keep the rows elsewhere, if doing that again after a stop does no harm.
+        """
         with scratch_scope():
             pending = log.select(self._key, "sector_id", self._time)
             if self._table.version:
@@ -52,15 +52,15 @@ class ParsedLog:
                 # The bound on the time lets the scan skip the bodies of old entries.
                 log = log.where(F.col(self._time) >= pending.select(F.min(self._time)).scalar())
                 log = log.join(pending, self._key, "left_semi")
-            receipts = pending.withColumn("loaded_at", F.lit(now))
-            self._table.append(parse(log).unionByName(receipts, allowMissingColumns=True))
+            rows, receipts = parse(log), pending.withColumn("loaded_at", F.lit(now))
+            self._table.append(receipts if rows is None else rows.unionByName(receipts, allowMissingColumns=True))
 
     def receipts(self) -> DataFrame:
         """The key and ``sector_id`` of each loaded entry, and the run time at which it was ``loaded_at``."""
         return self._table.read([_RECEIPTS]).select(self._key, "sector_id", "loaded_at")
 
-    def read(self, partitions: list[str], since: int = 0) -> DataFrame:
-        return self._table.read(partitions, since).drop("loaded_at")
+    def read(self, partitions: list[str]) -> DataFrame:
+        return self._table.read(partitions).drop("loaded_at")
 
 
 class NewsStore:
@@ -74,7 +74,7 @@ class NewsStore:
         seen = F.when(F.year(month).between(2000, 2099), month.cast("string")).otherwise(_UNDATED)
         self.pages = ParsedLog(spark, f"{out_dir}/parsed_pages", HITS_SCHEMA, "page_id", "fetched_at", seen)
         self.replies = ParsedLog(
-            spark, f"{out_dir}/parsed_replies", LABELS_SCHEMA, "batch_id", "called_at", F.lit(_UNDATED)
+            spark, f"{out_dir}/loaded_replies", REPLIES_SCHEMA, "batch_id", "called_at", F.lit(_UNDATED)
         )
         self._latest = LatestLabels(spark, f"{out_dir}/latest_labels")
         self._spark, self._landed_before = spark, landed_before
@@ -87,9 +87,7 @@ class NewsStore:
             self.pages.load(landed, lambda pages: read_article_pages(pages, "fetched_at"), clock.now)
 
         def load_replies() -> None:
-            self.replies.load(self._known(tables.read("label_replies"), "called_at"), read_replies, clock.now)
-            if self._latest.log_version < self.replies.version:
-                self._latest.add(self.replies.read([_UNDATED], since=self._latest.log_version), self.replies.version)
+            self.replies.load(self._known(tables.read("label_replies"), "called_at"), self._latest.add, clock.now)
 
         side_by_side(self._spark, [load_pages, load_replies] if replies else [load_pages])
 
@@ -98,14 +96,14 @@ class NewsStore:
         months = [*(month.isoformat() for month in clock.horizon_months()), _UNDATED]
         return self._known(self.pages.read(months), "fetched_at").select(*HIT_COLUMNS)
 
-    def labels(self) -> DataFrame:
+    def labels(self, tables: Tables) -> DataFrame:
         """Labels among which is the latest of every title, since a headline that returns keeps its old label.
 
-        They come from their buckets. Only a look back at a time before the last call has to go through the log.
+        They come from their buckets. Only a look back at a time before the last call parses the replies again.
         """
         if not self._landed_before or self._latest.all_called_before(self._landed_before):
             return self._latest.read()
-        return self._known(self.replies.read([_UNDATED]), "called_at")
+        return read_replies(self._known(tables.read("label_replies"), "called_at"))
 
     def _known(self, rows: DataFrame, time: str) -> DataFrame:
         return rows.where(F.col(time) < F.lit(self._landed_before)) if self._landed_before else rows

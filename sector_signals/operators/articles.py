@@ -1,13 +1,14 @@
 """From raw headlines to clean, dated, deduplicated articles."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.clock import Clock
 from sector_signals.functions.dates import parse_stamp, utc_day
-from sector_signals.functions.text import or_empty, strip, title_key
+from sector_signals.functions.text import or_empty, strip, strip_start, title_key
 from sector_signals.operators.matching import match_sectors
 from sector_signals.operators.pages import HIT_ORDER
 from sector_signals.scaling.ordering import first_per_key
@@ -33,9 +34,9 @@ def within_horizon(headlines: DataFrame, clock: Clock) -> DataFrame:
 def clean_articles(headlines: DataFrame) -> DataFrame:
     """Strip titles, drop rows without a title or a stamp, and turn a missing source or address into ''."""
     return (
-        headlines.withColumns({"title": strip("title"), "domain": or_empty("domain"), "url": or_empty("url")})
+        headlines.where((strip_start("title") != "") & (F.col("seendate") != ""))
+        .withColumns({"title": strip("title"), "domain": or_empty("domain"), "url": or_empty("url")})
         .withColumnRenamed("domain", "source")
-        .where((F.col("title") != "") & (F.col("seendate") != ""))
     )
 
 
@@ -71,6 +72,15 @@ def stamp_days(digits: Column | str) -> Column:
     return F.when(plausible, _bucket(digits)).otherwise(ODD_STAMPS)
 
 
+def stamped_since(headlines: DataFrame, day: date) -> DataFrame:
+    """Without the headlines that can neither become nor displace an article dated on or after a day.
+
+    Those are the ones stamped in an earlier two-day bucket, which shows before any title has been searched.
+    """
+    first = f"{day:%Y%m}{day.day // 2 * 2:02d}"
+    return headlines.where((F.col("seendate") >= first) | stamp_digits().isNull())
+
+
 def prepare_articles(headlines: DataFrame, clock: Clock) -> DataFrame:
     """Clean, date and fingerprint headlines. Works on streams too."""
     return fingerprint_articles(date_articles(clean_articles(headlines), clock), clock)

@@ -71,6 +71,8 @@ def news_and_feed(
     daily: DataFrame, latest: DataFrame, sector_ids: Sequence[str], clock: Clock, arrival: Sequence[str]
 ) -> DataFrame:
     """``sector_news`` from a written table of counts by day and event type, and the rows of ``latest_feed``."""
+    # The counts have a row per sector, day and type, however many articles there are, and so need no more shuffles.
+    daily = daily.coalesce(1)
     news = news_block(
         with_momentum(window_counts(daily, sector_ids, clock)),
         monthly_series(monthly_counts(daily), sector_ids, clock.last_months(SERIES_MONTHS)),

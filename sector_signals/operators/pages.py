@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sector_signals.functions.dates import parse_stamp
 from sector_signals.functions.json_values import as_list, as_record, as_string, with_json
 from sector_signals.functions.lists import computed_once
-from sector_signals.functions.text import strip
+from sector_signals.functions.text import strip_start
 
 HIT_KEYS = ("seendate", "title", "domain", "url")
 HIT_COLUMNS = ("page_id", "pos", "sector_id", "seen_ts", "stamp_valid", *HIT_KEYS)
@@ -27,18 +27,19 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
         .when(~succeeded, "bad_status")
         .when(F.col("body").isNull(), "no_body")
         .when(F.col("response").isNull(), "invalid_json")
-        .when(~strip("body").startswith("{"), "not_an_object")
+        .when(~strip_start("body").startswith("{"), "not_an_object")
     )
     parsed = with_json(pages, "response", F.when(succeeded, F.col("body"))).withColumn("reason", reason)
     elements = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).select(
         *_PAGE_COLUMNS, "reason", "body", F.posexplode_outer(as_list("response", "$.articles")).alias("pos", "element")
     )
     fields = {key: as_string(F.col("record")[key]) for key in HIT_KEYS}
-    fields |= {"is_hit": F.col("record").isNotNull(), "stamp": parse_stamp(fields["seendate"])}
+    fields["is_hit"] = F.col("record").isNotNull()
     return (
         elements.withColumn("record", as_record("element", *HIT_KEYS))
         .withColumn("hit", computed_once(F.struct(*[value.alias(name) for name, value in fields.items()])))
         .select(*_PAGE_COLUMNS, "reason", "body", "pos", "hit.*")
+        .withColumn("stamp", computed_once(parse_stamp("seendate")))
         .withColumns({"seen_ts": F.coalesce("stamp", "slice_start"), "stamp_valid": F.col("stamp").isNotNull()})
         .drop("stamp")
     )

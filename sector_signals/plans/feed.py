@@ -20,7 +20,7 @@ from sector_signals.operators import (
     slices,
     stories,
 )
-from sector_signals.operators.labels import LABEL_FIELDS
+from sector_signals.operators.labels import LABEL_FIELDS, keep_relevant
 from sector_signals.plans.inputs import feed_articles, output_folder, relevant_feed_articles
 from sector_signals.sources.scratch import materialize
 from sector_signals.sources.tables import Tables
@@ -59,7 +59,9 @@ def company_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_momentum(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Which sectors are gaining news momentum."""
     tables = Tables(spark, data_dir)
-    daily = counts.daily_counts(relevant_feed_articles(tables, clock))
+    headlines = articles.stamped_since(tables.read("raw_articles"), clock.days_ago(momentum.LOOK_BACK_DAYS))
+    found = articles.articles_from_feed(headlines, tables.sectors, clock, ["date", "title"])
+    daily = counts.daily_counts(keep_relevant(rules.with_rule_events(found, tables.event_rules)))
     return momentum.with_momentum(momentum.window_counts(daily, tables.sector_ids, clock))
 
 

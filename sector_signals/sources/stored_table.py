@@ -84,8 +84,8 @@ class StoredTable:
             return reduce(DataFrame.union, (self.buckets.read(self.spark, path, self.schema) for path in paths))
         if paths:
             return self.spark.read.schema(self.schema).parquet(*paths)
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return one_row(self.spark).select(*columns).where(F.lit(False))
+        no_rows = one_row(self.spark).where(F.lit(False))
+        return no_rows.select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which these rows fall."""
@@ -125,7 +125,7 @@ class StoredTable:
         """Write rows to a new folder, not yet part of the table, and return its partitions."""
         path = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
         target = f"{self.folder}/{path}"
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        rows = rows.selectExpr(*[f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema])
         by = [] if self._partition is None else [_PARTITION]
         rows = rows.withColumns(dict.fromkeys(by, self._partition))
         if self.buckets:

@@ -12,7 +12,7 @@ from sector_signals.jobs.news_store import NewsStore
 from sector_signals.labellers import chat_labeller
 from sector_signals.operators import articles, counts, labels, linking, mentions, momentum, news_blocks
 from sector_signals.operators.pages import HIT_ORDER
-from sector_signals.plans import report, search
+from sector_signals.plans import feed, report, search
 from sector_signals.sources.stored_table import StoredTable
 from sector_signals.sources.tables import Tables
 from tests.awkward_tables import AWKWARD_TABLES
@@ -241,3 +241,12 @@ def test_recovered_labels_outlast_an_outage_and_later_runs(spark, tmp_path):
     assert types(lambda titles: 1 / 0) == ["M&A", "Tese", "Tese"]
     assert types(lambda titles: json.dumps([{"tipo": "IPO"}])) == ["M&A", "IPO", "Tese"]
     assert types(lambda titles: json.dumps([{"tipo": "Distress"}] * 3)) == types(None) == ["M&A", "IPO", "Distress"]
+
+
+def test_momentum_skips_old_stamps_but_not_the_copies_that_decide_its_first_day(spark, tmp_path):
+    rows = [headline(seq, f"Agro {seq % 6}", f"2026-03-{22 + seq // 6}T10:00") for seq in range(12)]
+    rows += [headline(20 + seq, f"Sementes {seq}", "2026-03-23T10:00") for seq in range(6)]
+    rows += [headline(30, "Agro hoje", days_ago(170), seendate="!"), headline(31, "Agro hoje", "2026-07-20T10:00")]
+    data = str(write_tables(tmp_path, raw_articles=rows))
+    agro = feed.sector_momentum(spark, data, Clock(days_ago(-1))).where("sector_id = 'agro'")
+    assert rows_of(agro, "count30", "avg90") == [(0, 2)]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from sector_signals.clock import DEFAULT_CLOCK
 from sector_signals.functions.registry_codes import PrefixLookup
 from sector_signals.jobs import registry_load
-from sector_signals.jobs.latest_labels import LABELS_SCHEMA, LatestLabels
+from sector_signals.jobs.latest_labels import LatestLabels
 from sector_signals.jobs.loaded_structure import loaded_pairs
 from sector_signals.jobs.news_ingest import NewsOptions, store_labelled_articles
 from sector_signals.jobs.news_store import NewsStore
@@ -27,7 +27,7 @@ from sector_signals.sources.schemas import SCHEMAS
 from sector_signals.sources.tables import Tables
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.builders import PREFIX_RULES, branch, company, days_ago, hit, label, page, reply, version, write_tables
-from tests.support import arrow_table, at, frame, land, rows_of
+from tests.support import Stopped, arrow_table, at, frame, land, rows_of, stopping_at
 
 JUNE, JULY = date(2026, 6, 13), date(2026, 7, 11)
 
@@ -67,8 +67,8 @@ def test_labels_of_many_runs_stay_in_few_generations_and_are_never_shuffled_agai
 
     monkeypatch.setattr(Buckets, "write", recording)
     for run, (titles, age) in enumerate([(40, 5), (3, 4), (2, 9), (1, 3), (2, 4)], start=1):
-        calls = [(run, "agro", days_ago(age), 0, f"title {number}") for number in range(titles)]
-        LatestLabels(unbroadcast, folder).add(frame(unbroadcast, calls, LABELS_SCHEMA), run)
+        calls = [reply(run, [f"title {number}"], [label()], called_at=days_ago(age)) for number in range(titles)]
+        LatestLabels(unbroadcast, folder).add(frame(unbroadcast, calls, "label_replies"))
     assert moves and not any(moves)
 
     stored = LatestLabels(side_session(unbroadcast, {"spark.sql.shuffle.partitions": "5"}), folder).read()
@@ -82,17 +82,19 @@ def test_the_news_job_joins_its_labels_in_place_and_can_still_look_back(unbroadc
     first = reply(1, ["Saúde"], [label("IPO")], "2026-07-19T08:00")
     pages = [page(1, [hit("Saúde", days_ago(3))], "2026-07-19T06:00")]
     data, out = write_tables(tmp_path / "data", article_pages=pages, label_replies=[first]), tmp_path / "out"
+    tables = Tables(unbroadcast, str(data))
 
     def event_type(**options) -> str:
-        tables = Tables(unbroadcast, str(data))
         return store_labelled_articles(tables, str(out), DEFAULT_CLOCK, NewsOptions(**options)).first()["tipo"]
 
     assert event_type() == "IPO"
     land(data, "label_replies", [reply(2, ["Saúde"], [label("M&A")], "2026-07-19T09:00")])
+    with stopping_at("loaded_replies"), pytest.raises(Stopped):
+        event_type()
     assert [event_type(), event_type(), event_type(landed_before=at("2026-07-19T09:00"))] == ["M&A", "M&A", "IPO"]
-    assert len(list(out.glob("latest_labels/manifests/*.json"))) == 2
+    assert len(list(out.glob("latest_labels/manifests/*.json"))) == 3
     parsed = NewsStore(unbroadcast, str(out))
-    assert exchanges_above_buckets(attach_latest_labels(parsed.hits(DEFAULT_CLOCK), parsed.labels())) == [0]
+    assert exchanges_above_buckets(attach_latest_labels(parsed.hits(DEFAULT_CLOCK), parsed.labels(tables))) == [0]
 
 
 def test_loaded_snapshots_join_without_a_shuffle_under_any_rules(spark, tmp_path):
