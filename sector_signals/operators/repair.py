@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.functions.lists import computed_once, list_by
+from sector_signals.functions.numbers import sum_if
 from sector_signals.scaling.joins import Lookup
 from sector_signals.scaling.ordering import top_per_key
 from sector_signals.sources.scratch import materialize
@@ -104,13 +105,15 @@ class _WordModel:
         )
         is_plain = F.col("spelling") == F.col("skeleton")
         order = [is_plain.desc(), F.desc("n"), "spelling"]
+        # Stray spaces are common in any source, so without a telling neighbour they are as likely as a lost word.
+        presumed = F.when(F.col("skeleton") == "", F.sum("n")).otherwise(self._settings.unseen_count)
         return (
             top_per_key(spelt, ["skeleton"], order, self._settings.spellings_per_skeleton)
             .groupBy("skeleton")
             .agg(
                 F.sort_array(F.collect_list(F.when(~is_plain, F.struct("spelling", "n", "usual")))).alias("spellings"),
-                (F.sum(is_plain.cast("int") * F.col("n")) + self._settings.unseen_count).alias("plain"),
-                F.sum("n").alias("total"),
+                (sum_if(is_plain, "n") + presumed).alias("plain"),
+                (F.sum("n") + presumed).alias("total"),
             )
             .where(F.size("spellings") > 0)
         )
