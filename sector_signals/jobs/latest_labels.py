@@ -1,5 +1,6 @@
 """The model's latest label for every title of all time, stored so that no run has to shuffle it."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,13 @@ class LatestLabels:
     """Generations of labels that are all bucketed by title and sector, and so are merged and joined in place.
 
     New labels form a generation of their own. It absorbs the older ones that are at most twice as large, so that there
-    are only logarithmically many, and a daily run does not rewrite the labels of years.
+    are only logarithmically many, and a daily run does not rewrite the labels of years. ``read`` turns replies into
+    labels.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, read: Callable[[DataFrame], DataFrame] = read_replies):
         self._table = StoredTable(spark, folder, _SCHEMA, F.col("generation"), bucket_by=LABEL_KEY)
+        self._read = read
 
     def add(self, replies: DataFrame) -> None:
         """Parse calls of any age, and shuffle only their labels. Adding the same calls again changes no label."""
@@ -35,7 +38,7 @@ class LatestLabels:
                 absorbed.append(older)
                 size += sizes.pop(older)
 
-        rows, generation = table.buckets.spread(latest_labels(read_replies(replies))), table.version + 1
+        rows, generation = table.buckets.spread(latest_labels(self._read(replies))), table.version + 1
         if absorbed:
             rows = latest_labels(table.read(absorbed).drop("generation").unionByName(rows))
         progress = {"last_call": last_call, "sizes": sizes | {str(generation): size}}

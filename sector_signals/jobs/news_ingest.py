@@ -37,6 +37,8 @@ class NewsOptions:
     landed_before: datetime | None = None
     # Whether a call that either labeller rejects is halved until the titles at fault are found.
     isolate_failures: bool = False
+    # Whether the labels of a logged reply that has skipped a title are moved back to their own headlines.
+    realign: bool = False
 
 
 def search_hits(tables: Tables) -> DataFrame:
@@ -89,7 +91,7 @@ def store_labelled_articles(
     tables: Tables, out_dir: str, clock: Clock, options: NewsOptions = NewsOptions()
 ) -> DataFrame:
     """Take in what has landed since the last run, and store the labelled articles of the horizon."""
-    parsed = NewsStore(tables.spark, out_dir, options.landed_before)
+    parsed = NewsStore(tables.spark, out_dir, options.landed_before, options.realign)
     parsed.load(tables, clock, replies=options.labeller is None)
     found = articles.articles_from_hits(parsed.hits(clock), clock)
     with scratch_scope():

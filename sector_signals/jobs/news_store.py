@@ -11,6 +11,7 @@ from sector_signals.functions.dates import month_of, utc_day
 from sector_signals.jobs.latest_labels import LatestLabels
 from sector_signals.operators.labels import read_replies
 from sector_signals.operators.pages import HIT_COLUMNS, read_article_pages
+from sector_signals.operators.realignment import read_realigned
 from sector_signals.session import side_by_side
 from sector_signals.sources.scratch import materialize, scratch_scope
 from sector_signals.sources.stored_table import StoredTable
@@ -66,17 +67,19 @@ class ParsedLog:
 class NewsStore:
     """The hits, by the month in which they were seen, and the labels under an output folder.
 
-    With ``landed_before``, whatever landed at that time or later is neither loaded nor shown.
+    With ``landed_before``, whatever landed at that time or later is neither loaded nor shown. With ``realign``, the
+    labels are those of ``read_realigned``, which are kept apart so that runs with and without it can share a folder.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, landed_before: datetime | None = None):
+    def __init__(self, spark: SparkSession, out_dir: str, landed_before: datetime | None = None, realign: bool = False):
         month = month_of(utc_day("seen_ts"))
         seen = F.when(F.year(month).between(2000, 2099), month.cast("string")).otherwise(_UNDATED)
         self.pages = ParsedLog(spark, f"{out_dir}/parsed_pages", HITS_SCHEMA, "page_id", "fetched_at", seen)
+        labels_dir, self._read = (f"{out_dir}/realigned", read_realigned) if realign else (out_dir, read_replies)
         self.replies = ParsedLog(
-            spark, f"{out_dir}/loaded_replies", REPLIES_SCHEMA, "batch_id", "called_at", F.lit(_UNDATED)
+            spark, f"{labels_dir}/loaded_replies", REPLIES_SCHEMA, "batch_id", "called_at", F.lit(_UNDATED)
         )
-        self._latest = LatestLabels(spark, f"{out_dir}/latest_labels")
+        self._latest = LatestLabels(spark, f"{labels_dir}/latest_labels", self._read)
         self._spark, self._landed_before = spark, landed_before
 
     def load(self, tables: Tables, clock: Clock, replies: bool = True) -> None:
@@ -103,7 +106,7 @@ class NewsStore:
         """
         if not self._landed_before or self._latest.all_called_before(self._landed_before):
             return self._latest.read()
-        return read_replies(self._known(tables.read("label_replies"), "called_at"))
+        return self._read(self._known(tables.read("label_replies"), "called_at"))
 
     def _known(self, rows: DataFrame, time: str) -> DataFrame:
         return rows.where(F.col(time) < F.lit(self._landed_before)) if self._landed_before else rows

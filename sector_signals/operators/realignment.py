@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sector_signals.functions.json_values import as_list, as_string
 from sector_signals.functions.lists import computed_once
 from sector_signals.functions.text import or_empty
-from sector_signals.operators.labels import align_labels, normalize_labels
+from sector_signals.operators.labels import align_labels, normalize_labels, parse_replies
 from sector_signals.scaling.bounded import collect_bounded
 
 # The findings on an answer and a title. Each is counted this often in advance, for an answer's own title and for
@@ -31,6 +31,11 @@ _TIE_COST = 2.0**-20
 Weights = Mapping[str, Sequence[float]]
 
 
+def read_realigned(replies: DataFrame) -> DataFrame:
+    """``read_replies`` with skipped titles allowed for."""
+    return realigned_labels(parse_replies(replies)).drop("element")
+
+
 def realigned_labels(parsed: DataFrame, skip_cost: float = SKIP_COST) -> DataFrame:
     """One validated label per title of some ``parse_replies``, with the ``element`` that it got. Reads them twice."""
     assigned = with_elements(parsed, learn_weights(parsed), skip_cost)

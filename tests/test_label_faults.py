@@ -108,6 +108,16 @@ def test_nearly_all_sample_labels_stay_and_nothing_is_shuffled(spark, sample_dat
     assert sum(found != before for found, before in pairs) < len(pairs) / 200
 
 
+def test_the_news_job_realigns_on_request_in_the_same_folder(spark, tmp_path):
+    titles = ["Alfavest compra", "Betamar faz IPO"]
+    pages, skipping = [page(1, [hit(title, days_ago(1)) for title in titles])], [label("IPO", ["Betamar"])]
+    data = write_tables(tmp_path / "data", article_pages=pages, label_replies=[reply(1, titles, skipping)])
+    for realign, expected in [(False, ["IPO", "Tese"]), (True, ["Tese", "IPO"])]:
+        options = NewsOptions(realign=realign)
+        labelled = store_labelled_articles(Tables(spark, str(data)), str(tmp_path), DEFAULT_CLOCK, options)
+        assert rows_of(labelled, "title", "tipo") == list(zip(titles, expected))
+
+
 def articles_in_batches(spark, batches: list[list[str]]):
     rows = [(f"s{n}", title, pos, title) for n, titles in enumerate(batches) for pos, title in enumerate(titles)]
     return frame(spark, rows, "sector_id string, fingerprint string, seq int, title string")
