@@ -57,6 +57,12 @@ def test_a_lookup_join_equals_a_plain_join(spark, either_path, how):
     assert rows_of(Lookup(table).join(rows, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_rows_may_hold_maps_and_variants_at_any_depth(spark, either_path):
+    nested = ["parse_json('1') AS plain", "struct(id, array(parse_json('2')) AS `a.b`, map(1, 2) AS m) AS nested"]
+    joined = Lookup(spark.range(1).toDF("key")).join(spark.range(20).selectExpr("0L AS key", *nested), ["key"])
+    assert rows_of(joined, "nested.id") == list(zip(range(20)))
+
+
 def test_a_table_that_is_small_on_disk_and_large_in_memory_is_not_broadcast(spark, capsys):
     def is_broadcast(text_length: int) -> bool:
         table = spark.range(10_000).select("id", F.array(F.repeat(F.lit("x"), text_length)).alias("texts"))

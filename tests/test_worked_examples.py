@@ -1,11 +1,12 @@
 """Queries on a few made-up rows whose results were worked out by hand."""
 
+import json
 from datetime import date, timedelta
 
 import pytest
 
 from sector_signals.plans import feed, registry, report, search, signals
-from tests.builders import branch, company, days_ago, headline, hit, label, page, reply, version, write_tables
+from tests.builders import branch, company, days_ago, headline, hit, label, page, record, reply, version, write_tables
 from tests.support import assert_same_rows, at, rows_of
 
 
@@ -165,3 +166,46 @@ def test_target_screen_counts_whole_days_from_one_to_120_back(run):
         companies=[company("a", "5", "100"), company("a", "3", "900")],
     )
     assert rows_of(screened) == [("saude", "a", 1, 2, 2, "EPP", 900, 1), ("saude", "b", 2, 0, 1, None, None, 2)]
+
+
+@pytest.mark.parametrize("archived", [True, False])
+def test_the_archive_fills_only_empty_months_and_is_named_if_it_did(spark, tmp_path, archived):
+    days = [("july", "2026-07-02"), *[("june", "2026-06-25"), ("june", "2026-06-26"), ("may", "2026-05-05")] * archived]
+    records = [record(url, day, themes="HEALTH,1") for url, day in days]
+    data = write_tables(tmp_path / "data", article_pages=[page(1, [hit("Alta", "2026-07-10")])], gkg=records)
+    health = report.news_archive_job(spark, str(data), str(tmp_path)).where("sector_id = 'saude'")
+    found = rows_of(health, "count30", "serie", "eventos", "feed_titles", "archive_articles", "archive_months")
+    filled = (2, [0, 0, 0, 1, 1, 1], ["Tese:3"], ["Alta"], 2, ["2026-05", "2026-06"])
+    assert found == [filled if archived else (1, [0, 0, 0, 0, 0, 1], ["Tese:1"], ["Alta"], 0, [])]
+    assert ("archive" in json.loads((tmp_path / "report.json").read_bytes())["meta"]["fonteNoticias"]) == archived
+
+
+def test_merger_overlap(run):
+    titles = ["Alfa compra Beta", "Beta confirma compra pela Alfa", "Alfa e Gama fazem IPO", "Alfa compra Delta"]
+    found = run(
+        signals.merger_overlap,
+        raw_articles=[headline(seq, title, days_ago(9 - seq)) for seq, title in enumerate(titles)] * 2,
+        company_names=[("a", "Alfa"), ("b", "Beta"), ("c", "Gama"), ("d", "Delta")],
+        establishments=[
+            *(branch(number, owner) for number, owner in enumerate("aabc")),
+            *(branch(number, owner, sigla_uf="RJ") for number, owner in enumerate("accc", start=4)),
+            branch(8, "d", code="0111301"),
+        ],
+    )
+    assert rows_of(found) == [
+        ("a", "b", "saude", "86.10", "SP", 2, days_ago(9), 2, 1, 3 / 4, 2 * 2 / 4 * 1 / 4),
+        ("a", "b", "saude", "86.10", "all", 2, days_ago(9), 3, 1, 4 / 8, 2 * 3 / 8 * 1 / 8),
+    ]
+
+
+def test_activity_code_suggestions(run):
+    titles = ["Alfa compra hospital", "Saúde: Beta capta", "Gama dá receita de bolo no hospital"]
+    codes = [("a", "8610101"), ("a", "8610101"), ("a", "4771701"), ("b", "4771701"), ("c", "4771701"), ("d", "111301")]
+    found = run(
+        signals.activity_code_suggestions,
+        raw_articles=[headline(seq, title, days_ago(3)) for seq, title in enumerate(titles)],
+        company_names=[("a", "Alfa"), ("b", "Beta"), ("c", "Gama")],
+        establishments=[branch(number, owner, code=code) for number, (owner, code) in enumerate(codes)],
+    )
+    expected = [("saude", "4771701", 2, 3, 1.0, 4 / 3, False), ("saude", "8610101", 1, 1, 0.5, 2.0, True)]
+    assert_same_rows(rows_of(found.where("sector_id = 'saude'")), expected)
