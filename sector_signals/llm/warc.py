@@ -106,7 +106,7 @@ def _attach(waiting: DataFrame, reached: DataFrame) -> DataFrame:
     # A record that has the identifier comes before one that only names it.
     claim = F.struct((F.col("id") != F.col("record_id")).alias("named"), "capture_id")
     claims = reached.withColumn("id", F.explode("ids")).groupBy("id").agg(F.min(claim).alias("claim"))
-    met = waiting.select("record_id", F.explode("ids").alias("id")).join(claims, "id")
+    met = skew_join(waiting.select("record_id", F.explode("ids").alias("id")), claims, ["id"])
     chosen = met.groupBy("record_id").agg(F.min("claim")["capture_id"].alias("capture_id"))
     return waiting.join(chosen, "record_id", "left")
 

@@ -42,11 +42,12 @@ def test_a_fingerprint_has_one_home_and_visits_that_of_any_close_one(blocks):
         assert home in cover.anchors(np.array([flipped(own, 3, generator, 23 * blocks)]))[1]
 
 
-def test_a_crowd_cut_into_tiles_keeps_every_connection(spark):
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_a_crowd_cut_into_tiles_keeps_every_connection(spark, blocks):
     generator = random.Random(2)
     centres = [signed(generator.getrandbits(64)) for _ in range(2)]
     values = sorted({flipped(centre, generator.randrange(2, 5), generator, 30) for centre in centres * 25})
-    links = set(rows_of(hamming_links(frame(spark, zip(values), "fingerprint bigint"), 3, blocks=1, tile_size=4)))
+    links = set(rows_of(hamming_links(frame(spark, zip(values), "fingerprint bigint"), 3, blocks, tile_size=4)))
     nodes = list(zip(values, values))
     assert least_reachable(nodes, lambda a, b: (a, b) in links or (b, a) in links) == least_reachable(nodes, close)
 
