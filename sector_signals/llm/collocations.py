@@ -38,7 +38,7 @@ class PhraseSettings:
     # A phrase is a mere fragment if a longer frequent one accounts for this percentage of its occurrences.
     fragment_percent: int = 80
     # The text, and the partial counts, that a task holds at a time.
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
     pairs_per_shelf: int = 2_000_000
 
     def __post_init__(self) -> None:
