@@ -174,4 +174,4 @@ def _valid_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))

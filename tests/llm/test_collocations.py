@@ -85,7 +85,7 @@ def test_odd_rows_give_the_phrases_of_a_plain_count(spark, request, settings, la
     if large:
         request.getfixturevalue("large_data_paths")
     generator = random.Random(3)
-    words = ["the", "The", "É", "é", "a b", "x\x00", "\U0001f9ec", "～", *(f"w{rank}" for rank in range(900))]
+    words = ["the", "The", "É", "é", "a b", "x\x00", "\U0001f9ec", "\uff5e", *(f"w{rank}" for rank in range(900))]
     weights, gaps = [1 / rank for rank in range(1, len(words) + 1)], [*[" "] * 40, "\t", "  ", *".,;:!?\n\v\f\r"]
 
     def text(length: int) -> str:

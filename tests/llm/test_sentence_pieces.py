@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "▁marks ▁▁ of spaces▁",
     "<s>control</s> <unk> <0x41>",
     "tabs\tand\r\nlines\n\n});\r\x00\x7f",
-    "ação é 日本語の文 \U0001f9ec\U0010ffff ﻿�",
+    "ação e\u0301 日本語の文 \U0001f9ec\U0010ffff \ufeff\ufffd",
     *(" " * count + "word" for count in range(40)),
 ]
 # Fields to append to a model file, where they override its own.

@@ -35,7 +35,7 @@ def occurrences(spark, counts: dict[str | None, int]):
 
 def test_groups_equal_those_of_a_comparison_of_all_words(spark, either_path):
     generator = random.Random(1)
-    letters = ["ab", "ab", "aé～\U0001f9ec", "1<>"]
+    letters = ["ab", "ab", "aé\uff5e\U0001f9ec", "1<>"]
     words = {"".join(generator.choices(generator.choice(letters), k=generator.randint(1, 9))) for _ in range(900)}
     counts = {word: generator.choice([1, 1, 2, 2, 3, 4, 8, 9, 17, 40]) for word in sorted(words)}
     grouped = group_spellings(occurrences(spark, counts | {None: 4, "": 4}), min_length=1, min_count=1)
