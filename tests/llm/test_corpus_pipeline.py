@@ -1,6 +1,5 @@
 """The pipeline on a made-up corpus in which every stage has something to do."""
 
-import re
 from collections import Counter
 from pathlib import Path
 
@@ -24,6 +23,11 @@ def write_tables(spark, folder: Path, rows: list[tuple]) -> None:
     frame(spark, [(1, ITEM), (2, None)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
 
 
+def shuffles_of_texts(node) -> int:
+    own = node.nodeName() == "Exchange" and "text:" in node.schema().catalogString()
+    return own + sum(shuffles_of_texts(node.children().apply(place)) for place in range(node.children().size()))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rows = [(number, prose(5 + 4 * number, number), ["a", "b", None][number % 3]) for number in range(100)]
     rows += [rows[5], (None, prose(120, 700), "a"), (101, rows[7][1], "b"), (104, None, "a"), (105, "", "a")]
@@ -47,12 +51,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_a_very_long_text_passes_the_later_stages_with_few_shuffles(spark, tmp_path, large_data_paths):
     text = prose(200_000, 2)
-    write_tables(spark, tmp_path, [(1, f"{text} token=madeupvalue", "a"), (2, f"{text} token=madeupvalue", "a")])
+    write_tables(spark, tmp_path, [*((copy, f"{text} token=madeupvalue", "a") for copy in (1, 2)), (3, ITEM, "a")])
     docs, shuffles = spark.read.parquet(f"{tmp_path}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[1:]:
         result = stage(spark, docs, str(tmp_path))
-        plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
-        shuffles.append(len(re.findall(r"\) Exchange\nInput .*\b(?:document|version|text|first)#", plan)))
+        shuffles.append(shuffles_of_texts(result._jdf.queryExecution().executedPlan().initialPlan()))
         docs = materialize(result)
     assert shuffles == [1, 1, 1, 2]
     assert rows_of(docs.where("epoch = 0"), "doc_id", "text") == [(1, f"{text} [SECRET]")]
