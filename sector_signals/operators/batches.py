@@ -50,7 +50,6 @@ def call_labeller(batches: DataFrame, labeller: Labeller, concurrency: int, isol
             reply = labeller(list(titles))
             return reply.encode("utf-8", "replace").decode("utf-8"), None
         except Exception as error:
-            logging.getLogger("sector_signals").warning("The labeller failed on %d titles: %r", len(titles), error)
             return None, ascii(error)
 
     def settle(batch: dict) -> list[dict]:
@@ -69,6 +68,9 @@ def call_labeller(batches: DataFrame, labeller: Labeller, concurrency: int, isol
             return send((start + end) // 2, end, suspected=first_answered) and first_answered
 
         send(0, len(batch["titles"]))
+        if failed := [part for part in parts if part["error"]]:
+            lost = sum(len(part["titles"]) for part in failed)
+            logging.getLogger("sector_signals").warning("No label for %d titles: %s", lost, failed[0]["error"])
         return [batch | part | {"calls": calls} for part in parts]
 
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
