@@ -2,7 +2,8 @@
 
 A lost span looks like a quiet one, so plain momentum falls or rises with it. Here the articles of a span are
 estimated from the level of the days around it and from the usual rhythm of weekdays and hours. The interval is as
-wide as the same estimate proves wrong on the weeks that were observed.
+wide as the same estimate proves wrong on the weeks that were observed. No level is carried across a sharp change, such
+as the day on which a sector's news began.
 
 A subject is a sector, or any other combination of the columns of ``subjects``. After the first aggregation each has
 one row per hour of the horizon, however many articles there are.
@@ -27,6 +28,9 @@ from sector_signals.sources.scratch import materialize
 # A day's level is taken from this many days on either side of it, of which so many should have been observed.
 REACH_DAYS = 10
 LEAST_DAYS = 3
+# A change of level is sharp from this factor on, if it also adds so much to the log-likelihood of the counts.
+SHARP_FACTOR = 10
+SHARP_EVIDENCE = 50
 
 _HOUR = timedelta(hours=1)
 _WEEK = 7
@@ -71,14 +75,7 @@ def momentum_with_gaps(
     naive = with_momentum(sums.withColumn("observed90", F.col("prior90")))
     # An article dated on the run day, as those with a broken stamp are, is in neither window.
     days = _exposure(hourly.where(F.col("date") < clock.today), gaps, subjects, clock)
-    figures = naive.join(_lost_articles(days, keys, clock), keys)
-
-    recent, prior = F.col("count30") + F.col("lost30"), F.col("observed90") + F.col("lost90")
-    base = F.greatest(F.rint(prior / _BASE_WINDOWS), F.lit(1))
-    slope = recent / base / _BASE_WINDOWS
-    variance = F.col("variance30") - 2 * slope * F.col("covariance") + slope * slope * F.col("variance90")
-    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.sqrt(F.greatest(variance, F.lit(0))) / base
-    ratios = {"estimate": recent / base, "low": recent / base - margin, "high": recent / base + margin}
+    figures, ratios = naive.join(_lost_articles(_with_eras(days, keys), keys, clock), keys), _ratios(confidence)
     bounded = figures.withColumns({name: F.greatest(ratio, F.lit(0)) - 1.0 for name, ratio in ratios.items()})
     return bounded.select(
         *keys,
@@ -90,6 +87,26 @@ def momentum_with_gaps(
     )
 
 
+def _ratios(confidence: float) -> dict[str, Column]:
+    """The recent articles over the base, and Fieller's bounds: the ratios that the errors of both could explain.
+
+    They reach further up than down where the base is thin, but the base is never less than what was observed of it.
+    """
+    recent, prior = F.col("count30") + F.col("lost30"), F.col("observed90") + F.col("lost90")
+    base = F.greatest(F.rint(prior / _BASE_WINDOWS), F.lit(1))
+    ratio, scale = recent / base, NormalDist().inv_cdf((1 + confidence) / 2) ** 2
+    of_recent, of_both = scale * F.col("variance30"), scale * F.col("covariance") / _BASE_WINDOWS
+    of_base = scale * F.col("variance90") / _BASE_WINDOWS**2
+    # A bound lies at a distance d from the ratio for which room * d^2 = 2 * lean * d + spread.
+    room, lean = base * base - of_base, ratio * of_base - of_both
+    spread = F.greatest(of_recent - 2 * ratio * of_both + ratio * ratio * of_base, F.lit(0))
+    square = lean * lean + room * spread
+    root = F.when(square >= 0, lean + F.sqrt(square))
+    below = F.when(root > 0, spread / root).when(spread == 0, 0).otherwise(ratio)
+    ceiling = (recent + F.sqrt(of_recent)) / F.col("avg90")
+    return {"estimate": ratio, "low": ratio - below, "high": F.least(F.when(room > 0, ratio + root / room), ceiling)}
+
+
 def _lost_hours(gaps: DataFrame, keys: Sequence[str], first: int, last: int) -> DataFrame:
     """The ``lost`` share of each hour. A span counts only from where those that began before it end."""
     length, (start, end) = micros(_HOUR), (F.unix_micros(name) for name in ("start", "end"))
@@ -132,13 +149,42 @@ def _exposure(hourly: DataFrame, gaps: DataFrame, subjects: DataFrame, clock: Cl
     )
 
 
+def _with_eras(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tell by ``era`` the days before a subject's likeliest sharp change from the rest.
+
+    One that may lie anywhere in a gap parts nothing. The articles of that gap which depend on its day are ``doubtful``.
+    """
+    whole, earlier = Window.partitionBy(*keys), _before(keys, "date")
+    (n, seen), (early_n, early_seen) = ([F.sum(name).over(span) for name in ("n", "seen")] for span in (whole, earlier))
+    parts = [(early_n, early_seen), (n - early_n, seen - early_seen)]
+
+    def likelihood(articles: Column, exposure: Column) -> Column:
+        return F.coalesce(articles * F.log(F.try_divide(articles, exposure)), F.lit(0))
+
+    rates = [F.try_divide(*part) for part in parts]
+    gain = sum(likelihood(*part) for part in parts) - likelihood(n, seen)
+    is_sharp = (F.greatest(*rates) >= SHARP_FACTOR * F.least(*rates)) & (gain >= SHARP_EVIDENCE)
+    lasts = F.least(early_seen, seen - early_seen) >= REACH_DAYS
+    was_seen = F.greatest("lost", F.lag("lost").over(whole.orderBy("date"))) < 0.5
+    change = F.struct(gain, "date", "elapsed", was_seen.alias("was_seen"), F.abs(rates[1] - rates[0]).alias("step"))
+    rated = days.withColumn("elapsed", early_seen).withColumn("change", F.when(is_sharp & lasts, change))
+    best = F.col("change")
+    hides_change = ~best["was_seen"] & (F.abs(F.col("elapsed") - best["elapsed"]) < 1)
+    return rated.withColumn("change", F.max("change").over(whole)).select(
+        *days.columns,
+        (best["was_seen"] & (F.col("date") >= best["date"])).alias("era"),
+        F.when(hides_change, F.col("unseen") * best["step"]).otherwise(0).alias("doubtful"),
+    )
+
+
 def _lost_articles(days: DataFrame, keys: Sequence[str], clock: Clock) -> DataFrame:
     """The articles expected in the gaps of each window, with the variances and the covariance of their errors.
 
     An error has two parts: what really happened in a gap, and chance in the days from which its level is taken. Both
-    are those of counts without memory, times the dispersion by which real weeks are harder to tell than that.
+    are those of counts without memory, times the dispersion by which real weeks are harder to tell than that. Of the
+    ``doubtful`` articles, any share is as likely as any other.
     """
-    whole = Window.partitionBy(*keys)
+    whole = Window.partitionBy(*keys, "era")
 
     def around(value: Column | str, reach: int = REACH_DAYS) -> Column:
         return F.sum(value).over(whole.orderBy("date").rowsBetween(-reach, reach))
@@ -169,14 +215,16 @@ def _lost_articles(days: DataFrame, keys: Sequence[str], clock: Clock) -> DataFr
     dispersion = F.greatest(F.try_divide(F.sum(surprise * tested), F.sum(tested)), F.lit(1))
     lost = {name: F.sum(F.col("unseen") * F.col("level") * inside) for name, inside in windows.items()}
 
-    def borrowed(first: str, second: str) -> Column:
-        return F.sum(F.col(f"pull{first}") * F.col(f"pull{second}") * F.col("seen") * F.col("level"))
+    def covariance(first: str, second: str) -> Column:
+        borrowed = F.sum(F.col(f"pull{first}") * F.col(f"pull{second}") * F.col("seen") * F.col("level"))
+        undated = F.sum(F.col("doubtful") * windows[first]) * F.sum(F.col("doubtful") * windows[second]) / 12
+        return dispersion * (borrowed + (lost[first] if first == second else 0)) + undated
 
     return pulled.groupBy(*keys).agg(
         F.sum(F.col("lost") * sum(windows.values())).alias("lost_days"),
         *[count.alias(f"lost{name}") for name, count in lost.items()],
-        *[(dispersion * (count + borrowed(name, name))).alias(f"variance{name}") for name, count in lost.items()],
-        (dispersion * borrowed(*windows)).alias("covariance"),
+        *[covariance(name, name).alias(f"variance{name}") for name in windows],
+        covariance(*windows).alias("covariance"),
     )
 
 

@@ -51,6 +51,22 @@ def test_steady_news_stays_flat_whatever_is_lost(spark):
     assert (lost_days, naive, estimate) == (30, 0.5, 0) and low < 0 < high
 
 
+def test_no_level_is_carried_across_the_day_on_which_news_began_or_ended(spark):
+    ages = {"began": range(1, 31), "began early": range(1, 61), "ended": range(36, 180), "unclear": range(1, 31)}
+    lost = {"began": (41, 34), "began early": (58, 51), "ended": (32, 25), "unclear": (36, 29)}
+    counts = [(subject, days_ago(day - 0.25), 100) for subject, days in ages.items() for day in days]
+    found = estimated(spark, counts, [(subject, *map(days_ago, span)) for subject, span in lost.items()], list(ages))
+
+    assert found["began"] == (7, 2999, 2999, 2999, 2999)
+    assert found["ended"] == (7, -1, -1, -1, -1)
+    _, naive, low, estimate, high = found["began early"]
+    assert naive == 2.91 and 1.8 < low <= 2 <= high < 2.2 and estimate == pytest.approx(2, abs=0.02)
+    # The news may have begun on any of eight days, of which a 90% interval may miss one.
+    _, _, low, _, high = found["unclear"]
+    possible = [100 * min(age, 30) / max(round(100 * (age - 30) / 3), 1) - 1 for age in range(29, 37)]
+    assert sum(low <= momentum <= high for momentum in possible) >= 7 and low > 10 and high < 3100
+
+
 @pytest.mark.parametrize(("story_size", "confidence"), [(1, 0.9), (6, 0.9), (6, 0.6)])
 def test_intervals_hold_at_their_rate_under_trends_weekends_and_bursts(spark, story_size, confidence):
     generator, counts, gaps, actual = np.random.default_rng(story_size), [], [], {}
