@@ -48,7 +48,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace, clock: Clock) ->
     if options.command == "follow":
         refresh = stream_report(tables, options.out, clock, jobs, history, options.require_markers)
     else:
-        mending = {"isolate_failures": options.isolate, "realign": options.realign}
+        mending = {"isolate_failures": options.isolate, "realign": options.realign, "repair": options.repair}
         news = NewsOptions(options.labeller, options.retry_with, options.archive, **mending)
         load = options.load_releases or options.require_markers
         registry = RegistryOptions(load, options.require_markers, options.snapshots_until, dict(options.snapshot))
@@ -107,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--retry-with", type=resolve_name, help="MODULE:NAME to call for articles without a label")
     refresh.add_argument("--isolate", action="store_true", help="halve a failed call until the bad titles are found")
     refresh.add_argument("--realign", action="store_true", help="allow for logged replies that skip a title")
+    refresh.add_argument("--repair", action="store_true", help="put back the accented letters that headlines have lost")
     refresh.add_argument("--archive", action="store_true", help="fill months without articles from the archive")
     refresh.add_argument("--load-releases", action="store_true", help="keep the registry's releases in a store")
     refresh.add_argument("--snapshot", type=_snapshot_day, action="append", default=[], help="TABLE=DATE to use")

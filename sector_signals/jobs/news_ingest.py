@@ -39,6 +39,8 @@ class NewsOptions:
     isolate_failures: bool = False
     # Whether the labels of a logged reply that has skipped a title are moved back to their own headlines.
     realign: bool = False
+    # Whether lost accented letters are put back, both to find copies and in the titles that are published.
+    repair: bool = False
 
 
 def search_hits(tables: Tables) -> DataFrame:
@@ -93,8 +95,9 @@ def store_labelled_articles(
     """Take in what has landed since the last run, and store the labelled articles of the horizon."""
     parsed = NewsStore(tables.spark, out_dir, options.landed_before, options.realign)
     parsed.load(tables, clock, replies=options.labeller is None)
-    found = articles.articles_from_hits(parsed.hits(clock), clock)
+    deduplicate = articles.articles_from_repaired_hits if options.repair else articles.articles_from_hits
     with scratch_scope():
+        found = deduplicate(parsed.hits(clock), clock)
         if options.labeller is None:
             labelled = labels.attach_latest_labels(found, parsed.labels(tables))
         else:
@@ -103,6 +106,8 @@ def store_labelled_articles(
                 found, pages.HIT_ORDER, options.labeller, out_dir, retry_failed=True, isolate=options.isolate_failures
             )
         recovered = recover_labels(labelled, out_dir, options.retry_with, options.isolate_failures)
+        if options.repair:
+            recovered = recovered.withColumn("title", F.col("repaired")).drop("repaired")
         return store(recovered, f"{out_dir}/labelled_articles").read()
 
 

@@ -11,6 +11,7 @@ from sector_signals.functions.dates import parse_stamp, utc_day
 from sector_signals.functions.text import or_empty, strip, strip_start, title_key
 from sector_signals.operators.matching import match_sectors
 from sector_signals.operators.pages import HIT_ORDER
+from sector_signals.operators.repair import with_repairs
 from sector_signals.scaling.ordering import first_per_key
 from sector_signals.settings import Sector
 
@@ -46,14 +47,14 @@ def date_articles(articles: DataFrame, clock: Clock) -> DataFrame:
     return articles.withColumn("_stamp", parse_stamp("seendate")).withColumns(dated).drop("_stamp")
 
 
-def fingerprint_articles(articles: DataFrame, clock: Clock) -> DataFrame:
+def fingerprint_articles(articles: DataFrame, clock: Clock, title: str = "title") -> DataFrame:
     """Give copies of a headline the same ``fingerprint`` if their stamps share a two-day calendar bucket.
 
     The buckets of a month are {1}, {2, 3}, ... {30, 31}. All copies also share their ``stamp_month`` and
     ``stamp_days``, by either of which one can partition a table that later copies are merged into.
     """
     columns = {
-        "fingerprint": F.md5(F.concat(title_key("title"), F.lit("|"), _bucket("_day"))),
+        "fingerprint": F.md5(F.concat(title_key(title), F.lit("|"), _bucket("_day"))),
         "stamp_month": F.substring(stamp_days("_day"), 1, 6),
         "stamp_days": stamp_days("_day"),
     }
@@ -97,6 +98,16 @@ def articles_from_hits(hits: DataFrame, clock: Clock, fields: Sequence[str] = AR
     return dedup_articles(prepare_articles(within_horizon(hits, clock), clock), HIT_ORDER, fields)
 
 
+def articles_from_repaired_hits(hits: DataFrame, clock: Clock) -> DataFrame:
+    """``articles_from_hits`` in which a copy that has lost its accented letters meets the intact ones.
+
+    The ``title`` stays as it came, since labels are given to that, and the mended one is added as ``repaired``.
+    """
+    mended = with_repairs(clean_articles(within_horizon(hits, clock)))
+    prepared = fingerprint_articles(date_articles(mended, clock), clock, "repaired")
+    return dedup_articles(prepared, HIT_ORDER, (*ARTICLE_FIELDS, "repaired"))
+
+
 def feed_copies(headlines: DataFrame, sectors: Sequence[Sector], clock: Clock) -> DataFrame:
     """Every prepared headline of the horizon, once for each of its sectors and deliveries."""
     return prepare_articles(match_sectors(within_horizon(headlines, clock), sectors), clock)

@@ -59,10 +59,7 @@ def company_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_momentum(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Which sectors are gaining news momentum."""
     tables = Tables(spark, data_dir)
-    headlines = articles.stamped_since(tables.read("raw_articles"), clock.days_ago(momentum.LOOK_BACK_DAYS))
-    found = articles.articles_from_feed(headlines, tables.sectors, clock, ["date", "title"])
-    daily = counts.daily_counts(keep_relevant(rules.with_rule_events(found, tables.event_rules)))
-    return momentum.with_momentum(momentum.window_counts(daily, tables.sector_ids, clock))
+    return _momentum_of(tables.read("raw_articles"), tables, clock)
 
 
 def momentum_history(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
@@ -136,6 +133,15 @@ def repaired_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return gained.select("seq", "domain", "title", "repaired", "sectors_gained").distinct()
 
 
+def repaired_momentum(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Each sector's momentum beside that of the feed with its lost accented letters put back."""
+    tables = Tables(spark, data_dir)
+    headlines = tables.read("raw_articles")
+    mended = _momentum_of(repair.with_repairs(headlines).withColumn("title", F.col("repaired")), tables, clock)
+    figures = {name: f"repaired_{name}" for name in mended.columns if name != "sector_id"}
+    return _momentum_of(headlines, tables, clock).join(mended.withColumnsRenamed(figures), "sector_id")
+
+
 def sector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many headlines each two sectors share."""
     tables = Tables(spark, data_dir)
@@ -187,3 +193,10 @@ def _label_batches(
     )
     position = F.col("place").alias("pos")
     return labelled.select("sector_id", "seq", "batch_no", position, "relevante", "tipo", "defaulted", "calls")
+
+
+def _momentum_of(headlines: DataFrame, tables: Tables, clock: Clock) -> DataFrame:
+    recent = articles.stamped_since(headlines, clock.days_ago(momentum.LOOK_BACK_DAYS))
+    found = articles.articles_from_feed(recent, tables.sectors, clock, ["date", "title"])
+    daily = counts.daily_counts(keep_relevant(rules.with_rule_events(found, tables.event_rules)))
+    return momentum.with_momentum(momentum.window_counts(daily, tables.sector_ids, clock))

@@ -2,9 +2,13 @@
 
 import pyarrow.parquet as pq
 
+from sector_signals.clock import DEFAULT_CLOCK
+from sector_signals.jobs.news_ingest import NewsOptions, store_labelled_articles
+from sector_signals.labellers import keyword_labeller
 from sector_signals.operators.repair import with_repairs
-from sector_signals.plans.feed import repaired_headlines
-from tests.builders import days_ago, headline, write_tables
+from sector_signals.plans.feed import repaired_headlines, repaired_momentum
+from sector_signals.sources.tables import Tables
+from tests.builders import EVENT_RULES, days_ago, headline, hit, label, page, reply, write_tables
 from tests.support import frame, rows_of
 
 INTACT = [
@@ -74,3 +78,27 @@ def test_the_query_shows_the_sectors_that_a_repair_recovers(spark, tmp_path):
         (0, "Produção de saúde animal", ["agro", "saude"]),
         (1, "Hospital gasta milhões em saúde", []),
     ]
+
+
+def test_momentum_gains_missed_headlines_and_loses_damaged_copies(spark, tmp_path):
+    titles = ["Produo de sade animal", "Hospital gasta milhões", "Hospital gasta milhes", "Produo de sade cai"]
+    rows = [headline(seq, title, days_ago(1)) for seq, title in enumerate(titles)]
+    rows += [headline(seq, title, days_ago(150)) for seq, title in enumerate(INTACT, len(rows))]
+    result = repaired_momentum(spark, str(write_tables(tmp_path, raw_articles=rows)))
+    expected = [("agro", 0, 1), ("escolas", 0, 0), ("saude", 2, 3), ("tech", 2, 1)]
+    assert rows_of(result, "sector_id", "count30", "repaired_count30") == expected
+
+
+def test_the_news_job_merges_damaged_copies_on_request_and_keeps_their_labels(spark, tmp_path):
+    titles = ["Produo de sade cai", "Produção de saúde cai"]
+    hits = [hit(title, days_ago(9)) for title in titles] + [hit(title, days_ago(11)) for title in INTACT]
+    replies = [reply(1, titles, [label("Distress"), label("IPO")])]
+    tables = Tables(spark, str(write_tables(tmp_path, article_pages=[page(1, hits)], label_replies=replies)))
+
+    def stored(**options: object) -> list[tuple]:
+        rows = store_labelled_articles(tables, f"{tmp_path}/out", DEFAULT_CLOCK, NewsOptions(**options))
+        return rows_of(rows.where("title LIKE '%cai'"), "title", "tipo", "defaulted")
+
+    assert stored() == [(titles[0], "Distress", False), (titles[1], "IPO", False)]
+    assert stored(repair=True) == [(titles[1], "Distress", False)]
+    assert stored(repair=True, labeller=keyword_labeller(EVENT_RULES)) == [(titles[1], "Tese", False)]
