@@ -50,12 +50,12 @@ class _Level:
 
     def _induced(self, valleys: Tuples) -> Tuples:
         """All suffixes in descending order, from the valleys in ascending order."""
-        top = self._borders[-1]
-        upward = _Scan(self._store, self._keys.__getitem__, self._borders, self._batch).run(valleys)
-        falling = self._reversed(_selected(upward, lambda places: self._keys[places] % 2 == 0))
+        top, keys = int(self._borders[-1]), self._keys.narrow
+        upward = _Scan(self._store, keys, self._borders, self._batch).run(valleys)
+        falling = self._reversed(_selected(upward, lambda places: keys(places) & 1 == 0))
         # With mirrored keys, the downward scan is an upward one.
         borders = top - self._borders[::-1]
-        yield from _Scan(self._store, lambda places: top - 1 - self._keys[places], borders, self._batch).run(falling)
+        yield from _Scan(self._store, lambda places: top - 1 - keys(places), borders, self._batch).run(falling)
         yield np.array([[self._keys.length - 1], [0]])
 
     def _is_valley(self, places: np.ndarray) -> np.ndarray:
@@ -63,8 +63,8 @@ class _Level:
 
     def _valleys(self) -> Iterator[np.ndarray]:
         for start in range(0, self._keys.length, self._batch):
-            places = np.arange(start, min(start + self._batch, self._keys.length))
-            yield places[self._is_valley(places)]
+            rising = self._keys.narrow(np.arange(start - 1, min(start + self._batch, self._keys.length))) & 1
+            yield start + np.flatnonzero(rising[1:] > rising[:-1])
 
     def _reduced_in_memory(self) -> "_Level":
         """The text of the stretches' names, which are their ranks among the distinct stretches."""
@@ -73,8 +73,10 @@ class _Level:
         rank, tied, depth = np.zeros(len(starts), np.int64), np.arange(len(starts)), 0
         while len(tied):
             labels, first, last = rank[tied], starts[tied], ends[tied]
-            for _ in range((63 - int(labels.max()).bit_length()) // key_bits):
-                labels, depth = labels << key_bits | self._keys[np.minimum(first + depth, last)], depth + 1
+            for _ in range(max(1, (63 - len(tied).bit_length() - int(labels.max()).bit_length()) // key_bits)):
+                labels <<= key_bits
+                labels |= self._keys[np.minimum(first + depth, last)]
+                depth += 1
             tied = _refine(rank, tied, labels)
             tied = tied[starts[tied] + depth <= ends[tied]]
         in_order = np.cumsum(np.bincount(rank, minlength=len(rank)) > 0) - 1
@@ -109,7 +111,7 @@ class _Level:
         for numbers, names in reduced:
             places, others = valleys[numbers], np.append(numbers[0] if last is None else last, numbers[:-1])
             parting = valleys[numbers + names]
-            further = _common_prefixes(self._keys.__getitem__, parting, valleys[others + names])
+            further = _common_prefixes(self._keys.narrow, parting, valleys[others + names])
             yield np.stack([places, parting - places + further])
             last = numbers[-1]
 
@@ -141,7 +143,7 @@ class _Scan:
         last_priority = last_place = None
         while self._queue:
             priority = self._queue.least
-            low, high = self._borders[priority // 2 : priority // 2 + 2]
+            low, high = self._borders[priority // 2 : priority // 2 + 2].tolist()
             if high - low > 1:
                 tuples, unfinished = self._resolve(priority // 2, high), high
             else:
@@ -161,22 +163,24 @@ class _Scan:
         one_each = self._borders[-1] < len(self._borders)
         buckets = keys if one_each else np.searchsorted(self._borders, keys, side="right") - 1
         order = np.argsort(buckets.astype(np.min_scalar_type(len(self._borders))), kind="stable")
-        return buckets[order], order
+        return buckets[order].astype(np.int32), order
 
     def _push_predecessors(self, tuples: np.ndarray, least_key: int) -> None:
         places, common = tuples
         keys = self._keys(places - 1)
         rows = np.flatnonzero((keys & 1 == 0) & (keys >= least_key) & (places > 0))
         buckets, order = self._by_bucket(keys[rows])
-        rows, first = rows[order], run_starts(buckets)
-        last = np.roll(first, -1)
-        values = np.append(common, _UNBOUNDED).astype(np.int32)
+        rows, first = rows[order], np.flatnonzero(run_starts(buckets))
+        last = np.append(first, len(rows))[1:] - 1
+        values = np.append(common.astype(np.int32), np.int32(_UNBOUNDED))
+        pushed = np.empty((2, len(rows)), np.int64)
         # The least value after each row up to the next row of its bucket is what that next row carries.
-        carried = np.roll(np.minimum.reduceat(values, rows + 1), 1)
-        carried[first] = np.minimum(np.minimum.accumulate(values)[rows[first]], self._since_push[buckets[first]])
+        pushed[0], pushed[1, 1:] = places[rows], np.minimum.reduceat(values, rows + 1)[:-1]
+        before, after = _outer_minima(values, rows[first] + 1, rows[last] + 1)
+        pushed[1, first] = np.minimum(before, self._since_push[buckets[first]])
         np.minimum(self._since_push, values.min(), out=self._since_push)
-        self._since_push[buckets[last]] = np.minimum.accumulate(values[::-1])[::-1][rows[last] + 1]
-        self._queue.push(2 * buckets, np.stack([places[rows], carried]))
+        self._since_push[buckets[last]] = after
+        self._queue.push(2 * buckets, pushed)
 
     def _resolve(self, bucket: int, high: int) -> np.ndarray:
         """Finish a bucket of many rare keys at once, as the chains of predecessors that lead up to its tuples."""
@@ -196,11 +200,12 @@ class _Scan:
         depth = (np.cumsum(sizes) - 1)[chain] - np.arange(len(chain))
         places = ends[chain] - depth
         keys = self._keys(places)
-        order, alike = _sort_chains(keys * len(ends) + np.where(depth == 0, chain, 0))
+        order, alike = _sort_chains((keys - keys.min()) * np.int64(len(ends)) + chain * (depth == 0))
         left, right = order[:-1] + alike, order[1:] + alike
-        known = (depth[left] == 0) & (keys[left] == keys[right])
+        differences = keys[left] ^ keys[right]
+        is_known = (depth[left] == 0) & (differences == 0)
+        known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known & (differences < 2))
         alike[known] += _RangeMinima(ends_common).between(chain[left[known]] + 1, chain[right[known]])
-        unknown = ~known & (keys[left] >> 1 == keys[right] >> 1)
         alike[unknown] += _common_prefixes(self._keys, places[left[unknown]], places[right[unknown]])
         return np.stack([places[order], np.append(0, alike)])[:, successors.shape[1] :]
 
@@ -227,7 +232,7 @@ def _keys(batches_from_the_end: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     for batch in batches_from_the_end:
         symbols = np.append(following >> 1, batch[::-1].astype(np.int64))
         rising = np.append(following & 1, symbols[1:] < symbols[:-1])
-        keys = 2 * symbols + rising[_run_heads(symbols)]
+        keys = 2 * symbols + rising[_run_heads(run_starts(symbols))]
         following = keys[-1]
         yield keys[:0:-1]
 
@@ -253,12 +258,35 @@ def _sort_chains(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _refine(rank: np.ndarray, tied: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Split the groups of equal ``rank`` by labels that order the groups too. Returns the rows that are still tied."""
-    order = np.argsort(labels)
-    tied, labels = tied[order], labels[order]
-    before, starts = rank[tied], run_starts(labels)
-    rank[tied] = before + _run_heads(labels) - _run_heads(before)
-    return tied[~(starts & np.roll(starts, -1))]
+    """Split the groups of equal ``rank`` by labels that order the groups too.
+
+    The ``tied`` rows come in the order of their ranks, and so do those returned, which are still tied.
+    """
+    before, (labels, order) = rank[tied], _sorted_with_order(labels)
+    tied, starts = tied[order], run_starts(labels)
+    rank[tied] = before + _run_heads(starts) - _run_heads(run_starts(before))
+    starts[:-1] &= starts[1:]
+    return tied.compress(~starts)
+
+
+def _sorted_with_order(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorting numbers that carry their row in the low bits is several times faster than sorting rows by numbers."""
+    row_bits = len(labels).bit_length()
+    if int(labels.max()).bit_length() + row_bits > 63:
+        order = np.argsort(labels)
+        return labels[order], order
+    packed = labels << row_bits
+    packed |= np.arange(len(labels))
+    packed.sort()
+    return packed >> row_bits, packed & (1 << row_bits) - 1
+
+
+def _outer_minima(values: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least value before each of a few ``ends``, and from each of a few ``starts`` on."""
+    cuts = np.unique(np.concatenate([[0], ends, starts]))
+    minima = np.minimum.reduceat(values, cuts)
+    rising, falling = np.minimum.accumulate(minima[::-1])[::-1], np.minimum.accumulate(minima)
+    return falling[cuts.searchsorted(ends) - 1], rising[cuts.searchsorted(starts)]
 
 
 def _selected(tuples: Tuples, wanted: Callable[[np.ndarray], np.ndarray]) -> Tuples:
@@ -280,7 +308,8 @@ def _common_prefixes(keys: Callable[[np.ndarray], np.ndarray], left: np.ndarray,
     """Compare pairs of suffixes that are known to part soon. A suffix paired with itself gives 0."""
 
     def agree(rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        return (left[rows] != right[rows]) & (keys(left[rows] + steps) >> 1 == keys(right[rows] + steps) >> 1)
+        first, second = left[rows], right[rows]
+        return (first != second) & (keys(first + steps) ^ keys(second + steps) < 2)
 
     return _run_lengths(len(left), agree)
 
@@ -290,12 +319,15 @@ def _run_lengths(count: int, holds: Callable[[np.ndarray, np.ndarray], np.ndarra
     lengths, rows, done = np.zeros(count, np.int64), np.arange(count), 0
     while len(rows):
         stride = max(1, min(done, 4096 // len(rows)))
-        held = np.logical_and.accumulate(holds(rows, done + np.arange(stride)[:, None]))
-        lengths[rows] += held.sum(axis=0)
-        rows, done = rows[held[-1]], done + stride
+        held = holds(rows, done + np.arange(stride)[:, None])
+        if stride > 1:
+            held = np.logical_and.accumulate(held)
+            lengths[rows] += held.sum(axis=0)
+        rows, done = rows.compress(held[-1]), done + stride
+        lengths[rows] = done
     return lengths
 
 
-def _run_heads(values: np.ndarray) -> np.ndarray:
-    """For each value, the place where its run of equal values begins."""
-    return np.maximum.accumulate(np.where(run_starts(values), np.arange(len(values)), 0))
+def _run_heads(starts: np.ndarray) -> np.ndarray:
+    """For each place, the last of the ``starts`` of runs up to there."""
+    return np.maximum.accumulate(np.arange(len(starts), dtype=np.int32) * starts)

@@ -4,7 +4,7 @@ A passage is a row of ``PASSAGE``: the bytes of a document from ``start`` on. A
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -28,6 +28,7 @@ VERDICTS = pa.schema([*PASSAGE, ("end", pa.int32())])
 # The odd number nearest to 2^64 over the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROWS_PER_BATCH = 1024
+_MEMORY_PER_COUNTER = 16
 # The symbols of a shard: its end, the border of a passage, and then the bytes.
 _END, _BORDER, _FIRST_BYTE = range(3)
 
@@ -77,17 +78,25 @@ def judge(passages: Iterator[pa.RecordBatch], length: int, folder: str, memory:
     Returns, without content, the spans that repeat something earlier in the shard. What is left of a ``sliced``
     passage may still repeat something in another shard, and is returned with its content.
     """
-    for _, shard in groupby(_rows(passages), itemgetter("shard")):
-        yield from _judge_shard(shard, length, folder, memory)
+    for _, shard in groupby(_by_shard(passages), itemgetter(0)):
+        yield from _judge_shard(map(itemgetter(1), shard), length, folder, memory)
 
 
-def _judge_shard(shard: Iterator[dict], length: int, folder: str, memory: int) -> Iterator[pa.RecordBatch]:
+def _by_shard(passages: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in passages:
+        shards = batch["shard"].to_numpy()
+        borders = np.flatnonzero(run_starts(shards) | (np.arange(len(batch)) % _ROWS_PER_BATCH == 0))
+        for first, end in pairwise([*borders, len(batch)]):
+            yield shards[first], batch.slice(first, end - first).select(ROUTED.names).cast(ROUTED)
+
+
+def _judge_shard(shard: Iterator[pa.RecordBatch], length: int, folder: str, memory: int) -> Iterator[pa.RecordBatch]:
     with PageStore(folder, memory) as store:
         pages, starts = [], [0]
 
         def symbols() -> Iterator[np.ndarray]:
-            for batch in _batches(shard, ROUTED):
-                pages.append(store.put(np.frombuffer(batch.serialize(), np.uint8)))
+            for batch in _suspects(shard, length, store):
+                pages.append(_put(store, batch))
                 contents = batch["content"].to_pylist()
                 text = np.frombuffer(b"".join(contents), np.uint8) + np.uint16(_FIRST_BYTE)
                 starts.append(starts[-1] + len(text) + len(contents))
@@ -101,8 +110,47 @@ def _judge_shard(shard: Iterator[dict], length: int, folder: str, memory: int) -
             repeated = np.zeros(starts[number + 1] - starts[number], bool)
             if by_page.least == number:
                 repeated[by_page.pop() - starts[number]] = True
-            passages = pa.ipc.read_record_batch(pa.py_buffer(store.take(page)), ROUTED).to_pylist()
-            yield from _batches(_verdicts(passages, repeated, length), VERDICTS)
+            yield from _batches(_verdicts(_take(store, page).to_pylist(), repeated, length), VERDICTS)
+
+
+def _suspects(shard: Iterator[pa.RecordBatch], length: int, store: PageStore) -> Iterator[pa.RecordBatch]:
+    """The passages that are sliced or share a longer anchor. Many others have come for a common phrase only.
+
+    Anchors are counted in a table of fixed size. Where they collide, a passage is sorted needlessly, but none is lost.
+    """
+    counters, pages = np.zeros(store.memory // _MEMORY_PER_COUNTER + 1, np.uint8), []
+    for batch in shard:
+        owners, anchors = _long_anchors(batch["content"].to_pylist(), length)
+        slots = (anchors % len(counters)).astype(np.int64)
+        distinct, counts = np.unique(slots, return_counts=True)
+        counters[distinct] = np.minimum(counters[distinct] + counts, 2)
+        pages.append((_put(store, batch), store.put(np.stack([owners, slots]))))
+    for passages, counted in pages:
+        batch, (owners, slots) = _take(store, passages), store.take(counted)
+        wanted = batch["sliced"].to_numpy(zero_copy_only=False, writable=True)
+        wanted[owners[counters[slots] > 1]] = True
+        if wanted.any():
+            yield batch.filter(wanted)
+
+
+def _long_anchors(contents: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The passage and hash of each string of four fifths of a window that is least in some window, ties included."""
+    slack, ends = length // 5, np.cumsum(list(map(len, contents)))
+    hashes = _hashes(b"".join(contents), length - slack)
+    ranks = (hashes >> 32).astype(np.uint32)
+    least = _sliding(np.minimum, ranks, slack + 1)
+    # No window crosses from one passage into the next.
+    least[ends[:-1, None] - np.arange(1, length)] = 0
+    places = np.flatnonzero(ranks == _sliding(np.maximum, np.pad(least, slack), slack + 1))
+    return np.searchsorted(ends, places, side="right"), hashes[places]
+
+
+def _put(store: PageStore, passages: pa.RecordBatch) -> int:
+    return store.put(np.frombuffer(passages.serialize(), np.uint8))
+
+
+def _take(store: PageStore, page: int) -> pa.RecordBatch:
+    return pa.ipc.read_record_batch(pa.py_buffer(store.take(page)), ROUTED)
 
 
 def _later_occurrences(suffixes: Iterator[np.ndarray], length: int) -> Iterator[np.ndarray]:
@@ -131,9 +179,8 @@ def _verdicts(passages: list[dict], repeated: np.ndarray, length: int) -> Iterat
 def _chunk_stretches(content: bytes, offset: int, length: int, width: int) -> list[np.ndarray]:
     hashes, low_bits = _hashes(content, width), np.uint32((1 << (CHUNK_WINDOWS + length).bit_length()) - 1)
     # Hashes are ranked by their top bits. The place below them breaks ties, and tells where the least one lies.
-    least, reach = (hashes.view(np.uint32)[1::2] & ~low_bits) | np.arange(len(hashes), dtype=np.uint32), 1
-    while step := min(reach, length - width + 1 - reach):
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    ranks = (hashes.view(np.uint32)[1::2] & ~low_bits) | np.arange(len(hashes), dtype=np.uint32)
+    least = _sliding(np.minimum, ranks, length - width + 1)
     changes = np.flatnonzero(run_starts(least))
     anchors = hashes[least[changes] & low_bits].view(np.int64)
     new = np.append(run_starts(anchors), True)
@@ -141,6 +188,14 @@ def _chunk_stretches(content: bytes, offset: int, length: int, width: int) -> li
     return [borders[:-1] + offset, borders[1:] - borders[:-1], anchors[new[:-1]], ~new[1:][new[:-1]]]
 
 
+def _sliding(extreme: np.ufunc, values: np.ndarray, count: int) -> np.ndarray:
+    """The extreme of every ``count`` consecutive values."""
+    reach = 1
+    while step := min(reach, count - reach):
+        values, reach = extreme(values[:-step], values[step:]), reach + step
+    return values
+
+
 def _hashes(content: bytes, width: int) -> np.ndarray:
     """A hash of the ``width`` bytes at each place, built from those of ever longer strings."""
     reach = 8 if width >= 8 else 1

@@ -82,7 +82,7 @@ class PagedArray:
     """The concatenation of batches of integers, readable at many places at once."""
 
     def __init__(self, store: PageStore, batches: Iterable[np.ndarray], dtype: np.dtype):
-        self._store = store
+        self._store, self._dtype = store, dtype
         self._page_length = max(1, store.memory // 4 // np.dtype(dtype).itemsize)
         self._pages, self.length = [], 0
         for page in rebatched((batch.astype(dtype) for batch in batches), self._page_length):
@@ -91,10 +91,14 @@ class PagedArray:
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         """The values at an array of places. A place outside the array reads the nearest end."""
+        return self.narrow(places).astype(np.int64)
+
+    def narrow(self, places: np.ndarray) -> np.ndarray:
+        """The same values in the type in which they are stored, which is faster to compare but may overflow."""
         if len(self._pages) == 1:
-            return self._store.get(self._pages[0]).take(places, mode="clip").astype(np.int64)
+            return self._store.get(self._pages[0]).take(places, mode="clip")
         pages, offsets = np.divmod(np.clip(places, 0, self.length - 1), self._page_length)
-        values = np.empty(places.shape, np.int64)
+        values = np.empty(places.shape, self._dtype)
         for page in np.flatnonzero(np.bincount(pages.ravel())):
             wanted = pages == page
             values[wanted] = self._store.get(self._pages[page])[offsets[wanted]]

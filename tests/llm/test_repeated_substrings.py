@@ -4,10 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sector_signals.llm.direct_files import direct_uri
 from sector_signals.llm.induced_sort import sorted_suffixes
+from sector_signals.llm.repeat_shards import judge
 from sector_signals.llm.repeated_substrings import remove_repeats
 from sector_signals.llm.spilling import PageStore
 from tests.llm.corpora import documents, edited, prose
@@ -79,6 +81,25 @@ def test_repeats_are_those_of_a_brute_force_search(spark, length, crowd_bytes):
     assert_same_rows(rows_of(result), by_brute_force(rows, length))
 
 
+@pytest.mark.parametrize("memory", [1 << 14, 1 << 24])
+def test_a_shard_loses_no_repeat_among_passages_that_only_nearly_repeat(tmp_path, memory):
+    generator = random.Random(memory)
+    for length in (1, 4, 10, 25) * 3:
+        phrase = "".join(generator.choices("abcdef", k=length + 1))
+        shared = [phrase[: generator.choice([length // 2, length - 1, length])] for _ in range(8)]
+        texts = [part.join("".join(generator.choices("ghijklmn", k=length)) for _ in range(2)) for part in shared]
+        rows = list(enumerate([*texts, "z" * (length + 1), "xy" * length, phrase[1:], phrase]))
+        route = {"variant": 0, "start": 0, "home": 0, "sliced": False, "shard": 0}
+        shard = pa.Table.from_pylist([route | {"doc_id": doc_id, "content": text.encode()} for doc_id, text in rows])
+        verdicts = pa.Table.from_batches(judge(shard.to_batches(5), length, str(tmp_path), memory)).to_pylist()
+        expected = [span | {"doc_id": row[0]} for row in by_brute_force(rows, length) for span in row[2]]
+        found, wanted = (
+            {(span["doc_id"], place) for span in spans for place in range(span["start"], span["end"])}
+            for spans in (verdicts, expected)
+        )
+        assert found == wanted
+
+
 def test_many_shards_in_one_task_are_sorted_apart(spark):
     rows = [(number, edited(prose(200, number // 3), 2, number)) for number in range(150)]
     assert_same_rows(rows_of(remove_repeats(documents(spark, rows), shard_bytes=1000)), by_brute_force(rows, 100))
