@@ -10,7 +10,7 @@ SPACE_MARK = "▁"
 # Field numbers and enumeration values of the public file format, which is a protocol buffer.
 _PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE, _BEGIN_PIECE, _END_PIECE = 3, 24, 35, 44, 46, 47
 _CHARACTER_MAP, _LEADING_SPACE, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _MERGE_TYPE = 2
@@ -32,10 +32,12 @@ class PieceModel:
     end_id: int
     # Whether a space is put before a text, so that its first word is spelt like the others.
     leading_space: bool
+    # The user-defined pieces, such as turn markers. They are taken whole wherever they occur, and merge with nothing.
+    reserved: frozenset[str]
 
 
 def parse_model(content: bytes) -> PieceModel:
-    """Read a model file. One that needs anything but merging and byte fallback is refused, not approximated."""
+    """Read a model file. One that needs more than merging, reserved pieces and byte fallback is refused."""
     fields = list(_fields(content))
     trainer, normalizer, denormalizer = (
         dict(_fields(b"".join(value for number, value in fields if number == section)))
@@ -47,6 +49,10 @@ def parse_model(content: bytes) -> PieceModel:
         if kind == _NORMAL:
             ids[surface.decode()] = piece_id
             scores[surface.decode()] = struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0]
+        elif kind == _USER_DEFINED:
+            # A text has only marks of spaces by the time it is searched, so a piece with a plain space is never found.
+            if b" " not in piece[_TEXT]:
+                ids[surface.decode()] = piece_id
         elif kind == _BYTE:
             surface = bytes([int(surface.strip(b"<>"), 16)])
             byte_ids[surface[0]] = piece_id
@@ -55,7 +61,7 @@ def parse_model(content: bytes) -> PieceModel:
         elif kind == _UNKNOWN:
             surface = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
         else:
-            raise ValueError("Cannot encode with a model that has user-defined or unused pieces.")
+            raise ValueError("Cannot encode with a model that has unused pieces.")
         surfaces.append(surface)
 
     frame = [control_ids.get(trainer.get(_BEGIN_PIECE, b"<s>")), control_ids.get(trainer.get(_END_PIECE, b"</s>"))]
@@ -69,8 +75,8 @@ def parse_model(content: bytes) -> PieceModel:
     }
     if found := [obstacle for obstacle, present in obstacles.items() if present]:
         raise ValueError(f"Cannot encode with a model that {' and '.join(found)}.")
-    by_value = [byte_ids[value] for value in range(256)]
-    return PieceModel(ids, scores, by_value, surfaces, *frame, bool(normalizer.get(_LEADING_SPACE, True)))
+    by_value, leading_space = [byte_ids[value] for value in range(256)], bool(normalizer.get(_LEADING_SPACE, True))
+    return PieceModel(ids, scores, by_value, surfaces, *frame, leading_space, frozenset(ids.keys() - scores.keys()))
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -2,7 +2,8 @@
 
 Both are column expressions that need no shuffle, so other columns, repeated rows and empty tables pass through as
 they are. A null text is an empty one, and a text of any length is encoded whole. Bytes that are no UTF-8 are read as
-U+FFFD each, and the spelling of a control piece such as ``<s>`` is ordinary text.
+U+FFFD each, and the spelling of a control piece such as ``<s>`` is ordinary text. That of a user-defined piece is not:
+it becomes that piece, the leftmost and then the longest where several overlap.
 """
 
 import re
@@ -87,6 +88,8 @@ class TextEncoder:
     def __init__(self, model: PieceModel):
         self._model = model
         self._search = BacktrackingEncoder(model.scores)
+        longest_first = "|".join(map(re.escape, sorted(model.reserved, key=len, reverse=True)))
+        self._reserved = re.compile(f"({longest_first})") if model.reserved else None
         self._cached_ids = lru_cache(CACHED_SEGMENTS)(self._segment_ids)
         self._separable = np.ones((256, 256), bool)
         self._separable[:, 0x80:0xC0] = False
@@ -124,13 +127,17 @@ class TextEncoder:
 
     def _segment_ids(self, segment: str) -> tuple[int, ...]:
         known, ids = self._model.ids, []
-        for token in self._search.split(segment):
+        for token in self._tokens(segment):
             if token in known:
                 ids.append(known[token])
             else:
                 ids.extend(self._model.byte_ids[value] for value in token.encode())
         return tuple(ids)
 
+    def _tokens(self, segment: str) -> Iterator[str]:
+        for part in self._reserved.split(segment) if self._reserved else [segment]:
+            yield from [part] if part in self._model.reserved else self._search.split(part)
+
 
 class TextDecoder:
     """Joins the surfaces of ids, without the space that encoding put before the first piece."""

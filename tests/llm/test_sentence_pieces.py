@@ -89,6 +89,21 @@ def test_any_ids_are_decoded_as_by_the_library(model_path, change):
         assert decoder.decode(pa.array(ids)) == library.decode(ids)
 
 
+@pytest.mark.parametrize("change", [b"", NO_LEADING_SPACE])
+def test_user_defined_pieces_stay_whole_as_in_the_library(model_path, change):
+    reserved = ["<turn>", "<turn>end", "n>e", "▁[mask]▁", "\n\n", "\U0001f9ec", "(a|b)*", "heth", "no match"]
+    entries = [bytes([0x0A, len(piece)]) + piece + b"\x18\x04" for piece in map(str.encode, reserved)]
+    content = model_path.read_bytes() + change + b"".join(bytes([0x0A, len(entry)]) + entry for entry in entries)
+    model, library, generator = parse_model(content), SentencePieceProcessor(model_proto=content), random.Random(3)
+    parts = [*reserved, "[mask]", "<tur", "end", "the", "t", "e", "\n", " ", " ", "ção"]
+    texts = ["".join(generator.choices(parts, k=generator.randrange(12))) for _ in range(3000)]
+
+    encoded = TextEncoder(model).encode([text.encode() for text in texts], begin=False, end=False)
+    assert encoded.to_pylist() == library.encode(texts)
+    assert TextDecoder(model).decode_all(encoded).to_pylist() == [library.decode(ids) for ids in encoded.to_pylist()]
+    assert set(map(library.piece_to_id, reserved[:-1])) <= set(encoded.values.to_pylist())
+
+
 def test_models_that_cannot_be_followed_exactly_are_refused(model_path):
     content = model_path.read_bytes()
     refused = {"merge type": content + UNIGRAM, "squeezes": content + SQUEEZED_SPACES, "cut off": content[:-3]}
