@@ -71,5 +71,6 @@ def _one_edit_apart(names: DataFrame, listed: DataFrame) -> DataFrame:
             .select(text, key.alias("key"))
         )
 
-    met = surroundings(names, "name").join(surroundings(listed, "listed"), "key")
+    # Spark judges a side by its compressed names, not by the dozens of keys made of each, and would broadcast it.
+    met = surroundings(names, "name").join(surroundings(listed, "listed").hint("merge"), "key")
     return met.where(F.levenshtein("name", "listed", 1) == 1).select("name", "listed").distinct()

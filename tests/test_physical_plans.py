@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from sector_signals.operators import linking
 from sector_signals.plans import archive, feed, registry, search, signals, steps
+from sector_signals.scaling.joins import Lookup
 from tests.builders import branch
-from tests.support import frame
+from tests.support import frame, rows_of
 
 
 def plan_of(result: DataFrame, capsys) -> str:
@@ -59,3 +61,15 @@ def test_only_the_newest_snapshot_partition_is_read(spark, tmp_path, capsys):
     rows.write.partitionBy("data").parquet(str(tmp_path / "establishments.parquet"))
     text = plan_of(registry.activity_rollup(spark, str(tmp_path)), capsys)
     assert re.search(r"PartitionFilters: .*data#\d+ = Subquery", text)
+
+
+def test_the_edit_keys_of_company_names_are_never_broadcast(spark, monkeypatch, capsys):
+    plans = []
+    monkeypatch.setattr(linking, "Lookup", lambda matches: plans.append(plan_of(matches, capsys)) or Lookup(matches))
+    # The companies and their keys are made up for the test.
+    labels = frame(spark, [(["Alfa Sul", "Beta Norta"],)], "empresas array<string>")
+    listed = frame(spark, [("1", "Alfa Sul"), ("2", "Beta Norte")], "company_names")
+    linked = linking.link_company_names(labels, listed)
+    assert rows_of(linked) == [("alfa sul", 1, 0, 1, "1"), ("beta norta", 1, 1, 1, "2")]
+    (matching,) = plans
+    assert "levenshtein" in matching and "Broadcast" not in matching
