@@ -3,7 +3,7 @@
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sector_signals.functions.dates import micros, spans_since
@@ -106,16 +106,22 @@ def story_clusters(headlines: DataFrame) -> DataFrame:
     variants = _variants(rows)
     clusters = _rewordings(variants).clusters()
     placed = materialize(
-        variants.join(clusters.withColumnRenamed("node", "id"), "id", "left").select(
-            "words", "lowest_seq", "rows", F.coalesce("component", "id").alias("component")
-        )
+        variants.select(_variant_key(), "id", "lowest_seq", "rows")
+        .join(clusters.withColumnRenamed("node", "id"), "id", "left")
+        .select("variant", "lowest_seq", "rows", F.coalesce("component", "id").alias("component"))
     )
     stories = placed.groupBy("component").agg(
         F.min("lowest_seq").alias("story_id"), F.sum("rows").alias("headlines"), F.count("*").alias("variants")
     )
     figures = ["story_id", "headlines", "variants"]
-    story_of_variant = Lookup(stories).join(placed, ["component"], stored=True).select("words", *figures)
-    return Lookup(story_of_variant).join(rows, ["words"], stored=True).select("seq", *figures)
+    story_of_variant = Lookup(stories).join(placed, ["component"], stored=True).select("variant", *figures)
+    keyed = rows.select("seq", _variant_key())
+    return Lookup(story_of_variant).join(keyed, ["variant"], stored=True).select("seq", *figures)
+
+
+def _variant_key() -> Column:
+    """A 128-bit digest that stands for a word set in joins, so that the words themselves need not travel."""
+    return F.unhex(F.substring(F.sha2("words", 256), 1, 32)).alias("variant")
 
 
 def _word_sets(headlines: DataFrame) -> DataFrame:

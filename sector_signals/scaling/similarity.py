@@ -2,25 +2,36 @@
 
 Input is a written table of items with a unique ``id``, a time ``at`` and at least two distinct ``words``.
 With each item's words ordered from rare to common, two similar items must share some of the first few
-(prefix filtering: Xiao and others, 2008; Wang, Li and Feng, 2012). Items meet only on such a signature and
-in neighbouring time slots, and every meeting is then checked on the whole sets. No pair is missed.
+(prefix filtering: Xiao and others, 2008; Wang, Li and Feng, 2012). Items meet only on such a signature and, if it
+is frequent, in neighbouring time slots. A 64-bit sketch of each set proves most chance meetings dissimilar on the
+spot (bitmap filtering: Sandes, Teodoro and Melo, 2017), and the rest are checked on the whole sets. No pair is missed.
 """
 
 from datetime import timedelta
 from fractions import Fraction
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_signals.functions.dates import micros, spans_since
+from sector_signals.scaling.bounded import collect_bounded
 from sector_signals.scaling.graphs import connected_components
 from sector_signals.scaling.joins import Lookup, salted_join
 from sector_signals.scaling.ordering import first_per_key
 from sector_signals.sources.scratch import frees_scratch, materialize
 from sector_signals.tuning import tuning
 
-# Sets up to this size sign with two words at a time, which is far more selective; larger ones with one.
+# Sets up to this size sign with two common words at a time, which is far more selective; larger ones with one.
 LARGEST_PAIR_SIGNED_SET = 60
+# The most words that are ordered by their frequency. All others come before them, in the order of their hashes.
+RANKED_WORDS = 1 << 18
+
+# A word is rare, and a signature by itself, if so many like it have no more items than fill one tile.
+_RARE_WORDS_PER_TILE = 5
+# Crowds are told by about so many of a tile's items. That decides only where items meet, never whether they do.
+_COUNTED_PER_TILE = 32
 
 
 class SimilaritySearch:
@@ -30,11 +41,16 @@ class SimilaritySearch:
         self._threshold = threshold
         self._within = within
         self._tile = tuning(items.sparkSession, "membersPerTile")
-        self._items = Lookup(self._sign(_rarest_first(items)))
+        self._items = Lookup(_rarest_first(items, self._tile // _RARE_WORDS_PER_TILE))
+        self._weight = max(self._tile // _COUNTED_PER_TILE, 1)
+        counted = self._items.table.where(F.pmod(F.xxhash64("id"), self._weight) == 0)
+        signatures = counted.select(F.explode(self._sought()).alias("signature"))
+        self._frequent = self._crowds(signatures, "signature", self._weight)
+        self._counted = self._probes(counted)
 
     def pairs(self) -> DataFrame:
         """Every similar pair, as ids ``a`` < ``b`` with their ``similarity``."""
-        return self._verify(self._meet(self._probes(), self._listings(), ["bucket"]))
+        return self._verify(self._meet(self._probes(self._items.table), self._listings(self._items.table)))
 
     @frees_scratch
     def clusters(self) -> DataFrame:
@@ -44,93 +60,110 @@ class SimilaritySearch:
         has a crowd of items outside any cluster, and it helps, they are compared with just one of their number.
         The search proper then skips the pairs inside every known cluster, as they could add nothing.
         """
-        loose, links, known = self._probes(), None, None
-        while (led := self._links_to_leaders(loose)) is not None:
+        if self._frequent.is_empty or (crowded := self._crowds(self._counted, "bucket", self._weight)).is_empty:
+            return connected_components(self.pairs())
+        sides = self._probes(self._items.table), self._listings(self._items.table)
+        probes, listings = (materialize(crowded.join(side, ["bucket"], "left_semi", stored=True)) for side in sides)
+        loose, links, known, settled = probes, None, None, 0
+        while (led := self._links_to_leaders(loose, probes.union(listings))) is not None:
             links = led if links is None else links.union(led)
             known = Lookup(connected_components(links).withColumnRenamed("node", "id"))
-            loose = materialize(known.join(self._probes(), ["id"], "left_anti", stored=True))
-            if 2 * led.count() < self._tile:
+            earlier, settled = settled, known.table.count()
+            if 2 * (settled - earlier) < self._tile:
                 break
+            loose = materialize(known.join(loose, ["id"], "left_anti", stored=True))
         if known is None:
             return connected_components(self.pairs())
-        return connected_components(links.union(self._verify(self._meet_across(known))))
+        return connected_components(links.union(self._verify(self._meet_across(known, crowded))))
 
-    def _links_to_leaders(self, probes: DataFrame) -> DataFrame | None:
-        """The similar pairs of an item and the leader of a bucket that is crowded with ``probes``, if one is."""
-        crowded = Lookup(probes.groupBy("bucket").count().where(F.col("count") > self._tile))
+    def _crowds(self, rows: DataFrame, key: str, weight: int = 1) -> Lookup:
+        """The keys with more items than one tile holds, where each row stands for ``weight`` items."""
+        return Lookup(rows.groupBy(key).count().where(F.col("count") * weight > self._tile))
+
+    def _links_to_leaders(self, probes: DataFrame, members: DataFrame) -> DataFrame | None:
+        """The similar pairs of a member and the leader of a bucket that is flooded with ``probes``, if one is."""
+        crowded = self._crowds(probes, "bucket")
         if crowded.is_empty:
             return None
         # Drawing the leader by hash makes it typical of its bucket, and another one in each of a flood's buckets.
         in_crowds = crowded.join(probes, ["bucket"], "left_semi", stored=True)
         drawn = in_crowds.withColumn("draw", F.xxhash64("bucket", "id"))
-        leaders = first_per_key(drawn, ["bucket"], ["draw"]).drop("draw")
-        led = Lookup(_as_other(leaders)).join(self._probes().union(self._listings()), ["bucket"], stored=True)
-        return materialize(self._verify(led.where(self._close_in_time() & (F.col("id") != F.col("other_id")))))
-
-    def _meet_across(self, known: Lookup) -> DataFrame:
-        """The meetings of items that are not in the same ``known`` cluster. Those in none make up one more party."""
+        lowest = Lookup(drawn.groupBy("bucket").agg(F.min("draw").alias("draw")))
+        leaders = first_per_key(lowest.join(drawn, ["bucket", "draw"], stored=True), ["bucket"], ["id"]).drop("draw")
+        met = Lookup(_as_other(leaders)).join(members, ["bucket"], stored=True)
+        met = met.where(self._may_match() & (F.col("id") != F.col("other_id")))
+        led = materialize(met.select("id", "other_id").distinct())
+        # A leader that resembles few others stands in a crowd that merely shares a phrase.
+        followed = Lookup(led.groupBy("other_id").count().where(2 * F.col("count") >= self._tile))
+        if followed.is_empty:
+            return None
+        return materialize(self._verify(followed.join(led, ["other_id"], "left_semi", stored=True)))
 
-        def placed(side: DataFrame) -> DataFrame:
-            clustered = known.join(side, ["id"], "left", stored=True)
-            return clustered.withColumn("party", F.struct("component")).drop("component")
+    def _meet_across(self, known: Lookup, crowded: Lookup) -> DataFrame:
+        """The meetings of items that are not in the same ``known`` cluster.
 
-        listings = materialize(placed(self._listings()))
+        A ``crowded`` bucket is parted by cluster beforehand. Its items in none make up one more party.
+        """
+        placed = known.join(self._items.table, ["id"], "left", stored=True)
+        placed = materialize(placed).withColumn("party", F.struct("component")).drop("component")
+        sides = self._probes(placed).withColumnRenamed("party", "own"), self._listings(placed)
+        apart = F.col("own.component").isNull() | (F.col("own") != F.col("party"))
+        elsewhere = self._meet(*(crowded.join(side, ["bucket"], "left_anti", stored=True) for side in sides))
+
+        probes, listings = (crowded.join(side, ["bucket"], "left_semi", stored=True) for side in sides)
+        listings = materialize(listings)
         parties = Lookup(listings.select("bucket", "party").distinct())
-        visits = parties.join(placed(self._probes()).withColumnRenamed("party", "own"), ["bucket"])
-        visits = visits.where(F.col("own.component").isNull() | (F.col("own") != F.col("party"))).drop("own")
-        return self._meet(materialize(visits), listings, ["bucket", "party"])
-
-    def _sign(self, ordered: DataFrame) -> DataFrame:
-        """Give each item the signatures under which larger items find it, and those with which it seeks smaller."""
-        size, none = F.size("tokens"), F.array().cast("array<bigint>")
-        shared_with_smaller = _ceil_times(size, self._threshold)
-        shared_with_larger = _ceil_times(size, 2 * self._threshold / (1 + self._threshold))
-
-        def prefix(length: Column) -> Column:
-            # Words that no other item has take up places in the prefix, but can never lead to a meeting.
-            return F.slice("tokens", F.col("unique") + 1, F.greatest(length - F.col("unique"), F.lit(0)))
-
-        def singles(shared: Column) -> Column:
-            return prefix(size - shared + 1)
-
-        def doubles(shared: Column) -> Column:
-            rarest = prefix(size - shared + 2)
-
-            def with_earlier(token: Column, index: Column) -> Column:
-                return F.transform(F.slice(rarest, 1, index), lambda earlier: F.xxhash64(earlier, token))
-
-            return F.flatten(F.transform(rarest, with_earlier))
-
-        small = size <= LARGEST_PAIR_SIGNED_SET
-        listed = F.when(small, doubles(shared_with_larger)).otherwise(singles(shared_with_larger))
-        sought = F.concat(
-            F.when(shared_with_smaller <= LARGEST_PAIR_SIGNED_SET, doubles(shared_with_smaller)).otherwise(none),
-            F.when(small, none).otherwise(singles(shared_with_smaller)),
+        visits = materialize(parties.join(probes, ["bucket"]).where(apart))
+        in_crowds = salted_join(visits, _as_other(listings), ["bucket", "party"], "inner", self._tile)
+        return in_crowds.where(self._may_match_smaller()).unionByName(elsewhere.where(apart))
+
+    def _listed(self) -> Column:
+        """The signatures under which larger items find an item."""
+        size = F.col("size")
+        shared = _ceil_times(size, 2 * self._threshold / (1 + self._threshold))
+        return F.when(size <= LARGEST_PAIR_SIGNED_SET, _doubles(shared)).otherwise(_singles(shared))
+
+    def _sought(self) -> Column:
+        """The signatures with which an item seeks smaller ones."""
+        size, none = F.col("size"), F.array().cast("array<bigint>")
+        shared = _ceil_times(size, self._threshold)
+        return F.concat(
+            F.when(shared <= LARGEST_PAIR_SIGNED_SET, _doubles(shared)).otherwise(none),
+            F.when(size <= LARGEST_PAIR_SIGNED_SET, none).otherwise(_singles(shared)),
         )
-        return ordered.select("id", "at", "tokens", size.alias("size"), listed.alias("listed"), sought.alias("sought"))
 
-    def _listings(self) -> DataFrame:
-        return self._buckets("listed", [-1, 0, 1])
+    def _listings(self, items: DataFrame) -> DataFrame:
+        return self._buckets(items, self._listed(), [-1, 0, 1])
 
-    def _probes(self) -> DataFrame:
-        return self._buckets("sought", [0])
+    def _probes(self, items: DataFrame) -> DataFrame:
+        return self._buckets(items, self._sought(), [0])
 
-    def _buckets(self, signatures: str, slot_shifts: list[int]) -> DataFrame:
+    def _buckets(self, items: DataFrame, signatures: Column, slot_shifts: list[int]) -> DataFrame:
+        """Each item without its tokens, once for each ``bucket``. Only frequent signatures are cut up by time."""
+        carried = [column for column in items.columns if column not in ("tokens", "rare")]
+        signed = items.select(F.explode(signatures).alias("signature"), *carried)
         slots = F.array(*[spans_since("at", self._within) + shift for shift in slot_shifts])
         return (
-            self._items.table.withColumn("slot", F.explode(slots))
-            .withColumn("signature", F.explode(signatures))
-            .select(F.xxhash64("signature", "slot").alias("bucket"), "id", "at", "size")
+            self._frequent.join(signed, ["signature"], "left", stored=True)
+            .withColumn("slot", F.explode(F.when(F.col("count").isNotNull(), slots).otherwise(F.array(F.lit(0)))))
+            .select(F.xxhash64("signature", "slot").alias("bucket"), *carried)
         )
 
-    def _meet(self, probes: DataFrame, listings: DataFrame, keys: list[str]) -> DataFrame:
+    def _meet(self, probes: DataFrame, listings: DataFrame) -> DataFrame:
+        met = salted_join(probes, _as_other(listings), ["bucket"], "inner", self._tile, self._counted, self._weight)
+        return met.where(self._may_match_smaller())
+
+    def _may_match_smaller(self) -> Column:
         size, other_size = F.col("size"), F.col("other_size")
         larger = (size > other_size) | ((size == other_size) & (F.col("id") > F.col("other_id")))
-        met = salted_join(probes, _as_other(listings), keys, "inner", self._tile)
-        return met.where(larger & (other_size >= _ceil_times(size, self._threshold)) & self._close_in_time())
+        return self._may_match() & larger & (other_size >= _ceil_times(size, self._threshold))
 
-    def _close_in_time(self) -> Column:
-        return F.abs(F.unix_micros("at") - F.unix_micros("other_at")) <= micros(self._within)
+    def _may_match(self) -> Column:
+        """Whether two items are close in time and in their sketches, of which each unshared word flips one bit."""
+        leeway = (1 - self._threshold) / (1 + self._threshold)
+        differing = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch")))
+        alike = differing * leeway.denominator <= (F.col("size") + F.col("other_size")) * leeway.numerator
+        return alike & (F.abs(F.unix_micros("at") - F.unix_micros("other_at")) <= micros(self._within))
 
     def _verify(self, meetings: DataFrame) -> DataFrame:
         pairs = meetings.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
@@ -141,22 +174,52 @@ class SimilaritySearch:
         return pairs.where(similar).select("a", "b", (shared / either).alias("similarity"))
 
 
-def _rarest_first(items: DataFrame) -> DataFrame:
-    """Replace ``words`` by ``tokens``: their 64-bit hashes in an order that all items share, ``unique`` ones first."""
-    tokens = items.withColumn("word", F.explode("words")).select("id", "at", F.xxhash64("word").alias("token"))
-    repeated = Lookup(tokens.groupBy("token").count().where(F.col("count") > 1))
-    return (
-        repeated.join(tokens, ["token"], "left", stored=True)
-        .groupBy("id", "at")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
-            F.count_if(F.col("count").isNull()).cast("int").alias("unique"),
-        )
-    )
+def _rarest_first(items: DataFrame, rare_count: int) -> DataFrame:
+    """Replace ``words`` by ``tokens``, numbers in an order that all items share, with their ``size`` and ``sketch``.
+
+    A word that more than ``rare_count`` items have becomes its rank, and any other its hash, made negative. The ranks
+    are a list of bounded length that every task holds, so no item is shuffled. ``rare`` counts the leading tokens
+    that are known to be rare, which none is once that list is full.
+    """
+    counts = items.select(F.explode("words").alias("word")).groupBy(F.xxhash64("word").alias("hash")).count()
+    commonest = counts.where(F.col("count") > rare_count).orderBy(F.desc("count"), "hash").limit(RANKED_WORDS)
+    found = collect_bounded(commonest.orderBy("count", "hash"), "common words", RANKED_WORDS)
+    ranked = pa.array([word["hash"] for word in found], pa.int64())
+
+    # Spark searches a map entry by entry; Arrow looks up a whole batch in a hash table.
+    @F.arrow_udf("array<bigint>")
+    def numbered(hashes: pa.Array) -> pa.Array:
+        ranks = pc.index_in(hashes.values, ranked).cast(pa.int64())
+        return pa.ListArray.from_arrays(hashes.offsets, pc.coalesce(ranks, pc.bit_wise_or(hashes.values, -(1 << 63))))
+
+    def flipped(sketch: Column, token: Column) -> Column:
+        return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(token, 64).cast("int")))
+
+    tokens = F.sort_array(numbered(F.transform("words", lambda word: F.xxhash64(word))))
+    rare = F.size(F.filter("tokens", lambda token: token < 0)) if len(ranked) < RANKED_WORDS else F.lit(0)
+    sketch = F.aggregate("tokens", F.lit(0).cast("bigint"), flipped)
+    ordered = items.select("id", "at", tokens.alias("tokens"))
+    return ordered.withColumns({"size": F.size("tokens"), "sketch": sketch, "rare": rare})
+
+
+def _singles(shared: Column) -> Column:
+    """The tokens that can be the first of ``shared`` ones."""
+    return F.slice("tokens", 1, F.col("size") - shared + 1)
+
+
+def _doubles(shared: Column) -> Column:
+    """The pairs of tokens that can be the first two of ``shared`` ones. A rare token stands for all that it begins."""
+    length, rare = F.col("size") - shared + 2, F.col("rare")
+    common = F.slice("tokens", rare + 1, F.greatest(length - rare, F.lit(0)))
+
+    def with_earlier(token: Column, index: Column) -> Column:
+        return F.transform(F.slice("tokens", rare + 1, index), lambda earlier: F.xxhash64(earlier, token))
+
+    return F.concat(F.slice("tokens", 1, F.least(rare, length - 1)), F.flatten(F.transform(common, with_earlier)))
 
 
 def _as_other(listings: DataFrame) -> DataFrame:
-    return listings.withColumnsRenamed({column: f"other_{column}" for column in ("id", "at", "size")})
+    return listings.withColumnsRenamed({column: f"other_{column}" for column in ("id", "at", "size", "sketch")})
 
 
 def _ceil_times(size: Column, factor: Fraction) -> Column:

@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sector_signals.scaling import cooccurrence, graphs, ordering
+from sector_signals.scaling import cooccurrence, graphs, ordering, similarity
 from sector_signals.scaling.joins import Lookup, salted_join
 from sector_signals.scaling.sessions import throttle
 from sector_signals.scaling.similarity import SimilaritySearch
+from sector_signals.session import temporary_setting
 from tests.support import assert_same_rows, at, frame, rows_of
 
 START = at("2026-03-01")
@@ -211,3 +212,43 @@ def test_two_floods_in_one_bucket_are_not_paired_within_themselves(spark, large_
     clusters = SimilaritySearch(items, Fraction(4, 5), timedelta(days=1)).clusters()
     assert rows_of(clusters.groupBy("component").count(), "count") == [(50,), (50,)]
     assert sum(within) < 50 * 49 / 3
+
+
+def search_of(spark, sets: list[set[str]]) -> SimilaritySearch:
+    rows = [(n, START, sorted(words)) for n, words in enumerate(sets)]
+    items = frame(spark, rows, "id bigint, at timestamp, words array<string>")
+    return SimilaritySearch(items, Fraction(4, 5), timedelta(days=1))
+
+
+def similar_pairs(sets: list[set[str]]) -> list[tuple[int, int]]:
+    return [(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 5 * len(x & y) >= 4 * len(x | y)]
+
+
+def test_items_that_share_only_their_rarest_words_are_not_shuffled_as_pairs(spark, draw, monkeypatch):
+    stock = [f"stock{n}" for n in range(28)]
+    sets = [{f"firm{n % 4}", f"town{n % 4}", *draw.sample(stock, 14)} for n in range(240)]
+    sets += [words | {"again"} for words in sets[:5]]
+    verify, checked = SimilaritySearch._verify, []
+
+    def counting(search, meetings):
+        checked.append(meetings.select("id", "other_id").distinct().count())
+        return verify(search, meetings)
+
+    monkeypatch.setattr(SimilaritySearch, "_verify", counting)
+    with temporary_setting(spark, "spark.sectorSignals.membersPerTile", "40"):
+        assert groups_of(rows_of(search_of(spark, sets).clusters())) == components_of(similar_pairs(sets))
+    assert len(checked) == 1 and checked[0] < len(sets)
+
+
+@pytest.mark.parametrize("ranked_words", [20, 1000])
+def test_no_pair_is_missed_whichever_words_are_rare_or_ranked(spark, draw, monkeypatch, ranked_words):
+    sets = []
+    for story in range(40):
+        base = [f"{story}-{n}" for n in range(story % 6)] + [str(n) for n in draw.sample(range(30), 6 + story % 11)]
+        sets += [{*draw.sample(base, len(base) - draw.randrange(3)), str(draw.randrange(90))} for _ in range(6)]
+    sets += [{*"abcdefghijkl", f"own{n}"} for n in range(90)]
+    monkeypatch.setattr(similarity, "RANKED_WORDS", ranked_words)
+    with temporary_setting(spark, "spark.sectorSignals.membersPerTile", "64"):
+        search, expected = search_of(spark, sets), similar_pairs(sets)
+        assert_same_rows(rows_of(search.pairs(), "a", "b"), expected)
+        assert groups_of(rows_of(search.clusters())) == components_of(expected)
