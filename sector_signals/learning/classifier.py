@@ -14,6 +14,7 @@ from sector_signals.functions.literals import strings
 from sector_signals.scaling.bounded import collect_bounded
 from sector_signals.sources.files import Files
 from sector_signals.sources.scratch import materialize
+from sector_signals.tuning import tuning
 
 # Tokens are hashed into this many features, so a model's size does not grow with the training data.
 FEATURES = 1 << 15
@@ -32,7 +33,7 @@ class Classifier:
     @classmethod
     def train(cls, examples: DataFrame, fallback: str | None, penalty: float = 1.0) -> "Classifier":
         """Fit with an L2 ``penalty`` whose pull fades as examples grow. With none, ``fallback`` is the only label."""
-        examples = materialize(examples.select("label", "tokens"))
+        examples = materialize(examples.select("label", "tokens"), tuning(examples.sparkSession, "examplesPerTask"))
         counts = dict(collect_bounded(examples.groupBy("label").count(), "labels"))
         labels, total = sorted(counts), sum(counts.values())
         if len(labels) < 2:

@@ -9,6 +9,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sector_signals.session import side_session
 from sector_signals.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,8 +37,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 class ScratchTable:
     """Rows written to a scratch folder. They last until ``free``, the end of their scope or of the application."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, rows_per_task: int | None = None):
         spark = rows.sparkSession
+        self._rows_per_task = rows_per_task
         self._files = Files(spark)
         self._folder = scratch_folder(spark, "step")
         if scope := _open_scope.get():
@@ -46,20 +48,27 @@ class ScratchTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows with the same columns. From then on ``rows`` includes them."""
-        rows.write.mode("append").parquet(self._folder)
-        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder)
+        spark, writer = rows.sparkSession, rows.write.mode("append")
+        if self._rows_per_task:
+            writer = writer.option("maxRecordsPerFile", self._rows_per_task)
+            # Spark gives every file a task of its own if opening one counts as much as a task may read.
+            whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+            spark = side_session(spark, {"spark.sql.files.openCostInBytes": whole_task})
+        writer.parquet(self._folder)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
 
     def free(self) -> None:
         """Remove the table. Nothing that is still to be computed may depend on it."""
         self._files.discard(self._folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Compute rows once and continue from a written table.
 
-    This cuts the lineage, fixes non-deterministic columns and gives the optimiser a true size.
+    This cuts the lineage, fixes non-deterministic columns and gives the optimiser a true size. No task reads
+    more than ``rows_per_task`` of the rows, however well they compress.
     """
-    return ScratchTable(rows).rows
+    return ScratchTable(rows, rows_per_task).rows
 
 
 @contextmanager

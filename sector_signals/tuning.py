@@ -13,6 +13,8 @@ DEFAULTS = {
     "membersPerTile": 500,
     # The distinct times of one key that a task walks through in order.
     "instantsPerTask": 100_000,
+    # The training examples that a task holds, and reads again in every step of a fit.
+    "examplesPerTask": 250_000,
     # The arrived files that a stream takes into one micro-batch.
     "filesPerBatch": 100_000,
 }

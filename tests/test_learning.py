@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
 from sector_signals.learning.classifier import Classifier
@@ -13,6 +15,7 @@ from sector_signals.learning.closure_risk import learn_closure_risk
 from sector_signals.learning.forecast import forecast_volume
 from sector_signals.learning.headlines import score_titles
 from sector_signals.plans import inputs, models
+from sector_signals.session import temporary_setting
 from sector_signals.sources.tables import Tables
 from tests.awkward_tables import ARTICLE_PAGES, COMPANIES, ESTABLISHMENTS, LABEL_REPLIES
 from tests.builders import branch, company, days_ago, hit, label, page, reply, write_tables
@@ -180,3 +183,19 @@ def test_forecast_follows_the_week_and_ignores_bursts_and_the_future(spark):
     counts = frame(spark, daily, "sector_id string, date date, n bigint")
     found = rows_of(forecast_volume(counts, ["steady", "burst", "future"], monday, 7), "sector_id", "date", "forecast")
     assert [row[2] for row in found] == pytest.approx([0] * 14 + week, rel=0.05)
+
+
+def test_a_fit_gives_each_task_a_bounded_share_of_all_examples_and_the_same_model(spark, monkeypatch):
+    fit, shares = LogisticRegression.fit, []
+
+    def counting(regression, examples):
+        shares.append([size for (size,) in rows_of(examples.groupBy(F.spark_partition_id()).count(), "count")])
+        return fit(regression, examples)
+
+    monkeypatch.setattr(LogisticRegression, "fit", counting)
+    examples = spark.range(0, 300, 1, 1).selectExpr("string(id % 4 = 0) AS label", "array(string(id % 6)) AS tokens")
+    whole = Classifier.train(examples, None).model
+    with temporary_setting(spark, "spark.sectorSignals.examplesPerTask", "20"):
+        parted = Classifier.train(examples, None).model
+    assert shares == [[300], [20] * 15]
+    assert parted.coefficients.toArray() == pytest.approx(whole.coefficients.toArray(), abs=1e-6)
