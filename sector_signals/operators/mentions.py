@@ -25,6 +25,9 @@ def names_in_headlines(headlines: DataFrame, company_names: DataFrame) -> DataFr
     occurrences = dictionary.join(_phrases(headlines, dictionary.table, carried), ["name"])
     occurrence = F.struct("start", "end", F.struct("name", "cnpj_basico").alias("entry"))
     found = occurrences.groupBy(*carried).agg(F.collect_set(occurrence).alias("found"))
+    if dictionary.is_empty:
+        # Spark would find that out only after shuffling the rows that the result is joined to.
+        found = found.where(F.lit(False))
     outermost = F.filter("found", lambda inner: ~F.exists("found", lambda outer: _encloses(outer, inner)))
     return found.select(*carried, F.array_distinct(outermost["entry"]).alias("names"))
 

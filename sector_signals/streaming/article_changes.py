@@ -13,6 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sector_signals.functions.lists import computed_once
 from sector_signals.operators import articles
 from sector_signals.operators.articles import ARTICLE_FIELDS, ARTICLE_KEY, FEED_ORDER, ODD_STAMPS
 from sector_signals.operators.labels import LABEL_FIELDS
@@ -24,6 +25,10 @@ from sector_signals.streaming.headline_log import seen_between
 from sector_signals.streaming.news_basis import Basis, NewsConfiguration
 
 COPY_FIELDS = (*FEED_ORDER, "seendate", "stamp_days", *ARTICLE_FIELDS)
+# What tells where an article was stored and counted, which is all that retracting it takes.
+PLACE_FIELDS = (*FEED_ORDER, "seendate", "stamp_days", "date", "date_imputed", "relevante", "tipo")
+# With the fingerprint leading, the sorts behind a join are decided by its first bytes.
+JOIN_KEY = ARTICLE_KEY[::-1]
 
 
 class Revision:
@@ -39,10 +44,12 @@ class Revision:
             self._crossed |= seen_between(log.partitions, old.clock.now, new.clock.now)
 
     def changes(self) -> DataFrame:
-        """Each key whose article changes, with the structs ``before`` and ``after``; null where there is none."""
-        labelled = self._labelled(materialize(self._elected(materialize(self._candidates()))))
+        """Each key whose article changes, with its place ``before`` and all of it ``after``; null where it has none."""
+        labelled = self._labelled(materialize(self._elected(self._candidates())))
+        compared = labelled.withColumn("label", computed_once(F.struct(*LABEL_FIELDS))).drop(*LABEL_FIELDS)
+        changed = compared.where("NOT label <=> standing").select("*", "label.*")
         after = F.when(F.col("title").isNotNull(), F.struct(*COPY_FIELDS, *LABEL_FIELDS))
-        return labelled.select(*ARTICLE_KEY, "before", after.alias("after")).where("NOT before <=> after")
+        return changed.select(*ARTICLE_KEY, "before", after.alias("after"))
 
     def _candidates(self) -> DataFrame:
         """The first of each key among the copies that the stored articles have not been compared with."""
@@ -71,27 +78,31 @@ class Revision:
         return ~articles.in_horizon(self._new.clock) | follows_clock
 
     def _elected(self, candidates: DataFrame) -> DataFrame:
-        """The winning copy of each key that may change, beside the stored ``before``. It keeps a label that it has."""
+        """The winning copy of each key that may change, beside its place ``before``. It keeps a label that it has.
+
+        Where the stored copy wins as it is, ``standing`` holds its label, which is then all that can change.
+        """
         is_continued = F.col("sector_id").isin(sorted(self._continued))
         touched = None
-        if not self._relabels and self._continued == set(self._old.searches):
+        if self._continued and not self._relabels and self._continued == set(self._old.searches):
+            candidates = materialize(candidates)
             contested = distinct_values(candidates.where(is_continued), "stamp_days", "two-day buckets")
             touched = [*contested, *self._crossed, ODD_STAMPS]
 
         copy = F.struct(*COPY_FIELDS)
         redated = copy.withField("date", F.when(F.col("date_imputed"), self._new.clock.today).otherwise(F.col("date")))
-        holders = self._stored.read(touched).select(
+        holder = F.when(is_continued & ~self._has_lapsed(), redated)
+        rivals = candidates.select(*ARTICLE_KEY, copy.alias("rival"))
+        compared = self._stored.read(touched).join(rivals, list(JOIN_KEY), "full")
+        elected = compared.withColumn("winner", F.least(holder, "rival"))
+        stays, same_title = F.col("winner").eqNullSafe(copy), F.col("title") == F.col("winner.title")
+        return (elected if self._relabels else elected.where(~stays)).select(
             *ARTICLE_KEY,
-            F.struct(*COPY_FIELDS, *LABEL_FIELDS).alias("before"),
-            F.when(is_continued & ~self._has_lapsed(), redated).alias("holder"),
+            F.when(F.col("title").isNotNull(), F.struct(*PLACE_FIELDS)).alias("before"),
+            F.when(stays, F.struct(*LABEL_FIELDS)).alias("standing"),
+            "winner.*",
+            *[F.when(same_title, F.col(name)).alias(name) for name in LABEL_FIELDS],
         )
-        compared = holders.join(candidates.select(*ARTICLE_KEY, copy.alias("rival")), list(ARTICLE_KEY), "full")
-        same_title = F.col("before.title") == F.col("winner.title")
-        label = [F.when(same_title, F.col("before")[name]).alias(name) for name in LABEL_FIELDS]
-        elected = compared.withColumn("winner", F.least("holder", "rival"))
-        if not self._relabels:
-            elected = elected.where(~F.col("winner").eqNullSafe(F.col("before").dropFields(*LABEL_FIELDS)))
-        return elected.select(*ARTICLE_KEY, "before", "winner.*", *label)
 
     def _labelled(self, elected: DataFrame) -> DataFrame:
         rules, names = self._configuration.rules, self._configuration.company_names

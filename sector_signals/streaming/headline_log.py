@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sector_signals.functions.dates import micros, parse_stamp
+from sector_signals.functions.dates import micros, parse_stamp, utc_day
 from sector_signals.operators.articles import ODD_STAMPS, stamp_days
 from sector_signals.sources.schemas import SCHEMAS
 from sector_signals.sources.stored_table import StoredTable
@@ -33,6 +33,12 @@ def day_partition() -> Column:
     return F.when(apart <= micros(STAMP_SLACK), stamp_days("seendate")).otherwise(ODD_STAMPS)
 
 
+def article_partition() -> Column:
+    """``day_partition`` of a dated article. One that is dated the day it was seen needs no stamp parsed again."""
+    on_its_day = ~F.col("date_imputed") & (F.col("date") == utc_day("seen_ts"))
+    return F.when(on_its_day, F.col("stamp_days")).otherwise(day_partition())
+
+
 def seen_between(partitions: Iterable[str], one_end: datetime, other_end: datetime) -> set[str]:
     """Those of some partitions that may hold a row seen between two times."""
     days = min(one_end, other_end) - STAMP_SLACK, max(one_end, other_end) + STAMP_SLACK

@@ -20,8 +20,8 @@ from sector_signals.scaling.bounded import distinct_values
 from sector_signals.session import side_by_side
 from sector_signals.sources.scratch import scratch_scope
 from sector_signals.sources.stored_table import StoredTable, store
-from sector_signals.streaming.article_changes import Revision
-from sector_signals.streaming.headline_log import day_partition, log_headlines
+from sector_signals.streaming.article_changes import JOIN_KEY, PLACE_FIELDS, Revision
+from sector_signals.streaming.headline_log import article_partition, log_headlines
 from sector_signals.streaming.news_basis import Basis, NewsConfiguration
 
 _KEY = "sector_id string, fingerprint string"
@@ -53,10 +53,11 @@ class NewsTables:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         article = StructType.fromDDL(_ARTICLE)
-        change = StructType.fromDDL(_KEY).add("before", article).add("after", article)
+        place = StructType([article[name] for name in PLACE_FIELDS])
+        change = StructType.fromDDL(_KEY).add("before", place).add("after", article)
         self._spark, self._changes = spark, StoredTable(spark, f"{out_dir}/article_changes", change)
         self.articles = StoredTable(
-            spark, f"{out_dir}/current_articles", f"{_KEY}, {_ARTICLE}", day_partition(), compact=True
+            spark, f"{out_dir}/current_articles", f"{_KEY}, {_ARTICLE}", article_partition(), compact=True
         )
         self.count_changes = StoredTable(spark, f"{out_dir}/count_changes", _COUNT_CHANGES)
         self.counts = StoredTable(spark, f"{out_dir}/article_counts", _COUNTS)
@@ -100,8 +101,9 @@ class NewsTables:
         if not self._is_behind(self.articles):
             return
         changes = self._changes.read()
-        touched = self.articles.partitions_of(changes.select(F.inline(F.array_compact(F.array("before", "after")))))
-        unchanged = self.articles.read(touched).join(changes, list(ARTICLE_KEY), "left_anti")
+        left, entered = (changes.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("before", "after"))
+        touched = self.articles.partitions_of(left.union(entered.select(*PLACE_FIELDS)))
+        unchanged = self.articles.read(touched).join(changes, list(JOIN_KEY), "left_anti")
         changed = changes.where(F.col("after").isNotNull()).select(*ARTICLE_KEY, "after.*")
         self.articles.replace_partitions(unchanged.unionByName(changed), touched, changes=self._changes.version)
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from sector_signals.clock import DEFAULT_CLOCK, Clock
+from sector_signals.operators.articles import prepare_articles
 from sector_signals.operators.news_blocks import news_figures
 from sector_signals.plans import feed_sql, streams_sql
 from sector_signals.plans.sql_parts import at_clock
@@ -17,10 +18,11 @@ from sector_signals.settings import EventRule
 from sector_signals.sources.stored_table import StoredTable
 from sector_signals.sources.tables import Tables
 from sector_signals.streaming import article_changes
+from sector_signals.streaming.headline_log import article_partition, day_partition
 from sector_signals.streaming.news import NewsTables
 from sector_signals.streaming.report import follow_headlines, stream_report
 from tests.builders import EVENT_RULES, SECTORS, days_ago, headline, write_tables
-from tests.support import Stopped, assert_matches_sql, land, rows_of, stopping_at
+from tests.support import Stopped, assert_matches_sql, frame, land, rows_of, stopping_at
 
 HEALTH, AGRO = SECTORS[:2]
 NAMES = [("00000001", "Alfa"), ("00000002", "Beta Sul")]
@@ -169,6 +171,30 @@ def test_a_run_opens_and_labels_only_what_its_change_concerns(desk, opened, monk
     assert effort(Clock(days_ago(-7)), rules=[], names=[])[::2] == (set(), [])
 
 
+def test_a_replay_writes_its_articles_once_and_labels_them_in_one_pass(desk, monkeypatch, capsys):
+    materialize, changes, written = article_changes.materialize, article_changes.Revision.changes, []
+
+    def explained(revision):
+        rows = changes(revision)
+        rows.explain("formatted")
+        return rows
+
+    monkeypatch.setattr(article_changes, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    monkeypatch.setattr(article_changes.Revision, "changes", explained)
+    desk.deliver(headline(1, "Agro compra", days_ago(5)))
+    desk.run(names=[])
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
+    (elected,) = written
+    assert not {"title", "url"} & set(elected.select("before.*").columns)
+
+
+def test_an_article_lies_in_the_same_partition_as_its_headline(spark):
+    dated = prepare_articles(frame(spark, tangled_feed(4, 0), "raw_articles"), DEFAULT_CLOCK)
+    partitions = rows_of(dated.select(article_partition().alias("article"), day_partition().alias("headline")))
+    assert len(set(partitions)) > 5 and all(own == logged for own, logged in partitions)
+
+
 def test_the_published_report_follows_a_new_sector_and_a_moved_clock(spark, tmp_path):
     data, later = write_tables(tmp_path / "data", raw_articles=tangled_feed(3, 0)), Clock(days_ago(-3))
     land(tmp_path, "sectors", [asdict(AGRO)])
